@@ -43,6 +43,11 @@ def swap_prefix(key: Column, old: str, new: str) -> Column:
     return F.when(key.startswith(old), moved).otherwise(key)
 
 
+def key_below(folder: str, path: Column) -> Column:
+    """The key of a file, given its full path and that of a folder above it."""
+    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
+
+
 def depth(key: Column) -> Column:
     """The number of slashes in a key."""
     return F.length(key) - F.length(F.replace(key, F.lit("/")))

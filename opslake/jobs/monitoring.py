@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +26,8 @@ def score_firewall(request_log: DataFrame, cutoff: datetime, folder: str) -> Dat
     table ``quality`` beside it compares its log loss with that of a constant guess.
     """
     decisions, time = firewall.firewall_decisions(request_log), F.col("requested_at")
-    model, share_blocked = firewall.train(decisions.where(time < F.lit(cutoff)))
-    model.save(f"{folder}/model")
-    stored_model = LogisticRegressionModel.load(f"{folder}/model")
-    scored = firewall.score(stored_model, decisions.where(time >= F.lit(cutoff)))
+    share_blocked = firewall.train(decisions.where(time < F.lit(cutoff)), f"{folder}/model")
+    scored = firewall.score(decisions.where(time >= F.lit(cutoff)), f"{folder}/model")
     quality = Table(request_log.sparkSession, f"{folder}/quality")
     quality.replace(firewall.log_losses(scored, share_blocked))
     return scored.select("request_id", "blocked", "block_probability")

@@ -25,8 +25,8 @@ def firewall_decisions(request_log: DataFrame) -> DataFrame:
     return rows.select("request_id", "requested_at", blocked, *FEATURES).distinct()
 
 
-def train(decisions: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """Fit a logistic regression on the labelled ``decisions``; also return their share of blocks.
+def train(decisions: DataFrame, model_path: str) -> float:
+    """Store a logistic regression of the labelled ``decisions``; return their share of blocks.
 
     Equal examples are merged into one weighted row. One featureless example of each label is added,
     so that a model exists even if the decisions are all alike or there are none.
@@ -47,11 +47,13 @@ def train(decisions: DataFrame) -> tuple[LogisticRegressionModel, float]:
         maxIter=40,
         tol=1e-4,
     )
-    return regression.fit(_hashed(examples)), (totals["blocks"] - 1) / max(totals["rows"] - 2, 1)
+    regression.fit(_hashed(examples)).save(model_path)
+    return (totals["blocks"] - 1) / max(totals["rows"] - 2, 1)
 
 
-def score(model: LogisticRegressionModel, requests: DataFrame) -> DataFrame:
-    """Add ``block_probability``, strictly between 0 and 1 also for null and unseen values."""
+def score(requests: DataFrame, model_path: str) -> DataFrame:
+    """Add a stored model's ``block_probability``, strictly between 0 and 1 for any request."""
+    model = LogisticRegressionModel.load(model_path)
     scored = model.transform(_hashed(requests.select("*", _tokens())))
     probability = _away_from_certainty(vector_to_array(F.col("probability"))[1])
     return scored.select(*requests.columns, probability.alias("block_probability"))

@@ -159,12 +159,15 @@ def duplicates(listings: DataFrame) -> DataFrame:
 
 def growth_forecast(listings: DataFrame, target_day: date) -> DataFrame:
     """Each bucket's least-squares growth per day, and the size that this gives on ``target_day``."""
-    # With days counted from the target, the forecast is the line's intercept.
+    # Sizes count from the latest, so that a bucket's bulk does not drown its growth in float error.
+    # Days count from the target, so that the forecast follows from the intercept.
+    latest = F.max_by("total_size", "scan_date").over(Window.partitionBy("bucket"))
+    growth = F.col("total_size") - F.col("latest_bytes")
     day = F.datediff("scan_date", F.lit(target_day))
-    sizes = scan_sizes(listings).groupBy("bucket")
-    return sizes.agg(
+    sizes = scan_sizes(listings).withColumn("latest_bytes", latest)
+    return sizes.groupBy("bucket").agg(
         F.count("*").alias("scans"),
-        F.max_by("total_size", "scan_date").alias("latest_bytes"),
-        F.regr_slope("total_size", day).alias("bytes_per_day"),
-        F.regr_intercept("total_size", day).alias("forecast_bytes"),
+        F.max("latest_bytes").alias("latest_bytes"),
+        F.regr_slope(growth, day).alias("bytes_per_day"),
+        (F.max("latest_bytes") + F.regr_intercept(growth, day)).alias("forecast_bytes"),
     )

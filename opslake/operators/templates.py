@@ -1,7 +1,8 @@
 """Groups error messages into templates by masking their variable pieces.
 
 Pieces that look variable (ids, quoted names, paths, hosts, numbers) are masked by pattern. A plain
-word is masked if the logs show it to vary: when several lines differ in that word alone.
+word is masked if the logs show it to vary: when several lines differ in that word alone. The indented
+lines of a stack trace vary with the caller, not with the error, so they are counted but split nothing.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from opslake.functions.times import utc_date
 from opslake.operators.joins import join_lookup
 from opslake.operators.logs import FUNCTION_GROUPS, has_error_tag, in_groups
 
-# Applied in order. The first takes off the request id that a runtime puts in front of a line.
+_TRACE_LINE = r"\r?\n[ \t][^\n]*+"
+
+# Applied in order. The second takes off the request id that a runtime puts in front of a line.
 _MASKS = [
+    (_TRACE_LINE, ""),
     (r"\A(?:[^\s\[]++\t)++(?=\[ERROR\])", ""),
     (r"""(?<!\w)(?:'[^'\n]*+'|"[^"\n]*+")""", "<text>"),
     (r"(?<!\S)[^\s/]*+/\S++", "<path>"),
@@ -43,11 +47,16 @@ def count_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
     """
     errors = in_groups(lines.where(has_error_tag()), FUNCTION_GROUPS, "function_name")
     shape = mask_patterns(F.col("message")).alias("shape")
+    is_traced = F.col("message").rlike(_TRACE_LINE).alias("is_traced")
     counts = checkpoint(
-        errors.select("line_id", "function_name", "logged_at", shape)
+        errors.select("line_id", "function_name", "logged_at", shape, is_traced)
         .distinct()
         .groupBy("function_name", utc_date("logged_at").alias("log_date"), "shape")
-        .agg(F.count("*").alias("lines"), F.min(F.struct("logged_at", "line_id")).alias("first"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if("is_traced").alias("traced"),
+            F.min(F.struct("logged_at", "line_id")).alias("first"),
+        )
     )
     templates = _templates(counts.select("shape").distinct(), min_variants)
     identified = counts.withColumn("shape_id", F.md5("shape")).drop("shape")
@@ -56,6 +65,7 @@ def count_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
         .groupBy("function_name", "log_date", "template")
         .agg(
             F.sum("lines").alias("error_lines"),
+            F.sum("traced").alias("lines_with_trace"),
             F.min("first")["logged_at"].alias("first_seen_at"),
             F.min("first")["line_id"].alias("example_line_id"),
         )
@@ -63,7 +73,7 @@ def count_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
 
 
 def _templates(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """The ``template`` of each shape: variable words masked, and runs of equal lines told once."""
+    """The ``template`` of each shape, in which the variable words are masked too."""
     text_lines = shapes.select(
         F.md5("shape").alias("shape_id"), F.posexplode(F.split("shape", "\n")).alias("line_no", "line")
     ).withColumn("words", F.split("line", " "))
@@ -81,5 +91,4 @@ def _templates(shapes: DataFrame, min_variants: int) -> DataFrame:
     word = F.when(F.col("variants").isNull(), F.col("word")).otherwise(_WORD_MASK)
     gap = F.when(F.col("word_no") > 0, " ").when(F.col("line_no") > 0, "\n").otherwise("")
     text = joined_lines(F.struct("line_no", "word_no"), F.concat(gap, word))
-    without_repeats = F.regexp_replace(text, r"(?md)^(.*+)(?:\n\1$)++", "$1")
-    return marked.groupBy("shape_id").agg(without_repeats.alias("template"))
+    return marked.groupBy("shape_id").agg(text.alias("template"))

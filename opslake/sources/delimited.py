@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opslake import storage
 from opslake.execution import checkpoint
 from opslake.functions.delimited import joined_lines
-from opslake.functions.paths import url_decode
+from opslake.functions.paths import key_below, url_decode
 from opslake.operators.ordered import running_sum, scan_in_order
 
 
@@ -27,7 +27,7 @@ def read_records(spark: SparkSession, folder: str, key_prefix: str = "") -> Data
     root = storage.qualified(spark, folder)
     path = url_decode(F.col("_metadata.file_path"), plus_is_space=False)
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.concat(F.lit(key_prefix), F.substr(path, F.lit(len(root) + 2))).alias("object_key"),
+        F.concat(F.lit(key_prefix), key_below(root, path)).alias("object_key"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place_in_split"),
         "value",

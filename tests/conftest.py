@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, the test tables, and the settings that force the large-data paths."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from opslake.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from opslake.operators.skew import MAX_GROUP_ROWS_SETTING
 from opslake.session import build_session
+from opslake.sinks.tables import Table
 from tests.support import settings
 
 
@@ -52,3 +54,22 @@ def at_any_scale(request):
     """Runs a test once with the plans for small data and once with those for large data."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def crash_before_writing(monkeypatch):
+    """A block that must fail, because writing the table whose path ends as given raises."""
+
+    @contextmanager
+    def crash(path_ending):
+        def append_or_crash(table, *arguments):
+            if table.path.endswith(f"/{path_ending}"):
+                raise RuntimeError("simulated crash")
+            return append(table, *arguments)
+
+        append = Table.append
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Table, "append", append_or_crash)
+            yield
+
+    return crash

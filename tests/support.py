@@ -7,6 +7,7 @@ import warnings
 import zipfile
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from functools import cache
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from opslake.plans import sql_of
 from opslake.sources.tables import SCHEMAS
+from tests import brute_force
 
 START = datetime(2025, 3, 9, 5, 0, tzinfo=timezone.utc)
 
@@ -166,8 +168,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def run_sql(name, data_dir):
-    """The result of a query's SQL over the tables in ``data_dir``."""
+def expected_rows(name, data_dir):
+    """What a query must give for the tables in ``data_dir``, by its SQL or by brute force."""
+    if not sql_of(name):
+        read = cache(lambda table: pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist())
+        return list(getattr(brute_force, name)(read))
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
