@@ -11,7 +11,7 @@ from opslake.operators.joins import join_lookup, matching
 from opslake.operators.uploads import UPLOAD_ORDER, in_bucket, requested_uploads, sync_actions
 from opslake.sinks.files import write_files
 from opslake.sinks.operation_log import OperationLog
-from opslake.sinks.tables import UpsertTable
+from opslake.sinks.keyed import UpsertTable
 
 
 def copy_created_objects(

@@ -30,10 +30,12 @@ class AccessLog:
         parsed = checkpoint(parse_access_log(in_groups(lines, API_GROUPS, "api_name")))
         usable, rejected = route(parsed, F.col("reason").isNull())
         day = utc_date("request_time").alias("request_date")
-        requests = usable.select("line_id", "api_name", *ACCESS_LOG_FIELDS.values(), "received_at", day)
+        fields = ["line_id", "api_name", *ACCESS_LOG_FIELDS.values(), "received_at"]
+        # Gathers a quiet day into one file and shares a busy one out over many tasks.
+        requests = self.requests.unseen(usable.select(*fields, day)).hint("rebalance", "request_date")
         together(
             lines.sparkSession,
-            lambda: self.requests.append_unseen(requests),
+            lambda: self.requests.append(requests),
             lambda: self.quarantine.append_unseen(rejected.select(*lines.columns, "reason")),
         )
 

@@ -97,9 +97,8 @@ class TableLoader:
             self._publish(self.files.batches()[-1])
             loaded = self.files.read().where(F.col("outcome") == "loaded").select("object_key")
             records = join_lookup(records, loaded, ["object_key"], "left_anti")
-        verdicts = judge_files(profile_files(records, ["object_key", "target_table"]), known)
-        verdicts = checkpoint(verdicts)
-        rows = number_rows(records.drop("target_table"), verdicts)
+        judged = Lookup(judge_files(profile_files(records, ["object_key", "target_table"]), known))
+        rows, verdicts = number_rows(records.drop("target_table"), judged), judged.rows
         if refused is not None:
             verdicts = verdicts.unionByName(refused, allowMissingColumns=True).fillna(0)
 
@@ -158,20 +157,19 @@ def report_imports(records: DataFrame, log: OperationLog) -> DataFrame:
 
 def load_archived_files(archives: DataFrame, loaded: Table, refused: Table) -> DataFrame:
     """Load the comma-separated members of ``archives``, each by its own header, wholly or not at all."""
-    keys = ["file_id", "member_no"]
+    keys = ["file_id", "member_no", "member_name"]
     records = checkpoint(read_member_records(archives.select("file_id", "size_bytes", "content")))
     members = records.where(F.col("problem").isNull()).select(
-        *keys, "member_name", "record_no", split_record(F.col("record_text"), ",").alias("fields")
+        *keys, "record_no", split_record(F.col("record_text"), ",").alias("fields")
     )
     flags = ("bad_encoding", "bad_header", "value_too_long")
-    problem = first_that_holds({flag: F.col(flag) for flag in flags})
-    profiles = checkpoint(profile_files(members, [*keys, "member_name"]).withColumn("problem", problem))
-    accepted = Lookup(profiles.where(F.col("problem").isNull()).select(*keys, "column_names"))
-    rows = good_records(members, accepted, keys).select(
-        *keys, "record_no", "member_name", "column_names", F.col("fields").alias("cell_values")
-    )
-    reported = [*keys, "member_name", "problem"]
-    problems = records.select(*reported).union(profiles.select(*reported)).dropna(subset="problem")
+    outcome = first_that_holds({flag: F.col(flag) for flag in flags}, otherwise="loaded")
+    profiles = profile_files(members, keys)
+    verdicts = Lookup(profiles.select(*keys, outcome.alias("outcome"), "column_names"))
+    rows = good_records(members, verdicts, keys).withColumnRenamed("fields", "cell_values")
+    rows = rows.select("file_id", "member_no", "record_no", "member_name", "column_names", "cell_values")
+    problems = records.select(*keys, "problem").union(verdicts.rows.select(*keys, "outcome"))
+    problems = problems.where(F.col("problem") != "loaded")
     stored, _ = together(
         archives.sparkSession, lambda: loaded.replace(rows), lambda: refused.replace(problems)
     )

@@ -12,7 +12,7 @@ from opslake.execution import checkpoint_with
 
 FEATURES = ["uri", "user_agent", "http_method", "country", "site"]
 
-_HASHED_FEATURES = 1 << 15
+_HASHED_FEATURES = 1 << 13
 # The precision of the Gaussian prior on the weights; its pull fades as decisions accumulate.
 _PRIOR_PRECISION = 3.0
 _MIN_PROBABILITY = 1e-6
@@ -44,7 +44,7 @@ def train(decisions: DataFrame, model_path: str) -> float:
         weightCol="count",
         regParam=_PRIOR_PRECISION / totals["rows"],
         standardization=False,
-        maxIter=40,
+        maxIter=30,
         tol=1e-4,
     )
     regression.fit(_hashed(examples)).save(model_path)

@@ -20,6 +20,7 @@ from opslake.functions.conditions import first_that_holds, holds
 from opslake.functions.payloads import json_of
 from opslake.functions.text import number_text
 from opslake.operators.joins import join_lookup
+from opslake.operators.keys import top_by_key
 from opslake.operators.ordered import (
     last_known,
     row_number,
@@ -57,6 +58,11 @@ class Index:
     range_key: str | None = None
     include: Sequence[str] | None = None
 
+    @property
+    def order(self) -> list[str]:
+        """The columns by which the items of one hash key are ordered."""
+        return [self.range_key, KEY] if self.range_key else [KEY]
+
 
 def replay(writes: DataFrame, until: datetime | None = None) -> DataFrame:
     """The items that exist after the statements written up to ``until``, with ``last_write_id``."""
@@ -166,12 +172,14 @@ def with_expiry(items: DataFrame, now: datetime) -> DataFrame:
 
 def build_index(items: DataFrame, index: Index) -> DataFrame:
     """The items that have the index's keys, projected, with their ``position`` per hash key."""
-    index_keys = [key for key in (index.hash_key, index.range_key) if key]
-    included = items.columns if index.include is None else [KEY, *index_keys, *index.include]
-    projected = items.select(*(name for name in items.columns if name in included))
-    order = [*index_keys[1:], KEY]
-    entries = projected.dropna(subset=index_keys)
-    return scan_in_order(entries, [index.hash_key], order, {"position": row_number()})
+    entries = _index_entries(items, index)
+    return scan_in_order(entries, [index.hash_key], index.order, {"position": row_number()})
+
+
+def query_index(items: DataFrame, index: Index, limit: int) -> DataFrame:
+    """For each hash key of ``index``, the ``limit`` items with the greatest range key."""
+    order = [F.desc(name) for name in index.order]
+    return top_by_key(_index_entries(items, index), [index.hash_key], order, limit)
 
 
 def batch_get(keys: DataFrame, items: DataFrame) -> DataFrame:
@@ -207,6 +215,12 @@ def merge_replicas(writes: DataFrame) -> DataFrame:
     )
 
 
+def _index_entries(items: DataFrame, index: Index) -> DataFrame:
+    keys = [index.hash_key, *index.order]
+    included = items.columns if index.include is None else [*keys, *index.include]
+    return items.select(*(name for name in items.columns if name in included)).dropna(subset=keys)
+
+
 def _conditions() -> dict:
     """The scan step that adds whether the item ``existed``, and so if a statement is ``applied``."""
     verb, existed = F.col("verb"), holds(F.col("existed"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from opslake.execution import checkpoint_with
 from opslake.operators.skew import constant, key_hash, sample_hot_keys
 
-MAX_BROADCAST_BYTES_SETTING = "spark.opslake.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -21,16 +21,16 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 class Lookup:
     """The side of a join that has few rows per key, computed once and measured.
 
-    If it is small it is broadcast, and the other side is not shuffled at all. Otherwise the other
-    side's hot keys are salted, and only their partners here are replicated.
+    If its measured size is within Spark's broadcast threshold it is broadcast, and the other side
+    is not shuffled at all. Otherwise the other side's hot keys are salted, and only their partners
+    here are replicated.
     """
 
     def __init__(self, rows: DataFrame, /, **figures: Column):
         """Checkpoint ``rows``; any aggregates given are taken in the same pass."""
         self.rows, self.figures = checkpoint_with(rows, _bytes=F.sum(_row_bytes(rows)), **figures)
-        settings = rows.sparkSession.conf
-        limit = int(settings.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-        self.is_small = (self.figures["_bytes"] or 0) <= limit
+        self.is_empty = self.figures["_bytes"] is None
+        self.is_small = self.is_empty or self.figures["_bytes"] <= _broadcast_limit(rows)
 
     def onto(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``facts`` joined to this side; ``how`` is inner, left, left_semi or left_anti."""
@@ -60,6 +60,12 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return join_lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))

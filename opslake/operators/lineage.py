@@ -19,19 +19,21 @@ TABLE_PREFIX = "table:"
 
 
 def derivation_links(entries: DataFrame) -> DataFrame:
-    """The distinct pairs of ``parent`` and ``child`` in successful extractions, conversions, loads."""
-    details, operation = F.col("members"), F.col("operation")
+    """The distinct ``parent`` and ``child`` of successful extractions, conversions and loads."""
+    details = F.col("members")
+    is_extraction, is_conversion, is_load = (
+        F.col("operation") == name for name in ("extract_zip", "excel_to_csv", "upload_to_rds")
+    )
     table = F.concat(F.lit(TABLE_PREFIX), empty_to_null(as_string(details["table_name"])))
-    readers = {
-        "extract_zip": ("zip_key", as_strings(details["extracted_files"])),
-        "excel_to_csv": ("excel_key", F.array(as_string(details["csv_key"]))),
-        "upload_to_rds": ("csv_key", F.array(table)),
-    }
-    parents = [F.when(operation == name, as_string(details[r[0]])) for name, r in readers.items()]
-    children = [F.when(operation == name, reader[1]) for name, reader in readers.items()]
-    done = entries.where((F.col("outcome") == "success") & operation.isin(*readers))
+    source = F.when(is_extraction, "zip_key").when(is_conversion, "excel_key").otherwise("csv_key")
+    products = (
+        F.when(is_extraction, as_strings(details["extracted_files"]))
+        .when(is_conversion, F.array(as_string(details["csv_key"])))
+        .otherwise(F.array(table))
+    )
+    done = entries.where(F.col("outcome") == "success").where(is_extraction | is_conversion | is_load)
     links = with_parsed(done, "members", F.col("details")).select(
-        F.coalesce(*parents).alias("parent"), F.explode(F.coalesce(*children)).alias("child")
+        as_string(details[source]).alias("parent"), F.explode(products).alias("child")
     )
     parent, child = F.col("parent"), F.col("child")
     return links.where(is_filled(parent) & is_filled(child) & (parent != child)).distinct()
@@ -54,6 +56,7 @@ def descendants(links: DataFrame) -> DataFrame:
 def _shortcuts(links: DataFrame) -> DataFrame:
     """Each link stretched back to ``start`` at the nearest origin or junction, ``hops`` away."""
     links = checkpoint(links)
+    tasks = max(links.rdd.getNumPartitions(), 1)
     sources = Lookup(links.groupBy("child").agg((F.count("*") > 1).alias("is_junction")))
     kind = F.when(F.col("is_junction").isNull(), "origin").when(F.col("is_junction"), "junction")
     by_start = links.select(F.col("parent").alias("child"), F.col("child").alias("end"))
@@ -79,7 +82,8 @@ def _shortcuts(links: DataFrame) -> DataFrame:
             "tail.is_junction",
             (F.col("hops") + F.col("tail.hops")).alias("hops"),
         )
-        paths = Lookup(paths.rows.where(~is_open).unionByName(longer), open=F.count_if(is_open))
+        stretched = paths.rows.where(~is_open).unionByName(longer).coalesce(tasks)
+        paths = Lookup(stretched, open=F.count_if(is_open))
     return paths.rows.where(~is_open)
 
 

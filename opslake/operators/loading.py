@@ -41,8 +41,10 @@ def profile_files(records: DataFrame, file_keys: Sequence[str]) -> DataFrame:
         F.array_size(fields).alias("width"),
         F.when(F.col("record_no") == 1, names).alias("header"),
     ).agg(F.count_if(is_data).alias("rows"), F.bool_or(is_data & too_long).alias("too_long"))
-    with_header = by_width.groupBy(*file_keys, "width").agg(
-        F.max("header").alias("header"), F.sum("rows").alias("rows"), F.max("too_long").alias("long")
+    with_header = (
+        by_width.repartition(*file_keys)
+        .groupBy(*file_keys, "width")
+        .agg(*(F.max(name).alias(name) for name in ("header", "rows", "too_long")))
     )
     fits = F.col("header").isNotNull()
     profiles = with_header.groupBy(*file_keys).agg(
@@ -50,7 +52,7 @@ def profile_files(records: DataFrame, file_keys: Sequence[str]) -> DataFrame:
         F.sum(F.when(fits, F.col("rows")).otherwise(0)).alias("good_rows"),
         F.sum(F.when(fits, 0).otherwise(F.col("rows"))).alias("malformed_rows"),
         F.bool_or(F.col("width").isNull()).alias("bad_encoding"),
-        F.bool_or(fits & F.col("long")).alias("value_too_long"),
+        F.bool_or(fits & F.col("too_long")).alias("value_too_long"),
     )
     return profiles.withColumn("bad_header", ~_is_valid_header(F.col("column_names")))
 
@@ -101,22 +103,19 @@ def judge_files(profiles: DataFrame, known_tables: DataFrame | None = None) -> D
     )
 
 
-def good_records(records: DataFrame, accepted: Lookup, file_keys: Sequence[str]) -> DataFrame:
-    """The records of the ``accepted`` files that have as many fields as their ``column_names``."""
-    joined = accepted.onto(records.where(F.col("record_no") > 1), file_keys)
-    return joined.where(F.size("fields") == F.size("column_names"))
+def good_records(records: DataFrame, verdicts: Lookup, file_keys: Sequence[str]) -> DataFrame:
+    """The records that have as many fields as ``column_names``, of the files that are loaded."""
+    joined = verdicts.onto(records.where(F.col("record_no") > 1), file_keys)
+    is_whole = F.size("fields") == F.size("column_names")
+    return joined.where((F.col("outcome") == "loaded") & is_whole)
 
 
-def number_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+def number_rows(records: DataFrame, verdicts: Lookup) -> DataFrame:
     """The rows of the files that ``judge_files`` loads, in table order, with gapless ids."""
-    loaded = verdicts.where(F.col("outcome") == "loaded")
-    accepted = Lookup(
-        loaded.select("object_key", "target_table", "column_names", "table_columns", "last_id")
-    )
     names, fields = F.col("column_names"), F.col("fields")
     reordered = F.transform("table_columns", lambda name: field_named(names, fields, name))
     values = F.when(names == F.col("table_columns"), fields).otherwise(reordered)
-    rows = good_records(records, accepted, ["object_key"]).select(
+    rows = good_records(records, verdicts, ["object_key"]).select(
         "target_table", "object_key", "record_no", "last_id", values.alias("cell_values")
     )
     return scan_in_order(
@@ -124,7 +123,7 @@ def number_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
         ["target_table"],
         ["object_key", "record_no"],
         {"place": row_number(), "id": F.col("last_id") + F.col("place")},
-        sample_from=accepted.onto(records.select("object_key", "record_no"), ["object_key"]),
+        sample_from=verdicts.onto(records.select("object_key", "record_no"), ["object_key"]),
     ).select("target_table", "id", "object_key", "record_no", "cell_values")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.conditions import first_that_holds
-from opslake.functions.payloads import as_string, json_of, parse_json, with_parsed
+from opslake.functions.payloads import as_string, parse_json, with_parsed
 from opslake.functions.times import utc_text
 
 # The texts that subscribers already receive; they are Italian.
@@ -77,14 +77,13 @@ def log_items(messages: DataFrame) -> DataFrame:
 
 
 def queue_records(messages: DataFrame) -> DataFrame:
-    """Messages as JSON records of the queue."""
-    record = json_of(
-        message_id=F.col("call_id"),
-        timestamp=F.col("timestamp_utc"),
-        sender=F.col("sender"),
-        content=F.col("message"),
+    """Messages as records of the queue."""
+    return messages.select(
+        F.col("call_id").alias("message_id"),
+        F.col("timestamp_utc").alias("timestamp"),
+        "sender",
+        F.col("message").alias("content"),
     )
-    return messages.select(record.alias("record"))
 
 
 def notifications(messages: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from opslake.execution import checkpoint
 from opslake.operators.skew import constant, key_hash, sample_hot_keys
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -88,10 +89,15 @@ def scan_in_order(
     """
     piece = _piece(rows if sample_from is None else sample_from, keys, order)
     group, ordering = [F.col(key) for key in keys], [F.col(name) for name in order]
+    running_of_step = [
+        {name: item for name, item in step.items() if isinstance(item, Running)} for step in steps
+    ]
     if piece is not None:
         rows = rows.withColumn("_piece", piece)
-    for step in steps:
-        running = {name: item for name, item in step.items() if isinstance(item, Running)}
+        # Each step's summaries read the hot rows again, and would recompute them as often.
+        if sum(map(bool, running_of_step)) > 1:
+            rows = checkpoint(rows)
+    for step, running in zip(steps, running_of_step):
         if piece is not None and running:
             rows = _scan_pieces(rows, keys, ordering, running)
         else:

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslake.execution import checkpoint
+from opslake.functions.delimited import field_named
+from opslake.operators.joins import join_lookup, matching
+from opslake.operators.loading import RESERVED_COLUMNS
 from opslake.operators.ordered import last_known, next_known, row_number, running_sum, scan_in_order
 
 MAX_PAGE_ROWS = 1000
@@ -29,6 +33,39 @@ def page_by_offset(
     return page.withColumn("position", place_on_page.cast("long") + offset)
 
 
+def serve_pages(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """The page of each checked request, from the ``rows`` that a ``TableLoader`` returns.
+
+    A table is numbered once for each order that is asked for, however many requests share it, and a
+    request then looks up its places. One for an unknown table or column gets no rows.
+    """
+    order_keys = ["table_name", "order_by"]
+    rows = rows.withColumnRenamed("target_table", "table_name")
+    tables = rows.groupBy("table_name", "column_names").agg(F.count("*").alias("total_rows"))
+    order_by, offset, total = F.col("order_by"), F.col("page_offset"), F.col("total_rows")
+    is_column = order_by.isin(RESERVED_COLUMNS) | F.array_contains("column_names", order_by)
+    served = checkpoint(
+        join_lookup(requests.withColumn("order_by", F.lower(order_by)), tables, ["table_name"])
+        .where(is_column & (F.col("page_limit") > 0) & (offset < total))
+        .drop("column_names")
+    )
+
+    # Ids rise with created_at, so ordering by either leaves the value null and goes by id alone.
+    value = field_named(F.col("column_names"), F.col("cell_values"), order_by)
+    ordered = join_lookup(rows, served.select(*order_keys).distinct(), ["table_name"])
+    numbered = scan_in_order(
+        ordered.withColumn("value", value), order_keys, ["value", "id"], {"place": row_number()}
+    )
+    end, position = offset + F.col("page_limit"), F.col("position")
+    place = F.when(F.col("order_dir") == "ASC", position).otherwise(total + 1 - position)
+    places = served.withColumn("position", F.explode(F.sequence(offset + 1, F.least(end, total))))
+    places = places.withColumns({"place": place, "has_more": end < total})
+    wanted = matching(numbered, places, [*order_keys, "place"])
+    return join_lookup(places, wanted, [*order_keys, "place"]).select(
+        "call_id", position, "table_name", "id", "cell_values", total, "has_more"
+    )
+
+
 def page_after(rows: DataFrame, key: str, after: object | None, limit: int) -> DataFrame:
     """The next rows after the cursor ``after`` in the order of a unique ``key``."""
     remaining = rows if after is None else rows.where(F.col(key) > F.lit(after))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 MAX_GROUP_ROWS_SETTING = "spark.opslake.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 50_000
+DEFAULT_MAX_GROUP_ROWS = 10_000
 
 # A key that would fill one shuffle partition is drawn 16 times on average and missed once in 10,000.
 _DRAWS_PER_PARTITION = 16

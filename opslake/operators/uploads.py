@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opslake.functions.conditions import first_that_holds
 from opslake.functions.paths import file_name
 from opslake.functions.text import lenient_utf8
-from opslake.operators.joins import join_lookup
+from opslake.operators.joins import join_lookup, matching
 from opslake.operators.ordered import last_known, next_known, scan_in_order
 
 UPLOAD_ORDER = ["uploaded_at", "file_id"]
@@ -33,8 +33,8 @@ def newest_uploads(uploads: DataFrame) -> DataFrame:
 
 def requested_uploads(uploads: DataFrame, requests: DataFrame) -> DataFrame:
     """The newest upload of each ``object_key`` that ``requests`` names, once per key."""
-    wanted = _versions(uploads).join(requests.select("object_key").distinct(), "object_key")
-    newest_ids = wanted.select(F.col("newest_id").alias("file_id"))
+    wanted = matching(uploads.select("object_key", *UPLOAD_ORDER), requests, ["object_key"])
+    newest_ids = _versions(wanted).select(F.col("newest_id").alias("file_id"))
     return join_lookup(uploads, newest_ids, ["file_id"], "left_semi")
 
 

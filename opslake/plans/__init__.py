@@ -32,8 +32,8 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_of(name: str) -> str | None:
-    """A query's result in SQL, or None. ``{{piece}}`` stands for ``sql/shared/<piece>.sql``."""
+    """A query's result in SQL, or None. ``{{path}}`` in it stands for the text of another file."""
     source = resources.files(__name__) / "sql" / f"{name}.sql"
     if not source.is_file():
         return None
-    return re.sub(r"\{\{(\w+)\}\}", lambda piece: sql_of(f"shared/{piece[1]}"), source.read_text("utf-8"))
+    return re.sub(r"\{\{([\w/]+)\}\}", lambda other: sql_of(other[1]), source.read_text("utf-8"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.functions.payloads import json_of
 from opslake.jobs.people import WORKBOOK_PATTERN, WORKBOOK_PREFIX
 from opslake.operators import events, object_history, routing
 from opslake.operators.grants import grants_and_uploads
 from opslake.plans.common import NOW, new_table
+from opslake.sinks.tables import Table
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
 from opslake.streaming.events import (
@@ -74,10 +74,12 @@ def blob_subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workflow_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that announce a people workbook, each stored with its JSON start request."""
-    starts = events.workflow_starts(_events(spark, data_dir), "etl", WORKBOOK_PREFIX, WORKBOOK_PATTERN)
-    requests = starts.withColumn("request", json_of(filename=F.col("file_name")))
-    return new_table(spark, "start-requests").append(requests).drop("request")
+    """The events that announce a people workbook, each written as a JSON start request."""
+    announced = _events(spark, data_dir)
+    starts = events.workflow_starts(announced, "etl", WORKBOOK_PREFIX, WORKBOOK_PATTERN)
+    requests = Table(spark, new_folder(spark, "start-requests"), file_format="json")
+    requests.append(starts.select(F.col("file_name").alias("filename")))
+    return starts
 
 
 def event_input_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.functions.times import utc
 from opslake.jobs.items import ItemStore, expire_items, export_items, restore_items, write_indexes
 from opslake.operators.calls import requested_keys
-from opslake.operators.items import ATTRIBUTES, KEY, Index, batch_get, merge_replicas, replay
+from opslake.operators.items import (
+    ATTRIBUTES,
+    KEY,
+    Index,
+    batch_get,
+    merge_replicas,
+    query_index,
+    replay,
+)
+from opslake.operators.statements import diff_tables
 from opslake.plans.common import NOW, new_table
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
 from opslake.streaming.items import ItemChanges
 
-INDEXES = (
-    Index("EmailIndex", hash_key="email"),
-    Index("StatusCreatedIndex", hash_key="account_status", range_key="created_at", include=["email"]),
-)
+BY_EMAIL = Index("EmailIndex", "email")
+BY_STATUS = Index("StatusCreatedIndex", "account_status", "created_at", include=["email"])
 
 
 def item_table_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +63,28 @@ def item_ttl_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_secondary_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the index by address and of the index by status and creation time."""
     items = replay(_writes(spark, data_dir)).select(KEY, *ATTRIBUTES)
+    indexes = [BY_EMAIL, BY_STATUS]
+    written = write_indexes(items, indexes, new_folder(spark, "indexes"))
     by_email, by_status = (
         entries.withColumns({"index_name": F.lit(index.name), "hash_key": F.col(index.hash_key)})
-        for index, entries in zip(INDEXES, write_indexes(items, INDEXES, new_folder(spark, "indexes")))
+        for index, entries in zip(indexes, written)
     )
     both = by_email.unionByName(by_status, allowMissingColumns=True)
     return both.select("index_name", KEY, "hash_key", "position", *ATTRIBUTES)
 
 
+def item_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most recently created users of each account status."""
+    return query_index(replay(_writes(spark, data_dir)), BY_STATUS, limit=20)
+
+
+def item_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net change of each item over the last day, with its image before and after."""
+    writes = _writes(spark, data_dir)
+    days = (replay(writes, until).drop("last_write_id") for until in (NOW - timedelta(days=1), NOW))
+    return diff_tables(*days, [KEY])
+
+
 def item_batch_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every key of every batch lookup."""
     keys = requested_keys(read_table(spark, data_dir, "function_calls"))

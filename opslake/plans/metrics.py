@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from opslake.functions.times import utc
 from opslake.jobs.monitoring import find_anomalies
 from opslake.operators import alarms
-from opslake.operators.metrics import period_statistics
+from opslake.operators.metrics import SERIES, period_statistics, valued
 from opslake.plans.common import new_table
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
 from opslake.streaming.alarms import AlarmWatcher, SlidingAlerts
+from opslake.streaming.windows import windowed_statistics, write_closed_windows
 
 
 def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +20,13 @@ def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_table(spark, "metric-statistics").append(period_statistics(_points(spark, data_dir)))
 
 
+def closed_metric_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute statistics of every series, each written once a ten-minute watermark closes it."""
+    samples = valued(stream_table(spark, data_dir, "metric_points"))
+    windows = windowed_statistics(samples, "measured_at", "metric_value", SERIES)
+    return write_closed_windows(windows, new_folder(spark, "closed-windows"))
+
+
 def metric_anomaly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and hour of the last two days, the samples far from the usual level."""
     cutoff = utc("2025-03-30 00:00:00")

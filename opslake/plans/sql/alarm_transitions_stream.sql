@@ -1,5 +1,5 @@
 WITH points AS (SELECT * FROM metric_points WHERE received_at <= measured_at + INTERVAL 600 SECONDS),
-{{alarm_periods}},
+{{shared/alarm_periods}},
 every_period AS (
     SELECT rule_name, resource_name, period_seconds, unnest(generate_series(min(period_no), max(period_no))) AS period_no
     FROM alarm_periods GROUP BY rule_name, resource_name, period_seconds

@@ -1,4 +1,4 @@
-WITH {{requests}}
+WITH {{shared/requests}}
 SELECT api_key_id, (requested_at AT TIME ZONE 'UTC')::DATE AS usage_date, count(*) AS used,
     greatest(10000 - used, 0) AS remaining, used > 10000 AS over_quota,
     list(requested_at ORDER BY requested_at)[10001] AS first_refused_at,

@@ -1,4 +1,4 @@
-WITH {{requests}},
+WITH {{shared/requests}},
 periods AS (
     SELECT site, to_timestamp(epoch_us(requested_at) // 300000000 * 300) AS period_start, count(*) AS requests,
         count(*) FILTER (regexp_full_match(status_code, '4\d\d')) AS client_errors,

@@ -1,4 +1,4 @@
-WITH {{calls}}, {{current_objects}},
+WITH {{shared/calls}}, {{shared/current_objects}},
 listings AS (
     SELECT request ->> 'bucket' AS bucket,
         CASE WHEN json_type(request, '$.path') = 'VARCHAR' THEN url_decode(request ->> 'path') ELSE '' END AS decoded,

@@ -1,4 +1,4 @@
-WITH {{requests}},
+WITH {{shared/requests}},
 clients AS (
     SELECT coalesce(client_ip, '') AS client_ip, upper(coalesce(country, '')) AS country, count(*) AS requests
     FROM requests GROUP BY 1, 2

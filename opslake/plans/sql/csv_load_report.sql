@@ -1,4 +1,4 @@
-WITH {{import_files}}
+WITH {{shared/import_files}}
 SELECT object_key, target_table, outcome,
     count(g.record_no) FILTER (outcome = 'loaded') AS rows_inserted,
     count(*) FILTER (outcome = 'loaded' AND r.record_no > 1 AND g.record_no IS NULL) AS rows_skipped

@@ -1,4 +1,4 @@
-WITH {{current_objects}}
+WITH {{shared/current_objects}}
 SELECT trim(etag, '"') AS etag, size_bytes, count(*) AS copies, count(DISTINCT bucket) AS buckets,
     size_bytes * (count(*) - 1) AS spare_bytes,
     first(bucket ORDER BY last_modified NULLS LAST, bucket, object_key) AS keep_bucket,

@@ -1,4 +1,4 @@
-WITH {{requests}}
+WITH {{shared/requests}}
 SELECT site, path,
     path || CASE WHEN ends_with(path, '/') THEN 'index.html' WHEN contains(path, '.') THEN '' ELSE '.html' END AS origin_path,
     CASE WHEN regexp_matches(lower(path), '\.(css|js|woff|woff2|ttf|eot)$') THEN 'code_font'

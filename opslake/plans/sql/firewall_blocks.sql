@@ -1,4 +1,4 @@
-WITH {{requests}},
+WITH {{shared/requests}},
 blocks AS (SELECT DISTINCT * FROM request_log WHERE category = 'firewall' AND waf_action = 'Block')
 SELECT request_id, requested_at, site, client_ip, uri,
     CASE WHEN client_ip IS NOT NULL THEN

@@ -1,4 +1,4 @@
-WITH {{current_objects}},
+WITH {{shared/current_objects}},
 beginnings AS (SELECT *, unnest(generate_series(0, length(object_key))) AS cut FROM current_objects)
 SELECT bucket, left(object_key, cut) AS folder, (len(string_split(folder, '/')) - 1)::INT AS depth,
     count(*) AS objects, count(*) FILTER (NOT contains(object_key[cut + 1:], '/')) AS direct_objects,

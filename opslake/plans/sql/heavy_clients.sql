@@ -1,4 +1,4 @@
-WITH {{requests}}
+WITH {{shared/requests}}
 SELECT site, client_ip, count(*) AS estimated_requests,
     (sum(count(*)) OVER (PARTITION BY site))::BIGINT AS site_requests
 FROM requests WHERE client_ip IS NOT NULL GROUP BY site, client_ip

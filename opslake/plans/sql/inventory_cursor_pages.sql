@@ -1,4 +1,4 @@
-WITH {{inventory}},
+WITH {{shared/inventory}},
 cut AS (
     SELECT bucket, page_no, min(object_key) AS first_key, max(object_key) AS last_key, count(*)::INT AS entries,
         (count(*) FILTER (contains(lower(object_key), 'report')))::INT AS matches

@@ -1,4 +1,4 @@
-WITH {{object_events}}, {{current_objects}},
+WITH {{shared/object_events}}, {{shared/current_objects}},
 told AS (
     SELECT * FROM object_events JOIN (SELECT DISTINCT bucket, scan_date FROM current_objects) USING (bucket)
     WHERE object_key <> '' AND happened_at AT TIME ZONE 'UTC' <= scan_date + INTERVAL 2 HOURS

@@ -1,4 +1,4 @@
-WITH {{calls}}, {{inventory}},
+WITH {{shared/calls}}, {{shared/inventory}},
 searches AS (
     SELECT call_id, lower(trim(request ->> 'name', ' ')) AS search_name,
         CASE WHEN NOT json_exists(request, '$.limit') THEN 50

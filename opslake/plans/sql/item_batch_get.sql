@@ -1,4 +1,4 @@
-WITH RECURSIVE {{item_states}}, {{calls}},
+WITH RECURSIVE {{shared/item_states}}, {{shared/calls}},
 asked AS (
     SELECT DISTINCT call_id, element ->> '$' AS user_id
     FROM (SELECT call_id, unnest(json_extract(request, '$.keys[*]')) AS element

@@ -1,4 +1,4 @@
-WITH RECURSIVE {{item_states}}
+WITH RECURSIVE {{shared/item_states}}
 SELECT user_id, concat(
     '{"Item":{"user_id":{"S":' || to_json(user_id) || '}',
     ',"email":{"S":' || to_json(item.email) || '}',

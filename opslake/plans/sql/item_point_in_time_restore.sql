@@ -1,4 +1,4 @@
-WITH RECURSIVE {{item_states}},
+WITH RECURSIVE {{shared/item_states}},
 both_tables AS (
     SELECT user_id, last(item ORDER BY n) AS present,
         last(item ORDER BY n) FILTER (written_at <= TIMESTAMPTZ '2025-03-28 12:00:00+00') AS restored

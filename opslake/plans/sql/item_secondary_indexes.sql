@@ -1,4 +1,4 @@
-WITH RECURSIVE {{item_states}}
+WITH RECURSIVE {{shared/item_states}}
 SELECT 'EmailIndex' AS index_name, user_id, email AS hash_key,
     row_number() OVER (PARTITION BY email ORDER BY user_id) AS position,
     email, account_status, created_at, expires_at, credit

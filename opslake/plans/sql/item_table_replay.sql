@@ -1,2 +1,2 @@
-WITH RECURSIVE {{item_states}}
+WITH RECURSIVE {{shared/item_states}}
 SELECT * FROM items

@@ -1,4 +1,4 @@
-WITH {{changes_of_both_stores}}
+WITH {{shared/changes_of_both_stores}}
 SELECT bucket, object_key, event_id, happened_at AS created_at
 FROM changes
 QUALIFY is_creation

@@ -1,4 +1,4 @@
-WITH {{calls}},
+WITH {{shared/calls}},
 bodies AS (
     SELECT *, CASE WHEN json_type(request, '$.message') = 'VARCHAR' THEN request ->> 'message' END AS own,
         CASE WHEN own IS NULL THEN request ->> 'body' END AS body_text,

@@ -1,4 +1,4 @@
-WITH {{object_events}}, {{newest_uploads}}
+WITH {{shared/object_events}}, {{shared/newest_uploads}}
 SELECT event_id, object_key,
     CASE WHEN content IS NULL THEN 'copy_failed' ELSE 'copy_completed' END AS action,
     's3://source/' || object_key AS source_path,

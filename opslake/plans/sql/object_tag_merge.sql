@@ -1,4 +1,4 @@
-WITH {{current_objects}},
+WITH {{shared/current_objects}},
 offers(bucket, object_key, tag_name, tag_value, tag_source, strength) AS (
     SELECT bucket, object_key, 'Environment', 'Dev', 'default', 0 FROM current_objects
     UNION ALL SELECT bucket, object_key, 'Owner', 'platform', 'default', 0 FROM current_objects

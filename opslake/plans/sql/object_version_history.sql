@@ -1,4 +1,4 @@
-WITH {{object_events}}
+WITH {{shared/object_events}}
 SELECT bucket, object_key, count(*) FILTER (is_creation) OVER w AS version_no, event_id, size_bytes,
     happened_at AS valid_from, lead(happened_at) OVER w AS valid_to,
     lead(if(is_creation, 'overwrite', 'delete')) OVER w AS ended_by,

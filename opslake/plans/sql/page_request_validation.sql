@@ -1,4 +1,4 @@
-WITH {{calls}},
+WITH {{shared/calls}},
 checked AS (
     SELECT call_id, coalesce(request ->> 'table_name', '') AS table_name,
         coalesce(request ->> 'order_by', 'id') AS order_by,

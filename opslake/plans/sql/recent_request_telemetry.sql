@@ -1,4 +1,4 @@
-WITH {{requests}}
+WITH {{shared/requests}}
 SELECT request_id, row_number() OVER (ORDER BY requested_at DESC, request_id DESC) AS position,
     requested_at, site, status_code, duration_ms,
     coalesce(regexp_full_match(status_code, '[123]\d\d'), false) AS success

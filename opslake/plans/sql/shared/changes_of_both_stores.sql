@@ -1,4 +1,4 @@
-{{object_events}},
+{{shared/object_events}},
 changes AS (
     SELECT * FROM (
         SELECT event_id, is_creation, bucket, object_key, happened_at FROM object_events

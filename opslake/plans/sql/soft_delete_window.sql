@@ -1,4 +1,4 @@
-WITH {{changes_of_both_stores}}
+WITH {{shared/changes_of_both_stores}}
 SELECT bucket, object_key, happened_at AS deleted_at, happened_at + INTERVAL 168 HOURS AS purge_at,
     purge_at >= TIMESTAMPTZ '2025-04-01 00:00:00+00' AS restorable,
     max(happened_at) FILTER (is_creation) OVER (PARTITION BY bucket, object_key) AS last_created_at

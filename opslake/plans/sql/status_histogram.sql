@@ -1,4 +1,4 @@
-WITH {{requests}}
+WITH {{shared/requests}}
 SELECT row_number() OVER (ORDER BY count(*) DESC, status_code NULLS LAST)::INT AS position,
     status_code, count(*) AS requests
 FROM requests

@@ -1,4 +1,4 @@
-WITH RECURSIVE {{requests}},
+WITH RECURSIVE {{shared/requests}},
 numbered AS MATERIALIZED (
     SELECT request_id, api_key_id, requested_at, row_number() OVER w AS n,
         epoch_us(requested_at) - epoch_us(lag(requested_at) OVER w) AS waited

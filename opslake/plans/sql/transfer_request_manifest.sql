@@ -1,4 +1,4 @@
-WITH {{calls}}, {{newest_uploads}},
+WITH {{shared/calls}}, {{shared/newest_uploads}},
 asked AS (
     SELECT call_id, request, request ->> 's3_key' AS s3_key,
         list_filter(['s3_key', 'sftp_host', 'sftp_username', 'sftp_remote_path'], lambda f:

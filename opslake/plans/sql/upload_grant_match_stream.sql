@@ -1,4 +1,4 @@
-WITH {{calls}}, {{object_events}},
+WITH {{shared/calls}}, {{shared/object_events}},
 permits AS (
     SELECT call_id, called_at, regexp_replace(request ->> 'filename', '^\s+|\s+$', '', 'g') AS filename,
         CASE coalesce(json_type(request, '$.expires_in'), 'absent') WHEN 'absent' THEN 3600

@@ -1,4 +1,4 @@
-WITH {{calls}},
+WITH {{shared/calls}},
 checked AS (
     SELECT call_id, CASE WHEN json_type(request, '$.filename') = 'VARCHAR'
             THEN regexp_replace(request ->> 'filename', '^\s+|\s+$', '', 'g') ELSE '' END AS trimmed,

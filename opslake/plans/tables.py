@@ -12,6 +12,8 @@ from opslake.execution import together
 from opslake.functions.paths import has_extension
 from opslake.jobs.loading import TableLoader, load_archived_files, report_imports
 from opslake.jobs.pages import PageRequest, read_page
+from opslake.operators.calls import check_page_requests
+from opslake.operators.paging import serve_pages
 from opslake.operators.uploads import in_bucket, newest_uploads
 from opslake.plans.common import NOW, new_log, new_table, stored_files
 from opslake.sinks.catalog import Database, row_counts
@@ -67,6 +69,13 @@ def table_page_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.union(deep)
 
 
+def loaded_table_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page that each accepted page request gets from the tables loaded from the imports."""
+    requests = check_page_requests(read_table(spark, data_dir, "function_calls"))
+    accepted = requests.where(F.col("outcome") == "accepted")
+    return serve_pages(accepted, csv_table_load(spark, data_dir))
+
+
 def document_collection_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, inserted as notes under generated ids and read back."""
     notes = read_table(spark, data_dir, "documents").select(

@@ -1,12 +1,18 @@
-"""The append-only record of what the jobs did."""
+"""The append-only record of what the jobs did.
+
+An entry's id is ``<operation>-<time>-<eight hex digits>``. Random digits would repeat among some
+65,000 entries of one instant, so they are counted instead, in a way that needs no single task.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
-from datetime import datetime, timezone
+import secrets
+import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opslake.functions.payloads import json_of
@@ -16,8 +22,7 @@ from opslake.sinks.tables import Table
 
 _LOGGER = logging.getLogger(__name__)
 
-_LANE_DIGITS = 3
-_COUNTER_DIGITS = 5
+_LANE_DIGITS, _COUNTER_DIGITS = 3, 5
 
 
 class OperationLog:
@@ -37,56 +42,64 @@ class OperationLog:
             F.lit(json.dumps(details, default=str, separators=(",", ":"))).alias("details"),
             F.lit("error" if details.get("error") else "success").alias("outcome"),
         )
-        return self.append(entry)
+        return self._write(entry, _stamped_now)
 
     def record(self, operation: str, rows: DataFrame, batch: str = "") -> bool:
-        """Log one entry per row now, with the row as details; one with an ``error`` is a failure."""
+        """Log each row as the details of an entry now; a row with an ``error`` is a failure."""
         failed = F.col("error").isNotNull() if "error" in rows.columns else F.lit(False)
         entries = rows.select(
             F.lit(operation).alias("operation"),
             json_of(*rows.columns).alias("details"),
             F.when(failed, "error").otherwise("success").alias("outcome"),
         )
-        return self.append(entries, batch)
+        return self._write(entries, _stamped_now, batch)
 
     def append(self, entries: DataFrame, batch: str = "") -> bool:
-        """Log rows of ``operation``, ``details``, ``outcome`` and, unless it is now, ``at``."""
+        """Log rows of ``operation``, ``details`` and ``outcome`` under their own time, ``at``."""
+        return self._write(entries, self._counted_on, batch)
+
+    def _write(
+        self, entries: DataFrame, number: Callable[[DataFrame], DataFrame], batch: str = ""
+    ) -> bool:
+        entry_id = F.concat(_id_stem(), "digits").alias("entry_id")
+        seconds = to_epoch_seconds("at").alias("epoch_seconds")
         try:
-            self.table.append(self._with_ids(entries), batch)
+            rows = number(entries).select(entry_id, seconds, "operation", "details", "outcome")
+            self.table.append(rows, batch)
         except Exception:
             _LOGGER.exception("could not write to the operation log %s", self.table.path)
             return False
         return True
 
-    def _with_ids(self, entries: DataFrame) -> DataFrame:
-        """Give each entry the id ``<operation>-<time>-<eight hex digits>``.
+    def _counted_on(self, entries: DataFrame) -> DataFrame:
+        """Add ``digits`` that no entry of the same operation and time has yet.
 
-        Random digits would repeat among some 65,000 entries of one instant. Instead the first
-        digits, the lane, are a hash that spreads such entries over tasks, and the others count
-        within the lane, going on from the entries already logged.
+        The first are a hash, which spreads the entries of one instant over many *lanes*. The
+        others count within the lane, going on from the entries already logged in it.
         """
-        backdated = "at" in entries.columns
-        if not backdated:
-            entries = entries.withColumn("at", F.lit(datetime.now(timezone.utc)))
-        lane_digits = F.substring(F.md5("details"), 1, _LANE_DIGITS)
-        time = iso_text("at", zone="", micros=True)
-        entries = entries.withColumn("lane", F.concat_ws("-", "operation", time, lane_digits))
+        lane = F.concat(_id_stem(), F.substring(F.md5("details"), 1, _LANE_DIGITS))
+        entries = entries.withColumn("lane", lane)
         counter = F.row_number().over(Window.partitionBy("lane").orderBy("details"))
-        if backdated and self.table.exists():
+        if self.table.exists():
             entries = entries.join(self._last_counters(entries), "lane", "left")
-            counter = F.pmod(counter + F.coalesce("last", F.lit(0)), F.lit(16**_COUNTER_DIGITS))
-        counter_digits = F.format_string(f"%0{_COUNTER_DIGITS}x", counter)
-        return entries.select(
-            F.concat("lane", counter_digits).alias("entry_id"),
-            to_epoch_seconds("at").alias("epoch_seconds"),
-            "operation",
-            "details",
-            "outcome",
-        )
+            counter = (counter + F.coalesce("last", F.lit(0))) % 16**_COUNTER_DIGITS
+        lane_digits = F.right("lane", F.lit(_LANE_DIGITS))
+        digits = F.format_string(f"%s%0{_COUNTER_DIGITS}x", lane_digits, counter)
+        return entries.withColumn("digits", digits)
 
     def _last_counters(self, entries: DataFrame) -> DataFrame:
-        logged = self.table.read().select(
-            F.left("entry_id", F.length("entry_id") - _COUNTER_DIGITS).alias("lane"),
-            F.conv(F.right("entry_id", F.lit(_COUNTER_DIGITS)), 16, 10).try_cast("int").alias("last"),
-        )
+        counter = F.conv(F.right("entry_id", F.lit(_COUNTER_DIGITS)), 16, 10).try_cast("int")
+        lane = F.left("entry_id", F.length("entry_id") - _COUNTER_DIGITS)
+        logged = self.table.read().select(lane.alias("lane"), counter.alias("last"))
         return matching(logged, entries, ["lane"]).groupBy("lane").agg(F.max("last").alias("last"))
+
+
+def _stamped_now(entries: DataFrame) -> DataFrame:
+    """Add ``at`` and ``digits`` without a shuffle: each task counts in a microsecond of its own."""
+    at = F.timestamp_micros(F.lit(time.time_ns() // 1000) + F.spark_partition_id())
+    counter = (F.monotonically_increasing_id() + secrets.randbits(32)) % (1 << 32)
+    return entries.withColumns({"at": at, "digits": F.format_string("%08x", counter)})
+
+
+def _id_stem() -> Column:
+    return F.concat("operation", F.lit("-"), iso_text("at", zone="", micros=True), F.lit("-"))

@@ -1,9 +1,10 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat.
+"""Tables in plain folders whose writes are all-or-nothing and safe to repeat.
 
 Plain Parquet has no MERGE, and overwriting a folder tears it for readers. So each write goes to a
-new subfolder, a *part*, that counts only once its marker file exists. A part's name tells which
-writes it stands for and which batch made it; a batch that is offered again is recognised by that
-name and skipped. Nothing is ever deleted: ``obsolete_parts`` lists what the owner may clear away.
+new subfolder, a *part*, that counts only once it has a marker in ``_commits``. The marker's name
+tells which batch made the part, so a batch that is offered again is skipped, and which times its
+rows span, so a reader of recent rows never lists old files. Nothing is ever deleted here:
+``obsolete_paths`` lists what the owner may clear away.
 
 Any number of jobs may append to one table. Replacing and merging need to be the only writer.
 """
@@ -11,46 +12,71 @@ Any number of jobs may append to one table. Replacing and merging need to be the
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake import storage
 from opslake.functions.times import instant
-from opslake.operators.joins import Lookup, matching
-from opslake.operators.keys import latest_by_key
-
-_MARKER = "_schema.json"
-_PARTS_PER_MERGE = 8
-
-Restriction = Callable[[DataFrame], DataFrame]
+from opslake.operators.joins import Lookup
 
 
 class TableNotFound(LookupError):
     """A table was read that does not exist."""
 
 
-class _Part(NamedTuple):
-    """The folder that holds writes ``first`` to ``last`` of a table."""
+class Part(NamedTuple):
+    """Stands for writes ``first`` to ``last`` of a table. Times are in epoch microseconds."""
 
     last: int
     first: int
     batch: str
-    path: str
+    attempt: str
+    earliest: int = 0
+    latest: int = 0
+
+    @classmethod
+    def of_marker(cls, name: str) -> Part:
+        """The part that a marker's file name describes."""
+        last, first, batch, attempt, earliest, latest, _json = name.split(".")
+        return cls(int(last), int(first), batch, attempt, int(earliest), int(latest))
+
+    @property
+    def marker(self) -> str:
+        """The path of the marker, which holds the schema, within the table."""
+        return f"_commits/{'.'.join(map(str, self))}.json"
+
+    @property
+    def folder(self) -> str:
+        """The path of the data within the table."""
+        return f"_part={self.last}_{self.attempt}"
 
 
 class Table:
-    """A table that is appended to or replaced. It exists from its first write on."""
+    """A table that is appended to or replaced. It exists from its first write on.
+
+    ``time`` names a timestamp column by which ``read`` can pass over whole parts.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        time: str | None = None,
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.time = time
+        self.file_format = file_format
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -60,9 +86,12 @@ class Table:
         """The names of the completed batches, oldest first."""
         return [part.batch for part in self._parts() if part.batch]
 
-    def read(self) -> DataFrame:
-        """The rows of all completed writes. Later writes do not change the DataFrame."""
-        return self._load(self._live_parts())
+    def read(self, since: int | None = None, until: int | None = None) -> DataFrame:
+        """The rows of all completed writes, or those whose ``time`` lies between two bounds.
+
+        The bounds are included and in epoch microseconds. Later writes do not change the result.
+        """
+        return self._load_between(self._live_parts(), since, until)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -76,10 +105,11 @@ class Table:
         """Make ``rows``, which may derive from the table, its whole content, and return it."""
         return self._write(rows, batch, first=0)
 
-    def obsolete_parts(self) -> list[str]:
-        """Folders that no new reader needs. The last batch is kept, as it may be offered again."""
-        live, last_batch = self._live_parts(), self.batches()[-1:]
-        return [p.path for p in self._parts() if p not in live and p.batch not in last_batch]
+    def obsolete_paths(self) -> list[str]:
+        """What no new reader needs. The last batch is never listed, as it may be offered again."""
+        live, last_batch = set(self._live_parts()), self.batches()[-1:]
+        obsolete = [p for p in self._parts() if p not in live and p.batch not in last_batch]
+        return [f"{self.path}/{path}" for part in obsolete for path in (part.marker, part.folder)]
 
     def _write(self, rows: DataFrame, batch: str, first: int | None) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", batch, re.ASCII):
@@ -88,26 +118,25 @@ class Table:
         if batch and any(part.batch == batch for part in parts):
             return self.read_batch(batch)
         last = parts[-1].last + 1 if parts else 1
-        first = last if first is None else first
-        path = f"{self.path}/part={first}.{last}.{batch}.{uuid.uuid4().hex[:12]}"
-        if self.partition_by:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(path)
-        storage.write_marker(self.spark, f"{path}/{_MARKER}", rows.schema.json())
-        return self._load([_Part(last, first, batch, path)], rows.schema)
-
-    def _parts(self) -> list[_Part]:
-        parts = []
-        for marker in storage.glob(self.spark, f"{self.path}/part=*/{_MARKER}"):
-            path = marker.removesuffix(f"/{_MARKER}")
-            first, last, batch, _attempt = path.rpartition("/part=")[2].split(".")
-            parts.append(_Part(int(last), int(first), batch, path))
-        return sorted(parts)
-
-    def _live_parts(self) -> list[_Part]:
+        part = Part(last, last if first is None else first, batch, uuid.uuid4().hex[:12])
+        span = Observation()
+        if self.time:
+            micros = F.unix_micros(self.time)
+            rows = rows.observe(span, F.min(micros).alias("low"), F.max(micros).alias("high"))
+        writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
+        writer.save(f"{self.path}/{part.folder}")
+        if self.time:
+            part = part._replace(earliest=span.get["low"] or 0, latest=span.get["high"] or 0)
+        storage.write_marker(self.spark, f"{self.path}/{part.marker}", rows.schema.json())
+        return self._load([part])
+
+    def _parts(self) -> list[Part]:
+        names = storage.names_in(self.spark, f"{self.path}/_commits")
+        return sorted(Part.of_marker(name) for name in names if name.endswith(".json"))
+
+    def _live_parts(self) -> list[Part]:
         """The parts that no later part stands for, oldest first."""
-        live, covered_from = [], float("inf")
+        live, covered_from = [], math.inf
         for part in reversed(self._parts()):
             if part.last < covered_from:
                 live.append(part)
@@ -115,21 +144,31 @@ class Table:
                     covered_from = part.first
         return live[::-1]
 
-    def _load(self, parts: Sequence[_Part], schema: StructType | None = None) -> DataFrame:
+    def _load_between(self, parts: list[Part], since: int | None, until: int | None) -> DataFrame:
+        if since is not None:
+            parts = [part for part in parts if part.latest >= since] or parts[-1:]
+        if until is not None:
+            parts = [part for part in parts if part.earliest <= until] or parts[-1:]
+        rows = self._load(parts)
+        if since is not None:
+            rows = rows.where(F.col(self.time) >= instant(since))
+        return rows if until is None else rows.where(F.col(self.time) <= instant(until))
+
+    def _load(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             raise TableNotFound(self.path)
-        if schema is None:
-            marker = storage.read_text(self.spark, f"{parts[-1].path}/{_MARKER}")
-            schema = StructType.fromJson(json.loads(marker))
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(part.path for part in parts)).select(*schema.names)
+        marker = storage.read_text(self.spark, f"{self.path}/{parts[-1].marker}")
+        schema = StructType.fromJson(json.loads(marker))
+        folders = [f"{self.path}/{part.folder}" for part in parts]
+        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        return rows.select(*schema.names)
 
 
 class Ledger(Table):
     """An append-only table that holds each ``key`` once, however often its row is delivered.
 
-    Copies of a row are equal, so they share its ``time``. Only the stored files that overlap the
-    times on offer are searched for them, and no state has to be kept for any length of time.
+    Copies of a row are equal, so they share its ``time``. Only the parts that overlap the times on
+    offer are searched for them: a copy may come any time later, yet no state is kept for it.
     """
 
     def __init__(
@@ -140,9 +179,8 @@ class Ledger(Table):
         time: str = "received_at",
         partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, time)
         self.key = key
-        self.time = time
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` whose key is not stored yet."""
@@ -150,102 +188,14 @@ class Ledger(Table):
             return rows.distinct()
         micros = F.unix_micros(self.time)
         offered = Lookup(
-            rows.select(self.key, self.time).distinct(), first=F.min(micros), last=F.max(micros)
+            rows.select(self.key, self.time).distinct(), since=F.min(micros), until=F.max(micros)
         )
-        span = (instant(offered.figures[end]) for end in ("first", "last"))
-        nearby = self.read().where(F.col(self.time).between(*span)).select(self.key)
-        seen = offered.onto(nearby, [self.key], "left_semi")
+        if offered.figures["since"] is None:
+            return rows
+        nearby = self.read(offered.figures["since"], offered.figures["until"])
+        seen = offered.onto(nearby.select(self.key), [self.key], "left_semi")
         return rows.distinct().join(seen, self.key, "left_anti").select(*rows.columns)
 
     def append_unseen(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Append the ``unseen`` rows and return them as stored, also when ``batch`` is repeated."""
         return self.append(self.unseen(rows), batch)
-
-
-class KeyedTable(Table):
-    """A table with one row per key, in which a merge costs only as much as its batch.
-
-    A merge appends its rows, and readers fold the rows of a key into one. Parts of equal weight are
-    folded together as they pile up, so a row is rewritten a logarithmic number of times.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        """One row per key, with the same columns. Folding in stages must give the same."""
-        raise NotImplementedError
-
-    def read(self, restrict: Restriction | None = None) -> DataFrame:
-        """The current rows. ``restrict`` drops unwanted keys before anything is shuffled."""
-        parts = self._live_parts()
-        rows = restrict(self._load(parts)) if restrict else self._load(parts)
-        return rows if len(parts) == 1 else self.fold(rows)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``."""
-        return self.read(lambda rows: matching(rows, wanted, self.keys))
-
-    def merge(self, rows: DataFrame, batch: str = "", one_per_key: bool = False) -> DataFrame:
-        """Merge ``rows`` in once per ``batch``. ``one_per_key`` promises that none need folding."""
-        stored = self.append(rows if one_per_key else self.fold(rows), batch)
-        while True:
-            newest = self._live_parts()[-_PARTS_PER_MERGE:]
-            if len(newest) < _PARTS_PER_MERGE or len({p.last - p.first for p in newest}) > 1:
-                return stored
-            self._write(self.fold(self._load(newest)), "", newest[0].first)
-
-
-class LatestTable(KeyedTable):
-    """Keeps the row with the greatest ``order`` per key, in whatever order rows arrive."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(spark, path, keys)
-        self.order = list(order)
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows, self.keys, self.order)
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that a merge would make current."""
-        best = self.fold(rows)
-        if not self.exists():
-            return best
-        rank = F.struct(*self.order)
-        stored = self.read_matching(rows).select(*self.keys, rank.alias("_stored"))
-        beats_stored = F.col("_stored").isNull() | (rank > F.col("_stored"))
-        return best.join(stored, self.keys, "left").where(beats_stored).select(*rows.columns)
-
-
-class UpsertTable(KeyedTable):
-    """Keeps the row of the most recent merge per key, for results that late input revises."""
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows, self.keys, ["_revision"])
-
-    def read(self, restrict: Restriction | None = None) -> DataFrame:
-        return super().read(restrict).drop("_revision")
-
-    def merge(self, rows: DataFrame, batch: str = "", one_per_key: bool = True) -> DataFrame:
-        revision = max((part.last for part in self._parts()), default=0)
-        revised = rows.withColumn("_revision", F.lit(revision).cast("long"))
-        return super().merge(revised, batch, one_per_key).drop("_revision")
-
-
-class TotalsTable(KeyedTable):
-    """Accumulates partial aggregates per key; ``totals`` maps a column to sum, min or max."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        totals: Mapping[str, Callable[[str], Column]],
-    ):
-        super().__init__(spark, path, keys)
-        self.totals = dict(totals)
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        totals = [total(name).alias(name) for name, total in self.totals.items()]
-        return rows.groupBy(*self.keys).agg(*totals)

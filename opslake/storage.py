@@ -41,10 +41,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, if it exists. They cross from the JVM as one text, not one by one."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    # The text reads "{folder/a,folder/b}", so one character follows each name.
+    prefix = f"{file_system.makeQualified(location).toString()}/"
+    return [name[:-1] for name in listing.split(prefix)[1:]]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -71,5 +77,9 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

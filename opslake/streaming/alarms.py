@@ -18,7 +18,8 @@ from opslake.operators.alarms import (
 from opslake.operators.joins import Lookup
 from opslake.operators.logs import has_error_tag
 from opslake.operators.metrics import samples_of, sliding_totals, valued
-from opslake.sinks.tables import Ledger, Table, TotalsTable, UpsertTable
+from opslake.sinks.keyed import KeyedTable, TotalsTable, UpsertTable
+from opslake.sinks.tables import Ledger, Table
 from opslake.streaming.job import StreamJob
 
 _PERIOD = [*ALARM, "period_start"]
@@ -90,8 +91,8 @@ class AlarmWatcher(StreamJob):
         self.states = UpsertTable(spark, f"{folder}/states", ALARM)
         self.notifications = Table(spark, f"{folder}/notifications")
         self._catalogue = alarm_catalogue(rules)
-        self._tallies = TotalsTable(spark, f"{folder}/tallies", _PERIOD, TALLIES)
-        self._transitions = UpsertTable(spark, f"{folder}/transitions", _PERIOD)
+        self._tallies = TotalsTable(spark, f"{folder}/tallies", _PERIOD, TALLIES, "period_start")
+        self._transitions = UpsertTable(spark, f"{folder}/transitions", _PERIOD, "period_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deadline = plus_seconds("measured_at", self.max_delay_seconds)
@@ -140,12 +141,15 @@ class AlarmWatcher(StreamJob):
             earliest=F.min(F.unix_micros("lead_in")),
         )
 
-        def from_lead_in(stored: DataFrame) -> DataFrame:
-            recent = stored.where(start >= instant(touched.figures["earliest"]))
-            return touched.onto(recent, ALARM).where(start >= F.col("lead_in")).select(*stored.columns)
+        def from_lead_in(table: KeyedTable) -> DataFrame:
+            def restrict(stored: DataFrame) -> DataFrame:
+                wanted = touched.onto(stored, ALARM).where(start >= F.col("lead_in"))
+                return wanted.select(*stored.columns)
 
-        evaluated = checkpoint(evaluate_periods(self._tallies.read(from_lead_in), self._catalogue))
-        earlier = self._transitions.read(from_lead_in).dropna().select(*_PERIOD)
+            return table.read(since=touched.figures["earliest"], restrict=restrict)
+
+        evaluated = checkpoint(evaluate_periods(from_lead_in(self._tallies), self._catalogue))
+        earlier = from_lead_in(self._transitions).dropna().select(*_PERIOD)
         revised = touched.onto(state_changes(evaluated).join(earlier, _PERIOD, "full"), ALARM)
         return evaluated, revised.where(start >= since).select(*_PERIOD, "new_state")
 

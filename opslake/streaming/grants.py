@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.functions.times import instant, plus_seconds
+from opslake.functions.times import plus_seconds
 from opslake.operators.calls import MAX_GRANT_SECONDS
 from opslake.operators.grants import count_uploads
 from opslake.operators.joins import Lookup
-from opslake.sinks.tables import Table, TotalsTable
+from opslake.sinks.keyed import TotalsTable
+from opslake.sinks.tables import Table
 from opslake.streaming.job import StreamJob
 
 
@@ -30,7 +31,7 @@ class GrantMatcher(StreamJob):
             ["call_id", "filename", "expires_at"],
             {"uploads": F.max, "first_upload_at": F.min},
         )
-        self._marks = Table(spark, f"{folder}/marks")
+        self._marks = Table(spark, f"{folder}/marks", time="at")
 
     def process(self, rows: DataFrame, batch: str) -> None:
         marks = self._marks.append(rows.distinct(), batch)
@@ -44,7 +45,11 @@ class GrantMatcher(StreamJob):
             plus_seconds(F.min(at), -MAX_GRANT_SECONDS).alias("since"),
             plus_seconds(F.max(at), MAX_GRANT_SECONDS).alias("until"),
         )
-        touched = Lookup(spans, since=F.min(F.unix_micros("since")), until=F.max(F.unix_micros("until")))
-        overall = at.between(instant(touched.figures["since"]), instant(touched.figures["until"]))
-        nearby = touched.onto(self._marks.read().where(overall), ["filename"])
+        touched = Lookup(
+            spans, since=F.min(F.unix_micros("since")), until=F.max(F.unix_micros("until"))
+        )
+        if touched.is_empty:
+            return fresh
+        stored = self._marks.read(touched.figures["since"], touched.figures["until"])
+        nearby = touched.onto(stored, ["filename"])
         return nearby.where(at.between(F.col("since"), F.col("until"))).select(*fresh.columns)

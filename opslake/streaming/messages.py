@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from opslake.execution import checkpoint, together
 from opslake.operators import messages
 from opslake.operators.steps import describe
-from opslake.sinks.tables import Ledger, Table, UpsertTable
+from opslake.sinks.keyed import UpsertTable
+from opslake.sinks.tables import Ledger, Table
 from opslake.streaming.job import StreamJob
 
 OUTPUTS = ("table", "queue", "topic")
@@ -20,7 +21,7 @@ _LOGGER = logging.getLogger(__name__)
 
 
 class MessageFanOut(StreamJob):
-    """Sends each message to a log ``table``, a ``queue`` and a notification ``topic``.
+    """Sends each message to a log ``table``, a ``queue`` of JSON lines and a notification ``topic``.
 
     ``outcomes`` gets a row per message with the status and error of each output, and a
     ``status_code`` of 200, or 207 if any of them failed.
@@ -29,7 +30,7 @@ class MessageFanOut(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = UpsertTable(spark, f"{folder}/table", ["id"])
-        self.queue = Table(spark, f"{folder}/queue")
+        self.queue = Table(spark, f"{folder}/queue", file_format="json")
         self.topic = Table(spark, f"{folder}/topic")
         self.outcomes = Ledger(spark, f"{folder}/outcomes", "call_id", time="called_at")
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.execution import together
-from opslake.functions.times import instant, period_start, plus_seconds
+from opslake.execution import checkpoint, together
+from opslake.functions.times import period_start, plus_seconds
 from opslake.functions.web import status_in_class
 from opslake.operators.joins import Lookup
 from opslake.operators.limits import REQUEST_ORDER
 from opslake.operators.shaping import route
 from opslake.operators.throttle import KEY, TokenBucket, throttle
 from opslake.operators.traffic import access_rows
-from opslake.sinks.tables import Ledger, Table, TotalsTable, UpsertTable
+from opslake.sinks.keyed import TotalsTable, UpsertTable
+from opslake.sinks.tables import Ledger, Table
 from opslake.streaming.job import StreamJob
 
 
@@ -70,14 +71,15 @@ class Throttler(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, bucket: TokenBucket = TokenBucket()):
         super().__init__(spark, folder)
         self.bucket = bucket
-        self.decisions = UpsertTable(spark, f"{folder}/decisions", [KEY, *REQUEST_ORDER])
+        keys = [KEY, *REQUEST_ORDER]
+        self.decisions = UpsertTable(spark, f"{folder}/decisions", keys, time="requested_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return access_rows(stream).where(F.col(KEY).isNotNull()).select(KEY, *REQUEST_ORDER)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         starts = None
-        if self.decisions.exists():
+        if self.decisions.exists() and not rows.isEmpty():
             redone, starts = self._rewind(rows)
             rows = rows.union(redone.select(*rows.columns))
         self.decisions.merge(throttle(rows, self.bucket, starts), batch)
@@ -88,11 +90,12 @@ class Throttler(StreamJob):
         since = bucket.slot(bucket.tick(F.min(time))).alias("since")
         touched = Lookup(requests.groupBy(KEY).agg(since), earliest=F.min("since"))
         # A bucket that saw nothing for as long as it takes to fill is full, whatever came before.
-        horizon = ((touched.figures["earliest"] or 0) - bucket.capacity) // bucket.ticks_per_micro
+        horizon = (touched.figures["earliest"] - bucket.capacity) // bucket.ticks_per_micro
 
         def still_felt(stored: DataFrame) -> DataFrame:
-            recent = touched.onto(stored.where(time >= instant(horizon)), [KEY])
-            return recent.where(bucket.tick(time) >= F.col("since") - bucket.capacity)
+            is_recent = bucket.tick(time) >= F.col("since") - bucket.capacity
+            return touched.onto(stored, [KEY]).where(is_recent)
 
-        redone, before = route(self.decisions.read(still_felt), bucket.tick(time) >= F.col("since"))
+        recent = checkpoint(self.decisions.read(since=horizon, restrict=still_felt))
+        redone, before = route(recent, bucket.tick(time) >= F.col("since"))
         return redone, before.groupBy(KEY).agg(F.max("empty_at").alias("empty_at"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslake.execution import checkpoint, spread, together
+from opslake.execution import spread, together
 from opslake.functions.conditions import first_that_holds
 from opslake.functions.paths import file_name
 from opslake.jobs.people import WORKBOOK_PATTERN, WORKBOOK_PREFIX, PeopleWorkbooks, is_workbook_name
@@ -16,7 +16,8 @@ from opslake.operators.joins import Lookup, join_lookup
 from opslake.operators.shaping import route
 from opslake.operators.uploads import UPLOAD_ORDER, in_bucket, metadata_documents
 from opslake.sinks.files import write_files
-from opslake.sinks.tables import LatestTable, Table
+from opslake.sinks.keyed import LatestTable
+from opslake.sinks.tables import Table
 from opslake.sources.tables import stream_table
 from opslake.streaming.job import StreamJob
 
@@ -45,7 +46,7 @@ class WorkbookArrivals(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         matched, others = route(rows, is_workbook_name(self.pattern))
         workbooks = PeopleWorkbooks(spread(matched, "file_id"))
-        granted = checkpoint(self._owners.winners(workbooks.claims("processed")))
+        granted = Lookup(self._owners.winners(workbooks.claims("processed")))
         workbooks.write(granted, self.destination)
 
         unmatched = others.select("file_id", "object_key", F.lit("not_matched").alias("outcome"))
@@ -58,7 +59,7 @@ class WorkbookArrivals(StreamJob):
             "object_key",
             outcome,
             (~outcome.isin("not_matched", "unreadable")).alias("process_flag"),
-            "sheet_rows",
+            F.col("last_row").cast("long").alias("sheet_rows"),
             "kept_rows",
             first_that_holds(status, otherwise="failed").alias("status"),
             "problem",
@@ -66,7 +67,7 @@ class WorkbookArrivals(StreamJob):
         together(
             self.spark,
             lambda: self.runs.append(runs.fillna(0), batch),
-            lambda: self._owners.merge(granted, batch, one_per_key=True),
+            lambda: self._owners.merge(granted.rows, batch, one_per_key=True),
         )
 
 

@@ -33,3 +33,10 @@ def windowed_statistics(
         F.col("window.end").alias("window_end"),
         *statistics,
     )
+
+
+def write_closed_windows(windows: DataFrame, folder: str) -> DataFrame:
+    """Append to ``folder`` the windows that new input closes; return all that it then holds."""
+    writer = windows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{folder}/windows", "parquet").awaitTermination()
+    return windows.sparkSession.read.schema(windows.schema).parquet(f"{folder}/windows")

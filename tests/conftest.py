@@ -28,6 +28,11 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Many short jobs: the quick JIT tier and the simplest collector serve them best.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with a half-hour offset and summer time shows up any use of the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -13,7 +13,8 @@ from opslake import storage
 from opslake.sinks.catalog import Database, row_counts
 from opslake.sinks.files import write_delimited, write_files
 from opslake.sinks.operation_log import OperationLog
-from opslake.sinks.tables import LatestTable, Ledger, Table, TableNotFound, TotalsTable
+from opslake.sinks.keyed import LatestTable, TotalsTable
+from opslake.sinks.tables import Ledger, Table, TableNotFound
 from opslake.sources.delimited import read_delimited, read_records
 from opslake.sources.folders import read_uploads, scan_folder
 from tests.support import assert_same_rows, files_under, settings, tuples
@@ -49,7 +50,7 @@ def test_replacing_a_table_leaves_earlier_readers_their_version(spark, tmp_path)
     before = table.append(spark.range(4).withColumn("odd", F.col("id") % 2))
     table.replace(table.read().where("odd = 1"))
     assert (ids(before), ids(table.read())) == ([0, 1, 2, 3], [1, 3])
-    assert len(table.obsolete_parts()) == 1
+    assert [Path(path).is_dir() for path in table.obsolete_paths()] == [False, True]
     table.replace(table.read().where("false"))
     assert Table(spark, str(tmp_path)).read().columns == ["id", "odd"]
 
@@ -59,7 +60,17 @@ def test_parts_are_folded_as_they_pile_up(spark, tmp_path):
     for batch in [*range(9), 3, 8]:
         totals.merge(spark.range(2, numPartitions=1).withColumn("n", F.lit(batch)), f"b{batch}")
     assert_same_rows(totals.read(), [(0, 36), (1, 36)])
-    assert len(totals.obsolete_parts()) == 8
+    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 2
+
+
+def test_reading_a_span_of_time_lists_only_the_parts_that_overlap_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path), time="at")
+    for start in (0, 10, 20):
+        table.append(spark.range(start, start + 10, 1, 1).withColumn("at", F.timestamp_micros("id")))
+    table.append(table.read().where("false"))
+    middle = table.read(since=18, until=19)
+    assert (ids(middle), len(middle.inputFiles())) == ([18, 19], 1)
+    assert ids(table.read(since=29)) == [29] and ids(table.read(since=30)) == []
 
 
 def test_the_latest_row_wins_whenever_it_arrives(spark, tmp_path):

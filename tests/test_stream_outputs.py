@@ -14,7 +14,7 @@ from opslake.streaming.events import ArchiveExtractor, BlobEventLogger, EventEnr
 from opslake.streaming.messages import MessageFanOut
 from opslake.streaming.traffic import TrafficMetrics
 from opslake.streaming.uploads import BlobCopier, BlobMetadata, WorkbookArrivals
-from opslake.streaming.windows import windowed_statistics
+from opslake.streaming.windows import windowed_statistics, write_closed_windows
 from tests.support import (
     assert_same_rows,
     at,
@@ -128,7 +128,7 @@ def test_a_step_that_fails_as_a_whole_marks_every_row(spark):
     assert [(status, "DIVIDE_BY_ZERO" in error) for status, error in failed] == [("error", True)] * 2
 
 
-def test_messages_reach_each_output_in_its_own_form(spark, folder, feed):
+def test_messages_reach_each_output_in_its_own_form(spark, tmp_path, folder, feed):
     payloads = [{"body": "true story"}, {"message": "m", "sender": ""}, {"body": {"sender": "s" * 69}}]
     calls = [call("send_message", json.dumps(payload)) for payload in payloads]
     job = MessageFanOut(spark, folder)
@@ -136,7 +136,8 @@ def test_messages_reach_each_output_in_its_own_form(spark, folder, feed):
         job.drain(feed("function_calls", calls))
 
     assert tuples(job.table.read(), "status") == [("PROCESSED",)] * 3
-    queued = sorted((json.loads(r) for (r,) in tuples(job.queue.read())), key=lambda r: r["message_id"])
+    lines = "".join(file.read_text() for file in tmp_path.glob("job/queue/*/part-*.json"))
+    queued = sorted(map(json.loads, lines.splitlines()), key=lambda record: record["message_id"])
     assert [record["sender"] for record in queued] == ["System", "s" * 69]
     assert list(queued[0].values())[1:] == ["2025-03-09 05:00:00", "System", "true story"]
     [(body,)] = tuples(job.topic.read(), "body")
@@ -189,15 +190,14 @@ def test_only_settled_changes_of_state_are_notified_and_only_once(spark, folder,
     assert_same_rows(job.notifications.read().drop("notified_at"), job.transitions())
 
 
-def test_watermarked_windows_are_emitted_once_they_are_final(spark, tmp_path, feed):
+def test_watermarked_windows_are_emitted_once_they_are_final(spark, folder, feed):
     def run(*seconds):
         samples = [{"resource_name": "r", "measured_at": at(s), "metric_value": 1.0} for s in seconds]
+        stream = feed("metric_points", samples)
         windows = windowed_statistics(
-            feed("metric_points", samples), "measured_at", "metric_value", ["resource_name"], "10 minutes", "5 minutes"
+            stream, "measured_at", "metric_value", ["resource_name"], "10 minutes", "5 minutes"
         )
-        writer = windows.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
-        writer.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
-        return sorted(tuples(spark.read.parquet(str(tmp_path / "out")), "window_start", "samples"))
+        return sorted(tuples(write_closed_windows(windows, folder), "window_start", "samples"))
 
     assert run(10, 600) == []
     assert run(20, 1200) == [(at(-300), 2), (at(0), 2)]
