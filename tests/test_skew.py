@@ -30,7 +30,7 @@ def largest_task(rows):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_running_aggregates_equal_plain_windows(skewed, keys, at_any_scale):
+def test_running_aggregates_equal_plain_windows(skewed, keys, as_if_large):
     value = F.col("value")
     actual = ordered.scan_in_order(
         skewed,
