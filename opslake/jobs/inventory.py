@@ -17,6 +17,7 @@ from opslake.operators.shaping import route
 from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.tables import Table
 from opslake.sources.folders import scan_folder
+from opslake.sources.tables import SCHEMAS
 
 
 class Inventory:
@@ -51,6 +52,8 @@ class Inventory:
 
     def read(self, scan_date: date | None = None) -> DataFrame:
         """All entries, or those last seen on one date, for which only that date's files are read."""
+        if not self.table.exists():
+            return inventory_entries(self.table.spark.createDataFrame([], SCHEMAS["object_listings"]))
         entries = self.table.read()
         return entries if scan_date is None else entries.where(F.col("scan_date") == scan_date)
 

@@ -15,6 +15,7 @@ from opslake.operators.skew import constant, key_hash, sample_hot_keys
 
 MAX_BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
+_MAX_HASHED_PARTITION_BYTES = 32 << 20
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -30,7 +31,12 @@ class Lookup:
         """Checkpoint ``rows``; any aggregates given are taken in the same pass."""
         self.rows, self.figures = checkpoint_with(rows, _bytes=F.sum(_row_bytes(rows)), **figures)
         self.is_empty = self.figures["_bytes"] is None
-        self.is_small = self.is_empty or self.figures["_bytes"] <= _broadcast_limit(rows)
+        size, settings = self.figures["_bytes"] or 0, rows.sparkSession.conf
+        self.is_small = self.is_empty or size <= _bytes_of(settings.get(MAX_BROADCAST_BYTES_SETTING))
+        # A hash join spares the other side its sort, but must hold a partition of this one in memory.
+        # Either way there is a hint: a checkpoint's size estimate is that of its origin, and may be low.
+        share = size / int(settings.get("spark.sql.shuffle.partitions"))
+        self._strategy = "shuffle_hash" if share <= _MAX_HASHED_PARTITION_BYTES else "merge"
 
     def onto(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``facts`` joined to this side; ``how`` is inner, left, left_semi or left_anti."""
@@ -38,14 +44,14 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
         hot = sample_hot_keys(facts, keys)
-        # A checkpoint keeps the size estimate of its origin, which may be far too low to trust.
         if not hot:
-            return facts.join(self.rows.hint("merge"), keys, how)
+            return facts.join(self.rows.hint(self._strategy), keys, how)
         salts = _salt_count(keys, hot)
         # The salt comes from the row, so a retried task sends it where the first attempt did.
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*_hashable_columns(facts)), salts))
+        salt = F.when(salts > 1, F.pmod(F.hash(*_hashable_columns(facts)), salts)).otherwise(0)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        salted = facts.withColumn("_salt", salt)
+        return salted.join(copies.hint(self._strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -60,9 +66,8 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return join_lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    setting = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+def _bytes_of(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 

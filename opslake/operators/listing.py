@@ -19,7 +19,7 @@ from opslake.operators.keys import top_list_by_key
 MAX_LISTED_KEYS = 100
 
 # Up to this many names, trying each on every key is cheaper than cutting the keys into pieces.
-FEW_NAMES = 200
+FEW_NAMES = 100
 _MAX_ANCHOR_LENGTH = 32
 
 
@@ -54,12 +54,12 @@ def search_names(requests: DataFrame, inventory: DataFrame, few_names: int = FEW
     names = requests.select("search_name").distinct()
     first_names = [row.search_name for row in names.take(few_names + 1)]
     keyed = inventory.withColumn("_key", F.lower("object_key"))
+    key = F.col("_key")
     if len(first_names) <= few_names:
-        each_name = F.explode(F.lit(first_names).cast("array<string>"))
-        candidates = keyed.withColumn("search_name", each_name)
+        found = F.filter(F.lit(first_names).cast("array<string>"), lambda name: key.contains(name))
+        matches = keyed.withColumn("search_name", F.explode(found))
     else:
-        candidates = _sharing_an_anchor(keyed, names)
-    matches = candidates.where(F.col("_key").contains(F.col("search_name")))
+        matches = _sharing_an_anchor(keyed, names).where(key.contains(F.col("search_name")))
     answers = top_list_by_key(
         matches.select("search_name", *inventory.columns),
         ["search_name"],

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.times import period_start, utc_hour
 from opslake.operators.joins import join_lookup
 
 SERIES = ["resource_name", "metric_namespace", "metric_name"]
+STATISTICS = {"samples": F.count, "value_sum": F.sum, "value_avg": F.avg, "value_max": F.max}
 
 
 def valued(points: DataFrame) -> DataFrame:
@@ -25,25 +25,19 @@ def samples_of(points: DataFrame, namespace: str, metric: str) -> DataFrame:
     return valued(points).where(is_metric)
 
 
-def period_statistics(points: DataFrame, periods: Sequence[int] = (60, 300)) -> DataFrame:
-    """Count, sum, mean and maximum per series for each period length, in seconds.
+def statistics_of(value: str) -> list[Column]:
+    """Aggregates: the ``STATISTICS`` of a column."""
+    return [statistic(value).alias(name) for name, statistic in STATISTICS.items()]
 
-    Samples are aggregated once, to the finest grid; the periods are rolled up from that.
-    """
-    finest = period_start("measured_at", math.gcd(*periods)).alias("start")
-    grid = valued(points).groupBy(*SERIES, finest).agg(
-        F.count("*").alias("n"), F.sum("metric_value").alias("sum"), F.max("metric_value").alias("max")
-    )
-    start = period_start("start", F.col("period_seconds")).alias("period_start")
+
+def period_statistics(points: DataFrame, periods: Sequence[int] = (60, 300)) -> DataFrame:
+    """Count, sum, mean and maximum per series and period, for each period length in seconds."""
+    start = period_start("measured_at", F.col("period_seconds")).alias("period_start")
     return (
-        grid.withColumn("period_seconds", F.explode(F.lit(list(periods))))
+        valued(points)
+        .withColumn("period_seconds", F.explode(F.lit(list(periods))))
         .groupBy(*SERIES, "period_seconds", start)
-        .agg(
-            F.sum("n").alias("samples"),
-            F.sum("sum").alias("value_sum"),
-            (F.sum("sum") / F.sum("n")).alias("value_avg"),
-            F.max("max").alias("value_max"),
-        )
+        .agg(*statistics_of("metric_value"))
     )
 
 

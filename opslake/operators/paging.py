@@ -29,6 +29,7 @@ def page_by_offset(
         return numbered.where(F.col("position").between(offset + 1, offset + limit))
     ordering = [F.desc(name) if descending else F.asc(name) for name in order]
     page = table.orderBy(*ordering).offset(offset).limit(limit)
+    # This window sees only the page.
     place_on_page = F.row_number().over(Window.orderBy(*ordering))
     return page.withColumn("position", place_on_page.cast("long") + offset)
 

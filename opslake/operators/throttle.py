@@ -6,8 +6,9 @@ refilling ever since. Taking a token moves that time forward by one token's wort
 Two facts break up the sequential dependence. First, wherever a bucket is known to be full, what
 came before does not matter, so a key's requests fall into independent *stretches*. Second, within a
 *slot*, the time in which one token is gained, the outcome depends only on how many requests there
-are and when the first and last came. So only slots are walked in order, a stretch at a time, and
-there are at most ``rate`` of them per second however many requests a key sends.
+are and when the first and last came. A stretch's first slot is decided on the spot, and for a calm
+key that is all there is. The later slots are walked in order, a stretch at a time, and there are at
+most ``rate`` of them per second however many requests a key sends.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from opslake.functions.times import MICROS, floor_to
 from opslake.operators.joins import join_lookup
 from opslake.operators.limits import REQUEST_ORDER
 from opslake.operators.ordered import last_known, row_number, running_max, scan_in_order
+from opslake.operators.shaping import route
 
 KEY = "api_key_id"
 
@@ -67,6 +69,11 @@ class TokenBucket:
         """The first tick of the slot that holds ``tick``."""
         return floor_to(tick, self.token)
 
+    def after(self, empty_at: Column, requests: Column, last_tick: Column) -> Column:
+        """The state after some requests of one slot, from the state that the first of them found."""
+        tokens = F.call_function("div", last_tick - empty_at, F.lit(self.token))
+        return empty_at + F.when(requests > 0, F.least(requests, tokens)).otherwise(0) * self.token
+
 
 def throttle(
     requests: DataFrame, bucket: TokenBucket = TokenBucket(), starts: DataFrame | None = None
@@ -75,63 +82,77 @@ def throttle(
 
     ``starts`` gives the ``empty_at`` that earlier slots left; other keys start with a full bucket.
     """
-    placed = checkpoint(_place_requests(requests.select(KEY, *REQUEST_ORDER), bucket))
-    slots = placed.groupBy(KEY, "stretch", "slot").agg(
-        (F.min("tick") - bucket.capacity).alias("empty_at"),
-        F.max("tick").alias("last_tick"),
-        F.count("*").alias("requests"),
-    )
-    if starts is not None:
+    requests = requests.select(KEY, *REQUEST_ORDER)
+    if starts is None:
+        requests = requests.withColumn("left_over", F.lit(None).cast("long"))
+    else:
         left_over = starts.select(KEY, F.col("empty_at").alias("left_over"))
-        slots = join_lookup(slots, left_over, [KEY], "left")
-        slots = slots.withColumn("empty_at", F.greatest("empty_at", "left_over"))
-
-    def admitted_among(count: Column, until: str) -> Column:
-        tokens = F.call_function("div", F.col(until) - F.col("empty_at"), F.lit(bucket.token))
-        return F.when(count > 0, F.least(count, tokens)).otherwise(0)
-
-    place = F.col("place_in_slot")
-    with_this, before_this = admitted_among(place, "tick"), admitted_among(place - 1, "tick_before")
-    return join_lookup(placed, _walk_slots(slots, bucket.token), [KEY, "slot"]).select(
-        "request_id",
-        KEY,
-        "requested_at",
-        (with_this > before_this).alias("admitted"),
-        (F.col("empty_at") + with_this * bucket.token).alias("empty_at"),
+        requests = join_lookup(requests, left_over, [KEY], "left")
+    placed = checkpoint(_place_requests(requests, bucket))
+    in_first_slots, in_later_slots = route(placed, F.col("slot") == F.col("stretch.slot"))
+    walked = _walk_slots(_later_slots(in_later_slots, bucket), bucket.token)
+    judged = join_lookup(in_later_slots, walked, [KEY, "slot"]).unionByName(
+        in_first_slots.withColumn("found", F.col("stretch.found"))
+    )
+    found, place = F.col("found"), F.col("place_in_slot")
+    before = bucket.after(found, place - 1, F.col("tick_before"))
+    after = bucket.after(found, place, F.col("tick"))
+    return judged.withColumns({"admitted": after > before, "empty_at": after}).select(
+        "request_id", KEY, "requested_at", "admitted", "empty_at"
     )
 
 
 def _place_requests(requests: DataFrame, bucket: TokenBucket) -> DataFrame:
-    """Give each request its slot, its place in it, and its stretch, named by its first slot."""
+    """Give each request its number ``n``, its ``slot``, its place in that, and its ``stretch``.
+
+    A stretch is told by the ``n`` and ``slot`` of its first request and the state that this found.
+    """
     tick, tick_before, slot, n = F.col("tick"), F.col("tick_before"), F.col("slot"), F.col("n")
-    opens_slot = ~holds(tick_before >= slot)
-    # The bucket is full after a long pause, and if it would be full had nothing been refused.
+    # The bucket is full after a long pause, and if it would be full even had nothing been refused.
     slack = tick - n * bucket.token
-    is_full = (slack == F.col("most_slack")) | (tick - tick_before >= bucket.capacity)
+    slack_needed = F.greatest("most_slack", F.col("left_over") + bucket.capacity - bucket.token)
+    opens_stretch = (n == 1) | (tick - tick_before >= bucket.capacity) | (slack >= slack_needed)
+    opens_slot = ~holds(tick_before >= slot)
+    found = F.greatest(tick - bucket.capacity, "left_over").alias("found")
     return scan_in_order(
         requests.distinct().withColumn("tick", bucket.tick("requested_at")),
         [KEY],
         REQUEST_ORDER,
         {"n": row_number(), "tick_before": last_known(tick), "slot": bucket.slot(tick)},
         {"most_slack": running_max(slack), "slot_opener": running_max(F.when(opens_slot, n))},
-        {"stretch": running_max(F.when(is_full, slot)), "place_in_slot": n - F.col("slot_opener") + 1},
+        {"stretch": running_max(F.when(opens_stretch, F.struct(n, slot, found)))},
+        {"place_in_slot": n - F.col("slot_opener") + 1},
         sample_from=requests,
-    ).drop("n", "most_slack", "slot_opener")
+    ).drop("left_over", "most_slack", "slot_opener")
+
+
+def _later_slots(requests: DataFrame, bucket: TokenBucket) -> DataFrame:
+    """A row per slot, with the least state, ``floor``, that its first request can find."""
+    stretch, tick_before = F.col("stretch"), F.col("tick_before")
+    is_second = bucket.slot(tick_before) == stretch["slot"]
+    after_first = bucket.after(stretch["found"], F.col("n") - stretch["n"], tick_before)
+    floor = F.greatest(F.min("tick") - bucket.capacity, F.max(F.when(is_second, after_first)))
+    return requests.groupBy(KEY, stretch, "slot").agg(
+        F.bool_or(is_second).alias("is_second"),
+        floor.alias("floor"),
+        F.count("*").alias("requests"),
+        F.max("tick").alias("last_tick"),
+    )
 
 
 def _walk_slots(slots: DataFrame, token: int) -> DataFrame:
-    """Each slot's ``empty_at`` as its first request finds it. Batches stream through in order."""
+    """The state ``found`` by the first request of each slot. Batches stream through in order."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = 0
         for batch in batches:
             found = []
-            names = ("stretch", "slot", "empty_at", "last_tick", "requests")
-            for stretch, slot, floor, last, count in zip(*(batch[n].to_numpy().tolist() for n in names)):
-                state = floor if slot == stretch else max(state, floor)
+            columns = batch.select(["is_second", "floor", "requests", "last_tick"]).to_pydict()
+            for is_second, floor, requests, last_tick in zip(*columns.values()):
+                state = floor if is_second else max(state, floor)
                 found.append(state)
-                state += token * min(count, (last - state) // token)
-            yield batch.select([KEY, "slot"]).append_column("empty_at", pa.array(found, pa.int64()))
+                state += token * min(requests, (last_tick - state) // token)
+            yield batch.select([KEY, "slot"]).append_column("found", pa.array(found, pa.int64()))
 
-    in_order = slots.repartition(KEY, "stretch").sortWithinPartitions(KEY, "slot")
-    return in_order.mapInArrow(walk, f"{KEY} string, slot bigint, empty_at bigint")
+    in_order = slots.repartition(KEY, "stretch").sortWithinPartitions(KEY, "slot").drop("stretch")
+    return in_order.mapInArrow(walk, f"{KEY} string, slot bigint, found bigint")

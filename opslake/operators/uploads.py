@@ -1,4 +1,4 @@
-"""Uploaded files. Versions are told apart on their metadata, so that bytes are not shuffled."""
+"""Uploaded files. Versions are told apart on their metadata, so that bytes are not grouped."""
 
 from __future__ import annotations
 

@@ -17,6 +17,8 @@ from opslake.sinks.tables import Table
 
 _PARTS_PER_MERGE = 8
 
+Restriction = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable(Table):
     """The common part: subclasses say how the rows of one key ``fold`` into one.
@@ -36,14 +38,14 @@ class KeyedTable(Table):
         self,
         since: int | None = None,
         until: int | None = None,
-        restrict: Callable[[DataFrame], DataFrame] | None = None,
+        restrict: Restriction | None = None,
     ) -> DataFrame:
         """The current rows. ``restrict`` drops unwanted keys before anything is shuffled."""
         parts = self._live_parts()
         rows = self._load_between(parts, since, until)
         if restrict:
             rows = restrict(rows)
-        return (rows if len(parts) == 1 else self.fold(rows)).drop("_revision")
+        return rows if len(parts) == 1 else self.fold(rows)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
@@ -86,6 +88,11 @@ class UpsertTable(KeyedTable):
     def fold(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, ["_revision"])
 
+    def read(
+        self, since: int | None = None, until: int | None = None, restrict: Restriction | None = None
+    ) -> DataFrame:
+        return super().read(since, until, restrict).drop("_revision")
+
     def merge(self, rows: DataFrame, batch: str = "", one_per_key: bool = True) -> DataFrame:
         revision = max((part.last for part in self._parts()), default=0)
         revised = rows.withColumn("_revision", F.lit(revision).cast("long"))

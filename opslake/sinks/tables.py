@@ -190,7 +190,7 @@ class Ledger(Table):
         offered = Lookup(
             rows.select(self.key, self.time).distinct(), since=F.min(micros), until=F.max(micros)
         )
-        if offered.figures["since"] is None:
+        if offered.is_empty:
             return rows
         nearby = self.read(offered.figures["since"], offered.figures["until"])
         seen = offered.onto(nearby.select(self.key), [self.key], "left_semi")

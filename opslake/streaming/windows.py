@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslake.operators.metrics import STATISTICS, statistics_of
+
 
 def windowed_statistics(
     stream: DataFrame,
@@ -25,13 +27,13 @@ def windowed_statistics(
 
     In append mode a window is emitted once, when ``time`` has moved ``max_lateness`` past its end.
     """
-    windows = stream.withWatermark(time, max_lateness).groupBy(*dimensions, F.window(time, length, slide))
-    statistics = {"samples": F.count, "value_sum": F.sum, "value_avg": F.avg, "value_max": F.max}
-    return windows.agg(*(of(value).alias(name) for name, of in statistics.items())).select(
+    window = F.window(time, length, slide)
+    windows = stream.withWatermark(time, max_lateness).groupBy(*dimensions, window)
+    return windows.agg(*statistics_of(value)).select(
         *dimensions,
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        *statistics,
+        *STATISTICS,
     )
 
 

@@ -67,6 +67,16 @@ def test_tokens_survive_a_stop_in_the_middle_of_an_overload(spark, tmp_path):
         assert_same_rows(decisions, list(admissions_one_by_one(delivered, bucket)))
 
 
+def test_a_bucket_left_empty_stays_empty_under_traffic_at_exactly_its_rate(spark):
+    times = [0] * 100 + list(range(20_000, 1_000_000, 20_000)) + [1_000_000] * 10
+    requests = [request(n, micros) for n, micros in enumerate(times)]
+    earlier = throttle(frame(spark, "request_log", requests[:100]))
+    starts = earlier.groupBy("api_key_id").agg({"empty_at": "max"}).toDF("api_key_id", "empty_at")
+    later = throttle(frame(spark, "request_log", requests[100:]), starts=starts)
+    expected = list(admissions_one_by_one(requests, TokenBucket()))[100:]
+    assert_same_rows(later.select("request_id", "admitted"), expected)
+
+
 def test_repeats_do_not_push_a_minute_over_its_limit(spark):
     rows = [request(n, n) for n in range(3)] * 2 + [request(n, 60_000_000) for n in range(3, 7)]
     blocked = over_rate_limit(frame(spark, "request_log", rows), limit=3)
