@@ -32,18 +32,16 @@ class Inventory:
         self.log = log
 
     def apply_scan(self, listings: DataFrame, scan_date: date) -> None:
-        """Merge in the listings of one date. Repeating a date, or going back to one, is harmless."""
+        """Merge in the listings of one date. Repeating a date or going back to one is harmless."""
         scan = listings.where(F.col("scan_date") == scan_date)
-        entries = inventory_entries(scan)
-        if self.table.exists():
-            entries = entries.union(self.table.read())
-        self.table.replace(latest_by_key(entries, ["bucket", "file_key"], ["scan_date"]))
+        self._merge(scan)
         self.log.record("s3_scan", scan_sizes(scan))
 
     def apply_all(self, listings: DataFrame) -> None:
-        """Apply every scan among ``listings``, oldest first."""
+        """Catch up on every scan among ``listings``, oldest first, and then log them all."""
         for (scan_date,) in sorted(listings.select("scan_date").distinct().collect()):
-            self.apply_scan(listings, scan_date)
+            self._merge(listings.where(F.col("scan_date") == scan_date))
+        self.log.record("s3_scan", scan_sizes(listings))
 
     def scan(self, folder: str, bucket: str, scan_date: date) -> None:
         """List a folder tree, hidden names too, and apply that as the scan of ``bucket``."""
@@ -57,6 +55,12 @@ class Inventory:
         entries = self.table.read()
         return entries if scan_date is None else entries.where(F.col("scan_date") == scan_date)
 
+    def _merge(self, scan: DataFrame) -> None:
+        entries = inventory_entries(scan)
+        if self.table.exists():
+            entries = entries.union(self.table.read())
+        self.table.replace(latest_by_key(entries, ["bucket", "file_key"], ["scan_date"]))
+
 
 def list_recent(
     listings: DataFrame, today: date, days: int, limit: int, log: OperationLog
