@@ -49,7 +49,9 @@ def _page(spark: SparkSession, database: str, **request: str | int) -> DataFrame
     return read_page(spark, f"{database}/tables", PageRequest(**request), log)
 
 
-def _scan(spark: SparkSession, folder: str, inventory: str, bucket: str, scan_date: str) -> DataFrame:
+def _scan(
+    spark: SparkSession, folder: str, inventory: str, bucket: str, scan_date: str
+) -> DataFrame:
     """List a folder tree and merge it into an inventory as the scan of a date."""
     stored = _open_inventory(spark, inventory)
     stored.scan(folder, bucket, date.fromisoformat(scan_date))
@@ -68,7 +70,9 @@ def _open_inventory(spark: SparkSession, folder: str) -> Inventory:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="opslake", description="File operations and event analytics.")
+    parser = argparse.ArgumentParser(
+        prog="opslake", description="File operations and event analytics."
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     parser.add_argument("--output", help="a new folder for the result, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -79,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
         for argument in required:
             subparser.add_argument(argument)
         for option, default in defaults.items():
-            subparser.add_argument(f"--{option.replace('_', '-')}", default=default, type=type(default))
+            subparser.add_argument(
+                f"--{option.replace('_', '-')}", default=default, type=type(default)
+            )
         return subparser
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
@@ -87,10 +93,21 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
     add("people-lists", people.filter_list_folder, "source", "destination")
-    add("people-workbooks", people.filter_workbook_folder, "source", "destination", pattern="*.xlsx")
+    add(
+        "people-workbooks", people.filter_workbook_folder, "source", "destination", pattern="*.xlsx"
+    )
     add("extract", archives.extract_folder, "source", "destination")
     add("load", _load, "source", "database")
-    add("page", _page, "database", "table_name", order_by="id", order_dir="DESC", limit=100, offset=0)
+    add(
+        "page",
+        _page,
+        "database",
+        "table_name",
+        order_by="id",
+        order_dir="DESC",
+        limit=100,
+        offset=0,
+    )
     add("scan", _scan, "folder", "inventory", "scan_date", bucket="files")
     add("apply-scan", _apply_scan, "data_dir", "inventory", "scan_date")
     return parser

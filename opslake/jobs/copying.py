@@ -45,7 +45,10 @@ def copy_created_objects(
         F.when(error.isNull(), "copy_completed").otherwise("copy_failed").alias("action"),
         path(source_bucket).alias("source_path"),
         F.when(error.isNull(), path(destination_bucket)).alias("destination_path"),
-        *(F.when(error.isNull(), F.col(name)).alias(name) for name in ("copied_bytes", "copied_md5")),
+        *(
+            F.when(error.isNull(), F.col(name)).alias(name)
+            for name in ("copied_bytes", "copied_md5")
+        ),
         error.alias("error"),
     )
     log.record("copy_object", outcomes.withColumn("message", _copy_message()))
@@ -69,10 +72,15 @@ class Site:
         if self.manifest.exists():
             due = due.join(self.manifest.read(), ["object_key", "etag"], "left_anti")
         files = matching(uploads, due, ["file_id"]).select(
-            F.col("object_key").alias("key"), F.md5("content").alias("etag"), "content_type", "content"
+            F.col("object_key").alias("key"),
+            F.md5("content").alias("etag"),
+            "content_type",
+            "content",
         )
         written = write_files(files, self.files).where(F.col("error").isNull())
-        self.manifest.merge(written.select(F.col("key").alias("object_key"), "etag", "content_type"))
+        self.manifest.merge(
+            written.select(F.col("key").alias("object_key"), "etag", "content_type")
+        )
         return actions.select("file_id", "object_key", "etag", "action", "published")
 
 

@@ -33,7 +33,9 @@ class FileService:
     def upload(self, uploads: DataFrame) -> None:
         """Store the newest readable upload of each key, then unpack the archives among them."""
         current = newest_uploads(uploads).where(F.col("content").isNotNull())
-        stored = write_files(current.select(F.col("object_key").alias("key"), "content"), self.store)
+        stored = write_files(
+            current.select(F.col("object_key").alias("key"), "content"), self.store
+        )
         totals = stored.agg(F.count("*").alias("count"), F.count("error").alias("unwritten"))
         members, _ = together(
             uploads.sparkSession,
@@ -63,7 +65,7 @@ class FileService:
 
 
 def screen_upload_requests(calls: DataFrame, log: OperationLog, quarantine: Table) -> DataFrame:
-    """Check all upload requests, log the accepted ones and quarantine the rest with their reason."""
+    """Check all upload requests; log the accepted, and quarantine the rest with their reason."""
     checked = checkpoint(check_upload_requests(calls))
     accepted, refused = route(checked, F.col("outcome") == "accepted")
     reason = F.col("outcome").alias("reason")

@@ -22,7 +22,9 @@ class AccessLog:
     """The typed ``requests`` of the APIs, partitioned by day, and a ``quarantine`` of bad lines."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.requests = Ledger(spark, f"{folder}/requests", "line_id", partition_by=["request_date"])
+        self.requests = Ledger(
+            spark, f"{folder}/requests", "line_id", partition_by=["request_date"]
+        )
         self.quarantine = Ledger(spark, f"{folder}/quarantine", "line_id")
 
     def ingest(self, lines: DataFrame) -> None:
@@ -32,7 +34,9 @@ class AccessLog:
         day = utc_date("request_time").alias("request_date")
         fields = ["line_id", "api_name", *ACCESS_LOG_FIELDS.values(), "received_at"]
         # Gathers a quiet day into one file and shares a busy one out over many tasks.
-        requests = self.requests.unseen(usable.select(*fields, day)).hint("rebalance", "request_date")
+        requests = self.requests.unseen(usable.select(*fields, day)).hint(
+            "rebalance", "request_date"
+        )
         together(
             lines.sparkSession,
             lambda: self.requests.append(requests),
@@ -53,7 +57,7 @@ def purge_log(
 
 @dataclass(frozen=True)
 class Queue:
-    """A queue's distinct ``entries``, each with the time it ``entered_at``, and how long they stay."""
+    """A queue's distinct ``entries``, each with its ``entered_at``, and how long they stay."""
 
     name: str
     entries: DataFrame

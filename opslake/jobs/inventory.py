@@ -49,9 +49,11 @@ class Inventory:
         self.apply_scan(scan_folder(self.table.spark, folder).withColumns(known), scan_date)
 
     def read(self, scan_date: date | None = None) -> DataFrame:
-        """All entries, or those last seen on one date, for which only that date's files are read."""
+        """All entries, or those last seen on one date, reading only that date's files."""
         if not self.table.exists():
-            return inventory_entries(self.table.spark.createDataFrame([], SCHEMAS["object_listings"]))
+            return inventory_entries(
+                self.table.spark.createDataFrame([], SCHEMAS["object_listings"])
+            )
         entries = self.table.read()
         return entries if scan_date is None else entries.where(F.col("scan_date") == scan_date)
 
@@ -72,7 +74,7 @@ def list_recent(
 
 
 def serve_searches(calls: DataFrame, listings: DataFrame, log: OperationLog) -> DataFrame:
-    """A row per search call and match. Every call is logged, with its count or why it was refused."""
+    """A row per search call and match. Every call is logged with its count or its refusal."""
     requests = checkpoint(search_requests(calls))
     accepted, refused = route(requests, F.col("error").isNull())
     answers = search_names(accepted, known_objects(listings))

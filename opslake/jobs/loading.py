@@ -36,10 +36,10 @@ _TABLES_AT_A_TIME = 64
 class TableLoader:
     """A folder of text tables, each with ``id`` and ``created_at``, that files are loaded into.
 
-    A load first writes the rows of all its files to ``journal``, by table. Appending its verdicts to
-    ``files`` then commits it, so every file is loaded wholly or not at all. Last, each table gets
-    its rows under its own column names. The next load finishes that step if it was interrupted, and
-    passes over the files that are already loaded.
+    A load first writes the rows of all its files to ``journal``, by table. Appending its verdicts
+    to ``files`` then commits it, so every file is loaded wholly or not at all. Last, each table
+    gets its rows under its own column names. The next load finishes that step if it was
+    interrupted, and passes over the files that are already loaded.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -114,7 +114,10 @@ class TableLoader:
         if not declared and not self.files.exists():
             return None
         schema = "target_table string, table_columns array<string>, rows_inserted bigint"
-        rows = [F.struct(F.lit(name), F.lit(list(names)), F.lit(None)) for name, names in declared.items()]
+        rows = [
+            F.struct(F.lit(name), F.lit(list(names)), F.lit(None))
+            for name, names in declared.items()
+        ]
         literal = F.array(*rows).cast(f"array<struct<{schema}>>")
         tables = self.spark.range(1, numPartitions=1).select(F.inline(literal))
         if self.files.exists():
@@ -156,7 +159,7 @@ def report_imports(records: DataFrame, log: OperationLog) -> DataFrame:
 
 
 def load_archived_files(archives: DataFrame, loaded: Table, refused: Table) -> DataFrame:
-    """Load the comma-separated members of ``archives``, each by its own header, wholly or not at all."""
+    """Load the comma-separated members of ``archives``, each wholly or not at all."""
     keys = ["file_id", "member_no", "member_name"]
     records = checkpoint(read_member_records(archives.select("file_id", "size_bytes", "content")))
     members = records.where(F.col("problem").isNull()).select(
@@ -167,7 +170,9 @@ def load_archived_files(archives: DataFrame, loaded: Table, refused: Table) -> D
     profiles = profile_files(members, keys)
     verdicts = Lookup(profiles.select(*keys, outcome.alias("outcome"), "column_names"))
     rows = good_records(members, verdicts, keys).withColumnRenamed("fields", "cell_values")
-    rows = rows.select("file_id", "member_no", "record_no", "member_name", "column_names", "cell_values")
+    rows = rows.select(
+        "file_id", "member_no", "record_no", "member_name", "column_names", "cell_values"
+    )
     problems = records.select(*keys, "problem").union(verdicts.rows.select(*keys, "outcome"))
     problems = problems.where(F.col("problem") != "loaded")
     stored, _ = together(

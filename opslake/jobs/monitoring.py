@@ -13,7 +13,7 @@ from opslake.sinks.tables import Table
 
 
 def find_anomalies(points: DataFrame, cutoff: datetime, baselines: Table) -> DataFrame:
-    """Store baselines learned before ``cutoff``, and count the later samples that stray from them."""
+    """Store baselines learned before ``cutoff``; count the later samples that stray from them."""
     time = F.col("measured_at")
     stored = baselines.replace(learn_baselines(points.where(time < F.lit(cutoff))))
     return count_anomalies(points.where(time >= F.lit(cutoff)), stored)

@@ -31,11 +31,14 @@ class PageRequest:
     key: str = "id"
 
 
-def read_page(spark: SparkSession, folder: str, request: PageRequest, log: OperationLog) -> DataFrame:
+def read_page(
+    spark: SparkSession, folder: str, request: PageRequest, log: OperationLog
+) -> DataFrame:
     """A page of a table in ``folder``, which holds Parquet tables or those of a ``TableLoader``.
 
-    Rows come with ``position``, ``page_rows``, ``total_rows`` and ``has_more``, and values that JSON
-    has no type for as text. A bad request is logged and raises ``ValueError`` or ``TableNotFound``.
+    Rows come with ``position``, ``page_rows``, ``total_rows`` and ``has_more``, and values that
+    JSON has no type for as text. A bad request is logged and raises ``ValueError`` or
+    ``TableNotFound``.
     """
     try:
         table = _open_checked(spark, folder, request)

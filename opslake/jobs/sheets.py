@@ -57,7 +57,7 @@ def convert_sheets(
 
 
 def collect_cells(uploads: DataFrame, refused: Table) -> DataFrame:
-    """The typed cells of all sheets of all workbooks; those that cannot be read go to ``refused``."""
+    """The typed cells of all sheets of all workbooks; unreadable ones go to ``refused``."""
     named_workbook = uploads.where(has_extension("object_key", "xlsx", "xls"))
     workbooks = read_workbooks(named_workbook.select("file_id", "object_key", "content"))
     refused.replace(workbooks.books.select("file_id", "object_key", "problem").dropna())

@@ -40,7 +40,7 @@ class ObjectFolder:
         """
         file_system, _root = self._location
         path = self._path(key)
-        # Object stores show an upload only once it is complete; real folders need a rename for that.
+        # Object stores show an upload only once it is complete; real folders need a rename.
         has_folders = file_system.type_name in ("local", "hdfs")
         folder = posixpath.dirname(path)
         draft = f"{folder}/{_DRAFT}{uuid.uuid4().hex}" if has_folders else path
@@ -68,7 +68,9 @@ class ObjectFolder:
     def children(self, prefix: str) -> Iterator[tuple[str, fs.FileInfo]]:
         """The keys of what lies directly under a prefix that is empty or ends with a slash."""
         file_system, root = self._location
-        selector = fs.FileSelector(self._path(prefix[:-1]) if prefix else root, allow_not_found=True)
+        selector = fs.FileSelector(
+            self._path(prefix[:-1]) if prefix else root, allow_not_found=True
+        )
         for entry in file_system.get_file_info(selector):
             if not entry.base_name.startswith(_DRAFT):
                 yield prefix + _segment_of(entry.base_name), entry

@@ -44,7 +44,7 @@ def tally_periods(points: DataFrame, catalogue: Lookup) -> DataFrame:
 
 
 def evaluate_periods(tallies: DataFrame, catalogue: Lookup) -> DataFrame:
-    """Each tallied period's ``statistic_value``, whether it is ``breaching``, and ``alarm_state``."""
+    """Add to each tallied period its ``statistic_value``, ``breaching`` and ``alarm_state``."""
     statistic, value, threshold = F.col("statistic"), F.col("statistic_value"), F.col("threshold")
     chosen = (
         F.when(statistic == "Sum", F.col("value_sum"))
@@ -102,7 +102,9 @@ def error_episodes(
     )
     error_lines = in_groups(lines.where(has_error_tag()), FUNCTION_GROUPS, "resource_name")
     logged = (
-        error_lines.select("resource_name", F.struct("logged_at", "line_id", "message").alias("line"))
+        error_lines.select(
+            "resource_name", F.struct("logged_at", "line_id", "message").alias("line")
+        )
         .distinct()
         .groupBy("resource_name", period_start("line.logged_at", period_seconds).alias(keys[1]))
         .agg(F.count("*").alias("lines"), F.min("line").alias("first_line"))

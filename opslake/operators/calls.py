@@ -44,7 +44,7 @@ def member(name: str) -> Column:
 
 
 def grant_seconds() -> Column:
-    """How long an upload request stays valid; null if it asks for a lifetime that is not allowed."""
+    """How long an upload request stays valid; null if the lifetime it asks for is not allowed."""
     given = member("expires_in")
     seconds = F.when(given.isNull(), DEFAULT_GRANT_SECONDS).otherwise(
         integer_text(given).try_cast("int")
@@ -53,7 +53,7 @@ def grant_seconds() -> Column:
 
 
 def check_upload_requests(calls: DataFrame) -> DataFrame:
-    """Upload requests with their ``outcome``, and the ``filename`` and lifetime of accepted ones."""
+    """Upload requests with their ``outcome``, and the name and lifetime of accepted ones."""
     requests = calls_to(calls, "presigned_url").withColumns(
         {"filename": strip(as_string(member("filename"))), "expires_in": grant_seconds()}
     )
@@ -130,7 +130,9 @@ def check_transfer_requests(calls: DataFrame, uploads: DataFrame) -> DataFrame:
         },
         otherwise="ready",
     )
-    details = ["s3_key", "sftp_host", "sftp_port", "sftp_remote_path", "file_size", "host_key_given"]
+    details = [
+        "s3_key", "sftp_host", "sftp_port", "sftp_remote_path", "file_size", "host_key_given"
+    ]
     return (
         join_lookup(requests, newest_sizes, ["s3_key"], "left")
         .withColumn("missing_fields", missing_fields({n: F.col(n) for n in TRANSFER_FIELDS}))

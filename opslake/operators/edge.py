@@ -19,7 +19,9 @@ CACHED_EXTENSIONS = {
     "image": ["jpg", "jpeg", "png", "gif", "svg", "ico"],
 }
 STATIC_PREFIX = "/static/"
-DEFAULT_TTL_SECONDS, CACHED_TTL_SECONDS, STATIC_MAX_TTL_SECONDS = 3600, DAY_SECONDS, 365 * DAY_SECONDS
+DEFAULT_TTL_SECONDS = 3600
+CACHED_TTL_SECONDS = DAY_SECONDS
+STATIC_MAX_TTL_SECONDS = 365 * DAY_SECONDS
 
 
 def judge_clients(
@@ -30,8 +32,8 @@ def judge_clients(
 ) -> DataFrame:
     """Each pair of address and country with its requests, and whether it is ``allowed``.
 
-    It must lie in one of the CIDR ``networks``, and its country must be among ``countries`` or, with
-    ``deny_countries``, must not be.
+    It must lie in one of the CIDR ``networks``, and its country must be among ``countries`` or,
+    with ``deny_countries``, must not be.
     """
     requests = distinct_requests(request_log, "client_ip", "country")
     clients = requests.groupBy(
@@ -63,7 +65,9 @@ def cache_plan(request_log: DataFrame) -> DataFrame:
     is_static = path.startswith(STATIC_PREFIX)
     by_extension = {name: extension(path).isin(ends) for name, ends in CACHED_EXTENSIONS.items()}
     cache_class = first_that_holds({**by_extension, "static_path": is_static}, otherwise="default")
-    ttl = F.when(F.col("cache_class") == "default", DEFAULT_TTL_SECONDS).otherwise(CACHED_TTL_SECONDS)
+    ttl = F.when(F.col("cache_class") == "default", DEFAULT_TTL_SECONDS).otherwise(
+        CACHED_TTL_SECONDS
+    )
     max_ttl = F.when(is_static, STATIC_MAX_TTL_SECONDS).otherwise(CACHED_TTL_SECONDS)
     return paths.withColumn("cache_class", cache_class).select(
         "site",

@@ -61,7 +61,9 @@ def object_creations(events: DataFrame) -> DataFrame:
 
 def creations_in(events: DataFrame, bucket: str) -> DataFrame:
     """``object_creations`` of one bucket that name a key."""
-    return object_creations(events).where((F.col("bucket") == bucket) & is_filled(F.col("object_key")))
+    return object_creations(events).where(
+        (F.col("bucket") == bucket) & is_filled(F.col("object_key"))
+    )
 
 
 def object_changes(events: DataFrame, with_blobs: bool = False) -> DataFrame:
@@ -86,7 +88,9 @@ def object_changes(events: DataFrame, with_blobs: bool = False) -> DataFrame:
 def metadata_items(events: DataFrame) -> DataFrame:
     """A file metadata item per creation or deletion, with the ``reason`` if it must be rejected."""
     bucket, key = F.col("detail.bucket.name"), F.col("detail.object.key")
-    reason = first_that_holds({"missing_bucket": ~is_filled(bucket), "missing_key": ~is_filled(key)})
+    reason = first_that_holds(
+        {"missing_bucket": ~is_filled(bucket), "missing_key": ~is_filled(key)}
+    )
     return events.where(is_object_event(OBJECT_CREATED, OBJECT_DELETED)).select(
         bucket.alias("bucket"),
         key.alias("file_path"),
@@ -101,7 +105,7 @@ def metadata_items(events: DataFrame) -> DataFrame:
 
 
 def enrich(creations: DataFrame, objects: DataFrame) -> DataFrame:
-    """Attach each object's listed metadata to its events; ``found`` is false if it is not listed."""
+    """Attach each object's listed metadata to its events; ``found`` tells if it is listed."""
     keys = ["bucket", "object_key"]
     length = F.col("size_bytes").alias("content_length")
     listed = objects.select(*keys, "content_type", length, "last_modified", "etag", "tags")
@@ -156,9 +160,9 @@ def workflow_starts(events: DataFrame, bucket: str, prefix: str, pattern: str) -
 def transform_input(events: DataFrame, paths: Mapping[str, str], template: Mapping) -> DataFrame:
     """Each distinct event's ``event_id`` and a JSON ``payload`` shaped like ``template``.
 
-    ``paths`` maps names to places in the event, like ``$.detail.object.key``. In the template, which
-    may nest objects, ``"<name>"`` is replaced by that value with its type; within a longer text it
-    is replaced by the value's text. Instants are written in ISO 8601.
+    ``paths`` maps names to places in the event, like ``$.detail.object.key``. In the template,
+    which may nest objects, ``"<name>"`` is replaced by that value with its type; within a longer
+    text it is replaced by the value's text. Instants are written in ISO 8601.
     """
     values = {}
     for name, path in paths.items():

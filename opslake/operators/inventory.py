@@ -35,7 +35,8 @@ def current_objects(listings: DataFrame, *columns: Column | str) -> DataFrame:
 def known_objects(listings: DataFrame) -> DataFrame:
     """Every object ever listed, with the ``scan_date`` and ``size_bytes`` of its last sighting."""
     return listings.groupBy("bucket", "object_key").agg(
-        F.max("scan_date").alias("scan_date"), F.max_by("size_bytes", "scan_date").alias("size_bytes")
+        F.max("scan_date").alias("scan_date"),
+        F.max_by("size_bytes", "scan_date").alias("size_bytes"),
     )
 
 
@@ -144,7 +145,9 @@ def duplicates(listings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min(age_rank).alias("oldest"))
     )
     contents = per_bucket.groupBy("etag", "size_bytes").agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("buckets"), F.min("oldest").alias("keep")
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("buckets"),
+        F.min("oldest").alias("keep"),
     )
     return contents.where(F.col("copies") > 1).select(
         "etag",
@@ -158,7 +161,7 @@ def duplicates(listings: DataFrame) -> DataFrame:
 
 
 def growth_forecast(listings: DataFrame, target_day: date) -> DataFrame:
-    """Each bucket's least-squares growth per day, and the size that this gives on ``target_day``."""
+    """Each bucket's least-squares growth per day, and the size this gives on ``target_day``."""
     # Sizes count from the latest, so that a bucket's bulk does not drown its growth in float error.
     # Days count from the target, so that the forecast follows from the intercept.
     latest = F.max_by("total_size", "scan_date").over(Window.partitionBy("bucket"))

@@ -2,8 +2,9 @@
 
 PUT creates or replaces an item, INSERT creates it only if it is absent, UPDATE sets its non-null
 attributes only if it exists, and DELETE removes it. That reads like a loop per key, but needs none:
-an item exists exactly if the last statement other than an UPDATE was no DELETE, and an attribute has
-the last value given to it. Both are running aggregates, so a key's history may be of any length.
+an item exists exactly if the last statement other than an UPDATE was no DELETE, and an attribute
+has the last value given to it. Both are running aggregates, so a key's history may be of any
+length.
 """
 
 from __future__ import annotations
@@ -95,12 +96,14 @@ def restore_differences(writes: DataFrame, moment: datetime) -> DataFrame:
 def trace(statements: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Distinct ``statements`` with their effect.
 
-    Adds whether each was ``applied``, the item ``before`` and ``after`` it, the ``event_name`` if it
-    changed anything, and ``sequence_no``, the key's number of changes so far. ``starts`` gives the
-    ``item`` and ``sequence_no`` of keys that do not start from nothing.
+    Adds whether each was ``applied``, the item ``before`` and ``after`` it, the ``event_name`` if
+    it changed anything, and ``sequence_no``, the key's number of changes so far. ``starts`` gives
+    the ``item`` and ``sequence_no`` of keys that do not start from nothing.
     """
     no_changes = F.lit(None).cast("long")
-    rows = statements.distinct().withColumns({"last_write_id": F.col("write_id"), "earlier": no_changes})
+    rows = statements.distinct().withColumns(
+        {"last_write_id": F.col("write_id"), "earlier": no_changes}
+    )
     if starts is not None:
         # A start is a statement without a time, which sorts first.
         verb = F.when(F.col("item").isNull(), "DELETE").otherwise("PUT").alias("verb")
@@ -160,7 +163,7 @@ def typed_json(items: DataFrame) -> Column:
 
 
 def with_expiry(items: DataFrame, now: datetime) -> DataFrame:
-    """Add ``expired`` and ``seconds_left``; ``expires_at`` is in epoch seconds, and null is never."""
+    """Add ``expired`` and ``seconds_left``; ``expires_at`` is epoch seconds, or null for never."""
     second, expires_at = int(now.timestamp()), F.col("expires_at")
     return items.withColumns(
         {
@@ -208,7 +211,10 @@ def merge_replicas(writes: DataFrame) -> DataFrame:
     )
     winner = F.max("winner")
     return per_region.groupBy(KEY).agg(
-        *(winner[name].alias(name) for name in ("write_id", "verb", "replica_region", "written_at")),
+        *(
+            winner[name].alias(name)
+            for name in ("write_id", "verb", "replica_region", "written_at")
+        ),
         F.sum("writes").alias("writes"),
         F.count("*").alias("regions"),
         F.sum("stale_writes").alias("stale_writes"),
@@ -222,11 +228,11 @@ def _index_entries(items: DataFrame, index: Index) -> DataFrame:
 
 
 def _conditions() -> dict:
-    """The scan step that adds whether the item ``existed``, and so if a statement is ``applied``."""
+    """The scan step that adds if the item ``existed``, and so if a statement is ``applied``."""
     verb, existed = F.col("verb"), holds(F.col("existed"))
     return {
         "existed": last_known(F.when(verb != "UPDATE", verb != "DELETE")),
-        "applied": F.when(verb == "INSERT", ~existed).when(verb == "UPDATE", existed).otherwise(True),
+        "applied": F.when(existed, verb != "INSERT").otherwise(verb != "UPDATE"),
     }
 
 

@@ -32,9 +32,11 @@ class Lookup:
         self.rows, self.figures = checkpoint_with(rows, _bytes=F.sum(_row_bytes(rows)), **figures)
         self.is_empty = self.figures["_bytes"] is None
         size, settings = self.figures["_bytes"] or 0, rows.sparkSession.conf
-        self.is_small = self.is_empty or size <= _bytes_of(settings.get(MAX_BROADCAST_BYTES_SETTING))
-        # A hash join spares the other side its sort, but must hold a partition of this one in memory.
-        # Either way there is a hint: a checkpoint's size estimate is that of its origin, and may be low.
+        self.is_small = self.is_empty or size <= _bytes_of(
+            settings.get(MAX_BROADCAST_BYTES_SETTING)
+        )
+        # A hash join spares the other side its sort, but holds a partition of this one in memory.
+        # Either way there is a hint, as a checkpoint inherits a size estimate that may be too low.
         share = size / int(settings.get("spark.sql.shuffle.partitions"))
         self._strategy = "shuffle_hash" if share <= _MAX_HASHED_PARTITION_BYTES else "merge"
 

@@ -1,4 +1,4 @@
-"""Picking rows per key. Each task reduces its own rows first, so a hot key is not shuffled whole."""
+"""Picking rows per key. Each task reduces its own rows first, so no key is shuffled whole."""
 
 from __future__ import annotations
 

@@ -38,7 +38,9 @@ def quota_usage(request_log: DataFrame, quota: int = 10_000) -> DataFrame:
     """Each API key's use per day against ``quota``, when it ran out, and its use over a week."""
     day_keys, hour_keys = ["api_key_id", "usage_date"], ["api_key_id", "hour"]
     rows = access_rows(request_log).where(F.col("api_key_id").isNotNull())
-    rows = rows.select(*REQUEST_ORDER, "api_key_id", period_start("requested_at", 3600).alias("hour"))
+    rows = rows.select(
+        *REQUEST_ORDER, "api_key_id", period_start("requested_at", 3600).alias("hour")
+    )
     so_far = F.sum("count").over(Window.partitionBy(*day_keys).orderBy("hour"))
     hourly = rows.distinct().groupBy(*hour_keys).count().withColumn("usage_date", utc_date("hour"))
     hourly = checkpoint(hourly.withColumn("left_before", quota - (so_far - F.col("count"))))

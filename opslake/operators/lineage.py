@@ -31,7 +31,9 @@ def derivation_links(entries: DataFrame) -> DataFrame:
         .when(is_conversion, F.array(as_string(details["csv_key"])))
         .otherwise(F.array(table))
     )
-    done = entries.where(F.col("outcome") == "success").where(is_extraction | is_conversion | is_load)
+    done = entries.where(F.col("outcome") == "success").where(
+        is_extraction | is_conversion | is_load
+    )
     links = with_parsed(done, "members", F.col("details")).select(
         as_string(details[source]).alias("parent"), F.explode(products).alias("child")
     )
@@ -40,7 +42,7 @@ def derivation_links(entries: DataFrame) -> DataFrame:
 
 
 def descendants(links: DataFrame) -> DataFrame:
-    """Each ``origin``, a name without a source, with every ``descendant`` and the fewest ``hops``."""
+    """Each ``origin``, a name without a source, with each ``descendant`` and its least ``hops``."""
     shortcuts = _shortcuts(links)
     from_origin, into_junction = F.col("start_kind") == "origin", F.col("is_junction")
     direct = shortcuts.where(from_origin).withColumnRenamed("start", "origin")
@@ -103,7 +105,7 @@ def _search(seeds: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _extend(reached: DataFrame, steps: DataFrame) -> DataFrame:
-    """Either side may be skewed here; both are plain scans, so adaptive execution can split them."""
+    """Either side may be skewed; both are plain scans, so adaptive execution can split them."""
     ends = reached.select("origin", F.col("child").alias("start"), F.col("hops").alias("so_far"))
     return ends.join(steps.hint("merge"), "start").select(
         "origin", "child", (F.col("so_far") + F.col("hops")).alias("hops")

@@ -36,7 +36,7 @@ def first_objects(
 
 
 def all_blobs(requests: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every current blob under each distinct requested ``bucket`` and ``prefix``, with their count."""
+    """Every current blob under each requested ``bucket`` and ``prefix``, with their count."""
     blob_type = F.coalesce("blob_type", F.lit("BlockBlob")).alias("blob_type")
     blobs = checkpoint(_under_prefixes(requests, listings, "content_type", blob_type))
     counts = blobs.groupBy("bucket", "prefix").agg(F.count("*").alias("blob_count"))
@@ -49,7 +49,9 @@ def name_contains(key: Column | str, text: str) -> Column:
     return F.lower(key).contains(text.lower())
 
 
-def search_names(requests: DataFrame, inventory: DataFrame, few_names: int = FEW_NAMES) -> DataFrame:
+def search_names(
+    requests: DataFrame, inventory: DataFrame, few_names: int = FEW_NAMES
+) -> DataFrame:
     """Add to each request (``search_name``, ``limit``) its matching ``entries`` in key order."""
     names = requests.select("search_name").distinct()
     first_names = [row.search_name for row in names.take(few_names + 1)]

@@ -30,7 +30,7 @@ ACCESS_LOG_FIELDS = {
     "responseLength": "response_length",
 }
 
-_REQUEST_TIME_SHAPE = r"\d\d/[A-Z][a-z]{2}/\d{4}:([01]\d|2[0-3])(:[0-5]\d){2} [+-](0\d|1[0-7])[0-5]\d"
+_REQUEST_TIME_SHAPE = r"\d\d/[A-Z][a-z]{2}/\d{4}:([01]\d|2[0-3])(:[0-5]\d){2} [+-][01]\d[0-5]\d"
 _DURATION_FIELD = r"\tDuration: (\d+(?:\.\d+)?) ms(?:\t|\z)"
 
 
@@ -48,7 +48,7 @@ def has_error_tag() -> Column:
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each line's JSON ``message``, and the ``reason`` if it is unusable."""
+    """Add the typed fields of each line's JSON ``message``, and any ``reason`` to reject it."""
     entry = F.col("entry")
     schema = f"struct<{', '.join(f'{member}: string' for member in ACCESS_LOG_FIELDS)}>"
     texts = {

@@ -37,7 +37,9 @@ def read_messages(calls: DataFrame) -> DataFrame:
         F.when(body.isNull() & parse_json(plain_text, "variant").isNull(), plain_text),
         F.lit(DEFAULT_MESSAGE),
     )
-    sender = F.coalesce(as_string(request["sender"]), as_string(body["sender"]), F.lit(DEFAULT_SENDER))
+    sender = F.coalesce(
+        as_string(request["sender"]), as_string(body["sender"]), F.lit(DEFAULT_SENDER)
+    )
     return with_parsed(parsed, "body", body_text).select(
         "call_id",
         "called_at",

@@ -61,7 +61,7 @@ def learn_baselines(points: DataFrame, min_hour_samples: int = 30) -> DataFrame:
     samples = valued(points).withColumn("hour_of_day", utc_hour("measured_at"))
     by_hour = [*SERIES, "hour_of_day"]
     low, high = F.min("metric_value"), F.max("metric_value")
-    # The mean of equal values must be that value exactly, or with no deviation all would be anomalies.
+    # The mean of equal values must be exact: with no deviation, any error would be an anomaly.
     mean = F.when(low == high, low).otherwise(F.avg("metric_value"))
     baselines = samples.groupingSets([by_hour, SERIES], *by_hour).agg(
         mean.alias("expected_value"),

@@ -71,7 +71,9 @@ def reconcile(changes: DataFrame, listings: DataFrame, scan_hour: int = 2) -> Da
     scans = Lookup(latest_scans(listings))
     scan_second = F.unix_date("scan_date").cast("long") * DAY_SECONDS + scan_hour * 3600
     before_scan = F.col("event_time") <= F.timestamp_seconds(scan_second)
-    told = latest_by_key(scans.onto(changes, ["bucket"]).where(before_scan), OBJECT_KEYS, EVENT_ORDER)
+    told = latest_by_key(
+        scans.onto(changes, ["bucket"]).where(before_scan), OBJECT_KEYS, EVENT_ORDER
+    )
     sizes = listings.select(*OBJECT_KEYS, "scan_date", F.col("size_bytes").alias("listed_size"))
     listed = scans.onto(sizes, ["bucket", "scan_date"], "left_semi").groupBy(*OBJECT_KEYS)
     seen = listed.agg(F.max("listed_size").alias("listed_size"))

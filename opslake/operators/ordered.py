@@ -149,7 +149,7 @@ def _scan_pieces(
         name: item.combine(item.over(item.value, *rows_of_piece), F.col(carry[name]))
         for name, item in running.items()
     }
-    # There are at most two pieces per sampled row, and the sample's size does not grow with the data.
+    # There are at most two pieces per sampled row, and the sample does not grow with the data.
     return (
         rows.join(F.broadcast(carried), "_piece", "left").withColumns(results).drop(*carry.values())
     )

@@ -22,7 +22,7 @@ _SHALLOW_ROWS = 10_000
 def page_by_offset(
     table: DataFrame, order: Sequence[str], descending: bool, limit: int, offset: int
 ) -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + limit`` with their ``position``; ``order`` must be unique."""
+    """Rows ``offset + 1`` to ``offset + limit`` of a unique ``order``, with their ``position``."""
     limit = min(limit, MAX_PAGE_ROWS)
     if offset + limit > _SHALLOW_ROWS:
         numbered = scan_in_order(table, [], order, {"position": row_number(backwards=descending)})

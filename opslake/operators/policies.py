@@ -79,7 +79,9 @@ def effective_tags(
     strongest_first = F.reverse(
         F.concat(
             F.array(*(tag(name, value, "default") for name, value in defaults.items())),
-            F.transform(F.coalesce("tags", F.array()), lambda t: tag(t["name"], t["value"], "object")),
+            F.transform(
+                F.coalesce("tags", F.array()), lambda t: tag(t["name"], t["value"], "object")
+            ),
             F.array(*(tag(name, value, "enforced") for name, value in enforced.items())),
         )
     )
@@ -97,7 +99,7 @@ def is_retained(entered_at: Column, retention: timedelta, now: datetime) -> Colu
 
 
 def retention_by_day(entries: DataFrame, retention: timedelta, now: datetime) -> DataFrame:
-    """How many entries of a queue are ``retained`` and ``expired``, by the day of ``entered_at``."""
+    """How many entries of a queue are ``retained`` and ``expired``, by day of ``entered_at``."""
     entered_at = F.col("entered_at")
     retained = is_retained(entered_at, retention, now)
     return (
@@ -114,7 +116,9 @@ def retention_by_day(entries: DataFrame, retention: timedelta, now: datetime) ->
 def purge_report(lines: DataFrame, retention: LogRetention, now: datetime) -> DataFrame:
     """Per log group, the distinct lines that a purge keeps and drops, and the bytes it frees."""
     kept = retention.keeps(now)
-    sizes = lines.select("line_id", "log_group", "logged_at", F.octet_length("message").alias("size"))
+    sizes = lines.select(
+        "line_id", "log_group", "logged_at", F.octet_length("message").alias("size")
+    )
     return sizes.distinct().groupBy("log_group", retention.days().alias("retention_days")).agg(
         F.count_if(kept).alias("kept_lines"),
         F.count_if(~kept).alias("purged_lines"),

@@ -76,6 +76,8 @@ def _one_of(elements: Sequence[str | None] | None, fits: Callable[[str], Column]
 def _each_fitting_rule(rules: DataFrame, kind: str, condition: Callable[[Row], Column]) -> Column:
     chosen = rules.where(F.col("rule_kind") == kind).take(MAX_RULES + 1)
     if len(chosen) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} {kind} rules; route with a share of them at a time")
+        raise ValueError(
+            f"more than {MAX_RULES} {kind} rules; route with a share of them at a time"
+        )
     names = F.array(*(F.when(condition(rule), rule.rule_name) for rule in chosen))
     return F.explode(F.array_compact(names.cast("array<string>"))).alias("rule_name")

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 MAX_GROUP_ROWS_SETTING = "spark.opslake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 10_000
 
-# A key that would fill one shuffle partition is drawn 16 times on average and missed once in 10,000.
+# A key that would fill a shuffle partition is drawn 16 times on average, and missed 1 in 10,000.
 _DRAWS_PER_PARTITION = 16
 _DRAWS_OF_A_HOT_KEY = 4
 _MIN_DRAWS, _MAX_DRAWS = 256, 100_000

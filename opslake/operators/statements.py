@@ -49,7 +49,7 @@ def update_rows(table: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
 
 
 def diff_tables(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes between two states of a table: ``event_name``, ``old_image`` and ``new_image``."""
+    """The changes between two states of a table: ``event_name``, ``old_image``, ``new_image``."""
     image = F.struct(*(name for name in after.columns if name not in keys))
     old, new = F.col("old_image"), F.col("new_image")
     pairs = before.select(*keys, image.alias("old_image")).join(

@@ -1,8 +1,9 @@
 """Groups error messages into templates by masking their variable pieces.
 
 Pieces that look variable (ids, quoted names, paths, hosts, numbers) are masked by pattern. A plain
-word is masked if the logs show it to vary: when several lines differ in that word alone. The indented
-lines of a stack trace vary with the caller, not with the error, so they are counted but split nothing.
+word is masked if the logs show it to vary: when several lines differ in that word alone. The
+indented lines of a stack trace vary with the caller, not with the error, so they are counted but
+split nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ _MASKS = [
     (r"""(?<!\w)(?:'[^'\n]*+'|"[^"\n]*+")""", "<text>"),
     (r"(?<!\S)[^\s/]*+/\S++", "<path>"),
     (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}\b", "<address>"),
-    (r"(?<![\w-])(?=[\p{XDigit}-]{8})(?=[a-fA-F-]*+\d)(?!\d++(?![\w-]))[\p{XDigit}-]++(?!\w)", "<id>"),
+    (
+        r"(?<![\w-])(?=[\p{XDigit}-]{8})(?=[a-fA-F-]*+\d)(?!\d++(?![\w-]))[\p{XDigit}-]++(?!\w)",
+        "<id>",
+    ),
     (r"(?U)(?<![\w.-])\p{L}[\w-]*+(?:\.[\w-]++)++", "<name>"),
     (r"(?U)(?<![\w.])-?\d++(?:\.\d++)?", "<number>"),
 ]
@@ -75,7 +79,8 @@ def count_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
 def _templates(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The ``template`` of each shape, in which the variable words are masked too."""
     text_lines = shapes.select(
-        F.md5("shape").alias("shape_id"), F.posexplode(F.split("shape", "\n")).alias("line_no", "line")
+        F.md5("shape").alias("shape_id"),
+        F.posexplode(F.split("shape", "\n")).alias("line_no", "line"),
     ).withColumn("words", F.split("line", " "))
     # A line's hash is the XOR of its placed words, so leaving one word out is one more XOR.
     placed = F.transform("words", lambda word, word_no: F.xxhash64(word, word_no))
@@ -87,7 +92,9 @@ def _templates(shapes: DataFrame, min_variants: int) -> DataFrame:
         .withColumn("context", F.col("line_hash").bitwiseXOR(F.xxhash64("word", "word_no")))
     )
     variants = words.dropna().groupBy("context").agg(F.count_distinct("word").alias("variants"))
-    marked = join_lookup(words, variants.where(F.col("variants") >= min_variants), ["context"], "left")
+    marked = join_lookup(
+        words, variants.where(F.col("variants") >= min_variants), ["context"], "left"
+    )
     word = F.when(F.col("variants").isNull(), F.col("word")).otherwise(_WORD_MASK)
     gap = F.when(F.col("word_no") > 0, " ").when(F.col("line_no") > 0, "\n").otherwise("")
     text = joined_lines(F.struct("line_no", "word_no"), F.concat(gap, word))

@@ -44,7 +44,9 @@ class TokenBucket:
 
     def __post_init__(self) -> None:
         if self.rate < 1 or self.burst < 2 or self.ticks_per_micro > 1000:
-            raise ValueError("needs a burst of 2 or more and a rate of at most three leading digits")
+            raise ValueError(
+                "needs a burst of 2 or more and a rate of at most three leading digits"
+            )
 
     @property
     def ticks_per_micro(self) -> int:
@@ -70,7 +72,7 @@ class TokenBucket:
         return floor_to(tick, self.token)
 
     def after(self, empty_at: Column, requests: Column, last_tick: Column) -> Column:
-        """The state after some requests of one slot, from the state that the first of them found."""
+        """The state after some requests of one slot, from the state that the first found."""
         tokens = F.call_function("div", last_tick - empty_at, F.lit(self.token))
         return empty_at + F.when(requests > 0, F.least(requests, tokens)).otherwise(0) * self.token
 

@@ -64,7 +64,7 @@ def recent_requests(request_log: DataFrame, span: timedelta, now: datetime) -> D
 
 
 def blocked_requests(request_log: DataFrame) -> DataFrame:
-    """The requests that the firewall blocked, with how often their client was blocked and served."""
+    """The requests that the firewall blocked, with their client's blocked and served counts."""
     is_blocked = (F.col("category") == "firewall") & (F.col("waf_action") == "Block")
     is_served = (F.col("category") == "access") & (F.col("status_code") == "200")
     verdicts = request_log.where((is_blocked | is_served) & F.col("client_ip").isNotNull())
@@ -148,7 +148,10 @@ def daily_latency(request_log: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY)
     return requests.groupBy("site", "request_date").agg(
         F.count("*").alias("requests"),
-        *(quantiles[place].alias(name) for place, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])),
+        *(
+            quantiles[place].alias(name)
+            for place, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])
+        ),
         F.max("duration_ms").alias("max_ms"),
     )
 

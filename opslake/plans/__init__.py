@@ -1,8 +1,8 @@
 """Ready-made queries over the standard tables, each a function of ``(spark, data_dir)``.
 
-A query wires the tables to an operator or job and fixes its parameters. Whatever it writes goes to a
-new folder under ``spark.checkpoint.dir``. Where SQL can state a query's result, ``sql/<name>.sql``
-does so for DuckDB, and the tests compare the two.
+A query wires the tables to an operator or job and fixes its parameters. Whatever it writes goes to
+a new folder under ``spark.checkpoint.dir``. Where SQL can state a query's result,
+``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("files", "tables", "inventory", "events", "calls", "items", "logs", "traffic", "metrics")
+_MODULES = (
+    "files", "tables", "inventory", "events", "calls", "items", "logs", "traffic", "metrics"
+)
 
 
 def all_queries() -> dict[str, Query]:
@@ -27,7 +29,9 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 

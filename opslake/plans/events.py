@@ -106,7 +106,7 @@ def soft_delete_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where events and the latest scan disagree about an object, as when a notification was lost."""
+    """Whether events and the latest scan agree on each object, which shows lost notifications."""
     listings = read_table(spark, data_dir, "object_listings")
     return object_history.reconcile(events.object_changes(_events(spark, data_dir)), listings)
 

@@ -28,7 +28,9 @@ def inventory_scan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_recent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's first fifty entries of the last week, newest day first."""
-    return list_recent(_listings(spark, data_dir), LAST_SCAN_DAY, days=7, limit=50, log=new_log(spark))
+    return list_recent(
+        _listings(spark, data_dir), LAST_SCAN_DAY, days=7, limit=50, log=new_log(spark)
+    )
 
 
 def inventory_name_search(spark: SparkSession, data_dir: str) -> DataFrame:

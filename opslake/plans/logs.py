@@ -65,7 +65,9 @@ def operation_latest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file and table made from each original file, and in how few steps."""
-    return lineage.descendants(lineage.derivation_links(read_table(spark, data_dir, "operation_log")))
+    return lineage.descendants(
+        lineage.derivation_links(read_table(spark, data_dir, "operation_log"))
+    )
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

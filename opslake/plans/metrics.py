@@ -21,7 +21,7 @@ def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_metric_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute statistics of every series, each written once a ten-minute watermark closes it."""
+    """Five-minute statistics of every series, each written once a watermark closes it."""
     samples = valued(stream_table(spark, data_dir, "metric_points"))
     windows = windowed_statistics(samples, "measured_at", "metric_value", SERIES)
     return write_closed_windows(windows, new_folder(spark, "closed-windows"))
@@ -44,7 +44,9 @@ def alarm_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every start and end of an alarm, found and notified as the samples arrive."""
-    job = AlarmWatcher(spark, new_folder(spark, "alarms"), read_table(spark, data_dir, "alarm_rules"))
+    job = AlarmWatcher(
+        spark, new_folder(spark, "alarms"), read_table(spark, data_dir, "alarm_rules")
+    )
     job.drain(stream_table(spark, data_dir, "metric_points")).flush()
     return job.transitions()
 

@@ -58,7 +58,12 @@ def table_page_read(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_page(spark, data_dir, PageRequest("orders", key="o_orderkey", **options), log)
         order = ["o_orderkey", "o_orderstatus", "o_totalprice", "o_orderdate"]
         return rows.select(
-            F.lit(name).alias("request_name"), "position", *order, "page_rows", "total_rows", "has_more"
+            F.lit(name).alias("request_name"),
+            "position",
+            *order,
+            "page_rows",
+            "total_rows",
+            "has_more",
         )
 
     first, deep = together(

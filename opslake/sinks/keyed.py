@@ -26,7 +26,9 @@ class KeyedTable(Table):
     ``time``, if given, must be one of the ``keys``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], time: str | None = None
+    ):
         super().__init__(spark, path, time=time)
         self.keys = list(keys)
 
@@ -52,7 +54,7 @@ class KeyedTable(Table):
         return self.read(restrict=lambda rows: matching(rows, wanted, self.keys))
 
     def merge(self, rows: DataFrame, batch: str = "", one_per_key: bool = False) -> DataFrame:
-        """Merge ``rows`` in, once per ``batch``; ``one_per_key`` promises that none need folding."""
+        """Merge ``rows`` in, once per ``batch``; with ``one_per_key`` they need no folding."""
         stored = self.append(rows if one_per_key else self.fold(rows), batch)
         while True:
             newest = self._live_parts()[-_PARTS_PER_MERGE:]
@@ -89,7 +91,10 @@ class UpsertTable(KeyedTable):
         return latest_by_key(rows, self.keys, ["_revision"])
 
     def read(
-        self, since: int | None = None, until: int | None = None, restrict: Restriction | None = None
+        self,
+        since: int | None = None,
+        until: int | None = None,
+        restrict: Restriction | None = None,
     ) -> DataFrame:
         return super().read(since, until, restrict).drop("_revision")
 

@@ -53,14 +53,14 @@ def stream_new_files(
 
 
 def text_lines(spark: SparkSession, folder: str, follow: bool = False) -> DataFrame:
-    """Each line of the files in a folder as ``message``, ``received_at`` when its file was written."""
+    """Each line in a folder as ``message``, with the time of its file as ``received_at``."""
     lines = (spark.readStream if follow else spark.read).text(folder)
     received_at = F.col("_metadata.file_modification_time").alias("received_at")
     return lines.select(F.col("value").alias("message"), received_at)
 
 
 def parse_notifications(lines: DataFrame) -> DataFrame:
-    """``text_lines`` of JSON notifications as ``storage_events``; lines without an id are no events."""
+    """``text_lines`` of JSON notifications as ``storage_events``; each needs an id and a type."""
     event = F.col("event")
     is_audit = event["detail"]["requestParameters"].isNotNull()
     event_type = F.coalesce(F.when(is_audit, API_CALL), event["detail-type"], event["eventType"])

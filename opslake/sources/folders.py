@@ -59,8 +59,8 @@ def scan_folder(
 def read_uploads(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
     """The files of a folder in the shape of ``stored_files``, with the folder as their bucket.
 
-    ``where`` picks files by ``object_key``, ``size_bytes`` or ``last_modified`` before any is opened.
-    Files over 100 MB are not opened either; like unreadable ones they have null content.
+    ``where`` picks files by ``object_key``, ``size_bytes`` or ``last_modified`` before any is
+    opened. Files over 100 MB are not opened either; like unreadable ones they have null content.
     """
     tree = ObjectFolder(spark, folder)
 

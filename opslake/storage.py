@@ -46,7 +46,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.listStatus(location)
+    )
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     # The text reads "{folder/a,folder/b}", so one character follows each name.
     prefix = f"{file_system.makeQualified(location).toString()}/"

@@ -70,7 +70,9 @@ class SlidingAlerts(StreamJob):
         self.windows = TotalsTable(spark, f"{folder}/windows", keys, totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return samples_of(stream, *self.metric).select("resource_name", "measured_at", "metric_value")
+        return samples_of(stream, *self.metric).select(
+            "resource_name", "measured_at", "metric_value"
+        )
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self.windows.merge(sliding_totals(rows, *self.shape), batch)
@@ -81,11 +83,14 @@ class AlarmWatcher(StreamJob):
 
     ``transitions`` and ``states`` always reflect all samples so far: each batch re-evaluates the
     alarms it touches, from the earliest period it touches. A transition goes to ``notifications``,
-    once, when it is settled, that is when arrivals have moved so far past its period that any further
-    sample for it would be too late to count. ``flush`` sends the rest when the feed has ended.
+    once, when it is settled, that is when arrivals have moved so far past its period that any
+    further sample for it would be too late to count. ``flush`` sends the rest when the feed has
+    ended.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: DataFrame, max_delay_seconds: int = 600):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: DataFrame, max_delay_seconds: int = 600
+    ):
         super().__init__(spark, folder)
         self.max_delay_seconds = max_delay_seconds
         self.states = UpsertTable(spark, f"{folder}/states", ALARM)
@@ -130,12 +135,14 @@ class AlarmWatcher(StreamJob):
         self._notify(F.lit(True))
 
     def _reevaluate(self, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The affected periods evaluated anew, and their transitions; a withdrawn one has no state."""
+        """The affected periods evaluated anew, and their transitions, null where withdrawn."""
         start, since = F.col("period_start"), F.col("since")
         # A gap after an alarm's last period ends the alarm, so that period is looked at again.
         starts = fresh.select(*_PERIOD).union(self.states.read_matching(fresh).select(*_PERIOD))
         run_seconds = F.col("evaluation_periods").cast("long") * F.col("period_seconds")
-        spans = self._catalogue.onto(starts.groupBy(*ALARM).agg(F.min(start).alias("since")), ["rule_name"])
+        spans = self._catalogue.onto(
+            starts.groupBy(*ALARM).agg(F.min(start).alias("since")), ["rule_name"]
+        )
         touched = Lookup(
             spans.select(*ALARM, since, plus_seconds(since, -run_seconds).alias("lead_in")),
             earliest=F.min(F.unix_micros("lead_in")),

@@ -19,8 +19,9 @@ class GrantMatcher(StreamJob):
 
     Spark's stream-stream join would pair every grant with every upload of its name, and drop what
     comes after the watermark. Instead each batch recounts just the names that it touches, over the
-    longest lifetime around its own times. A recount can only see too few uploads, never too many, and
-    sees all of them for the grants that the batch affects, so the greatest count is the true one.
+    longest lifetime around its own times. A recount can only see too few uploads, never too many,
+    and sees all of them for the grants that the batch affects, so the greatest count is the true
+    one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

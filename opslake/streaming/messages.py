@@ -21,7 +21,7 @@ _LOGGER = logging.getLogger(__name__)
 
 
 class MessageFanOut(StreamJob):
-    """Sends each message to a log ``table``, a ``queue`` of JSON lines and a notification ``topic``.
+    """Sends each message to a log ``table``, a JSON ``queue`` and a notification ``topic``.
 
     ``outcomes`` gets a row per message with the status and error of each output, and a
     ``status_code`` of 200, or 207 if any of them failed.

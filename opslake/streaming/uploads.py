@@ -127,7 +127,9 @@ class BlobCopier(StreamJob):
         unwritten = write_files(newest, self.destination).dropna()
         error = F.when(F.col("content").isNull(), "unreadable").otherwise(F.col("error"))
         judged = join_lookup(rows, unwritten, ["key"], "left").withColumn("error", error)
-        copied, failed = route(judged.withColumnRenamed("key", "blob_name"), F.col("error").isNull())
+        copied, failed = route(
+            judged.withColumnRenamed("key", "blob_name"), F.col("error").isNull()
+        )
         records = copied.select(
             "file_id",
             F.lit("BLOB_COPY").alias("operation"),
@@ -147,6 +149,6 @@ class BlobCopier(StreamJob):
         self._owners.merge(in_place, batch, one_per_key=True)
 
     def copies(self) -> DataFrame:
-        """The log, with ``in_destination`` true for the uploads whose bytes the folder now holds."""
+        """The log, with ``in_destination`` true for the uploads whose bytes the folder holds."""
         owners = self._owners.read().select("file_id", F.lit(True).alias("in_destination"))
         return self.log.read().join(owners, "file_id", "left").fillna(False)

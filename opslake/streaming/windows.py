@@ -1,7 +1,7 @@
 """Windowed statistics in Spark's state store, for feeds whose lateness has a known bound.
 
-The jobs of this package keep their totals in tables, so that no row is ever too late. Where dropping
-very late rows is acceptable, a watermark is cheaper, and it tells when a window is final.
+The jobs of this package keep their totals in tables, so that no row is ever too late. Where
+dropping very late rows is acceptable, a watermark is cheaper, and it tells when a window is final.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Plain, slow Python versions of the queries that SQL cannot state.
 
-Each function takes ``read``, which gives the rows of a table as dicts, and yields the expected rows.
-None of them shares code with the library.
+Each function takes ``read``, which gives the rows of a table as dicts, and yields the expected
+rows. None of them shares code with the library.
 """
 
 import csv
@@ -94,7 +94,8 @@ def archive_auto_extract_stream(read):
     files = _newest(read, "files")
     for event_id, event in {event["event_id"]: event for event in read("storage_events")}.items():
         detail = event["detail"] or {}
-        bucket, key = (detail.get("bucket") or {}).get("name"), (detail.get("object") or {}).get("key")
+        bucket = (detail.get("bucket") or {}).get("name")
+        key = (detail.get("object") or {}).get("key")
         kind = event["event_source"], event["event_type"], bucket
         if not key or kind != ("aws.s3", "Object Created", "files"):
             continue

@@ -1,4 +1,4 @@
-"""Fixtures: one Spark session, the test tables, and the settings that force the large-data paths."""
+"""Fixtures: one Spark session, the test tables, and settings that force the large-data plans."""
 
 import os
 from contextlib import contextmanager

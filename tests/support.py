@@ -134,7 +134,8 @@ def workbook_of(sheets, styles="", strings="", properties=""):
         parts[f"worksheets/sheet{number}"] = part("worksheet", f"<sheetData>{xml}</sheetData>")
         tabs += f'<sheet name={quoteattr(name)} r:id="worksheets/sheet{number}"/>'
     links = "".join(
-        f'<Relationship Id="{name}" Type="{_LINK_XMLNS}/{name.split("s/")[0]}" Target="{name}.xml"/>'
+        f'<Relationship Id="{name}" Target="{name}.xml"'
+        f' Type="{_LINK_XMLNS}/{"worksheet" if "/" in name else name}"/>'
         for name in parts
     )
     return zip_of(

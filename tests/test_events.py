@@ -32,28 +32,59 @@ def test_null_values_and_null_elements_fit_nothing(spark):
         "only_null": {"bucket_names": [None]},
         "no_wildcards": {"key_prefixes": ["_"]},
     }
-    table = frame(spark, "event_rules", [{"rule_name": n, "rule_kind": "pattern", **r} for n, r in rules.items()])
-    events = frame(spark, "storage_events", [object_event("b", "a%b"), object_event(None, None)] * 2)
-    expected = [("everything", "a%b"), ("everything", None), ("any_key", "a%b"), ("overlapping", "a%b")]
+    table = frame(
+        spark,
+        "event_rules",
+        [{"rule_name": n, "rule_kind": "pattern", **r} for n, r in rules.items()],
+    )
+    events = frame(
+        spark, "storage_events", [object_event("b", "a%b"), object_event(None, None)] * 2
+    )
+    expected = [
+        ("everything", "a%b"), ("everything", None), ("any_key", "a%b"), ("overlapping", "a%b")
+    ]
     assert_same_rows(match_patterns(events, table).select("rule_name", "object_key"), expected)
     assert match_subscriptions(events, table).count() == 0
 
 
 def test_text_filters_need_a_top_level_string_in_whole_json(spark):
-    rule = {"rule_name": "r", "rule_kind": "subscription", "contains_filters": [{"field": "a.b", "terms": ["É1"]}]}
-    data = ['{"a.b": "xé1"}', '{"a": {"b": "é1"}}', '{"A.B": "é1"}', '{"a.b": ["é1"]}', '{"a.b": "é1"', None]
-    events = [object_event(None, None, event_source="azure.storage", event_data=text) for text in data]
-    matches = match_subscriptions(frame(spark, "storage_events", events), frame(spark, "event_rules", [rule]))
+    rule = {
+        "rule_name": "r",
+        "rule_kind": "subscription",
+        "contains_filters": [{"field": "a.b", "terms": ["É1"]}],
+    }
+    data = [
+        '{"a.b": "xé1"}',
+        '{"a": {"b": "é1"}}',
+        '{"A.B": "é1"}',
+        '{"a.b": ["é1"]}',
+        '{"a.b": "é1"',
+        None,
+    ]
+    events = [
+        object_event(None, None, event_source="azure.storage", event_data=text) for text in data
+    ]
+    matches = match_subscriptions(
+        frame(spark, "storage_events", events), frame(spark, "event_rules", [rule])
+    )
     assert tuples(matches, "event_id") == [(events[0]["event_id"],)]
 
 
 def test_templates_nest_keep_types_and_fill_in_text(spark):
     events = frame(spark, "storage_events", [object_event(None, 'é/"\t')])
-    paths = {"b": "$.detail.bucket.name", "k": "$.detail.object.key", "n": "$.detail.object.size", "t": "$.event_time"}
-    template = {"file": {"bucket": "<b>", "key": "<k>", "size": "<n>"}, "note": "<n> at <t> <x>", "v": 2}
+    paths = {
+        "b": "$.detail.bucket.name",
+        "k": "$.detail.object.key",
+        "n": "$.detail.object.size",
+        "t": "$.event_time",
+    }
+    template = {
+        "file": {"bucket": "<b>", "key": "<k>", "size": "<n>"}, "note": "<n> at <t> <x>", "v": 2
+    }
     [(payload,)] = tuples(transform_input(events, paths, template), "payload")
     assert payload == (
-        '{"file":{"bucket":null,"key":"é/\\"\\t","size":1},"note":"1 at 2025-03-09T05:00:00Z <x>","v":2}'
+        '{"file":{"bucket":null,"key":"é/\\"\\t","size":1},'
+        '"note":"1 at 2025-03-09T05:00:00Z <x>","v":2}'
     )
 
 
@@ -70,27 +101,43 @@ def test_dead_letters_begin_just_beyond_each_limit(spark):
         for source, age, attempts, _ in cases
     ]
     judged = judge_delivery(frame(spark, "storage_events", events))
-    assert tuples(judged, "age_seconds", "reason") == [(age // 1, reason) for _, age, _, reason in cases]
+    assert tuples(judged, "age_seconds", "reason") == [
+        (age // 1, reason) for _, age, _, reason in cases
+    ]
 
 
-def test_grants_of_a_crowded_name_count_the_uploads_within_both_their_ends(spark, tmp_path, at_any_scale):
+def test_grants_of_a_crowded_name_count_the_uploads_within_both_their_ends(
+    spark, tmp_path, at_any_scale
+):
     chance = random.Random(6)
 
     def payload():
-        return json.dumps({"filename": chance.choice(["hot", " hot\n", "", "cold"]), "expires_in": chance.randint(0, 9)})
+        return json.dumps(
+            {
+                "filename": chance.choice(["hot", " hot\n", "", "cold"]),
+                "expires_in": chance.randint(0, 9),
+            }
+        )
 
     calls = [call("presigned_url", payload(), chance.randrange(300)) for _ in range(300)]
-    events = [object_event("files", chance.choice(["hot", "", None]), chance.randrange(300)) for _ in range(300)]
+    events = [
+        object_event("files", chance.choice(["hot", "", None]), chance.randrange(300))
+        for _ in range(300)
+    ]
     deliver(tmp_path, "function_calls", calls)
     deliver(tmp_path, "storage_events", events)
-    marks = grants_and_uploads(frame(spark, "function_calls", calls), frame(spark, "storage_events", events), "files")
+    marks = grants_and_uploads(
+        frame(spark, "function_calls", calls), frame(spark, "storage_events", events), "files"
+    )
     assert_same_rows(count_uploads(marks), expected_rows("upload_grant_match_stream", tmp_path))
 
 
 def test_upload_requests_are_logged_or_quarantined(spark, tmp_path):
     payloads = ['{"filename": "\\u00a0v1..2.txt\\n"}', '{"filename": "a", "expires_in": 60.0}']
     calls = frame(spark, "function_calls", [call("presigned_url", payload) for payload in payloads])
-    log, quarantine = OperationLog(spark, str(tmp_path / "log")), Table(spark, str(tmp_path / "refused"))
+    log, quarantine = OperationLog(spark, str(tmp_path / "log")), Table(
+        spark, str(tmp_path / "refused")
+    )
     screen_upload_requests(calls, log, quarantine)
     [(details,)] = tuples(log.table.read(), "details")
     assert details.endswith('"filename":"v1..2.txt","expires_in":3600}')
@@ -99,14 +146,20 @@ def test_upload_requests_are_logged_or_quarantined(spark, tmp_path):
 
 def test_the_manifest_holds_only_ready_transfers(spark, tmp_path):
     # The host and account are made up for the test.
-    request = {"s3_key": "k", "sftp_host": "h.example", "sftp_username": "u", "sftp_remote_path": "/p"}
+    request = {
+        "s3_key": "k", "sftp_host": "h.example", "sftp_username": "u", "sftp_remote_path": "/p"
+    }
     ports = {"022": "ready", -1: "ready", "-1": "bad_port", 2**31: "bad_port", None: "bad_port"}
     calls = [call("sftp_send", json.dumps({**request, "sftp_port": port})) for port in ports]
     manifest = Table(spark, str(tmp_path))
     checked = prepare_transfers(
-        frame(spark, "function_calls", calls), frame(spark, "stored_files", [upload("k", b"")]), manifest
+        frame(spark, "function_calls", calls),
+        frame(spark, "stored_files", [upload("k", b"")]),
+        manifest,
     )
-    assert tuples(checked.orderBy("call_id"), "outcome") == [(outcome,) for outcome in ports.values()]
+    assert tuples(checked.orderBy("call_id"), "outcome") == [
+        (outcome,) for outcome in ports.values()
+    ]
     assert sorted(tuples(manifest.read(), "sftp_port", "file_size")) == [(-1, 0), (22, 0)]
 
 
@@ -133,5 +186,10 @@ def test_baselines_fall_back_from_the_hour_to_the_series_to_nothing(spark, tmp_p
     rows += samples("new", [99.0], days=1)
     baselines = Table(spark, str(tmp_path))
     scored = find_anomalies(frame(spark, "metric_points", rows), at(days=1), baselines)
-    assert_same_rows(scored.select("expected_value", "samples", "anomalies"), [(0.1, 2, 1), (0.2, 2, 1), (None, 1, None)])
-    assert_same_rows(baselines.read().select("hour_of_day", "training_samples"), [(5, 30), (None, 31)])
+    assert_same_rows(
+        scored.select("expected_value", "samples", "anomalies"),
+        [(0.1, 2, 1), (0.2, 2, 1), (None, 1, None)],
+    )
+    assert_same_rows(
+        baselines.read().select("hour_of_day", "training_samples"), [(5, 30), (None, 31)]
+    )

@@ -45,7 +45,13 @@ def test_people_lists_are_filtered_each_by_its_own_header(spark, tmp_path):
     ages = ["18", "18.9", "19", " +41.5 ", "42", "x", "", "-20", "2e1", "9" * 30]
     rows = [
         *records("INPUT/lista/ages.csv", "Nome;Cognome;Eta", *(f"A;B;{age}" for age in ages)),
-        *records("INPUT/lista/n/INPUT/lista/b.csv", "ETA;Note Varie;cognome;NOME;x", '30;"a;""b";C; ', "30;;;D", "31;;E;F;;extra"),
+        *records(
+            "INPUT/lista/n/INPUT/lista/b.csv",
+            "ETA;Note Varie;cognome;NOME;x",
+            '30;"a;""b";C; ',
+            "30;;;D",
+            "31;;E;F;;extra",
+        ),
         *records("INPUT/lista/nobody.csv", "Nome;Cognome;Eta", ""),
         *records("INPUT/lista/clash.csv", "Nome;Cognome;Eta;a b;A_B", "A;B;30;;"),
         *records("INPUT/lista/short.csv", "Nome;Eta", "A;30"),
@@ -77,7 +83,9 @@ def test_a_second_run_over_a_folder_replaces_the_results(spark, tmp_path):
 
 def test_workbooks_of_a_folder_are_converted_and_filtered(spark, tmp_path):
     contents = {
-        "p_good.xlsx": workbook_of({"a": [HEADER, ["A", "B", 30], [], ["C", None, 30]], "b": [["x"]]}),
+        "p_good.xlsx": workbook_of(
+            {"a": [HEADER, ["A", "B", 30], [], ["C", None, 30]], "b": [["x"]]}
+        ),
         "p_bad.xlsx": workbook_of({"a": [["Nome"], ["A"]]}),
         "p_empty.xlsx": workbook_of({"a": []}),
         "p_cut.xlsx": workbook_of({"a": [HEADER]})[:200],
@@ -104,7 +112,9 @@ def test_workbooks_of_a_folder_are_converted_and_filtered(spark, tmp_path):
 
 def test_cells_get_their_type_and_text(spark, tmp_path):
     codes = ["0.0 &quot;days&quot;", "[Red]0", "hh:mm", "mmm", "[h]:mm"]
-    formats = "".join(f'<numFmt numFmtId="{164 + n}" formatCode="{c}"/>' for n, c in enumerate(codes))
+    formats = "".join(
+        f'<numFmt numFmtId="{164 + n}" formatCode="{c}"/>' for n, c in enumerate(codes)
+    )
     uses = "".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, *range(164, 169)))
     styles = f"<numFmts>{formats}</numFmts><cellXfs>{uses}</cellXfs>"
     strings = "<si><r><t> a&amp;</t></r><r><t>b_x000D_</t></r><rPh><t>hint</t></rPh></si>"
@@ -125,7 +135,9 @@ def test_cells_get_their_type_and_text(spark, tmp_path):
         '<c s="6"><v>1.5</v></c>': ("number", "1.5"),
     }
     rows = f'<row>{"".join(cases)}<c s="1"/></row><row r="7"><c r="AB7"><v>1</v></c></row><row/>'
-    mac = workbook_of({"m": '<row><c s="1"><v>0</v></c></row>'}, styles, "", '<workbookPr date1904="1"/>')
+    mac = workbook_of(
+        {"m": '<row><c s="1"><v>0</v></c></row>'}, styles, "", '<workbookPr date1904="1"/>'
+    )
     uploads = [
         upload("a.XLSX", workbook_of({"first": [], "R&D": rows}, styles, strings)),
         upload("mac.xlsx", mac),
@@ -164,7 +176,10 @@ def test_the_latest_conversion_decides_the_file(spark, tmp_path, log):
     ]
     uploads = [upload("v1.2/b.XLS", book, seconds=9), upload("v1.2/b.XLS", b"older", seconds=1)]
     answers = sheets.convert_sheets(
-        frame(spark, "function_calls", calls * 2), frame(spark, "stored_files", uploads), str(tmp_path / "out"), log
+        frame(spark, "function_calls", calls * 2),
+        frame(spark, "stored_files", uploads),
+        str(tmp_path / "out"),
+        log,
     )
     assert tuples(answers.orderBy("call_id"), "outcome", "csv_text") == list(wanted.values())
     assert files_under(tmp_path / "out") == {"v1.2/b.csv": "é,1\r\n".encode()}
@@ -172,7 +187,9 @@ def test_the_latest_conversion_decides_the_file(spark, tmp_path, log):
 
 
 def test_archives_are_unpacked_newest_last_and_bad_ones_reported(spark, tmp_path):
-    members = [("d/", ""), ("d/x", "first"), ("./d//x", "second"), ("../up", "!"), ("/abs", "a"), (".", "")]
+    members = [
+        ("d/", ""), ("d/x", "first"), ("./d//x", "second"), ("../up", "!"), ("/abs", "a"), (".", "")
+    ]
     uploads = [
         upload("new/a.zip", zip_of(*members), seconds=2),
         upload("old/a.ZIP", zip_of(("only", "o"), *[("d/x", "stale")] * 9), seconds=1),
@@ -182,7 +199,9 @@ def test_archives_are_unpacked_newest_last_and_bad_ones_reported(spark, tmp_path
     ]
     for _ in range(2):
         listed = archives.extract_archives(frame(spark, "stored_files", uploads), str(tmp_path))
-        assert files_under(tmp_path / "extracted") == {"a/d/x": b"second", "a/abs": b"a", "a/only": b"o"}
+        assert files_under(tmp_path / "extracted") == {
+            "a/d/x": b"second", "a/abs": b"a", "a/only": b"o"
+        }
 
     assert_same_rows(listed.where("outcome = 'skipped'").select("member_no"), [(4,), (6,)])
     refused = archives.refused_archives(spark, str(tmp_path)).read()
@@ -194,13 +213,19 @@ def test_nesting_stops_at_depth_sixteen_and_at_broken_archives(spark, tmp_path):
     deep = zip_of(("core.txt", "x"))
     for _ in range(16):
         deep = zip_of(("n.zip", deep))
-    outer = zip_of(("d/", ""), ("bad.zip", with_wrong_checksum()), ("../up.zip", deep), ("n.zip", deep))
+    outer = zip_of(
+        ("d/", ""), ("bad.zip", with_wrong_checksum()), ("../up.zip", deep), ("n.zip", deep)
+    )
     closed = Table(spark, str(tmp_path))
-    members = archives.expand_archives(frame(spark, "stored_files", [upload("a.zip", outer)]), closed)
+    members = archives.expand_archives(
+        frame(spark, "stored_files", [upload("a.zip", outer)]), closed
+    )
 
     chain = [("4" + "/1" * (depth - 1), depth, depth < 16) for depth in range(1, 17)]
     assert_same_rows(members.select("member_path", "depth", "opened"), [("2", 1, False), *chain])
-    assert dict(tuples(closed.read(), "member_path", "problem")) == {"2": "invalid", chain[-1][0]: "too_deep"}
+    assert dict(tuples(closed.read(), "member_path", "problem")) == {
+        "2": "invalid", chain[-1][0]: "too_deep"
+    }
 
 
 def test_the_file_service_finds_hidden_members_and_lets_them_beat_uploads(spark, tmp_path):
@@ -227,7 +252,10 @@ def test_copies_equal_their_source_and_failures_are_logged(spark, tmp_path, log)
     files += [upload("d/bytes", b"older", "source"), upload("elsewhere", b"x", "files")]
     events = [object_event("source", key) for key in [*contents, "d/bytes", "elsewhere", ""]]
     outcomes = copying.copy_created_objects(
-        frame(spark, "storage_events", events * 2), frame(spark, "stored_files", files), str(tmp_path / "out"), log
+        frame(spark, "storage_events", events * 2),
+        frame(spark, "stored_files", files),
+        str(tmp_path / "out"),
+        log,
     )
     assert files_under(tmp_path / "out") == {"d/bytes": bytes(range(256)), "empty": b""}
     assert_same_rows(outcomes.select("error"), [(None,)] * 3 + [("unreadable",), ("not_found",)])
@@ -244,10 +272,14 @@ def test_a_site_is_sent_only_what_changed(spark, tmp_path):
     site = copying.Site(spark, str(tmp_path))
     actions = site.sync(frame(spark, "stored_files", uploads)).orderBy("file_id")
     expected = ["create", "unreadable", "unchanged", "replace", "replace", "unchanged", "create"]
-    assert tuples(actions, "action", "published") == [(a, n in (4, 6)) for n, a in enumerate(expected)]
+    assert tuples(actions, "action", "published") == [
+        (a, n in (4, 6)) for n, a in enumerate(expected)
+    ]
 
     before = modified()
     site.sync(frame(spark, "stored_files", [*uploads, upload("page", b"c", "site", 9)]))
     assert modified()["style"] == before["style"]
     assert files_under(site.files) == {"page": b"c", "style": b"s"}
-    assert dict(tuples(site.manifest.read(), "object_key", "content_type")) == {"page": None, "style": "text/css"}
+    assert dict(tuples(site.manifest.read(), "object_key", "content_type")) == {
+        "page": None, "style": "text/css"
+    }

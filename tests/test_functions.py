@@ -54,7 +54,9 @@ def test_splitting_handles_empty_and_very_long_records(evaluate):
 
 
 def test_globs_match_like_the_shell(evaluate):
-    patterns = ["*.x", "?a*", "[a-c]*", "[!a]*", "[]]*", "[!]]", "[", "[c-a]*", "[a-]", "*[&&^\\]", "[!]"]
+    patterns = [
+        "*.x", "?a*", "[a-c]*", "[!a]*", "[]]*", "[!]]", "[", "[c-a]*", "[a-]", "*[&&^\\]", "[!]"
+    ]
     names = random_texts(["a", "b", ".x", "]", "[", "!", "-", "&", "^", "\\", "\n"], longest=3)
     found = evaluate(names, *(lambda n, p=p: paths.matches_glob(n, p) for p in patterns))
     assert found == [[fnmatch.fnmatchcase(name, p) for name in names] for p in patterns]
@@ -163,8 +165,12 @@ def test_numbers_lose_trailing_zeros_only_in_their_fraction(evaluate):
 
 
 def test_times_are_utc_across_clock_changes_and_before_the_epoch(evaluate):
-    starts = [datetime(*day, tzinfo=timezone.utc) for day in [(2025, 3, 9), (2024, 11, 3), (1969, 12, 31)]]
-    moments = [start + timedelta(minutes=47 * n, microseconds=n) for start in starts for n in range(32)]
+    starts = [
+        datetime(*day, tzinfo=timezone.utc) for day in [(2025, 3, 9), (2024, 11, 3), (1969, 12, 31)]
+    ]
+    moments = [
+        start + timedelta(minutes=47 * n, microseconds=n) for start in starts for n in range(32)
+    ]
     found = evaluate(
         moments,
         times.utc_date,

@@ -15,7 +15,13 @@ from tests.support import assert_same_rows, at, call, frame, plan_of, tuples
 
 
 def listed(key, day=1, size=1, bucket="b", **fields):
-    return {"bucket": bucket, "object_key": key, "scan_date": date(2025, 3, day), "size_bytes": size, **fields}
+    return {
+        "bucket": bucket,
+        "object_key": key,
+        "scan_date": date(2025, 3, day),
+        "size_bytes": size,
+        **fields,
+    }
 
 
 @pytest.fixture
@@ -24,7 +30,9 @@ def log(spark, tmp_path):
 
 
 def details(log):
-    return [json.loads(text) for (text,) in tuples(log.table.read().orderBy("epoch_seconds"), "details")]
+    return [
+        json.loads(text) for (text,) in tuples(log.table.read().orderBy("epoch_seconds"), "details")
+    ]
 
 
 def test_scans_may_be_repeated_and_come_out_of_order(spark, tmp_path, log):
@@ -38,7 +46,9 @@ def test_scans_may_be_repeated_and_come_out_of_order(spark, tmp_path, log):
     of_first_day = inventory.read(date(2025, 3, 1))
     assert tuples(of_first_day, "file_key") == [("vanishes",)]
     assert "PartitionFilters: [isnotnull(scan_date" in plan_of(of_first_day)
-    assert [(d["files_processed"], d["total_size"]) for d in details(log)] == [(1, 20), (2, 15), (2, 15)]
+    assert [(d["files_processed"], d["total_size"]) for d in details(log)] == [
+        (1, 20), (2, 15), (2, 15)
+    ]
 
 
 def test_recent_listings_are_cut_to_a_year_and_a_thousand_entries(spark, log):
@@ -56,14 +66,18 @@ def test_searches_find_every_key_that_contains_their_name(spark, few_names, at_a
         return "".join(chance.choices("aAbÀà%_.😀", k=chance.randint(1, longest)))
 
     keys = sorted({text(80) for _ in range(300)})
-    names = sorted({text(5).lower() for _ in range(60)} | {key[2:].lower() for key in keys[::30] if key[2:]})
+    names = sorted(
+        {text(5).lower() for _ in range(60)} | {key[2:].lower() for key in keys[::30] if key[2:]}
+    )
     requests = [(name, limit) for name in names for limit in (2, 500)]
     answers = search_names(
         spark.createDataFrame(requests, "search_name string, limit int"),
         frame(spark, "object_listings", map(listed, keys)).select("bucket", "object_key"),
         few_names,
     )
-    expected = [(n, limit, [k for k in keys if n in k.lower()][:limit] or None) for n, limit in requests]
+    expected = [
+        (n, limit, [k for k in keys if n in k.lower()][:limit] or None) for n, limit in requests
+    ]
     assert_same_rows(answers.select("search_name", "limit", "entries.object_key"), expected)
 
 
@@ -86,26 +100,45 @@ def test_every_search_is_logged_with_its_count_or_its_refusal(spark, log):
 
 
 def test_objects_change_tier_only_beyond_each_age(spark, tmp_path):
-    tiers = {30: "hot", 31: "cool", 90: "cool", 91: "archive", 365: "archive", 366: "delete", -1: "hot"}
+    tiers = {
+        30: "hot", 31: "cool", 90: "cool", 91: "archive", 365: "archive", 366: "delete", -1: "hot"
+    }
     rows = [listed(f"old/{age}", last_modified=at(-1, days=-age)) for age in tiers]
     rows += [listed("old/unknown"), listed("Old/case"), listed("old/page", blob_type="PageBlob")]
     policy = LifecyclePolicy(prefixes=["old/", "tmp/"])
     stored = write_tier_lists(frame(spark, "object_listings", rows), at(), str(tmp_path), policy)
     assert_same_rows(stored.select("age_days", "tier"), [*tiers.items(), (None, "hot")])
-    assert {path.name for path in tmp_path.glob("*/tier=*")} == {f"tier={tier}" for tier in tiers.values()}
+    assert {path.name for path in tmp_path.glob("*/tier=*")} == {
+        f"tier={tier}" for tier in tiers.values()
+    }
 
 
 def test_later_tags_win_even_with_a_null_value(spark):
     tags = [("a", "1"), None, (None, "x"), ("a", None), ("A", "2"), ("fixed", "3")]
-    listings = frame(spark, "object_listings", [listed("k", tags=[t and dict(name=t[0], value=t[1]) for t in tags])])
-    merged = effective_tags(listings, {"a": "0", "d": "0"}, {"fixed": "9"}).drop("bucket", "object_key")
-    assert_same_rows(merged, [("a", None, "object"), ("A", "2", "object"), ("d", "0", "default"), ("fixed", "9", "enforced")])
+    listings = frame(
+        spark,
+        "object_listings",
+        [listed("k", tags=[t and dict(name=t[0], value=t[1]) for t in tags])],
+    )
+    merged = effective_tags(listings, {"a": "0", "d": "0"}, {"fixed": "9"}).drop(
+        "bucket", "object_key"
+    )
+    assert_same_rows(
+        merged,
+        [
+            ("a", None, "object"),
+            ("A", "2", "object"),
+            ("d", "0", "default"),
+            ("fixed", "9", "enforced"),
+        ],
+    )
 
 
 def test_growth_needs_two_scans_and_is_zero_for_a_constant_size(spark):
     large = 9_000_000_000_000_001
     rows = [listed("k", day, large, "flat") for day in (1, 2, 6)] + [listed("k", 1, 7, "once")]
     rows += [listed("k", day, 100 - 10 * day, "shrinks") for day in (1, 2, 6)]
-    forecast = growth_forecast(frame(spark, "object_listings", rows), date(2025, 3, 31)).orderBy("bucket")
+    listings = frame(spark, "object_listings", rows)
+    forecast = growth_forecast(listings, date(2025, 3, 31)).orderBy("bucket")
     flat, once, shrinks = tuples(forecast, "bytes_per_day", "forecast_bytes")
     assert (flat, once, shrinks) == ((0.0, float(large)), (None, None), pytest.approx((-10, -210)))

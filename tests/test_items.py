@@ -51,7 +51,9 @@ def test_random_statements_in_random_batches_replay_exactly(spark, tmp_path, at_
 
 
 def test_a_late_statement_revises_which_conditions_failed(spark, tmp_path):
-    first = frame(spark, "item_writes", [write(2, "u", "UPDATE", email="e"), write(3, "u", "INSERT")])
+    first = frame(
+        spark, "item_writes", [write(2, "u", "UPDATE", email="e"), write(3, "u", "INSERT")]
+    )
     store = ItemStore(spark, str(tmp_path))
     store.apply(first, "first")
     assert tuples(store.failed_statements(), "write_id") == [(2,)]
@@ -66,7 +68,9 @@ def test_a_late_statement_revises_which_conditions_failed(spark, tmp_path):
 
 
 def test_an_export_counts_only_with_its_summary(spark, tmp_path):
-    rows = [write(1, 'u"é', "PUT", credit=Decimal("100.00"), created_at=10), write(2, 'u"é', "DELETE")]
+    rows = [
+        write(1, 'u"é', "PUT", credit=Decimal("100.00"), created_at=10), write(2, 'u"é', "DELETE")
+    ]
     (tmp_path / "data-interrupted").mkdir()
     (tmp_path / "data-interrupted/part-0.txt").write_text("{}\n")
     with pytest.raises(FileNotFoundError):
@@ -80,13 +84,17 @@ def test_an_export_counts_only_with_its_summary(spark, tmp_path):
 
 
 def test_a_restore_goes_to_a_new_table_and_not_too_far_back(spark, tmp_path):
-    writes = frame(spark, "item_writes", [write(0, "a", "PUT"), write(1, "a", "DELETE"), write(2, "b", "PUT")])
+    writes = frame(
+        spark, "item_writes", [write(0, "a", "PUT"), write(1, "a", "DELETE"), write(2, "b", "PUT")]
+    )
     target = Table(spark, str(tmp_path))
     with pytest.raises(ValueError, match="35 days"):
         restore_items(writes, at(), at(1, days=35), target)
 
     differences = restore_items(writes, at(), at(days=35), target)
-    assert dict(tuples(differences, "user_id", "difference")) == {"a": "brought_back", "b": "dropped"}
+    assert dict(tuples(differences, "user_id", "difference")) == {
+        "a": "brought_back", "b": "dropped"
+    }
     assert tuples(target.read(), "user_id") == [("a",)]
     with pytest.raises(FileExistsError):
         restore_items(writes, at(), at(days=1), target)
@@ -95,8 +103,13 @@ def test_a_restore_goes_to_a_new_table_and_not_too_far_back(spark, tmp_path):
 def test_expired_items_leave_the_table_with_a_removal_record(spark, tmp_path):
     second = int(at().timestamp())
     expiries = {"due": second, "soon": second + 1, "never": None, "millis": second * 1000}
-    rows = [write(n, user, "PUT", expires_at=expiry) for n, (user, expiry) in enumerate(expiries.items())]
-    table, removals = Table(spark, str(tmp_path / "table")), Table(spark, str(tmp_path / "removals"))
+    rows = [
+        write(n, user, "PUT", expires_at=expiry)
+        for n, (user, expiry) in enumerate(expiries.items())
+    ]
+    table, removals = Table(spark, str(tmp_path / "table")), Table(
+        spark, str(tmp_path / "removals")
+    )
     expire_items(replay(frame(spark, "item_writes", rows)), at(), table, removals)
     expire_items(table.read(), at(1), table, removals)
 
@@ -107,7 +120,10 @@ def test_expired_items_leave_the_table_with_a_removal_record(spark, tmp_path):
 def test_indexes_are_stored_in_order_with_their_projection(spark, tmp_path):
     rows = [write(n, f"u{n}", "PUT", account_status="s", created_at=-n) for n in range(4)]
     rows.append(write(9, "sparse", "PUT", account_status="s"))
-    indexes = [Index("keys", "account_status", "created_at", include=[]), Index("local", "user_id", "created_at")]
+    indexes = [
+        Index("keys", "account_status", "created_at", include=[]),
+        Index("local", "user_id", "created_at"),
+    ]
     current = replay(frame(spark, "item_writes", rows)).drop("last_write_id")
     keys_only, local = write_indexes(current, indexes, str(tmp_path))
 
@@ -127,7 +143,9 @@ def test_statements_change_many_keys_at_once(spark):
         return sorted(tuples(differences.select("id", "event_name", "new_image.*")))
 
     inserted = (4, "INSERT", "D", None)
-    assert changes(statements.put_rows(table, given, ["id"])) == [(2, "MODIFY", "B", None), inserted]
+    assert changes(statements.put_rows(table, given, ["id"])) == [
+        (2, "MODIFY", "B", None), inserted
+    ]
     assert changes(statements.insert_rows(table, given, ["id"])) == [inserted]
     assert changes(statements.update_rows(table, given, ["id"])) == [(2, "MODIFY", "B", 20)]
     assert changes(statements.delete_keys(table, given, ["id"])) == [(2, "REMOVE", None, None)]

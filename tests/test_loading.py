@@ -41,7 +41,9 @@ def test_files_load_wholly_or_not_at_all(spark, tmp_path):
 
 
 @pytest.mark.parametrize("failing_table", ["files", "tables/t"])
-def test_a_restart_loads_no_file_twice_and_ids_go_on(spark, tmp_path, crash_before_writing, failing_table):
+def test_a_restart_loads_no_file_twice_and_ids_go_on(
+    spark, tmp_path, crash_before_writing, failing_table
+):
     first = records("imports/t/b.csv", "x,y", "1,2", "3,4")
     loader = TableLoader(spark, str(tmp_path))
     with crash_before_writing(failing_table):
@@ -65,7 +67,9 @@ def test_sheets_load_with_their_blank_rows_and_refusals_have_reasons(spark, tmp_
     loader = TableLoader(spark, str(tmp_path))
     for _ in range(2):
         loader.load_sheets(uploads, "S", "sales", ["a", "b"])
-    assert_same_rows(loader.table("sales").read().drop("created_at"), [(1, None, ""), (2, None, "7")])
+    assert_same_rows(
+        loader.table("sales").read().drop("created_at"), [(1, None, ""), (2, None, "7")]
+    )
     assert dict(tuples(loader.files.read(), "object_key", "outcome")) == {key: key for key in books}
 
 
@@ -82,7 +86,9 @@ def test_archive_members_load_each_on_their_own(spark, tmp_path):
     loaded, refused = (Table(spark, str(tmp_path / name)) for name in ("loaded", "refused"))
     rows = load_archived_files(frame(spark, "stored_files", uploads), loaded, refused)
 
-    assert_same_rows(rows.select("record_no", "cell_values"), [(2, ["x\r\ny", ""]), (5, ["lone\rcr", "last"])])
+    assert_same_rows(
+        rows.select("record_no", "cell_values"), [(2, ["x\r\ny", ""]), (5, ["lone\rcr", "last"])]
+    )
     assert dict(tuples(refused.read(), "member_name", "problem")) == {
         "encoding.csv": "bad_encoding",
         "empty.csv": "bad_header",
@@ -95,7 +101,17 @@ def test_a_folder_is_loaded_and_paged_from_the_command_line(spark, tmp_path):
     (tmp_path / "in/letters").mkdir(parents=True)
     (tmp_path / "in/letters/a.csv").write_text("lettera,valore\na,1\nb,2\nc,3\nd,4\n")
     main(["load", str(tmp_path / "in"), str(tmp_path / "db")])
-    main(["--output", str(tmp_path / "page"), "page", str(tmp_path / "db"), "letters", "--limit", "3"])
+    main(
+        [
+            "--output",
+            str(tmp_path / "page"),
+            "page",
+            str(tmp_path / "db"),
+            "letters",
+            "--limit",
+            "3",
+        ]
+    )
     page = tuples(pq.read_table(tmp_path / "page"), "position", "lettera", "total_rows", "has_more")
     assert sorted(page) == [(1, "d", 4, True), (2, "c", 4, True), (3, "b", 4, True)]
 
@@ -123,7 +139,9 @@ def test_shallow_and_deep_pages_join_up(spark, descending):
     order = sorted(range(10_300), key=lambda n: (n % 7, n), reverse=descending)
     for offset in (9_000, 10_000, 11_000):
         page = page_by_offset(table, ["tied", "id"], descending, 5000, offset)
-        assert sorted(tuples(page, "position", "id")) == list(enumerate(order, 1))[offset : offset + 1000]
+        assert sorted(tuples(page, "position", "id")) == list(enumerate(order, 1))[
+            offset : offset + 1000
+        ]
 
 
 def test_a_cursor_continues_after_the_last_key(spark):
@@ -133,7 +151,8 @@ def test_a_cursor_continues_after_the_last_key(spark):
 
 def test_columns_are_normalised_and_made_text(spark):
     row = spark.sql(
-        "SELECT 1 AS `Row No`, timestamp_micros(1500000) AS At, 1.50 AS n, X'41' AS b, DATE '2025-01-02' AS d"
+        "SELECT 1 AS `Row No`, timestamp_micros(1500000) AS At, 1.50 AS n, X'41' AS b,"
+        " DATE '2025-01-02' AS d"
     )
     assert normalize_columns(row).columns[:2] == ["row_no", "at"]
     assert tuples(stringify(row)) == [(1, "1970-01-01 00:00:01", "1.50", "A", "2025-01-02")]

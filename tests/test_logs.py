@@ -1,4 +1,4 @@
-"""Access logs, retention, message templates and lineage. All log lines are made up for the tests."""
+"""Access logs, retention, message templates and lineage. The lines are made up for the tests."""
 
 import json
 import random
@@ -23,14 +23,22 @@ from tests.support import assert_same_rows, at, frame, tuples
 
 def lines(spark, messages, group="/apis/a", first_id=0):
     rows = [
-        {"line_id": n, "log_group": group, "logged_at": at(n), "received_at": at(n), "message": message}
+        {
+            "line_id": n,
+            "log_group": group,
+            "logged_at": at(n),
+            "received_at": at(n),
+            "message": message,
+        }
         for n, message in enumerate(messages, first_id)
     ]
     return frame(spark, "log_lines", rows * 2)
 
 
 def access_line(**changes):
-    return json.dumps({"requestId": "r", "requestTime": "01/Mar/2025:00:30:00 +0100", "status": "200", **changes})
+    return json.dumps(
+        {"requestId": "r", "requestTime": "01/Mar/2025:00:30:00 +0100", "status": "200", **changes}
+    )
 
 
 def test_every_access_line_is_typed_or_quarantined_exactly_once(spark, tmp_path):
@@ -54,16 +62,22 @@ def test_every_access_line_is_typed_or_quarantined_exactly_once(spark, tmp_path)
 
 def test_a_field_matches_as_string_or_number_from_a_given_time_on(spark):
     statuses = ["500", 500, 500.0, "500.0", "5000", [500]]
-    found = lines(spark, [*(access_line(status=s) for s in statuses), access_line(responseLength="500")])
+    found = lines(
+        spark, [*(access_line(status=s) for s in statuses), access_line(responseLength="500")]
+    )
     assert sorted(tuples(requests_where(found, "status", 500), "line_id")) == [(0,), (1,), (2,)]
     assert tuples(requests_where(found, "status", 500, since=at(2)), "line_id") == [(2,)]
 
 
 def test_purging_again_removes_nothing(spark, tmp_path):
-    both = lines(spark, ["é", "kept"], "/functions/f").union(lines(spark, ["kept"], "/traces/t", -9))
+    both = lines(spark, ["é", "kept"], "/functions/f").union(
+        lines(spark, ["kept"], "/traces/t", -9)
+    )
     table, now = Table(spark, str(tmp_path)), at(1, days=7)
     report = purge_log(both, table, now)
-    assert_same_rows(report, [("/functions/f", 7, 1, 1, 2, at(1)), ("/traces/t", 30, 1, 0, 0, at(-9))])
+    assert_same_rows(
+        report, [("/functions/f", 7, 1, 1, 2, at(1)), ("/traces/t", 30, 1, 0, 0, at(-9))]
+    )
     assert tuples(purge_log(table.read(), table, now), "purged_lines") == [(0,), (0,)]
     assert tuples(table.read(), "message") == [("kept",), ("kept",)]
 
@@ -77,7 +91,10 @@ def test_a_queue_is_written_without_expired_and_future_entries(spark, tmp_path):
 
 def test_messages_of_one_kind_share_a_template(spark):
     messages = [
-        *(f"[ERROR] table {name} refused row {n}" for n, name in enumerate(["stock", "sales", "meters"])),
+        *(
+            f"[ERROR] table {name} refused row {n}"
+            for n, name in enumerate(["stock", "sales", "meters"])
+        ),
         "[ERROR] read capacity used up",
         "[ERROR] write capacity used up",
         "0a1b-00-00ff\t[ERROR] object in/a_1.zip is gone\n  in step 1\n  in step 2",
@@ -86,7 +103,8 @@ def test_messages_of_one_kind_share_a_template(spark):
         "[ERROR] host a.example (10.0.0.1) can't find 'my sheet' for 3f2a77b0-11 after 2.5ms",
         "[error] not tagged",
     ]
-    assert dict(tuples(count_templates(lines(spark, messages, "/functions/f")), "template", "error_lines")) == {
+    counts = count_templates(lines(spark, messages, "/functions/f"))
+    assert dict(tuples(counts, "template", "error_lines")) == {
         "[ERROR] table <word> refused row <number>": 3,
         "[ERROR] read capacity used up": 1,
         "[ERROR] write capacity used up": 1,
@@ -97,9 +115,15 @@ def test_messages_of_one_kind_share_a_template(spark):
 
 
 def test_templates_are_few_and_account_for_every_error_line(spark, data_root):
-    logged = tuples(pq.read_table(data_root / "sf0.1/log_lines.parquet"), "line_id", "log_group", "message")
-    errors = {n for n, group, text in logged if group.startswith("/functions/") and "[ERROR]" in text}
-    counts = tuples(error_message_templates(spark, str(data_root / "sf0.1")), "template", "error_lines")
+    logged = tuples(
+        pq.read_table(data_root / "sf0.1/log_lines.parquet"), "line_id", "log_group", "message"
+    )
+    errors = {
+        n for n, group, text in logged if group.startswith("/functions/") and "[ERROR]" in text
+    }
+    counts = tuples(
+        error_message_templates(spark, str(data_root / "sf0.1")), "template", "error_lines"
+    )
     assert sum(count for _, count in counts) == len(errors)
     assert len({template for template, _ in counts}) < len(errors) / 100
 
@@ -120,12 +144,17 @@ def test_lineage_finds_the_fewest_hops_through_chains_merges_and_cycles(spark, a
         while frontier := {child for name in frontier for child in children[name]} - seen:
             seen, hops = seen | frontier, hops + 1
             expected += [(origin, name, hops) for name in frontier]
-    assert_same_rows(descendants(spark.createDataFrame(links, "parent string, child string")), expected)
+    assert_same_rows(
+        descendants(spark.createDataFrame(links, "parent string, child string")), expected
+    )
 
 
 def test_every_distinct_call_is_appended_to_the_operation_log(spark, data_root):
     data_dir = data_root / "sf0.01"
-    calls = {row["call_id"]: row for row in pq.read_table(data_dir / "function_calls.parquet").to_pylist()}
+    calls = {
+        row["call_id"]: row
+        for row in pq.read_table(data_dir / "function_calls.parquet").to_pylist()
+    }
     earlier = len(pq.read_table(data_dir / "operation_log.parquet"))
     entries = tuples(operation_log_append(spark, str(data_dir)))
 
@@ -149,7 +178,9 @@ def is_json_object(text):
 def test_notes_come_back_unchanged_under_distinct_stable_ids(spark, data_root):
     notes = document_collection_insert(spark, str(data_root / "sf0.001"))
     documents = pq.read_table(data_root / "sf0.001/documents.parquet")
-    assert_same_rows(notes.select("doc_id", "testo", "fonte"), documents.select(["doc_id", "text", "source"]))
+    assert_same_rows(
+        notes.select("doc_id", "testo", "fonte"), documents.select(["doc_id", "text", "source"])
+    )
     assert len(set(tuples(notes.dropna(subset="note_id"), "note_id"))) == len(documents)
     assert_same_rows(notes.select("doc_id", "note_id"), notes.select("doc_id", "note_id"))
     assert set(tuples(notes, "tipo", "creato_il")) == {("annotazione", "2025-04-01T00:00:00+00:00")}

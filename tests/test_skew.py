@@ -72,13 +72,17 @@ def test_small_tables_have_no_hot_keys(skewed):
 
 def test_a_hot_group_is_windowed_by_many_tasks(spark, skewed, as_if_large):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        numbered = ordered.scan_in_order(skewed, ["key"], ["time", "id"], {"n": ordered.row_number()})
+        numbered = ordered.scan_in_order(
+            skewed, ["key"], ["time", "id"], {"n": ordered.row_number()}
+        )
         assert largest_task(numbered.where("n > 0")) < ROWS / 10
 
 
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, as_if_large):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        joined = join_lookup(skewed, skewed.groupBy("key").agg(F.max("id").alias("top")), ["key"], "left")
+        joined = join_lookup(
+            skewed, skewed.groupBy("key").agg(F.max("id").alias("top")), ["key"], "left"
+        )
         assert largest_task(joined.where("top IS NULL OR top >= id")) < ROWS / 10
         assert "Broadcast" not in plan_of(joined)
 

@@ -66,7 +66,9 @@ def test_parts_are_folded_as_they_pile_up(spark, tmp_path):
 def test_reading_a_span_of_time_lists_only_the_parts_that_overlap_it(spark, tmp_path):
     table = Table(spark, str(tmp_path), time="at")
     for start in (0, 10, 20):
-        table.append(spark.range(start, start + 10, 1, 1).withColumn("at", F.timestamp_micros("id")))
+        table.append(
+            spark.range(start, start + 10, 1, 1).withColumn("at", F.timestamp_micros("id"))
+        )
     table.append(table.read().where("false"))
     middle = table.read(since=18, until=19)
     assert (ids(middle), len(middle.inputFiles())) == ([18, 19], 1)
@@ -95,9 +97,13 @@ def test_a_ledger_holds_each_key_once(spark, tmp_path):
 
 
 def test_any_key_stays_inside_its_folder_and_comes_back(spark, tmp_path):
-    keys = ["a b/100%.txt", ".hidden/_x", "../up", "/abs", "d//e/", "%%x", "雲/n\0l", "z.gz", "a/b/c/d/e"]
+    keys = [
+        "a b/100%.txt", ".hidden/_x", "../up", "/abs", "d//e/", "%%x", "雲/n\0l", "z.gz", "a/b/c/d/e"
+    ]
     folder = tmp_path / "the store"
-    files = spark.createDataFrame([(key, key.encode()) for key in keys], "key string, content binary")
+    files = spark.createDataFrame(
+        [(key, key.encode()) for key in keys], "key string, content binary"
+    )
     assert write_files(files, str(folder)).dropna().count() == 0
     assert all(path.startswith("the store/") for path in files_under(tmp_path))
     assert files_under(folder)["z.gz"] == b"z.gz"
@@ -120,7 +126,10 @@ def test_keys_that_a_folder_cannot_hold_do_not_stop_the_others(spark, tmp_path):
 def test_long_files_continue_in_pieces_that_a_rewrite_replaces(spark, tmp_path):
     def write(last_record):
         lines = spark.range(1, last_record + 1).selectExpr(
-            "'f.csv' AS key", "array('n') AS header", "id AS record_no", "array(string(id)) AS fields"
+            "'f.csv' AS key",
+            "array('n') AS header",
+            "id AS record_no",
+            "array(string(id)) AS fields",
         )
         write_delimited(lines, str(tmp_path), ";", records_per_piece=3)
         return [content for _, content in sorted(files_under(tmp_path).items())]
@@ -130,7 +139,9 @@ def test_long_files_continue_in_pieces_that_a_rewrite_replaces(spark, tmp_path):
 
 
 def test_records_are_found_across_the_splits_of_a_file(spark, tmp_path, at_any_scale):
-    texts = ["a;b", *(f'{n};"x\r\n""{n}""\n\n;"' if n % 3 else f"{n};é" for n in range(200)), "", "z;"]
+    texts = [
+        "a;b", *(f'{n};"x\r\n""{n}""\n\n;"' if n % 3 else f"{n};é" for n in range(200)), "", "z;"
+    ]
     (tmp_path / "sub dir").mkdir()
     (tmp_path / "sub dir/100%+.csv").write_bytes("\r\n".join(texts).encode())
     # Made up for the test: the second record is not UTF-8.

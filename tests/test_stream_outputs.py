@@ -52,8 +52,12 @@ def test_an_older_workbook_that_arrives_later_does_not_replace_the_result(spark,
 
     header = ["Nome", "Cognome", "Eta"]
     job = WorkbookArrivals(spark, folder)
-    job.drain(feed("stored_files", [book("a.xlsx", 2, [header, ["New", "B", 20]]), book("e.xlsx", 0, [])]))
-    job.drain(feed("stored_files", [book("a.xlsx", 1, [header, ["Old", "B", 20]]), book("b.XLSX", 0, [])]))
+    job.drain(
+        feed("stored_files", [book("a.xlsx", 2, [header, ["New", "B", 20]]), book("e.xlsx", 0, [])])
+    )
+    job.drain(
+        feed("stored_files", [book("a.xlsx", 1, [header, ["Old", "B", 20]]), book("b.XLSX", 0, [])])
+    )
 
     assert files_under(job.destination) == {
         "INPUT/lista/a.csv": b"Nome;Cognome;Eta\nNew;B;20\n",
@@ -70,7 +74,9 @@ def test_announced_archives_are_unpacked_and_the_newer_one_keeps_a_shared_key(sp
         upload("broken.zip", b"PK"),
     ]
     job = ArchiveExtractor(spark, folder, frame(spark, "stored_files", files))
-    job.drain(feed("storage_events", [object_event("files", k) for k in ("broken.zip", "new/a.zip")]))
+    job.drain(
+        feed("storage_events", [object_event("files", k) for k in ("broken.zip", "new/a.zip")])
+    )
     job.drain(feed("storage_events", [object_event("files", "old/a.zip")]))
     assert files_under(job.destination) == {"extracted/a/x": b"new", "extracted/a/y": b"old"}
 
@@ -98,7 +104,9 @@ def test_events_without_bucket_or_key_are_quarantined_once(spark, folder, feed):
     job = EventMetadata(spark, folder)
     for _ in range(2):
         job.drain(feed("storage_events", [*bad, object_event("b", "folder/")]))
-    assert sorted(tuples(job.quarantine.read(), "reason")) == [("missing_bucket",), ("missing_key",)]
+    assert sorted(tuples(job.quarantine.read(), "reason")) == [
+        ("missing_bucket",), ("missing_key",)
+    ]
     assert tuples(job.metadata.read().dropna(), "file_path", "file_name") == [("folder/", "")]
 
 
@@ -125,11 +133,13 @@ def test_a_step_that_fails_as_a_whole_marks_every_row(spark):
 
     assert tuples(run_step(spark.range(1, 2), halve)) == [(1, "2.0", None, "success")]
     failed = tuples(run_step(spark.range(2), halve), "status", "error")
-    assert [(status, "DIVIDE_BY_ZERO" in error) for status, error in failed] == [("error", True)] * 2
+    assert [status for status, error in failed if "DIVIDE_BY_ZERO" in error] == ["error"] * 2
 
 
 def test_messages_reach_each_output_in_its_own_form(spark, tmp_path, folder, feed):
-    payloads = [{"body": "true story"}, {"message": "m", "sender": ""}, {"body": {"sender": "s" * 69}}]
+    payloads = [
+        {"body": "true story"}, {"message": "m", "sender": ""}, {"body": {"sender": "s" * 69}}
+    ]
     calls = [call("send_message", json.dumps(payload)) for payload in payloads]
     job = MessageFanOut(spark, folder)
     for _ in range(2):
@@ -150,14 +160,22 @@ def test_a_broken_output_does_not_block_the_others(spark, tmp_path, folder, feed
     job = MessageFanOut(spark, folder).drain(feed("function_calls", [call("send_message", None)]))
 
     [outcome] = job.outcomes.read().collect()
-    assert (outcome.table_status, outcome.queue_status, outcome.topic_status) == ("SUCCESS", "FAILED", "SUCCESS")
+    assert (outcome.table_status, outcome.queue_status, outcome.topic_status) == (
+        "SUCCESS", "FAILED", "SUCCESS"
+    )
     assert outcome.status_code == 207 and outcome.queue_error
     assert "Queue: FAILED" in job.topic.read().first().body
 
 
 def test_requests_over_ten_minutes_late_are_set_aside(spark, folder, feed):
     requests = [
-        {"request_id": n, "category": "access", "site": "s", "requested_at": at(), "received_at": at(delay)}
+        {
+            "request_id": n,
+            "category": "access",
+            "site": "s",
+            "requested_at": at(),
+            "received_at": at(delay),
+        }
         for n, delay in enumerate([600, 600.000001])
     ]
     job = TrafficMetrics(spark, folder).drain(feed("request_log", requests))
@@ -173,7 +191,11 @@ def test_only_settled_changes_of_state_are_notified_and_only_once(spark, folder,
 
     def after_sample(second, value):
         times = {"measured_at": at(second), "received_at": at(second)}
-        job.drain(feed("metric_points", [{**series, **times, "resource_name": "r", "metric_value": value}]))
+        job.drain(
+            feed(
+                "metric_points", [{**series, **times, "resource_name": "r", "metric_value": value}]
+            )
+        )
         return [
             sorted(tuples(rows, "period_start", "new_state"))
             for rows in (job.transitions(), job.notifications.read())
@@ -192,7 +214,9 @@ def test_only_settled_changes_of_state_are_notified_and_only_once(spark, folder,
 
 def test_watermarked_windows_are_emitted_once_they_are_final(spark, folder, feed):
     def run(*seconds):
-        samples = [{"resource_name": "r", "measured_at": at(s), "metric_value": 1.0} for s in seconds]
+        samples = [
+            {"resource_name": "r", "measured_at": at(s), "metric_value": 1.0} for s in seconds
+        ]
         stream = feed("metric_points", samples)
         windows = windowed_statistics(
             stream, "measured_at", "metric_value", ["resource_name"], "10 minutes", "5 minutes"
@@ -206,20 +230,38 @@ def test_watermarked_windows_are_emitted_once_they_are_final(spark, folder, feed
 def test_files_that_appear_in_a_folder_feed_the_upload_jobs(spark, tmp_path, folder):
     (tmp_path / "in box/a b").mkdir(parents=True)
     (tmp_path / "in box/a b/100%.txt").write_bytes(b"ciao")
-    job = BlobMetadata(spark, folder).drain(stream_new_files(spark, str(tmp_path / "in box"), "uploads"))
-    assert tuples(job.documents.read(), "blob_name", "content_preview") == [("a b/100%.txt", "ciao")]
+    job = BlobMetadata(spark, folder).drain(
+        stream_new_files(spark, str(tmp_path / "in box"), "uploads")
+    )
+    assert tuples(job.documents.read(), "blob_name", "content_preview") == [
+        ("a b/100%.txt", "ciao")
+    ]
 
 
 def test_json_notifications_of_all_three_shapes_become_events(spark, tmp_path):
     common = {"source": "aws.s3", "time": "2025-03-09T05:00:00Z"}
     notifications = [
-        {"id": "1", "detail-type": "Object Created", "detail": {"bucket": {"name": "b"}, "object": {"key": "a.x", "size": 1}}, **common},
+        {
+            "id": "1",
+            "detail-type": "Object Created",
+            "detail": {"bucket": {"name": "b"}, "object": {"key": "a.x", "size": 1}},
+            **common,
+        },
         {"id": "2", "detail": {"requestParameters": {"bucketName": "b", "key": "d/c.x"}}, **common},
-        {"id": "3", "eventType": "Microsoft.Storage.BlobCreated", "data": {"url": "https://blob.example/z"}},
+        {
+            "id": "3",
+            "eventType": "Microsoft.Storage.BlobCreated",
+            "data": {"url": "https://blob.example/z"},
+        },
     ]
-    (tmp_path / "events.json").write_text("\n".join([*map(json.dumps, notifications), '{"id": "cut']))
+    (tmp_path / "events.json").write_text(
+        "\n".join([*map(json.dumps, notifications), '{"id": "cut'])
+    )
     events = parse_notifications(text_lines(spark, str(tmp_path)))
 
     assert tuples(events, "event_time") == [(at(),), (at(),), (None,)]
-    assert_same_rows(workflow_starts(events, "b", "", "?.[xy]"), [("1", "object", "a.x", "a.x"), ("2", "audit", "d/c.x", "c.x")])
+    assert_same_rows(
+        workflow_starts(events, "b", "", "?.[xy]"),
+        [("1", "object", "a.x", "a.x"), ("2", "audit", "d/c.x", "c.x")],
+    )
     assert tuples(blob_log_records(events), "blob_url") == [("https://blob.example/z",)]

@@ -97,7 +97,9 @@ def test_a_quota_runs_out_at_the_first_request_beyond_it(spark, at_any_scale):
 
 @pytest.fixture(scope="module")
 def requests_by_site_and_day(data_root):
-    table = pq.read_table(data_root / "sf0.1/request_log.parquet", filters=[("category", "=", "access")])
+    table = pq.read_table(
+        data_root / "sf0.1/request_log.parquet", filters=[("category", "=", "access")]
+    )
     groups = defaultdict(list)
     for row in {row["request_id"]: row for row in table.to_pylist()}.values():
         groups[row["site"], row["requested_at"].date()].append(row)
@@ -119,8 +121,12 @@ def test_latency_percentiles_are_close_in_rank(spark, data_root, requests_by_sit
 
 def test_distinct_clients_are_within_five_percent(spark, data_root, requests_by_site_and_day):
     def addresses(site, last_day, days):
-        groups = (requests_by_site_and_day.get((site, last_day - timedelta(n)), []) for n in range(days))
-        return [row["client_ip"] for group in groups for row in group if row["client_ip"] is not None]
+        groups = (
+            requests_by_site_and_day.get((site, last_day - timedelta(n)), []) for n in range(days)
+        )
+        return [
+            row["client_ip"] for group in groups for row in group if row["client_ip"] is not None
+        ]
 
     rows = tuples(distinct_clients(spark, str(data_root / "sf0.1")))
     assert len(rows) == len(requests_by_site_and_day)
@@ -145,7 +151,9 @@ def test_the_firewall_model_needs_no_particular_training_rows(spark, tmp_path, a
     def decisions(rows):
         return firewall.firewall_decisions(frame(spark, "request_log", rows))
 
-    known = [request(n, n, category="firewall", uri="/a", waf_action=a) for n, a in enumerate(actions)]
+    known = [
+        request(n, n, category="firewall", uri="/a", waf_action=a) for n, a in enumerate(actions)
+    ]
     model_path = str(tmp_path / "model")
     firewall.train(decisions(known), model_path)
     [row] = firewall.score(decisions([request(9, 9, category="firewall")]), model_path).collect()
