@@ -120,7 +120,7 @@ def rewritten_path(name: Column) -> Column:
         return F.when(segment == "..", without_last).otherwise(F.concat(kept, F.array(segment)))
 
     segments = F.aggregate(_named_segments(name), F.array().cast("array<string>"), step)
-    path = F.ltrim(F.replace(F.array_join(segments, "/"), F.lit("..")), F.lit("/"))
+    path = F.regexp_replace(F.replace(F.array_join(segments, "/"), F.lit("..")), "^/+", "")
     return F.when(~path.isin("", "."), path)
 
 

@@ -105,7 +105,8 @@ class TableLoader:
         load = f"load-{uuid.uuid4().hex}"
         journalled = self.journal.append(rows.withColumn("created_at", F.current_timestamp()), load)
         self.files.append(verdicts, load)
-        return self._publish(load).onto(journalled, ["target_table"]).select(
+        definitions = self._publish(load)
+        return definitions.onto(journalled, ["target_table"]).select(
             "target_table", "id", "object_key", "record_no", "column_names", "cell_values"
         )
 
@@ -114,12 +115,8 @@ class TableLoader:
         if not declared and not self.files.exists():
             return None
         schema = "target_table string, table_columns array<string>, rows_inserted bigint"
-        rows = [
-            F.struct(F.lit(name), F.lit(list(names)), F.lit(None))
-            for name, names in declared.items()
-        ]
-        literal = F.array(*rows).cast(f"array<struct<{schema}>>")
-        tables = self.spark.range(1, numPartitions=1).select(F.inline(literal))
+        rows = [(name, list(columns), None) for name, columns in declared.items()]
+        tables = self.spark.createDataFrame(rows, schema)
         if self.files.exists():
             tables = tables.union(self.files.read().select(*tables.columns).dropna())
         return tables.groupBy("target_table").agg(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from opslake.execution import checkpoint_with
 from opslake.operators.skew import constant, key_hash, sample_hot_keys
@@ -16,7 +16,7 @@ from opslake.operators.skew import constant, key_hash, sample_hot_keys
 MAX_BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 _MAX_HASHED_PARTITION_BYTES = 32 << 20
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 class Lookup:
@@ -49,10 +49,8 @@ class Lookup:
         if not hot:
             return facts.join(self.rows.hint(self._strategy), keys, how)
         salts = _salt_count(keys, hot)
-        # The salt comes from the row, so a retried task sends it where the first attempt did.
-        salt = F.when(salts > 1, F.pmod(F.hash(*_hashable_columns(facts)), salts)).otherwise(0)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = facts.withColumn("_salt", salt)
+        salted = facts.withColumn("_salt", F.pmod(_scatter(facts), salts))
         return salted.join(copies.hint(self._strategy), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -77,7 +75,7 @@ def _row_bytes(rows: DataFrame) -> Column:
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema
-        if isinstance(field.dataType, _VARIABLE_WIDTH)
+        if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
     return sum(lengths, F.lit(16 + 8 * len(rows.columns)).cast("long"))
 
@@ -91,5 +89,7 @@ def _salt_count(keys: Sequence[str], hot: dict[int, list]) -> Column:
     return F.when(key_hash(keys).isin(list(hot)), counts[key_hash(keys)]).otherwise(1)
 
 
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs even among copies of a row, and is the same when a task is retried."""
+    cheap = [field.name for field in rows.schema if isinstance(field.dataType, _FIXED_WIDTH)]
+    return F.hash(F.spark_partition_id(), *cheap)

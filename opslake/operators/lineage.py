@@ -56,16 +56,20 @@ def descendants(links: DataFrame) -> DataFrame:
 
 
 def _shortcuts(links: DataFrame) -> DataFrame:
-    """Each link stretched back to ``start`` at the nearest origin or junction, ``hops`` away."""
+    """Each link stretched back to ``start`` at the nearest origin or junction, ``hops`` away.
+
+    A path is *open* while its start has a single source. It then swallows the one path that ends at
+    its start, which doubles its length.
+    """
     links = checkpoint(links)
     tasks = max(links.rdd.getNumPartitions(), 1)
     sources = Lookup(links.groupBy("child").agg((F.count("*") > 1).alias("is_junction")))
     kind = F.when(F.col("is_junction").isNull(), "origin").when(F.col("is_junction"), "junction")
-    by_start = links.select(F.col("parent").alias("child"), F.col("child").alias("end"))
-    paths = sources.onto(by_start, ["child"], "left").select(
-        F.col("child").alias("start"),
+    by_parent = links.select(F.col("parent").alias("child"), F.struct("*").alias("link"))
+    paths = sources.onto(by_parent, ["child"], "left").select(
+        F.col("link.parent").alias("start"),
         kind.alias("start_kind"),
-        F.col("end").alias("child"),
+        "link.child",
         F.lit(1).alias("hops"),
     )
     is_open = F.col("start_kind").isNull()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.execution import checkpoint, together
+from opslake.functions.payloads import json_of
 from opslake.functions.times import instant, period_start, plus_seconds
 from opslake.operators.alarms import (
     ALARM,
@@ -18,11 +19,13 @@ from opslake.operators.alarms import (
 from opslake.operators.joins import Lookup
 from opslake.operators.logs import has_error_tag
 from opslake.operators.metrics import samples_of, sliding_totals, valued
+from opslake.operators.shaping import route
 from opslake.sinks.keyed import KeyedTable, TotalsTable, UpsertTable
 from opslake.sinks.tables import Ledger, Table
 from opslake.streaming.job import StreamJob
 
 _PERIOD = [*ALARM, "period_start"]
+_CHANGE = [*_PERIOD, "new_state"]
 
 
 class ErrorCounter(StreamJob):
@@ -94,7 +97,8 @@ class AlarmWatcher(StreamJob):
         super().__init__(spark, folder)
         self.max_delay_seconds = max_delay_seconds
         self.states = UpsertTable(spark, f"{folder}/states", ALARM)
-        self.notifications = Table(spark, f"{folder}/notifications")
+        self.notifications = Ledger(spark, f"{folder}/notifications", "change_id", "period_start")
+        self._unsettled = Table(spark, f"{folder}/unsettled")
         self._catalogue = alarm_catalogue(rules)
         self._tallies = TotalsTable(spark, f"{folder}/tallies", _PERIOD, TALLIES, "period_start")
         self._transitions = UpsertTable(spark, f"{folder}/transitions", _PERIOD, "period_start")
@@ -115,15 +119,14 @@ class AlarmWatcher(StreamJob):
         else:
             evaluated = checkpoint(evaluate_periods(tallies, self._catalogue))
             changes = state_changes(evaluated)
-        self._transitions.merge(changes, batch)
+        changes = self._transitions.merge(changes, batch)
 
         last = F.max(F.struct("period_start", "alarm_state")).alias("last")
         states = evaluated.groupBy(*ALARM).agg(last).select(*ALARM, "last.*")
-        settled_at = plus_seconds("period_start", F.col("period_seconds") + self.max_delay_seconds)
         together(
             self.spark,
             lambda: self.states.merge(states, batch),
-            lambda: self._notify(settled_at <= instant(clock), batch),
+            lambda: self._notify_settled(changes, clock, batch),
         )
 
     def transitions(self) -> DataFrame:
@@ -132,7 +135,7 @@ class AlarmWatcher(StreamJob):
 
     def flush(self) -> None:
         """Notify of the transitions that are not settled yet, because no more samples will come."""
-        self._notify(F.lit(True))
+        self._notify(self._unsettled.read())
 
     def _reevaluate(self, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The affected periods evaluated anew, and their transitions, null where withdrawn."""
@@ -160,9 +163,17 @@ class AlarmWatcher(StreamJob):
         revised = touched.onto(state_changes(evaluated).join(earlier, _PERIOD, "full"), ALARM)
         return evaluated, revised.where(start >= since).select(*_PERIOD, "new_state")
 
-    def _notify(self, is_due: Column, batch: str = "") -> None:
-        columns = [*_PERIOD, "new_state"]
-        due = self._catalogue.onto(self.transitions(), ["rule_name"]).where(is_due).select(*columns)
-        if self.notifications.exists():
-            due = due.join(self.notifications.read(), columns, "left_anti")
-        self.notifications.append(due.withColumn("notified_at", F.current_timestamp()), batch)
+    def _notify_settled(self, changes: DataFrame, clock: int | None, batch: str) -> None:
+        """Notify of the new and the waiting changes that ``clock`` settles; the others wait on."""
+        if self._unsettled.exists():
+            unrevised = self._unsettled.read().join(changes, _PERIOD, "left_anti")
+            changes = changes.unionByName(unrevised)
+        settled_at = plus_seconds("period_start", F.col("period_seconds") + self.max_delay_seconds)
+        ruled = self._catalogue.onto(changes.dropna(), ["rule_name"])
+        settled, unsettled = route(ruled, settled_at <= instant(clock))
+        self._notify(settled, batch)
+        self._unsettled.replace(unsettled.select(*_CHANGE), batch)
+
+    def _notify(self, changes: DataFrame, batch: str = "") -> None:
+        change_id = F.md5(json_of(*_CHANGE)).alias("change_id")
+        self.notifications.append_unseen(changes.select(*_CHANGE, change_id), batch)

@@ -87,6 +87,12 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, as_if_large):
         assert "Broadcast" not in plan_of(joined)
 
 
+def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
+    copies = spark.range(ROWS, numPartitions=40).select((F.col("id") < 0).alias("key"))
+    joined = join_lookup(copies, copies.groupBy("key").count(), ["key"])
+    assert largest_task(joined) < ROWS / 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_joins_equal_plain_joins(spark, skewed, how, as_if_large):
     lookup = spark.sql("VALUES ('hot', 1), ('hot', 2), ('k5', 3), (NULL, 4) AS t(key, label)")

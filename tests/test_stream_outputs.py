@@ -209,7 +209,7 @@ def test_only_settled_changes_of_state_are_notified_and_only_once(spark, folder,
     assert tuples(job.states.read()) == [("busy", "r", at(3600), "ALARM")]
     for _ in range(2):
         job.flush()
-    assert_same_rows(job.notifications.read().drop("notified_at"), job.transitions())
+    assert_same_rows(job.notifications.read().drop("change_id"), job.transitions())
 
 
 def test_watermarked_windows_are_emitted_once_they_are_final(spark, folder, feed):
