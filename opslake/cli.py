@@ -16,6 +16,7 @@ from opslake.plans import all_queries
 from opslake.session import build_session
 from opslake.sinks.operation_log import OperationLog
 from opslake.sources.tables import read_table
+from opslake.streaming.standard import STREAM_JOBS, start_job
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {query.__doc__}")
         return
     result = command(build_session(master), **options)
+    if result is None:
+        return
     if output:
         result.write.parquet(output)
     else:
@@ -38,6 +41,11 @@ def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return all_queries()[name](spark, data_dir)
 
 
+def _stream(spark: SparkSession, **job: str | int) -> None:
+    """Run a stream job from where it last stopped, until it has caught up or at an interval."""
+    start_job(spark, **job).awaitTermination()
+
+
 def _load(spark: SparkSession, source: str, database: str) -> DataFrame:
     """Load a folder of comma-separated files into tables."""
     return TableLoader(spark, database).load_folder(source)
@@ -50,7 +58,7 @@ def _page(spark: SparkSession, database: str, **request: str | int) -> DataFrame
 
 
 def _scan(
-    spark: SparkSession, folder: str, inventory: str, bucket: str, scan_date: str
+    spark: SparkSession, folder: str, inventory: str, scan_date: str, bucket: str = "files"
 ) -> DataFrame:
     """List a folder tree and merge it into an inventory as the scan of a date."""
     stored = _open_inventory(spark, inventory)
@@ -70,44 +78,34 @@ def _open_inventory(spark: SparkSession, folder: str) -> Inventory:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="opslake", description="File operations and event analytics."
-    )
+    parser = argparse.ArgumentParser("opslake", description="File operations and event analytics.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     parser.add_argument("--output", help="a new folder for the result, as Parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
+    names = {_query: all_queries(), _stream: STREAM_JOBS}
 
-    def add(name: str, command: Callable, *required: str, **defaults: str | int):
-        subparser = commands.add_parser(name, help=command.__doc__.replace("`", ""))
+    def add(word: str, command: Callable, *required: str, **optional: type) -> None:
+        subparser = commands.add_parser(
+            word, help=command.__doc__.replace("`", ""), argument_default=argparse.SUPPRESS
+        )
         subparser.set_defaults(command=command)
-        for argument in required:
-            subparser.add_argument(argument)
-        for option, default in defaults.items():
+        if command in names:
             subparser.add_argument(
-                f"--{option.replace('_', '-')}", default=default, type=type(default)
+                "name", choices=names[command], metavar="name", help="%(choices)s"
             )
-        return subparser
+        for argument in required:
+            subparser.add_argument(argument)
+        for option, option_type in optional.items():
+            subparser.add_argument(f"--{option.replace('_', '-')}", type=option_type)
 
-    commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
-    query = add("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir")
+    add("query", _query, "data_dir")
+    add("stream", _stream, "data_dir", "folder", interval=str, max_files=int)
     add("people-lists", people.filter_list_folder, "source", "destination")
-    add(
-        "people-workbooks", people.filter_workbook_folder, "source", "destination", pattern="*.xlsx"
-    )
+    add("people-workbooks", people.filter_workbook_folder, "source", "destination", pattern=str)
     add("extract", archives.extract_folder, "source", "destination")
     add("load", _load, "source", "database")
-    add(
-        "page",
-        _page,
-        "database",
-        "table_name",
-        order_by="id",
-        order_dir="DESC",
-        limit=100,
-        offset=0,
-    )
-    add("scan", _scan, "folder", "inventory", "scan_date", bucket="files")
+    add("page", _page, "database", "table_name", order_by=str, order_dir=str, limit=int, offset=int)
+    add("scan", _scan, "folder", "inventory", "scan_date", bucket=str)
     add("apply-scan", _apply_scan, "data_dir", "inventory", "scan_date")
     return parser

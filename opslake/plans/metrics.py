@@ -11,7 +11,8 @@ from opslake.operators.metrics import SERIES, period_statistics, valued
 from opslake.plans.common import new_table
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
-from opslake.streaming.alarms import AlarmWatcher, SlidingAlerts
+from opslake.streaming.alarms import AlarmWatcher
+from opslake.streaming.standard import request_alerts
 from opslake.streaming.windows import windowed_statistics, write_closed_windows
 
 
@@ -58,8 +59,7 @@ def alarm_episode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_request_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document stores' requests per sliding quarter of an hour, alerting above ten thousand."""
-    folder = new_folder(spark, "request-alerts")
-    job = SlidingAlerts(spark, folder, "document_store", "MongoRequestsCount", threshold=10_000)
+    job = request_alerts(spark, new_folder(spark, "request-alerts"))
     job.drain(stream_table(spark, data_dir, "metric_points"))
     return job.windows.read().withColumnRenamed("total", "total_requests")
 

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Streams repeat the same plans in every batch; these two keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Streams also checkpoint in every batch; Spark then removes the checkpoints no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
