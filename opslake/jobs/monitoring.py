@@ -25,7 +25,7 @@ def score_firewall(request_log: DataFrame, cutoff: datetime, folder: str) -> Dat
     The model is stored at ``model`` in the new ``folder``, and scoring uses that stored copy. The
     table ``quality`` beside it compares its log loss with that of a constant guess.
     """
-    decisions, time = firewall.firewall_decisions(request_log), F.col("requested_at")
+    decisions, time = firewall.firewall_rows(request_log).distinct(), F.col("requested_at")
     share_blocked = firewall.train(decisions.where(time < F.lit(cutoff)), f"{folder}/model")
     scored = firewall.score(decisions.where(time >= F.lit(cutoff)), f"{folder}/model")
     quality = Table(request_log.sparkSession, f"{folder}/quality")

@@ -18,11 +18,11 @@ _PRIOR_PRECISION = 3.0
 _MIN_PROBABILITY = 1e-6
 
 
-def firewall_decisions(request_log: DataFrame) -> DataFrame:
-    """The distinct firewall rows with their features, and ``blocked`` where the action is known."""
+def firewall_rows(request_log: DataFrame) -> DataFrame:
+    """The firewall's rows with their features, and ``blocked`` where it is known; repeats stay."""
     blocked = (F.col("waf_action") == "Block").alias("blocked")
     rows = request_log.where(F.col("category") == "firewall")
-    return rows.select("request_id", "requested_at", blocked, *FEATURES).distinct()
+    return rows.select("request_id", "requested_at", blocked, *FEATURES)
 
 
 def train(decisions: DataFrame, model_path: str) -> float:

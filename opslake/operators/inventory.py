@@ -11,20 +11,25 @@ from opslake.functions.conditions import any_of, first_that_holds
 from opslake.functions.paths import depth, enclosing_folders, parent_folder
 from opslake.functions.text import bare_etag, is_filled
 from opslake.functions.times import iso_text
-from opslake.operators.joins import join_lookup
+from opslake.operators.joins import Lookup, join_lookup
 from opslake.operators.keys import top_by_key
 
 MAX_RECENT_DAYS, MAX_RECENT_FILES = 365, 1000
 
 
-def latest_scans(listings: DataFrame) -> DataFrame:
+def latest_scans(listings: DataFrame) -> Lookup:
     """Each ``bucket`` with its latest ``scan_date``."""
-    return listings.groupBy("bucket").agg(F.max("scan_date").alias("scan_date"))
+    latest = listings.groupBy("bucket").agg(F.max("scan_date").alias("scan_date"))
+    return Lookup(latest, oldest_day=F.min(F.unix_date("scan_date")))
 
 
-def in_latest_scan(listings: DataFrame) -> DataFrame:
+def in_latest_scan(listings: DataFrame, scans: Lookup | None = None) -> DataFrame:
     """The rows of each bucket's latest scan, repeats included."""
-    return join_lookup(listings, latest_scans(listings), ["bucket", "scan_date"], "left_semi")
+    scans = scans or latest_scans(listings)
+    # The literal bound reaches the scan, so the files of older dates are not read at all.
+    oldest = F.date_from_unix_date(F.lit(scans.figures["oldest_day"]).cast("int"))
+    recent = listings.where(F.col("scan_date") >= oldest)
+    return scans.onto(recent, ["bucket", "scan_date"], "left_semi")
 
 
 def current_objects(listings: DataFrame, *columns: Column | str) -> DataFrame:

@@ -28,6 +28,18 @@ def top_by_key(
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def distinct_contenders(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """Distinct rows that include the first ``limit`` distinct ones of each key, for ``top_by_key``.
+
+    Only each task's own leading rows are shuffled, where ``distinct`` alone would shuffle them all.
+    """
+    in_task = F.dense_rank().over(Window.partitionBy("_task", *keys).orderBy(*order))
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_rank", in_task)
+    return ranked.where(F.col("_rank") <= limit).select(*rows.columns).distinct()
+
+
 def top_list_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from opslake.functions.paths import enclosing_folders
 from opslake.operators.calls import MAX_SEARCH_LIMIT
 from opslake.operators.inventory import in_latest_scan
 from opslake.operators.joins import Lookup, join_lookup, matching
-from opslake.operators.keys import top_list_by_key
+from opslake.operators.keys import distinct_contenders, top_list_by_key
 
 MAX_LISTED_KEYS = 100
 
@@ -29,7 +29,8 @@ def first_objects(
     """For each request (``bucket``, ``prefix``), the first current objects under it by key."""
     storage_class = F.coalesce("storage_class", F.lit("STANDARD")).alias("storage_class")
     objects = _under_prefixes(requests, listings, storage_class)
-    answers = top_list_by_key(objects, ["bucket", "prefix"], ["object_key"], max_keys)
+    first_keys = ["bucket", "prefix"], ["object_key"], max_keys
+    answers = top_list_by_key(distinct_contenders(objects, *first_keys), *first_keys)
     return join_lookup(requests, answers, ["bucket", "prefix"]).select(
         *requests.columns, F.inline("entries"), F.size("entries").alias("object_count")
     )
@@ -38,7 +39,7 @@ def first_objects(
 def all_blobs(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Every current blob under each requested ``bucket`` and ``prefix``, with their count."""
     blob_type = F.coalesce("blob_type", F.lit("BlockBlob")).alias("blob_type")
-    blobs = checkpoint(_under_prefixes(requests, listings, "content_type", blob_type))
+    blobs = checkpoint(_under_prefixes(requests, listings, "content_type", blob_type).distinct())
     counts = blobs.groupBy("bucket", "prefix").agg(F.count("*").alias("blob_count"))
     counted = join_lookup(blobs, counts, ["bucket", "prefix"])
     return counted.withColumnRenamed("object_key", "blob_name")
@@ -77,7 +78,7 @@ def _under_prefixes(requests: DataFrame, listings: DataFrame, *columns: Column |
     placed = in_latest_scan(listings).select(
         "bucket", prefix, "object_key", "size_bytes", "last_modified", *columns
     )
-    return matching(placed, requests, ["bucket", "prefix"]).distinct()
+    return matching(placed, requests, ["bucket", "prefix"])
 
 
 def _sharing_an_anchor(keyed: DataFrame, names: DataFrame) -> DataFrame:

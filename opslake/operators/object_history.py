@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions.conditions import first_that_holds
 from opslake.functions.times import DAY_SECONDS, plus_seconds
-from opslake.operators.inventory import latest_scans
-from opslake.operators.joins import Lookup
+from opslake.operators.inventory import in_latest_scan, latest_scans
 from opslake.operators.keys import latest_by_key
 from opslake.operators.ordered import next_known, running_sum, scan_in_order
 
@@ -68,15 +67,14 @@ def soft_deleted(changes: DataFrame, now: datetime, keep_days: int = 7) -> DataF
 
 def reconcile(changes: DataFrame, listings: DataFrame, scan_hour: int = 2) -> DataFrame:
     """Compare each object's last event before its bucket's latest scan with what that scan saw."""
-    scans = Lookup(latest_scans(listings))
+    scans = latest_scans(listings)
     scan_second = F.unix_date("scan_date").cast("long") * DAY_SECONDS + scan_hour * 3600
     before_scan = F.col("event_time") <= F.timestamp_seconds(scan_second)
     told = latest_by_key(
         scans.onto(changes, ["bucket"]).where(before_scan), OBJECT_KEYS, EVENT_ORDER
     )
-    sizes = listings.select(*OBJECT_KEYS, "scan_date", F.col("size_bytes").alias("listed_size"))
-    listed = scans.onto(sizes, ["bucket", "scan_date"], "left_semi").groupBy(*OBJECT_KEYS)
-    seen = listed.agg(F.max("listed_size").alias("listed_size"))
+    listed = in_latest_scan(listings, scans).groupBy(*OBJECT_KEYS)
+    seen = listed.agg(F.max("size_bytes").alias("listed_size"))
     is_created, is_listed = F.col("is_creation"), F.col("listed_size").isNotNull()
     finding = first_that_holds(
         {

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions.conditions import all_of, first_that_holds
 from opslake.operators.joins import join_lookup
+from opslake.operators.keys import distinct_contenders
 
 
 def select_where(table: DataFrame, **equals: object) -> DataFrame:
@@ -20,8 +21,9 @@ def select_where(table: DataFrame, **equals: object) -> DataFrame:
 
 
 def newest(table: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
-    """The ``limit`` rows with the greatest ``order``, greatest first."""
-    return table.orderBy(*map(F.desc, order)).limit(limit)
+    """The ``limit`` distinct rows with the greatest ``order``, greatest first."""
+    descending = [F.desc(name) for name in order]
+    return distinct_contenders(table, [], descending, limit).orderBy(*descending).limit(limit)
 
 
 def delete_keys(table: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -43,8 +43,9 @@ def run_step(rows: DataFrame, step: Step | None) -> DataFrame:
     processed = untouched = rows.withColumns({"result": blank, "error": blank})
     if step is not None:
         try:
-            returned = untouched.limit(0).unionByName(step(rows), allowMissingColumns=True)
-            processed = checkpoint(returned.select(*untouched.columns))
+            returned = step(rows)
+            lacking = {name: blank for name in ("result", "error") if name not in returned.columns}
+            processed = checkpoint(returned.withColumns(lacking).select(*untouched.columns))
         except Exception as error:
             processed = untouched.withColumn("error", F.lit(describe(error)))
     return processed.withColumn("status", F.when(F.isnull("error"), "success").otherwise("error"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opslake.functions.times import utc
 from opslake.jobs.monitoring import score_firewall
 from opslake.operators import edge, limits, traffic
-from opslake.operators.firewall import firewall_decisions
+from opslake.operators.firewall import firewall_rows
 from opslake.operators.statements import newest
 from opslake.plans.common import NOW
 from opslake.sources.tables import read_table, stream_table
@@ -39,8 +39,7 @@ def recent_request_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_firewall_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty latest decisions of the firewall, newest first."""
-    decisions = firewall_decisions(_requests(spark, data_dir))
-    return newest(decisions, limits.REQUEST_ORDER, limit=20)
+    return newest(firewall_rows(_requests(spark, data_dir)), limits.REQUEST_ORDER, limit=20)
 
 
 def firewall_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from opslake.operators import ordered
 from opslake.operators.joins import Lookup, join_lookup
-from opslake.operators.keys import latest_by_key, top_by_key
+from opslake.operators.keys import distinct_contenders, latest_by_key, top_by_key
 from opslake.operators.skew import sample_hot_keys
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -109,3 +109,11 @@ def test_a_lookup_is_measured_in_bytes_not_rows(spark):
 def test_rows_are_picked_before_the_shuffle(skewed):
     assert "row_number(), 1000, Partial" in plan_of(top_by_key(skewed, ["key"], ["id"], 1000))
     assert "partial_max_by" in plan_of(latest_by_key(skewed, ["key"], ["id"]))
+
+
+def test_copies_do_not_crowd_out_the_other_leading_rows(spark):
+    thrice = spark.range(900, numPartitions=4).selectExpr("id div 3 AS n", "id div 3 % 2 AS key")
+    contenders = distinct_contenders(thrice, ["key"], ["n"], 2)
+    assert "dense_rank(n" in plan_of(contenders) and ", 2, Partial" in plan_of(contenders)
+    leading = top_by_key(contenders, ["key"], ["n"], 2)
+    assert_same_rows(leading, [(0, 0, 1), (2, 0, 2), (1, 1, 1), (3, 1, 2)])

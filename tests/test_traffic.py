@@ -12,6 +12,7 @@ import pytest
 from opslake.functions.times import utc
 from opslake.jobs.monitoring import score_firewall
 from opslake.operators import firewall
+from opslake.operators.edge import judge_clients
 from opslake.operators.limits import over_rate_limit, quota_usage
 from opslake.operators.throttle import TokenBucket, throttle
 from opslake.plans.traffic import distinct_clients, latency_percentiles
@@ -95,6 +96,12 @@ def test_a_quota_runs_out_at_the_first_request_beyond_it(spark, at_any_scale):
     ]
 
 
+def test_countries_may_be_a_deny_list(spark):
+    rows = [request(n, n, "10.0.0.1", country=code) for n, code in enumerate(["it", "FR", None])]
+    clients = judge_clients(frame(spark, "request_log", rows), ["10.0.0.0/8"], ["IT"], True)
+    assert dict(tuples(clients, "country", "allowed")) == {"IT": False, "FR": True, "": True}
+
+
 @pytest.fixture(scope="module")
 def requests_by_site_and_day(data_root):
     table = pq.read_table(
@@ -149,7 +156,7 @@ def test_the_stored_firewall_model_beats_a_constant_guess_on_later_days(spark, d
 @pytest.mark.parametrize("actions", [[], ["Block"] * 3], ids=["no decisions", "one label"])
 def test_the_firewall_model_needs_no_particular_training_rows(spark, tmp_path, actions):
     def decisions(rows):
-        return firewall.firewall_decisions(frame(spark, "request_log", rows))
+        return firewall.firewall_rows(frame(spark, "request_log", rows))
 
     known = [
         request(n, n, category="firewall", uri="/a", waf_action=a) for n, a in enumerate(actions)
