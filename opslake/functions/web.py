@@ -8,7 +8,7 @@ from ipaddress import IPv4Network
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opslake.functions.conditions import first_that_holds
+from opslake.functions.conditions import any_of, first_that_holds
 from opslake.functions.text import full_match
 
 _OCTET = r"(25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -34,7 +34,8 @@ def narrowest_network(number: Column, networks: Sequence[str]) -> Column:
 
 def status_in_class(status: Column, *classes: int) -> Column:
     """True for a three-digit status whose first digit is one of ``classes``."""
-    return full_match(status, rf"[{''.join(map(str, classes))}]\d\d")
+    starts_right = any_of(status.startswith(str(digit)) for digit in classes)
+    return starts_right & full_match(status, r"\d{3}")
 
 
 def origin_path(path: Column) -> Column:
