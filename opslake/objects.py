@@ -57,10 +57,14 @@ class ObjectFolder:
             return "unwritable_key"
         return None
 
+    def open(self, key: str) -> BinaryIO:
+        """A stream of an object's content."""
+        return self._location[0].open_input_stream(self._path(key), compression=None)
+
     def get(self, key: str) -> bytes | None:
         """The content of an object, or None if it cannot be read."""
         try:
-            with self._location[0].open_input_stream(self._path(key), compression=None) as stream:
+            with self.open(key) as stream:
                 return stream.read()
         except OSError:
             return None

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from opslake.execution import checkpoint_with
+from opslake.functions.names import column_named, unused_name
 from opslake.operators.skew import constant, key_hash, sample_hot_keys
 
 MAX_BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -48,10 +49,10 @@ class Lookup:
         hot = sample_hot_keys(facts, keys)
         if not hot:
             return facts.join(self.rows.hint(self._strategy), keys, how)
-        salts = _salt_count(keys, hot)
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = facts.withColumn("_salt", F.pmod(_scatter(facts), salts))
-        return salted.join(copies.hint(self._strategy), [*keys, "_salt"], how).drop("_salt")
+        salt, salts = unused_name(facts, "_salt"), _salt_count(keys, hot)
+        copies = self.rows.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = facts.withColumn(salt, F.pmod(_scatter(facts), salts))
+        return salted.join(copies.hint(self._strategy), [*keys, salt], how).drop(salt)
 
 
 def join_lookup(
@@ -92,4 +93,4 @@ def _salt_count(keys: Sequence[str], hot: dict[int, list]) -> Column:
 def _scatter(rows: DataFrame) -> Column:
     """A number that differs even among copies of a row, and is the same when a task is retried."""
     cheap = [field.name for field in rows.schema if isinstance(field.dataType, _FIXED_WIDTH)]
-    return F.hash(F.spark_partition_id(), *cheap)
+    return F.hash(F.spark_partition_id(), *map(column_named, cheap))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this limit Spark ranks within each task before the shuffle (windowGroupLimitThreshold).
-MAX_TOP_ROWS = 1000
+# Up to this limit Spark itself ranks within each task before the shuffle.
+_EARLY_RANKING_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,8 +22,8 @@ def top_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, with their ``position`` from 1."""
-    if limit > MAX_TOP_ROWS:
-        raise ValueError(f"limit may be at most {MAX_TOP_ROWS}, not {limit}")
+    if limit >= int(rows.sparkSession.conf.get(_EARLY_RANKING_SETTING)):
+        rows = _leading_in_tasks(rows, keys, order, F.row_number(), limit)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
@@ -35,9 +35,7 @@ def distinct_contenders(
 
     Only each task's own leading rows are shuffled, where ``distinct`` alone would shuffle them all.
     """
-    in_task = F.dense_rank().over(Window.partitionBy("_task", *keys).orderBy(*order))
-    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_rank", in_task)
-    return ranked.where(F.col("_rank") <= limit).select(*rows.columns).distinct()
+    return _leading_in_tasks(rows, keys, order, F.dense_rank(), limit).distinct()
 
 
 def top_list_by_key(
@@ -47,3 +45,11 @@ def top_list_by_key(
     entry = F.struct("position", *(name for name in rows.columns if name not in keys))
     entries = F.sort_array(F.collect_list(entry)).alias("entries")
     return top_by_key(rows, keys, order, limit).groupBy(*keys).agg(entries)
+
+
+def _leading_in_tasks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: Column, limit: int
+) -> DataFrame:
+    in_task = rank.over(Window.partitionBy("_task", *keys).orderBy(*order))
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_rank", in_task)
+    return ranked.where(F.col("_rank") <= limit).select(*rows.columns)
