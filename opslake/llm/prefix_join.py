@@ -5,7 +5,8 @@ Sets with the same size and prefix pass and fail the filters together, so they a
 group. Pairs of groups are filtered, and only then expanded to their members and verified.
 
 Only the classes are wanted, so sets already in one class are never compared. A crowd of near
-copies is first tied together through pivots, which takes a linear number of comparisons.
+copies is first tied together through pivots, which takes a linear number of comparisons. From then
+on, a group whose members lie in several classes counts as one group per class.
 """
 
 from __future__ import annotations
@@ -55,23 +56,25 @@ def similarity_classes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """
     prefixes = stored(_prefixes(sets, jaccard))
     members = prefixes.select("node", "group", F.col("node").alias("root"))
-    before = None
+    before = 0
     for attempt in itertools.count():
         groups = stored(_groups(members, prefixes))
         tokens = stored(_contested_tokens(groups, attempt))
-        postings, comparisons = tokens.agg(
-            F.sum("postings"), F.sum(F.col("postings").cast("double") * F.col("strays"))
-        ).first()
-        if not postings:
+        totals = F.sum("postings"), F.sum(F.col("postings").cast("double") * F.col("strays"))
+        count, comparisons = (total or 0 for total in tokens.agg(*totals).first())
+        if attempt and not count:
             break
         stalled = attempt >= 2 and 2 * comparisons > before
-        is_last = stalled or comparisons <= _FEW_COMPARISONS * postings
-        choose_pairs = _remaining_pairs if is_last else _pivot_pairs
-        pairs = choose_pairs(_postings(groups).join(tokens, "token"), members, jaccard)
-        members = stored(_merged(members, _verified(pairs, sets, jaccard)))
+        is_last = attempt and (stalled or comparisons <= _FEW_COMPARISONS * count)
+        postings = _postings(groups).join(tokens, "token")
+        if is_last:
+            pairs = _expanded(_remaining_pairs(postings, jaccard), "left", members)
+        else:
+            pairs = _pivot_pairs(groups, postings, jaccard)
+        links = _verified(_expanded(pairs, "right", members), sets, jaccard)
+        members, before = stored(_merged(members, links)), comparisons
         if is_last:
             break
-        before = comparisons
     return members.select("node", "root")
 
 
@@ -89,21 +92,23 @@ def _prefixes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
         .withColumn("own", F.col("size") - F.size("tokens"))
     )
     length = jaccard.prefix_length(F.col("size")) - F.col("own")
+    group = F.struct("size", "own", F.xxhash64("prefix").alias("prefix"), F.lit(-1).alias("part"))
     return (
         ranked.where(length > 0)
         .select("node", "size", "own", F.slice("tokens", 1, length).alias("prefix"))
-        .withColumn("group", F.struct("size", "own", F.xxhash64("prefix").alias("prefix")))
+        .withColumn("group", group)
         .join(sets.select("node", "parity"), "node")
     )
 
 
 def _groups(members: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """One row per group and class, with the parity bits that all and that any of its sets have."""
+    """One row per group, with the parity bits that all and that any of its sets have."""
     words = [F.col("parity")[word] for word in range(PARITY_WORDS)]
     return (
-        prefixes.join(members.select("node", "root"), "node")
-        .groupBy("group", "root")
+        members.join(prefixes.drop("group"), "node")
+        .groupBy("group")
         .agg(
+            F.min_by("root", "node").alias("root"),
             F.min("node").alias("leader"),
             F.any_value("prefix").alias("prefix"),
             F.array(*map(F.bit_and, words)).alias("all_bits"),
@@ -145,22 +150,18 @@ def _contested_tokens(groups: DataFrame, attempt: int) -> DataFrame:
     )
 
 
-def _pivot_pairs(postings: DataFrame, members: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Pairs of each set with the leader of its group and with the pivots of its tokens."""
-    pivot, posting = F.col("pivot"), F.col("posting")
-    own = posting.dropFields("all_bits", "any_bits")
-    leaders = F.array(own, F.when(_places_allow(pivot, posting, jaccard), pivot).otherwise(own))
-    leader = F.struct(F.col("partner.leader").alias("node"), "partner.root").alias("left")
-    pairs = (
-        postings.select("posting.group", "posting.root", F.explode(leaders).alias("partner"))
-        .select(leader, F.struct("group", "root").alias("right"))
-        .distinct()
+def _pivot_pairs(groups: DataFrame, postings: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each group, on the right, with its own leader and with the pivots of its tokens."""
+    pivots = postings.where(_places_allow(F.col("pivot"), F.col("posting"), jaccard))
+    pairs = groups.select("leader", "root", "group").union(
+        pivots.select("pivot.leader", "pivot.root", "posting.group")
     )
-    return _expanded(pairs.where("left.root != right.root"), "right", members)
+    leader = F.struct(F.col("leader").alias("node"), "root")
+    return pairs.distinct().select(leader.alias("left"), F.col("group").alias("right"))
 
 
-def _remaining_pairs(postings: DataFrame, members: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Every pair of sets of two classes that the filters allow.
+def _remaining_pairs(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Every pair of groups of two classes that the filters allow.
 
     Such a pair holds a stray. A token's strays meet its postings in tiles of bounded size, and the
     filters are the join's condition, so that the pairs they refuse never become rows.
@@ -177,14 +178,13 @@ def _remaining_pairs(postings: DataFrame, members: DataFrame, jaccard: Jaccard)
         "home",
     )
     left, right = F.col("left"), F.col("right")
-    pairs = (
+    return (
         strays.join(everyone, "tile")
         .where("right.root = home or left.root < right.root")
         .where(_places_allow(left, right, jaccard) & _parities_allow(left, right, jaccard))
-        .select(*(F.struct(f"{end}.group", f"{end}.root").alias(end) for end in ("left", "right")))
+        .select(left["group"].alias("left"), right["group"].alias("right"))
         .distinct()
     )
-    return _expanded(_expanded(pairs, "left", members), "right", members)
 
 
 def _places_allow(left: Column, right: Column, jaccard: Jaccard) -> Column:
@@ -206,15 +206,14 @@ def _parities_allow(left: Column, right: Column, jaccard: Jaccard) -> Column:
 
 
 def _expanded(pairs: DataFrame, end: str, members: DataFrame) -> DataFrame:
-    """Replace the ``(group, root)`` at one end of the pairs by each ``(node, root)`` in it."""
-    nodes = members.select(
-        F.struct("group", "root").alias(end), F.struct("node", "root").alias("member")
-    )
+    """Replace the group at one end of the pairs by the ``(node, root)`` of each of its members."""
+    nodes = members.select(F.col("group").alias(end), F.struct("node", "root").alias("member"))
     return pairs.join(nodes, end).drop(end).withColumnRenamed("member", end)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The two roots of each pair whose sets are similar."""
+    """The two roots of each pair of similar sets that are not in one class yet."""
+    pairs = pairs.where("left.root != right.root")
     for end in ("left", "right"):
         side = sets.select("node", F.col("shingles").alias(f"{end}_set"))
         pairs = pairs.withColumn("node", F.col(end)["node"]).join(side, "node")
@@ -224,6 +223,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the classes that ``links`` connect, and split each group by class."""
     moves = connected_components(links).toDF("root", "merged")
-    moved = members.join(moves, "root", "left")
-    return moved.select("node", "group", F.coalesce("merged", "root").alias("root"))
+    root = F.coalesce("merged", "root")
+    group = F.col("group").withField("part", root)
+    return members.join(moves, "root", "left").select("node", group, root).toDF(*members.columns)
