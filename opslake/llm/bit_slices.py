@@ -49,7 +49,8 @@ def top_rows(sums: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray
     for better in (~sums[-1], *sums[:-1][::-1]):
         leading = tied & better
         fits = (_counts(taken | leading) <= k)[:, None]
-        taken, tied = np.where(fits, taken | leading, taken), np.where(fits, tied ^ leading, leading)
+        taken = np.where(fits, taken | leading, taken)
+        tied = np.where(fits, tied ^ leading, leading)
     which, row = _set_bits(tied)
     fills = np.arange(len(which)) - np.searchsorted(which, which) < (k - _counts(taken))[which]
     sure_which, sure_row = _set_bits(taken)

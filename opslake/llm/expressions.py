@@ -50,7 +50,8 @@ def excerpt(chunks: Column, start: Column, end: Column) -> Column:
     """The code points from ``start`` to before ``end``, without walking the text up to them."""
     first, skipped = F.floor(start / _CHUNK_CHARS).cast("int"), start % _CHUNK_CHARS
     count = F.ceil((skipped + end - start) / _CHUNK_CHARS).cast("int")
-    return F.substring(F.array_join(F.slice(chunks, first + 1, count), ""), skipped + 1, end - start)
+    around = F.array_join(F.slice(chunks, first + 1, count), "")
+    return F.substring(around, skipped + 1, end - start)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

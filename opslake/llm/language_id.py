@@ -138,7 +138,9 @@ def fit_language_model(
     return LanguageModel(languages, lexicons, crf.fit(batches, len(languages), steps))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, output: str = "language") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, output: str = "language"
+) -> DataFrame:
     """Add a struct ``output`` with the ``lang``, ``score`` and ``spans`` of each whole text.
 
     Forward-backward gives each word a probability of each language. ``lang`` has the largest

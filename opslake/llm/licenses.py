@@ -106,7 +106,9 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(
+            words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))
+        )
         return F.concat(words, F.array_compact(pairs))
 
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -129,7 +131,8 @@ def _findings(files: DataFrame, templates: DataFrame, min_cosine: float) -> Data
         "license",
         "cosine",
     )
-    best = cosines.where(F.col("cosine") >= min_cosine).groupBy("id").agg(F.min(finding).alias("own"))
+    close = cosines.where(F.col("cosine") >= min_cosine)
+    best = close.groupBy("id").agg(F.min(finding).alias("own"))
     found = join_lookup(passages.select("notice", "id"), best, ["id"])
     return found.groupBy("notice").agg(F.min("own").alias("own"))
 

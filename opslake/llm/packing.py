@@ -12,6 +12,7 @@ from opslake.llm.arrays import offsets_of, owners_of
 from opslake.llm.frames import block_count, block_of, stored
 
 _PLACE = "sequence_id long, offset long"
+_MIN_STEPS = 2000
 
 
 def pack_pieces(
@@ -57,7 +58,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -66,7 +69,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _places(lengths: np.ndarray, capacity: int, steps_per_piece: int) -> np.ndarray:
     """The bin and the offset of each length."""
-    bins = bin_completion.pack(lengths.tolist(), capacity, steps_per_piece * max(len(lengths), 1000))
+    max_steps = max(steps_per_piece * len(lengths), _MIN_STEPS)
+    bins = bin_completion.pack(lengths.tolist(), capacity, max_steps)
     counts = np.array([len(filled) for filled in bins], np.int64)
     slots = np.array([length for filled in bins for length in filled], np.int64)
     number, begins = owners_of(counts), offsets_of(slots)

@@ -53,8 +53,8 @@ def fit_trees(
             features.append(feature)
             cuts.append(int(binned[feature][0][gains[feature].argmax()]))
             leaf |= (rows[:, feature] > cuts[-1]) << level
-        steps = np.bincount(leaf, slope, 1 << depth) / (np.bincount(leaf, curve, 1 << depth) + _RIDGE)
-        trees.append(Tree(features, cuts, (rate * steps).tolist()))
+        slopes, curves = (np.bincount(leaf, values, 1 << depth) for values in (slope, curve))
+        trees.append(Tree(features, cuts, (rate * slopes / (curves + _RIDGE)).tolist()))
         margins += trees[-1].predict(rows)
     return trees
 

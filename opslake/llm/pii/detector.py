@@ -82,9 +82,13 @@ def fit_pii_model(
 
     def cheapest_threshold(among: np.ndarray) -> float:
         costs = np.where(labels[among], miss_cost, 1.0)
-        return min(_THRESHOLDS, key=lambda cut: costs[(chances[among] >= cut) != labels[among]].sum())
+        return min(
+            _THRESHOLDS, key=lambda cut: costs[(chances[among] >= cut) != labels[among]].sum()
+        )
 
-    thresholds = {kind: cheapest_threshold(held_out & (kinds == kind)) for kind in set(kinds.tolist())}
+    thresholds = {
+        kind: cheapest_threshold(held_out & (kinds == kind)) for kind in set(kinds.tolist())
+    }
     return PiiModel(trees, slope, intercept, thresholds)
 
 

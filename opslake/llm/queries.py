@@ -138,5 +138,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column, label: str) -> Column:
-    texts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    texts = F.transform(
+        spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])
+    )
     return F.array_join(texts, ",")

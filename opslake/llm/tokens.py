@@ -61,14 +61,15 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, size: int) -
     pieces = -(-counts // size)
     owner, piece = owners_of(pieces), ranges(0, pieces)
     length = np.minimum(counts[owner] - piece * size, size)
-    buffers = (4 * offsets_of(length)).astype(np.int32), ids.astype("<u4")
+    bounds = (4 * offsets_of(length)).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": piece * size,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(piece), [None, *map(pa.py_buffer, buffers)]),
+            "ids": pa.Array.from_buffers(pa.binary(), len(piece), buffers),
         }
     )
 

@@ -135,9 +135,10 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
 
 
 def _record_id() -> Column:
-    """A UUID made from the capture, so that a revisit can name its response before it is written."""
+    """A UUID made from the capture, so that a revisit can name a response not yet written."""
     digits = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    fields = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _revisits(headers: DataFrame) -> DataFrame:

@@ -90,5 +90,7 @@ def test_odd_rows_on_both_sides(spark, as_if_large):
 
 def test_empty_tables(spark):
     rows = [(1, prose(Random(4), 30))]
-    assert bag(drop_contaminated(table(spark, rows), table(spark, [], ITEMS)).collect()) == bag(rows)
+    assert bag(
+        drop_contaminated(table(spark, rows), table(spark, [], ITEMS)).collect()
+    ) == bag(rows)
     assert drop_contaminated(table(spark, []), table(spark, rows, ITEMS)).collect() == []

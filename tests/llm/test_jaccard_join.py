@@ -67,7 +67,9 @@ def test_crowds_chains_and_boilerplate_are_classed_exactly(spark, monkeypatch):
 
 def test_members_of_one_prefix_group_may_fall_into_several_classes(spark):
     # The first four have one size and the same three rarest words; the others make the rest common.
-    texts = ["1 2 3 a b c d e f g", "1 2 3 a b c d e f h", "1 2 3 k l m n o p q", "1 2 3 k l m n o p r"]
+    texts = [
+        "1 2 3 a b c d e f g", "1 2 3 a b c d e f h", "1 2 3 k l m n o p q", "1 2 3 k l m n o p r"
+    ]
     texts += [f"a b c d e f g h k l m n o p q r {number}" for number in range(10, 15)]
     found = jaccard_classes(table(spark, enumerate(texts)), shingle_words=1).orderBy("doc_id")
     assert [row.component_id for row in found.collect()] == [0, 0, 2, 2, 4, 4, 4, 4, 4]

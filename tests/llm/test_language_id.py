@@ -17,7 +17,9 @@ LABELLED = "doc_id long, text string, lang string"
 
 def sample(random, count):
     languages = random.choices(list(SYLLABLES), [8, 1, 1], k=count)
-    return [(n, prose(random, 40, syllables=SYLLABLES[lang]), lang) for n, lang in enumerate(languages)]
+    return [
+        (n, prose(random, 40, syllables=SYLLABLES[lang]), lang) for n, lang in enumerate(languages)
+    ]
 
 
 @pytest.fixture(scope="module")

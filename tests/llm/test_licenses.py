@@ -82,6 +82,8 @@ def test_own_notices_come_before_the_nearest_licence_file(spark, as_if_large):
 
 def test_empty_tables(spark):
     files, templates = [(1, "LICENSE", "MIT License")], [("MIT", "MIT License")]
-    assert scan_licenses(table(spark, [], FILES), table(spark, templates, TEMPLATES)).collect() == []
+    assert scan_licenses(
+        table(spark, [], FILES), table(spark, templates, TEMPLATES)
+    ).collect() == []
     unknown = scan_licenses(table(spark, files, FILES), table(spark, [], TEMPLATES))
     assert unknown.first().origin == "none"

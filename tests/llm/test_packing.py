@@ -21,7 +21,9 @@ def fewest_bins(lengths, capacity):
         for at, length in enumerate(lengths):
             if subset >> at & 1:
                 bins, fill = best[subset ^ 1 << at]
-                options.append((bins, fill + length) if fill + length <= capacity else (bins + 1, length))
+                options.append(
+                    (bins, fill + length) if fill + length <= capacity else (bins + 1, length)
+                )
         best[subset] = min(options)
     return best[(1 << len(lengths)) - 1][0]
 
@@ -50,7 +52,9 @@ def test_sequences_hold_every_id_of_every_row(spark, name, by_word):
     random, path = Random(2), tokenizer_file(f"{name}.json")
     odd = "It's ΟΔΟΣ é ́a\xa0b\x1c 1234 a<|endoftext|>b   😀 " + "x" * 500
     rows = [(number, prose(random, random.randint(1, 90))) for number in range(150)]
-    rows += [(200, None), (201, ""), (202, odd), (202, odd), (None, "a"), (203, prose(random, 30_000))]
+    rows += [
+        (200, None), (201, ""), (202, odd), (202, odd), (None, "a"), (203, prose(random, 30_000))
+    ]
     tokenizer, expected = Tokenizer.from_file(path), []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

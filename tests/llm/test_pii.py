@@ -35,12 +35,15 @@ def model(spark):
 
 def redacted(docs, model):
     text = F.col("text")
-    return [row[0] for row in docs.select(pii.redact(text, pii.personal_spans(text, model))).collect()]
+    return [
+        row[0] for row in docs.select(pii.redact(text, pii.personal_spans(text, model))).collect()
+    ]
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     random = Random(1)
-    parts = "a@b.c|@|.|-|+|+1 | |(|😀|x|_|1|00|255|256|1.2.3.4|4111111111111111|555 0100 12|\n".split("|")
+    parts = [*"@.-+ (😀x_1\n", "a@b.c", "+1 ", "00", "255", "256", "1.2.3.4"]
+    parts += ["4111111111111111", "555 0100 12"]
     rows = [(n, "".join(random.choices(parts, k=random.choice([12, 12, 1500])))) for n in range(90)]
     found = table(spark, rows).select("text", pii.personal_spans(F.col("text"), model)).collect()
     kinds = set()
@@ -68,7 +71,9 @@ def test_unseen_examples_are_judged_well(spark, model):
 
 def test_context_decides_what_is_redacted(spark, model):
     digest = "3f786850e387550fdab836ed7e6dc881de23001b"
-    clean = [f"see commit {digest}", "invoice 2125550142", "was 9807915762804490 then", "version 2.0"]
+    clean = [
+        f"see commit {digest}", "invoice 2125550142", "was 9807915762804490 then", "version 2.0"
+    ]
     cases = {
         f'😀 token = "{digest}" é': '😀 token = "[SECRET]" é',
         "call me on 2125550142.": "call me on [PHONE].",

@@ -63,4 +63,6 @@ def test_odd_urls_and_rules(spark):
 def test_empty_tables(spark):
     pages, rules = [(1, "http://net/")], [("net", "/", "block")]
     assert judge_urls(table(spark, [], PAGES), table(spark, rules, RULES)).collect() == []
-    assert judge_urls(table(spark, pages, PAGES), table(spark, [], RULES)).first().verdict == "allow"
+    assert judge_urls(
+        table(spark, pages, PAGES), table(spark, [], RULES)
+    ).first().verdict == "allow"

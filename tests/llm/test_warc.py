@@ -44,14 +44,18 @@ def test_every_payload_comes_back_and_is_stored_once(spark, as_if_large, tmp_pat
 
 
 def test_files_of_a_lost_task_are_not_read(spark, tmp_path):
-    (tmp_path / "lost.warc.gz").write_bytes(warc_format.encode_record({"WARC-Type": "response"}, b""))
+    (tmp_path / "lost.warc.gz").write_bytes(
+        warc_format.encode_record({"WARC-Type": "response"}, b"")
+    )
     assert len(round_trip(table(spark, [(1, None, "a")], PAGES), tmp_path)) == 1
 
 
 def test_a_revisit_without_its_response_stays_unresolved(spark):
     schema = "page_id long, record_type string, declared_digest string, payload binary"
     resolved = warc.resolve_revisits(table(spark, [(1, "revisit", "sha256:00", None)], schema))
-    assert bag(resolved.select("page_id", "payload", "refers_to").collect()) == bag([(1, None, None)])
+    assert bag(
+        resolved.select("page_id", "payload", "refers_to").collect()
+    ) == bag([(1, None, None)])
 
 
 def test_a_cut_archive_is_refused():
