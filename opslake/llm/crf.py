@@ -11,6 +11,8 @@ import numpy as np
 FEATURES = 1 << 18
 
 _LOWEST_SCORE = -30.0
+# Transfer matrices cost the cube of the number of labels; beyond this, one lane is cheaper.
+_MAX_LANE_LABELS = 48
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def _incoming(potentials: np.ndarray, is_first: np.ndarray, moves: np.ndarray) -
     carries these through. A long text thus costs no more per word than many short ones.
     """
     labels, size = potentials.shape
-    steps = math.isqrt(size // 4) + 1
+    steps = math.isqrt(size // 4) + 1 if labels <= _MAX_LANE_LABELS else size
     lanes = -(-size // steps)
     padding = lanes * steps - size
     potentials = np.pad(potentials, [(0, 0), (0, padding)], constant_values=1)
@@ -102,7 +104,7 @@ def _incoming(potentials: np.ndarray, is_first: np.ndarray, moves: np.ndarray) -
         return messages
 
     transfer = np.repeat(np.eye(labels)[:, :, None], lanes, axis=2)
-    for potential, restarted in zip(potentials, restarts):
+    for potential, restarted in zip(potentials, restarts if lanes > 1 else ()):
         transfer = advance(transfer, restarted)
         transfer *= potential / transfer.sum(axis=(0, 1))
     beliefs = np.ones((labels, lanes))

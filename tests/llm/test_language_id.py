@@ -28,7 +28,9 @@ def model(spark):
     return fit_language_model(table(spark, sample(Random(1), 300) + unusable, LABELLED), 120)
 
 
-def test_forward_backward_equals_the_sum_over_all_paths():
+@pytest.mark.parametrize("max_lane_labels", [2, 3])
+def test_forward_backward_equals_the_sum_over_all_paths(monkeypatch, max_lane_labels):
+    monkeypatch.setattr(crf, "_MAX_LANE_LABELS", max_lane_labels)
     random = np.random.default_rng(1)
     field = crf.Crf(random.normal(size=(3, crf.FEATURES)), random.normal(size=(3, 3)))
     lengths = [1, 6, 2, 7, 1, 5]
