@@ -106,6 +106,7 @@ def _is_iban(value: Column) -> Column:
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
+_GROUPED_PHONE = r"(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
 _AT, _DOT = r"[\[({](?i:at)[\])}]", r"(?: ?[\[({](?i:dot)[\])}] ?|\.)"
 
 _STRICT = (
@@ -124,6 +125,7 @@ _LOOSE = (
     _Pattern("card", r"[0-9](?:[ .-]?[0-9]){11,}+"),
     _Pattern("card", r"(?<![0-9])[0-9]{13,19}+(?![0-9])"),
     _Pattern("phone", r"\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+"),
+    _Pattern("phone", f"(?<![0-9]){_GROUPED_PHONE}(?![0-9])"),
     _Pattern("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?+"),
     _Pattern("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     _Pattern("birth_date", r"(?<![0-9])[0-9]{1,4}+[./-][0-9]{1,2}+[./-][0-9]{2,4}+"),
@@ -162,7 +164,7 @@ def _features(match: Column) -> Column:
         F.regexp_count(value, F.lit("[0-9][A-Za-z]")),
         F.when(kind == "iban", _is_iban(value)).otherwise((kind == "card") & _is_card(value)),
         value.rlike(r"^\p{XDigit}++$"),
-        value.rlike(r"^(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$"),
+        value.rlike(f"^{_GROUPED_PHONE}$"),
         value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
         value.rlike(r"^(AKIA|ghp_|sk_live_|xox[bp]-)"),
     ]

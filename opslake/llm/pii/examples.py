@@ -73,6 +73,7 @@ _CASES: Sequence[tuple[str | None, _Maker, Sequence[str]]] = (
     (None, _card(False), ("", "", "", "order", "tracking")),
     (None, _card(True), ("order", "tracking number", "serial")),
     ("phone", _shapes("(###) 555-01##", "###-555-01##", "###.555.01##"), ("", "phone", "fax")),
+    ("phone", _shapes("+1 (###) 555-01##", "+1 ###-555-01##"), ("", "", "phone")),
     (
         "phone",
         _shapes("0## #######", "0# ## ## ## ##", "### ### ###", "##########", "555-01##"),
@@ -81,6 +82,7 @@ _CASES: Sequence[tuple[str | None, _Maker, Sequence[str]]] = (
     (None, _NUMBER, ("", "", "invoice", "ticket", "total")),
     (None, _shapes("978-#-###-#####-#", "19##-20##", "#.##.#.####", "## ## ## ##"), ("", "isbn")),
     (None, _shapes("###.###.##.###", "####.######", "1##.##.###.#"), ("", "", "version")),
+    (None, _shapes("###-#### 3##.##.###.###", "#### ####### ##-###.###"), _NO_CUE),
     ("iban", _iban, ("", "IBAN", "account")),
     (None, _shapes("XZ##^^^^^^^^^^^^", "PO##########", "DE" + "#" * 20), ("", "sku", "order")),
     ("national_id", _shapes("9##-##-####"), ("", "SSN", "tax id")),

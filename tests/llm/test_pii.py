@@ -79,6 +79,7 @@ def test_context_decides_what_is_redacted(spark, model):
         "call me on 2125550142.": "call me on [PHONE].",
         "born on 1980-02-17, released 1999-03-21": "born on [BIRTH_DATE], released 1999-03-21",
         "ann [at] example [dot] org or a.b@example.org": "[EMAIL] or [EMAIL]",
+        "+1 (212) 555-0142 4111111111111111": "[PHONE] [CARD]",
         "x@10.1.2.3 +1 (212) 555-0142": "[EMAIL] [PHONE]",
         **{text: text for text in [*clean, "", None]},
     }
