@@ -22,10 +22,13 @@ from opslake.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which one language has half the words, and set ``lang`` to it.
 
-    The languages are learned from the rows that have a ``lang``; without any, nothing is kept. Null
-    texts and those without a letter go. Repeated rows share their fate.
+    Null texts and those without a letter go, and repeated rows share their fate. The languages are
+    learned from the rows that have a ``lang``; if none has, no other text can be judged, and stays.
     """
-    return keep_languages(docs, fit_language_model(docs), min_score=0.5)
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_languages(docs, model, min_score=0.5)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by labels, and measure ``n_chars`` anew. No row goes; null stays null."""
+    """Replace personal data by labels and recount ``n_chars``. No row goes; null stays null."""
     model = pii.fit_pii_model(pii.synthetic_examples(spark))
     text = F.col("text")
     redacted = docs.withColumn("text", pii.redact(text, pii.personal_spans(text, model)))
