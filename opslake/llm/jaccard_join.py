@@ -55,11 +55,13 @@ def drop_near_duplicates(
     wordless = rows.join(texts.where("n_shingles = 0"), TEXT_KEY, "left_semi")
     keepers = texts.select("first.*").unionByName(wordless).distinct()
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), *text_key()))
+    keyed = docs.withColumn(
+        key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), *text_key())
+    )
     return (
-        keyed.join(keepers.select(F.struct("doc_id", *TEXT_KEY).alias(key)), key, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
+        .join(keepers.select(F.struct("doc_id", *TEXT_KEY).alias(key)), key)
         .drop(key, copy)
     )
 
@@ -115,8 +117,8 @@ def _sets(keyed: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     row = F.struct("doc_id", *TEXT_KEY).alias("row")
     return (
         keyed.select(row, "text")
-        .join(texts.select(row, "node"), "row")
         .dropDuplicates(["row"])
+        .join(texts.select(row, "node"), "row")
         .select("node", "row", shingle_set("text", width).alias("set"))
         .select("node", "row", "set.*")
     )
