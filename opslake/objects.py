@@ -7,10 +7,9 @@ keys go through Arrow's file systems instead, which reach local, HDFS and cloud
 from __future__ import annotations
 
 import errno
-import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
@@ -19,10 +18,15 @@ from pyspark.sql import SparkSession
 
 from opslake import storage
 
-# Marks a segment that a file system would not keep as it is: empty, '.', '..', or holding NUL.
+# A segment that a file system would not keep as it is gets this mark and is percent-encoded.
 _ESCAPE = "%%"
-_DRAFT = f"{_ESCAPE}draft-"
-_NAMING_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
+# The start of a segment that is too long for one name; the rest lies inside this folder.
+_CONTINUED = f"{_ESCAPE}+"
+# The mark of a file whose usual name a folder took first, or the reverse.
+_TWIN = f"{_ESCAPE}="
+_DRAFT = f"{_ESCAPE}!"
+_MAX_NAME_BYTES, _PIECE_BYTES = 255, 240
+_CLASHES = (errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
 
 class ObjectFolder:
@@ -35,31 +39,27 @@ class ObjectFolder:
     def put(self, key: str, content: BinaryIO) -> str | None:
         """Create or replace an object in one step, and return None.
 
-        A key that the folder cannot hold, being too long or both a file and a folder, returns its
-        error instead. Any other failure is raised, so that Spark retries the task.
+        A key of several thousand bytes, beyond the longest path there is, returns its error
+        instead. Any other failure is raised, so that Spark retries the task.
         """
-        file_system, _root = self._location
-        path = self._path(key)
+        return self.put_joined(key, [content])
+
+    def put_joined(self, key: str, parts: Iterable[BinaryIO]) -> str | None:
+        """Like ``put``, for content that comes as one stream after another."""
+        file_system, root = self._location
         # Object stores show an upload only once it is complete; real folders need a rename.
-        has_folders = file_system.type_name in ("local", "hdfs")
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/{_DRAFT}{uuid.uuid4().hex}" if has_folders else path
-        try:
-            if has_folders:
-                file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                shutil.copyfileobj(content, stream)
-            if has_folders:
-                self._publish(draft, path)
-        except OSError as error:
-            if error.errno not in _NAMING_ERRORS:
-                raise
-            return "unwritable_key"
-        return None
+        draft = f"{root}/{_DRAFT}{uuid.uuid4().hex}" if self._has_folders else self.path_of(key)
+        if self._has_folders:
+            file_system.create_dir(root)
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            for part in parts:
+                with part:
+                    shutil.copyfileobj(part, stream)
+        return self._publish(draft, key) if self._has_folders else None
 
     def open(self, key: str) -> BinaryIO:
-        """A stream of an object's content."""
-        return self._location[0].open_input_stream(self._path(key), compression=None)
+        """An object's content as a stream that can seek."""
+        return self._location[0].open_input_file(self.path_of(key))
 
     def get(self, key: str) -> bytes | None:
         """The content of an object, or None if it cannot be read."""
@@ -72,43 +72,75 @@ class ObjectFolder:
     def children(self, prefix: str) -> Iterator[tuple[str, fs.FileInfo]]:
         """The keys of what lies directly under a prefix that is empty or ends with a slash."""
         file_system, root = self._location
-        selector = fs.FileSelector(
-            self._path(prefix[:-1]) if prefix else root, allow_not_found=True
-        )
-        for entry in file_system.get_file_info(selector):
-            if not entry.base_name.startswith(_DRAFT):
-                yield prefix + _segment_of(entry.base_name), entry
-
-    def _publish(self, draft: str, path: str) -> None:
-        file_system, _root = self._location
-        try:
-            file_system.move(draft, path)
-        except OSError:
-            file_system.delete_file(draft)
-            raise
+        waiting = [(self.path_of(prefix[:-1], fs.FileType.Directory) if prefix else root, "")]
+        while waiting:
+            folder, begun = waiting.pop()
+            for entry in file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+                name = entry.base_name
+                if name.startswith(_CONTINUED):
+                    waiting.append((entry.path, begun + name.removeprefix(_CONTINUED)))
+                elif not name.startswith(_ESCAPE):
+                    yield prefix + name, entry
+                elif not name.startswith(_DRAFT):
+                    end = name.removeprefix(_TWIN).removeprefix(_ESCAPE)
+                    yield prefix + unquote(begun + end), entry
+
+    def path_of(self, key: str, kind: fs.FileType = fs.FileType.File) -> str:
+        """Where the file, or the folder, of a key lies or would lie now."""
+        file_system, path = self._location
+        *folders, last = key.split("/")
+        for segment, wanted in [*((name, fs.FileType.Directory) for name in folders), (last, kind)]:
+            usual = f"{path}/{segment if _is_plain(segment) else _escaped(segment, _ESCAPE)}"
+            found = file_system.get_file_info(usual).type if self._has_folders else wanted
+            is_free = found in (wanted, fs.FileType.NotFound)
+            path = usual if is_free else f"{path}/{_escaped(segment, _TWIN)}"
+        return path
+
+    def _publish(self, draft: str, key: str) -> str | None:
+        """Move a draft into place, looking again if another task takes one of its names first."""
+        file_system, path = self._location[0], None
+        while True:
+            tried = path
+            try:
+                path = self.path_of(key)
+                file_system.create_dir(path.rpartition("/")[0])
+                file_system.move(draft, path)
+                return None
+            except OSError as error:
+                if error.errno in _CLASHES and path != tried:
+                    continue
+                file_system.delete_file(draft)
+                if error.errno == errno.ENAMETOOLONG:
+                    return "unwritable_key"
+                raise
 
-    def _path(self, key: str) -> str:
-        return "/".join([self._location[1], *map(_name_of, key.split("/"))])
+    @property
+    def _has_folders(self) -> bool:
+        return self._location[0].type_name in ("local", "hdfs")
 
     @property
     def _location(self) -> tuple[fs.FileSystem, str]:
-        self._opened = self._opened or _open(self.uri)
+        self._opened = self._opened or locate(self.uri)
         return self._opened
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified Hadoop path."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
-        return fs.LocalFileSystem(), rest
+        return fs.LocalFileSystem(), rest.removeprefix("//")
     scheme = "s3" if scheme == "s3a" else scheme
     return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
-def _name_of(segment: str) -> str:
-    if segment in ("", ".", "..") or "\0" in segment or segment.startswith(_ESCAPE):
-        return _ESCAPE + quote(segment)
-    return segment
+def _is_plain(segment: str) -> bool:
+    is_special = segment in ("", ".", "..") or "\0" in segment or segment.startswith(_ESCAPE)
+    return not is_special and len(segment.encode()) <= _MAX_NAME_BYTES
 
 
-def _segment_of(name: str) -> str:
-    return unquote(name.removeprefix(_ESCAPE)) if name.startswith(_ESCAPE) else name
+def _escaped(segment: str, mark: str) -> str:
+    text = quote(segment)
+    *beginnings, end = (
+        text[start : start + _PIECE_BYTES] for start in range(0, len(text) + 1, _PIECE_BYTES)
+    )
+    return "/".join([*(_CONTINUED + beginning for beginning in beginnings), mark + end])
