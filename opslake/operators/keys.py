@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslake.functions.conditions import any_of
+from opslake.functions.times import instant
+
+_NAMED_KEYS = 32
 # Up to this limit Spark itself ranks within each task before the shuffle.
 _EARLY_RANKING_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -47,6 +51,20 @@ def top_list_by_key(
     return top_by_key(rows, keys, order, limit).groupBy(*keys).agg(entries)
 
 
+def rewind_filter(starts: DataFrame, key: str, since: Column, time: str) -> Column:
+    """A condition that every row meets whose ``time`` is not before the ``since`` of its key.
+
+    ``starts`` has a row per key, and ``since`` is in epoch microseconds. The few keys that reach
+    back furthest are named, so that a scan reads old row groups only for them.
+    """
+    earliest = starts.select(since, key).toDF("since", key).orderBy("since").take(_NAMED_KEYS + 1)
+    named = any_of(
+        (F.col(key) == name) & (F.col(time) >= instant(start))
+        for start, name in earliest[:_NAMED_KEYS]
+    )
+    return named | any_of(F.col(time) >= instant(start) for start, _ in earliest[_NAMED_KEYS:])
+
+
 def _leading_in_tasks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: Column, limit: int
 ) -> DataFrame:

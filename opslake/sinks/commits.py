@@ -1,0 +1,85 @@
+"""The markers by which the parts of a table count.
+
+A marker's name tells which batch made the part and which times its rows span. Markers lie in
+numbered pages, so that the newest are found without listing the history before them.
+"""
+
+from __future__ import annotations
+
+import math
+from bisect import bisect_left
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from opslake import storage
+
+WRITES_PER_PAGE = 64
+
+
+class Part(NamedTuple):
+    """Stands for writes ``first`` to ``last`` of a table. Times are in epoch microseconds."""
+
+    last: int
+    first: int
+    batch: str
+    attempt: str
+    earliest: int = 0
+    latest: int = 0
+
+    @classmethod
+    def of_marker(cls, name: str) -> Part:
+        """The part that a marker's file name describes."""
+        last, first, batch, attempt, earliest, latest, _json = name.split(".")
+        return cls(int(last), int(first), batch, attempt, int(earliest), int(latest))
+
+    @property
+    def marker(self) -> str:
+        """The path of the marker, which holds the schema, within the table."""
+        return f"_commits/{self.last // WRITES_PER_PAGE}/{'.'.join(map(str, self))}.json"
+
+    @property
+    def folder(self) -> str:
+        """The path of the data. Spark takes it for a partition, so its name is no identifier."""
+        return f"table-part={self.last}_{self.attempt}"
+
+
+class Commits:
+    """The committed parts of the table at ``path``, always oldest first."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = f"{path}/_commits"
+
+    def all(self) -> list[Part]:
+        """Every part that still has its marker."""
+        return [part for page in range(self._page_count()) for part in self._page(page)]
+
+    def recent(self) -> list[Part]:
+        """The parts of the last two pages."""
+        return [part for page in range(self._page_count())[-2:] for part in self._page(page)]
+
+    def live(self) -> list[Part]:
+        """The parts that no later part stands for. The pages of the others are not listed."""
+        live, covered_from, page = [], math.inf, self._page_count() - 1
+        while page >= 0 and covered_from > 1:
+            for part in reversed(self._page(page)):
+                if part.last < covered_from:
+                    live.append(part)
+                    if part.first < part.last:
+                        covered_from = part.first
+            page = (min(page * WRITES_PER_PAGE, covered_from) - 1) // WRITES_PER_PAGE
+        return live[::-1]
+
+    def _page(self, page: int) -> list[Part]:
+        names = storage.names_in(self._spark, f"{self._folder}/{page}")
+        return sorted(Part.of_marker(name) for name in names if name.endswith(".json"))
+
+    def _page_count(self) -> int:
+        def is_absent(page: int) -> bool:
+            return not storage.exists(self._spark, f"{self._folder}/{page}")
+
+        known, beyond = 0, 0
+        while not is_absent(beyond):
+            known, beyond = beyond + 1, 2 * beyond + 1
+        return bisect_left(range(beyond), True, known, key=is_absent)

@@ -1,7 +1,8 @@
 """Tables with one row per key, in which a merge costs only as much as its batch.
 
 A merge appends its rows, and readers fold the rows of a key into one. Parts of equal weight are
-folded together as they pile up, so a row is rewritten a logarithmic number of times.
+folded together as they pile up, so a row is rewritten a logarithmic number of times. Such parts
+are sorted by key, so that Parquet statistics lead a reader of a few keys past all others.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from opslake.operators.joins import matching
 from opslake.operators.keys import latest_by_key
 from opslake.sinks.tables import Table
 
-_PARTS_PER_MERGE = 8
-
 Restriction = Callable[[DataFrame], DataFrame]
 
 
@@ -27,9 +26,14 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], time: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        time: str | None = None,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, time=time)
+        super().__init__(spark, path, partition_by, time)
         self.keys = list(keys)
 
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ class KeyedTable(Table):
         restrict: Restriction | None = None,
     ) -> DataFrame:
         """The current rows. ``restrict`` drops unwanted keys before anything is shuffled."""
-        parts = self._live_parts()
+        parts = self._commits.live()
         rows = self._load_between(parts, since, until)
         if restrict:
             rows = restrict(rows)
@@ -56,18 +60,22 @@ class KeyedTable(Table):
     def merge(self, rows: DataFrame, batch: str = "", one_per_key: bool = False) -> DataFrame:
         """Merge ``rows`` in, once per ``batch``; with ``one_per_key`` they need no folding."""
         stored = self.append(rows if one_per_key else self.fold(rows), batch)
-        while True:
-            newest = self._live_parts()[-_PARTS_PER_MERGE:]
-            if len(newest) < _PARTS_PER_MERGE or len({p.last - p.first for p in newest}) > 1:
-                return stored
-            self._write(self.fold(self._load(newest)), "", newest[0].first)
+        self._gather(lambda gathered: self.fold(gathered).orderBy(*self.keys))
+        return stored
 
 
 class LatestTable(KeyedTable):
     """Keeps the row with the greatest ``order`` per key, in whatever order rows arrive."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(spark, path, keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, keys, partition_by=partition_by)
         self.order = list(order)
 
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -99,8 +107,7 @@ class UpsertTable(KeyedTable):
         return super().read(since, until, restrict).drop("_revision")
 
     def merge(self, rows: DataFrame, batch: str = "", one_per_key: bool = True) -> DataFrame:
-        revision = max((part.last for part in self._parts()), default=0)
-        revised = rows.withColumn("_revision", F.lit(revision).cast("long"))
+        revised = rows.withColumn("_revision", F.lit(self.version()).cast("long"))
         return super().merge(revised, batch, one_per_key).drop("_revision")
 
 

@@ -1,63 +1,41 @@
 """Tables in plain folders whose writes are all-or-nothing and safe to repeat.
 
 Plain Parquet has no MERGE, and overwriting a folder tears it for readers. So each write goes to a
-new subfolder, a *part*, that counts only once it has a marker in ``_commits``. The marker's name
-tells which batch made the part, so a batch that is offered again is skipped, and which times its
-rows span, so a reader of recent rows never lists old files. Nothing is ever deleted here:
-``obsolete_paths`` lists what the owner may clear away.
+new subfolder, a *part*, that counts only once it has a marker. A recent batch that is offered again
+is skipped, and a reader of some span of time never lists the files of other times. Nothing is ever
+deleted here: ``obsolete_paths`` lists what the owner may clear away.
 
-Any number of jobs may append to one table. Replacing and merging need to be the only writer.
+Any number of jobs may append to a plain table. All other writes need to be the only writer.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import re
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake import storage
-from opslake.functions.times import instant
+from opslake.functions.conditions import any_of
+from opslake.functions.times import DAY_SECONDS, MICROS, floor_to, instant
 from opslake.operators.joins import Lookup
+from opslake.sinks.commits import Commits, Part
+
+_PARTS_PER_MERGE = 8
+_MAX_SPANS = 16
+_DAY = DAY_SECONDS * MICROS
+_FOREVER = 2**62
 
 
 class TableNotFound(LookupError):
     """A table was read that does not exist."""
 
 
-class Part(NamedTuple):
-    """Stands for writes ``first`` to ``last`` of a table. Times are in epoch microseconds."""
-
-    last: int
-    first: int
-    batch: str
-    attempt: str
-    earliest: int = 0
-    latest: int = 0
-
-    @classmethod
-    def of_marker(cls, name: str) -> Part:
-        """The part that a marker's file name describes."""
-        last, first, batch, attempt, earliest, latest, _json = name.split(".")
-        return cls(int(last), int(first), batch, attempt, int(earliest), int(latest))
-
-    @property
-    def marker(self) -> str:
-        """The path of the marker, which holds the schema, within the table."""
-        return f"_commits/{'.'.join(map(str, self))}.json"
-
-    @property
-    def folder(self) -> str:
-        """The path of the data within the table."""
-        return f"_part={self.last}_{self.attempt}"
-
-
 class Table:
     """A table that is appended to or replaced. It exists from its first write on.
 
@@ -77,25 +55,31 @@ class Table:
         self.partition_by = list(partition_by)
         self.time = time
         self.file_format = file_format
+        self._commits = Commits(spark, self.path)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._parts())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """A number that rises with every write; 0 before the first."""
+        return max((part.last for part in self._commits.recent()), default=0)
 
     def batches(self) -> list[str]:
         """The names of the completed batches, oldest first."""
-        return [part.batch for part in self._parts() if part.batch]
+        return [part.batch for part in self._commits.all() if part.batch]
 
     def read(self, since: int | None = None, until: int | None = None) -> DataFrame:
         """The rows of all completed writes, or those whose ``time`` lies between two bounds.
 
         The bounds are included and in epoch microseconds. Later writes do not change the result.
         """
-        return self._load_between(self._live_parts(), since, until)
+        return self._load_between(self._commits.live(), since, until)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._load([part for part in self._parts() if part.batch == batch])
+    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+        """The rows that some batches wrote."""
+        wanted = set(batches)
+        return self._load([part for part in self._commits.all() if part.batch in wanted])
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add ``rows``, unless ``batch`` is already stored, and return them as stored."""
@@ -107,16 +91,16 @@ class Table:
 
     def obsolete_paths(self) -> list[str]:
         """What no new reader needs. The last batch is never listed, as it may be offered again."""
-        live, last_batch = set(self._live_parts()), self.batches()[-1:]
-        obsolete = [p for p in self._parts() if p not in live and p.batch not in last_batch]
+        live, last_batch = set(self._commits.live()), self.batches()[-1:]
+        obsolete = [p for p in self._commits.all() if p not in live and p.batch not in last_batch]
         return [f"{self.path}/{path}" for part in obsolete for path in (part.marker, part.folder)]
 
     def _write(self, rows: DataFrame, batch: str, first: int | None) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", batch, re.ASCII):
             raise ValueError(f"a batch name holds only letters, digits, '_' and '-': {batch!r}")
-        parts = self._parts()
-        if batch and any(part.batch == batch for part in parts):
-            return self.read_batch(batch)
+        parts = self._commits.recent()
+        if batch and (stored := [part for part in parts if part.batch == batch]):
+            return self._load(stored)
         last = parts[-1].last + 1 if parts else 1
         part = Part(last, last if first is None else first, batch, uuid.uuid4().hex[:12])
         span = Observation()
@@ -130,29 +114,24 @@ class Table:
         storage.write_marker(self.spark, f"{self.path}/{part.marker}", rows.schema.json())
         return self._load([part])
 
-    def _parts(self) -> list[Part]:
-        names = storage.names_in(self.spark, f"{self.path}/_commits")
-        return sorted(Part.of_marker(name) for name in names if name.endswith(".json"))
-
-    def _live_parts(self) -> list[Part]:
-        """The parts that no later part stands for, oldest first."""
-        live, covered_from = [], math.inf
-        for part in reversed(self._parts()):
-            if part.last < covered_from:
-                live.append(part)
-                if part.first < part.last:
-                    covered_from = part.first
-        return live[::-1]
+    def _gather(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Combine parts of equal weight as they pile up, so that few are live at any time."""
+        while True:
+            newest = self._commits.live()[-_PARTS_PER_MERGE:]
+            if len(newest) < _PARTS_PER_MERGE or len({p.last - p.first for p in newest}) > 1:
+                return
+            self._write(combine(self._load(newest)), "", newest[0].first)
 
     def _load_between(self, parts: list[Part], since: int | None, until: int | None) -> DataFrame:
-        if since is not None:
-            parts = [part for part in parts if part.latest >= since] or parts[-1:]
-        if until is not None:
-            parts = [part for part in parts if part.earliest <= until] or parts[-1:]
-        rows = self._load(parts)
-        if since is not None:
-            rows = rows.where(F.col(self.time) >= instant(since))
-        return rows if until is None else rows.where(F.col(self.time) <= instant(until))
+        if since is None and until is None:
+            return self._load(parts)
+        span = -_FOREVER if since is None else since, _FOREVER if until is None else until
+        return self._load_within(parts, [span])
+
+    def _load_within(self, parts: list[Part], spans: Sequence[tuple[int, int]]) -> DataFrame:
+        overlapping = [p for p in parts if any(p.latest >= a and p.earliest <= b for a, b in spans)]
+        within = any_of(F.col(self.time).between(*map(instant, span)) for span in spans)
+        return self._load(overlapping or parts[-1:]).where(within)
 
     def _load(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
@@ -167,8 +146,8 @@ class Table:
 class Ledger(Table):
     """An append-only table that holds each ``key`` once, however often its row is delivered.
 
-    Copies of a row are equal, so they share its ``time``. Only the parts that overlap the times on
-    offer are searched for them: a copy may come any time later, yet no state is kept for it.
+    Copies of a row are equal, so they share its ``time``. Only the days on offer are searched for
+    them: a copy may come any time later, yet no state is kept for it.
     """
 
     def __init__(
@@ -188,14 +167,32 @@ class Ledger(Table):
             return rows.distinct()
         micros = F.unix_micros(self.time)
         offered = Lookup(
-            rows.select(self.key, self.time).distinct(), since=F.min(micros), until=F.max(micros)
+            rows.select(self.key, self.time).distinct(),
+            since=F.min(micros),
+            until=F.max(micros),
+            days=F.concat_ws(" ", F.collect_set(floor_to(micros, _DAY).cast("string"))),
         )
         if offered.is_empty:
             return rows
-        nearby = self.read(offered.figures["since"], offered.figures["until"])
+        since, until, days = (offered.figures[name] for name in ("since", "until", "days"))
+        spans = _spans(sorted(map(int, days.split())), since, until)
+        nearby = self._load_within(self._commits.live(), spans)
         seen = offered.onto(nearby.select(self.key), [self.key], "left_semi")
         return rows.distinct().join(seen, self.key, "left_anti").select(*rows.columns)
 
+    def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
+        stored = super().append(rows, batch)
+        self._gather(lambda gathered: gathered.orderBy(self.time))
+        return stored
+
     def append_unseen(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Append the ``unseen`` rows and return them as stored, also when ``batch`` is repeated."""
         return self.append(self.unseen(rows), batch)
+
+
+def _spans(days: Sequence[int], since: int, until: int) -> list[tuple[int, int]]:
+    """The time from ``since`` to ``until``, without the widest gaps between these sorted days."""
+    gaps = [(day + _DAY - 1, later) for day, later in pairwise(days) if later > day + _DAY]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1]
+    bounds = [since, *(bound for gap in sorted(widest) for bound in gap), until]
+    return list(zip(bounds[::2], bounds[1::2]))

@@ -36,7 +36,7 @@ class GrantMatcher(StreamJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         marks = self._marks.append(rows.distinct(), batch)
-        if self._marks.batches() != [batch]:
+        if self.grants.exists():
             marks = self._around(marks).distinct()
         self.grants.merge(count_uploads(marks), batch, one_per_key=True)
 

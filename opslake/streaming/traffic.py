@@ -9,6 +9,7 @@ from opslake.execution import checkpoint, together
 from opslake.functions.times import period_start, plus_seconds
 from opslake.functions.web import status_in_class
 from opslake.operators.joins import Lookup
+from opslake.operators.keys import rewind_filter
 from opslake.operators.limits import REQUEST_ORDER
 from opslake.operators.shaping import route
 from opslake.operators.throttle import KEY, TokenBucket, throttle
@@ -88,13 +89,15 @@ class Throttler(StreamJob):
         """The stored requests to judge again, and each key's state just before them."""
         bucket, time = self.bucket, F.col("requested_at")
         since = bucket.slot(bucket.tick(F.min(time))).alias("since")
-        touched = Lookup(requests.groupBy(KEY).agg(since), earliest=F.min("since"))
         # A bucket that saw nothing for as long as it takes to fill is full, whatever came before.
-        horizon = (touched.figures["earliest"] - bucket.capacity) // bucket.ticks_per_micro
+        felt_from = F.expr(f"(since - {bucket.capacity}) div {bucket.ticks_per_micro} - 1")
+        touched = Lookup(requests.groupBy(KEY).agg(since), horizon=F.min(felt_from))
+        horizon = touched.figures["horizon"]
 
         def still_felt(stored: DataFrame) -> DataFrame:
             is_recent = bucket.tick(time) >= F.col("since") - bucket.capacity
-            return touched.onto(stored, [KEY]).where(is_recent)
+            nearby = stored.where(rewind_filter(touched.rows, KEY, felt_from, "requested_at"))
+            return touched.onto(nearby, [KEY]).where(is_recent)
 
         recent = checkpoint(self.decisions.read(since=horizon, restrict=still_felt))
         redone, before = route(recent, bucket.tick(time) >= F.col("since"))
