@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from opslake.execution import checkpoint
 from opslake.operators.events import creations_in
-from opslake.operators.joins import join_lookup, matching
+from opslake.operators.joins import Lookup, join_lookup
+from opslake.operators.shaping import route
 from opslake.operators.uploads import UPLOAD_ORDER, in_bucket, requested_uploads, sync_actions
 from opslake.sinks.files import write_files
-from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.keyed import UpsertTable
+from opslake.sinks.operation_log import OperationLog
+from opslake.sources.contents import join_uploads
 
 
 def copy_created_objects(
@@ -71,17 +73,16 @@ class Site:
         due = actions.where(F.col("published"))
         if self.manifest.exists():
             due = due.join(self.manifest.read(), ["object_key", "etag"], "left_anti")
-        files = matching(uploads, due, ["file_id"]).select(
-            F.col("object_key").alias("key"),
-            F.md5("content").alias("etag"),
-            "content_type",
-            "content",
+        files = join_uploads(uploads, Lookup(due.select("file_id", "etag"))).select(
+            F.col("object_key").alias("key"), "file_id", "etag", "content_type", "content"
         )
-        written = write_files(files, self.files).where(F.col("error").isNull())
+        written, unwritten = route(write_files(files, self.files), F.isnull("error"))
         self.manifest.merge(
             written.select(F.col("key").alias("object_key"), "etag", "content_type")
         )
-        return actions.select("file_id", "object_key", "etag", "action", "published")
+        published = (F.col("published") & F.isnull("error")).alias("published")
+        outcomes = actions.join(unwritten.select("file_id", "error"), "file_id", "left")
+        return outcomes.select("file_id", "object_key", "etag", "action", published)
 
 
 def _copy_message() -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from opslake.functions.conditions import first_that_holds
 from opslake.functions.paths import file_name
 from opslake.functions.text import lenient_utf8
-from opslake.operators.joins import join_lookup, matching
+from opslake.operators.joins import Lookup, matching
 from opslake.operators.ordered import last_known, next_known, scan_in_order
+from opslake.sources.contents import join_uploads
 
 UPLOAD_ORDER = ["uploaded_at", "file_id"]
 
@@ -25,17 +26,13 @@ def in_bucket(files: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
 
 def newest_uploads(uploads: DataFrame) -> DataFrame:
     """The newest upload of each key of one bucket."""
-    uploaded_again = _versions(uploads).where(F.col("versions") > 1).drop("versions")
-    marked = join_lookup(uploads, uploaded_again, ["object_key"], "left")
-    is_newest = F.col("newest_id").isNull() | (F.col("newest_id") == F.col("file_id"))
-    return marked.where(is_newest).drop("newest_id")
+    return join_uploads(uploads, _newest_ids(uploads), "left_semi")
 
 
 def requested_uploads(uploads: DataFrame, requests: DataFrame) -> DataFrame:
     """The newest upload of each ``object_key`` that ``requests`` names, once per key."""
     wanted = matching(uploads.select("object_key", *UPLOAD_ORDER), requests, ["object_key"])
-    newest_ids = _versions(wanted).select(F.col("newest_id").alias("file_id"))
-    return join_lookup(uploads, newest_ids, ["file_id"], "left_semi")
+    return join_uploads(uploads, _newest_ids(wanted), "left_semi")
 
 
 def metadata_documents(uploads: DataFrame) -> DataFrame:
@@ -74,7 +71,19 @@ def sync_actions(fingerprints: DataFrame) -> DataFrame:
     ).drop("etag_before", "sent_later")
 
 
-def _versions(uploads: DataFrame) -> DataFrame:
-    return uploads.groupBy("object_key").agg(
-        F.max(F.struct(*UPLOAD_ORDER))["file_id"].alias("newest_id"), F.count("*").alias("versions")
+def uploads_as_of(requests: DataFrame, uploads: DataFrame, time: str) -> DataFrame:
+    """Add the ``file_id`` that each request's ``object_key`` had at its ``time``; null if none."""
+    marks = uploads.select(
+        "object_key", F.col("uploaded_at").alias(time), F.lit(False).alias("_asks"), "file_id"
     )
+    asking = requests.withColumn("_asks", F.lit(True))
+    timeline = asking.unionByName(marks, allowMissingColumns=True)
+    known = scan_in_order(
+        timeline, ["object_key"], [time, "_asks", "file_id"], {"_id": last_known(F.col("file_id"))}
+    )
+    return known.where("_asks").select(*requests.columns, F.col("_id").alias("file_id"))
+
+
+def _newest_ids(uploads: DataFrame) -> Lookup:
+    newest = F.max(F.struct(*UPLOAD_ORDER))["file_id"].alias("file_id")
+    return Lookup(uploads.groupBy("object_key").agg(newest).select("file_id"))

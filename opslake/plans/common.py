@@ -8,6 +8,7 @@ from opslake.execution import spread
 from opslake.functions.times import utc
 from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.tables import Table
+from opslake.sources.contents import located
 from opslake.sources.tables import read_table
 from opslake.storage import new_folder
 
@@ -17,7 +18,7 @@ NOW = utc("2025-04-01 00:00:00")
 
 def stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads, shared out over all cores for the work of opening them."""
-    return spread(read_table(spark, data_dir, "stored_files"), "file_id")
+    return spread(located(read_table(spark, data_dir, "stored_files")), "file_id")
 
 
 def new_table(spark: SparkSession, purpose: str, *partition_by: str) -> Table:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import logging
 from collections.abc import Iterator
+from itertools import chain
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,9 @@ from opslake import storage
 from opslake.execution import checkpoint_with, expand_rows
 from opslake.functions.delimited import join_record, joined_lines
 from opslake.objects import ObjectFolder
-from opslake.operators.joins import join_lookup
+from opslake.operators.joins import Lookup
+from opslake.operators.shaping import route
+from opslake.sources.contents import join_uploads
 
 RECORDS_PER_PIECE = 100_000
 
@@ -50,7 +53,7 @@ def write_members(archives: DataFrame, members: DataFrame, folder: str) -> DataF
     # A list is no longer than the directory of one archive, which the size limit bounds.
     wanted = F.collect_list(F.struct("member_no", "output_key")).alias("wanted")
     per_archive = members.groupBy("file_id").agg(wanted)
-    work = join_lookup(archives.select("file_id", "content"), per_archive, ["file_id"])
+    work = join_uploads(archives, Lookup(per_archive)).select("file_id", "content", "wanted")
     return _run(expand_rows(work, ["content", "wanted"], write, _MANIFEST), folder)
 
 
@@ -60,34 +63,29 @@ def write_delimited(
     """Write one delimited file per ``key``, each with its own ``header``.
 
     ``records`` also has ``record_no`` and ``fields``. Every file needs a row with record number 1,
-    which stands for the header alone. No task holds more than ``records_per_piece`` records: a
-    longer file continues in ``<key>.parts/``, in numbered pieces that repeat the header.
+    which stands for the header alone. No task holds more than ``records_per_piece`` records: the
+    later pieces of a long file are rendered in parallel into the shared folder, and their bytes
+    are then streamed behind the first.
     """
-    if storage.exists(records.sparkSession, folder):
-        _blank_old_pieces(records.where(F.col("record_no") == 1).select("key"), folder)
+    spark = records.sparkSession
+    scratch = storage.new_folder(spark, "pieces")
+    staged, target = ObjectFolder(spark, scratch), ObjectFolder(spark, folder)
+
+    def write(key: str, content: bytes, later: list[str] | None) -> Iterator[tuple]:
+        parts = chain([io.BytesIO(content)], map(staged.open, later or ()))
+        yield key, target.put_joined(key, parts)
+
+    fields = F.when(F.col("record_no") == 1, F.col("header")).otherwise(F.col("fields"))
+    line = F.concat(join_record(fields, separator), F.lit("\n"))
+    content = joined_lines("record_no", line).cast("binary").alias("content")
     piece = F.floor((F.col("record_no") - 1) / records_per_piece).alias("piece")
-    line = F.concat(join_record(F.col("fields"), separator), F.lit("\n"))
-    body = joined_lines("record_no", F.when(F.col("record_no") > 1, line)).alias("body")
-    continuation = F.format_string("%s.parts/%08d.csv", "key", "piece")
-    text = F.concat(join_record(F.col("header"), separator), F.lit("\n"), "body")
-    pieces = records.groupBy("key", "header", piece).agg(body)
-    files = pieces.select(
-        F.when(F.col("piece") == 0, F.col("key")).otherwise(continuation).alias("key"),
-        text.cast("binary").alias("content"),
-    )
-    return write_files(files, folder)
-
-
-def _blank_old_pieces(keys: DataFrame, folder: str) -> None:
-    """Overwrite the pieces of files about to be replaced, as the new files may have fewer."""
-    target = ObjectFolder(keys.sparkSession, folder)
-
-    def blank(key: str) -> Iterator[tuple]:
-        for piece_key, entry in target.children(f"{key}.parts/"):
-            if entry.size and entry.base_name.removesuffix(".csv").isdigit():
-                yield piece_key, target.put(piece_key, io.BytesIO())
-
-    _run(expand_rows(keys, ["key"], blank, _MANIFEST), folder)
+    first, rest = route(records, F.col("record_no") <= records_per_piece)
+    pieces = rest.groupBy(F.col("key").alias("whole"), piece).agg(content)
+    pieces = pieces.withColumn("key", F.concat_ws("/", F.sha2("whole", 256), "piece"))
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "key")))["key"]
+    later = write_files(pieces, scratch).groupBy("whole").agg(in_order).toDF("key", "later")
+    files = first.groupBy("key").agg(content).join(later.hint("shuffle_hash"), "key", "left")
+    return _run(expand_rows(files, ["key", "content", "later"], write, _MANIFEST), folder)
 
 
 def _run(writes: DataFrame, folder: str) -> DataFrame:

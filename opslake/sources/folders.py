@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from opslake.execution import checkpoint_with, expand_rows
 from opslake.objects import ObjectFolder
 
-MAX_FILE_BYTES = 100 * 1024 * 1024
+# What one value of a Spark row can hold.
+MAX_VALUE_BYTES = 2_000_000_000
 
 _ENTRIES_PER_VISIT = 20_000
 _BYTES_PER_TASK = 128 << 20
@@ -56,23 +57,27 @@ def scan_folder(
         prefixes = visited.select("prefix").dropna().repartition(tasks, "prefix")
 
 
-def read_uploads(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+def read_uploads(
+    spark: SparkSession, folder: str, where: Column | None = None, max_bytes: int = MAX_VALUE_BYTES
+) -> DataFrame:
     """The files of a folder in the shape of ``stored_files``, with the folder as their bucket.
 
     ``where`` picks files by ``object_key``, ``size_bytes`` or ``last_modified`` before any is
-    opened. Files over 100 MB are not opened either; like unreadable ones they have null content.
+    opened. Files over ``max_bytes`` are not opened either, and have null content.
     """
-    tree = ObjectFolder(spark, folder)
+    listing = scan_folder(spark, folder).where(F.lit(True) if where is None else where)
+    return fetch_uploads(listing, folder, max_bytes)
+
+
+def fetch_uploads(listing: DataFrame, folder: str, max_bytes: int = MAX_VALUE_BYTES) -> DataFrame:
+    """``read_uploads`` for some rows of ``scan_folder``."""
+    tree = ObjectFolder(listing.sparkSession, folder)
 
     def fetch(key: str, size: int) -> Iterator[tuple]:
-        content = tree.get(key) if size <= MAX_FILE_BYTES else None
+        content = tree.get(key) if size <= max_bytes else None
         yield key, size, mimetypes.guess_type(key)[0], content
 
-    listing = scan_folder(spark, folder).where(F.lit(True) if where is None else where)
-    count, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-    wanted = max((size or 0) // _BYTES_PER_TASK, count // _FILES_PER_TASK)
-    tasks = min(max(wanted, spark.sparkContext.defaultParallelism), max(count, 1))
-    files = listing.repartition(tasks, "object_key").select(
+    files = share_out(listing).select(
         F.xxhash64("object_key", "last_modified").alias("file_id"),
         F.lit(folder).alias("bucket"),
         F.col("last_modified").alias("uploaded_at"),
@@ -81,3 +86,11 @@ def read_uploads(spark: SparkSession, folder: str, where: Column | None = None)
     )
     outputs = "object_key string, size_bytes bigint, content_type string, content binary"
     return expand_rows(files, ["object_key", "size_bytes"], fetch, outputs)
+
+
+def share_out(listing: DataFrame) -> DataFrame:
+    """Deal rows to as many tasks as reading their ``size_bytes`` calls for."""
+    count, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
+    wanted = max((size or 0) // _BYTES_PER_TASK, count // _FILES_PER_TASK)
+    tasks = min(max(wanted, listing.sparkSession.sparkContext.defaultParallelism), max(count, 1))
+    return listing.repartition(tasks, *listing.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslake.execution import spread, together
+from opslake.execution import checkpoint, spread, together
 from opslake.functions.conditions import first_that_holds
 from opslake.functions.paths import file_name
 from opslake.jobs.people import WORKBOOK_PATTERN, WORKBOOK_PREFIX, PeopleWorkbooks, is_workbook_name
@@ -18,6 +18,7 @@ from opslake.operators.uploads import UPLOAD_ORDER, in_bucket, metadata_document
 from opslake.sinks.files import write_files
 from opslake.sinks.keyed import LatestTable
 from opslake.sinks.tables import Table
+from opslake.sources.contents import join_uploads, located
 from opslake.sources.tables import stream_table
 from opslake.streaming.job import StreamJob
 
@@ -114,19 +115,21 @@ class BlobCopier(StreamJob):
         self, data_dir: str, interval: str | None = "1 minute", max_files: int | None = 10
     ) -> StreamingQuery:
         """Look at ``stored_files`` every ``interval``, taking at most ``max_files`` input files."""
-        return self.start(stream_table(self.spark, data_dir, "stored_files", max_files), interval)
+        uploads = located(stream_table(self.spark, data_dir, "stored_files", max_files))
+        return self.start(uploads, interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         blobs = in_bucket(stream, self.container, self.prefix)
-        return blobs.select(file_name("object_key").alias("key"), *UPLOAD_ORDER, "content")
+        size = F.octet_length("content").cast("long")
+        return blobs.withColumns({"key": file_name("object_key"), "copied_bytes": size})
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        readable = rows.where(F.col("content").isNotNull())
-        granted = Lookup(self._owners.winners(readable.drop("content")))
-        newest = granted.onto(readable, ["file_id"], "left_semi").select("key", "content")
+        blobs = checkpoint(rows.select("key", *UPLOAD_ORDER, "copied_bytes"))
+        granted = Lookup(self._owners.winners(blobs.dropna().drop("copied_bytes")))
+        newest = join_uploads(rows, granted, "left_semi").select("key", "content")
         unwritten = write_files(newest, self.destination).dropna()
-        error = F.when(F.col("content").isNull(), "unreadable").otherwise(F.col("error"))
-        judged = join_lookup(rows, unwritten, ["key"], "left").withColumn("error", error)
+        error = F.when(F.col("copied_bytes").isNull(), "unreadable").otherwise(F.col("error"))
+        judged = join_lookup(blobs, unwritten, ["key"], "left").withColumn("error", error)
         copied, failed = route(
             judged.withColumnRenamed("key", "blob_name"), F.col("error").isNull()
         )
@@ -138,7 +141,7 @@ class BlobCopier(StreamJob):
             F.lit(self.destination_container).alias("destination_container"),
             F.col("uploaded_at").alias("operation_time"),
             F.lit("SUCCESS").alias("status"),
-            F.octet_length("content").cast("long").alias("copied_bytes"),
+            "copied_bytes",
         )
         together(
             self.spark,
