@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,38 +21,44 @@ from opslake.operators.loading import (
     table_of_key,
 )
 from opslake.sinks.operation_log import OperationLog
-from opslake.sinks.tables import Table
+from opslake.sinks.tables import Table, TableNotFound
 from opslake.sources.archives import read_member_records
-from opslake.sources.delimited import read_records
+from opslake.sources.delimited import read_sound_files
 from opslake.sources.workbooks import read_workbooks
 
 IMPORT_PREFIX = "imports/"
 
-_TABLES_AT_A_TIME = 64
-
 
 class TableLoader:
     """A folder of text tables, each with ``id`` and ``created_at``, that files are loaded into.
 
-    A load first writes the rows of all its files to ``journal``, by table. Appending its verdicts
-    to ``files`` then commits it, so every file is loaded wholly or not at all. Last, each table
-    gets its rows under its own column names. The next load finishes that step if it was
-    interrupted, and passes over the files that are already loaded.
+    A load writes the rows of all its files once, partitioned by table, with their values as an
+    array; column names are applied on reading. Appending its verdicts to ``files`` then commits it,
+    so every file is loaded wholly or not at all. Files that are already loaded are passed over.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
         self.files = Table(spark, f"{folder}/files")
-        self.journal = Table(spark, f"{folder}/journal", partition_by=["target_table"])
-
-    def table(self, name: str) -> Table:
-        """One of the loaded tables."""
-        return Table(self.spark, f"{self.folder}/tables/{require_identifier(name)}")
+        self._rows = Table(spark, f"{folder}/rows", partition_by=["target_table"])
+
+    def read(self, table: str) -> DataFrame:
+        """A loaded table under its own column names. Raises ``TableNotFound`` for any other."""
+        is_wanted = F.col("target_table") == require_identifier(table)
+        definition = self.files.read().where(is_wanted).select("table_columns").dropna().first()
+        if definition is None:
+            raise TableNotFound(f"table {table} does not exist")
+        values = [F.get("cell_values", at).alias(name) for at, name in enumerate(definition[0])]
+        committed = self._rows.read_batches(self.files.batches())
+        return committed.where(is_wanted).select("id", *values, "created_at")
 
     def load_folder(self, source: str) -> DataFrame:
         """Load the comma-separated files of a folder; a subfolder's name is that of its table."""
-        return self.load_delimited(read_records(self.spark, source, IMPORT_PREFIX))
+        records, damaged = read_sound_files(self.spark, source, ",", IMPORT_PREFIX)
+        refused = damaged.withColumnRenamed("problem", "outcome").withColumn(
+            "target_table", table_of_key(F.col("object_key"))
+        )
+        return self.load(_import_records(records), refused=refused)
 
     def load_delimited(self, records: DataFrame) -> DataFrame:
         """Load the comma-separated files under ``imports/`` among ``records``."""
@@ -94,7 +98,6 @@ class TableLoader:
         """
         known = self._known_tables(declared or {})
         if self.files.exists():
-            self._publish(self.files.batches()[-1])
             loaded = self.files.read().where(F.col("outcome") == "loaded").select("object_key")
             records = join_lookup(records, loaded, ["object_key"], "left_anti")
         judged = Lookup(judge_files(profile_files(records, ["object_key", "target_table"]), known))
@@ -103,11 +106,11 @@ class TableLoader:
             verdicts = verdicts.unionByName(refused, allowMissingColumns=True).fillna(0)
 
         load = f"load-{uuid.uuid4().hex}"
-        journalled = self.journal.append(rows.withColumn("created_at", F.current_timestamp()), load)
+        stored = self._rows.append(rows.withColumn("created_at", F.current_timestamp()), load)
         self.files.append(verdicts, load)
-        definitions = self._publish(load)
-        return definitions.onto(journalled, ["target_table"]).select(
-            "target_table", "id", "object_key", "record_no", "column_names", "cell_values"
+        names = F.col("table_columns").alias("column_names")
+        return judged.onto(stored.drop("target_table"), ["object_key"]).select(
+            "target_table", "id", "object_key", "record_no", names, "cell_values"
         )
 
     def _known_tables(self, declared: Mapping[str, Sequence[str]]) -> DataFrame | None:
@@ -124,21 +127,6 @@ class TableLoader:
             F.sum("rows_inserted").alias("last_id"),
         )
 
-    def _publish(self, load: str) -> Lookup:
-        """Give each table its rows of a committed load; return the tables' ``column_names``."""
-        verdicts, rows = self.files.read_batch(load), self.journal.read_batch(load)
-        names = F.col("table_columns").alias("column_names")
-        definitions = Lookup(verdicts.select("target_table", names).dropna().distinct())
-
-        def publish(table: str, columns: list[str]) -> None:
-            values = [F.get("cell_values", place).alias(name) for place, name in enumerate(columns)]
-            own_rows = rows.where(F.col("target_table") == table)
-            self.table(table).append(own_rows.select("id", *values, "created_at"), load)
-
-        for tables in batched(definitions.rows.toLocalIterator(), _TABLES_AT_A_TIME):
-            together(self.spark, *(partial(publish, *table) for table in tables))
-        return definitions
-
 
 def report_imports(records: DataFrame, log: OperationLog) -> DataFrame:
     """Tell what loading the files under ``imports/`` into empty tables would do, and log it."""
@@ -159,7 +147,7 @@ def load_archived_files(archives: DataFrame, loaded: Table, refused: Table) -> D
     """Load the comma-separated members of ``archives``, each wholly or not at all."""
     keys = ["file_id", "member_no", "member_name"]
     records = checkpoint(read_member_records(archives.select("file_id", "size_bytes", "content")))
-    members = records.where(F.col("problem").isNull()).select(
+    members = records.where(F.col("member_no").isNotNull()).select(
         *keys, "record_no", split_record(F.col("record_text"), ",").alias("fields")
     )
     flags = ("bad_encoding", "bad_header", "value_too_long")
@@ -172,6 +160,8 @@ def load_archived_files(archives: DataFrame, loaded: Table, refused: Table) -> D
     )
     problems = records.select(*keys, "problem").union(verdicts.rows.select(*keys, "outcome"))
     problems = problems.where(F.col("problem") != "loaded")
+    # A member with an unclosed quote also fails as undecodable; the first is the better reason.
+    problems = problems.groupBy(*keys).agg(F.max("problem").alias("problem"))
     stored, _ = together(
         archives.sparkSession, lambda: loaded.replace(rows), lambda: refused.replace(problems)
     )

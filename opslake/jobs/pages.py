@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from opslake import storage
 from opslake.functions.text import require_identifier
+from opslake.jobs.loading import TableLoader
 from opslake.operators.calls import DEFAULT_PAGE_ROWS
 from opslake.operators.paging import MAX_PAGE_ROWS, page_by_offset
 from opslake.operators.shaping import stringify
 from opslake.sinks.operation_log import OperationLog
-from opslake.sinks.tables import Table, TableNotFound
+from opslake.sinks.tables import TableNotFound
 from opslake.sources.tables import read_table
 
 _OPERATION = "read_from_rds"
@@ -36,9 +37,9 @@ def read_page(
 ) -> DataFrame:
     """A page of a table in ``folder``, which holds Parquet tables or those of a ``TableLoader``.
 
-    Rows come with ``position``, ``page_rows``, ``total_rows`` and ``has_more``, and values that
-    JSON has no type for as text. A bad request is logged and raises ``ValueError`` or
-    ``TableNotFound``.
+    Each ``row`` is a struct, in which values that JSON has no type for are text. Beside it stand
+    ``position``, ``page_rows``, ``total_rows`` and ``has_more``. A bad request is logged and raises
+    ``ValueError`` or ``TableNotFound``.
     """
     try:
         table = _open_checked(spark, folder, request)
@@ -51,8 +52,9 @@ def read_page(
     log.note(_OPERATION, table_name=request.table_name, offset=offset, rows_returned=page_rows)
     order = list(dict.fromkeys([request.order_by, request.key]))
     page = page_by_offset(table, order, request.order_dir.upper() == "DESC", limit, offset)
-    return stringify(page).withColumns(
+    return page.withColumns(
         {
+            "row": stringify(F.col("row"), table.schema),
             "page_rows": F.lit(page_rows).cast("long"),
             "total_rows": F.lit(total_rows).cast("long"),
             "has_more": F.lit(offset + limit < total_rows),
@@ -65,11 +67,11 @@ def _open_checked(spark: SparkSession, folder: str, request: PageRequest) -> Dat
     columns = {require_identifier(request.order_by), require_identifier(request.key)}
     if request.order_dir.upper() not in ("ASC", "DESC"):
         raise ValueError(f"order_dir must be ASC or DESC, not {request.order_dir!r}")
-    loaded = Table(spark, f"{folder}/{name}")
-    if loaded.exists():
-        table = loaded.read()
-    elif storage.exists(spark, f"{folder}/{name}.parquet"):
+    loader = TableLoader(spark, folder)
+    if storage.exists(spark, f"{folder}/{name}.parquet"):
         table = read_table(spark, folder, name)
+    elif loader.files.exists():
+        table = loader.read(name)
     else:
         raise TableNotFound(f"table {name} does not exist")
     if unknown := columns - set(table.columns):

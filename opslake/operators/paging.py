@@ -8,69 +8,135 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.execution import checkpoint
+from opslake.functions.conditions import first_that_holds
 from opslake.functions.delimited import field_named
 from opslake.operators.joins import join_lookup, matching
+from opslake.operators.keys import top_by_key
 from opslake.operators.loading import RESERVED_COLUMNS
 from opslake.operators.ordered import last_known, next_known, row_number, running_sum, scan_in_order
+from opslake.operators.shaping import route
 
 MAX_PAGE_ROWS = 1000
 
 # Up to this depth, keeping the leading rows of every task is cheaper than numbering all rows.
 _SHALLOW_ROWS = 10_000
+_EARLY_RANKED_ROWS = 999
+_ORDER = ["table_name", "order_by", "order_dir"]
 
 
 def page_by_offset(
     table: DataFrame, order: Sequence[str], descending: bool, limit: int, offset: int
 ) -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + limit`` of a unique ``order``, with their ``position``."""
+    """Rows ``offset + 1`` to ``offset + limit`` of a unique ``order``: ``position`` and ``row``."""
     limit = min(limit, MAX_PAGE_ROWS)
+    rows = table.select(F.struct(*order).alias("rank"), F.struct("*").alias("row"))
     if offset + limit > _SHALLOW_ROWS:
-        numbered = scan_in_order(table, [], order, {"position": row_number(backwards=descending)})
-        return numbered.where(F.col("position").between(offset + 1, offset + limit))
-    ordering = [F.desc(name) if descending else F.asc(name) for name in order]
-    page = table.orderBy(*ordering).offset(offset).limit(limit)
+        numbered = scan_in_order(rows, [], ["rank"], {"position": row_number(backwards=descending)})
+        on_page = F.col("position").between(offset + 1, offset + limit)
+        return numbered.where(on_page).select("position", "row")
+    ordering = F.desc("rank") if descending else F.asc("rank")
+    page = rows.orderBy(ordering).offset(offset).limit(limit)
     # This window sees only the page.
-    place_on_page = F.row_number().over(Window.orderBy(*ordering))
-    return page.withColumn("position", place_on_page.cast("long") + offset)
+    place_on_page = F.row_number().over(Window.orderBy(ordering))
+    return page.select((place_on_page.cast("long") + offset).alias("position"), "row")
 
 
 def serve_pages(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """The page of each checked request, from the ``rows`` that a ``TableLoader`` returns.
 
-    A table is numbered once for each order that is asked for, however many requests share it, and a
-    request then looks up its places. One for an unknown table or column gets no rows.
+    Every request has an ``outcome``. One that is ``served`` gets its rows, and any other a single
+    row: ``unknown_table``, ``unknown_column``, or ``empty_page``, which tells the ``total_rows``.
+    Each order is worked out once, however many requests share it.
     """
-    order_keys = ["table_name", "order_by"]
     rows = rows.withColumnRenamed("target_table", "table_name")
     tables = rows.groupBy("table_name", "column_names").agg(F.count("*").alias("total_rows"))
     order_by, offset, total = F.col("order_by"), F.col("page_offset"), F.col("total_rows")
+    end, position = offset + F.col("page_limit"), F.col("position")
     is_column = order_by.isin(RESERVED_COLUMNS) | F.array_contains("column_names", order_by)
-    served = checkpoint(
-        join_lookup(requests.withColumn("order_by", F.lower(order_by)), tables, ["table_name"])
-        .where(is_column & (F.col("page_limit") > 0) & (offset < total))
+    refusals = {
+        "unknown_table": total.isNull(),
+        "unknown_column": ~is_column,
+        "empty_page": (F.col("page_limit") <= 0) | (offset >= total),
+    }
+    judged = checkpoint(
+        join_lookup(requests, tables, ["table_name"], "left")
+        .withColumn("order_by", F.lower(order_by))
+        .withColumn("outcome", first_that_holds(refusals, otherwise="served"))
         .drop("column_names")
     )
+    served, others = route(judged, F.col("outcome") == "served")
+    served = served.withColumn("depth", F.least(end, total))
+    places = served.withColumn("position", F.explode(F.sequence(offset + 1, "depth")))
+    wanted = matching(_leading_rows(rows, served), places, [*_ORDER, "position"])
+    pages = join_lookup(places, wanted, [*_ORDER, "position"])
+    is_page = F.col("outcome").isin("served", "empty_page")
+    has_more = F.when(is_page, F.col("page_limit") < total - offset)
+    return pages.unionByName(others, allowMissingColumns=True).select(
+        "call_id",
+        "outcome",
+        position,
+        "table_name",
+        "id",
+        "cell_values",
+        total,
+        has_more.alias("has_more"),
+    )
+
 
+def _leading_rows(rows: DataFrame, served: DataFrame) -> DataFrame:
+    """For each order that is asked for, its rows with their ``position``, down to its ``depth``.
+
+    Unless an order is read deep, each task passes on only its own leading rows.
+    """
+    orders = served.groupBy(*_ORDER).agg((F.max("depth") > _EARLY_RANKED_ROWS).alias("is_deep"))
     # Ids rise with created_at, so ordering by either leaves the value null and goes by id alone.
-    value = field_named(F.col("column_names"), F.col("cell_values"), order_by)
-    ordered = join_lookup(rows, served.select(*order_keys).distinct(), ["table_name"])
-    numbered = scan_in_order(
-        ordered.withColumn("value", value), order_keys, ["value", "id"], {"place": row_number()}
+    value = field_named(F.col("column_names"), F.col("cell_values"), F.col("order_by"))
+    rank, ascends = F.struct(value.alias("value"), "id"), F.col("order_dir") == "ASC"
+    ranked = join_lookup(rows, orders, ["table_name"]).withColumn("rank", rank)
+    deep, shallow = (
+        part.select(*_ORDER, "rank", "id", "cell_values")
+        for part in route(ranked, F.col("is_deep"))
     )
-    end, position = offset + F.col("page_limit"), F.col("position")
-    place = F.when(F.col("order_dir") == "ASC", position).otherwise(total + 1 - position)
-    places = served.withColumn("position", F.explode(F.sequence(offset + 1, F.least(end, total))))
-    places = places.withColumns({"place": place, "has_more": end < total})
-    wanted = matching(numbered, places, [*order_keys, "place"])
-    return join_lookup(places, wanted, [*order_keys, "place"]).select(
-        "call_id", position, "table_name", "id", "cell_values", total, "has_more"
+    either_way = [F.when(ascends, F.col("rank")), F.desc("rank")]
+    leading = top_by_key(shallow, _ORDER, either_way, _EARLY_RANKED_ROWS)
+    position = F.when(ascends, F.col("up")).otherwise(F.col("down"))
+    counts = {"up": row_number(), "down": row_number(backwards=True), "position": position}
+    return leading.union(scan_in_order(deep, _ORDER, ["rank"], counts).select(*leading.columns))
+
+
+def pages_after(requests: DataFrame, rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """For each request, the ``limit`` rows after its ``cursor``, or the first ones if that is null.
+
+    Rows come with their ``position`` on the page and the page's ``next_cursor``, which is null at
+    the end. Distinct cursors are sorted in among the rows, so that the table is ordered only once.
+    """
+    cursors = requests.select(F.col("cursor").alias(key), F.lit(True).alias("_asks")).distinct()
+    both = rows.withColumn("_asks", F.lit(False)).unionByName(cursors, allowMissingColumns=True)
+    is_row, place, position = ~F.col("_asks"), F.col("_place"), F.col("position")
+    counts = {"_place": running_sum(is_row.cast("int")), "_more": next_known(F.when(is_row, True))}
+    numbered, asked = route(checkpoint(scan_in_order(both, [], [key, "_asks"], counts)), is_row)
+    places = asked.select(
+        F.struct(F.col(key).alias("cursor")).alias("_page"),
+        place,
+        F.explode(F.sequence(F.lit(1), F.lit(limit))).alias("position"),
+    ).withColumn("_place", place + position)
+    entry = F.struct(position, *rows.columns)
+    pages = (
+        join_lookup(places, matching(numbered, places, ["_place"]), ["_place"])
+        .groupBy("_page")
+        .agg(
+            F.collect_list(entry).alias("_entries"),
+            F.max(F.when((position == limit) & F.col("_more"), F.col(key))).alias("next_cursor"),
+        )
     )
+    answered = join_lookup(requests.withColumn("_page", F.struct("cursor")), pages, ["_page"])
+    return answered.select(*requests.drop("cursor").columns, F.inline("_entries"), "next_cursor")
 
 
 def page_after(rows: DataFrame, key: str, after: object | None, limit: int) -> DataFrame:
     """The next rows after the cursor ``after`` in the order of a unique ``key``."""
     remaining = rows if after is None else rows.where(F.col(key) > F.lit(after))
-    return remaining.orderBy(key).limit(min(limit, MAX_PAGE_ROWS))
+    return remaining.orderBy(key).limit(limit)
 
 
 def cursor_pages(listings: DataFrame, is_match: Column, page_size: int = 100) -> DataFrame:

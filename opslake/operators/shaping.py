@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opslake.functions.conditions import holds
 from opslake.functions.text import is_filled, lenient_utf8
 from opslake.functions.times import utc_text
 
 
-def normalize_columns(table: DataFrame) -> DataFrame:
-    """Lower-case the column names and put ``_`` for each space; raise if two become the same."""
-    names = [name.lower().replace(" ", "_") for name in table.columns]
-    clashes = [name for name, count in Counter(names).items() if count > 1]
-    if clashes:
-        raise ValueError(f"column names clash once normalised: {clashes}")
-    return table.toDF(*names)
-
-
-def stringify(table: DataFrame) -> DataFrame:
-    """Turn the columns that JSON has no type for (times, dates, decimals, bytes) into text."""
+def stringify(row: Column, schema: StructType) -> Column:
+    """A struct whose fields without a JSON type (times, dates, decimals, bytes) are made text."""
     conversions = {
         "timestamp": utc_text,
         "timestamp_ntz": lambda column: F.substring_index(column.cast("string"), ".", 1),
@@ -31,13 +22,11 @@ def stringify(table: DataFrame) -> DataFrame:
         "decimal": lambda column: column.cast("string"),
         "binary": lenient_utf8,
     }
-    return table.withColumns(
-        {
-            field.name: conversions[field.dataType.typeName()](table[field.name])
-            for field in table.schema
-            if field.dataType.typeName() in conversions
-        }
-    )
+    fields = [
+        conversions.get(field.dataType.typeName(), F.lit)(row[field.name]).alias(field.name)
+        for field in schema
+    ]
+    return F.struct(*fields)
 
 
 def missing_fields(fields: Mapping[str, Column]) -> Column:

@@ -1,54 +1,116 @@
-"""Reads folders of delimited text files."""
+"""Reads folders of delimited text files, hidden names included."""
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake import storage
-from opslake.execution import checkpoint
-from opslake.functions.delimited import joined_lines
-from opslake.functions.paths import key_below, url_decode
-from opslake.operators.ordered import running_sum, scan_in_order
+from opslake.execution import checkpoint, expand_rows
+from opslake.functions.conditions import first_that_holds
+from opslake.functions.delimited import joined_lines, open_quote_pattern
+from opslake.functions.text import full_match
+from opslake.objects import ObjectFolder
+from opslake.operators.joins import Lookup, join_lookup
+from opslake.operators.ordered import last_known, running_sum, scan_in_order
+from opslake.operators.shaping import route
+from opslake.sources.folders import scan_folder, share_out
+
+SPLIT_BYTES = 32 << 20
 
+_RECORD = ["object_key", "record_no"]
 
-def read_delimited(spark: SparkSession, path: str, separator: str = ";") -> DataFrame:
-    """Files that share one header, as a table of text columns."""
-    return spark.read.csv(path, sep=separator, header=True, escape='"', multiLine=True)
 
+def read_sound_files(
+    spark: SparkSession, folder: str, separator: str, key_prefix: str = ""
+) -> tuple[DataFrame, DataFrame]:
+    """The records of the files that can be read whole, and the ``problem`` of each other file."""
+    records = read_records(spark, folder, separator, key_prefix)
+    problems = records.select("object_key", "problem").dropna()
+    damaged = Lookup(problems.groupBy("object_key").agg(F.max("problem").alias("problem")))
+    return damaged.onto(records.drop("problem"), ["object_key"], "left_anti"), damaged.rows
 
-def read_records(spark: SparkSession, folder: str, key_prefix: str = "") -> DataFrame:
+
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    separator: str,
+    key_prefix: str = "",
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
     """All files under a folder in the shape of ``csv_records``, whatever their headers.
 
     ``object_key`` is ``key_prefix`` plus the path below the folder. Spark's multi-line CSV reader
-    gives each file to one task. Here files are split freely into lines, and a line starts a record
-    if an even number of quotes came before it. Text that is not UTF-8 gives a null record.
+    gives each file to one task. Here files are split freely into lines, and the lines of a quoted
+    field are then joined again. A record that is not UTF-8, or whose quote is never closed, has no
+    text but a ``problem``.
     """
-    root = storage.qualified(spark, folder)
-    path = url_decode(F.col("_metadata.file_path"), plus_is_space=False)
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.concat(F.lit(key_prefix), key_below(root, path)).alias("object_key"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place_in_split"),
-        "value",
+    lines = _read_lines(spark, folder, split_bytes)
+    lines = lines.withColumn("object_key", F.concat(F.lit(key_prefix), "object_key"))
+    numbered = checkpoint(_number_records(checkpoint(lines), separator))
+    valid = F.try_validate_utf8("value")
+    line = F.when(F.col("ends"), F.regexp_replace(valid, r"\r?\n?\z", "")).otherwise(valid)
+    whole, others = route(numbered, F.col("starts") & F.col("ends") & valid.isNotNull())
+    problem = first_that_holds(
+        {"unclosed_quote": ~F.bool_or("ends"), "bad_encoding": F.bool_or(valid.isNull())}
     )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    numbered = checkpoint(
-        scan_in_order(
-            lines,
-            ["object_key"],
-            ["split_start", "place_in_split"],
-            {"quotes": running_sum(quotes)},
-            {"starts": (F.col("quotes") - quotes) % 2 == 0, "ends": F.col("quotes") % 2 == 0},
-            {"record_no": running_sum(F.col("starts").cast("int"))},
-        )
+    damaged = others.groupBy(*_RECORD).agg(problem.alias("problem")).dropna()
+    rejoined = (
+        join_lookup(others, damaged, _RECORD, "left_anti")
+        .groupBy(*_RECORD)
+        .agg(joined_lines("place", line))
     )
-    valid = F.try_validate_utf8("value")
-    line = F.when(F.col("ends"), F.regexp_replace(valid, r"\r\z", "")).otherwise(
-        F.concat(valid, F.lit("\n"))
+    sound = whole.select(*_RECORD, line.alias("record_text")).union(rejoined)
+    return sound.unionByName(damaged, allowMissingColumns=True)
+
+
+def _read_lines(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
+    """Each line with its end, as ``value``, and the ``place`` of its first byte in the file."""
+    tree = ObjectFolder(spark, folder)
+
+    def lines_of(key: str, start: int) -> Iterator[tuple]:
+        with io.BufferedReader(tree.open(key), 1 << 20) as stream:
+            place = stream.seek(start - 1) + len(stream.readline()) if start else 0
+            while place < start + split_bytes and ((line := stream.readline()) or not place):
+                yield key, place, line
+                place += len(line) or 1
+
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    splits = (
+        scan_folder(spark, folder)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes))))
+        .withColumn("size_bytes", F.least(F.col("size_bytes") - F.col("start"), F.lit(split_bytes)))
+    )
+    inputs, outputs = ["object_key", "start"], "object_key string, place bigint, value binary"
+    lines = expand_rows(share_out(splits).select(*inputs), inputs, lines_of, outputs)
+    return lines.withColumn("value", F.col("value").cast("string"))
+
+
+def _number_records(lines: DataFrame, separator: str) -> DataFrame:
+    """Add ``record_no``, and whether a line ``starts`` and ``ends`` its record.
+
+    Whether a line ends inside quotes is worked out for both ways in which it may begin. So a line
+    keeps that state, flips it, or sets it; the state is the last one set plus the flips since.
+    """
+    beginnings = {"if_outside": F.col("value"), "if_inside": F.concat(F.lit('"'), "value")}
+    pattern = open_quote_pattern(separator)
+    lines = lines.withColumns(
+        {name: full_match(text, pattern) for name, text in beginnings.items()}
+    )
+    if_outside, if_inside = map(F.col, beginnings)
+    flips = (if_outside & ~if_inside).cast("int")
+    reset = F.when(if_outside == if_inside, if_outside.cast("int") + F.col("flips"))
+    starts = (F.coalesce("reset", F.lit(0)) + F.col("flips") - flips) % 2 == 0
+    return scan_in_order(
+        lines,
+        ["object_key"],
+        ["place"],
+        {"flips": running_sum(flips)},
+        {"reset": last_known(reset), "starts": starts},
+        {
+            "record_no": running_sum(F.col("starts").cast("int")),
+            "ends": ~F.when(F.col("starts"), if_outside).otherwise(if_inside),
+        },
     )
-    is_whole = F.col("starts") & F.col("ends")
-    rejoined = joined_lines(F.struct("split_start", "place_in_split"), line)
-    whole = numbered.where(is_whole).select("object_key", "record_no", line.alias("record_text"))
-    broken = numbered.where(~is_whole).groupBy("object_key", "record_no")
-    return whole.union(broken.agg(F.when(F.every(valid.isNotNull()), rejoined)))

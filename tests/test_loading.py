@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from opslake.cli import main
 from opslake.jobs.loading import TableLoader, load_archived_files
 from opslake.jobs.pages import PageRequest, read_page
-from opslake.operators.paging import page_after, page_by_offset
-from opslake.operators.shaping import normalize_columns, stringify
+from opslake.operators.paging import page_after, page_by_offset, serve_pages
+from opslake.operators.shaping import stringify
 from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.tables import Table, TableNotFound
 from tests.support import assert_same_rows, frame, records, tuples, upload, workbook_of, zip_of
@@ -30,17 +30,17 @@ def test_files_load_wholly_or_not_at_all(spark, tmp_path):
     loader = TableLoader(spark, str(tmp_path))
     loader.load_delimited(frame(spark, "csv_records", rows))
 
-    table = loader.table("t").read()
+    table = loader.read("t")
     assert table.columns == ["id", "a", "b", "created_at"]
     expected = [(1, "", '1,"'), (2, " 2", " 2"), (3, None, "é" * 255), (4, None, "")]
     assert_same_rows(table.drop("created_at"), expected)
-    assert loader.table("imported_data").read().count() == 0
+    assert loader.read("imported_data").count() == 0
     verdicts = loader.files.read()
     assert dict(tuples(verdicts, "object_key", "outcome")) == {k: v[0] for k, v in files.items()}
     assert dict(tuples(verdicts, "object_key", "rows_skipped"))["imports/t/2.csv"] == 3
 
 
-@pytest.mark.parametrize("failing_table", ["files", "tables/t"])
+@pytest.mark.parametrize("failing_table", ["files", "rows"])
 def test_a_restart_loads_no_file_twice_and_ids_go_on(
     spark, tmp_path, crash_before_writing, failing_table
 ):
@@ -48,10 +48,11 @@ def test_a_restart_loads_no_file_twice_and_ids_go_on(
     loader = TableLoader(spark, str(tmp_path))
     with crash_before_writing(failing_table):
         loader.load_delimited(frame(spark, "csv_records", first))
-    assert not loader.table("t").exists()
+    with pytest.raises(TableNotFound):
+        loader.read("t")
 
     loader.load_delimited(frame(spark, "csv_records", first + records("imports/t/c.csv", "y", "5")))
-    rows = loader.table("t").read().drop("created_at")
+    rows = loader.read("t").drop("created_at")
     assert_same_rows(rows, [(1, "1", "2"), (2, "3", "4"), (3, None, "5")])
 
 
@@ -68,7 +69,7 @@ def test_sheets_load_with_their_blank_rows_and_refusals_have_reasons(spark, tmp_
     for _ in range(2):
         loader.load_sheets(uploads, "S", "sales", ["a", "b"])
     assert_same_rows(
-        loader.table("sales").read().drop("created_at"), [(1, None, ""), (2, None, "7")]
+        loader.read("sales").drop("created_at"), [(1, None, ""), (2, None, "7")]
     )
     assert dict(tuples(loader.files.read(), "object_key", "outcome")) == {key: key for key in books}
 
@@ -79,6 +80,8 @@ def test_archive_members_load_each_on_their_own(spark, tmp_path):
         "good.CSV": b'A,b\r\n"x\r\ny",\n\nshort\nlone\rcr,last',
         "encoding.csv": b"a\n1\n\xff,skipped\n",
         "empty.csv": b"",
+        "stray.csv": b'a\n5" pipe\nnext',
+        "open.csv": b'a\n"never closed\nnext',
         "long.csv": b"a\n" + b"x" * 256,
         "notes.txt": b"a\n1\n",
     }
@@ -87,19 +90,21 @@ def test_archive_members_load_each_on_their_own(spark, tmp_path):
     rows = load_archived_files(frame(spark, "stored_files", uploads), loaded, refused)
 
     assert_same_rows(
-        rows.select("record_no", "cell_values"), [(2, ["x\r\ny", ""]), (5, ["lone\rcr", "last"])]
+        rows.select("record_no", "cell_values"),
+        [(2, ["x\r\ny", ""]), (5, ["lone\rcr", "last"]), (2, ['5" pipe']), (3, ["next"])],
     )
     assert dict(tuples(refused.read(), "member_name", "problem")) == {
         "encoding.csv": "bad_encoding",
         "empty.csv": "bad_header",
         "long.csv": "value_too_long",
+        "open.csv": "unclosed_quote",
         None: "invalid",
     }
 
 
 def test_a_folder_is_loaded_and_paged_from_the_command_line(spark, tmp_path):
     (tmp_path / "in/letters").mkdir(parents=True)
-    (tmp_path / "in/letters/a.csv").write_text("lettera,valore\na,1\nb,2\nc,3\nd,4\n")
+    (tmp_path / "in/letters/a.csv").write_text("position,_part\na,1\nb,2\nc,3\nd,4\n")
     main(["load", str(tmp_path / "in"), str(tmp_path / "db")])
     main(
         [
@@ -112,8 +117,60 @@ def test_a_folder_is_loaded_and_paged_from_the_command_line(spark, tmp_path):
             "3",
         ]
     )
-    page = tuples(pq.read_table(tmp_path / "page"), "position", "lettera", "total_rows", "has_more")
-    assert sorted(page) == [(1, "d", 4, True), (2, "c", 4, True), (3, "b", 4, True)]
+    columns = "position", "row.position", "row._part", "total_rows", "has_more"
+    page = tuples(pq.read_table(tmp_path / "page").flatten(), *columns)
+    assert sorted(page) == [(1, "d", "4", 4, True), (2, "c", "3", 4, True), (3, "b", "2", 4, True)]
+
+
+def test_hidden_files_and_stray_quotes_load_and_unclosed_quotes_are_refused(spark, tmp_path):
+    (tmp_path / "in/staff").mkdir(parents=True)
+    lines = ["name", *['5" pipe' if n == 1 else "x" for n in range(1000)]]
+    (tmp_path / "in/staff/_b.csv").write_text("\n".join(lines))
+    (tmp_path / "in/staff/c.csv").write_text('name\nfine\n"open\nrest\n')
+    loader = TableLoader(spark, str(tmp_path / "db"))
+    assert loader.load_folder(str(tmp_path / "in")).count() == 1000
+    assert dict(tuples(loader.files.read(), "object_key", "outcome")) == {
+        "imports/staff/_b.csv": "loaded",
+        "imports/staff/c.csv": "unclosed_quote",
+    }
+
+
+def test_the_jobs_of_a_load_do_not_grow_with_its_tables(spark, tmp_path):
+    def jobs_for(tables):
+        rows = [row for n in range(tables) for row in records(f"imports/t{n}/a.csv", "x", "1")]
+        spark.sparkContext.setJobGroup(f"load-{tables}", "")
+        TableLoader(spark, f"{tmp_path}/{tables}").load_delimited(frame(spark, "csv_records", rows))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load-{tables}"))
+
+    assert jobs_for(40) <= jobs_for(2) + 2
+
+
+def test_every_page_request_has_an_outcome(spark, at_any_scale):
+    rows = spark.range(1, 1201).selectExpr(
+        "'t' AS target_table",
+        "id",
+        "array('v') AS column_names",
+        "array(string(id % 2)) AS cell_values",
+    )
+    requests = spark.sql(
+        """VALUES (1, 't', 'V', 'DESC', 2, 0), (2, 't', 'v', 'ASC', 5, 1199),
+            (3, 't', 'id', 'ASC', 5, 1200), (4, 't', 'w', 'ASC', 5, 0),
+            (5, 'u', 'id', 'ASC', 5, 0), (6, 't', 'id', 'DESC', 1, 1100)
+        AS r(call_id, table_name, order_by, order_dir, page_limit, page_offset)"""
+    )
+    assert_same_rows(
+        serve_pages(requests, rows).drop("table_name", "cell_values"),
+        [
+            (1, "served", 1, 1199, 1200, True),
+            (1, "served", 2, 1197, 1200, True),
+            (2, "served", 1200, 1199, 1200, False),
+            (3, "empty_page", None, None, 1200, False),
+            (4, "unknown_column", None, None, 1200, None),
+            (5, "unknown_table", None, None, None, None),
+            (6, "served", 1101, 100, 1200, True),
+        ],
+    )
 
 
 @pytest.mark.parametrize(
@@ -139,7 +196,7 @@ def test_shallow_and_deep_pages_join_up(spark, descending):
     order = sorted(range(10_300), key=lambda n: (n % 7, n), reverse=descending)
     for offset in (9_000, 10_000, 11_000):
         page = page_by_offset(table, ["tied", "id"], descending, 5000, offset)
-        assert sorted(tuples(page, "position", "id")) == list(enumerate(order, 1))[
+        assert sorted(tuples(page.select("position", "row.id"))) == list(enumerate(order, 1))[
             offset : offset + 1000
         ]
 
@@ -149,12 +206,10 @@ def test_a_cursor_continues_after_the_last_key(spark):
     assert tuples(page_after(spark.range(9), "id", 7, 2)) == [(8,)]
 
 
-def test_columns_are_normalised_and_made_text(spark):
+def test_values_without_a_json_type_are_made_text(spark):
     row = spark.sql(
         "SELECT 1 AS `Row No`, timestamp_micros(1500000) AS At, 1.50 AS n, X'41' AS b,"
         " DATE '2025-01-02' AS d"
     )
-    assert normalize_columns(row).columns[:2] == ["row_no", "at"]
-    assert tuples(stringify(row)) == [(1, "1970-01-01 00:00:01", "1.50", "A", "2025-01-02")]
-    with pytest.raises(ValueError, match="row_no"):
-        normalize_columns(row.withColumn("row_no", F.lit(2)))
+    texts = row.select(stringify(F.struct("*"), row.schema).alias("row")).select("row.*")
+    assert tuples(texts) == [(1, "1970-01-01 00:00:01", "1.50", "A", "2025-01-02")]

@@ -1,5 +1,6 @@
 """Tables, folders, the operation log and the catalog."""
 
+import io
 import json
 import re
 from pathlib import Path
@@ -10,14 +11,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from opslake import storage
+from opslake.objects import ObjectFolder
 from opslake.sinks.catalog import Database, row_counts
+from opslake.sinks.commits import Commits, Part
 from opslake.sinks.files import write_delimited, write_files
-from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.keyed import LatestTable, TotalsTable
+from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.tables import Ledger, Table, TableNotFound
-from opslake.sources.delimited import read_delimited, read_records
+from opslake.sources.delimited import read_records
 from opslake.sources.folders import read_uploads, scan_folder
-from tests.support import assert_same_rows, files_under, settings, tuples
+from tests.support import assert_same_rows, files_under, tuples
 
 
 def ids(rows):
@@ -113,48 +116,89 @@ def test_any_key_stays_inside_its_folder_and_comes_back(spark, tmp_path):
     assert_same_rows(read_uploads(spark, str(folder)).select("object_key", "content"), files)
 
 
-def test_keys_that_a_folder_cannot_hold_do_not_stop_the_others(spark, tmp_path):
-    (tmp_path / "folder").mkdir()
-    (tmp_path / "file").write_text("")
-    keys = ["folder", "file/below", "x" * 300, "fine"]
-    files = spark.createDataFrame([(key, b"x") for key in keys], "key string, content binary")
-    errors = dict(tuples(write_files(files, str(tmp_path))))
-    assert errors == {**dict.fromkeys(keys, "unwritable_key"), "fine": None}
-    assert files_under(tmp_path) == {"file": b"", "fine": b"x"}
+@pytest.mark.parametrize("step", [1, -1])
+def test_files_beside_folders_of_their_name_and_long_names_come_back(spark, tmp_path, step):
+    long = "é" * 150
+    keys = [
+        "a", "a/b", "a/b/c", "a/", long, f"{long}/{long}", f"{long}x", "x" * 255, "x" * 255 + "/y"
+    ]
+    store = ObjectFolder(spark, str(tmp_path))
+    for content in (b"old", b"new"):
+        assert not any(store.put(key, io.BytesIO(content + key.encode())) for key in keys[::step])
+    stored = read_uploads(spark, str(tmp_path)).select("object_key", "content")
+    assert_same_rows(stored, [(key, b"new" + key.encode()) for key in keys])
+
+
+def test_a_key_beyond_the_longest_path_does_not_stop_the_others(spark, tmp_path):
+    errors = {"x" * 5000: "unwritable_key", "fine": None}
+    files = spark.createDataFrame([(key, b"x") for key in errors], "key string, content binary")
+    assert dict(tuples(write_files(files, str(tmp_path)))) == errors
+    assert files_under(tmp_path) == {"fine": b"x"}
 
 
-def test_long_files_continue_in_pieces_that_a_rewrite_replaces(spark, tmp_path):
-    def write(last_record):
+def test_a_long_result_is_one_ordered_file_that_a_rewrite_replaces(spark, tmp_path):
+    for last_record in (250_001, 4):
         lines = spark.range(1, last_record + 1).selectExpr(
             "'f.csv' AS key",
             "array('n') AS header",
             "id AS record_no",
             "array(string(id)) AS fields",
         )
-        write_delimited(lines, str(tmp_path), ";", records_per_piece=3)
-        return [content for _, content in sorted(files_under(tmp_path).items())]
-
-    assert write(7) == [b"n\n2\n3\n", b"n\n4\n5\n6\n", b"n\n7\n"]
-    assert write(4) == [b"n\n2\n3\n", b"n\n4\n", b""]
+        write_delimited(lines, str(tmp_path), ";")
+        expected = "".join(f"{line}\n" for line in ["n", *range(2, last_record + 1)])
+        assert files_under(tmp_path) == {"f.csv": expected.encode()}
 
 
 def test_records_are_found_across_the_splits_of_a_file(spark, tmp_path, at_any_scale):
-    texts = [
-        "a;b", *(f'{n};"x\r\n""{n}""\n\n;"' if n % 3 else f"{n};é" for n in range(200)), "", "z;"
-    ]
-    (tmp_path / "sub dir").mkdir()
-    (tmp_path / "sub dir/100%+.csv").write_bytes("\r\n".join(texts).encode())
-    # Made up for the test: the second record is not UTF-8.
-    (tmp_path / "bad.csv").write_bytes(b"a\n\xff\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        found = read_records(spark, str(tmp_path), "in/")
-    expected = [("in/sub dir/100%+.csv", number, text) for number, text in enumerate(texts, 1)]
-    assert_same_rows(found, [*expected, ("in/bad.csv", 1, "a"), ("in/bad.csv", 2, None)])
+    shapes = ['{0};"x\r\n""{0}""\n\n;"', "{0};é", '{0};5" pipe', '"\n";"\n"', '"a"b"{0}']
+    texts = ["a;b", *(shapes[n % 5].format(n) for n in range(200)), "", "z;"]
+    (tmp_path / "_sub dir").mkdir()
+    (tmp_path / "_sub dir/.100%+.csv").write_bytes("\r\n".join(texts).encode())
+    # Made up for the test: the second record is not UTF-8, and the third never ends.
+    (tmp_path / "bad.csv").write_bytes(b'a\n\xff\n"open\nrest\n')
+    found = read_records(spark, str(tmp_path), ";", "in/", split_bytes=97)
+    expected = [("in/_sub dir/.100%+.csv", n, text, None) for n, text in enumerate(texts, 1)]
+    bad = [(1, "a", None), (2, None, "bad_encoding"), (3, None, "unclosed_quote")]
+    assert_same_rows(found, [*expected, *(("in/bad.csv", *record) for record in bad)])
+
+
+def test_markers_listed_stay_few_as_history_grows(spark, tmp_path, monkeypatch):
+    def commit(last, first):
+        marker = tmp_path / Part(last, first, "", "attempt").marker
+        marker.parent.mkdir(parents=True, exist_ok=True)
+        marker.touch()
+
+    for last in range(1, 5000):
+        commit(last, {3000: 1, 4990: 3001}.get(last, last))
+    listed, names_in = [], storage.names_in
+
+    def recording(session, folder):
+        listed.append(Path(folder).name)
+        return names_in(session, folder)
+
+    monkeypatch.setattr(storage, "names_in", recording)
+    commits = Commits(spark, str(tmp_path))
+    assert [part.last for part in commits.live()] == [3000, *range(4990, 5000)]
+    assert commits.recent()[-1].last == 4999
+    assert set(listed) == {"46", "77", "78"}
+
+
+def test_one_old_repeat_does_not_make_a_ledger_read_the_days_since(spark, tmp_path):
+    def delivery(*days):
+        rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("id"))
+        return rows.withColumn("received_at", F.timestamp_seconds(F.col("id") * 86_400))
+
+    ledger = Ledger(spark, str(tmp_path), "id")
+    for day in range(21):
+        ledger.append(delivery(day))
+    unseen = ledger.unseen(delivery(1, 21))
+    assert ids(unseen) == [21] and len(unseen.inputFiles()) == 1
+    assert ids(ledger.read()) == list(range(21)) and len(ledger.read().inputFiles()) == 7
 
 
-def test_files_with_one_header_read_as_text_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Nome;Eta\n"A ""B""\nC";007\n')
-    assert tuples(read_delimited(spark, str(tmp_path))) == [('A "B"\nC', "007")]
+def test_a_column_may_have_any_name(spark, tmp_path):
+    stored = Table(spark, str(tmp_path)).append(spark.sql("SELECT 'mine' AS _part"))
+    assert tuples(stored) == [("mine",)]
 
 
 def test_log_ids_stay_unique_within_one_instant_and_across_writes(spark, tmp_path):
@@ -194,6 +238,7 @@ def test_collections_are_created_appended_to_listed_and_dropped(spark, tmp_path)
     assert_same_rows(database.read("notes"), database.read("notes"))
     preview = [json.loads(text) for (text,) in tuples(database.preview("notes", limit=99))]
     assert len(preview) == 20 and set(preview[0]) == {"id", "_id"}
+    assert tuples(database.preview("drafts")) == []
     assert any(Path(tmp_path).rglob("drafts-*/*.parquet"))
     with pytest.raises(ValueError):
         database.drop("notes`; --")
