@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import secrets
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.functions.conditions import holds
+from opslake.functions.names import column_named
 from opslake.functions.text import full_match
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = secrets.token_hex(8)
 _DECIMAL_TEXT = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
 
 OBJECT = "map<string,variant>"
@@ -17,11 +23,18 @@ OBJECT = "map<string,variant>"
 def parse_json(text: Column, as_type: str = OBJECT) -> Column:
     """The text as one complete JSON value of the given type, or null.
 
-    Spark's parsers stop after the first value and accept whatever follows. Reading the text as the
-    first of two array elements makes them reject that.
+    Of two members with one name the last counts, at any depth. Spark allows that only by a setting
+    of the session, which is therefore switched on here.
+
+    Spark's parsers stop after the first value and accept whatever follows. So the text is read as
+    the first of two members, the second of which has a name that no payload can know.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{as_type}>", _STRICT)
-    return F.get(F.get(F.filter(F.array(pair), lambda values: F.size(values) == 2), 0), 0)
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":null}}'))
+    read_as = "variant" if as_type == OBJECT else as_type
+    members = F.from_json(wrapped, f"map<string,{read_as}>", _STRICT)
+    whole = F.filter(F.array(members), lambda found: F.map_keys(found) == F.lit(["value", _END]))
+    return F.get(whole, 0)["value"].try_cast(as_type)
 
 
 def with_parsed(rows: DataFrame, name: str, text: Column, as_type: str = OBJECT) -> DataFrame:
@@ -73,3 +86,20 @@ def json_of(*columns: Column | str, **members: Column) -> Column:
     """A JSON object of the given columns and named expressions, leaving out nulls."""
     named = [value.alias(name) for name, value in members.items()]
     return F.to_json(F.struct(*columns, *named), {"ignoreNullFields": "true", "timeZone": "UTC"})
+
+
+def readable_json(names: Sequence[str]) -> Column:
+    """A JSON object of these columns, with its nulls and a space after each separator."""
+
+    def rendered(value: Column) -> Column:
+        listed = F.to_json(F.array(value), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        return F.substring(listed, 2, F.length(listed) - 2)
+
+    labels = [F.lit(f"{json.dumps(name, ensure_ascii=False)}: ") for name in names]
+    members = [F.concat(label, rendered(column_named(name))) for label, name in zip(labels, names)]
+    text = lowered = F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
+    # Spark writes the escapes of control characters with capital hex digits.
+    for digit in "ABCDEF":
+        escape = rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}"
+        lowered = F.regexp_replace(lowered, escape, f"$1{digit.lower()}")
+    return F.when(text.contains(r"\u00"), lowered).otherwise(text)

@@ -116,7 +116,8 @@ def test_identifiers(evaluate):
 def test_only_complete_json_objects_parse(evaluate):
     whole = '{"a": [1, {"b": null}], "c": "x\\"y", "d": {"e": 1.5}}'
     texts = [whole[:end] for end in range(len(whole) + 1)]
-    texts += [whole + tail for tail in (" ", "x", "}", ",{}", whole)]
+    texts += [whole + tail for tail in (" ", "x", "}", ",{}", whole, ",null] junk", ',"b":1')]
+    texts += ['{"a": {"k": 1, "k": 2}}', '"{}"']
     texts += ["{'a': 1}", "[{}]", "null", "7", '{"a": 01}', '{"a": 1,}', '{"a": 1, "a": 1}']
 
     def is_object(candidate):
@@ -130,6 +131,18 @@ def test_only_complete_json_objects_parse(evaluate):
     assert found == [list(map(is_object, texts))] * 2
 
 
+def test_the_last_of_two_equal_members_counts(evaluate):
+    texts = ['{"a": "first", "a": "last"}', '{"a": {"k": 1, "k": 2}}']
+    found = evaluate(texts, lambda text: payloads.parse_json(text)["a"].cast("string"))
+    assert found == ["last", '{"k":2}']
+
+
+def test_readable_json_is_written_as_python_writes_it(evaluate):
+    texts = [None, *random_texts(["\\", "u001F", "\x1f", "\x0b", '"', "\n\b\f", "é😀/\x7f", "\0A"])]
+    expected = [json.dumps({VALUE: value}, ensure_ascii=False) for value in texts]
+    assert evaluate(texts, lambda _: payloads.readable_json([VALUE])) == expected
+
+
 def test_members_keep_their_json_types(evaluate):
     huge = "9" * 25
     cases = {
