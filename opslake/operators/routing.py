@@ -1,83 +1,85 @@
-"""Matches events against routing rules.
+"""Matches events against any number of routing rules.
 
-Rules are configuration, not data: they are compiled into one condition each, so events are matched
-in the scan, without a join, and only the matches are shuffled to drop repeated deliveries.
+Rules are indexed by one of their lists, so an event meets only those that name its value or leave
+the list open. The other conditions are checked in the join, and only matches are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions.conditions import all_of, any_of
+from opslake.functions.conditions import holds
 from opslake.functions.payloads import as_string, with_parsed
+from opslake.functions.text import is_filled
 from opslake.operators.events import BLOB_STORE
-
-MAX_RULES = 2000
+from opslake.operators.joins import join_lookup
 
 
 def match_patterns(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """A row per distinct event and rule of kind ``pattern`` that it fits."""
-    return events.select(
-        _each_fitting_rule(rules, "pattern", pattern_condition),
+    """A row per distinct event and rule of kind ``pattern`` that it fits.
+
+    Every list of the rule must hold: one of its elements fits, or it is empty.
+    """
+    flat = events.select(
         "event_id",
+        "event_source",
         "event_type",
         F.col("detail.bucket.name").alias("bucket"),
         F.col("detail.object.key").alias("object_key"),
-    ).distinct()
+    )
+    fits = (
+        _one_of("event_sources", lambda source: source == F.col("event_source"))
+        & _one_of("event_types", lambda kind: kind == F.col("event_type"))
+        & _one_of("key_prefixes", lambda prefix: F.col("object_key").startswith(prefix))
+    )
+    matches = _meet(flat, "bucket", rules, "pattern", "bucket_names").where(fits)
+    return matches.select("rule_name", "event_id", "event_type", "bucket", "object_key").distinct()
 
 
-def match_subscriptions(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """A row per distinct blob event and rule of kind ``subscription`` that it fits."""
-    blob_events = events.where(F.col("event_source") == BLOB_STORE)
-    rule_name = _each_fitting_rule(rules, "subscription", subscription_condition)
-    parsed = with_parsed(blob_events, "data", F.col("event_data"))
-    return parsed.select(rule_name, "event_id", "event_type", "subject").distinct()
-
-
-def pattern_condition(rule: Row) -> Column:
-    """Every list of the rule must hold: one of its elements fits, or it is empty."""
-    return all_of(
-        [
-            _one_of(rule.event_sources, F.col("event_source").__eq__),
-            _one_of(rule.event_types, F.col("event_type").__eq__),
-            _one_of(rule.bucket_names, F.col("detail.bucket.name").__eq__),
-            _one_of(rule.key_prefixes, F.col("detail.object.key").startswith),
-        ]
-    )
+def match_subscriptions(events: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
+    """A row per distinct blob event and rule of kind ``subscription`` that it fits.
+
+    The type, both ends of the subject, and every text filter on the event's data must hold.
+    ``carried`` names further columns of the events to return.
+    """
+
+    def subject_has(end: str, fits: Callable[[Column, Column], Column]) -> Column:
+        exactly = fits(F.col("subject"), F.col(end))
+        in_any_case = fits(F.lower("subject"), F.lower(end))
+        matches = F.when(F.col("case_sensitive"), exactly).otherwise(in_any_case)
+        return ~is_filled(F.col(end)) | matches
 
+    def passes(entry: Column) -> Column:
+        text = F.lower(as_string(F.col("data")[entry["field"]]))
+        return entry.isNull() | holds(F.exists(entry["terms"], lambda t: text.contains(F.lower(t))))
 
-def subscription_condition(rule: Row) -> Column:
-    """Type, both ends of the subject, and every text filter on the parsed ``data`` must hold."""
+    fits = (
+        subject_has("subject_begins", F.startswith)
+        & subject_has("subject_ends", F.endswith)
+        & (F.isnull("contains_filters") | F.forall("contains_filters", passes))
+    )
+    blob_events = events.where(F.col("event_source") == BLOB_STORE)
+    parsed = with_parsed(blob_events, "data", F.col("event_data"))
+    matches = _meet(parsed, "event_type", rules, "subscription", "event_types").where(fits)
+    return matches.select("rule_name", "event_id", "event_type", "subject", *carried).distinct()
 
-    def cased(text: Column | str) -> Column:
-        return F.lit(text) if rule.case_sensitive else F.lower(F.lit(text))
 
-    subject = cased(F.col("subject"))
-    conditions = [_one_of(rule.event_types, F.col("event_type").__eq__)]
-    if rule.subject_begins:
-        conditions.append(subject.startswith(cased(rule.subject_begins)))
-    if rule.subject_ends:
-        conditions.append(subject.endswith(cased(rule.subject_ends)))
-    for field, terms in filter(None, rule.contains_filters or ()):
-        text = F.lower(as_string(F.col("data")[field]))
-        conditions.append(any_of(text.contains(F.lower(F.lit(term))) for term in terms or ()))
-    return all_of(conditions)
+def _meet(events: DataFrame, value: str, rules: DataFrame, kind: str, listed: str) -> DataFrame:
+    """Each event beside the rules of a kind whose list ``listed`` holds for its ``value``."""
+    any_value = F.array().cast("array<string>")
+    named = F.transform(F.array_distinct(F.array_compact(listed)), lambda name: F.array(name))
+    keys = F.when(_is_open(listed), F.array(any_value)).otherwise(named)
+    index = rules.where(F.col("rule_kind") == kind).withColumn("_key", F.explode(keys))
+    probes = events.withColumn("_key", F.explode(F.array(F.array(value), any_value)))
+    return join_lookup(probes, index, ["_key"])
 
 
-def _one_of(elements: Sequence[str | None] | None, fits: Callable[[str], Column]) -> Column:
-    if not elements:
-        return F.lit(True)
-    return any_of(fits(element) for element in elements if element is not None)
+def _is_open(listed: str) -> Column:
+    return ~holds(F.array_size(listed) > 0)
 
 
-def _each_fitting_rule(rules: DataFrame, kind: str, condition: Callable[[Row], Column]) -> Column:
-    chosen = rules.where(F.col("rule_kind") == kind).take(MAX_RULES + 1)
-    if len(chosen) > MAX_RULES:
-        raise ValueError(
-            f"more than {MAX_RULES} {kind} rules; route with a share of them at a time"
-        )
-    names = F.array(*(F.when(condition(rule), rule.rule_name) for rule in chosen))
-    return F.explode(F.array_compact(names.cast("array<string>"))).alias("rule_name")
+def _one_of(listed: str, fits: Callable[[Column], Column]) -> Column:
+    return _is_open(listed) | F.exists(listed, fits)
