@@ -15,7 +15,11 @@ from opslake.jobs.pages import PageRequest, read_page
 from opslake.plans import all_queries
 from opslake.session import build_session
 from opslake.sinks.operation_log import OperationLog
+from opslake.sources.feeds import text_lines
 from opslake.sources.tables import read_table
+from opslake.streaming.alarms import AlarmWatcher
+from opslake.streaming.events import NotificationIntake
+from opslake.streaming.folders import FolderWatcher
 from opslake.streaming.standard import STREAM_JOBS, start_job
 
 
@@ -46,6 +50,30 @@ def _stream(spark: SparkSession, **job: str | int) -> None:
     start_job(spark, **job).awaitTermination()
 
 
+def _flush_alarms(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Send the notifications that the alarm job in a folder holds back, as its feed has ended."""
+    job = AlarmWatcher(spark, folder, read_table(spark, data_dir, "alarm_rules"))
+    job.flush()
+    return job.notifications.read()
+
+
+def _watch(
+    spark: SparkSession, watched: str, folder: str, interval: str | None = None, max_files: int = 10
+) -> None:
+    """Copy the added and modified files of a folder, until it has caught up or at an interval."""
+    watcher = FolderWatcher(spark, folder, watched, max_files)
+    if interval:
+        watcher.start(interval).awaitTermination()
+    else:
+        watcher.catch_up()
+
+
+def _intake(spark: SparkSession, source: str, folder: str, interval: str | None = None) -> None:
+    """Turn a folder of JSON notifications into a table of events and a quarantine."""
+    lines = text_lines(spark, source, follow=True)
+    NotificationIntake(spark, folder).start(lines, interval).awaitTermination()
+
+
 def _load(spark: SparkSession, source: str, database: str) -> DataFrame:
     """Load a folder of comma-separated files into tables."""
     return TableLoader(spark, database).load_folder(source)
@@ -54,7 +82,7 @@ def _load(spark: SparkSession, source: str, database: str) -> DataFrame:
 def _page(spark: SparkSession, database: str, **request: str | int) -> DataFrame:
     """Read one page of a loaded table."""
     log = OperationLog(spark, f"{database}/log")
-    return read_page(spark, f"{database}/tables", PageRequest(**request), log)
+    return read_page(spark, database, PageRequest(**request), log)
 
 
 def _scan(
@@ -101,6 +129,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("query", _query, "data_dir")
     add("stream", _stream, "data_dir", "folder", interval=str, max_files=int)
+    add("flush-alarms", _flush_alarms, "data_dir", "folder")
+    add("watch", _watch, "watched", "folder", interval=str, max_files=int)
+    add("notifications", _intake, "source", "folder", interval=str)
     add("people-lists", people.filter_list_folder, "source", "destination")
     add("people-workbooks", people.filter_workbook_folder, "source", "destination", pattern=str)
     add("extract", archives.extract_folder, "source", "destination")

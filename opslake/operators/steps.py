@@ -3,26 +3,38 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException, PythonException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.execution import checkpoint, expand_rows
+from opslake.functions.conditions import first_that_holds
+from opslake.functions.payloads import json_of
 
 # Returns the rows it is given, with a text column ``result`` and, for rows it fails on, ``error``.
 Step = Callable[[DataFrame], DataFrame]
 
+_OUTAGES = (ConnectionError, TimeoutError, MemoryError)
+# The SQLSTATE classes of errors that a value causes: data exceptions, and those a query raises.
+_DATA_ERROR_CLASSES = ("22", "P0")
+
 
 def for_each_row(function: Callable[[dict], object]) -> Step:
     """A step that calls ``function`` on each row, as a dict, and keeps its answer as JSON.
 
-    An exception fails only its own row. This is the slow path: prefer a step made of columns.
+    An exception fails only its own row, unless it tells of an outage. This is the slow path:
+    prefer a step made of columns.
     """
 
     def call(row: dict) -> Iterator[tuple]:
         try:
             outcome = json.dumps(function(row), default=str), None
+        except _OUTAGES:
+            raise
         except Exception as error:
             outcome = None, f"{type(error).__name__}: {error}"
         yield outcome
@@ -34,23 +46,75 @@ def for_each_row(function: Callable[[dict], object]) -> Step:
     return step
 
 
-def run_step(rows: DataFrame, step: Step | None) -> DataFrame:
-    """``rows`` with the step's ``result``, ``error`` and ``status``.
+def validate_text(files: DataFrame) -> DataFrame:
+    """A step that counts the characters and lines of each ``content``, which must be UTF-8."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    is_unended = (text != "") & ~text.endswith("\n")
+    lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    counts = json_of(char_count=F.length(text), line_count=lines + is_unended.cast("int"))
+    error = first_that_holds(
+        {"the file is missing or unreadable": F.isnull("content"), "not UTF-8": text.isNull()}
+    )
+    return files.withColumns({"result": F.when(text.isNotNull(), counts), "error": error})
+
+
+def run_step(rows: DataFrame, step: Step | None, keep: Sequence[str] | None = None) -> DataFrame:
+    """``rows``, or their columns ``keep``, with the step's ``result``, ``error`` and ``status``.
 
-    If the step fails as a whole, every row carries that error, and nothing is raised.
+    A row's outcome never depends on the others. If a value makes the step raise, the rows are
+    halved until the ones at fault stand alone. That takes some jobs for each of them, so a step
+    should report the failures that it expects in ``error``. A step that cannot be planned fails
+    every row. Any other failure, such as that of a store, is raised so that the batch is retried.
     """
-    blank = F.lit(None).cast("string")
-    processed = untouched = rows.withColumns({"result": blank, "error": blank})
-    if step is not None:
+    keep = rows.columns if keep is None else list(keep)
+
+    def with_outcome(some: DataFrame, error: Exception | None = None) -> DataFrame:
+        given = {"result": None, "error": error and describe(error)}
+        lacking = {n: F.lit(v).cast("string") for n, v in given.items() if n not in some.columns}
+        return some.withColumns(lacking).select(*keep, "result", "error", _status())
+
+    def attempt(some: DataFrame) -> DataFrame:
         try:
-            returned = step(rows)
-            lacking = {name: blank for name in ("result", "error") if name not in returned.columns}
-            processed = checkpoint(returned.withColumns(lacking).select(*untouched.columns))
-        except Exception as error:
-            processed = untouched.withColumn("error", F.lit(describe(error)))
-    return processed.withColumn("status", F.when(F.isnull("error"), "success").otherwise("error"))
+            return checkpoint(with_outcome(step(some)))
+        except PySparkException as error:
+            if not _is_data_error(error):
+                raise
+            outcomes = [attempt(half) for half in _halves(some)] or [with_outcome(some, error)]
+            return reduce(DataFrame.union, outcomes)
+
+    if step is None:
+        return with_outcome(rows)
+    try:
+        step(rows.limit(0))
+    except (*_OUTAGES, OSError, Py4JError):
+        raise
+    except Exception as error:
+        return with_outcome(rows, error)
+    return attempt(rows)
 
 
 def describe(error: Exception) -> str:
     """An exception in one line, without the stack trace that Spark puts in its messages."""
-    return f"{type(error).__name__}: {next(iter(str(error).strip().splitlines()), '')}"
+    lines = str(error).strip().splitlines() or [""]
+    is_traceback = isinstance(error, PythonException)
+    return lines[-1] if is_traceback else f"{type(error).__name__}: {lines[0]}"
+
+
+def _status() -> Column:
+    return F.when(F.isnull("error"), "success").otherwise("error").alias("status")
+
+
+def _is_data_error(error: PySparkException) -> bool:
+    if isinstance(error, PythonException):
+        return not describe(error).startswith(("OSError", "Connection", "Timeout", "Memory"))
+    return (error.getSqlState() or "").startswith(_DATA_ERROR_CLASSES)
+
+
+def _halves(rows: DataFrame) -> list[DataFrame]:
+    """Two smaller parts of ``rows``; none if there is only one row."""
+    numbered = checkpoint(rows.withColumn("_number", F.monotonically_increasing_id()))
+    lowest, highest = numbered.agg(F.min("_number"), F.max("_number")).first()
+    if lowest == highest:
+        return []
+    is_low = F.col("_number") <= (lowest + highest) // 2
+    return [numbered.where(side).drop("_number") for side in (is_low, ~is_low)]

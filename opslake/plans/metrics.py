@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from opslake.functions.times import utc
 from opslake.jobs.monitoring import find_anomalies
 from opslake.operators import alarms
-from opslake.operators.metrics import SERIES, period_statistics, valued
+from opslake.operators.metrics import period_statistics
 from opslake.plans.common import new_table
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
 from opslake.streaming.alarms import AlarmWatcher
 from opslake.streaming.standard import request_alerts
-from opslake.streaming.windows import windowed_statistics, write_closed_windows
+from opslake.streaming.windows import MetricWindows
 
 
 def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +22,9 @@ def metric_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_metric_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute statistics of every series, each written once a watermark closes it."""
-    samples = valued(stream_table(spark, data_dir, "metric_points"))
-    windows = windowed_statistics(samples, "measured_at", "metric_value", SERIES)
-    return write_closed_windows(windows, new_folder(spark, "closed-windows"))
+    """Five-minute statistics of every series, and whether a watermark has closed each window."""
+    job = MetricWindows(spark, new_folder(spark, "metric-windows"))
+    return job.drain(stream_table(spark, data_dir, "metric_points")).windows()
 
 
 def metric_anomaly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

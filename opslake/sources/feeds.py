@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake import storage
-from opslake.functions.paths import key_below
+from opslake.functions.conditions import first_that_holds
 from opslake.functions.payloads import with_parsed
 from opslake.operators.events import API_CALL, BLOB_STORE
-from opslake.sources.folders import MAX_FILE_BYTES
-from opslake.sources.tables import batch_limits
+from opslake.operators.shaping import route
 
 # The members of the JSON notifications of both stores; the last four are those of blob events.
 _NOTIFICATION = """struct<
@@ -22,34 +20,6 @@ _NOTIFICATION = """struct<
 _DETAIL = """struct<
     bucket: struct<name: string>, object: struct<key: string, size: bigint>, reason: string,
     request_parameters: struct<bucket_name: string, key: string>>"""
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def stream_new_files(
-    spark: SparkSession,
-    folder: str,
-    bucket: str,
-    max_files: int | None = 10,
-    max_bytes: int | None = None,
-) -> DataFrame:
-    """Follow the files that appear under a folder, as ``stored_files`` of the given bucket.
-
-    Spark's file source sees each path once and passes over hidden names.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, recursiveFileLookup=True, **batch_limits(max_files, max_bytes))
-    # The filter on the length is applied before a file is opened.
-    fits = F.col("length") <= MAX_FILE_BYTES
-    oversized = files.where(~fits).withColumn("content", F.lit(None).cast("binary"))
-    return (files.where(fits).union(oversized)).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.lit(bucket).alias("bucket"),
-        key_below(storage.qualified(spark, folder), F.col("path")).alias("object_key"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("length").alias("size_bytes"),
-        F.lit(None).cast("string").alias("content_type"),
-        "content",
-    )
 
 
 def text_lines(spark: SparkSession, folder: str, follow: bool = False) -> DataFrame:
@@ -59,13 +29,17 @@ def text_lines(spark: SparkSession, folder: str, follow: bool = False) -> DataFr
     return lines.select(F.col("value").alias("message"), received_at)
 
 
-def parse_notifications(lines: DataFrame) -> DataFrame:
-    """``text_lines`` of JSON notifications as ``storage_events``; each needs an id and a type."""
+def parse_notifications(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``text_lines`` of JSON notifications as ``storage_events``, and the rest with reasons."""
     event = F.col("event")
     is_audit = event["detail"]["requestParameters"].isNotNull()
     event_type = F.coalesce(F.when(is_audit, API_CALL), event["detail-type"], event["eventType"])
     parsed = with_parsed(lines, "event", F.col("message"), _NOTIFICATION)
-    return parsed.where(event["id"].isNotNull() & event_type.isNotNull()).select(
+    reason = first_that_holds(
+        {"bad_json": event.isNull(), "no_id": event["id"].isNull(), "no_type": event_type.isNull()}
+    )
+    usable, rejected = route(parsed.withColumn("reason", reason), F.isnull("reason"))
+    events = usable.select(
         event["id"].alias("event_id"),
         F.coalesce(event["source"], F.lit(BLOB_STORE)).alias("event_source"),
         event_type.alias("event_type"),
@@ -76,3 +50,4 @@ def parse_notifications(lines: DataFrame) -> DataFrame:
         event["subject"].alias("subject"),
         event["data"].alias("event_data"),
     )
+    return events, rejected.drop("event")

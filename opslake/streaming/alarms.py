@@ -22,7 +22,7 @@ from opslake.operators.metrics import samples_of, sliding_totals, valued
 from opslake.operators.shaping import route
 from opslake.sinks.keyed import KeyedTable, TotalsTable, UpsertTable
 from opslake.sinks.tables import Ledger, Table
-from opslake.streaming.job import StreamJob
+from opslake.streaming.job import StreamJob, TableSource, current
 
 _PERIOD = [*ALARM, "period_start"]
 _CHANGE = [*_PERIOD, "new_state"]
@@ -86,20 +86,31 @@ class AlarmWatcher(StreamJob):
 
     ``transitions`` and ``states`` always reflect all samples so far: each batch re-evaluates the
     alarms it touches, from the earliest period it touches. A transition goes to ``notifications``,
-    once, when it is settled, that is when arrivals have moved so far past its period that any
-    further sample for it would be too late to count. ``flush`` sends the rest when the feed has
-    ended.
+    once, when it is settled.
+
+    ``flush`` settles all of them, for when the feed has ended. Before that, rows of any arrival
+    time may still come. Only if the caller declares that the feed ``arrives_in_order`` is a
+    transition settled as soon as any further sample for its period would be too late to count.
+    Should later samples withdraw a change that was sent, it goes to ``retractions``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: DataFrame, max_delay_seconds: int = 600
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: TableSource,
+        max_delay_seconds: int = 600,
+        arrives_in_order: bool = False,
     ):
         super().__init__(spark, folder)
         self.max_delay_seconds = max_delay_seconds
+        self.arrives_in_order = arrives_in_order
         self.states = UpsertTable(spark, f"{folder}/states", ALARM)
-        self.notifications = Ledger(spark, f"{folder}/notifications", "change_id", "period_start")
+        self.notifications = Table(spark, f"{folder}/notifications")
+        self.retractions = Table(spark, f"{folder}/retractions")
+        self._sent = UpsertTable(spark, f"{folder}/sent", _PERIOD)
         self._unsettled = Table(spark, f"{folder}/unsettled")
-        self._catalogue = alarm_catalogue(rules)
+        self._catalogue = alarm_catalogue(current(rules))
         self._tallies = TotalsTable(spark, f"{folder}/tallies", _PERIOD, TALLIES, "period_start")
         self._transitions = UpsertTable(spark, f"{folder}/transitions", _PERIOD, "period_start")
 
@@ -135,7 +146,7 @@ class AlarmWatcher(StreamJob):
 
     def flush(self) -> None:
         """Notify of the transitions that are not settled yet, because no more samples will come."""
-        self._notify(self._unsettled.read())
+        self._notify(self._unsettled.read(), f"{self._unsettled.batches()[-1]}-flush")
 
     def _reevaluate(self, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The affected periods evaluated anew, and their transitions, null where withdrawn."""
@@ -168,12 +179,26 @@ class AlarmWatcher(StreamJob):
         if self._unsettled.exists():
             unrevised = self._unsettled.read().join(changes, _PERIOD, "left_anti")
             changes = changes.unionByName(unrevised)
-        settled_at = plus_seconds("period_start", F.col("period_seconds") + self.max_delay_seconds)
-        ruled = self._catalogue.onto(changes.dropna(), ["rule_name"])
-        settled, unsettled = route(ruled, settled_at <= instant(clock))
-        self._notify(settled, batch)
-        self._unsettled.replace(unsettled.select(*_CHANGE), batch)
-
-    def _notify(self, changes: DataFrame, batch: str = "") -> None:
-        change_id = F.md5(json_of(*_CHANGE)).alias("change_id")
-        self.notifications.append_unseen(changes.select(*_CHANGE, change_id), batch)
+        if self.arrives_in_order:
+            span = F.col("period_seconds") + self.max_delay_seconds
+            ruled = self._catalogue.onto(changes, ["rule_name"])
+            settled, changes = route(ruled, plus_seconds("period_start", span) <= instant(clock))
+            self._notify(settled.select(*_CHANGE), batch)
+        self._unsettled.replace(changes.select(*_CHANGE), batch)
+
+    def _notify(self, changes: DataFrame, batch: str) -> None:
+        """Send what differs from the last word on each period; a null state is no change."""
+        sent = self._sent.read_matching(changes) if self._sent.exists() else changes.limit(0)
+        compared = changes.join(sent.withColumnRenamed("new_state", "sent"), _PERIOD, "left")
+        news = checkpoint(compared.where("not new_state <=> sent"))
+
+        def send(table: Table, state: str) -> None:
+            rows = news.select(*_PERIOD, F.col(state).alias("new_state")).dropna()
+            table.append(rows.withColumn("change_id", F.md5(json_of(*_CHANGE))), batch)
+
+        together(
+            self.spark,
+            lambda: send(self.retractions, "sent"),
+            lambda: send(self.notifications, "new_state"),
+        )
+        self._sent.merge(news.select(*_CHANGE), batch)

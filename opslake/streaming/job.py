@@ -6,11 +6,21 @@ batch that they already hold and files are replaced whole, so nothing is lost an
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# A table that a job looks things up in. A DataFrame knows only the files that were there when it
+# was made, so a job that keeps running needs a function that reads the table anew.
+TableSource = DataFrame | Callable[[], DataFrame]
+
+
+def current(table: TableSource) -> DataFrame:
+    """The table as it is now."""
+    return table if isinstance(table, DataFrame) else table()
+
 
 class StreamJob:
     """A job that keeps its outputs and its progress under one ``folder``."""

@@ -4,16 +4,30 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opslake.operators.grants import grants_and_uploads
+from opslake.operators.steps import validate_text
+from opslake.sources.contents import located
 from opslake.sources.tables import read_table, stream_table
-from opslake.streaming import alarms, events, grants, items, messages, traffic, uploads
+from opslake.streaming import (
+    alarms,
+    events,
+    grants,
+    invocations,
+    items,
+    messages,
+    traffic,
+    uploads,
+    windows,
+)
 
 request_alerts = partial(
     alarms.SlidingAlerts, namespace="document_store", metric="MongoRequestsCount", threshold=10_000
 )
+text_validation = partial(events.FileProcessor, step=validate_text)
+ordered_alarms = partial(alarms.AlarmWatcher, arrives_in_order=True)
 
 # Each job, the table that it follows, and the tables that it looks things up in.
 STREAM_JOBS = {
@@ -23,6 +37,7 @@ STREAM_JOBS = {
     "extraction": (events.ArchiveExtractor, "storage_events", "stored_files"),
     "event-metadata": (events.EventMetadata, "storage_events"),
     "enrichment": (events.EventEnricher, "storage_events", "object_listings"),
+    "text-validation": (text_validation, "storage_events", "stored_files"),
     "blob-events": (events.BlobEventLogger, "storage_events"),
     "dead-letters": (events.DeadLetterRouter, "storage_events"),
     "live-objects": (events.LiveObjects, "storage_events"),
@@ -30,9 +45,12 @@ STREAM_JOBS = {
     "messages": (messages.MessageFanOut, "function_calls"),
     "item-changes": (items.ItemChanges, "item_writes"),
     "error-counters": (alarms.ErrorCounter, "log_lines"),
+    "invocations": (invocations.InvocationTracker, "log_lines"),
     "traffic-metrics": (traffic.TrafficMetrics, "request_log"),
     "throttle": (traffic.Throttler, "request_log"),
     "alarms": (alarms.AlarmWatcher, "metric_points", "alarm_rules"),
+    "ordered-alarms": (ordered_alarms, "metric_points", "alarm_rules"),
+    "metric-windows": (windows.MetricWindows, "metric_points"),
     "request-alerts": (request_alerts, "metric_points"),
 }
 
@@ -51,5 +69,13 @@ def start_job(
     if job is grants.GrantMatcher:
         calls = stream_table(spark, data_dir, "function_calls", max_files)
         stream = grants_and_uploads(calls, stream, "files")
-    tables = [read_table(spark, data_dir, table) for table in looked_up]
-    return job(spark, folder, *tables).start(stream, interval)
+    tables = [partial(_read, spark, data_dir, table) for table in looked_up]
+    return job(spark, folder, *tables).start(_located(stream, followed), interval)
+
+
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return _located(read_table(spark, data_dir, table), table)
+
+
+def _located(rows: DataFrame, table: str) -> DataFrame:
+    return located(rows) if table == "stored_files" else rows

@@ -1,44 +1,75 @@
-"""Windowed statistics in Spark's state store, for feeds whose lateness has a known bound.
+"""Windows of metrics that become final once a watermark has passed them.
 
-The jobs of this package keep their totals in tables, so that no row is ever too late. Where
-dropping very late rows is acceptable, a watermark is cheaper, and it tells when a window is final.
+Spark's own watermark drops late rows without a trace and hides the windows still open. Here every
+sample ends up in a closed window, in an open one, or among the late samples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.operators.metrics import STATISTICS, statistics_of
+from opslake.execution import together
+from opslake.functions.times import instant, period_start, plus_seconds
+from opslake.operators.metrics import SERIES, valued
+from opslake.operators.shaping import route
+from opslake.sinks.keyed import TotalsTable
+from opslake.sinks.tables import Table
+from opslake.streaming.job import StreamJob
+
+_WINDOW = [*SERIES, "window_start", "window_end"]
 
 
-def windowed_statistics(
-    stream: DataFrame,
-    time: str,
-    value: str,
-    dimensions: Sequence[str],
-    length: str = "5 minutes",
-    slide: str | None = None,
-    max_lateness: str = "10 minutes",
-) -> DataFrame:
-    """Count, sum, mean and maximum of ``value`` per tumbling or, with ``slide``, sliding window.
+class MetricWindows(StreamJob):
+    """Statistics of each series per window of ``period_seconds``.
 
-    In append mode a window is emitted once, when ``time`` has moved ``max_lateness`` past its end.
+    A window closes when a sample ``max_lateness_seconds`` beyond its end has been seen, and never
+    changes again. Samples that come for it afterwards go to ``late_samples``.
     """
-    window = F.window(time, length, slide)
-    windows = stream.withWatermark(time, max_lateness).groupBy(*dimensions, window)
-    return windows.agg(*statistics_of(value)).select(
-        *dimensions,
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *STATISTICS,
-    )
-
-
-def write_closed_windows(windows: DataFrame, folder: str) -> DataFrame:
-    """Append to ``folder`` the windows that new input closes; return all that it then holds."""
-    writer = windows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start(f"{folder}/windows", "parquet").awaitTermination()
-    return windows.sparkSession.read.schema(windows.schema).parquet(f"{folder}/windows")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        period_seconds: int = 300,
+        max_lateness_seconds: int = 600,
+    ):
+        super().__init__(spark, folder)
+        self.period_seconds = period_seconds
+        self.max_lateness_seconds = max_lateness_seconds
+        self.late_samples = Table(spark, f"{folder}/late_samples")
+        totals = {"samples": F.sum, "value_sum": F.sum, "value_max": F.max}
+        self._totals = TotalsTable(spark, f"{folder}/totals", _WINDOW, totals)
+        self._watermark = TotalsTable(spark, f"{folder}/watermark", [], {"micros": F.max})
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        start = period_start("measured_at", self.period_seconds)
+        bounds = {"window_start": start, "window_end": plus_seconds(start, self.period_seconds)}
+        return valued(stream).withColumns(bounds)
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        late, timely = route(rows, self._is_closed())
+        together(
+            self.spark,
+            lambda: self._totals.merge(_contributions(timely), batch),
+            lambda: self.late_samples.append(late, batch),
+        )
+        reached = F.unix_micros(plus_seconds("measured_at", -self.max_lateness_seconds))
+        self._watermark.merge(rows.select(reached.alias("micros")), batch)
+
+    def windows(self) -> DataFrame:
+        """Every window with its ``state``, closed or open; its ``late`` samples get a row apart."""
+        state = F.when(self._is_closed(), "closed").otherwise("open")
+        late = self._totals.fold(_contributions(self.late_samples.read()))
+        both = self._totals.read().withColumn("state", state).union(late.select("*", F.lit("late")))
+        mean = (F.col("value_sum") / F.col("samples")).alias("value_avg")
+        return both.select(*_WINDOW, "state", "samples", "value_sum", mean, "value_max")
+
+    def _is_closed(self) -> Column:
+        watermark = self._watermark.read().first().micros if self._watermark.exists() else None
+        return F.col("window_end") <= instant(watermark)
+
+
+def _contributions(samples: DataFrame) -> DataFrame:
+    value = F.col("metric_value")
+    return samples.withColumns({"samples": F.lit(1), "value_sum": value, "value_max": value})

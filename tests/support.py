@@ -65,7 +65,8 @@ def deliver(data_dir, name, rows):
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"{next(_ids):06d}.parquet")
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{next(_ids):06d}.parquet")
 
 
 def upload(key, content, bucket="files", seconds=0, **changes):

@@ -1,20 +1,35 @@
 """What the stream jobs write besides their main result. All messages are made up for the tests."""
 
+import io
 import json
+import time
+from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from opslake.cli import main
+from opslake.objects import ObjectFolder
 from opslake.operators.events import blob_log_records, workflow_starts
-from opslake.operators.steps import for_each_row, run_step
-from opslake.sources.feeds import parse_notifications, stream_new_files, text_lines
+from opslake.operators.steps import for_each_row, run_step, validate_text
+from opslake.sinks.tables import Table
 from opslake.sources.tables import stream_table
 from opslake.streaming.alarms import AlarmWatcher
-from opslake.streaming.events import ArchiveExtractor, BlobEventLogger, EventEnricher, EventMetadata
+from opslake.streaming.events import (
+    ArchiveExtractor,
+    BlobEventLogger,
+    EventEnricher,
+    EventMetadata,
+    FileProcessor,
+    NotificationIntake,
+)
+from opslake.streaming.folders import FolderWatcher
 from opslake.streaming.messages import MessageFanOut
+from opslake.streaming.standard import start_job
 from opslake.streaming.traffic import TrafficMetrics
 from opslake.streaming.uploads import BlobCopier, BlobMetadata, WorkbookArrivals
-from opslake.streaming.windows import windowed_statistics, write_closed_windows
+from opslake.streaming.windows import MetricWindows
 from tests.support import (
     assert_same_rows,
     at,
@@ -29,6 +44,8 @@ from tests.support import (
     zip_of,
 )
 
+SERIES = {"metric_namespace": "db", "metric_name": "cpu"}
+
 
 @pytest.fixture
 def folder(tmp_path):
@@ -127,13 +144,58 @@ def test_a_failing_step_gives_error_results(spark, folder, feed):
     assert outcomes["success"] == '{"half": 1.5}' and outcomes["error"].startswith("TypeError")
 
 
-def test_a_step_that_fails_as_a_whole_marks_every_row(spark):
-    def halve(rows):
+def test_a_value_that_makes_a_step_raise_fails_only_its_own_row(spark):
+    def divide(rows):
         return rows.withColumn("result", (2 / F.col("id")).cast("string"))
 
-    assert tuples(run_step(spark.range(1, 2), halve)) == [(1, "2.0", None, "success")]
-    failed = tuples(run_step(spark.range(2), halve), "status", "error")
-    assert [status for status, error in failed if "DIVIDE_BY_ZERO" in error] == ["error"] * 2
+    outcomes = sorted(tuples(run_step(spark.range(-1, 3), divide)))
+    assert [(n, result) for n, result, error, _ in outcomes if not error] == [
+        (-1, "-2.0"), (1, "2.0"), (2, "1.0")
+    ]
+    assert "DIVIDE_BY_ZERO" in outcomes[1][2] and outcomes[1][3] == "error"
+    unplannable = run_step(spark.range(2), lambda rows: rows.select("absent"))
+    assert tuples(unplannable, "status") == [("error",)] * 2
+
+
+def test_an_outage_in_a_step_fails_the_batch(spark):
+    def unreachable(_row):
+        raise ConnectionError("the store is down")
+
+    with pytest.raises(PythonException, match="the store is down"):
+        run_step(spark.range(2), for_each_row(unreachable))
+
+
+def test_each_failed_file_gets_one_error_line(spark, folder, feed):
+    files = [upload("ok", "é\nb".encode(), "source"), upload("binary", b"\xff", "source")]
+    job = FileProcessor(spark, folder, frame(spark, "stored_files", files), validate_text)
+    events = [object_event("source", key) for key in ("ok", "binary", "absent", None)]
+    job.drain(feed("storage_events", events * 2))
+    assert dict(tuples(job.results.read(), "object_key", "result")) == {
+        "ok": '{"char_count":3,"line_count":2}', "binary": None, "absent": None, None: None
+    }
+    assert [line[:7] for (line,) in tuples(job.error_lines.read(), "message")] == ["[ERROR]"] * 3
+
+
+def test_running_jobs_see_files_and_scans_that_come_after_their_start(spark, tmp_path):
+    def arrive(key, day):
+        listed = {"bucket": "files", "object_key": key, "scan_date": date(2025, 3, day)}
+        deliver(tmp_path, "object_listings", [{**listed, "size_bytes": 1}])
+        deliver(tmp_path, "stored_files", [upload(key, zip_of(("x", "x")))])
+        deliver(tmp_path, "storage_events", [object_event("files", key)])
+
+    arrive("first.zip", 1)
+    names = "extraction", "enrichment"
+    queries = [start_job(spark, n, str(tmp_path), f"{tmp_path}/{n}", "1 second") for n in names]
+    for query in queries:
+        query.processAllAvailable()
+    arrive("later.zip", 2)
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    assert tuples(
+        Table(spark, f"{tmp_path}/extraction/log").read(), "outcome"
+    ) == [("extracted",)] * 2
+    assert tuples(Table(spark, f"{tmp_path}/enrichment/enriched").read(), "found") == [(True,)] * 2
 
 
 def test_messages_reach_each_output_in_its_own_form(spark, tmp_path, folder, feed):
@@ -183,19 +245,34 @@ def test_requests_over_ten_minutes_late_are_set_aside(spark, folder, feed):
     assert tuples(job.late_requests.read(), "request_id") == [(1,)]
 
 
-def test_only_settled_changes_of_state_are_notified_and_only_once(spark, folder, feed):
-    series = {"metric_namespace": "db", "metric_name": "cpu"}
+@pytest.fixture
+def rules(spark):
     rule = {"rule_name": "busy", "statistic": "Average", "comparison": "GreaterThanThreshold"}
-    rule |= {**series, "threshold": 80.0, "period_seconds": 60, "evaluation_periods": 1}
-    job = AlarmWatcher(spark, folder, frame(spark, "alarm_rules", [rule]))
+    rule |= {**SERIES, "threshold": 80.0, "period_seconds": 60, "evaluation_periods": 1}
+    return frame(spark, "alarm_rules", [rule])
+
+
+def sample(second, value):
+    times = {"measured_at": at(second), "received_at": at(second)}
+    return {**SERIES, **times, "resource_name": "r", "metric_value": value}
+
+
+def test_an_unordered_feed_is_notified_at_its_end_and_withdrawals_are_retracted(
+    spark, folder, feed, rules
+):
+    job = AlarmWatcher(spark, folder, rules)
+    job.drain(feed("metric_points", [sample(0, 90.0), sample(3600, 90.0)]))
+    job.drain(feed("metric_points", [sample(30, 10.0)])).flush()
+    assert tuples(job.notifications.read(), "period_start", "new_state") == [(at(3600), "ALARM")]
+    job.drain(feed("metric_points", [sample(3630, 10.0)])).flush()
+    assert_same_rows(job.retractions.read(), job.notifications.read())
+
+
+def test_only_settled_changes_of_state_are_notified_and_only_once(spark, folder, feed, rules):
+    job = AlarmWatcher(spark, folder, rules, arrives_in_order=True)
 
     def after_sample(second, value):
-        times = {"measured_at": at(second), "received_at": at(second)}
-        job.drain(
-            feed(
-                "metric_points", [{**series, **times, "resource_name": "r", "metric_value": value}]
-            )
-        )
+        job.drain(feed("metric_points", [sample(second, value)]))
         return [
             sorted(tuples(rows, "period_start", "new_state"))
             for rows in (job.transitions(), job.notifications.read())
@@ -212,33 +289,55 @@ def test_only_settled_changes_of_state_are_notified_and_only_once(spark, folder,
     assert_same_rows(job.notifications.read().drop("change_id"), job.transitions())
 
 
-def test_watermarked_windows_are_emitted_once_they_are_final(spark, folder, feed):
+def test_every_sample_is_in_a_closed_window_in_an_open_one_or_late(spark, folder, feed):
     def run(*seconds):
-        samples = [
-            {"resource_name": "r", "measured_at": at(s), "metric_value": 1.0} for s in seconds
-        ]
-        stream = feed("metric_points", samples)
-        windows = windowed_statistics(
-            stream, "measured_at", "metric_value", ["resource_name"], "10 minutes", "5 minutes"
-        )
-        return sorted(tuples(write_closed_windows(windows, folder), "window_start", "samples"))
-
-    assert run(10, 600) == []
-    assert run(20, 1200) == [(at(-300), 2), (at(0), 2)]
-
-
-def test_files_that_appear_in_a_folder_feed_the_upload_jobs(spark, tmp_path, folder):
-    (tmp_path / "in box/a b").mkdir(parents=True)
-    (tmp_path / "in box/a b/100%.txt").write_bytes(b"ciao")
-    job = BlobMetadata(spark, folder).drain(
-        stream_new_files(spark, str(tmp_path / "in box"), "uploads")
-    )
-    assert tuples(job.documents.read(), "blob_name", "content_preview") == [
-        ("a b/100%.txt", "ciao")
+        job = MetricWindows(spark, folder)
+        job.drain(feed("metric_points", [sample(second, 1.0) for second in seconds]))
+        return sorted(tuples(job.windows(), "window_start", "state", "samples"))
+
+    assert run(10, 600) == [(at(0), "open", 1), (at(600), "open", 1)]
+    still_open = [(at(600), "open", 1), (at(900), "open", 1)]
+    assert run(20, 900) == [(at(0), "closed", 2), *still_open]
+    assert run(30) == [(at(0), "closed", 2), (at(0), "late", 1), *still_open]
+
+
+def test_a_running_watcher_copies_an_overwritten_file_again_and_feeds_upload_jobs(
+    spark, tmp_path, folder
+):
+    def write_and_wait(content, polls):
+        ObjectFolder(spark, f"{tmp_path}/in box").put("a b/.100%.txt", io.BytesIO(content))
+        while query.isActive and job.documents.version() < polls:
+            time.sleep(0.2)
+
+    job = BlobMetadata(spark, f"{tmp_path}/metadata")
+    watcher = FolderWatcher(spark, folder, f"{tmp_path}/in box", then=job).catch_up()
+    query = watcher.start("1 second")
+    write_and_wait(b"first", polls=2)
+    write_and_wait(b"ciao", polls=3)
+    query.stop()
+    assert sorted(tuples(watcher.log.read(), "change_type", "content_bytes")) == [
+        ("added", 5), ("modified", 4)
     ]
-
-
-def test_json_notifications_of_all_three_shapes_become_events(spark, tmp_path):
+    assert files_under(watcher.destination) == {"a b/.100%.txt": b"ciao"}
+    previews = tuples(job.documents.read(), "blob_name", "content_preview")
+    assert previews == [("a b/.100%.txt", "ciao")]
+
+
+def test_a_stopped_poll_neither_loses_nor_repeats_a_file(
+    spark, tmp_path, folder, crash_before_writing
+):
+    (tmp_path / "in").mkdir()
+    for name in "abc":
+        (tmp_path / "in" / name).write_text("")
+    with crash_before_writing("taken"):
+        FolderWatcher(spark, folder, f"{tmp_path}/in", max_files=2).poll()
+    watcher = FolderWatcher(spark, folder, f"{tmp_path}/in", max_files=2).catch_up()
+    assert sorted(
+        tuples(watcher.log.read(), "object_key", "poll_no")
+    ) == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_json_notifications_of_all_three_shapes_become_events(spark, tmp_path, folder):
     common = {"source": "aws.s3", "time": "2025-03-09T05:00:00Z"}
     notifications = [
         {
@@ -254,11 +353,15 @@ def test_json_notifications_of_all_three_shapes_become_events(spark, tmp_path):
             "data": {"url": "https://blob.example/z"},
         },
     ]
-    (tmp_path / "events.json").write_text(
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/events.json").write_text(
         "\n".join([*map(json.dumps, notifications), '{"id": "cut'])
     )
-    events = parse_notifications(text_lines(spark, str(tmp_path)))
+    main(["notifications", str(tmp_path / "in"), folder])
+    intake = NotificationIntake(spark, folder)
+    events = intake.events.read()
 
+    assert tuples(intake.quarantine.read(), "message", "reason") == [('{"id": "cut', "bad_json")]
     assert tuples(events, "event_time") == [(at(),), (at(),), (None,)]
     assert_same_rows(
         workflow_starts(events, "b", "", "?.[xy]"),
