@@ -7,14 +7,15 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.execution import checkpoint, together
-from opslake.functions.times import utc_date
+from opslake.functions.times import instant, utc_date
 from opslake.operators.logs import ACCESS_LOG_FIELDS, API_GROUPS, in_groups, parse_access_log
 from opslake.operators.policies import LogRetention, is_retained, purge_report, retention_by_day
 from opslake.operators.shaping import route
+from opslake.sinks.keyed import TotalsTable
 from opslake.sinks.tables import Ledger, Table
 
 
@@ -44,15 +45,46 @@ class AccessLog:
         )
 
 
-def purge_log(
-    lines: DataFrame, table: Table, now: datetime, retention: LogRetention = LogRetention()
-) -> DataFrame:
-    """Leave in ``table`` exactly the distinct ``lines`` within retention; report per log group.
+class RetainedLog:
+    """Log lines, partitioned by the day on which their retention ends.
 
-    ``lines`` may be the table's own content.
+    A purge only records its time, and rewrites no line. Readers skip the days before it and filter
+    that one day, so the owner can clear away whole folders.
     """
-    table.replace(lines.where(retention.keeps(now)).distinct())
-    return purge_report(lines, retention, now)
+
+    def __init__(self, spark: SparkSession, folder: str, retention: LogRetention = LogRetention()):
+        self.spark = spark
+        self.retention = retention
+        self._lines = Ledger(spark, f"{folder}/lines", "line_id", partition_by=["expires_on"])
+        self._purged = TotalsTable(spark, f"{folder}/purged", [], {"micros": F.max})
+
+    def append(self, lines: DataFrame) -> None:
+        """Store the lines that are neither stored already nor due at the last purge."""
+        dated = lines.withColumn("expires_on", utc_date(self.retention.expiry()))
+        fresh = self._lines.unseen(dated.where(self._outlives_purges()))
+        self._lines.append(fresh.hint("rebalance", "expires_on"))
+
+    def purge(self, now: datetime) -> None:
+        """Take out the lines whose retention ended before ``now``."""
+        moment = F.unix_micros(F.lit(now)).alias("micros")
+        self._purged.merge(self.spark.range(1, numPartitions=1).select(moment), one_per_key=True)
+
+    def read(self) -> DataFrame:
+        """The lines that no purge has taken out."""
+        return self._lines.read().where(self._outlives_purges()).drop("expires_on")
+
+    def _outlives_purges(self) -> Column:
+        if not self._purged.exists():
+            return F.lit(True)
+        purged = instant(self._purged.read().first().micros)
+        return (F.col("expires_on") >= utc_date(purged)) & (self.retention.expiry() >= purged)
+
+
+def purge_log(lines: DataFrame, log: RetainedLog, now: datetime) -> DataFrame:
+    """Purge ``log``, add the distinct ``lines`` within retention, and report on them per group."""
+    log.purge(now)
+    log.append(lines)
+    return purge_report(lines, log.retention, now)
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from opslake.execution import checkpoint
 from opslake.operators.calls import search_requests
 from opslake.operators.inventory import inventory_entries, known_objects, recent_files, scan_sizes
-from opslake.operators.keys import latest_by_key
 from opslake.operators.listing import search_names
 from opslake.operators.policies import LifecyclePolicy, assign_tiers
 from opslake.operators.shaping import route
+from opslake.sinks.keyed import LatestTable
 from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.tables import Table
 from opslake.sources.folders import scan_folder
@@ -23,24 +23,20 @@ from opslake.sources.tables import SCHEMAS
 class Inventory:
     """One entry per bucket and key, from its latest scan, partitioned by the date of that scan.
 
-    A scan touches nearly every entry, so each one writes a new version of the table. Until that is
-    complete, readers see the version before.
+    A scan writes only its own entries, and readers see none of them until all are there.
     """
 
     def __init__(self, spark: SparkSession, path: str, log: OperationLog):
-        self.table = Table(spark, path, partition_by=["scan_date"])
+        self.table = LatestTable(spark, path, ["bucket", "file_key"], ["scan_date"], ["scan_date"])
         self.log = log
 
     def apply_scan(self, listings: DataFrame, scan_date: date) -> None:
         """Merge in the listings of one date. Repeating a date or going back to one is harmless."""
-        scan = listings.where(F.col("scan_date") == scan_date)
-        self._merge(scan)
-        self.log.record("s3_scan", scan_sizes(scan))
+        self.apply_all(listings.where(F.col("scan_date") == scan_date))
 
     def apply_all(self, listings: DataFrame) -> None:
-        """Catch up on every scan among ``listings``, oldest first, and then log them all."""
-        for (scan_date,) in sorted(listings.select("scan_date").distinct().collect()):
-            self._merge(listings.where(F.col("scan_date") == scan_date))
+        """Catch up on every scan among ``listings`` in one write, and log each of them."""
+        self.table.merge(inventory_entries(listings))
         self.log.record("s3_scan", scan_sizes(listings))
 
     def scan(self, folder: str, bucket: str, scan_date: date) -> None:
@@ -49,19 +45,15 @@ class Inventory:
         self.apply_scan(scan_folder(self.table.spark, folder).withColumns(known), scan_date)
 
     def read(self, scan_date: date | None = None) -> DataFrame:
-        """All entries, or those last seen on one date, reading only that date's files."""
+        """All entries, or those last seen on one date, for which earlier dates are not read."""
         if not self.table.exists():
             return inventory_entries(
                 self.table.spark.createDataFrame([], SCHEMAS["object_listings"])
             )
-        entries = self.table.read()
-        return entries if scan_date is None else entries.where(F.col("scan_date") == scan_date)
-
-    def _merge(self, scan: DataFrame) -> None:
-        entries = inventory_entries(scan)
-        if self.table.exists():
-            entries = entries.union(self.table.read())
-        self.table.replace(latest_by_key(entries, ["bucket", "file_key"], ["scan_date"]))
+        if scan_date is None:
+            return self.table.read()
+        entries = self.table.read(restrict=lambda rows: rows.where(F.col("scan_date") >= scan_date))
+        return entries.where(F.col("scan_date") == scan_date)
 
 
 def list_recent(

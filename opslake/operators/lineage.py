@@ -7,10 +7,12 @@ names with several sources, are then searched breadth first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.execution import checkpoint, checkpoint_with
+from opslake.execution import checkpoint
 from opslake.functions.payloads import as_string, as_strings, with_parsed
 from opslake.functions.text import empty_to_null, is_filled
 from opslake.operators.joins import Lookup
@@ -94,18 +96,24 @@ def _shortcuts(links: DataFrame) -> DataFrame:
 
 
 def _search(seeds: DataFrame, steps: DataFrame) -> DataFrame:
-    """Shortest paths from the origins: extend the ones that improved until none does."""
-    is_new = F.col("is_new")
+    """Shortest paths from the origins: extend the ones that improved until none does.
+
+    An origin with no path left to extend is settled, and takes no part in later passes.
+    """
+    is_new, settled = F.col("is_new"), []
     offers = seeds.select("origin", "child", "hops", F.lit(True).alias("is_new"))
     while True:
         best = offers.groupBy("origin", "child").agg(F.min(F.struct("hops", is_new)).alias("best"))
-        known, figures = checkpoint_with(
-            best.select("origin", "child", "best.*"), improved=F.count_if(is_new)
+        known = checkpoint(best.select("origin", "child", "best.*"))
+        further = checkpoint(_extend(known.where(is_new), steps))
+        going_on = Lookup(further.select("origin").distinct())
+        settled.append(going_on.onto(known, ["origin"], "left_anti").drop("is_new"))
+        if going_on.is_empty:
+            return reduce(DataFrame.union, settled)
+        open_paths = going_on.onto(known, ["origin"], "left_semi")
+        offers = open_paths.withColumn("is_new", F.lit(False)).union(
+            further.selectExpr("*", "true")
         )
-        if not figures["improved"]:
-            return known.drop("is_new")
-        further = _extend(known.where(is_new), steps).withColumn("is_new", F.lit(True))
-        offers = known.withColumn("is_new", F.lit(False)).union(further)
 
 
 def _extend(reached: DataFrame, steps: DataFrame) -> DataFrame:

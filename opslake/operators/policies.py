@@ -36,9 +36,13 @@ class LogRetention:
         by_prefix = [F.when(F.col("log_group").startswith(p), d) for p, d in self.days_by_prefix]
         return F.coalesce(*by_prefix, F.lit(self.default_days))
 
+    def expiry(self) -> Column:
+        """The last instant at which a line is kept."""
+        return plus_seconds("logged_at", self.days() * DAY_SECONDS)
+
     def keeps(self, now: datetime) -> Column:
         """True for a line that is still within its retention."""
-        return F.col("logged_at") >= plus_seconds(F.lit(now), -self.days() * DAY_SECONDS)
+        return self.expiry() >= F.lit(now)
 
 
 def assign_tiers(

@@ -6,13 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslake.jobs.housekeeping import AccessLog, purge_log
+from opslake.jobs.housekeeping import AccessLog, RetainedLog, purge_log
 from opslake.operators import lineage, logs
 from opslake.operators.templates import count_templates
-from opslake.plans.common import NOW, new_table
+from opslake.plans.common import NOW
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
 from opslake.streaming.alarms import ErrorCounter
+from opslake.streaming.invocations import InvocationTracker
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,16 @@ def function_invocation_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return logs.invocation_metrics(_lines(spark, data_dir))
 
 
+def function_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invocation's start and end, and whether it ended within five minutes."""
+    job = InvocationTracker(spark, new_folder(spark, "invocations"))
+    return job.drain(stream_table(spark, data_dir, "log_lines")).outcomes(NOW)
+
+
 def log_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What purging the lines beyond their retention keeps and frees in each log group."""
-    return purge_log(_lines(spark, data_dir), new_table(spark, "kept-lines"), NOW)
+    log = RetainedLog(spark, new_folder(spark, "kept-lines"))
+    return purge_log(_lines(spark, data_dir), log, NOW)
 
 
 def operation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

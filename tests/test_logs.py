@@ -10,15 +10,15 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from opslake.jobs.housekeeping import AccessLog, Queue, purge_log, trim_queues
+from opslake.jobs.housekeeping import AccessLog, Queue, RetainedLog, purge_log, trim_queues
 from opslake.operators.lineage import descendants
-from opslake.operators.logs import requests_where
+from opslake.operators.logs import newest_matches, requests_where
 from opslake.operators.templates import count_templates
 from opslake.plans.calls import operation_log_append
 from opslake.plans.logs import error_message_templates
 from opslake.plans.tables import document_collection_insert
 from opslake.sinks.tables import Table
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.support import assert_same_rows, at, files_under, frame, tuples
 
 
 def lines(spark, messages, group="/apis/a", first_id=0):
@@ -69,17 +69,26 @@ def test_a_field_matches_as_string_or_number_from_a_given_time_on(spark):
     assert tuples(requests_where(found, "status", 500, since=at(2)), "line_id") == [(2,)]
 
 
+def test_more_than_a_thousand_newest_lines_can_be_asked_for(spark):
+    found = newest_matches(lines(spark, ["ERROR"] * 1100), "ERROR", at(), at(2000), limit=1001)
+    assert sorted(tuples(found, "position", "line_id")) == [(n, 1100 - n) for n in range(1, 1002)]
+
+
 def test_purging_again_removes_nothing(spark, tmp_path):
     both = lines(spark, ["é", "kept"], "/functions/f").union(
         lines(spark, ["kept"], "/traces/t", -9)
     )
-    table, now = Table(spark, str(tmp_path)), at(1, days=7)
+    table, now = RetainedLog(spark, str(tmp_path)), at(1, days=7)
     report = purge_log(both, table, now)
     assert_same_rows(
         report, [("/functions/f", 7, 1, 1, 2, at(1)), ("/traces/t", 30, 1, 0, 0, at(-9))]
     )
     assert tuples(purge_log(table.read(), table, now), "purged_lines") == [(0,), (0,)]
     assert tuples(table.read(), "message") == [("kept",), ("kept",)]
+    stored = files_under(tmp_path / "lines")
+    table.purge(at(2, days=7))
+    assert tuples(table.read(), "log_group") == [("/traces/t",)]
+    assert files_under(tmp_path / "lines") == stored
 
 
 def test_a_queue_is_written_without_expired_and_future_entries(spark, tmp_path):
