@@ -219,6 +219,22 @@ def requested_keys(calls: DataFrame) -> DataFrame:
     return calls_to(calls, "batch_get").select("call_id", user_id.alias("user_id"))
 
 
+def scan_cursors(calls: DataFrame) -> DataFrame:
+    """Each batch lookup as a scan whose ``cursor`` is its first key, if that is a string."""
+    first_key = F.try_variant_get(member("keys"), "$[0]", "variant")
+    requests = calls_to(calls, "batch_get").where(~_is_not_an_object())
+    return requests.select("call_id", as_string(first_key).alias("cursor"))
+
+
+def named_files(calls: DataFrame) -> DataFrame:
+    """The ``file_path`` of each transfer and conversion request that names one."""
+    transfers, conversions = (
+        calls_to(calls, function).select("call_id", as_string(member(name)).alias("file_path"))
+        for function, name in (("sftp_send", "s3_key"), ("excel_to_csv", "excel_key"))
+    )
+    return transfers.union(conversions).where(is_filled(F.col("file_path")))
+
+
 def call_log_entries(calls: DataFrame) -> DataFrame:
     """An operation log entry per distinct call, which fails unless its payload is a JSON object."""
     error = F.when(parse_json(F.col("payload")).isNull(), "payload is not a JSON object")

@@ -133,8 +133,13 @@ def blob_log_records(events: DataFrame) -> DataFrame:
     )
 
 
-def workflow_starts(events: DataFrame, bucket: str, prefix: str, pattern: str) -> DataFrame:
-    """The distinct object and audit events that announce a file whose name fits a shell pattern."""
+def workflow_starts(
+    events: DataFrame, bucket: str, prefix: str, pattern: str, *carried: str
+) -> DataFrame:
+    """The distinct object and audit events that announce a file whose name fits a shell pattern.
+
+    ``carried`` names further columns of the events to return.
+    """
     is_object = F.col("detail.object").isNotNull()
 
     def either(in_object: str, in_audit: str) -> Column:
@@ -154,6 +159,7 @@ def workflow_starts(events: DataFrame, bucket: str, prefix: str, pattern: str) -
         F.when(is_object, "object").otherwise("audit").alias("event_shape"),
         key.alias("object_key"),
         file_name(key).alias("file_name"),
+        *carried,
     ).distinct()
 
 

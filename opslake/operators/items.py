@@ -20,7 +20,6 @@ from pyspark.sql.types import NumericType
 from opslake.functions.conditions import first_that_holds, holds
 from opslake.functions.payloads import json_of
 from opslake.functions.text import number_text
-from opslake.operators.joins import join_lookup
 from opslake.operators.keys import top_by_key
 from opslake.operators.ordered import (
     last_known,
@@ -185,14 +184,6 @@ def query_index(items: DataFrame, index: Index, limit: int) -> DataFrame:
     return top_by_key(_index_entries(items, index), [index.hash_key], order, limit)
 
 
-def batch_get(keys: DataFrame, items: DataFrame) -> DataFrame:
-    """Each row of ``keys`` with whether its item was ``found``, and the item's attributes."""
-    present = items.select(KEY, F.lit(True).alias("found"), *ATTRIBUTES)
-    return join_lookup(keys, present, [KEY], "left").select(
-        *keys.columns, holds(F.col("found")).alias("found"), *ATTRIBUTES
-    )
-
-
 def merge_replicas(writes: DataFrame) -> DataFrame:
     """Per key the write that beats all others, and how many writes arrived already beaten."""
     rank = F.struct(*WRITE_ORDER)

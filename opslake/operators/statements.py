@@ -1,7 +1,4 @@
-"""Reads and changes of any keyed table, for many keys at a time.
-
-Each change returns the table's new content, ready for ``Table.replace``.
-"""
+"""Reads and comparisons of any keyed table."""
 
 from __future__ import annotations
 
@@ -11,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.conditions import all_of, first_that_holds
-from opslake.operators.joins import join_lookup
 from opslake.operators.keys import distinct_contenders
 
 
@@ -26,30 +22,6 @@ def newest(table: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     return distinct_contenders(table, [], descending, limit).orderBy(*descending).limit(limit)
 
 
-def delete_keys(table: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table without the keys that occur in ``doomed``."""
-    remaining = join_lookup(table, doomed.select(*keys).distinct(), keys, "left_anti")
-    return remaining.select(*table.columns)
-
-
-def put_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with ``rows``, one per key, added or put in place of those with their keys."""
-    return delete_keys(table, rows, keys).unionByName(rows, allowMissingColumns=True)
-
-
-def insert_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with those of ``rows``, one per key, whose key it does not hold yet."""
-    return table.unionByName(rows.join(table, list(keys), "left_anti"), allowMissingColumns=True)
-
-
-def update_rows(table: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with the non-null values of ``updates``, one row per key, set on existing rows."""
-    names = [name for name in updates.columns if name not in keys]
-    packed = updates.select(*keys, F.struct(*names).alias("_update"))
-    values = {name: F.coalesce(F.col("_update")[name], name) for name in names}
-    return join_lookup(table, packed, keys, "left").withColumns(values).select(*table.columns)
-
-
 def diff_tables(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes between two states of a table: ``event_name``, ``old_image``, ``new_image``."""
     image = F.struct(*(name for name in after.columns if name not in keys))

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.execution import together
+from opslake.jobs.deliveries import deliver_events
 from opslake.jobs.people import WORKBOOK_PATTERN, WORKBOOK_PREFIX
+from opslake.jobs.serving import SortedTable
+from opslake.jobs.workflow import WorkbookWorkflow
 from opslake.operators import events, object_history, routing
+from opslake.operators.calls import named_files
+from opslake.operators.deliveries import DeliveryLimits
 from opslake.operators.grants import grants_and_uploads
-from opslake.plans.common import NOW, new_table
+from opslake.operators.keys import latest_by_key
+from opslake.operators.steps import validate_text
+from opslake.plans.common import NOW, new_table, stored_files
 from opslake.sinks.tables import Table
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
@@ -17,6 +27,7 @@ from opslake.streaming.events import (
     DeadLetterRouter,
     EventEnricher,
     EventMetadata,
+    FileProcessor,
     LiveObjects,
 )
 from opslake.streaming.grants import GrantMatcher
@@ -30,12 +41,34 @@ def event_metadata_upsert_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def event_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creation event with its object's listed metadata, if the object is found."""
-    listings = read_table(spark, data_dir, "object_listings")
+    listings = partial(read_table, spark, data_dir, "object_listings")
     job = EventEnricher(spark, new_folder(spark, "enrichment"), listings)
     job.drain(_feed(spark, data_dir))
     return job.enriched.read().drop("received_at", "result", "error", "status")
 
 
+def event_file_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file created in the source bucket, its characters and lines or why it is no text."""
+    files = partial(stored_files, spark, data_dir)
+    job = FileProcessor(spark, new_folder(spark, "validation"), files, validate_text)
+    results = job.drain(_feed(spark, data_dir)).results.read()
+    counts = F.from_json("result", "char_count bigint, line_count bigint")
+    return results.withColumn("counts", counts).select(
+        "event_id", "object_key", "status", "status_code", "counts.*", "error"
+    )
+
+
+def file_metadata_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored metadata item of the file that each transfer or conversion request names."""
+    items = events.metadata_items(_events(spark, data_dir)).where(F.isnull("reason"))
+    table = SortedTable(spark, new_folder(spark, "file-metadata"), ["bucket", "file_path"])
+    table.store(latest_by_key(items.drop("reason"), table.keys, object_history.EVENT_ORDER))
+    asked = named_files(read_table(spark, data_dir, "function_calls"))
+    return table.get_all(asked.withColumn("bucket", F.lit("files"))).select(
+        *asked.columns, "found", "file_size", "event_type", "event_time", "event_id"
+    )
+
+
 def blob_event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of blob creations, with each blob's address and an excerpt of the event's data."""
     job = BlobEventLogger(spark, new_folder(spark, "blob-events")).drain(_feed(spark, data_dir))
@@ -73,6 +106,35 @@ def blob_subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.match_subscriptions(_events(spark, data_dir), _rules(spark, data_dir))
 
 
+def event_delivery_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription's events in deliveries of one, and of up to ten within four kilobytes."""
+
+    def under(setting: str, limits: DeliveryLimits) -> DataFrame:
+        outbox = new_table(spark, "deliveries")
+        sent = deliver_events(_events(spark, data_dir), _rules(spark, data_dir), outbox, limits)
+        totals = {
+            "delivery_events": F.size("events"),
+            "delivery_bytes": F.expr("aggregate(events.event_bytes, 0L, (a, b) -> a + b)"),
+        }
+        each = sent.withColumns(totals).select("*", F.posexplode("events").alias("at", "event"))
+        return each.select(
+            F.lit(setting).alias("setting"),
+            "rule_name",
+            "event.event_id",
+            "event.event_bytes",
+            "delivery_no",
+            (F.col("at") + 1).alias("position"),
+            *totals,
+        )
+
+    singly, packed = together(
+        spark,
+        lambda: under("default", DeliveryLimits()),
+        lambda: under("packed", DeliveryLimits(max_events=10, max_kilobytes=4)),
+    )
+    return singly.union(packed)
+
+
 def workflow_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that announce a people workbook, each written as a JSON start request."""
     announced = _events(spark, data_dir)
@@ -82,6 +144,13 @@ def workflow_start_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return starts
 
 
+def workflow_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of the workbook workflow: the upload it read, its outcome and its result file."""
+    workflow = WorkbookWorkflow(spark, new_folder(spark, "workflow"))
+    workflow.run(_events(spark, data_dir), stored_files(spark, data_dir))
+    return workflow.runs()
+
+
 def event_input_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creation event as the small JSON object that its target expects."""
     paths = {

@@ -7,14 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.execution import checkpoint
 from opslake.functions.times import utc
 from opslake.jobs.items import ItemStore, expire_items, export_items, restore_items, write_indexes
-from opslake.operators.calls import requested_keys
+from opslake.jobs.serving import SortedTable
+from opslake.operators.calls import requested_keys, scan_cursors
 from opslake.operators.items import (
     ATTRIBUTES,
     KEY,
     Index,
-    batch_get,
     merge_replicas,
     query_index,
     replay,
@@ -75,7 +76,9 @@ def item_secondary_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most recently created users of each account status."""
-    return query_index(replay(_writes(spark, data_dir)), BY_STATUS, limit=20)
+    items = replay(_writes(spark, data_dir))
+    (entries,) = write_indexes(items, [BY_STATUS], new_folder(spark, "indexes"))
+    return query_index(entries, BY_STATUS, limit=20)
 
 
 def item_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,13 @@ def item_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_batch_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every key of every batch lookup."""
     keys = requested_keys(read_table(spark, data_dir, "function_calls"))
-    return batch_get(keys, replay(_writes(spark, data_dir)))
+    return _stored_items(spark, data_dir).get_all(keys).select(*keys.columns, "found", *ATTRIBUTES)
+
+
+def item_cursor_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scan of the stored table, the ten items after its cursor and the next cursor."""
+    cursors = scan_cursors(read_table(spark, data_dir, "function_calls"))
+    return _stored_items(spark, data_dir).scan_all(cursors, limit=10)
 
 
 def item_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +105,11 @@ def item_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_replicas(_writes(spark, data_dir))
 
 
+def _stored_items(spark: SparkSession, data_dir: str) -> SortedTable:
+    table = SortedTable(spark, new_folder(spark, "items"), [KEY])
+    table.store(checkpoint(replay(_writes(spark, data_dir)).select(KEY, *ATTRIBUTES)))
+    return table
+
+
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "item_writes")

@@ -83,18 +83,23 @@ def loaded_table_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_collection_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, inserted as notes under generated ids and read back."""
-    notes = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        F.lit("annotazione").alias("tipo"),
-        F.col("text").alias("testo"),
-        F.lit(NOW.isoformat()).alias("creato_il"),
-        F.col("source").alias("fonte"),
-    )
+    notes = _notes(spark, data_dir)
     database = _new_database(spark, "notes")
     database.insert("notes", notes, id_column="note_id")
     return database.read("notes").select("doc_id", "note_id", *notes.columns[1:])
 
 
+def document_collection_find(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored note as JSON text, and whether it is among the twenty of the preview."""
+    notes = _notes(spark, data_dir)
+    database = _new_database(spark, "notes")
+    note_id = F.col("doc_id").cast("string").alias("_id")
+    database.append("notes", notes.select(note_id, *notes.columns[1:]))
+    return database.find("notes").selectExpr(
+        "cast(_id AS bigint) AS doc_id", "document AS note_json", "in_preview"
+    )
+
+
 def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collections of two databases with their row counts, after the log lines are dropped."""
     contents = {
@@ -117,5 +122,15 @@ def _current_files(spark: SparkSession, data_dir: str, extension: str) -> DataFr
     return newest_uploads(uploads.where(has_extension("object_key", extension)))
 
 
+def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        F.lit("annotazione").alias("tipo"),
+        F.col("text").alias("testo"),
+        F.lit(NOW.isoformat()).alias("creato_il"),
+        F.col("source").alias("fonte"),
+    )
+
+
 def _new_database(spark: SparkSession, purpose: str) -> Database:
     return Database(spark, f"{purpose}_{uuid.uuid4().hex}", new_folder(spark, purpose))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake import storage
-from opslake.functions.payloads import json_of
+from opslake.functions.conditions import holds
+from opslake.functions.payloads import readable_json
 from opslake.functions.text import require_identifier
+from opslake.operators.joins import join_lookup
 
 MAX_PREVIEW = 20
 
@@ -41,10 +43,20 @@ class Database:
         """All documents of a collection."""
         return self.spark.table(self._table(collection))
 
+    def find(self, collection: str) -> DataFrame:
+        """Every ``document`` as JSON text, with its ``_id`` and whether it is ``in_preview``."""
+        documents = self.read(collection)
+        leading = _leading(documents.select("_id"), MAX_PREVIEW).withColumn("shown", F.lit(True))
+        texts = documents.select("_id", readable_json(documents.columns).alias("document"))
+        marked = join_lookup(texts, leading, ["_id"], "left")
+        return marked.select(*texts.columns, holds(F.col("shown")).alias("in_preview"))
+
     def preview(self, collection: str, limit: int = MAX_PREVIEW) -> DataFrame:
-        """At most twenty documents of a collection, each as JSON text."""
-        documents = self.read(collection).limit(min(limit, MAX_PREVIEW))
-        return documents.select(json_of(*documents.columns).alias("document"))
+        """The first documents by ``_id``, twenty at most, as JSON; none without a collection."""
+        if not self.spark.catalog.tableExists(self._table(collection)):
+            return self.spark.range(0).select(F.lit("").alias("document"))
+        documents = _leading(self.read(collection), min(limit, MAX_PREVIEW))
+        return documents.select(readable_json(documents.columns).alias("document"))
 
     def drop(self, collection: str) -> None:
         """Take a collection out of the catalog, if it is there. Its files are left to the owner."""
@@ -68,3 +80,10 @@ def row_counts(spark: SparkSession, databases: Mapping[str, Database]) -> DataFr
     ]
     schema = "database_name string, collection_name string, row_count bigint"
     return reduce(DataFrame.union, counts, spark.createDataFrame([], schema).limit(0))
+
+
+def _leading(documents: DataFrame, limit: int) -> DataFrame:
+    """Ids that are whole numbers are ordered as such. Documents without ids have no order."""
+    if "_id" in documents.columns:
+        documents = documents.orderBy(F.col("_id").try_cast("long").asc_nulls_last(), "_id")
+    return documents.limit(limit)

@@ -198,6 +198,67 @@ def triangle_requests(read):
         yield call_id, outcome, *map(float, (a, b, *measures))
 
 
+def workflow_run_history(read):
+    uploads = sorted((f for f in read("stored_files") if f["bucket"] == "etl"), key=_upload_order)
+    runs = []
+    for event in _distinct_events(read, "Object Created", "API Call"):
+        detail = event["detail"] or {}
+        audit = detail.get("request_parameters") or {}
+        bucket, key = _named(event) if detail.get("object") else map(
+            audit.get, ("bucket_name", "key")
+        )
+        if bucket == "etl" and (key or "").startswith("INPUT/excel") and key.endswith(".xlsx"):
+            name, started = key.split("/")[-1], event["received_at"]
+            wanted = [f for f in uploads if f["object_key"] == f"INPUT/excel/{name}"]
+            file = next((f for f in reversed(wanted) if f["uploaded_at"] <= started), {})
+            outcome, _, kept = _people(file["content"]) if file else ("not_found", 0, [])
+            result = "SUCCEEDED", f"OUTPUT/esiti/{name[:-5]}.csv", len(kept)
+            result = result if outcome == "processed" else ("FAILED", None, None)
+            runs.append((event["event_id"], started, name, file.get("file_id"), outcome, *result))
+    owners = {run[6]: run[0] for run in sorted(runs, key=lambda run: (run[1], run[0])) if run[6]}
+    return [(*run, run[0] in owners.values()) for run in runs]
+
+
+def event_file_validation_stream(read):
+    files = _newest(read, "source")
+    for event in _distinct_events(read, "Object Created"):
+        bucket, key = _named(event)
+        content = files.get(key, {}).get("content")
+        text = (content or b"").decode(errors="ignore")
+        if content is None:
+            result = "error", 500, None, None, "the file is missing or unreadable"
+        elif text.encode() != content:
+            result = "error", 500, None, None, "not UTF-8"
+        else:
+            result = "success", 200, len(text), len(io.BytesIO(content).readlines()), None
+        if bucket == "source":
+            yield event["event_id"], key, *result
+
+
+def document_collection_find(read):
+    documents = read("documents")
+    shown = sorted(document["doc_id"] for document in documents)[:20]
+    for document in documents:
+        note = {
+            "_id": str(document["doc_id"]),
+            "tipo": "annotazione",
+            "testo": document["text"],
+            "creato_il": "2025-04-01T00:00:00+00:00",
+            "fonte": document["source"],
+        }
+        yield document["doc_id"], json.dumps(note, ensure_ascii=False), document["doc_id"] in shown
+
+
+def _distinct_events(read, *types):
+    events = {event["event_id"]: event for event in read("storage_events")}.values()
+    return [e for e in events if e["event_source"] == "aws.s3" and e["event_type"] in types]
+
+
+def _named(event):
+    detail = event["detail"] or {}
+    return (detail.get("bucket") or {}).get("name"), (detail.get("object") or {}).get("key")
+
+
 def _decimal(value):
     try:
         number = Decimal(str(value))

@@ -3,9 +3,11 @@
 import json
 import random
 
+from opslake.jobs.deliveries import deliver_events
 from opslake.jobs.file_service import prepare_transfers, screen_upload_requests
 from opslake.jobs.monitoring import find_anomalies
 from opslake.operators.calls import solve_triangles
+from opslake.operators.deliveries import DeliveryLimits, pack_deliveries
 from opslake.operators.events import judge_delivery, transform_input
 from opslake.operators.grants import count_uploads, grants_and_uploads
 from opslake.operators.routing import match_patterns, match_subscriptions
@@ -70,6 +72,42 @@ def test_text_filters_need_a_top_level_string_in_whole_json(spark):
     assert tuples(matches, "event_id") == [(events[0]["event_id"],)]
 
 
+def test_thousands_of_rules_are_matched(spark, at_any_scale):
+    rules = [
+        {"rule_name": f"r{n}", "rule_kind": "pattern", "bucket_names": [f"b{n}", f"b{n}", "all"]}
+        for n in range(2001)
+    ]
+    events = frame(spark, "storage_events", [object_event(b, "k") for b in ("b2000", "all", "x")])
+    assert match_patterns(events, frame(spark, "event_rules", rules)).count() == 2002
+
+
+def test_deliveries_are_cut_as_by_one_pass_whatever_the_chunks(spark, at_any_scale):
+    chance = random.Random(3)
+    sizes = [chance.choice([0, 100, 100, 512, 2000]) for _ in range(304)]
+    expected = [[]]
+    for number, size in enumerate(sizes):
+        filled = sum(sizes[earlier] for earlier in expected[-1])
+        if expected[-1] and (len(expected[-1]) == 4 or filled + size > 1024):
+            expected.append([])
+        expected[-1].append(number)
+    schema = "rule_name string, received_at int, event_id int, event_bytes long"
+    matches = spark.createDataFrame([("r", n // 3, n, s) for n, s in enumerate(sizes)], schema)
+    packed = pack_deliveries(matches, DeliveryLimits(4, 1), chunk_events=7)
+    assert_same_rows(packed.select("delivery_no", "events.event_id"), list(enumerate(expected, 1)))
+
+
+def test_a_second_run_delivers_only_what_is_new(spark, tmp_path):
+    rules = frame(spark, "event_rules", [{"rule_name": "r", "rule_kind": "subscription"}])
+    events = [object_event(None, None, n, event_source="azure.storage") for n in range(4)]
+    outbox = Table(spark, str(tmp_path))
+    for count in (3, 4):
+        arrived = frame(spark, "storage_events", events[:count] * 2)
+        deliver_events(arrived, rules, outbox, DeliveryLimits(max_events=2))
+    assert_same_rows(
+        outbox.read().selectExpr("delivery_no", "size(events)"), [(1, 2), (2, 1), (3, 1)]
+    )
+
+
 def test_templates_nest_keep_types_and_fill_in_text(spark):
     events = frame(spark, "storage_events", [object_event(None, 'é/"\t')])
     paths = {

@@ -6,20 +6,29 @@ All names are made up for the tests, and the damaged files are damaged on purpos
 import json
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from opslake.cli import main
 from opslake.jobs import archives, copying, people, sheets
 from opslake.jobs.file_service import FileService
+from opslake.jobs.workflow import WorkbookWorkflow
+from opslake.operators.uploads import newest_uploads, requested_uploads
 from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.tables import Table
+from opslake.sources import workbooks
+from opslake.sources.contents import located
+from opslake.sources.folders import scan_folder
+from opslake.sources.tables import read_table
 from tests.support import (
     START,
+    arrow_table,
     assert_same_rows,
     call,
     files_under,
     frame,
     object_event,
+    plan_of,
     records,
     tuples,
     upload,
@@ -283,3 +292,58 @@ def test_a_site_is_sent_only_what_changed(spark, tmp_path):
     assert dict(tuples(site.manifest.read(), "object_key", "content_type")) == {
         "page": None, "style": "text/css"
     }
+
+
+def test_keys_that_are_also_folders_and_long_names_reach_every_destination(spark, tmp_path, log):
+    keys = ["report", "report/b", "report" * 50]
+    files = frame(spark, "stored_files", [upload(key, b"x", "source") for key in keys])
+    events = frame(spark, "storage_events", [object_event("source", key) for key in keys])
+    copies = copying.copy_created_objects(events, files, f"{tmp_path}/copies", log)
+    assert tuples(copies, "action") == [("copy_completed",)] * 3
+    assert tuples(copying.Site(spark, f"{tmp_path}/site").sync(files), "published") == [(True,)] * 3
+
+    archive = upload("a.zip", zip_of(*((key, "x") for key in [*keys, "y" * 5000])))
+    members = archives.extract_archives(frame(spark, "stored_files", [archive]), str(tmp_path))
+    assert sorted(tuples(members, "outcome")) == [("extracted",)] * 3 + [("skipped",)]
+    for folder in ("copies", "site/files", "extracted/a"):
+        stored = tuples(scan_folder(spark, f"{tmp_path}/{folder}"), "object_key")
+        assert sorted(stored) == [(key,) for key in keys]
+
+
+def test_uploads_are_chosen_without_shuffling_their_bytes(spark, tmp_path, as_if_large):
+    rows = [upload(f"k{n % 40}", f"bytes {n}".encode(), seconds=n % 97) for n in range(150)]
+    table = tmp_path / "a b%/stored_files.parquet"
+    table.parent.mkdir()
+    pq.write_table(arrow_table("stored_files", rows), table, row_group_size=11)
+    uploads = located(read_table(spark, str(table.parent), "stored_files"))
+    rows.sort(key=lambda row: (row["uploaded_at"], row["file_id"]))
+    for chosen in (newest_uploads(uploads), requested_uploads(uploads, uploads)):
+        expected = {row["object_key"]: row["content"] for row in rows}
+        assert "content#" not in plan_of(chosen).split("Exchange", 1)[1]
+        assert dict(tuples(chosen, "object_key", "content")) == expected
+
+
+def test_rows_of_a_large_workbook_are_parsed_again_and_not_kept(spark, monkeypatch):
+    book = upload("a.xlsx", workbook_of({"s": [["a"], [], [1, None, "c"]], "t": [[2]]}))
+    files = frame(spark, "stored_files", [book]).select("content")
+    kept = tuples(workbooks.read_workbooks(files).records())
+    monkeypatch.setattr(workbooks, "_MAX_KEPT_CELLS", 1)
+    assert tuples(workbooks.read_workbooks(files).records()) == kept and len(kept) == 4
+
+
+def test_the_latest_run_that_succeeded_keeps_the_result(spark, tmp_path):
+    key = "INPUT/excel/a.xlsx"
+    books = [workbook_of({"s": [HEADER, [name, "B", 20]]}) for name in ("Old", "New")] + [b"cut"]
+    files = frame(
+        spark, "stored_files", [upload(key, b, "etl", 10 * n) for n, b in enumerate(books)]
+    )
+    old, new, failing = (object_event("etl", key, second) for second in (0, 9, 20))
+    workflow = WorkbookWorkflow(spark, str(tmp_path))
+    for events in ([new, failing], [old, new, failing]):
+        workflow.run(frame(spark, "storage_events", events), files)
+    assert files_under(workflow.destination) == {
+        "OUTPUT/esiti/a.csv": b"nome;cognome;eta\nNew;B;20\n"
+    }
+    assert tuples(workflow.runs().orderBy("started_at"), "outcome", "result_current") == [
+        ("processed", False), ("processed", True), ("unreadable", False)
+    ]

@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from opslake.functions.times import instant
 from opslake.jobs.items import (
     ItemStore,
     expire_items,
@@ -15,10 +17,12 @@ from opslake.jobs.items import (
     restore_items,
     write_indexes,
 )
+from opslake.jobs.serving import SortedTable
 from opslake.operators import statements
 from opslake.operators.items import ATTRIBUTES, Index, replay
+from opslake.operators.keys import rewind_filter
 from opslake.sinks.tables import Table
-from tests.support import assert_same_rows, at, deliver, expected_rows, frame, tuples
+from tests.support import assert_same_rows, at, deliver, expected_rows, frame, plan_of, tuples
 
 
 def write(write_id, user_id, verb, second=None, arrival=0, **attributes):
@@ -134,20 +138,35 @@ def test_indexes_are_stored_in_order_with_their_projection(spark, tmp_path):
     assert stored == [("u3", 1), ("u2", 2), ("u1", 3), ("u0", 4)]
 
 
-def test_statements_change_many_keys_at_once(spark):
-    table = spark.sql("VALUES (1, 'a', 10), (2, 'b', 20), (3, NULL, 30) AS t(id, name, n)")
-    given = spark.sql("VALUES (2, 'B'), (4, 'D') AS t(id, name)")
+def test_cursors_lead_through_a_stored_table_and_one_key_is_read_by_a_pushed_filter(
+    spark, tmp_path
+):
+    table = SortedTable(spark, str(tmp_path), ["name"])
+    table.store(spark.range(20).selectExpr("string(id) AS name", "id"))
+    first, cursor = table.scan(10)
+    second, end = table.scan(10, cursor)
+    assert [row.name for row in first + second] == sorted(map(str, range(20))) and end is None
+    requests = spark.sql(
+        f"VALUES (1, NULL), (2, '{cursor}'), (3, '85'), (4, '9') AS t(call, cursor)"
+    )
+    pages = table.scan_all(requests, 10).groupBy("call", "next_cursor").count()
+    assert_same_rows(pages, [(1, cursor, 10), (2, None, 10), (3, None, 1)])
+    assert tuples(table.get("7")) == [("7", 7)] and "EqualTo(name,7)" in plan_of(table.get("7"))
+
 
-    def changes(after):
-        differences = statements.diff_tables(table, after, ["id"])
-        return sorted(tuples(differences.select("id", "event_name", "new_image.*")))
+def test_only_late_keys_reach_far_back(spark):
+    starts = spark.range(100).selectExpr("string(id) AS key", "if(id = 7, 5, 1000 + id) AS since")
+    stored = starts.withColumn("at", F.explode(F.array(instant(5), F.timestamp_micros("since"))))
+    read = stored.where(rewind_filter(starts, "key", F.col("since"), "at"))
+    assert read.count() == 101 and read.where("key = '7'").count() == 2
 
-    inserted = (4, "INSERT", "D", None)
-    assert changes(statements.put_rows(table, given, ["id"])) == [
-        (2, "MODIFY", "B", None), inserted
+
+def test_tables_are_compared_and_read_by_value(spark):
+    table = spark.sql("VALUES (1, 'a', 10), (2, 'b', 20), (3, NULL, 30) AS t(id, name, n)")
+    after = spark.sql("VALUES (2, 'B', NULL), (3, NULL, 30), (4, 'D', NULL) AS t(id, name, n)")
+    differences = statements.diff_tables(table, after, ["id"])
+    assert sorted(tuples(differences.select("id", "event_name", "new_image.*"))) == [
+        (1, "REMOVE", None, None), (2, "MODIFY", "B", None), (4, "INSERT", "D", None)
     ]
-    assert changes(statements.insert_rows(table, given, ["id"])) == [inserted]
-    assert changes(statements.update_rows(table, given, ["id"])) == [(2, "MODIFY", "B", 20)]
-    assert changes(statements.delete_keys(table, given, ["id"])) == [(2, "REMOVE", None, None)]
     assert tuples(statements.select_where(table, id=2, name="b")) == [(2, "b", 20)]
     assert tuples(statements.newest(table, ["n"], 2), "id") == [(3,), (2,)]
