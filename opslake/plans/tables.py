@@ -60,7 +60,7 @@ def table_page_read(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.select(
             F.lit(name).alias("request_name"),
             "position",
-            *order,
+            *(f"row.{column}" for column in order),
             "page_rows",
             "total_rows",
             "has_more",
@@ -75,7 +75,7 @@ def table_page_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_table_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page that each accepted page request gets from the tables loaded from the imports."""
+    """The page that each accepted request gets from the loaded tables, or why it gets none."""
     requests = check_page_requests(read_table(spark, data_dir, "function_calls"))
     accepted = requests.where(F.col("outcome") == "accepted")
     return serve_pages(accepted, csv_table_load(spark, data_dir))
