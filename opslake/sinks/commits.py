@@ -43,6 +43,11 @@ class Part(NamedTuple):
         """The path of the data. Spark takes it for a partition, so its name is no identifier."""
         return f"table-part={self.last}_{self.attempt}"
 
+    @property
+    def removable(self) -> list[str]:
+        """What may go once the part is obsolete. A page keeps its last marker, to be found."""
+        return [self.marker, self.folder] if (self.last + 1) % WRITES_PER_PAGE else [self.folder]
+
 
 class Commits:
     """The committed parts of the table at ``path``, always oldest first."""

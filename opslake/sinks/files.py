@@ -80,11 +80,14 @@ def write_delimited(
     content = joined_lines("record_no", line).cast("binary").alias("content")
     piece = F.floor((F.col("record_no") - 1) / records_per_piece).alias("piece")
     first, rest = route(records, F.col("record_no") <= records_per_piece)
+    files = first.groupBy("key").agg(content)
+    if rest.isEmpty():
+        return write_files(files, folder)
     pieces = rest.groupBy(F.col("key").alias("whole"), piece).agg(content)
     pieces = pieces.withColumn("key", F.concat_ws("/", F.sha2("whole", 256), "piece"))
     in_order = F.sort_array(F.collect_list(F.struct("piece", "key")))["key"]
     later = write_files(pieces, scratch).groupBy("whole").agg(in_order).toDF("key", "later")
-    files = first.groupBy("key").agg(content).join(later.hint("shuffle_hash"), "key", "left")
+    files = files.join(later.hint("shuffle_hash"), "key", "left")
     return _run(expand_rows(files, ["key", "content", "later"], write, _MANIFEST), folder)
 
 

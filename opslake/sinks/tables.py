@@ -93,7 +93,7 @@ class Table:
         """What no new reader needs. The last batch is never listed, as it may be offered again."""
         live, last_batch = set(self._commits.live()), self.batches()[-1:]
         obsolete = [p for p in self._commits.all() if p not in live and p.batch not in last_batch]
-        return [f"{self.path}/{path}" for part in obsolete for path in (part.marker, part.folder)]
+        return [f"{self.path}/{path}" for part in obsolete for path in part.removable]
 
     def _write(self, rows: DataFrame, batch: str, first: int | None) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", batch, re.ASCII):

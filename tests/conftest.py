@@ -66,14 +66,14 @@ def crash_before_writing(monkeypatch):
 
     @contextmanager
     def crash(path_ending):
-        def append_or_crash(table, *arguments):
+        def write_or_crash(table, *arguments, **options):
             if table.path.endswith(f"/{path_ending}"):
                 raise RuntimeError("simulated crash")
-            return append(table, *arguments)
+            return write(table, *arguments, **options)
 
-        append = Table.append
+        write = Table._write
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-            patch.setattr(Table, "append", append_or_crash)
+            patch.setattr(Table, "_write", write_or_crash)
             yield
 
     return crash
