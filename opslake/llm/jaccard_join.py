@@ -105,10 +105,9 @@ def _loners(keyed: DataFrame, width: int, jaccard: Jaccard, total_bytes: int) ->
     holder = "text_hash long, text_bytes int, n_shingles int"
     return (
         unshared_counts(keyed, holdings, holder, total_bytes / _BYTES_PER_WORD)
-        .groupBy(*TEXT_KEY, "n_shingles")
-        .agg(F.sum("unshared").alias("unshared"))
         .where(F.col("unshared") >= jaccard.prefix_length(F.col("n_shingles")))
         .drop("unshared")
+        .distinct()
     )
 
 

@@ -182,7 +182,9 @@ def _split_hot_anchors(passages: DataFrame, window: int) -> DataFrame:
         passages.where(is_hot)
         .withColumn("words", F.split(F.col("passage").cast("string"), WHITE_SPACE))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-        .withColumns({"anchor": F.xxhash64(text), "passage": text, "first": F.expr("first + shift")})
+        .withColumns(
+            {"anchor": F.xxhash64(text), "passage": text, "first": F.expr("first + shift")}
+        )
     )
     return passages.where(~is_hot).union(_earliest(windows))
 

@@ -1,7 +1,10 @@
-"""Finds the fingerprints that occur in only one place of a corpus, at a few bytes each.
+"""Finds the fingerprints that occur only once in a corpus, at a few bytes each.
 
 Most shingles and passages of a corpus are its own, and cannot take part in any duplicate. Ruling
 them out here spares the exact operators from shuffling them.
+
+Each slice of texts sends every bucket one parcel of bare fingerprints, and the bucket answers with
+a bit for each. Who holds them is told only once per slice, in a directory that meets the answers.
 """
 
 from __future__ import annotations
@@ -20,9 +23,7 @@ from opslake.llm.frames import block_count
 from opslake.llm.texts import slices
 
 _PRINTS_PER_BUCKET = 2_000_000
-_PARCEL = "bucket int, shared binary, prints binary, holders binary, repeats binary"
-_LOW_HALF = np.uint64(0xFFFFFFFF)
-_HALF = np.uint64(32)
+_PARCEL = "bucket long, source long, start long, content binary, holders binary, held_by binary"
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,14 @@ class Holdings:
 def unshared_counts(
     rows: DataFrame, holdings: Callable[[pa.RecordBatch], Holdings], holder: str, expected: float
 ) -> DataFrame:
-    """Count, per holder, the fingerprints that no other holder has.
+    """The holders that have fingerprints to themselves, with their number as ``unshared``.
 
     ``holdings`` takes a batch of ``rows``, which have a ``text``. ``holder`` declares the integer
-    columns that tell holders apart, and ``expected`` is about the number of all fingerprints. The
-    result has these columns and ``unshared``; a holder's rows add up to its count.
+    columns of a holder, and ``expected`` is about the number of all fingerprints.
 
-    Fingerprints are shortened for the shuffle, so a few may pass for shared, but never the reverse.
-    Each leaves a batch once, however common it is.
+    Fingerprints are shortened for the shuffle, so a count may be too low, but never too high. Each
+    leaves a slice once, however common it is. Should a lost task be redone with other slices, a
+    holder's count may come in two rows.
     """
     spark = rows.sparkSession
     buckets = max(block_count(expected, _PRINTS_PER_BUCKET), spark.sparkContext.defaultParallelism)
@@ -58,61 +59,64 @@ def unshared_counts(
                 if len(found.prints):
                     yield _parcels(found, record, buckets)
 
-    return (
-        rows.mapInArrow(send, _PARCEL)
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _count(parcels, record), f"{holder}, unshared long")
+    answers = rows.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(_answer, _PARCEL)
+    return answers.groupBy("source").applyInArrow(
+        lambda parcels: _count(parcels, record), f"{holder}, unshared long"
     )
 
 
 def _parcels(found: Holdings, record: np.dtype, buckets: int) -> pa.RecordBatch:
-    """One row per bucket: the prints already seen to be shared, and the others by holder."""
-    holders, number = _distinct(np.rec.fromarrays(found.holders, dtype=record).view(np.ndarray))
+    """A slice's distinct prints by bucket. One of the parcels carries the directory."""
     order = np.argsort(found.prints)
-    prints, holder = found.prints[order], number[found.held_by[order]]
-    starts, _ = runs(prints)
-    lowest, highest = np.minimum.reduceat(holder, starts), np.maximum.reduceat(holder, starts)
-    prints, holder = prints[starts], np.where(lowest == highest, lowest, -1)
-
-    bucket = ((prints >> _HALF) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket * (len(holders) + 1) + holder)
-    bucket, holder, short = bucket[order], holder[order], prints[order].astype(np.uint32)
-    starts, repeats = runs(bucket, holder)
-    parcels = []
-    for first, count in zip(*runs(bucket[starts])):
-        begin, end = starts[first], starts[first + count - 1] + repeats[first + count - 1]
-        shared = repeats[first] if holder[begin] < 0 else 0
-        held = slice(first + bool(shared), first + count)
-        parcels.append(
-            {
-                "bucket": np.int32(bucket[begin]),
-                "shared": short[begin : begin + shared].tobytes(),
-                "prints": short[begin + shared : end].tobytes(),
-                "holders": holders[holder[starts[held]]].tobytes(),
-                "repeats": repeats[held].astype(np.uint32).tobytes(),
-            }
-        )
-    return pa.RecordBatch.from_pylist(parcels)
-
-
-def _count(parcels: pa.Table, record: np.dtype) -> pa.Table:
-    def column(name: str, kind: np.dtype | type = np.uint32) -> np.ndarray:
-        return np.frombuffer(b"".join(parcels[name].to_pylist()), kind)
-
-    holders, number = _distinct(column("holders", record))
-    held = column("prints").astype(np.uint64) << _HALF
-    held |= np.repeat(number.astype(np.uint64), column("repeats"))
-    entries = np.concatenate([held, column("shared").astype(np.uint64) << _HALF | _LOW_HALF])
-    entries.sort()
-    entries = entries[runs(entries)[0]]
-    starts, lengths = runs(entries >> _HALF)
-    sole = entries[starts[lengths == 1]] & _LOW_HALF
-    counts = np.bincount(sole[sole != _LOW_HALF].astype(np.int64), minlength=len(holders))
-    found = {name: holders[name][counts > 0] for name in record.names}
-    return pa.table({**found, "unshared": counts[counts > 0]})
-
-
-def _distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    prints = row_prints(*(records[name] for name in records.dtype.names))
-    _, first, number = np.unique(prints, return_index=True, return_inverse=True)
-    return records[first], number
+    first, occurrences = runs(found.prints[order])
+    nobody = len(found.holders[0])
+    prints = found.prints[order[first]]
+    held_by = np.where(occurrences == 1, found.held_by[order[first]], nobody)
+
+    bucket = ((prints >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket * (nobody + 1) + held_by, kind="stable")
+    starts, _ = runs(bucket[order])
+    source = row_prints(np.arange(nobody), *found.holders).view(np.int64).sum()
+
+    def in_one_parcel(values: np.ndarray) -> pa.Array:
+        column = [None] * len(starts)
+        column[source % len(starts)] = values.tobytes()
+        return pa.array(column, pa.binary())
+
+    contents = np.split(prints[order].astype(np.uint32), starts[1:])
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[starts]],
+            "source": np.full(len(starts), source),
+            "start": starts,
+            "content": [content.tobytes() for content in contents],
+            "holders": in_one_parcel(np.rec.fromarrays(found.holders, dtype=record)),
+            "held_by": in_one_parcel(held_by[order].astype(np.min_scalar_type(nobody))),
+        }
+    )
+
+
+def _answer(parcels: pa.Table) -> pa.Table:
+    """Replace each print of a bucket by a bit that is set if it occurs once."""
+    contents = [np.frombuffer(content, np.uint32) for content in parcels["content"].to_pylist()]
+    _, number, counts = np.unique(np.concatenate(contents), return_inverse=True, return_counts=True)
+    answers = np.split((counts == 1)[number], np.cumsum([len(part) for part in contents[:-1]]))
+    bits = pa.array([np.packbits(answer).tobytes() for answer in answers], pa.binary())
+    return parcels.set_column(parcels.column_names.index("content"), "content", bits)
+
+
+def _count(answers: pa.Table, record: np.dtype) -> pa.Table:
+    """Read the answers to one slice against its directory."""
+
+    def directory(name: str, kind: np.dtype) -> np.ndarray:
+        return np.frombuffer(next(iter(answers[name].drop_null().to_pylist()), b""), kind)
+
+    holders = directory("holders", record)
+    held_by = directory("held_by", np.min_scalar_type(len(holders)))
+    sole = [np.empty(0, np.int64)]
+    for answer in answers.select(["start", "content"]).to_pylist() if len(holders) else ():
+        bits = np.unpackbits(np.frombuffer(answer["content"], np.uint8))
+        sole.append(held_by[answer["start"] + np.flatnonzero(bits)])
+    counts = np.bincount(np.concatenate(sole), minlength=len(holders))[: len(holders)]
+    columns = {name: holders[name][counts > 0] for name in record.names}
+    return pa.table({**columns, "unshared": counts[counts > 0]})
