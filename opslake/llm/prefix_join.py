@@ -68,7 +68,7 @@ def similarity_classes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
         is_last = attempt and (stalled or comparisons <= _FEW_COMPARISONS * count)
         postings = _postings(groups).join(tokens, "token")
         if is_last:
-            pairs = _expanded(_remaining_pairs(postings, jaccard), "left", members)
+            pairs = _expanded(_remaining_pairs(groups, postings, jaccard), "left", members)
         else:
             pairs = _pivot_pairs(groups, postings, jaccard)
         links = _verified(_expanded(pairs, "right", members), sets, jaccard)
@@ -120,7 +120,7 @@ def _groups(members: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _postings(groups: DataFrame) -> DataFrame:
     """A ``token`` and a struct ``posting`` for each token of each group's prefix."""
     place = (F.col("group.own") + F.col("index")).alias("place")
-    posting = F.struct("group", "root", "leader", place, "all_bits", "any_bits").alias("posting")
+    posting = F.struct("group", "root", "leader", place).alias("posting")
     tokens = groups.select("*", F.posexplode("prefix").alias("index", "token"))
     return tokens.select("token", posting)
 
@@ -132,9 +132,9 @@ def _contested_tokens(groups: DataFrame, attempt: int) -> DataFrame:
     first ``pivot`` has the fewest rarer tokens, like the original of many edited copies. Later ones
     are drawn by a hash that all tokens share, so that they mostly agree.
     """
-    posting = F.col("posting").dropFields("all_bits", "any_bits")
+    posting = F.col("posting")
     rank = posting["place"] if attempt == 0 else F.lit(0)
-    draw = F.struct(rank, F.xxhash64(posting["leader"], F.lit(attempt)), posting.alias("posting"))
+    draw = F.struct(rank, F.xxhash64(posting["leader"], F.lit(attempt)), posting)
     return (
         _postings(groups)
         .groupBy("token", "posting.root")
@@ -160,12 +160,15 @@ def _pivot_pairs(groups: DataFrame, postings: DataFrame, jaccard: Jaccard) -> Da
     return pairs.distinct().select(leader.alias("left"), F.col("group").alias("right"))
 
 
-def _remaining_pairs(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _remaining_pairs(groups: DataFrame, postings: DataFrame, jaccard: Jaccard) -> DataFrame:
     """Every pair of groups of two classes that the filters allow.
 
     Such a pair holds a stray. A token's strays meet its postings in tiles of bounded size, and the
     filters are the join's condition, so that the pairs they refuse never become rows.
     """
+    bits = groups.select("leader", "all_bits", "any_bits")
+    postings = postings.withColumn("leader", F.col("posting.leader")).join(bits, "leader")
+    postings = postings.withColumn("posting", F.struct("posting.*", "all_bits", "any_bits"))
     rows, columns = (F.ceil(F.col(name) / _TILE_POSTINGS) for name in ("strays", "postings"))
     strays = postings.where("posting.root != home").withColumn("column", each_block(columns))
     strays = strays.select(
