@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions.names import unused_name
@@ -55,13 +55,11 @@ def drop_near_duplicates(
     wordless = rows.join(texts.where("n_shingles = 0"), TEXT_KEY, "left_semi")
     keepers = texts.select("first.*").unionByName(wordless).distinct()
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    keyed = docs.withColumn(
-        key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), *text_key())
-    )
+    keyed = docs.withColumn(key, _row_key(*text_key()))
     return (
         keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
-        .join(keepers.select(F.struct("doc_id", *TEXT_KEY).alias(key)), key)
+        .join(keepers.select(_row_key(*TEXT_KEY).alias(key)), key)
         .drop(key, copy)
     )
 
@@ -113,11 +111,16 @@ def _loners(keyed: DataFrame, width: int, jaccard: Jaccard, total_bytes: int) ->
 
 def _sets(keyed: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The shingle set of each of ``texts``, read from its first row alone."""
-    row = F.struct("doc_id", *TEXT_KEY).alias("row")
+    key, row = _row_key(*TEXT_KEY).alias("key"), F.struct("doc_id", *TEXT_KEY).alias("row")
     return (
-        keyed.select(row, "text")
-        .dropDuplicates(["row"])
-        .join(texts.select(row, "node"), "row")
+        keyed.select(key, "text")
+        .dropDuplicates(["key"])
+        .join(texts.select(key, "node", row), "key")
         .select("node", "row", shingle_set("text", width).alias("set"))
         .select("node", "row", "set.*")
     )
+
+
+def _row_key(*text_key: Column | str) -> Column:
+    """A row's id and text in one value. A struct would be cast for a join, and shuffled again."""
+    return F.concat_ws(" ", F.col("doc_id").cast("long"), *text_key)

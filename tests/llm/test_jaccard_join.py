@@ -18,6 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
+from tests.support import plan_of
 
 
 def classes_by_all_pairs(rows, width, threshold):
@@ -89,10 +90,11 @@ def test_odd_rows_and_the_exact_threshold(spark, as_if_large):
     assert {(12, 16, 11), (13, 15, 13), (2, 0, 2), (None, 1, 5)} <= set(bag(found))
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, as_if_large):
     text = prose(Random(3), 200)
     rows = [(4, text), (4, text), (9, text), (None, text), (7, text + " x"), (1, None), (2, "")]
-    kept = drop_near_duplicates(with_clashing_columns(table(spark, rows))).cache()
+    kept = drop_near_duplicates(with_clashing_columns(table(spark, rows)))
+    assert plan_of(kept).count("Exchange hashpartitioning(key__") == 2
     assert bag(kept.select("doc_id", "text").collect()) == bag([(4, text), (1, None), (2, "")])
     assert untouched_columns(kept) == set(CLASHING)
 
