@@ -9,7 +9,8 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.names import unused_name
@@ -75,14 +76,15 @@ def find_benchmark_text(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """The rows in which ``find_benchmark_text`` finds nothing, unchanged."""
-    matches = unused_name(docs, "matches")
-    marked = find_benchmark_text(docs, benchmark, rule, matches)
-    return marked.where(F.size(matches) == 0).drop(matches)
+    """The rows in which ``find_benchmark_text`` finds nothing, unchanged. None is shuffled."""
+    for number, block in enumerate(_passage_blocks(benchmark, rule)):
+        # Storing the rows between blocks keeps a task from holding several indexes.
+        docs = (stored(docs) if number else docs).where(_is_clean(block, rule))
+    return docs
 
 
-def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The key and the matches of each distinct text that has any."""
+def _passage_blocks(benchmark: DataFrame, rule: MatchRule) -> Iterator[Broadcast]:
+    """The distinct ``(item_id, passage)`` of the benchmark, broadcast one block at a time."""
 
     def passages_of(items: pa.Array) -> pa.Array:
         normal = NormalText(items, gap=0).strings()
@@ -90,10 +92,30 @@ def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) ->
 
     passage = F.explode(text_function(passages_of, "array<string>")("text")).alias("passage")
     passages = benchmark.select(F.col("item_id").cast("long"), passage)
+    for block in batched(passages.toLocalIterator(), rule.block_passages):
+        yield benchmark.sparkSession.sparkContext.broadcast(list(dict.fromkeys(map(tuple, block))))
+
+
+def _is_clean(block: Broadcast, rule: MatchRule) -> Column:
+    """Whether ``text`` holds none of a block's passages."""
+
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = QGramIndex([passage for _, passage in block.value], rule.q, rule.error_rate)
+        for texts in batches:
+            is_clean = np.ones(len(texts), bool)
+            for part in slices(texts):
+                is_clean[part.start + index.find(texts[part])[0]] = False
+            yield pa.array(is_clean)
+
+    return F.arrow_udf(judge, "boolean")("text")
+
+
+def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """The key and the matches of each distinct text that has any."""
     texts = docs.select(*text_key(), "text")
     nothing = texts.select(*TEXT_KEY, F.array().cast(_MATCHES).alias("matches")).limit(0)
-    blocks = batched(passages.toLocalIterator(), rule.block_passages)
-    found = reduce(DataFrame.union, (_scan(texts, block, rule) for block in blocks), nothing)
+    scans = (_scan(texts, block, rule) for block in _passage_blocks(benchmark, rule))
+    found = reduce(DataFrame.union, scans, nothing)
     return (
         found.select(F.struct(*TEXT_KEY).alias("key"), F.explode("matches").alias("match"))
         .groupBy("key")
@@ -101,12 +123,11 @@ def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) ->
     )
 
 
-def _scan(texts: DataFrame, block: Sequence[Row], rule: MatchRule) -> DataFrame:
+def _scan(texts: DataFrame, block: Broadcast, rule: MatchRule) -> DataFrame:
     """Search all texts for one block of passages, where the texts lie."""
-    shared = texts.sparkSession.sparkContext.broadcast(list(dict.fromkeys(map(tuple, block))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, passages = zip(*shared.value)
+        item_ids, passages = zip(*block.value)
         index = QGramIndex(passages, rule.q, rule.error_rate)
         match_type = pa.struct(dict.fromkeys(["start", "end", "item_id", "edits"], pa.int64()))
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
@@ -115,7 +136,7 @@ def _scan(texts: DataFrame, block: Sequence[Row], rule: MatchRule) -> DataFrame:
                 yield batch.select(TEXT_KEY).take(list(matches)).append_column("matches", lists)
 
     found = stored(texts.mapInArrow(search, _FOUND))
-    shared.destroy()
+    block.destroy()
     return found
 
 

@@ -8,6 +8,7 @@ import pytest
 from opslake.llm import qgram_index
 from opslake.llm.decontamination import MatchRule, drop_contaminated, find_benchmark_text
 from tests.llm.support import CLASHING, bag, prose, table, untouched_columns, with_clashing_columns
+from tests.support import plan_of
 
 ITEMS = "item_id long, text string"
 
@@ -74,6 +75,8 @@ def test_edited_reformatted_and_partial_items_are_found_in_any_block(spark):
     matches = dict(marked.select("doc_id", "matches").collect())
     for doc_id, _ in rows:
         assert {match.item_id for match in matches[doc_id]} == {doc_id} - {10, 11}
+    kept = drop_contaminated(table(spark, rows), table(spark, items, ITEMS), rule)
+    assert "Exchange" not in plan_of(kept) and {row.doc_id for row in kept.collect()} == {10, 11}
     (match,) = matches[0]
     assert (rows[0][1][match.start : match.end], match.edits) == (texts[0], 0)
 
