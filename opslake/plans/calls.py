@@ -71,7 +71,7 @@ def operation_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     log.table.append(read_table(spark, data_dir, "operation_log"))
     logged = log.append(call_log_entries(_calls(spark, data_dir)), batch="calls")
     entries = log.table.read()
-    return (log.table.read_batch("calls") if logged else entries.limit(0)).select(
+    return (log.table.read_batches(["calls"]) if logged else entries.limit(0)).select(
         F.get_json_object("details", "$.call_id").cast("long").alias("call_id"),
         "entry_id",
         "epoch_seconds",
