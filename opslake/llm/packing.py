@@ -5,13 +5,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from opslake.llm import bin_completion
 from opslake.llm.arrays import offsets_of, owners_of
 from opslake.llm.frames import block_count, block_of, stored
 
-_PLACE = "sequence_id long, offset long"
+_PLACE = "file string, row long, sequence_id long, offset long"
 _MIN_STEPS = 2000
 
 
@@ -23,7 +22,8 @@ def pack_pieces(
     The rows are dealt at random into blocks of about ``block_pieces``, so that each block has the
     lengths of the whole and none is hot. A block is packed by bin completion, which tries up to
     ``steps_per_piece`` fillings per piece and is never worse than best fit. Offsets within a
-    sequence are gapless from 0.
+    sequence are gapless from 0. The search sees lengths alone and its places are joined back, so
+    its memory does not depend on what else the rows carry.
 
     Every row is placed once, repeated ones too, and keeps its columns. One whose length is null,
     below 1 or above ``max_tokens`` gets nulls. An empty table gives an empty result.
@@ -44,10 +44,14 @@ def pack_pieces(
     source = pieces.metadataColumn("_metadata")
     blocks = block_count(pieces.count(), block_pieces)
     block = block_of(blocks, source["file_size"], source["row_index"]).alias("block")
-    dealt = pieces.select(block, "length", F.struct("*").alias("piece"))
-    schema = StructType([dealt.schema["piece"], *StructType.fromDDL(_PLACE)])
-    packed = dealt.groupBy("block").applyInArrow(pack_block, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    address = source["file_name"].alias("file"), source["row_index"].alias("row")
+    dealt = pieces.select(block, "length", *address)
+    places = stored(dealt.groupBy("block").applyInArrow(pack_block, _PLACE))
+    return (
+        pieces.select(*address, F.struct("*").alias("piece"))
+        .join(places.hint("merge"), ["file", "row"])
+        .select("piece.*", "sequence_id", "offset")
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -89,6 +89,13 @@ def test_copies_are_spread_over_blocks_and_unfit_rows_get_no_place(spark):
     assert untouched_columns(packed) == set(CLASHING) - {"sequence_id", "offset"}
 
 
+def test_rows_at_one_place_of_equal_files_each_get_their_own_place(spark):
+    pieces = spark.range(120, numPartitions=4).selectExpr("5 as length")
+    places = pack_pieces(pieces, 10).select("sequence_id", "offset").collect()
+    assert len(places) == len(set(places)) == 120
+    assert len({sequence for sequence, _ in places}) == 60
+
+
 def test_no_documents_give_no_pieces(spark):
     pieces = token_pieces(table(spark, []), tokenizer_file("word_bpe_49k.json"), 8, 0)
     assert pack_pieces(pieces, 8).collect() == []
