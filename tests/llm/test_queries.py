@@ -1,11 +1,16 @@
 """The ready-made queries agree with their SQL, or with what the tables are known to hold."""
 
 import hashlib
+import struct
+import zlib
+from collections import Counter
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 from opslake.llm import queries
+from opslake.llm.tokens import tokenizer_file
 from tests.llm.support import bag
 
 
@@ -59,3 +64,22 @@ def test_the_digest_of_personal_data_covers_the_counted_spans(spark, data_dir):
     for row in rows:
         if row.spans.count(":") == 2 * (row.n_email + row.n_ip + row.n_card + row.n_phone):
             assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
+def test_packed_pieces_have_the_checksums_of_the_tokenizers_own_ids(spark, data_dir, database):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    size, expected = queries.SEQUENCE_TOKENS, []
+    for doc_id, text in database.sql("SELECT doc_id, text FROM documents").fetchall():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for start in range(0, len(ids), size):
+            piece = ids[start : start + size]
+            checksum = zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
+            expected.append((doc_id, start // size, start, len(piece), checksum))
+
+    found, filled = [], Counter()
+    for row in queries.packed_sequences(spark, str(data_dir)).orderBy("offset").collect():
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+        found.append((row.doc_id, row.piece, row.start, row.length, row.ids_crc32))
+    assert bag(found) == bag(expected)
+    assert max(filled.values()) <= size
