@@ -15,7 +15,7 @@ from opslake.operators import firewall
 from opslake.operators.edge import judge_clients
 from opslake.operators.limits import over_rate_limit, quota_usage
 from opslake.operators.throttle import TokenBucket, throttle
-from opslake.plans.traffic import distinct_clients, latency_percentiles
+from opslake.plans.traffic import distinct_clients, firewall_block_model, latency_percentiles
 from opslake.sinks.tables import Table
 from opslake.sources.tables import read_table, stream_table
 from opslake.streaming.traffic import Throttler
@@ -165,3 +165,13 @@ def test_the_firewall_model_needs_no_particular_training_rows(spark, tmp_path, a
     firewall.train(decisions(known), model_path)
     [row] = firewall.score(decisions([request(9, 9, category="firewall")]), model_path).collect()
     assert row.blocked is None and 0 < row.block_probability < 1
+
+
+def test_each_firewall_decision_of_the_last_days_is_scored_once(spark, data_root):
+    data_dir, cutoff = data_root / "sf0.001", utc("2025-03-29 00:00:00")
+    decisions = read_table(spark, str(data_dir), "request_log").where("category = 'firewall'")
+    recent = decisions.where(decisions.requested_at >= cutoff)
+    expected = set(tuples(recent.selectExpr("request_id", "waf_action = 'Block'")))
+    scored = firewall_block_model(spark, str(data_dir)).collect()
+    assert expected and sorted((row.request_id, row.blocked) for row in scored) == sorted(expected)
+    assert all(0 < row.block_probability < 1 for row in scored)
