@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,14 @@ _FOUND = f"text_hash long, text_bytes int, matches {_MATCHES}"
 class MatchRule:
     """What counts as benchmark text.
 
-    Case, punctuation and spacing are ignored. Items are cut into passages of ``passage_chars``
-    that overlap by half, so that part of an item is found too. A passage may occur with
-    ``error_rate`` edits per character, as far as ``q``-grams can prove it. An item of fewer than
-    ``min_chars`` would occur by chance, and is no evidence.
+    Case, punctuation and spacing are ignored. Every stretch of an item from ``quote_chars`` up to
+    ``passage_chars`` long is evidence, wherever it begins, so that part of an item is found too. A
+    shorter item must occur whole. A stretch may occur with ``error_rate`` edits per character, as
+    far as ``q``-grams can prove it. An item of fewer than ``min_chars`` would occur by chance, and
+    is no evidence.
 
-    At most ``block_passages`` passages are broadcast and indexed at a time; a larger benchmark
-    takes one pass over the corpus for each such block.
+    Items as long as ``block_passages`` passages in all are broadcast and indexed at a time; a
+    larger benchmark takes one pass over the corpus for each such block.
     """
 
     passage_chars: int = 100
@@ -41,18 +42,25 @@ class MatchRule:
     q: int = 10
     min_chars: int = 30
     block_passages: int = 50_000
+    quote_chars: int = 80
 
     def __post_init__(self):
-        if not 1 < self.q <= self.min_chars <= self.passage_chars:
-            raise ValueError("a rule needs 1 < q <= min_chars <= passage_chars")
+        if not 1 < self.q <= self.min_chars <= min(self.quote_chars, self.passage_chars):
+            raise ValueError("a rule needs 1 < q <= min_chars <= quote_chars and passage_chars")
 
-    def passages(self, item: str) -> list[str]:
-        """The passages of a normalised item."""
+    def pieces(self, item: str) -> list[str]:
+        """A normalised item, cut only if it exceeds a block, with each passage whole in a piece."""
         if len(item) < self.min_chars:
             return []
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+        size = self.block_passages * self.passage_chars
+        last = max(len(item) - size, 0)
+        starts = [*range(0, last, size - self.passage_chars + 1), last]
+        return [item[start : start + size] for start in starts]
+
+    def index(self, pieces: Sequence[str]) -> QGramIndex:
+        """An index that finds in texts what counts as evidence of these pieces."""
+        stretch_chars = min(self.quote_chars, self.passage_chars), self.passage_chars
+        return QGramIndex(pieces, self.q, self.error_rate, stretch_chars)
 
 
 def find_benchmark_text(
@@ -60,9 +68,9 @@ def find_benchmark_text(
 ) -> DataFrame:
     """Add an array ``output`` of where each whole text holds items of ``benchmark``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Overlapping occurrences of an item's passages are
+    ``benchmark`` has ``item_id`` and ``text``. Overlapping occurrences of an item's stretches are
     one match, with ``start`` and exclusive ``end`` in code points, ``item_id``, and the ``edits``
-    of its closest passage. Items with equal text are all reported, also under a null id.
+    of its closest stretch. Items with equal text are all reported, also under a null id.
 
     Null and empty texts match nothing, on either side. Rows are judged by their text alone, so
     repeated rows agree and ids may be null. An empty benchmark gives empty arrays.
@@ -77,30 +85,38 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """The rows in which ``find_benchmark_text`` finds nothing, unchanged. None is shuffled."""
-    for number, block in enumerate(_passage_blocks(benchmark, rule)):
+    for number, block in enumerate(_item_blocks(benchmark, rule)):
         # Storing the rows between blocks keeps a task from holding several indexes.
         docs = (stored(docs) if number else docs).where(_is_clean(block, rule))
     return docs
 
 
-def _passage_blocks(benchmark: DataFrame, rule: MatchRule) -> Iterator[Broadcast]:
-    """The distinct ``(item_id, passage)`` of the benchmark, broadcast one block at a time."""
+def _item_blocks(benchmark: DataFrame, rule: MatchRule) -> Iterator[Broadcast]:
+    """The distinct ``(item_id, piece)`` of the benchmark, broadcast one block at a time."""
 
-    def passages_of(items: pa.Array) -> pa.Array:
+    def pieces_of(items: pa.Array) -> pa.Array:
         normal = NormalText(items, gap=0).strings()
-        return pa.array(map(rule.passages, normal), pa.list_(pa.string()))
-
-    passage = F.explode(text_function(passages_of, "array<string>")("text")).alias("passage")
-    passages = benchmark.select(F.col("item_id").cast("long"), passage)
-    for block in batched(passages.toLocalIterator(), rule.block_passages):
-        yield benchmark.sparkSession.sparkContext.broadcast(list(dict.fromkeys(map(tuple, block))))
+        return pa.array(map(rule.pieces, normal), pa.list_(pa.string()))
+
+    pieces = F.explode(text_function(pieces_of, "array<string>")("text"))
+    broadcast = benchmark.sparkSession.sparkContext.broadcast
+    block, filled = {}, 0
+    for item_id, piece in benchmark.select(F.col("item_id").cast("long"), pieces).toLocalIterator():
+        passages = math.ceil(len(piece) / rule.passage_chars)
+        if filled + passages > rule.block_passages:
+            yield broadcast(list(block))
+            block, filled = {}, 0
+        block[item_id, piece] = None
+        filled += passages
+    if block:
+        yield broadcast(list(block))
 
 
 def _is_clean(block: Broadcast, rule: MatchRule) -> Column:
-    """Whether ``text`` holds none of a block's passages."""
+    """Whether ``text`` holds nothing of a block's items."""
 
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = QGramIndex([passage for _, passage in block.value], rule.q, rule.error_rate)
+        index = rule.index([piece for _, piece in block.value])
         for texts in batches:
             is_clean = np.ones(len(texts), bool)
             for part in slices(texts):
@@ -114,7 +130,7 @@ def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) ->
     """The key and the matches of each distinct text that has any."""
     texts = docs.select(*text_key(), "text")
     nothing = texts.select(*TEXT_KEY, F.array().cast(_MATCHES).alias("matches")).limit(0)
-    scans = (_scan(texts, block, rule) for block in _passage_blocks(benchmark, rule))
+    scans = (_scan(texts, block, rule) for block in _item_blocks(benchmark, rule))
     found = reduce(DataFrame.union, scans, nothing)
     return (
         found.select(F.struct(*TEXT_KEY).alias("key"), F.explode("matches").alias("match"))
@@ -124,11 +140,11 @@ def _matches_by_text(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) ->
 
 
 def _scan(texts: DataFrame, block: Broadcast, rule: MatchRule) -> DataFrame:
-    """Search all texts for one block of passages, where the texts lie."""
+    """Search all texts for one block of items, where the texts lie."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, passages = zip(*block.value)
-        index = QGramIndex(passages, rule.q, rule.error_rate)
+        item_ids, pieces = zip(*block.value)
+        index = rule.index(pieces)
         match_type = pa.struct(dict.fromkeys(["start", "end", "item_id", "edits"], pa.int64()))
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             if matches := _merged(index.find(batch["text"]), item_ids):
@@ -144,8 +160,8 @@ def _merged(occurrences: np.ndarray, item_ids: Sequence[int | None]) -> dict[int
     """The matches by the number of their text."""
     matches, latest = {}, {}
     by_start = np.argsort(occurrences[2], kind="stable")
-    for text, passage, start, end, edits in occurrences.T[by_start].tolist():
-        item_id = item_ids[passage]
+    for text, piece, start, end, edits in occurrences.T[by_start].tolist():
+        item_id = item_ids[piece]
         match = latest.get((text, item_id))
         if match and start <= match["end"]:
             match.update(end=max(match["end"], end), edits=min(match["edits"], edits))

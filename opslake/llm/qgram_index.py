@@ -1,9 +1,10 @@
-"""Finds passages in texts within an edit budget: a q-gram filter, then banded alignment.
+"""Finds stretches of items in texts within an edit budget: a q-gram filter, then local alignment.
 
-By the q-gram lemma, a passage of m characters that occurs with k edits keeps at least
+By the q-gram lemma, a stretch of m characters that occurs with k edits keeps at least
 m + 1 - q (k + 1) of its q-grams, and these lie on k + 1 neighbouring diagonals. Bands of diagonals
-overlap by k, so some band counts them all, and the filter loses no occurrence (Rasmussen et al.,
-2006).
+overlap by k, so some band holds them all. The count slides along each band, and so the filter loses
+no occurrence, wherever in the item it begins (Rasmussen et al., 2006). From the q-grams that pass,
+alignments grow both ways as far as each number of edits takes them (Ukkonen, 1985).
 """
 
 from __future__ import annotations
@@ -13,12 +14,16 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from opslake.llm.arrays import offsets_of, owners_of, ranges, runs, window_prints
+from opslake.llm.arrays import covered, offsets_of, ranges, runs, window_prints
 from opslake.llm.texts import folded_characters
 
 _SPACE, _BETWEEN_TEXTS = 0x20, 0x110000
+_BETWEEN_ITEMS = "\0"
 _MAX_HITS = 1_000_000
 _ALIGNMENTS_AT_ONCE = 20_000
+_COMPARISONS_AT_ONCE = 1_000_000
+# A reported span takes in a further edit only if that gains more than this many characters.
+_EDIT_PENALTY = 3
 
 
 class NormalText:
@@ -52,83 +57,154 @@ class NormalText:
 
 
 class QGramIndex:
-    """The q-grams of normalised passages, none shorter than ``q``."""
+    """The q-grams of normalised items, none shorter than ``q``.
 
-    def __init__(self, passages: Sequence[str], q: int, error_rate: float):
+    Every stretch of an item is searched whose length lies within the two bounds ``stretch_chars``.
+    An item that is shorter must occur whole, as must all items if no bounds are given.
+    """
+
+    def __init__(
+        self,
+        items: Sequence[str],
+        q: int,
+        error_rate: float,
+        stretch_chars: tuple[int, int] | None = None,
+    ):
         self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
-        self._begins = offsets_of(self._lengths)[:-1]
-        self._codes = np.frombuffer("".join(passages).encode("utf-32-le"), np.uint32)
+        self._lengths = np.array([len(item) for item in items])
+        self._shortest, self._longest = stretch_chars or (int(self._lengths.max()),) * 2
+        self._begins = offsets_of(self._lengths + 1)[:-1] + 1
+        joined = _BETWEEN_ITEMS.join(["", *items, ""])
+        self._codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+
+        sizes, longest = np.arange(self._longest + 1), np.minimum(self._lengths, self._longest)
         # The lemma says nothing once the edits could touch every q-gram.
-        self.budgets = np.minimum((self._lengths * error_rate).astype(int), self._lengths // q - 1)
-        self._needed = self._lengths + 1 - q * (self.budgets + 1)
+        self._allowed = np.minimum((sizes * error_rate).astype(int), sizes // q - 1)
+        self.budgets = self._allowed[longest]
+        kept = (sizes + 1 - q * (self._allowed + 1)).astype(np.int32)
+        kept[self._shortest :] = np.minimum.accumulate(kept[self._shortest :])
+        self._needed = np.repeat(kept[longest], self._lengths + 1)
         self._overlap = int(self.budgets.max())
         self._stride = 2 * self._overlap + 1
-        self._reach = int(self._lengths.max()) + self._stride + self._overlap
+        self._reach = self._longest + self._overlap
 
-        counts = self._lengths - q + 1
-        prints = window_prints(self._codes, q)[ranges(self._begins, counts)]
+        places = ranges(self._begins, self._lengths - q + 1)
+        prints = window_prints(self._codes, q)[places]
         order = np.argsort(prints)
         self._prints = prints[order]
-        self._passage = owners_of(counts).astype(np.int32)[order]
-        self._place = ranges(0, counts).astype(np.int32)[order]
+        self._place = places.astype(np.int32)[order]
         self._maybe_indexed = np.zeros(1 << (16 * len(prints)).bit_length(), bool)
         self._maybe_indexed[self._slots(prints)] = True
 
     def find(self, texts: pa.Array) -> np.ndarray:
-        """Columns of text, passage, start, end and edits; an occurrence may be found twice."""
+        """Columns of text, item, start, end and edits; occurrences may repeat and overlap."""
         normal = NormalText(texts, gap=self._overlap + 1)
         found = [np.empty((5, 0), np.int64)]
-        for passages, diagonals in self._bands(normal.codes):
-            edits, starts, ends = self._align(normal.codes, passages, diagonals)
-            holds = edits <= self.budgets[passages]
-            text, start, end = normal.locate(starts[holds], ends[holds])
-            found.append(np.array([text, passages[holds], start, end, edits[holds]]))
+        for hits in self._hits(normal.codes):
+            places, diagonals = self._seeds(*hits)
+            for first in range(0, len(places), _ALIGNMENTS_AT_ONCE):
+                some = slice(first, first + _ALIGNMENTS_AT_ONCE)
+                item, starts, ends, edits = self._align(normal.codes, places[some], diagonals[some])
+                starts += normal.codes[starts] == _SPACE
+                ends -= normal.codes[ends - 1] == _SPACE
+                text, start, end = normal.locate(starts, ends)
+                found.append(np.array([text, item, start, end, edits]))
         return np.concatenate(found, axis=1)
 
     def _slots(self, prints: np.ndarray) -> np.ndarray:
         return (prints & np.uint64(len(self._maybe_indexed) - 1)).view(np.int64)
 
-    def _bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and the lowest diagonal of each band with enough shared q-grams."""
-        for passage, diagonal in self._hits(codes):
-            band, inside = np.divmod(diagonal + self._reach, self._stride)
-            keys = passage.astype(np.int64) << 32 | band
-            keys = np.concatenate([keys, keys[inside < self._overlap] - 1])
-            keys, shared = np.unique(keys, return_counts=True)
-            keys = keys[shared >= self._needed[keys >> 32]]
-            for start in range(0, len(keys), _ALIGNMENTS_AT_ONCE):
-                some = keys[start : start + _ALIGNMENTS_AT_ONCE]
-                yield some >> 32, (some & 0xFFFFFFFF) * self._stride - self._reach
-
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and diagonal of each shared q-gram, in overlapping stretches of the text."""
+        """Each shared q-gram's place among the items and diagonal, in overlapping parts of text."""
         prints = window_prints(codes, self._q)
         places = np.flatnonzero(self._maybe_indexed[self._slots(prints)])
         first = np.searchsorted(self._prints, prints[places])
         counts = np.searchsorted(self._prints, prints[places], "right") - first
         for start, length in zip(*runs(np.cumsum(counts) // _MAX_HITS)):
             part = slice(start, np.searchsorted(places, places[start + length - 1] + self._reach))
-            entries = ranges(first[part], counts[part])
-            diagonals = np.repeat(places[part], counts[part]) - self._place[entries]
-            yield self._passage[entries], diagonals
+            in_items = self._place[ranges(first[part], counts[part])]
+            yield in_items, np.repeat(places[part], counts[part]) - in_items
+
+    def _seeds(self, places: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One hit of each unbroken run that has enough hits near it in some band."""
+        # Band, place and the diagonal within the band share one integer, which sorts fast.
+        place_bits = (len(self._codes) + self._longest).bit_length()
+        inside_bits = (self._stride + self._overlap).bit_length()
+        band, inside = np.divmod(diagonals, self._stride)
+        keys = (band << place_bits | places) << inside_bits | inside
+        to_lower_band = self._stride - (1 << (place_bits + inside_bits))
+        keys = np.sort(np.concatenate([keys, keys[inside < self._overlap] + to_lower_band]))
+
+        along = keys >> inside_bits
+        places = along & ((1 << place_bits) - 1)
+        ends = np.arange(len(keys)) + self._needed[places]
+        is_near = along.take(ends - 1, mode="clip") - along <= self._longest - self._q
+        starts = np.flatnonzero(is_near & (ends <= len(keys)))
+        passed = covered(starts, ends[starts], len(keys))
+
+        keys, band, places = keys[passed], along[passed] >> place_bits, places[passed]
+        diagonals = band * self._stride + (keys & ((1 << inside_bits) - 1))
+        order = np.lexsort((places, diagonals))
+        places, diagonals = places[order], diagonals[order]
+        begins_run = np.ones(len(places), bool)
+        begins_run[1:] = (np.diff(diagonals) != 0) | (np.diff(places) > 1)
+        return places[begins_run], diagonals[begins_run]
 
     def _align(
-        self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The edits, start and end of the best alignment of each whole passage within its band.
+        self, codes: np.ndarray, places: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Item, start, end and edits for each seed through which a stretch aligns within budget.
 
-        A cell holds its edits times the band's width, plus the diagonal on which its path began.
+        The span is that of the best such alignment, and the edits are those of the closest stretch.
+        """
+        item = np.searchsorted(self._begins, places, "right") - 1
+        lengths, before, at = self._lengths[item], places - self._begins[item], places + diagonals
+        back, back_in_text = self._extend(codes, places - 1, at - 1, before, -1)
+        ahead, ahead_in_text = self._extend(codes, places, at, lengths - before, 1)
+
+        edits, edits_back = np.tril_indices(self._overlap + 1)
+        edits_ahead = edits - edits_back
+        sizes = back[:, edits_back] + ahead[:, edits_ahead]
+        holds = sizes >= np.minimum(lengths, self._shortest)[:, None]
+        holds &= edits <= self._allowed.take(sizes, mode="clip")
+        seeds = np.flatnonzero(holds.any(axis=1))
+        best = np.where(holds[seeds], sizes[seeds] - _EDIT_PENALTY * edits, -np.inf).argmax(axis=1)
+        starts = at[seeds] - back_in_text[seeds, edits_back[best]]
+        ends = at[seeds] + ahead_in_text[seeds, edits_ahead[best]]
+        return item[seeds], starts, ends, edits[holds[seeds].argmax(axis=1)]
+
+    def _extend(
+        self, codes: np.ndarray, places: np.ndarray, at: np.ndarray, room: np.ndarray, way: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By seed and number of edits, how many characters of item and of text align one ``way``.
+
+        A cell holds how far into the item its diagonal gets, which is ``room`` at most.
         """
-        width = self._stride + self._overlap
-        lengths, across = self._lengths[passages], np.arange(width)
-        cells = np.tile(across, (len(passages), 1))
-        for row in range(lengths.max()):
-            wanted = self._codes.take(self._begins[passages] + row, mode="clip")
-            seen = codes.take(diagonals[:, None] + (across + row), mode="clip")
-            step = cells + width * (seen != wanted[:, None])
-            np.minimum(step[:, :-1], cells[:, 1:] + width, out=step[:, :-1])
-            step = np.minimum.accumulate(step - width * across, axis=1) + width * across
-            cells = np.where((row < lengths)[:, None], step, cells)
-        edits, began = np.divmod(cells.min(axis=1), width)
-        return edits, diagonals + began, diagonals + lengths + cells.argmin(axis=1)
+        in_item, in_text = np.empty((2, len(places), self._overlap + 1), np.int64)
+        cells = np.zeros((len(places), 1), np.int64)
+        for edits in range(self._overlap + 1):
+            wanted = places[:, None] + way * cells
+            seen = at[:, None] + way * (cells + np.arange(-edits, edits + 1))
+            cells += self._agreeing(codes, wanted.ravel(), seen.ravel(), way).reshape(cells.shape)
+            in_item[:, edits] = cells.max(axis=1)
+            in_text[:, edits] = in_item[:, edits] + cells.argmax(axis=1) - edits
+            wide = np.pad(cells, ((0, 0), (2, 2)), constant_values=-1)
+            cells = np.maximum(wide[:, :-2], np.maximum(wide[:, 1:-1], wide[:, 2:]) + 1)
+            np.minimum(cells, room[:, None], out=cells)
+        return in_item, in_text
+
+    def _agreeing(
+        self, codes: np.ndarray, wanted: np.ndarray, seen: np.ndarray, way: int
+    ) -> np.ndarray:
+        """For how many characters the items from ``wanted`` on equal ``codes`` from ``seen`` on."""
+        counts = (self._codes[wanted] == codes.take(seen, mode="clip")).astype(np.int64)
+        going, width = np.flatnonzero(counts), 1
+        while len(going):
+            width = max(min(2 * width, _COMPARISONS_AT_ONCE // len(going)), 1)
+            steps = way * (counts[going, None] + np.arange(width))
+            of_items = self._codes.take(wanted[going, None] + steps, mode="clip")
+            differs = of_items != codes.take(seen[going, None] + steps, mode="clip")
+            stops = differs.any(axis=1)
+            counts[going] += np.where(stops, differs.argmax(axis=1), width)
+            going = going[~stops]
+        return counts

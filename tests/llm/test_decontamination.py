@@ -81,6 +81,55 @@ def test_edited_reformatted_and_partial_items_are_found_in_any_block(spark):
     assert (rows[0][1][match.start : match.end], match.edits) == (texts[0], 0)
 
 
+def test_partial_quotes_are_found_at_every_offset(spark):
+    # The item and the texts that quote it are made up for the test.
+    item = prose(Random(5), 60)
+    quotes = [item[at : at + size] for size in (80, 125) for at in range(len(item) - size + 1)]
+    rows = [(number, f"0123456789{quote}9876543210") for number, quote in enumerate(quotes)]
+    docs, benchmark = table(spark, rows), table(spark, [(7, item)], ITEMS)
+    found = {
+        row.doc_id: [(row.text[match.start : match.end], match.edits) for match in row.matches]
+        for row in find_benchmark_text(docs, benchmark).collect()
+    }
+    assert found == {number: [(quote.strip(), 0)] for number, quote in enumerate(quotes)}
+    assert drop_contaminated(docs, benchmark).collect() == []
+
+
+@pytest.mark.parametrize("max_hits", [50, 10**6])
+def test_every_stretch_agrees_with_full_alignment(monkeypatch, max_hits):
+    monkeypatch.setattr(qgram_index, "_MAX_HITS", max_hits)
+    random = Random(max_hits)
+    rule = MatchRule(quote_chars=20, passage_chars=25, error_rate=0.12, q=5, min_chars=10)
+    # Made-up items, and excerpts of them that are mistyped on purpose.
+    items = ["".join(random.choices("abc", k=size)) for size in (14, 22, 45)] + ["ab" * 15]
+    excerpts = [item[random.randrange(len(item) // 3) :][:28] for item in items * 20]
+    texts = [mistyped(random, excerpt, random.randint(0, 6)) for excerpt in excerpts]
+
+    def edits_within_budget(item, text):
+        sizes = range(min(len(item), rule.quote_chars), rule.passage_chars + 1)
+        stretches = {item[at : at + size] for size in sizes for at in range(len(item) - size + 1)}
+        edits = {stretch: fewest_edits(stretch, text) for stretch in stretches}
+        return [count for part, count in edits.items() if count <= len(part) * rule.error_rate]
+
+    expected = {
+        (text_no, number): min(edits)
+        for text_no, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (edits := edits_within_budget(item, text))
+    }
+    found = sorted(rule.index(items).find(pa.array(texts)).T.tolist(), key=lambda row: -row[-1])
+    assert 0 < len(expected) < len(texts)
+    assert {(text, item): edits for text, item, _, _, edits in found} == expected
+
+
+def test_an_item_longer_than_a_block_keeps_every_passage_whole():
+    item = prose(Random(6), 150)
+    pieces = MatchRule(block_passages=2).pieces(item)
+    assert len(pieces) > 2 and {len(piece) for piece in pieces} == {200}
+    for at in range(len(item) - 99):
+        assert any(item[at : at + 100] in piece for piece in pieces)
+
+
 def test_odd_rows_on_both_sides(spark, as_if_large):
     item = prose(Random(3), 12)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
