@@ -1,7 +1,8 @@
 """Finds each file's licence in its own text, or else in the nearest licence file above it.
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors over words and word
-pairs. Everything is DataFrame code, and only distinct passages are scored.
+pairs. Everything is DataFrame code. Only distinct passages are scored, and none is passed over
+unless its terms prove that it is close to no template.
 """
 
 from __future__ import annotations
@@ -15,20 +16,20 @@ from opslake.llm.license_templates import PROPRIETARY
 from opslake.operators.joins import Lookup, join_lookup
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|copyright)([-._][^/]*)?\z"
-_CUE = r"(?i)licen[sc]e|rights reserved|released under|redistribut|permission|creative commons"
 _COMMENT_HEADER = r"\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;)[^\n]*+))++"
 _PARAGRAPH_END = r"\n[ \t\r]*+\n"
 _SENTENCE_END = r"\n|(?<=[a-z0-9][.!]) ++(?=[A-Z])"
+_COSINE_DIGITS = 6
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.7) -> DataFrame:
     """The licence of each row of ``doc_id``, ``path`` and ``text``.
 
     ``templates`` has ``license`` and ``text``. A file's passages are its comment header and each
-    paragraph and sentence that speaks of licensing, wherever it stands; a licence file is also read
-    as a whole. The closest template within ``min_cosine`` names the licence, ties going to the
-    first name, and "all rights reserved" counts only if nothing is granted. A file that names none
-    inherits from the best licence file of the nearest directory at or above its own.
+    paragraph and sentence, wherever it stands; a licence file is also read as a whole. The closest
+    template within ``min_cosine`` names the licence, ties going to the first name, and "all rights
+    reserved" counts only if nothing is granted. A file that names none inherits from the best
+    licence file of the nearest directory at or above its own.
 
     The result has ``doc_id``, ``path``, ``license``, ``cosine``, ``origin`` (``own``, ``inherited``
     or ``none``) and ``license_path``, the file that named the licence.
@@ -39,15 +40,16 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     directory = let(steps, lambda steps: F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
+    vectors = _TemplateVectors(templates)
     files = stored(
         files.select(
             "doc_id",
             "path",
             directory.alias("directory"),
-            _passages(F.col("text"), is_license_file).alias("passages"),
+            _passages(F.col("text"), is_license_file, vectors.cues(min_cosine)).alias("passages"),
         ).withColumn("notice", F.sha2(F.to_json("passages"), 256))
     )
-    findings = Lookup(_findings(files, templates, min_cosine))
+    findings = Lookup(_findings(files, vectors, min_cosine))
     judged = findings.onto(files.where("notice is not null"), ["notice"], "left").unionByName(
         files.where("notice is null"), allowMissingColumns=True
     )
@@ -72,51 +74,92 @@ def template_cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     ``1 + ln(licences / licences that use it)``, so what tells licences apart counts most. A term of
     no template, such as an owner's name, gets the lowest weight.
     """
-    templates = templates.select("license", "text").dropna().distinct()
-    licenses = templates.select("license").distinct().count()
-    template = F.struct("license", F.xxhash64("text").alias("wording")).alias("id")
-    template_terms = stored(_term_frequencies(templates.select(template, "text")))
-    idf = 1 + F.log(licenses / F.count_distinct("id.license"))
-    vocabulary = Lookup(template_terms.groupBy("term").agg(idf.alias("idf")))
-
-    def unit_vectors(terms: DataFrame) -> DataFrame:
+    return _TemplateVectors(templates).cosines(passages)
+
+
+class _TemplateVectors:
+    """The templates as unit vectors, weighted as ``template_cosines`` describes."""
+
+    def __init__(self, templates: DataFrame):
+        templates = templates.select("license", "text").dropna().distinct()
+        licenses = templates.select("license").distinct().count()
+        template = F.struct("license", F.xxhash64("text").alias("wording")).alias("id")
+        terms = stored(_term_frequencies(templates.select(template, "text")))
+        idf = 1 + F.log(licenses / F.count_distinct("id.license"))
+        self._vocabulary = Lookup(terms.groupBy("term").agg(idf.alias("idf")))
+        self._postings = self._unit_vectors(terms).toDF("term", "template", "template_weight")
+
+    def cosines(self, passages: DataFrame) -> DataFrame:
+        """The result of ``template_cosines`` for these templates."""
+        cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), _COSINE_DIGITS)
+        return (
+            join_lookup(self._unit_vectors(_term_frequencies(passages)), self._postings, ["term"])
+            .groupBy("id", "template")
+            .agg(cosine.alias("cosine"))
+            .select("id", "template.license", "cosine")
+        )
+
+    def cues(self, min_cosine: float) -> list[str]:
+        """Terms of which every passage within ``min_cosine`` of a template holds at least one.
+
+        A cosine is at most the length of the part of the template's vector that the passage shares.
+        So each template's shortest terms, which plain text holds most often, are left out for as
+        long as they cannot reach ``min_cosine`` together.
+        """
+        reach = F.expr(
+            "sqrt(sum(template_weight * template_weight)"
+            " over (partition by template order by length(term), term))"
+        )
+        needed = F.col("reach") >= min_cosine - 10**-_COSINE_DIGITS
+        cues = self._postings.withColumn("reach", reach).where(needed).select("term").distinct()
+        return sorted(row.term for row in cues.collect())
+
+    def _unit_vectors(self, terms: DataFrame) -> DataFrame:
         weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-        weighted = vocabulary.onto(terms, ["term"], "left").withColumn("weight", weight)
+        weighted = self._vocabulary.onto(terms, ["term"], "left").withColumn("weight", weight)
         length = F.expr("sqrt(sum(weight * weight) over (partition by id))")
         return weighted.select("term", "id", (F.col("weight") / length).alias("weight"))
 
-    postings = unit_vectors(template_terms).toDF("term", "template", "template_weight")
-    return (
-        join_lookup(unit_vectors(_term_frequencies(passages)), postings, ["term"])
-        .groupBy("id", "template")
-        .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("cosine"))
-        .select("id", "template.license", "cosine")
-    )
 
+def _passages(text: Column, is_license_file: Column, cues: list[str]) -> Column:
+    """The distinct parts of a text that hold one of the terms ``cues``; null if it holds none."""
+    terms = [F.lit(cue) for cue in cues]
+    first_words = [F.lit(word) for word in sorted({cue.split(" ")[0] for cue in cues})]
+
+    def cues_among(words: Column) -> Column:
+        def begins_cue(word: Column, at: Column) -> Column:
+            return word.isin(first_words) & (word.isin(terms) | _pair(words, at).isin(terms))
+
+        return F.size(F.filter(words, begins_cue))
+
+    def has_cue(part: Column) -> Column:
+        return let(_words(part), cues_among) > 0
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The distinct parts of a text that may declare a licence; null if it has none."""
     parts = F.concat(
         F.array(F.regexp_extract(text, _COMMENT_HEADER, 0), F.when(is_license_file, text)),
         F.when(text.rlike(_PARAGRAPH_END), F.split(text, _PARAGRAPH_END)).otherwise(F.array()),
         F.split(text, _SENTENCE_END),
     )
-    return F.when(text.rlike(_CUE), F.array_distinct(F.filter(parts, lambda p: p.rlike(_CUE))))
+    return F.when(has_cue(text), F.array_distinct(F.filter(parts, has_cue)))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _pair(words: Column, at: Column) -> Column:
+    return F.concat(F.get(words, at), F.lit(" "), F.get(words, at + 1))
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(
-            words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))
-        )
-        return F.concat(words, F.array_compact(pairs))
+        return F.concat(words, F.array_compact(F.transform(words, lambda _, at: _pair(words, at))))
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    terms = texts.select("id", F.explode(let(words, with_pairs)).alias("term"))
+    terms = texts.select("id", F.explode(let(_words(F.col("text")), with_pairs)).alias("term"))
     return terms.groupBy("id", "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _findings(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _findings(files: DataFrame, vectors: _TemplateVectors, min_cosine: float) -> DataFrame:
     """Per ``notice``, which is a file's list of passages, its best match as a struct ``own``."""
     passages = stored(
         files.where("notice is not null")
@@ -124,7 +167,8 @@ def _findings(files: DataFrame, templates: DataFrame, min_cosine: float) -> Data
         .distinct()
         .withColumn("id", F.unhex(F.md5("text")))
     )
-    cosines = template_cosines(passages.select("id", "text").distinct(), templates)
+    # Dealt out by id, a passage is scored where it lies, and its terms need no shuffle.
+    cosines = vectors.cosines(passages.select("id", "text").repartition("id").distinct())
     finding = F.struct(
         (F.col("license") == PROPRIETARY).alias("grants_nothing"),
         (1 - F.col("cosine")).alias("distance"),

@@ -80,6 +80,38 @@ def test_own_notices_come_before_the_nearest_licence_file(spark, as_if_large):
         assert row.origin == (origin if row.license else "none")
 
 
+def test_a_bare_licence_name_comes_before_an_ancestors_licence(spark):
+    # The files are made up for the test.
+    cases = [
+        ("p/LICENSE", "MIT License", "MIT"),
+        ("p/data/LICENSE", "CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("p/data/rows.csv", "a,b", "CC-BY-NC-4.0"),
+        ("p/header.py", "# CC0 1.0\n# Universal\nimport os", "CC0-1.0"),
+        ("p/sentence.md", "Some notes.\nCC BY-SA 4.0\nMore notes.", "CC-BY-SA-4.0"),
+        ("p/paragraph.md", "Some notes.\n\nCC\nBY\n4.0\n\nMore notes.", "CC-BY-4.0"),
+    ]
+    files = table(spark, [(None, path, text) for path, text, _ in cases], FILES)
+    found = scan_licenses(files, table(spark, standard_templates(), TEMPLATES)).collect()
+    assert {row.path: (row.license, row.cosine) for row in found} == {
+        path: (name, 1.0) for path, _, name in cases
+    }
+
+
+def test_templates_in_any_words_find_what_scoring_every_passage_finds(spark):
+    # The templates and texts are made up for the test.
+    random, words = Random(3), "frei nutzbar für alle только для себя 2".split()
+
+    def wording(most):
+        return " ".join(random.choices(words, k=random.randint(1, most)))
+
+    templates = table(spark, [(f"L{number}", wording(4)) for number in range(5)], TEMPLATES)
+    files = table(spark, [(number, f"f{number}", wording(5)) for number in range(300)], FILES)
+    cosines = template_cosines(files.withColumnRenamed("doc_id", "id"), templates)
+    expected = dict(cosines.where("cosine >= 0.7").groupBy("id").max("cosine").collect())
+    found = scan_licenses(files, templates).where("origin = 'own'").select("doc_id", "cosine")
+    assert 0 < len(expected) < 300 and dict(found.collect()) == expected
+
+
 def test_empty_tables(spark):
     files, templates = [(1, "LICENSE", "MIT License")], [("MIT", "MIT License")]
     assert scan_licenses(
