@@ -11,13 +11,16 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import pii, top_k_search, warc
+from opslake.execution import spread
+from opslake.llm import bpe, pii, top_k_search, warc, whitening
 from opslake.llm.decontamination import find_benchmark_text
+from opslake.llm.digests import list_digests
 from opslake.llm.expressions import literal_table
 from opslake.llm.frames import stored
 from opslake.llm.jaccard_join import jaccard_classes
 from opslake.llm.language_id import fit_language_model, identify_languages
 from opslake.llm.packing import pack_pieces
+from opslake.llm.prefix_trie import build_prefix_trie
 from opslake.llm.substring_dedup import remove_repeats
 from opslake.llm.tokens import token_pieces, tokenizer_file
 from opslake.llm.url_filter import judge_urls
@@ -137,6 +140,67 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    vocabulary = bpe.Vocabulary(tokenizer_file("word_bpe_49k.json"))
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    encoded = bpe.encode_texts(docs, vocabulary).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+        }
+    )
+    decoded = bpe.decode_ids(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of the conversations, each forked after up to eight turns from one of five."""
+    conv_id = F.col("conv_id")
+    trie = build_prefix_trie(
+        read_table(spark, data_dir, "conversations"),
+        base_id=conv_id - conv_id % 5,
+        head_turns=F.crc32(conv_id.cast("string")) % 9,
+    )
+    return trie.nodes.join(list_digests(trie.endings, "node", "conv_id"), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened coordinates of each embedding, quantised far from the origin.
+
+    ``deviation`` is the exact squared distance from the mean, times ``n`` squared; it is null where
+    that exceeds 64 bits. An embedding whose quantised entries exceed them takes no part.
+    """
+
+    def quantised(entry: Column) -> Column:
+        scaled = entry.cast("double") * 1024
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + 100_000)
+
+    vector = F.transform("embedding", quantised).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    model = whitening.fit_whitening(vectors, components=8)
+    n = F.lit(model.moments.count).cast("long")
+    sums = F.lit(list(map(str, model.moments.sums))).try_cast("array<long>")
+    offsets = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    whitened = whitening.whiten(vectors, model)
+    whitened = stored(whitened.select("vec_id", deviation.alias("deviation"), "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def _listed(spans: Column, label: str) -> Column:
     texts = F.transform(
         spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])
