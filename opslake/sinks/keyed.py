@@ -1,8 +1,6 @@
 """Tables with one row per key, in which a merge costs only as much as its batch.
 
-A merge appends its rows, and readers fold the rows of a key into one. Parts of equal weight are
-folded together as they pile up, so a row is rewritten a logarithmic number of times. Such parts
-are sorted by key, so that Parquet statistics lead a reader of a few keys past all others.
+A merge appends its rows, and readers fold the rows of a key into one with a ``groupBy``.
 """
 
 from __future__ import annotations
@@ -18,11 +16,14 @@ from opslake.sinks.tables import Table
 
 Restriction = Callable[[DataFrame], DataFrame]
 
+_SHARD = "table-shard"
+
 
 class KeyedTable(Table):
     """The common part: subclasses say how the rows of one key ``fold`` into one.
 
-    ``time``, if given, must be one of the ``keys``.
+    ``time``, if given, must be one of the ``keys``. With ``shards``, a number that must never
+    change, the table is partitioned by a hash of its first key.
     """
 
     def __init__(
@@ -32,9 +33,13 @@ class KeyedTable(Table):
         keys: Sequence[str],
         time: str | None = None,
         partition_by: Sequence[str] = (),
+        shards: int | None = None,
     ):
         super().__init__(spark, path, partition_by, time)
         self.keys = list(keys)
+        self.shards = shards
+        if shards:
+            self._own_partitions[_SHARD] = F.pmod(F.xxhash64(keys[0]), F.lit(shards))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """One row per key. Folding in stages must give the same as folding at once."""
@@ -45,23 +50,38 @@ class KeyedTable(Table):
         since: int | None = None,
         until: int | None = None,
         restrict: Restriction | None = None,
+        shards_of: DataFrame | None = None,
     ) -> DataFrame:
-        """The current rows. ``restrict`` drops unwanted keys before anything is shuffled."""
-        parts = self._commits.live()
-        rows = self._load_between(parts, since, until)
+        """The current rows. ``restrict`` drops unwanted keys before anything is shuffled.
+
+        Given rows ``shards_of``, only the shards of their keys are read.
+        """
+        live, conditions = self._live(), self._between(since, until)
+        if self.shards and shards_of is not None:
+            (shards,) = shards_of.agg(F.collect_set(self._own_partitions[_SHARD])).first()
+            conditions.append(F.col(_SHARD).isin(shards))
+        rows = self._load(live, *conditions)
         if restrict:
             rows = restrict(rows)
-        return rows if len(parts) == 1 else self.fold(rows)
+        return rows if len(live) == 1 else self.fold(rows)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        return self.read(restrict=lambda rows: matching(rows, wanted, self.keys))
+        return self.read(restrict=lambda rows: matching(rows, wanted, self.keys), shards_of=wanted)
 
     def merge(self, rows: DataFrame, batch: str = "", one_per_key: bool = False) -> DataFrame:
         """Merge ``rows`` in, once per ``batch``; with ``one_per_key`` they need no folding."""
-        stored = self.append(rows if one_per_key else self.fold(rows), batch)
-        self._gather(lambda gathered: self.fold(gathered).orderBy(*self.keys))
-        return stored
+        return self.append(self._by_shard(rows if one_per_key else self.fold(rows)), batch)
+
+    def compact(self) -> None:
+        """Rewrite all batches as one, with a single row per key."""
+        self.replace(self._by_shard(self.fold(self._load(self._live()))))
+
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        """Gathers a small shard into one file and shares a large one out over many tasks."""
+        if not self.shards:
+            return rows
+        return rows.withColumns(self._own_partitions).hint("rebalance", F.col(_SHARD))
 
 
 class LatestTable(KeyedTable):
@@ -74,8 +94,9 @@ class LatestTable(KeyedTable):
         keys: Sequence[str],
         order: Sequence[str],
         partition_by: Sequence[str] = (),
+        shards: int | None = None,
     ):
-        super().__init__(spark, path, keys, partition_by=partition_by)
+        super().__init__(spark, path, keys, partition_by=partition_by, shards=shards)
         self.order = list(order)
 
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -103,8 +124,9 @@ class UpsertTable(KeyedTable):
         since: int | None = None,
         until: int | None = None,
         restrict: Restriction | None = None,
+        shards_of: DataFrame | None = None,
     ) -> DataFrame:
-        return super().read(since, until, restrict).drop("_revision")
+        return super().read(since, until, restrict, shards_of).drop("_revision")
 
     def merge(self, rows: DataFrame, batch: str = "", one_per_key: bool = True) -> DataFrame:
         revised = rows.withColumn("_revision", F.lit(self.version()).cast("long"))

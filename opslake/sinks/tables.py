@@ -1,9 +1,8 @@
 """Tables in plain folders whose writes are all-or-nothing and safe to repeat.
 
-Plain Parquet has no MERGE, and overwriting a folder tears it for readers. So each write goes to a
-new subfolder, a *part*, that counts only once it has a marker. A recent batch that is offered again
-is skipped, and a reader of some span of time never lists the files of other times. Nothing is ever
-deleted here: ``obsolete_paths`` lists what the owner may clear away.
+Spark writes each batch as a partition of its own, which counts once a marker named after the batch
+exists. So a batch that is offered again, however much later, is skipped. Nothing is ever deleted
+here: ``obsolete_paths`` lists what the owner may clear away.
 
 Any number of jobs may append to a plain table. All other writes need to be the only writer.
 """
@@ -13,33 +12,38 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake import storage
-from opslake.functions.conditions import any_of
-from opslake.functions.times import DAY_SECONDS, MICROS, floor_to, instant
+from opslake.functions.conditions import all_of
+from opslake.functions.times import DAY_SECONDS, instant
 from opslake.operators.joins import Lookup
-from opslake.sinks.commits import Commits, Part
 
-_PARTS_PER_MERGE = 8
-_MAX_SPANS = 16
-_DAY = DAY_SECONDS * MICROS
-_FOREVER = 2**62
+# The table's own partition columns are no identifiers, so that no column of the caller clashes.
+_WEEK = "table-week"
 
 
 class TableNotFound(LookupError):
     """A table was read that does not exist."""
 
 
+class _Marker(NamedTuple):
+    number: int
+    batch: str
+    folder: str
+    replaces: bool
+    schema: str
+
+
 class Table:
     """A table that is appended to or replaced. It exists from its first write on.
 
-    ``time`` names a timestamp column by which ``read`` can pass over whole parts.
+    With ``time``, the name of a timestamp column, it is also partitioned by that column's week.
     """
 
     def __init__(
@@ -55,98 +59,114 @@ class Table:
         self.partition_by = list(partition_by)
         self.time = time
         self.file_format = file_format
-        self._commits = Commits(spark, self.path)
+        self._own_partitions = {_WEEK: _week_of(F.col(time))} if time else {}
+        self._markers: dict[str, _Marker] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.version() > 0
+        return bool(self._markers or self.version())
 
     def version(self) -> int:
-        """A number that rises with every write; 0 before the first."""
-        return max((part.last for part in self._commits.recent()), default=0)
+        """The number of completed writes."""
+        return len(self._names())
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch of this name is stored."""
+        return storage.exists(self.spark, self._marker_path(batch))
 
     def batches(self) -> list[str]:
         """The names of the completed batches, oldest first."""
-        return [part.batch for part in self._commits.all() if part.batch]
+        return sorted(self._names(), key=self._marker)
+
+    def folder_of(self, batch: str) -> str:
+        """Where the rows of a batch lie."""
+        return f"{self.path}/{self._marker(batch).folder}"
 
     def read(self, since: int | None = None, until: int | None = None) -> DataFrame:
         """The rows of all completed writes, or those whose ``time`` lies between two bounds.
 
         The bounds are included and in epoch microseconds. Later writes do not change the result.
         """
-        return self._load_between(self._commits.live(), since, until)
+        return self._load(self._live(), *self._between(since, until))
 
     def read_batches(self, batches: Sequence[str]) -> DataFrame:
         """The rows that some batches wrote."""
         wanted = set(batches)
-        return self._load([part for part in self._commits.all() if part.batch in wanted])
+        return self._load([batch for batch in self.batches() if batch in wanted])
 
     def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Add ``rows``, unless ``batch`` is already stored, and return them as stored."""
-        return self._write(rows, batch, first=None)
+        return self._write(rows, batch, replaces=False)
 
     def replace(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Make ``rows``, which may derive from the table, its whole content, and return it."""
-        return self._write(rows, batch, first=0)
+        return self._write(rows, batch, replaces=True)
+
+    def compact(self) -> None:
+        """Rewrite all batches as one, so that readers have fewer files to open."""
+        self.replace(self.read())
 
     def obsolete_paths(self) -> list[str]:
-        """What no new reader needs. The last batch is never listed, as it may be offered again."""
-        live, last_batch = set(self._commits.live()), self.batches()[-1:]
-        obsolete = [p for p in self._commits.all() if p not in live and p.batch not in last_batch]
-        return [f"{self.path}/{path}" for part in obsolete for path in part.removable]
+        """The folders of replaced batches. Markers stay, so that such a batch remains known."""
+        live = set(self._live())
+        paths = [self.folder_of(batch) for batch in self.batches() if batch not in live]
+        return [path for path in paths if storage.exists(self.spark, path)]
 
-    def _write(self, rows: DataFrame, batch: str, first: int | None) -> DataFrame:
+    def _write(self, rows: DataFrame, batch: str, replaces: bool) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", batch, re.ASCII):
             raise ValueError(f"a batch name holds only letters, digits, '_' and '-': {batch!r}")
-        parts = self._commits.recent()
-        if batch and (stored := [part for part in parts if part.batch == batch]):
-            return self._load(stored)
-        last = parts[-1].last + 1 if parts else 1
-        part = Part(last, last if first is None else first, batch, uuid.uuid4().hex[:12])
-        span = Observation()
-        if self.time:
-            micros = F.unix_micros(self.time)
-            rows = rows.observe(span, F.min(micros).alias("low"), F.max(micros).alias("high"))
-        writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/{part.folder}")
-        if self.time:
-            part = part._replace(earliest=span.get["low"] or 0, latest=span.get["high"] or 0)
-        storage.write_marker(self.spark, f"{self.path}/{part.marker}", rows.schema.json())
-        return self._load([part])
-
-    def _gather(self, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Combine parts of equal weight as they pile up, so that few are live at any time."""
-        while True:
-            newest = self._commits.live()[-_PARTS_PER_MERGE:]
-            if len(newest) < _PARTS_PER_MERGE or len({p.last - p.first for p in newest}) > 1:
-                return
-            self._write(combine(self._load(newest)), "", newest[0].first)
-
-    def _load_between(self, parts: list[Part], since: int | None, until: int | None) -> DataFrame:
-        if since is None and until is None:
-            return self._load(parts)
-        span = -_FOREVER if since is None else since, _FOREVER if until is None else until
-        return self._load_within(parts, [span])
-
-    def _load_within(self, parts: list[Part], spans: Sequence[tuple[int, int]]) -> DataFrame:
-        overlapping = [p for p in parts if any(p.latest >= a and p.earliest <= b for a, b in spans)]
-        within = any_of(F.col(self.time).between(*map(instant, span)) for span in spans)
-        return self._load(overlapping or parts[-1:]).where(within)
-
-    def _load(self, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
+        attempt = uuid.uuid4().hex
+        batch = batch or attempt
+        if not self.has(batch):
+            number, rows = self.version() + 1, rows.withColumns(self._own_partitions)
+            folder = f"table-batch={number}_{attempt[:12]}"
+            writer = rows.write.partitionBy(*self.partition_by, *self._own_partitions)
+            writer.save(f"{self.path}/{folder}", self.file_format)
+            marker = _Marker(number, batch, folder, replaces, rows.schema.json())
+            storage.write_marker(self.spark, self._marker_path(batch), json.dumps(marker._asdict()))
+            self._markers[batch] = marker
+        return self._load([batch])
+
+    def _names(self) -> list[str]:
+        names = storage.names_in(self.spark, f"{self.path}/_batches")
+        return [name.removesuffix(".json") for name in names if name.endswith(".json")]
+
+    def _marker_path(self, batch: str) -> str:
+        return f"{self.path}/_batches/{batch}.json"
+
+    def _marker(self, batch: str) -> _Marker:
+        if batch not in self._markers:
+            text = storage.read_text(self.spark, self._marker_path(batch))
+            self._markers[batch] = _Marker(**json.loads(text))
+        return self._markers[batch]
+
+    def _live(self) -> list[str]:
+        batches = self.batches()
+        replacing = [place for place, batch in enumerate(batches) if self._marker(batch).replaces]
+        return batches[max(replacing, default=0) :]
+
+    def _between(self, since: int | None, until: int | None) -> list[Column]:
+        bounds = []
+        if since is not None:
+            bounds += [F.col(self.time) >= instant(since), F.col(_WEEK) >= _week_of(instant(since))]
+        if until is not None:
+            bounds += [F.col(self.time) <= instant(until), F.col(_WEEK) <= _week_of(instant(until))]
+        return bounds
+
+    def _load(self, batches: Sequence[str], *conditions: Column) -> DataFrame:
+        if not batches:
             raise TableNotFound(self.path)
-        marker = storage.read_text(self.spark, f"{self.path}/{parts[-1].marker}")
-        schema = StructType.fromJson(json.loads(marker))
-        folders = [f"{self.path}/{part.folder}" for part in parts]
+        schema = StructType.fromJson(json.loads(self._marker(batches[-1]).schema))
+        folders = [self.folder_of(batch) for batch in batches]
         rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
-        return rows.select(*schema.names)
+        columns = [name for name in schema.names if not name.startswith("table-")]
+        return (rows.where(all_of(conditions)) if conditions else rows).select(*columns)
 
 
 class Ledger(Table):
     """An append-only table that holds each ``key`` once, however often its row is delivered.
 
-    Copies of a row are equal, so they share its ``time``. Only the days on offer are searched for
+    Copies of a row are equal, so they share its ``time``. Only the weeks on offer are searched for
     them: a copy may come any time later, yet no state is kept for it.
     """
 
@@ -170,29 +190,20 @@ class Ledger(Table):
             rows.select(self.key, self.time).distinct(),
             since=F.min(micros),
             until=F.max(micros),
-            days=F.concat_ws(" ", F.collect_set(floor_to(micros, _DAY).cast("string"))),
+            weeks=F.to_json(F.collect_set(self._own_partitions[_WEEK])),
         )
         if offered.is_empty:
             return rows
-        since, until, days = (offered.figures[name] for name in ("since", "until", "days"))
-        spans = _spans(sorted(map(int, days.split())), since, until)
-        nearby = self._load_within(self._commits.live(), spans)
+        since, until, weeks = (offered.figures[name] for name in ("since", "until", "weeks"))
+        in_weeks = F.col(_WEEK).isin(json.loads(weeks))
+        nearby = self._load(self._live(), in_weeks, *self._between(since, until))
         seen = offered.onto(nearby.select(self.key), [self.key], "left_semi")
         return rows.distinct().join(seen, self.key, "left_anti").select(*rows.columns)
 
-    def append(self, rows: DataFrame, batch: str = "") -> DataFrame:
-        stored = super().append(rows, batch)
-        self._gather(lambda gathered: gathered.orderBy(self.time))
-        return stored
-
     def append_unseen(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Append the ``unseen`` rows and return them as stored, also when ``batch`` is repeated."""
         return self.append(self.unseen(rows), batch)
 
 
-def _spans(days: Sequence[int], since: int, until: int) -> list[tuple[int, int]]:
-    """The time from ``since`` to ``until``, without the widest gaps between these sorted days."""
-    gaps = [(day + _DAY - 1, later) for day, later in pairwise(days) if later > day + _DAY]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1]
-    bounds = [since, *(bound for gap in sorted(widest) for bound in gap), until]
-    return list(zip(bounds[::2], bounds[1::2]))
+def _week_of(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / (7 * DAY_SECONDS))
