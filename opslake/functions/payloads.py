@@ -6,7 +6,7 @@ import json
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.conditions import holds
@@ -23,13 +23,12 @@ OBJECT = "map<string,variant>"
 def parse_json(text: Column, as_type: str = OBJECT) -> Column:
     """The text as one complete JSON value of the given type, or null.
 
-    Of two members with one name the last counts, at any depth. Spark allows that only by a setting
-    of the session, which is therefore switched on here.
+    Of two members with one name the last counts, at any depth. Spark allows that only by a setting,
+    which ``build_session`` and ``prepare_session`` apply.
 
     Spark's parsers stop after the first value and accept whatever follows. So the text is read as
     the first of two members, the second of which has a name that no payload can know.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":null}}'))
     read_as = "variant" if as_type == OBJECT else as_type
     members = F.from_json(wrapped, f"map<string,{read_as}>", _STRICT)
@@ -97,8 +96,12 @@ def readable_json(names: Sequence[str]) -> Column:
 
     labels = [F.lit(f"{json.dumps(name, ensure_ascii=False)}: ") for name in names]
     members = [F.concat(label, rendered(column_named(name))) for label, name in zip(labels, names)]
-    text = lowered = F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
-    # Spark writes the escapes of control characters with capital hex digits.
+    return lower_escapes(F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}")))
+
+
+def lower_escapes(text: Column) -> Column:
+    """Spark's JSON text with the hex digits of its escaped control characters in lower case."""
+    lowered = text
     for digit in "ABCDEF":
         escape = rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}"
         lowered = F.regexp_replace(lowered, escape, f"$1{digit.lower()}")

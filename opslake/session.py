@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Without this, JSON with a repeated member counts as broken; with it, the last one counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default INT96 has no Parquet statistics, so time filters could not skip stored files.
@@ -29,4 +32,28 @@ def build_session(
     builder = SparkSession.builder.appName("opslake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**REQUIRED_SETTINGS, **RECOMMENDED_SETTINGS, **(settings or {})}
+    return builder.config(map=chosen).getOrCreate()
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply the ``REQUIRED_SETTINGS`` to a session that was started elsewhere, and return it."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

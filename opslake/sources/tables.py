@@ -1,9 +1,14 @@
-"""The standard tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+"""The standard tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder of files.
+
+All ready-made queries and jobs begin by opening one, so that also prepares their session.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opslake.session import prepare_session
+
 SCHEMAS = {
     "stored_files": """
         file_id bigint, bucket string, object_key string, uploaded_at timestamp,
@@ -53,6 +58,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table; one that is not among the standard ones has its schema inferred."""
+    prepare_session(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
@@ -65,6 +71,7 @@ def stream_table(
     max_bytes: int | None = None,
 ) -> DataFrame:
     """Follow a standard table as its files arrive, with either limit on the size of a batch."""
+    prepare_session(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limits(max_files, max_bytes))
     # The file source refuses the path of a single file, but takes a glob that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

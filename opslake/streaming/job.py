@@ -6,12 +6,14 @@ batch that they already hold and files are replaced whole, so nothing is lost an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from opslake.session import temporarily
+
 # A table that a job looks things up in. A DataFrame knows only the files that were there when it
 # was made, so a job that keeps running needs a function that reads the table anew.
 TableSource = DataFrame | Callable[[], DataFrame]
@@ -25,12 +27,16 @@ def current(table: TableSource) -> DataFrame:
 class StreamJob:
     """A job that keeps its outputs and its progress under one ``folder``."""
 
+    output_mode = "append"
+    # A query takes a copy of the session as it starts, so these hold for this job alone.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part of the work. Its filters and columns reach the source's scan."""
+        """The streaming part of the work. Its filters and columns reach the source's scan."""
         return stream
 
     def process(self, rows: DataFrame, batch: str) -> None:
@@ -48,13 +54,15 @@ class StreamJob:
             self.process(rows, f"{query_id}-{batch_id}")
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(process)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with temporarily(self.spark, self.settings):
+            return writer.start()
 
     def drain(self, stream: DataFrame) -> Self:
         """Process all input that is new since the last run, then return; for use by a scheduler."""

@@ -53,6 +53,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def two_partitions(spark):
+    """Each partition of a stateful stream opens a state store, which takes long for a few rows."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(params=["small", "large"])
 def at_any_scale(request):
     """Runs a test once with the plans for small data and once with those for large data."""

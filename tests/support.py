@@ -60,6 +60,13 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def rows_of(spark, rows, schema):
+    """Tuples as a DataFrame."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def deliver(data_dir, name, rows):
     """Add a file of rows to a standard table in ``data_dir``."""
     folder = Path(data_dir, f"{name}.parquet")
@@ -188,6 +195,25 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(result):
+    """Compute a DataFrame, and count the files that its scans kept after pruning partitions."""
+    return _scan_metric(result, "numFiles")
+
+
+def rows_scanned(result):
+    """Compute a DataFrame, and count the rows that came out of its files."""
+    return _scan_metric(result, "numOutputRows")
+
+
+def _scan_metric(result, name):
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = result.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(place).metrics() for place in range(leaves.size())]
+    return sum(scan.apply(name).value() for scan in scans if scan.contains("numFiles"))
+
+
 def _plain(value):
     is_instant = isinstance(value, datetime) and value.tzinfo
     return value.astimezone(timezone.utc) if is_instant else value
