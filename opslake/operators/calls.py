@@ -38,6 +38,13 @@ def calls_to(calls: DataFrame, function_name: str) -> DataFrame:
     return with_parsed(distinct, "request", F.col("payload"))
 
 
+def call_documents(calls: DataFrame) -> DataFrame:
+    """The ``function_name`` and VARIANT ``document`` of each distinct call with a JSON object."""
+    distinct = calls.select("call_id", "function_name", "payload").distinct()
+    objects = with_parsed(distinct, "request", F.col("payload")).where(F.isnotnull("request"))
+    return objects.select("function_name", F.to_variant_object("request").alias("document"))
+
+
 def member(name: str) -> Column:
     """A member of ``request``."""
     return F.col("request")[name]

@@ -1,4 +1,4 @@
-"""Small reshapings of tables whose columns are known."""
+"""Small reshapings of tables."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake.functions.conditions import holds
+from opslake.functions.payloads import OBJECT
 from opslake.functions.text import is_filled, lenient_utf8
 from opslake.functions.times import utc_text
+from opslake.functions.variants import json_type
 
 
 def stringify(row: Column, schema: StructType) -> Column:
@@ -29,6 +31,14 @@ def stringify(row: Column, schema: StructType) -> Column:
     return F.struct(*fields)
 
 
+def member_types(documents: DataFrame, *by: str) -> DataFrame:
+    """How many VARIANT ``document`` values of each group have each member, by its JSON type."""
+    members = F.explode(F.col("document").try_cast(OBJECT)).alias("member_name", "value")
+    value_type = json_type(F.col("value")).alias("value_type")
+    grouped = documents.select(*by, members).groupBy(*by, "member_name", value_type)
+    return grouped.agg(F.count("*").alias("documents"))
+
+
 def missing_fields(fields: Mapping[str, Column]) -> Column:
     """The names, in the given order, of the text ``fields`` that are null or empty."""
     return F.array_compact(F.array(*(F.when(~is_filled(v), name) for name, v in fields.items())))
