@@ -19,6 +19,7 @@ from opslake.functions.payloads import json_of
 from opslake.functions.times import iso_text, to_epoch_seconds
 from opslake.operators.joins import matching
 from opslake.sinks.tables import Table
+from opslake.sources.tables import SCHEMAS
 
 _LOGGER = logging.getLogger(__name__)
 
@@ -35,14 +36,20 @@ class OperationLog:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path)
 
-    def note(self, operation: str, **details: object) -> bool:
-        """Log one entry now. It is a failure if ``details`` has an ``error``."""
+    def read(self) -> DataFrame:
+        """All entries; none if nothing was logged yet."""
+        if self.table.exists():
+            return self.table.read()
+        return self.table.spark.createDataFrame([], SCHEMAS["operation_log"]).limit(0)
+
+    def note(self, operation: str, batch: str = "", /, **details: object) -> bool:
+        """Log one entry now, once per ``batch``. An ``error`` in ``details`` marks a failure."""
         entry = self.table.spark.range(1, numPartitions=1).select(
             F.lit(operation).alias("operation"),
             F.lit(json.dumps(details, default=str, separators=(",", ":"))).alias("details"),
             F.lit("error" if details.get("error") else "success").alias("outcome"),
         )
-        return self._write(entry, _stamped_now)
+        return self._write(entry, _stamped_now, batch)
 
     def record(self, operation: str, rows: DataFrame, batch: str = "") -> bool:
         """Log each row as the details of an entry now; a row with an ``error`` is a failure."""
