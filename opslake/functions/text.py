@@ -60,3 +60,9 @@ def number_text(number: Column) -> Column:
 def lenient_utf8(content: Column) -> Column:
     """Bytes as text, with U+FFFD for each maximal ill-formed subpart."""
     return F.make_valid_utf8(content.cast("string"))
+
+
+def each_piece(text: Column, length: Column) -> Column:
+    """Generator: the distinct substrings of the given length."""
+    starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - length + 1))
+    return F.explode(F.array_distinct(F.transform(starts, lambda at: text.substr(at, length))))

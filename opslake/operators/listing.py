@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from opslake.execution import checkpoint
 from opslake.functions.paths import enclosing_folders
+from opslake.functions.text import each_piece
 from opslake.operators.calls import MAX_SEARCH_LIMIT
 from opslake.operators.inventory import in_latest_scan
 from opslake.operators.joins import Lookup, join_lookup, matching
@@ -89,7 +90,7 @@ def _sharing_an_anchor(keyed: DataFrame, names: DataFrame) -> DataFrame:
     """
     power_of_two = F.pow(2, F.length(F.bin(F.length("search_name"))) - 1)
     length = F.least(power_of_two, F.lit(_MAX_ANCHOR_LENGTH)).cast("int")
-    pieces = checkpoint(names.withColumn("_anchor", _pieces(F.col("search_name"), length)))
+    pieces = checkpoint(names.withColumn("_anchor", each_piece(F.col("search_name"), length)))
     shared = join_lookup(pieces, pieces.groupBy("_anchor").count(), ["_anchor"])
     rarest = F.min(F.struct("count", "_anchor"))["_anchor"].alias("_anchor")
     anchors = Lookup(
@@ -99,11 +100,5 @@ def _sharing_an_anchor(keyed: DataFrame, names: DataFrame) -> DataFrame:
     lengths = [1 << bit for bit in range(used.bit_length()) if used >> bit & 1]
     cut = keyed.withColumn("_length", F.explode(F.lit(lengths)))
     return anchors.onto(
-        cut.withColumn("_anchor", _pieces(F.col("_key"), F.col("_length"))), ["_anchor"]
+        cut.withColumn("_anchor", each_piece(F.col("_key"), F.col("_length"))), ["_anchor"]
     )
-
-
-def _pieces(text: Column, length: Column) -> Column:
-    """Generator: the distinct substrings of the given length."""
-    starts = F.when(F.length(text) >= length, F.sequence(F.lit(1), F.length(text) - length + 1))
-    return F.explode(F.array_distinct(F.transform(starts, lambda at: text.substr(at, length))))
