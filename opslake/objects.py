@@ -18,13 +18,14 @@ from pyspark.sql import SparkSession
 
 from opslake import storage
 
-# A segment that a file system would not keep as it is gets this mark and is percent-encoded.
-_ESCAPE = "%%"
+# A segment that a file system would not keep as it is gets this mark and is percent-encoded. The
+# mark names the library, so that only names which it wrote itself are ever decoded.
+ESCAPE_MARK = "%%opslake%%"
 # The start of a segment that is too long for one name; the rest lies inside this folder.
-_CONTINUED = f"{_ESCAPE}+"
+_CONTINUED = f"{ESCAPE_MARK}+"
 # The mark of a file whose usual name a folder took first, or the reverse.
-_TWIN = f"{_ESCAPE}="
-_DRAFT = f"{_ESCAPE}!"
+_TWIN = f"{ESCAPE_MARK}="
+_DRAFT = f"{ESCAPE_MARK}!"
 _MAX_NAME_BYTES, _PIECE_BYTES = 255, 240
 _CLASHES = (errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
@@ -61,6 +62,13 @@ class ObjectFolder:
         """An object's content as a stream that can seek."""
         return self._location[0].open_input_file(self.path_of(key))
 
+    def try_open(self, key: str) -> BinaryIO | None:
+        """Like ``open``, but None for an object that cannot be opened."""
+        try:
+            return self.open(key)
+        except OSError:
+            return None
+
     def get(self, key: str) -> bytes | None:
         """The content of an object, or None if it cannot be read."""
         try:
@@ -79,10 +87,10 @@ class ObjectFolder:
                 name = entry.base_name
                 if name.startswith(_CONTINUED):
                     waiting.append((entry.path, begun + name.removeprefix(_CONTINUED)))
-                elif not name.startswith(_ESCAPE):
+                elif not name.startswith(ESCAPE_MARK):
                     yield prefix + name, entry
                 elif not name.startswith(_DRAFT):
-                    end = name.removeprefix(_TWIN).removeprefix(_ESCAPE)
+                    end = name.removeprefix(_TWIN).removeprefix(ESCAPE_MARK)
                     yield prefix + unquote(begun + end), entry
 
     def path_of(self, key: str, kind: fs.FileType = fs.FileType.File) -> str:
@@ -90,7 +98,7 @@ class ObjectFolder:
         file_system, path = self._location
         *folders, last = key.split("/")
         for segment, wanted in [*((name, fs.FileType.Directory) for name in folders), (last, kind)]:
-            usual = f"{path}/{segment if _is_plain(segment) else _escaped(segment, _ESCAPE)}"
+            usual = f"{path}/{segment if _is_plain(segment) else _escaped(segment, ESCAPE_MARK)}"
             found = file_system.get_file_info(usual).type if self._has_folders else wanted
             is_free = found in (wanted, fs.FileType.NotFound)
             path = usual if is_free else f"{path}/{_escaped(segment, _TWIN)}"
@@ -134,7 +142,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _is_plain(segment: str) -> bool:
-    is_special = segment in ("", ".", "..") or "\0" in segment or segment.startswith(_ESCAPE)
+    is_special = segment in ("", ".", "..") or "\0" in segment or segment.startswith(ESCAPE_MARK)
     return not is_special and len(segment.encode()) <= _MAX_NAME_BYTES
 
 

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.execution import checkpoint, expand_rows
+from opslake.execution import checkpoint
 from opslake.functions.conditions import first_that_holds
 from opslake.functions.delimited import joined_lines, open_quote_pattern
 from opslake.functions.text import full_match
-from opslake.objects import ObjectFolder
 from opslake.operators.joins import Lookup, join_lookup
 from opslake.operators.ordered import last_known, running_sum, scan_in_order
 from opslake.operators.shaping import route
-from opslake.sources.folders import scan_folder, share_out
-
-SPLIT_BYTES = 32 << 20
+from opslake.sources.lines import SPLIT_BYTES, read_lines
 
 _RECORD = ["object_key", "record_no"]
 
@@ -47,9 +41,9 @@ def read_records(
     field are then joined again. A record that is not UTF-8, or whose quote is never closed, has no
     text but a ``problem``.
     """
-    lines = _read_lines(spark, folder, split_bytes)
+    lines = read_lines(spark, folder, split_bytes).drop("last_modified")
     lines = lines.withColumn("object_key", F.concat(F.lit(key_prefix), "object_key"))
-    numbered = checkpoint(_number_records(checkpoint(lines), separator))
+    numbered = checkpoint(_number_records(lines, separator))
     valid = F.try_validate_utf8("value")
     line = F.when(F.col("ends"), F.regexp_replace(valid, r"\r?\n?\z", "")).otherwise(valid)
     whole, others = route(numbered, F.col("starts") & F.col("ends") & valid.isNotNull())
@@ -66,28 +60,6 @@ def read_records(
     return sound.unionByName(damaged, allowMissingColumns=True)
 
 
-def _read_lines(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
-    """Each line with its end, as ``value``, and the ``place`` of its first byte in the file."""
-    tree = ObjectFolder(spark, folder)
-
-    def lines_of(key: str, start: int) -> Iterator[tuple]:
-        with io.BufferedReader(tree.open(key), 1 << 20) as stream:
-            place = stream.seek(start - 1) + len(stream.readline()) if start else 0
-            while place < start + split_bytes and ((line := stream.readline()) or not place):
-                yield key, place, line
-                place += len(line) or 1
-
-    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
-    splits = (
-        scan_folder(spark, folder)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes))))
-        .withColumn("size_bytes", F.least(F.col("size_bytes") - F.col("start"), F.lit(split_bytes)))
-    )
-    inputs, outputs = ["object_key", "start"], "object_key string, place bigint, value binary"
-    lines = expand_rows(share_out(splits).select(*inputs), inputs, lines_of, outputs)
-    return lines.withColumn("value", F.col("value").cast("string"))
-
-
 def _number_records(lines: DataFrame, separator: str) -> DataFrame:
     """Add ``record_no``, and whether a line ``starts`` and ``ends`` its record.
 

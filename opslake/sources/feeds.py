@@ -9,6 +9,7 @@ from opslake.functions.conditions import first_that_holds
 from opslake.functions.payloads import with_parsed
 from opslake.operators.events import API_CALL, BLOB_STORE
 from opslake.operators.shaping import route
+from opslake.sources.lines import read_lines
 
 # The members of the JSON notifications of both stores; the last four are those of blob events.
 _NOTIFICATION = """struct<
@@ -22,11 +23,16 @@ _DETAIL = """struct<
     request_parameters: struct<bucket_name: string, key: string>>"""
 
 
-def text_lines(spark: SparkSession, folder: str, follow: bool = False) -> DataFrame:
-    """Each line in a folder as ``message``, with the time of its file as ``received_at``."""
-    lines = (spark.readStream if follow else spark.read).text(folder)
-    received_at = F.col("_metadata.file_modification_time").alias("received_at")
-    return lines.select(F.col("value").alias("message"), received_at)
+def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``messages`` of all files below a folder; ``FolderFeed`` follows one as it fills."""
+    return messages(read_lines(spark, folder))
+
+
+def messages(lines: DataFrame) -> DataFrame:
+    """Each of ``read_lines`` as ``message``, with the time of its file as ``received_at``."""
+    message = F.regexp_replace("value", r"\r?\n\z", "").alias("message")
+    received_at = F.col("last_modified").alias("received_at")
+    return lines.where(F.col("value") != "").select(message, received_at)
 
 
 def parse_notifications(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 """Watches a real folder for files that are added or overwritten.
 
-Spark's file source sees each path once and passes over hidden names. So each poll lists the folder
-in tasks, and compares the listing with a stored table of the versions already taken.
+Spark's file source sees each path once and passes over hidden names. So the folder is listed in
+tasks, and the listing is compared with a stored table of the versions already taken.
 """
 
 from __future__ import annotations
@@ -15,43 +15,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslake.execution import checkpoint_with, expand_rows
+from opslake.execution import checkpoint, checkpoint_with, expand_rows
 from opslake.objects import ObjectFolder
-from opslake.sinks.keyed import UpsertTable
+from opslake.operators.ordered import row_number, scan_in_order
+from opslake.operators.shaping import route
+from opslake.sinks.keyed import TotalsTable
 from opslake.sinks.tables import Table
+from opslake.sources.feeds import messages
 from opslake.sources.folders import fetch_uploads, scan_folder, share_out
+from opslake.sources.lines import lines_of
 from opslake.streaming.job import StreamJob
 
 _VERSION = ["size_bytes", "last_modified"]
 
 
-class FolderWatcher:
-    """Copies each file of ``watched`` to ``destination`` whenever its size or time has changed.
+class FolderPoller:
+    """Hands each file of ``watched`` to ``take`` whenever its size or time has changed.
 
-    ``log`` gets a row per change, with its ``poll_no``, ``change_type`` (added or modified) and the
-    length and MD5 of the copy. A poll takes the ``max_files`` oldest changes, or all with None.
-    Files are streamed, so they may have any size. A job ``then``, if given, gets each poll's copies
-    as uploads to ``bucket``.
+    A poll takes the ``max_files`` oldest changes, or all with None. One listing plans as many polls
+    as it calls for, and the folder is listed again only when those are done. A file that could not
+    be taken is in the next plan again, behind all that were not tried yet.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        watched: str,
-        max_files: int | None = 10,
-        then: StreamJob | None = None,
-        bucket: str = "uploads",
-    ):
+    def __init__(self, spark: SparkSession, folder: str, watched: str, max_files: int | None):
         self.spark = spark
         self.folder = folder
         self.watched = watched
         self.max_files = max_files
-        self.then = then
-        self.bucket = bucket
-        self.destination = f"{folder}/files"
-        self.log = Table(spark, f"{folder}/log")
-        self._taken = UpsertTable(spark, f"{folder}/taken", ["object_key"])
+        self._plan = Table(spark, f"{folder}/plan")
+        latest = {"taken": F.max, "failed_in": F.max}
+        self._taken = TotalsTable(spark, f"{folder}/taken", ["object_key"], latest)
+
+    def take(self, changes: DataFrame, batch: str) -> DataFrame:
+        """Do one poll's work, such that doing it twice is harmless; return the changes taken."""
+        raise NotImplementedError
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Poll once every ``interval``, until the query is stopped."""
@@ -64,41 +61,88 @@ class FolderWatcher:
         )
 
     def catch_up(self) -> Self:
-        """Poll until no change is left waiting; for use by a scheduler."""
-        while self.poll():
-            pass
+        """Finish what a stopped run left, then take all present changes; for use by a scheduler."""
+        self._run(self._planned())
+        self._run(self._make_plan())
         return self
 
-    def poll(self) -> int:
-        """Take one share of the changes, and return how many files that was.
-
-        Marking them as taken comes last, so a poll that was stopped is done again under its number.
-        """
-        changes, figures = checkpoint_with(self._changes(), files=F.count("*"))
-        number = self._taken.version() + 1
-        if figures["files"] or number == 1:
-            batch, copies = f"poll-{number}", self._copied(changes)
-            logged = self.log.append(copies.withColumn("poll_no", F.lit(number)), batch)
-            if self.then:
-                uploads = fetch_uploads(logged, self.destination)
-                self.then.process(
-                    self.then.prepare(uploads.withColumn("bucket", F.lit(self.bucket))), batch
-                )
-            self._taken.merge(logged.select("object_key", *_VERSION), batch)
-        return figures["files"]
-
-    def _changes(self) -> DataFrame:
-        listing = scan_folder(self.spark, self.watched)
-        taken = self._taken.read() if self._taken.exists() else listing.limit(0)
-        taken = taken.select("object_key", F.struct(*_VERSION).alias("taken"))
-        change_type = F.when(F.isnull("taken"), "added").otherwise("modified").alias("change_type")
-        changes = (
-            listing.join(taken, "object_key", "left")
-            .where(~F.struct(*_VERSION).eqNullSafe(F.col("taken")))
-            .select(*listing.columns, change_type)
-        )
-        oldest_first = changes.orderBy("last_modified", "object_key")
-        return changes if self.max_files is None else oldest_first.limit(self.max_files)
+    def poll(self) -> None:
+        """Take one share of the changes, if there are any."""
+        self._run((self._planned() or self._make_plan())[:1])
+
+    def _run(self, polls: range) -> None:
+        """Marking the files comes last, so a poll that was stopped is done again as it was."""
+        for number in polls:
+            batch, changes = f"poll-{number}", self._plan.read().where(F.col("poll_no") == number)
+            taken = F.struct("poll_no", F.struct(*_VERSION).alias("version")).alias("taken")
+            marks = self.take(changes, batch).select("object_key", taken)
+            failed_in = F.when(F.isnull("taken"), number).alias("failed_in")
+            tried = changes.join(marks, "object_key", "left").select(*marks.columns, failed_in)
+            self._taken.merge(tried, batch, one_per_key=True)
+
+    def _planned(self) -> range:
+        """The numbers of the polls still to do. A plan is named after its last one."""
+        last = max(map(int, self._plan.batches()), default=0)
+        return range(self._taken.version() + 1, last + 1)
+
+    def _make_plan(self) -> range:
+        listing, first = scan_folder(self.spark, self.watched), self._taken.version() + 1
+        changes = listing.withColumns({"change_type": F.lit("added"), "failed_in": F.lit(0)})
+        if self._taken.exists():
+            still_fails = F.col("failed_in") > F.coalesce("taken.poll_no", F.lit(0))
+            changes = (
+                listing.join(self._taken.read(), "object_key", "left")
+                .where(~F.struct(*_VERSION).eqNullSafe(F.col("taken.version")))
+                .withColumn("change_type", F.when(F.isnull("taken"), "added").otherwise("modified"))
+                .withColumn("failed_in", F.when(still_fails, F.col("failed_in")))
+            )
+        later = F.lit(0)
+        if self.max_files is not None:
+            order = ["failed_in", "last_modified", "object_key"]
+            changes = scan_in_order(checkpoint(changes), [], order, {"place": row_number()})
+            later = F.expr(f"int((place - 1) div {self.max_files:d})")
+        plan = changes.select(*listing.columns, "change_type", (first + later).alias("poll_no"))
+        plan, figures = checkpoint_with(plan, last=F.max("poll_no"))
+        # The very first poll is made even without files, so that all tables exist.
+        if figures["last"] or first == 1:
+            self._plan.replace(plan.sortWithinPartitions("poll_no"), str(figures["last"] or first))
+        return self._planned()
+
+
+class FolderWatcher(FolderPoller):
+    """Copies each added or modified file to ``destination``. Files are streamed, at any size.
+
+    ``log`` gets a row per change, with its ``poll_no``, ``change_type`` (added or modified) and the
+    length and MD5 of the copy, and ``failures`` one per attempt in vain. A job ``then``, if given,
+    gets each poll's copies as uploads to ``bucket``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        watched: str,
+        max_files: int | None = 10,
+        then: StreamJob | None = None,
+        bucket: str = "uploads",
+    ):
+        super().__init__(spark, folder, watched, max_files)
+        self.then = then
+        self.bucket = bucket
+        self.destination = f"{folder}/files"
+        self.log = Table(spark, f"{folder}/log")
+        self.failures = Table(spark, f"{folder}/failures")
+
+    def take(self, changes: DataFrame, batch: str) -> DataFrame:
+        copies, failures = route(checkpoint(self._copied(changes)), F.isnull("error"))
+        self.failures.append(failures, batch)
+        logged = self.log.append(copies.drop("error"), batch)
+        if self.then:
+            uploads = fetch_uploads(logged, self.destination)
+            self.then.process(
+                self.then.prepare(uploads.withColumn("bucket", F.lit(self.bucket))), batch
+            )
+        return logged
 
     def _copied(self, changes: DataFrame) -> DataFrame:
         source, target = (
@@ -106,11 +150,8 @@ class FolderWatcher:
         )
 
         def copy(key: str) -> Iterator[tuple]:
-            try:
-                error = target.put(key, source.open(key))
-            except (FileNotFoundError, PermissionError):
-                error = "unreadable"
-            if error:
+            content = source.try_open(key)
+            if error := "unreadable" if content is None else target.put(key, content):
                 yield key, None, None, error
                 return
             with io.BufferedReader(target.open(key)) as stored:
@@ -119,3 +160,23 @@ class FolderWatcher:
 
         outputs = "object_key string, content_bytes bigint, content_md5 string, error string"
         return expand_rows(share_out(changes), ["object_key"], copy, outputs)
+
+
+class FolderFeed(FolderPoller):
+    """Gives a ``job`` the lines of each added or modified file, as ``text_lines`` would."""
+
+    def __init__(self, job: StreamJob, watched: str, max_files: int | None = None):
+        super().__init__(job.spark, f"{job.folder}/feed", watched, max_files)
+        self.job = job
+
+    def take(self, changes: DataFrame, batch: str) -> DataFrame:
+        source = ObjectFolder(self.spark, self.watched)
+
+        def if_readable(key: str) -> Iterator[tuple]:
+            if (content := source.try_open(key)) is not None:
+                content.close()
+                yield (key,)
+
+        files = checkpoint(expand_rows(changes, ["object_key"], if_readable, "object_key string"))
+        self.job.process(self.job.prepare(messages(lines_of(files, self.watched))), batch)
+        return files

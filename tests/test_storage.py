@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from opslake import storage
 from opslake.objects import ObjectFolder
 from opslake.sinks.catalog import Database, row_counts
-from opslake.sinks.commits import Commits, Part
 from opslake.sinks.files import write_delimited, write_files
 from opslake.sinks.keyed import LatestTable, TotalsTable
 from opslake.sinks.operation_log import OperationLog
 from opslake.sinks.tables import Ledger, Table, TableNotFound
 from opslake.sources.delimited import read_records
+from opslake.sources.feeds import text_lines
 from opslake.sources.folders import read_uploads, scan_folder
-from tests.support import assert_same_rows, files_under, tuples
+from tests.support import assert_same_rows, files_read, files_under, plan_of, settings, tuples
 
 
 def ids(rows):
@@ -53,29 +53,43 @@ def test_replacing_a_table_leaves_earlier_readers_their_version(spark, tmp_path)
     before = table.append(spark.range(4).withColumn("odd", F.col("id") % 2))
     table.replace(table.read().where("odd = 1"))
     assert (ids(before), ids(table.read())) == ([0, 1, 2, 3], [1, 3])
-    assert [Path(path).is_dir() for path in table.obsolete_paths()] == [False, True]
+    assert [Path(path).is_dir() for path in table.obsolete_paths()] == [True]
     table.replace(table.read().where("false"))
     assert Table(spark, str(tmp_path)).read().columns == ["id", "odd"]
 
 
-def test_parts_are_folded_as_they_pile_up(spark, tmp_path):
+def test_compacting_leaves_one_batch_and_forgets_none(spark, tmp_path):
     totals = TotalsTable(spark, str(tmp_path), ["id"], {"n": F.sum})
-    for batch in [*range(9), 3, 8]:
-        totals.merge(spark.range(2, numPartitions=1).withColumn("n", F.lit(batch)), f"b{batch}")
-    assert_same_rows(totals.read(), [(0, 36), (1, 36)])
+
+    def merge(*batches):
+        for batch in batches:
+            totals.merge(spark.range(2, numPartitions=1).withColumn("n", F.lit(batch)), f"b{batch}")
+
+    merge(1, 2, 3, 2)
+    totals.compact()
+    merge(1, 4)
+    assert_same_rows(totals.read(), [(0, 10), (1, 10)])
     assert len({Path(file).parent for file in totals.read().inputFiles()}) == 2
+    assert len(totals.obsolete_paths()) == 3
 
 
-def test_reading_a_span_of_time_lists_only_the_parts_that_overlap_it(spark, tmp_path):
-    table = Table(spark, str(tmp_path), time="at")
-    for start in (0, 10, 20):
-        table.append(
-            spark.range(start, start + 10, 1, 1).withColumn("at", F.timestamp_micros("id"))
-        )
+def test_reading_a_span_of_time_opens_only_the_weeks_that_overlap_it(spark, tmp_path):
+    table, day = Table(spark, str(tmp_path), time="at"), 86_400_000_000
+    for start in (0, 7, 14):
+        days = spark.range(start, start + 7, 1, 1)
+        table.append(days.withColumn("at", F.timestamp_micros(F.col("id") * day)))
     table.append(table.read().where("false"))
-    middle = table.read(since=18, until=19)
-    assert (ids(middle), len(middle.inputFiles())) == ([18, 19], 1)
-    assert ids(table.read(since=29)) == [29] and ids(table.read(since=30)) == []
+    middle = table.read(since=12 * day, until=13 * day)
+    assert (ids(middle), files_read(middle)) == ([12, 13], 1)
+    assert ids(table.read(since=20 * day)) == [20] and ids(table.read(since=20 * day + 1)) == []
+
+
+def test_reading_some_keys_opens_only_their_shards(spark, tmp_path):
+    table = LatestTable(spark, str(tmp_path), ["id"], ["version"], shards=8)
+    for version in (1, 2):
+        table.merge(spark.range(200).withColumn("version", F.lit(version)))
+    one = table.read_matching(spark.range(7, 8))
+    assert (tuples(one), files_read(one), files_read(table.read())) == ([(7, 2)], 2, 16)
 
 
 def test_the_latest_row_wins_whenever_it_arrives(spark, tmp_path):
@@ -154,46 +168,58 @@ def test_records_are_found_across_the_splits_of_a_file(spark, tmp_path, at_any_s
     texts = ["a;b", *(shapes[n % 5].format(n) for n in range(200)), "", "z;"]
     (tmp_path / "_sub dir").mkdir()
     (tmp_path / "_sub dir/.100%+.csv").write_bytes("\r\n".join(texts).encode())
+    (tmp_path / "a {b}+%20.csv").write_bytes("\r\n".join(texts).encode())
     # Made up for the test: the second record is not UTF-8, and the third never ends.
     (tmp_path / "bad.csv").write_bytes(b'a\n\xff\n"open\nrest\n')
-    found = read_records(spark, str(tmp_path), ";", "in/", split_bytes=97)
-    expected = [("in/_sub dir/.100%+.csv", n, text, None) for n, text in enumerate(texts, 1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "401"}):
+        found = read_records(spark, str(tmp_path), ";", "in/", split_bytes=97)
+    keys = "in/_sub dir/.100%+.csv", "in/a {b}+%20.csv"
+    expected = [(key, n, text, None) for key in keys for n, text in enumerate(texts, 1)]
     bad = [(1, "a", None), (2, None, "bad_encoding"), (3, None, "unclosed_quote")]
     assert_same_rows(found, [*expected, *(("in/bad.csv", *record) for record in bad)])
 
 
-def test_markers_listed_stay_few_as_history_grows(spark, tmp_path, monkeypatch):
-    def commit(last, first):
-        marker = tmp_path / Part(last, first, "", "attempt").marker
-        marker.parent.mkdir(parents=True, exist_ok=True)
-        marker.touch()
+def test_every_file_gives_its_lines_and_ordinary_ones_need_no_python(spark, tmp_path):
+    folder = tmp_path / "in [1]"
+    ordinary = ["a.log", "d=1/%%!b.txt", "%%c.txt"]
+    others = ["_b.log", ".d/e", "f:g", "h.gz", "i._COPYING_", "a.log/j", "../k", "雲", "\ufeff"]
+
+    def lines_of(keys):
+        for key in keys:
+            ObjectFolder(spark, str(folder)).put(key, io.BytesIO(f"{key}\r\n\nend".encode()))
+        found = text_lines(spark, str(folder)).select("message")
+        assert_same_rows(found, [(line,) for key in keys for line in (key, "", "end")])
+        return found
 
-    for last in range(1, 5000):
-        commit(last, {3000: 1, 4990: 3001}.get(last, last))
-    listed, names_in = [], storage.names_in
+    lines_of([])
+    assert "Arrow" not in plan_of(lines_of(ordinary))
+    lines_of(ordinary + others)
 
-    def recording(session, folder):
-        listed.append(Path(folder).name)
-        return names_in(session, folder)
 
-    monkeypatch.setattr(storage, "names_in", recording)
-    commits = Commits(spark, str(tmp_path))
-    assert [part.last for part in commits.live()] == [3000, *range(4990, 5000)]
-    assert commits.recent()[-1].last == 4999
-    assert set(listed) == {"46", "77", "78"}
+def test_a_batch_is_known_after_any_number_of_writes(spark, tmp_path):
+    Table(spark, str(tmp_path)).append(spark.range(1), "early")
+    marker = json.loads((tmp_path / "_batches/early.json").read_text())
+    for number in range(2, 300):
+        folder = f"table-batch={number}"
+        later = marker | {"number": number, "batch": f"b{number}", "folder": folder}
+        (tmp_path / folder).mkdir()
+        (tmp_path / f"_batches/b{number}.json").write_text(json.dumps(later))
+    table = Table(spark, str(tmp_path))
+    assert ids(table.append(spark.range(5), "early")) == [0]
+    assert table.version() == 299 and ids(table.read()) == [0]
 
 
-def test_one_old_repeat_does_not_make_a_ledger_read_the_days_since(spark, tmp_path):
-    def delivery(*days):
-        rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("id"))
-        return rows.withColumn("received_at", F.timestamp_seconds(F.col("id") * 86_400))
+def test_one_old_repeat_does_not_make_a_ledger_read_the_weeks_since(spark, tmp_path):
+    def delivery(*weeks):
+        rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(weeks))).alias("id"))
+        return rows.withColumn("received_at", F.timestamp_seconds(F.col("id") * 7 * 86_400))
 
     ledger = Ledger(spark, str(tmp_path), "id")
-    for day in range(21):
-        ledger.append(delivery(day))
+    for week in range(0, 21, 3):
+        ledger.append(delivery(week, week + 1, week + 2))
     unseen = ledger.unseen(delivery(1, 21))
-    assert ids(unseen) == [21] and len(unseen.inputFiles()) == 1
-    assert ids(ledger.read()) == list(range(21)) and len(ledger.read().inputFiles()) == 7
+    assert ids(unseen) == [21] and files_read(unseen) == 1
+    assert ids(ledger.read()) == list(range(21))
 
 
 def test_a_column_may_have_any_name(spark, tmp_path):

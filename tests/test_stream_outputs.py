@@ -15,6 +15,7 @@ from opslake.operators.events import blob_log_records, workflow_starts
 from opslake.operators.steps import for_each_row, run_step, validate_text
 from opslake.sinks.tables import Table
 from opslake.sources.tables import stream_table
+from opslake.streaming import folders
 from opslake.streaming.alarms import AlarmWatcher
 from opslake.streaming.events import (
     ArchiveExtractor,
@@ -337,6 +338,33 @@ def test_a_stopped_poll_neither_loses_nor_repeats_a_file(
     ) == [("a", 1), ("b", 1), ("c", 2)]
 
 
+def test_a_catch_up_lists_once_and_a_failed_copy_is_retried_after_the_others(
+    spark, tmp_path, folder, monkeypatch
+):
+    names, listings, scan = ["%%!b.txt", "%%c.txt", "_d.log"], [], folders.scan_folder
+    (tmp_path / "in").mkdir()
+    for name in names:
+        (tmp_path / "in" / name).write_text(name)
+
+    def scan_and_lose_a_file(*arguments):
+        listings.append(scan(*arguments))
+        (tmp_path / "in" / names[0]).rename(tmp_path / "away")
+        return listings[-1]
+
+    watcher = FolderWatcher(spark, folder, f"{tmp_path}/in", max_files=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "scan_folder", scan_and_lose_a_file)
+        watcher.catch_up()
+    assert len(listings) == 1 and sorted(files_under(watcher.destination)) == names[1:]
+    assert tuples(watcher.failures.read(), "object_key", "error") == [(names[0], "unreadable")]
+
+    (tmp_path / "away").rename(tmp_path / "in" / names[0])
+    (tmp_path / "in/new").write_text("new")
+    log = tuples(watcher.catch_up().log.read().orderBy("poll_no"), "object_key", "change_type")
+    assert log == [(name, "added") for name in [*names[1:], "new", names[0]]]
+    assert files_under(watcher.destination) == files_under(tmp_path / "in")
+
+
 def test_json_notifications_of_all_three_shapes_become_events(spark, tmp_path, folder):
     common = {"source": "aws.s3", "time": "2025-03-09T05:00:00Z"}
     notifications = [
@@ -354,7 +382,7 @@ def test_json_notifications_of_all_three_shapes_become_events(spark, tmp_path, f
         },
     ]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/events.json").write_text(
+    (tmp_path / "in/_events.json").write_text(
         "\n".join([*map(json.dumps, notifications), '{"id": "cut'])
     )
     main(["notifications", str(tmp_path / "in"), folder])
