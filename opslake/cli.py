@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opslake.jobs import archives, people
 from opslake.jobs.inventory import Inventory
 from opslake.jobs.loading import TableLoader
 from opslake.jobs.pages import PageRequest, read_page
+from opslake.jobs.search_index import SearchIndex
+from opslake.jobs.statements import Statement, bind
 from opslake.plans import all_queries
 from opslake.session import build_session
+from opslake.sinks.hashed import HashedTable
 from opslake.sinks.operation_log import OperationLog
-from opslake.sources.feeds import text_lines
+from opslake.sources.archive_table import ArchiveTable
+from opslake.sources.folders import scan_folder
 from opslake.sources.tables import read_table
 from opslake.streaming.alarms import AlarmWatcher
 from opslake.streaming.events import NotificationIntake
-from opslake.streaming.folders import FolderWatcher
+from opslake.streaming.folders import FolderFeed, FolderPoller, FolderWatcher
 from opslake.streaming.standard import STREAM_JOBS, start_job
 
 
@@ -61,17 +68,47 @@ def _watch(
     spark: SparkSession, watched: str, folder: str, interval: str | None = None, max_files: int = 10
 ) -> None:
     """Copy the added and modified files of a folder, until it has caught up or at an interval."""
-    watcher = FolderWatcher(spark, folder, watched, max_files)
-    if interval:
-        watcher.start(interval).awaitTermination()
-    else:
-        watcher.catch_up()
+    _follow(FolderWatcher(spark, folder, watched, max_files), interval)
 
 
 def _intake(spark: SparkSession, source: str, folder: str, interval: str | None = None) -> None:
     """Turn a folder of JSON notifications into a table of events and a quarantine."""
-    lines = text_lines(spark, source, follow=True)
-    NotificationIntake(spark, folder).start(lines, interval).awaitTermination()
+    _follow(FolderFeed(NotificationIntake(spark, folder), source), interval)
+
+
+def _follow(poller: FolderPoller, interval: str | None) -> None:
+    if interval:
+        poller.start(interval).awaitTermination()
+    else:
+        poller.catch_up()
+
+
+def _members(spark: SparkSession, source: str, unpack: str = "false") -> DataFrame:
+    """List the members of a folder's archives, and verify those that an SQL condition picks."""
+    return ArchiveTable.of_folder(spark, source).members(F.expr(unpack))
+
+
+def _index(spark: SparkSession, folder: str, index: str, bucket: str = "files") -> None:
+    """List a folder tree and add its new keys to a search index."""
+    SearchIndex(spark, index).add(scan_folder(spark, folder).withColumn("bucket", F.lit(bucket)))
+
+
+def _search(spark: SparkSession, index: str, term: str) -> DataFrame:
+    """Find the indexed keys that contain a term, ignoring case."""
+    return SearchIndex(spark, index).search(term)
+
+
+def _hash(
+    spark: SparkSession, source: str, table: str, key: str, buckets: int | None = None
+) -> None:
+    """Store a Parquet table by the hash of its key, for lookups."""
+    HashedTable.create(spark.read.parquet(source), table, key, buckets)
+
+
+def _select(spark: SparkSession, table: str, statement: str, values: str = "[]") -> DataFrame:
+    """Run a SELECT on a table stored by hash, which it calls items, with values given as JSON."""
+    bound = Statement(statement, json.loads(values, parse_float=Decimal))
+    return bind(spark, HashedTable(spark, table).name, bound)
 
 
 def _load(spark: SparkSession, source: str, database: str) -> DataFrame:
@@ -135,8 +172,13 @@ def _parser() -> argparse.ArgumentParser:
     add("people-lists", people.filter_list_folder, "source", "destination")
     add("people-workbooks", people.filter_workbook_folder, "source", "destination", pattern=str)
     add("extract", archives.extract_folder, "source", "destination")
+    add("members", _members, "source", unpack=str)
     add("load", _load, "source", "database")
     add("page", _page, "database", "table_name", order_by=str, order_dir=str, limit=int, offset=int)
     add("scan", _scan, "folder", "inventory", "scan_date", bucket=str)
     add("apply-scan", _apply_scan, "data_dir", "inventory", "scan_date")
+    add("index", _index, "folder", "index", bucket=str)
+    add("search", _search, "index", "term")
+    add("hash", _hash, "source", "table", "key", buckets=int)
+    add("select", _select, "table", "statement", values=str)
     return parser

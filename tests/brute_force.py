@@ -11,6 +11,7 @@ import json
 import posixpath
 import re
 import zipfile
+import zlib
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from xml.dom import minidom
@@ -27,6 +28,26 @@ def people_workbook_etl(read):
                 yield file["file_id"], row_no, output_key, *person
 
 
+def archive_directory_scan(read):
+    for file in read("stored_files"):
+        is_archive = file["object_key"].lower().endswith((".zip", ".xlsx"))
+        if not is_archive or file["size_bytes"] > SIZE_LIMIT:
+            continue
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(file["content"] or b""))
+        except zipfile.BadZipFile:
+            continue
+        for number, entry in enumerate(archive.infolist(), 1):
+            name, outcome = entry.orig_filename, ("listed", None)
+            if name.endswith(".txt") or name.startswith("xl/worksheets/"):
+                try:
+                    outcome = "read", hashlib.md5(archive.read(entry)).hexdigest()
+                except (zipfile.BadZipFile, zlib.error):
+                    outcome = "damaged", None
+            stated = entry.compress_type, entry.compress_size, entry.file_size, entry.CRC
+            yield file["file_id"], number, name, *stated, *outcome
+
+
 def people_workbook_arrival_stream(read):
     for file in read("stored_files"):
         key = file["object_key"]
