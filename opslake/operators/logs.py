@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -157,3 +158,16 @@ def latest_operations(entries: DataFrame, limit: int = 10) -> DataFrame:
     return top_by_key(entries, ["operation"], newest_first, limit).select(
         "operation", "position", "entry_id", epoch_text, "outcome", "details"
     )
+
+
+def stream_totals(entries: DataFrame, operations: Sequence[str]) -> DataFrame:
+    """For each of ``operations``, the summed row counts that streams logged, and its entries."""
+    counts = ["rows_read", "rows_written", "rows_skipped"]
+    details = F.from_json("details", ", ".join(f"{name} bigint" for name in counts))
+    logged = entries.where(F.col("operation").isin(list(operations)))
+    logged = logged.select("operation", "entry_id", details.alias("counts"))
+    each = F.explode(F.lit(list(operations))).alias("operation")
+    named = entries.sparkSession.range(1).select(each)
+    sums = (F.coalesce(F.sum(f"counts.{name}"), F.lit(0)).alias(name) for name in counts)
+    both = logged.unionByName(named, allowMissingColumns=True)
+    return both.groupBy("operation").agg(*sums, F.count("entry_id").alias("log_entries"))
