@@ -1,32 +1,35 @@
-"""Windows of metrics that become final once a watermark has passed them.
-
-Spark's own watermark drops late rows without a trace and hides the windows still open. Here every
-sample ends up in a closed window, in an open one, or among the late samples.
-"""
+"""Windows of metrics that become final once Spark's watermark has passed them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.execution import together
-from opslake.functions.times import instant, period_start, plus_seconds
+from opslake.execution import checkpoint, together
+from opslake.functions.times import period_start, plus_seconds
+from opslake.operators.joins import join_lookup
 from opslake.operators.metrics import SERIES, valued
 from opslake.operators.shaping import route
-from opslake.sinks.keyed import TotalsTable
+from opslake.sinks.keyed import UpsertTable
 from opslake.sinks.tables import Table
+from opslake.streaming import state
 from opslake.streaming.job import StreamJob
 
-_WINDOW = [*SERIES, "window_start", "window_end"]
+_WINDOW = [*SERIES, "window_start"]
+_TOTALS = {"samples": F.count, "value_sum": F.sum, "value_avg": F.avg, "value_max": F.max}
 
 
 class MetricWindows(StreamJob):
     """Statistics of each series per window of ``period_seconds``.
 
     A window closes when a sample ``max_lateness_seconds`` beyond its end has been seen, and never
-    changes again. Samples that come for it afterwards go to ``late_samples``.
+    changes again. Spark drops the samples that come for it afterwards. They are recognised by their
+    window not being updated, and go to ``late_samples``.
     """
 
+    output_mode = "update"
+    settings = state.ON_DISK
+
     def __init__(
         self,
         spark: SparkSession,
@@ -38,38 +41,38 @@ class MetricWindows(StreamJob):
         self.period_seconds = period_seconds
         self.max_lateness_seconds = max_lateness_seconds
         self.late_samples = Table(spark, f"{folder}/late_samples")
-        totals = {"samples": F.sum, "value_sum": F.sum, "value_max": F.max}
-        self._totals = TotalsTable(spark, f"{folder}/totals", _WINDOW, totals)
-        self._watermark = TotalsTable(spark, f"{folder}/watermark", [], {"micros": F.max})
+        self._totals = UpsertTable(spark, f"{folder}/totals", _WINDOW)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        samples = valued(stream)
+        updates = (
+            samples.withWatermark("measured_at", f"{self.max_lateness_seconds} seconds")
+            .groupBy(*SERIES, F.window("measured_at", f"{self.period_seconds} seconds"))
+            .agg(*_totals())
+            .select(*SERIES, F.col("window.start").alias("window_start"), *_TOTALS)
+        )
         start = period_start("measured_at", self.period_seconds)
-        bounds = {"window_start": start, "window_end": plus_seconds(start, self.period_seconds)}
-        return valued(stream).withColumns(bounds)
+        placed = samples.withColumn("window_start", start)
+        return updates.unionByName(placed, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        late, timely = route(rows, self._is_closed())
+        updates, samples = route(checkpoint(rows), F.isnotnull("samples"))
+        late = join_lookup(samples.drop(*_TOTALS), updates.select(*_WINDOW), _WINDOW, "left_anti")
         together(
             self.spark,
-            lambda: self._totals.merge(_contributions(timely), batch),
+            lambda: self._totals.merge(updates.select(*_WINDOW, *_TOTALS), batch),
             lambda: self.late_samples.append(late, batch),
         )
-        reached = F.unix_micros(plus_seconds("measured_at", -self.max_lateness_seconds))
-        self._watermark.merge(rows.select(reached.alias("micros")), batch)
 
     def windows(self) -> DataFrame:
         """Every window with its ``state``, closed or open; its ``late`` samples get a row apart."""
-        state = F.when(self._is_closed(), "closed").otherwise("open")
-        late = self._totals.fold(_contributions(self.late_samples.read()))
-        both = self._totals.read().withColumn("state", state).union(late.select("*", F.lit("late")))
-        mean = (F.col("value_sum") / F.col("samples")).alias("value_avg")
-        return both.select(*_WINDOW, "state", "samples", "value_sum", mean, "value_max")
-
-    def _is_closed(self) -> Column:
-        watermark = self._watermark.read().first().micros if self._watermark.exists() else None
-        return F.col("window_end") <= instant(watermark)
+        kept = state.read_state(self.spark, self.folder).select("key.*")
+        still_open = kept.select(*SERIES, "window.start", F.lit("open")).toDF(*_WINDOW, "state")
+        counted = self._totals.read().join(still_open, _WINDOW, "left").fillna({"state": "closed"})
+        late = self.late_samples.read().groupBy(*_WINDOW).agg(*_totals(), F.lit("late"))
+        window_end = plus_seconds("window_start", self.period_seconds).alias("window_end")
+        return counted.union(late).select(*_WINDOW, window_end, "state", *_TOTALS)
 
 
-def _contributions(samples: DataFrame) -> DataFrame:
-    value = F.col("metric_value")
-    return samples.withColumns({"samples": F.lit(1), "value_sum": value, "value_max": value})
+def _totals() -> list[Column]:
+    return [total("metric_value").alias(name) for name, total in _TOTALS.items()]
