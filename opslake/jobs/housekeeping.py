@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake import storage
 from opslake.execution import checkpoint, together
-from opslake.functions.times import instant, utc_date
+from opslake.functions.times import utc_date
 from opslake.operators.logs import ACCESS_LOG_FIELDS, API_GROUPS, in_groups, parse_access_log
 from opslake.operators.policies import LogRetention, is_retained, purge_report, retention_by_day
 from opslake.operators.shaping import route
-from opslake.sinks.keyed import TotalsTable
 from opslake.sinks.tables import Ledger, Table
 
+_PURGE_BATCH = "purge-%Y%m%dT%H%M%S-%f"
+
 
 class AccessLog:
     """The typed ``requests`` of the APIs, partitioned by day, and a ``quarantine`` of bad lines."""
@@ -48,43 +50,68 @@ class AccessLog:
 class RetainedLog:
     """Log lines, partitioned by the day on which their retention ends.
 
-    A purge only records its time, and rewrites no line. Readers skip the days before it and filter
-    that one day, so the owner can clear away whole folders.
+    A purge writes the lines of its own day that it keeps as a new batch. That day's earlier
+    partitions and those of all days before are then no part of the table, whose files so hold only
+    kept lines. ``removable_paths`` lists them for their owner to clear away.
     """
 
     def __init__(self, spark: SparkSession, folder: str, retention: LogRetention = LogRetention()):
         self.spark = spark
         self.retention = retention
         self._lines = Ledger(spark, f"{folder}/lines", "line_id", partition_by=["expires_on"])
-        self._purged = TotalsTable(spark, f"{folder}/purged", [], {"micros": F.max})
 
     def append(self, lines: DataFrame) -> None:
         """Store the lines that are neither stored already nor due at the last purge."""
+        if purged_at := self._last_purge()[0]:
+            lines = lines.where(self.retention.expiry() >= F.lit(purged_at))
         dated = lines.withColumn("expires_on", utc_date(self.retention.expiry()))
-        fresh = self._lines.unseen(dated.where(self._outlives_purges()))
-        self._lines.append(fresh.hint("rebalance", "expires_on"))
+        self._lines.append(self._lines.unseen(dated).hint("rebalance", "expires_on"))
 
     def purge(self, now: datetime) -> None:
         """Take out the lines whose retention ended before ``now``."""
-        moment = F.unix_micros(F.lit(now)).alias("micros")
-        self._purged.merge(self.spark.range(1, numPartitions=1).select(moment), one_per_key=True)
+        now, purged_at = now.astimezone(UTC), self._last_purge()[0]
+        if self._lines.exists() and (not purged_at or purged_at < now):
+            is_kept = (F.col("expires_on") == now.date()) & (self.retention.expiry() >= F.lit(now))
+            self._lines.append(self._stored().where(is_kept), now.strftime(_PURGE_BATCH))
 
     def read(self) -> DataFrame:
         """The lines that no purge has taken out."""
-        return self._lines.read().where(self._outlives_purges()).drop("expires_on")
-
-    def _outlives_purges(self) -> Column:
-        if not self._purged.exists():
-            return F.lit(True)
-        purged = instant(self._purged.read().first().micros)
-        return (F.col("expires_on") >= utc_date(purged)) & (self.retention.expiry() >= purged)
+        return self._stored().drop("expires_on")
+
+    def removable_paths(self) -> list[str]:
+        """The partitions that purges have taken out of the table."""
+        purged_at, before, _since = self._last_purge()
+        return [
+            f"{folder}/{name}"
+            for folder in map(self._lines.folder_of, before)
+            for name in sorted(storage.names_in(self.spark, folder))
+            if "expires_on=" < name <= f"expires_on={purged_at.date()}"
+        ]
+
+    def _stored(self) -> DataFrame:
+        purged_at, before, since = self._last_purge()
+        lines = self._lines.read_batches(since)
+        if not purged_at:
+            return lines
+        later_days = self._lines.read_batches(before).where(F.col("expires_on") > purged_at.date())
+        return lines.union(later_days)
+
+    def _last_purge(self) -> tuple[datetime | None, list[str], list[str]]:
+        """Its time, the batches before it, and those from it on."""
+        batches = self._lines.batches()
+        purges = [place for place, batch in enumerate(batches) if batch.startswith("purge-")]
+        if not purges:
+            return None, [], batches
+        purged_at = datetime.strptime(batches[purges[-1]], _PURGE_BATCH).replace(tzinfo=UTC)
+        return purged_at, batches[: purges[-1]], batches[purges[-1] :]
 
 
 def purge_log(lines: DataFrame, log: RetainedLog, now: datetime) -> DataFrame:
-    """Purge ``log``, add the distinct ``lines`` within retention, and report on them per group."""
-    log.purge(now)
+    """Add the distinct ``lines`` to ``log``, purge it, and report per group on what it held."""
     log.append(lines)
-    return purge_report(lines, log.retention, now)
+    before = log.read()
+    log.purge(now)
+    return purge_report(before, log.retention, now)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,8 @@ from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from opslake.operators.lineage import descendants
 from opslake.operators.logs import newest_matches, requests_where
 from opslake.operators.templates import count_templates
 from opslake.plans.calls import operation_log_append
+from opslake.plans.common import NOW
 from opslake.plans.logs import error_message_templates
 from opslake.plans.tables import document_collection_insert
 from opslake.sinks.tables import Table
+from opslake.sources.tables import read_table
 from tests.support import assert_same_rows, at, files_under, frame, tuples
 
 
@@ -88,7 +92,23 @@ def test_purging_again_removes_nothing(spark, tmp_path):
     stored = files_under(tmp_path / "lines")
     table.purge(at(2, days=7))
     assert tuples(table.read(), "log_group") == [("/traces/t",)]
-    assert files_under(tmp_path / "lines") == stored
+    assert files_under(tmp_path / "lines").items() >= stored.items()
+
+
+def test_after_a_purge_only_removable_partitions_hold_purged_lines(spark, data_root, tmp_path):
+    log = RetainedLog(spark, str(tmp_path))
+    log.append(read_table(spark, str(data_root / "sf0.001"), "log_lines"))
+    everything = log.read()
+    for now in (NOW - timedelta(hours=15), NOW - timedelta(hours=9), NOW - timedelta(days=9)):
+        log.purge(now)
+    kept = everything.where(log.retention.expiry() >= F.lit(NOW - timedelta(hours=9)))
+    assert 0 < kept.count() < everything.count()
+
+    removable = tuple(log.removable_paths())
+    live = [file for file in tmp_path.rglob("*.parquet") if not str(file).startswith(removable)]
+    in_files = [row for file in live for row in tuples(pq.ParquetFile(file).read(), "line_id")]
+    assert_same_rows(in_files, kept.select("line_id"))
+    assert_same_rows(log.read(), kept)
 
 
 def test_a_queue_is_written_without_expired_and_future_entries(spark, tmp_path):
