@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.execution import checkpoint_with
 from opslake.functions.conditions import holds
 from opslake.operators.joins import join_lookup, matching
-from opslake.operators.paging import MAX_PAGE_ROWS, page_after, pages_after
+from opslake.operators.paging import page_after, pages_after
 from opslake.operators.statements import select_where
 from opslake.sinks.tables import Table
 
@@ -39,11 +40,14 @@ class SortedTable:
         answers = join_lookup(requests, wanted, self.keys, "left")
         return answers.withColumn("found", holds(F.col("found")))
 
-    def scan(self, limit: int, cursor: object = None) -> tuple[list[Row], object]:
+    def scan(self, limit: int, cursor: object = None) -> tuple[DataFrame, object]:
         """A page of a table with one key column, and the next cursor, which is None at the end."""
-        (key,), limit = self.keys, max(1, min(limit, MAX_PAGE_ROWS))
-        rows = page_after(self.table.read(), key, cursor, limit + 1).collect()
-        return rows[:limit], rows[limit - 1][key] if len(rows) > limit else None
+        if limit < 1:
+            raise ValueError(f"a scan returns at least one row, not {limit}")
+        (key,), rows = self.keys, self.table.read()
+        page, figures = checkpoint_with(page_after(rows, key, cursor, limit), last=F.max(key))
+        goes_on = not rows.where(F.col(key) > F.lit(figures["last"])).isEmpty()
+        return page.orderBy(key), figures["last"] if goes_on else None
 
     def scan_all(self, requests: DataFrame, limit: int) -> DataFrame:
         """``scan`` for every request's ``cursor`` at once, as ``pages_after`` returns it."""

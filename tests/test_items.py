@@ -145,7 +145,8 @@ def test_cursors_lead_through_a_stored_table_and_one_key_is_read_by_a_pushed_fil
     table.store(spark.range(20).selectExpr("string(id) AS name", "id"))
     first, cursor = table.scan(10)
     second, end = table.scan(10, cursor)
-    assert [row.name for row in first + second] == sorted(map(str, range(20))) and end is None
+    names = [name for page in (first, second) for (name,) in tuples(page, "name")]
+    assert names == sorted(map(str, range(20))) and end is None
     requests = spark.sql(
         f"VALUES (1, NULL), (2, '{cursor}'), (3, '85'), (4, '9') AS t(call, cursor)"
     )
@@ -154,6 +155,14 @@ def test_cursors_lead_through_a_stored_table_and_one_key_is_read_by_a_pushed_fil
     assert tuples(table.get("7")) == [("7", 7)] and "EqualTo(name,7)" in plan_of(table.get("7"))
 
 
+def test_a_scan_returns_as_many_items_as_its_limit(spark, tmp_path):
+    table = SortedTable(spark, str(tmp_path), ["id"])
+    table.store(spark.range(6000))
+    page, cursor = table.scan(5000)
+    assert (page.count(), cursor) == (5000, 4999)
+    assert table.scan(5000, cursor)[1] is None and tuples(table.scan(1, 6000)[0]) == []
+
+
 def test_only_late_keys_reach_far_back(spark):
     starts = spark.range(100).selectExpr("string(id) AS key", "if(id = 7, 5, 1000 + id) AS since")
     stored = starts.withColumn("at", F.explode(F.array(instant(5), F.timestamp_micros("since"))))
