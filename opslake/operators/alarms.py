@@ -26,23 +26,29 @@ def alarm_catalogue(rules: DataFrame) -> Lookup:
     return Lookup(rules.withColumnRenamed("resource_name", "only_resource"))
 
 
-def tally_periods(points: DataFrame, catalogue: Lookup) -> DataFrame:
-    """The ``TALLIES`` of every rule, resource and period that has a sample."""
+def ruled_samples(points: DataFrame, catalogue: Lookup) -> DataFrame:
+    """Each sample that has a value beside each rule on it, with that rule's ``period_start``."""
     only = F.col("only_resource")
-    samples = valued(points).drop("received_at")
-    ruled = catalogue.onto(samples, ["metric_namespace", "metric_name"])
-    start = period_start("measured_at", F.col("period_seconds")).alias("period_start")
-    return (
-        ruled.where(only.isNull() | (only == F.col("resource_name")))
-        .groupBy(*ALARM, start)
-        .agg(
-            F.count("*").alias("samples"),
-            F.sum("metric_value").alias("value_sum"),
-            F.max("metric_value").alias("value_max"),
-        )
+    ruled = catalogue.onto(valued(points), ["metric_namespace", "metric_name"])
+    return ruled.where(only.isNull() | (only == F.col("resource_name"))).withColumn(
+        "period_start", period_start("measured_at", F.col("period_seconds"))
+    )
+
+
+def tally(samples: DataFrame, *by: str) -> DataFrame:
+    """The ``TALLIES`` of ``ruled_samples`` per alarm, period and any further columns."""
+    return samples.groupBy(*ALARM, "period_start", *by).agg(
+        F.count("*").alias("samples"),
+        F.sum("metric_value").alias("value_sum"),
+        F.max("metric_value").alias("value_max"),
     )
 
 
+def tally_periods(points: DataFrame, catalogue: Lookup) -> DataFrame:
+    """The ``TALLIES`` of every rule, resource and period that has a sample."""
+    return tally(ruled_samples(points.drop("received_at"), catalogue))
+
+
 def evaluate_periods(tallies: DataFrame, catalogue: Lookup) -> DataFrame:
     """Add to each tallied period its ``statistic_value``, ``breaching`` and ``alarm_state``."""
     statistic, value, threshold = F.col("statistic"), F.col("statistic_value"), F.col("threshold")

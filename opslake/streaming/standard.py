@@ -14,15 +14,25 @@ from opslake.sources.tables import read_table, stream_table
 from opslake.streaming import (
     alarms,
     events,
+    expiry,
     grants,
     invocations,
     items,
     messages,
+    prompt_alarms,
+    retries,
     traffic,
     uploads,
     windows,
 )
 
+
+def as_recorded(event: dict, attempt_no: int) -> bool:
+    """A target for replaying past deliveries: it fails as often as the event says that it did."""
+    return attempt_no > event["failed_attempts"]
+
+
+replayed_retries = partial(retries.EventRetrier, target=as_recorded)
 request_alerts = partial(
     alarms.SlidingAlerts, namespace="document_store", metric="MongoRequestsCount", threshold=10_000
 )
@@ -40,16 +50,19 @@ STREAM_JOBS = {
     "text-validation": (text_validation, "storage_events", "stored_files"),
     "blob-events": (events.BlobEventLogger, "storage_events"),
     "dead-letters": (events.DeadLetterRouter, "storage_events"),
+    "retries": (replayed_retries, "storage_events"),
     "live-objects": (events.LiveObjects, "storage_events"),
     "upload-grants": (grants.GrantMatcher, "storage_events"),
     "messages": (messages.MessageFanOut, "function_calls"),
     "item-changes": (items.ItemChanges, "item_writes"),
+    "item-expiry": (expiry.ItemExpiry, "item_writes"),
     "error-counters": (alarms.ErrorCounter, "log_lines"),
     "invocations": (invocations.InvocationTracker, "log_lines"),
     "traffic-metrics": (traffic.TrafficMetrics, "request_log"),
     "throttle": (traffic.Throttler, "request_log"),
     "alarms": (alarms.AlarmWatcher, "metric_points", "alarm_rules"),
     "ordered-alarms": (ordered_alarms, "metric_points", "alarm_rules"),
+    "prompt-alarms": (prompt_alarms.PromptAlarms, "metric_points", "alarm_rules"),
     "metric-windows": (windows.MetricWindows, "metric_points"),
     "request-alerts": (request_alerts, "metric_points"),
 }
