@@ -31,6 +31,8 @@ from opslake.streaming.events import (
     LiveObjects,
 )
 from opslake.streaming.grants import GrantMatcher
+from opslake.streaming.retries import EventRetrier
+from opslake.streaming.standard import as_recorded
 
 
 def event_metadata_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,12 @@ def event_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("event_id", "event_source", "age_seconds", "route", "reason")
 
 
+def event_retry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt to deliver each event to a target that fails as often as the event records."""
+    job = EventRetrier(spark, new_folder(spark, "retries"), as_recorded)
+    return job.drain(_feed(spark, data_dir)).advance().attempts().drop("error")
+
+
 def live_objects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects of both stores that exist after all events."""
     job = LiveObjects(spark, new_folder(spark, "live-objects"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.jobs.inventory import Inventory, list_recent, serve_searches, write_tier_lists
+from opslake.jobs.search_index import SearchIndex
 from opslake.operators import inventory, listing
-from opslake.operators.calls import listing_requests
+from opslake.operators.calls import listing_requests, search_requests
 from opslake.operators.paging import cursor_pages
 from opslake.operators.policies import effective_tags
+from opslake.operators.shaping import route
 from opslake.plans.common import NOW, new_log
 from opslake.sources.tables import read_table
 from opslake.storage import new_folder
@@ -39,6 +41,22 @@ def inventory_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_searches(calls, _listings(spark, data_dir), new_log(spark))
 
 
+def inventory_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored index of the keys holds per bucket and gram, once the last scan is added."""
+    index = SearchIndex(spark, new_folder(spark, "search-index"))
+    for scans in route(_listings(spark, data_dir), F.col("scan_date") < F.lit(LAST_SCAN_DAY)):
+        index.add(scans)
+    return index.summary()
+
+
+def inventory_indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All entries whose key contains a name that was searched for, found through the index."""
+    index = SearchIndex(spark, new_folder(spark, "search-index"))
+    index.add(_listings(spark, data_dir))
+    requests = search_requests(read_table(spark, data_dir, "function_calls"))
+    return index.search_all(requests.where(F.isnull("error")).selectExpr("search_name AS term"))
+
+
 def folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred objects under the folder of each listing request."""
     calls = read_table(spark, data_dir, "function_calls")

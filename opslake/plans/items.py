@@ -11,6 +11,7 @@ from opslake.execution import checkpoint
 from opslake.functions.times import utc
 from opslake.jobs.items import ItemStore, expire_items, export_items, restore_items, write_indexes
 from opslake.jobs.serving import SortedTable
+from opslake.jobs.statements import Statement, run_statements
 from opslake.operators.calls import requested_keys, scan_cursors
 from opslake.operators.items import (
     ATTRIBUTES,
@@ -21,13 +22,24 @@ from opslake.operators.items import (
     replay,
 )
 from opslake.operators.statements import diff_tables
-from opslake.plans.common import NOW, new_table
+from opslake.plans.common import NOW, new_log, new_table
+from opslake.sinks.hashed import HashedTable
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
+from opslake.streaming.expiry import ItemExpiry
 from opslake.streaming.items import ItemChanges
 
 BY_EMAIL = Index("EmailIndex", "email")
 BY_STATUS = Index("StatusCreatedIndex", "account_status", "created_at", include=["email"])
+# Two of the values are attempts at SQL injection, and the last statement lacks its value.
+USER_STATEMENTS = [
+    Statement("SELECT * FROM users WHERE user_id = ?", ["user-00000001"]),
+    Statement("SELECT * FROM users WHERE user_id = ?", ["x' OR '1'='1"]),
+    Statement("SELECT * FROM users WHERE account_status = ? AND credit >= ?", ["active", 100.5]),
+    Statement("SELECT * FROM users WHERE email = ? OR expires_at < ?", [None, 1743465600]),
+    Statement("SELECT * FROM users WHERE email <> ?", ["'; DROP TABLE users; --?"]),
+    Statement("SELECT * FROM users WHERE user_id = ?"),
+]
 
 
 def item_table_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +73,13 @@ def item_ttl_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return expire_items(replay(_writes(spark, data_dir)), NOW, *tables)
 
 
+def item_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every expiry of an item up to now, published as the running table reaches its time."""
+    job = ItemExpiry(spark, new_folder(spark, "item-expiry"))
+    job.finish(stream_table(spark, data_dir, "item_writes"), until=NOW)
+    return job.removals.read().where(F.col("expired_at") <= F.lit(NOW))
+
+
 def item_secondary_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the index by address and of the index by status and creation time."""
     items = replay(_writes(spark, data_dir)).select(KEY, *ATTRIBUTES)
@@ -91,13 +110,21 @@ def item_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_batch_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every key of every batch lookup."""
     keys = requested_keys(read_table(spark, data_dir, "function_calls"))
-    return _stored_items(spark, data_dir).get_all(keys).select(*keys.columns, "found", *ATTRIBUTES)
+    return _hashed_items(spark, data_dir).get_all(keys).select(*keys.columns, "found", *ATTRIBUTES)
+
+
+def bound_statement_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that each of a batch of SELECT statements with bound values finds."""
+    table = _hashed_items(spark, data_dir)
+    return run_statements(spark, table.name, USER_STATEMENTS, "users", new_log(spark)).all_rows()
 
 
 def item_cursor_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scan of the stored table, the ten items after its cursor and the next cursor."""
     cursors = scan_cursors(read_table(spark, data_dir, "function_calls"))
-    return _stored_items(spark, data_dir).scan_all(cursors, limit=10)
+    table = SortedTable(spark, new_folder(spark, "items"), [KEY])
+    table.store(checkpoint(_final_items(spark, data_dir)))
+    return table.scan_all(cursors, limit=10)
 
 
 def item_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +132,12 @@ def item_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_replicas(_writes(spark, data_dir))
 
 
-def _stored_items(spark: SparkSession, data_dir: str) -> SortedTable:
-    table = SortedTable(spark, new_folder(spark, "items"), [KEY])
-    table.store(checkpoint(replay(_writes(spark, data_dir)).select(KEY, *ATTRIBUTES)))
-    return table
+def _hashed_items(spark: SparkSession, data_dir: str) -> HashedTable:
+    return HashedTable.create(_final_items(spark, data_dir), new_folder(spark, "items"), KEY)
+
+
+def _final_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(_writes(spark, data_dir)).select(KEY, *ATTRIBUTES)
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:

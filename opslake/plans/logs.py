@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opslake.execution import together
+from opslake.functions.text import is_filled
 from opslake.jobs.housekeeping import AccessLog, RetainedLog, purge_log
 from opslake.operators import lineage, logs
 from opslake.operators.templates import count_templates
-from opslake.plans.common import NOW
+from opslake.plans.common import NOW, new_log
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
 from opslake.streaming.alarms import ErrorCounter
 from opslake.streaming.invocations import InvocationTracker
+from opslake.streaming.logged import LoggedStream
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +66,22 @@ def log_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return purge_log(_lines(spark, data_dir), log, NOW)
 
 
+def stream_operation_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each of three streams read, wrote and skipped, by their common log."""
+    names_an_object = is_filled(F.col("detail.bucket.name")) & is_filled(F.col("detail.object.key"))
+    streams = {
+        "store_events": ("storage_events", names_an_object),
+        "store_samples": ("metric_points", F.isnotnull("metric_value")),
+        "store_errors": ("log_lines", logs.has_error_tag()),
+    }
+    log, runs = new_log(spark), []
+    for operation, (table, keep) in streams.items():
+        job = LoggedStream(spark, new_folder(spark, operation), log, operation, keep)
+        runs.append(partial(job.drain, stream_table(spark, data_dir, table)))
+    together(spark, *runs)
+    return logs.stream_totals(log.read(), list(streams))
+
+
 def operation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, failures, rows loaded and the latest error per operation and day."""
     return logs.summarize_operations(read_table(spark, data_dir, "operation_log"))

@@ -1,4 +1,4 @@
-"""Queries over the metric samples and their alarms."""
+"""Queries over the metric samples and their alarms, and over metered use."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.functions.times import utc
 from opslake.jobs.monitoring import find_anomalies
-from opslake.operators import alarms
+from opslake.operators import alarms, costs
 from opslake.operators.metrics import period_statistics
 from opslake.plans.common import new_table
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
 from opslake.streaming.alarms import AlarmWatcher
+from opslake.streaming.prompt_alarms import PromptAlarms
 from opslake.streaming.standard import request_alerts
 from opslake.streaming.windows import MetricWindows
 
@@ -51,6 +52,13 @@ def alarm_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.transitions()
 
 
+def alarm_retractions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every notification of prompt alarms, and whether late samples withdrew or added it."""
+    rules = read_table(spark, data_dir, "alarm_rules")
+    job = PromptAlarms(spark, new_folder(spark, "prompt-alarms"), rules)
+    return job.drain(stream_table(spark, data_dir, "metric_points")).flush().notifications()
+
+
 def alarm_episode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each episode of a function's error alarm, with the error lines logged meanwhile."""
     return alarms.error_episodes(_points(spark, data_dir), read_table(spark, data_dir, "log_lines"))
@@ -63,5 +71,12 @@ def sliding_request_alert_stream(spark: SparkSession, data_dir: str) -> DataFram
     return job.windows.read().withColumnRenamed("total", "total_requests")
 
 
+def usage_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily use and cost of every function, log, API, event source and bucket."""
+    tables = ("log_lines", "request_log", "storage_events", "object_listings")
+    usage = costs.meter_usage(*(read_table(spark, data_dir, name) for name in tables))
+    return new_table(spark, "costs").append(costs.price_usage(usage))
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_points")

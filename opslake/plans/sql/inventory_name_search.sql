@@ -1,11 +1,4 @@
-WITH {{shared/calls}}, {{shared/inventory}},
-searches AS (
-    SELECT call_id, lower(trim(request ->> 'name', ' ')) AS search_name,
-        CASE WHEN NOT json_exists(request, '$.limit') THEN 50
-            WHEN regexp_full_match(request ->> 'limit', '\d+') THEN least((request ->> 'limit')::DOUBLE, 500)
-        END AS wanted
-    FROM calls WHERE function_name = 'search_files' AND json_type(request, '$.name') = 'VARCHAR'
-)
+WITH {{shared/calls}}, {{shared/inventory}}, {{shared/searches}}
 SELECT call_id, row_number() OVER (PARTITION BY call_id ORDER BY object_key, bucket)::INT AS position,
     search_name, bucket, object_key, scan_date, size_bytes
 FROM searches JOIN inventory ON contains(lower(object_key), search_name)

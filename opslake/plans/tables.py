@@ -12,8 +12,9 @@ from opslake.execution import together
 from opslake.functions.paths import has_extension
 from opslake.jobs.loading import TableLoader, load_archived_files, report_imports
 from opslake.jobs.pages import PageRequest, read_page
-from opslake.operators.calls import check_page_requests
+from opslake.operators.calls import call_documents, check_page_requests
 from opslake.operators.paging import serve_pages
+from opslake.operators.shaping import member_types
 from opslake.operators.uploads import in_bucket, newest_uploads
 from opslake.plans.common import NOW, new_log, new_table, stored_files
 from opslake.sinks.catalog import Database, row_counts
@@ -100,6 +101,13 @@ def document_collection_find(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_collection_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members and types of each function's payloads, which all share one collection."""
+    database = _new_database(spark, "calls")
+    database.insert("calls", call_documents(read_table(spark, data_dir, "function_calls")))
+    return member_types(database.read("calls"), "function_name")
+
+
 def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collections of two databases with their row counts, after the log lines are dropped."""
     contents = {

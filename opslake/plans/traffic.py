@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opslake.functions.times import utc
 from opslake.jobs.monitoring import score_firewall
-from opslake.operators import edge, limits, traffic
+from opslake.operators import edge, edge_cache, limits, traffic
 from opslake.operators.firewall import firewall_rows
 from opslake.operators.statements import newest
 from opslake.plans.common import NOW
@@ -95,6 +96,12 @@ def edge_rewrite_and_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge.cache_plan(_requests(spark, data_dir))
 
 
+def edge_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web site and hour, the requests and bytes that the edge's cache keeps from the origin."""
+    web = _requests(spark, data_dir).where(F.col("site").startswith("web-"))
+    return edge_cache.hit_report(edge_cache.judge_requests(web))
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail latency per site and day."""
     return traffic.daily_latency(_requests(spark, data_dir))
