@@ -46,13 +46,20 @@ class Lookup:
         keys = list(keys)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
-        hot = sample_hot_keys(facts, keys)
-        if not hot:
-            return facts.join(self.rows.hint(self._strategy), keys, how)
-        salt, salts = unused_name(facts, "_salt"), _salt_count(keys, hot)
-        copies = self.rows.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = facts.withColumn(salt, F.pmod(_scatter(facts), salts))
-        return salted.join(copies.hint(self._strategy), [*keys, salt], how).drop(salt)
+        return salted_join(facts, self.rows.hint(self._strategy), keys, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join that shares out the hot keys of ``facts``, and replicates only their partners."""
+    hot = sample_hot_keys(facts, keys)
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    salt, salts = unused_name(facts, "_salt"), _salt_count(keys, hot)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = facts.withColumn(salt, F.pmod(_scatter(facts), salts))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def join_lookup(
