@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from opslake.llm.qgram_index import NormalText, QGramIndex
 from opslake.llm.texts import slices, text_function
 from opslake.operators.joins import join_lookup
 
+_LOGGER = logging.getLogger(__name__)
 _MATCHES = "array<struct<start: long, end: long, item_id: long, edits: long>>"
 _FOUND = f"text_hash long, text_bytes int, matches {_MATCHES}"
 
@@ -29,9 +31,9 @@ class MatchRule:
 
     Case, punctuation and spacing are ignored. Every stretch of an item from ``quote_chars`` up to
     ``passage_chars`` long is evidence, wherever it begins, so that part of an item is found too. A
-    shorter item must occur whole. A stretch may occur with ``error_rate`` edits per character, as
-    far as ``q``-grams can prove it. An item of fewer than ``min_chars`` would occur by chance, and
-    is no evidence.
+    shorter item must occur whole. A stretch may occur with ``error_rate`` edits per character;
+    ``q`` bounds the length of the grams, and affects only speed. An item of fewer than
+    ``min_chars`` would occur by chance and is no evidence; ``skipped_items`` lists those.
 
     Items as long as ``block_passages`` passages in all are broadcast and indexed at a time; a
     larger benchmark takes one pass over the corpus for each such block.
@@ -45,8 +47,10 @@ class MatchRule:
     quote_chars: int = 80
 
     def __post_init__(self):
-        if not 1 < self.q <= self.min_chars <= min(self.quote_chars, self.passage_chars):
-            raise ValueError("a rule needs 1 < q <= min_chars <= quote_chars and passage_chars")
+        if not 0 < self.min_chars <= min(self.quote_chars, self.passage_chars):
+            raise ValueError("a rule needs 0 < min_chars <= quote_chars and passage_chars")
+        if self.q < 1 or not 0 <= self.error_rate < 1:
+            raise ValueError("a rule needs q > 0 and 0 <= error_rate < 1")
 
     def pieces(self, item: str) -> list[str]:
         """A normalised item, cut only if it exceeds a block, with each passage whole in a piece."""
@@ -91,23 +95,36 @@ def drop_contaminated(
     return docs
 
 
-def _item_blocks(benchmark: DataFrame, rule: MatchRule) -> Iterator[Broadcast]:
-    """The distinct ``(item_id, piece)`` of the benchmark, broadcast one block at a time."""
+def skipped_items(benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+    """The rows of ``benchmark`` that are not searched for, being shorter than the rule asks."""
+    return benchmark.where(F.size(_pieces(rule)) == 0)
 
+
+def _pieces(rule: MatchRule) -> Column:
     def pieces_of(items: pa.Array) -> pa.Array:
         normal = NormalText(items, gap=0).strings()
         return pa.array(map(rule.pieces, normal), pa.list_(pa.string()))
 
-    pieces = F.explode(text_function(pieces_of, "array<string>")("text"))
+    return text_function(pieces_of, "array<string>")("text")
+
+
+def _item_blocks(benchmark: DataFrame, rule: MatchRule) -> Iterator[Broadcast]:
+    """The distinct ``(item_id, piece)`` of the benchmark, broadcast one block at a time."""
+    pieces = F.explode_outer(_pieces(rule))
     broadcast = benchmark.sparkSession.sparkContext.broadcast
-    block, filled = {}, 0
+    block, filled, skipped = {}, 0, 0
     for item_id, piece in benchmark.select(F.col("item_id").cast("long"), pieces).toLocalIterator():
+        if piece is None:
+            skipped += 1
+            continue
         passages = math.ceil(len(piece) / rule.passage_chars)
         if filled + passages > rule.block_passages:
             yield broadcast(list(block))
             block, filled = {}, 0
         block[item_id, piece] = None
         filled += passages
+    if skipped:
+        _LOGGER.warning("%d benchmark items are too short to search; see skipped_items", skipped)
     if block:
         yield broadcast(list(block))
 

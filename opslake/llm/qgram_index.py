@@ -57,10 +57,13 @@ class NormalText:
 
 
 class QGramIndex:
-    """The q-grams of normalised items, none shorter than ``q``.
+    """The q-grams of normalised items.
 
     Every stretch of an item is searched whose length lies within the two bounds ``stretch_chars``.
     An item that is shorter must occur whole, as must all items if no bounds are given.
+
+    The lemma says nothing once the edits could touch every q-gram. So the grams are made shorter
+    than ``q`` where that is needed to keep every stretch its whole budget of edits.
     """
 
     def __init__(
@@ -70,7 +73,6 @@ class QGramIndex:
         error_rate: float,
         stretch_chars: tuple[int, int] | None = None,
     ):
-        self._q = q
         self._lengths = np.array([len(item) for item in items])
         self._shortest, self._longest = stretch_chars or (int(self._lengths.max()),) * 2
         self._begins = offsets_of(self._lengths + 1)[:-1] + 1
@@ -78,8 +80,9 @@ class QGramIndex:
         self._codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
 
         sizes, longest = np.arange(self._longest + 1), np.minimum(self._lengths, self._longest)
-        # The lemma says nothing once the edits could touch every q-gram.
-        self._allowed = np.minimum((sizes * error_rate).astype(int), sizes // q - 1)
+        self._allowed = np.round(sizes * error_rate, 9).astype(int)
+        searched = np.union1d(longest, sizes[self._shortest : longest.max()])
+        self._q = q = min(q, int((searched // (self._allowed[searched] + 1)).min()))
         self.budgets = self._allowed[longest]
         kept = (sizes + 1 - q * (self._allowed + 1)).astype(np.int32)
         kept[self._shortest :] = np.minimum.accumulate(kept[self._shortest :])

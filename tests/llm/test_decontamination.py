@@ -6,7 +6,12 @@ import pyarrow as pa
 import pytest
 
 from opslake.llm import qgram_index
-from opslake.llm.decontamination import MatchRule, drop_contaminated, find_benchmark_text
+from opslake.llm.decontamination import (
+    MatchRule,
+    drop_contaminated,
+    find_benchmark_text,
+    skipped_items,
+)
 from tests.llm.support import CLASHING, bag, prose, table, untouched_columns, with_clashing_columns
 from tests.support import plan_of
 
@@ -122,6 +127,29 @@ def test_every_stretch_agrees_with_full_alignment(monkeypatch, max_hits):
     assert {(text, item): edits for text, item, _, _, edits in found} == expected
 
 
+@pytest.mark.parametrize("size, edits", [(100, 15), (100, 29), (38, 3)])
+def test_any_error_rate_gives_its_whole_budget(size, edits):
+    item = "".join(Random(7).choices("abcdefghij", k=size))
+
+    def with_edits(count):
+        places = {(2 * number + 1) * size // (2 * count) for number in range(count)}
+        return "".join("x" if at in places else letter for at, letter in enumerate(item))
+
+    index = MatchRule(error_rate=edits / size, quote_chars=100).index([item])
+    text, *_, found = index.find(pa.array([with_edits(edits), with_edits(edits + 1)]))
+    assert set(text) == {0} and found.min() == edits
+
+
+def test_short_items_are_reported_or_matched_whole(spark, caplog):
+    question = "What is the capital of Peru?"
+    benchmark = table(spark, [(1, question), (2, None), (3, question * 2)], ITEMS)
+    docs = table(spark, [(1, f"Quiz: {question}"), (2, "What is the capital")])
+    assert bag(skipped_items(benchmark).collect()) == bag([(1, question), (2, None)])
+    assert drop_contaminated(docs, benchmark).count() == 2 and "2 benchmark items" in caplog.text
+    kept = drop_contaminated(docs, benchmark, MatchRule(min_chars=5))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_an_item_longer_than_a_block_keeps_every_passage_whole():
     item = prose(Random(6), 150)
     pieces = MatchRule(block_passages=2).pieces(item)
