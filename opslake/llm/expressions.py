@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from opslake.operators.skew import constant
 
-_FOLD_BLOCK = 128
+_FOLD_BLOCK, _FOLD_LEVELS = 128, 2
 _CHUNK_CHARS = 1024
 
 
@@ -23,22 +23,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def folds_before(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
     """For each integer of an array, the merge of 0 and all before it: running sums or maxima.
 
-    SQL arrays cannot grow in place, so blocks are folded first, which keeps long arrays cheap.
+    SQL arrays cannot grow in place. So blocks are folded first, and what lies before each block is
+    found once, in the same way. An element then folds only its own block, whatever the length.
     """
 
     def fold(array: Column, start: Column | int, count: Column | int) -> Column:
         return F.aggregate(F.slice(array, start + 1, count), F.lit(0), lambda a, b: merge(a, b))
 
-    def scan(values: Column) -> Column:
-        def before(totals: Column, at: Column) -> Column:
+    def scan(values: Column, levels: int) -> Column:
+        directly = F.transform(values, lambda _, at: fold(values, 0, at))
+        if not levels:
+            return directly
+
+        def before(blocks: Column, at: Column) -> Column:
             block, inside = F.floor(at / _FOLD_BLOCK).cast("int"), at % _FOLD_BLOCK
-            return merge(fold(totals, 0, block), fold(values, at - inside, inside))
+            return merge(blocks[block], fold(values, at - inside, inside))
 
         starts = F.sequence(F.lit(0), F.size(values), F.lit(_FOLD_BLOCK))
         totals = F.transform(starts, lambda start: fold(values, start, _FOLD_BLOCK))
-        return let(totals, lambda totals: F.transform(values, lambda _, at: before(totals, at)))
+        by_blocks = let(
+            let(totals, lambda totals: scan(totals, levels - 1)),
+            lambda blocks: F.transform(values, lambda _, at: before(blocks, at)),
+        )
+        return F.when(F.size(values) > _FOLD_BLOCK, by_blocks).otherwise(directly)
 
-    return let(values, scan)
+    return let(values, lambda values: scan(values, _FOLD_LEVELS))
 
 
 def chunks_of(text: Column) -> Column:

@@ -121,6 +121,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count_of, ("email", "ip", "card", "phone")),
         F.sha2(_listed(certain, "kind"), 256).alias("base_sha256"),
         _listed(F.col("found"), "kind").alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )
 
 

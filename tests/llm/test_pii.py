@@ -1,12 +1,13 @@
 """Spans and redactions. All addresses, numbers and credentials here are made up for the tests."""
 
 import re
+from itertools import accumulate
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from opslake.llm import pii
+from opslake.llm import expressions, pii
 from tests.llm.support import prose, table, with_clashing_columns
 
 
@@ -59,6 +60,14 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     assert len(kinds) == 4
 
 
+def test_running_sums_are_right_at_every_level_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(expressions, "_FOLD_BLOCK", 3)
+    lists = [Random(size).choices(range(9), k=size) for size in (0, 1, 3, 4, 9, 10, 27, 100)]
+    sums = expressions.folds_before(F.col("values"), lambda a, b: a + b)
+    rows = table(spark, zip(lists), "values array<int>").select("values", sums).collect()
+    assert all(found == [0, *accumulate(values)][:-1] for values, found in rows)
+
+
 def test_unseen_examples_are_judged_well(spark, model):
     examples = pii.synthetic_examples(spark, count=1000, seed=99)
     rows = examples.select("spans", pii.personal_spans(F.col("text"), model)).collect()

@@ -1,17 +1,22 @@
 """The ready-made queries agree with their SQL, or with what the tables are known to hold."""
 
 import hashlib
+import re
 import struct
 import zlib
 from collections import Counter
+from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from opslake.llm import queries
 from opslake.llm.tokens import tokenizer_file
-from tests.llm.support import bag
+from tests.llm.support import bag, prose, table
+from tests.llm.test_decontamination import fewest_edits, mistyped
+from tests.llm.test_pii import PLAIN_PATTERNS
 
 
 @pytest.fixture(scope="module")
@@ -52,18 +57,55 @@ def test_the_documents_that_hold_an_item_are_flagged(spark, data_dir, database):
     assert holders and bag(found.select("doc_id").collect()) == bag(holders)
 
 
-def test_held_out_languages_are_predicted(spark, data_dir, database):
+def test_contamination_equals_aligning_every_item_with_every_text(spark, tmp_path):
+    # Made-up items, and texts that quote them between digits, mistyped on purpose.
+    random = Random(1)
+    items = ["".join(random.choices("abcde", k=size)) for size in (30, 45, 60, 79)]
+    texts, expected = [], []
+    for doc_id in range(40):
+        text, spans = "", []
+        for item_id, item in random.choices(list(enumerate(items)), k=random.randint(0, 3)):
+            quote = item[:9] + mistyped(random, item[9:-9], random.randint(0, 9)) + item[-9:]
+            if fewest_edits(item, quote) <= 0.08 * len(item):
+                spans.append(f"{item_id}:{len(text)}:{len(text) + len(quote)}")
+            text += quote + "0123456789"
+        texts.append(text)
+        expected.append((doc_id, bool(spans), len(spans), ",".join(spans)))
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = table(spark, enumerate(items), "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert bag(queries.benchmark_contamination(spark, str(tmp_path)).collect()) == bag(expected)
+
+
+def test_held_out_languages_are_predicted_without_their_labels(spark, data_dir, database, tmp_path):
     truth = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
-    found = queries.document_languages(spark, str(data_dir)).where("held_out").collect()
-    assert sum(row.lang_pred == truth[row.doc_id] for row in found) >= 0.95 * len(found) > 0
+    held_out = {doc_id for doc_id in truth if zlib.crc32(b"%d" % doc_id) % 4 == 2}
+    misleading = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("lang", misleading)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
 
+    found = queries.document_languages(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.held_out for row in found} == {n: n in held_out for n in truth}
+    assert all(row.lang_pred != "xx" and 0 <= row.score <= 1 for row in found)
+    right = sum(row.lang_pred == truth[row.doc_id] for row in found if row.held_out)
+    assert right >= 0.95 * len(held_out) > 0
 
-def test_the_digest_of_personal_data_covers_the_counted_spans(spark, data_dir):
+
+def test_the_certain_personal_data_is_that_of_the_plain_patterns(spark, data_dir, database):
+    texts = dict(database.sql("SELECT doc_id, text FROM documents").fetchall())
     rows = queries.personal_data(spark, str(data_dir)).collect()
-    assert sum(row.n_email for row in rows) > 0
+    assert len(rows) == len(texts) and sum(row.n_email for row in rows) > 0
     for row in rows:
-        if row.spans.count(":") == 2 * (row.n_email + row.n_ip + row.n_card + row.n_phone):
-            assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+        spans = sorted(
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+            for order, (kind, pattern, holds) in enumerate(PLAIN_PATTERNS)
+            for match in re.finditer(pattern, texts[row.doc_id] or "")
+            if holds(match[0])
+        )
+        listed, counts = [text for *_, text in spans], Counter(order for _, order, _ in spans)
+        assert row[1:5] == tuple(counts[order] for order in range(4))
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) and row.spans.count(":") == 2 * row.n_spans
 
 
 def test_packed_pieces_have_the_checksums_of_the_tokenizers_own_ids(spark, data_dir, database):
