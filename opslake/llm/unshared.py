@@ -5,6 +5,10 @@ them out here spares the exact operators from shuffling them.
 
 Each slice of texts sends every bucket one parcel of bare fingerprints, and the bucket answers with
 a bit for each. Who holds them is told only once per slice, in a directory that meets the answers.
+
+A slice sends to a bounded number of buckets, so that parcels grow only in proportion to the corpus.
+Once that makes buckets too large for a task, *relays* gather the parcels of many slices, deal their
+contents into finer buckets as a slice would, and hand the answers back.
 """
 
 from __future__ import annotations
@@ -15,14 +19,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from opslake.llm.arrays import row_prints, runs
+from opslake.llm.arrays import offsets_of, row_prints, runs
 from opslake.llm.frames import block_count
 from opslake.llm.texts import slices
 
 _PRINTS_PER_BUCKET = 2_000_000
+_MAX_FAN_OUT = 4096
 _PARCEL = "bucket long, source long, start long, content binary, holders binary, held_by binary"
 
 
@@ -48,7 +54,9 @@ def unshared_counts(
     holder's count may come in two rows.
     """
     spark = rows.sparkSession
-    buckets = max(block_count(expected, _PRINTS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    needed = max(block_count(expected, _PRINTS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    finer = block_count(needed, _MAX_FAN_OUT)
+    buckets, width = block_count(needed, finer), np.uint32 if finer == 1 else np.uint64
     fields = to_arrow_schema(StructType.fromDDL(holder))
     record = np.dtype([(field.name, f"<i{field.type.byte_width}") for field in fields])
 
@@ -57,16 +65,25 @@ def unshared_counts(
             for part in slices(batch["text"]):
                 found = holdings(batch[part])
                 if len(found.prints):
-                    yield _parcels(found, record, buckets)
-
-    answers = rows.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(_answer, _PARCEL)
+                    yield _parcels(found, record, buckets, width)
+
+    parcels = rows.mapInArrow(send, _PARCEL)
+    if finer > 1:
+        # All slices of a task use one relay, which so is complete however the task is redone.
+        relays = parcels.withColumn("relay", F.spark_partition_id() % finer)
+        parcels = relays.groupBy("bucket", "relay").applyInArrow(
+            lambda gathered: _pass_on(gathered.drop_columns("relay"), buckets, finer), _PARCEL
+        )
+    answers = parcels.groupBy("bucket").applyInArrow(_answer, _PARCEL)
+    if finer > 1:
+        answers = answers.groupBy("source").applyInArrow(_hand_back, _PARCEL)
     return answers.groupBy("source").applyInArrow(
         lambda parcels: _count(parcels, record), f"{holder}, unshared long"
     )
 
 
-def _parcels(found: Holdings, record: np.dtype, buckets: int) -> pa.RecordBatch:
-    """A slice's distinct prints by bucket. One of the parcels carries the directory."""
+def _parcels(found: Holdings, record: np.dtype, buckets: int, width: type) -> pa.RecordBatch:
+    """A slice's distinct prints by bucket, as numbers of this ``width``."""
     order = np.argsort(found.prints)
     first, occurrences = runs(found.prints[order])
     nobody = len(found.holders[0])
@@ -75,48 +92,101 @@ def _parcels(found: Holdings, record: np.dtype, buckets: int) -> pa.RecordBatch:
 
     bucket = ((prints >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket * (nobody + 1) + held_by, kind="stable")
-    starts, _ = runs(bucket[order])
     source = row_prints(np.arange(nobody), *found.holders).view(np.int64).sum()
+    holders = np.rec.fromarrays(found.holders, dtype=record).tobytes()
+    held_by = held_by[order].astype(np.min_scalar_type(nobody)).tobytes()
+    return _packed(bucket[order], prints[order].astype(width), source, holders, held_by)
+
+
+def _packed(
+    bucket: np.ndarray, prints: np.ndarray, source: int, holders: bytes, held_by: bytes
+) -> pa.RecordBatch:
+    """A parcel for each run of ``bucket``. One of them carries the directory."""
+    starts, _ = runs(bucket)
 
-    def in_one_parcel(values: np.ndarray) -> pa.Array:
+    def in_one_parcel(value: bytes) -> pa.Array:
         column = [None] * len(starts)
-        column[source % len(starts)] = values.tobytes()
+        column[source % len(starts)] = value
         return pa.array(column, pa.binary())
 
-    contents = np.split(prints[order].astype(np.uint32), starts[1:])
     return pa.record_batch(
         {
-            "bucket": bucket[order[starts]],
+            "bucket": bucket[starts],
             "source": np.full(len(starts), source),
             "start": starts,
-            "content": [content.tobytes() for content in contents],
-            "holders": in_one_parcel(np.rec.fromarrays(found.holders, dtype=record)),
-            "held_by": in_one_parcel(held_by[order].astype(np.min_scalar_type(nobody))),
+            "content": [content.tobytes() for content in np.split(prints, starts[1:])],
+            "holders": in_one_parcel(holders),
+            "held_by": in_one_parcel(held_by),
         }
     )
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
     """Replace each print of a bucket by a bit that is set if it occurs once."""
-    contents = [np.frombuffer(content, np.uint32) for content in parcels["content"].to_pylist()]
-    _, number, counts = np.unique(np.concatenate(contents), return_inverse=True, return_counts=True)
-    answers = np.split((counts == 1)[number], np.cumsum([len(part) for part in contents[:-1]]))
-    bits = pa.array([np.packbits(answer).tobytes() for answer in answers], pa.binary())
-    return parcels.set_column(parcels.column_names.index("content"), "content", bits)
+    prints, sizes = _contents(parcels, np.uint32)
+    _, number, counts = np.unique(prints, return_inverse=True, return_counts=True)
+    return _with_bits(parcels, (counts == 1)[number], sizes)
+
+
+def _pass_on(parcels: pa.Table, buckets: int, finer: int) -> pa.Table:
+    """A relay's parcels. Its directory has the parcels it got, and where each print was sent."""
+    parcels = parcels.sort_by("source")
+    prints, sizes = _contents(parcels, np.uint64)
+    sent_to = ((prints >> np.uint64(32)) // np.uint64(buckets) % np.uint64(finer)).astype(np.uint32)
+    order = np.argsort(sent_to, kind="stable")
+    addresses = (parcels[name].to_numpy() for name in ("source", "bucket"))
+    source = row_prints(*addresses).view(np.int64).sum()
+    got, written = _with_content(parcels, pa.array(sizes)), pa.BufferOutputStream()
+    with pa.ipc.new_stream(written, got.schema) as stream:
+        stream.write_table(got)
+    bucket = parcels["bucket"][0].as_py() * finer + sent_to[order].astype(np.int64)
+    directory = written.getvalue().to_pybytes(), sent_to.tobytes()
+    return pa.table(_packed(bucket, prints[order].astype(np.uint32), source, *directory))
+
+
+def _hand_back(answers: pa.Table) -> pa.Table:
+    """The answers to the parcels that a relay got, from those to its own."""
+    if not (written := _directory(answers, "holders")):
+        return answers[:0]
+    got = pa.ipc.open_stream(written).read_all()
+    order = np.argsort(np.frombuffer(_directory(answers, "held_by"), np.uint32), kind="stable")
+    bits = np.zeros(len(order), bool)
+    bits[order[_sole_places(answers)]] = True
+    return _with_bits(got, bits, got["content"].to_numpy())
 
 
 def _count(answers: pa.Table, record: np.dtype) -> pa.Table:
     """Read the answers to one slice against its directory."""
+    holders = np.frombuffer(_directory(answers, "holders"), record)
+    held_by = np.frombuffer(_directory(answers, "held_by"), np.min_scalar_type(len(holders)))
+    sole = held_by[_sole_places(answers if len(holders) else answers[:0])].astype(np.int64)
+    counts = np.bincount(sole, minlength=len(holders))[: len(holders)]
+    columns = {name: holders[name][counts > 0] for name in record.names}
+    return pa.table({**columns, "unshared": counts[counts > 0]})
+
+
+def _contents(parcels: pa.Table, width: type) -> tuple[np.ndarray, list[int]]:
+    contents = [np.frombuffer(content, width) for content in parcels["content"].to_pylist()]
+    return np.concatenate(contents), list(map(len, contents))
 
-    def directory(name: str, kind: np.dtype) -> np.ndarray:
-        return np.frombuffer(next(iter(answers[name].drop_null().to_pylist()), b""), kind)
 
-    holders = directory("holders", record)
-    held_by = directory("held_by", np.min_scalar_type(len(holders)))
-    sole = [np.empty(0, np.int64)]
-    for answer in answers.select(["start", "content"]).to_pylist() if len(holders) else ():
+def _with_bits(parcels: pa.Table, bits: np.ndarray, sizes: np.ndarray | list[int]) -> pa.Table:
+    each = [np.packbits(part).tobytes() for part in np.split(bits, offsets_of(sizes)[1:-1])]
+    return _with_content(parcels, pa.array(each, pa.binary()))
+
+
+def _with_content(parcels: pa.Table, content: pa.Array) -> pa.Table:
+    return parcels.set_column(parcels.column_names.index("content"), "content", content)
+
+
+def _directory(answers: pa.Table, part: str) -> bytes:
+    return next(iter(answers[part].drop_null().to_pylist()), b"")
+
+
+def _sole_places(answers: pa.Table) -> np.ndarray:
+    """Which of the prints that one source sent occur only once."""
+    places = [np.empty(0, np.int64)]
+    for answer in answers.select(["start", "content"]).to_pylist():
         bits = np.unpackbits(np.frombuffer(answer["content"], np.uint8))
-        sole.append(held_by[answer["start"] + np.flatnonzero(bits)])
-    counts = np.bincount(np.concatenate(sole), minlength=len(holders))[: len(holders)]
-    columns = {name: holders[name][counts > 0] for name in record.names}
-    return pa.table({**columns, "unshared": counts[counts > 0]})
+        places.append(answer["start"] + np.flatnonzero(bits))
+    return np.concatenate(places)

@@ -3,18 +3,42 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
+from opslake.llm import unshared
 from opslake.llm.shingles import shingle_prints
 from opslake.llm.unshared import Holdings, unshared_counts
 from tests.llm.support import prose, table
 
 
-def test_words_of_one_document_are_counted_across_slices(spark):
-    def holdings(batch):
-        return Holdings(*shingle_prints(batch["text"], 1), [batch["doc_id"].to_numpy()])
+@pytest.fixture
+def holdings():
+    """Each document holds its words."""
+    return lambda batch: Holdings(*shingle_prints(batch["text"], 1), [batch["doc_id"].to_numpy()])
+
 
+@pytest.mark.parametrize("fan_out", [3, 4096])
+def test_words_of_one_document_are_counted_across_slices(spark, monkeypatch, holdings, fan_out):
+    monkeypatch.setattr(unshared, "_MAX_FAN_OUT", fan_out)
     random = Random(1)
     rows = [(number, prose(random, random.randint(0, 8))) for number in range(900)]
     holders = Counter(word for _, text in rows for word in set(text.split()))
     expected = Counter(n for n, text in rows for word in set(text.split()) if holders[word] == 1)
-    found = unshared_counts(table(spark, rows).repartition(3), holdings, "doc_id long", 0)
+    found = unshared_counts(table(spark, rows).repartition(5), holdings, "doc_id long", 2e7)
     assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+
+
+def test_no_slice_or_relay_sends_more_parcels_as_the_corpus_grows(spark, monkeypatch, holdings):
+    pack = unshared._packed
+
+    def bounded(*arguments):
+        parcels = pack(*arguments)
+        assert len(parcels) <= 8
+        return parcels
+
+    monkeypatch.setattr(unshared, "_MAX_FAN_OUT", 8)
+    monkeypatch.setattr(unshared, "_PRINTS_PER_BUCKET", 100)
+    monkeypatch.setattr(unshared, "_packed", bounded)
+    for size in (800, 6400):
+        docs = spark.range(size, numPartitions=size // 800).selectExpr("id doc_id", "hex(id) text")
+        assert unshared_counts(docs, holdings, "doc_id long", size).count() == size
