@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.frames import stored
+from opslake.operators.joins import salted_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for each node that reaches a smaller one; ``root`` is the smallest of all.
 
     ``edges`` has two integer columns. The number of passes is logarithmic in a component's size. A
-    node's neighbours are only ever reduced to their minimum, so a hub is never gathered in a task.
+    node's neighbours are reduced to their minimum and joins are salted, so no task gathers a hub.
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     edges = edges.select(*ends)
@@ -37,11 +38,12 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to its smallest neighbour."""
     above = _lowest_roots(edges).withColumnRenamed("node", "root")
-    lifted = edges.join(above, "root", "left")
+    lifted = salted_join(edges, above, ["root"], "left")
     return lifted.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     lowest = _lowest_roots(edges)
-    return lowest.union(edges.join(lowest, "node").select("root", "lowest")).toDF("node", "root")
+    lowered = salted_join(edges, lowest, ["node"]).select("root", "lowest")
+    return lowest.union(lowered).toDF("node", "root")

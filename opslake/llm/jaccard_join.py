@@ -2,7 +2,7 @@
 
 Copies of a text are one node from the start. One pass over the corpus then counts each text's
 unshared shingles: a text whose prefix they fill has no partner. The sets of the other texts are
-stored and go through the grouped prefix join.
+stored and go through the grouped prefix join. Rows are picked where they lie; no text is shuffled.
 
 Shingles are compared by 64-bit fingerprints, and texts by a 64-bit hash and their length.
 """
@@ -13,11 +13,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.names import unused_name
 from opslake.llm.frames import TEXT_KEY, stored, text_key
+from opslake.llm.places import mark_at, with_places
 from opslake.llm.prefix_join import Jaccard, similarity_classes
 from opslake.llm.shingles import shingle_prints, shingle_set
 from opslake.llm.unshared import Holdings, unshared_counts
@@ -37,9 +38,10 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     their row. A null id links like any other, but is a ``component_id`` only for want of another.
     An empty table gives an empty result.
     """
-    rows, texts = _classify(docs, shingle_words, threshold)
+    rows, texts = _classify(with_places(docs.select("doc_id", "text")), shingle_words, threshold)
     component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-    return join_lookup(rows, texts, TEXT_KEY).select(
+    classes = texts.withColumn("first", F.col("first").dropFields("place"))
+    return join_lookup(rows, classes, TEXT_KEY).select(
         "doc_id", F.col("n_shingles").cast("long"), component.alias("component_id")
     )
 
@@ -51,45 +53,44 @@ def drop_near_duplicates(
 
     Documents without words are in no class and stay, once each. All columns are kept.
     """
-    rows, texts = _classify(docs, shingle_words, threshold)
-    wordless = rows.join(texts.where("n_shingles = 0"), TEXT_KEY, "left_semi")
-    keepers = texts.select("first.*").unionByName(wordless).distinct()
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    keyed = docs.withColumn(key, _row_key(*text_key()))
-    return (
-        keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .join(keepers.select(_row_key(*TEXT_KEY).alias(key)), key)
-        .drop(key, copy)
-    )
+    place = unused_name(docs, "place")
+    placed = with_places(docs, place)
+    narrow = placed.select("doc_id", "text", F.col(place).alias("place"))
+    rows, texts = _classify(narrow, shingle_words, threshold)
+    wordless = join_lookup(rows, texts.where("n_shingles = 0"), TEXT_KEY, "left_semi")
+    once_each = wordless.groupBy("doc_id", *TEXT_KEY).agg(F.min("place").alias("place"))
+    keepers = texts.select("first.place").union(once_each.select("place")).distinct()
+    return placed.where(mark_at(place, keepers.select("place", F.lit(1))).isNotNull()).drop(place)
 
 
 def _classify(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The id and text key of each row; and per text, ``n_shingles`` and its class's ``first``."""
+    """The id, text key and place of each row; per text, ``n_shingles`` and the ``first`` row."""
     jaccard = Jaccard(Fraction(threshold).limit_denominator(10**6))
-    keyed = docs.select(F.col("doc_id").cast("long"), *text_key(), "text")
+    keyed = docs.select(F.col("doc_id").cast("long"), *text_key(), "place", "text")
     rows = stored(keyed.drop("text"))
     total_bytes = rows.agg(F.sum("text_bytes")).first()[0] or 0
+    earliest = F.min_by("first", F.struct(F.isnull("first.doc_id"), "first")).alias("first")
     texts = stored(
-        rows.groupBy(*TEXT_KEY)
-        .agg(F.min("doc_id").alias("doc_id"))
+        rows.withColumn("first", F.struct("doc_id", "place"))
+        .groupBy(*TEXT_KEY)
+        .agg(earliest)
         .join(_loners(keyed, width, jaccard, total_bytes), TEXT_KEY, "left")
         .withColumn("node", F.monotonically_increasing_id())
     )
     open_texts = texts.where("n_shingles is null").drop("n_shingles")
-    sets = stored(_sets(keyed, open_texts, width))
-    classed = (
-        sets.select("node", "row", F.size("shingles").alias("n_shingles"))
+    # Behind a generator the mark is looked up once, and not again for the filter.
+    node = F.explode(F.array(mark_at("place", open_texts.select("first.place", "node"))))
+    chosen = stored(keyed.select(node.alias("node"), "text").where("node is not null"))
+    sets = chosen.select("node", shingle_set("text", width).alias("set"))
+    sets = stored(sets.select("node", "set.*"))
+    classed = stored(
+        open_texts.join(sets.select("node", F.size("shingles").alias("n_shingles")), "node")
         .join(similarity_classes(sets, jaccard), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    earliest = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row")).alias("first")
-    linked = join_lookup(classed, classed.groupBy("root").agg(earliest), ["root"])
-    linked = linked.select("row.text_hash", "row.text_bytes", "n_shingles", "first")
-    alone = texts.where("n_shingles is not null").select(
-        *TEXT_KEY, "n_shingles", F.struct("doc_id", *TEXT_KEY).alias("first")
-    )
-    return rows, alone.union(linked)
+    linked = join_lookup(classed.drop("first"), classed.groupBy("root").agg(earliest), ["root"])
+    both = texts.where("n_shingles is not null").unionByName(linked.drop("root"))
+    return rows, both.drop("node")
 
 
 def _loners(keyed: DataFrame, width: int, jaccard: Jaccard, total_bytes: int) -> DataFrame:
@@ -107,20 +108,3 @@ def _loners(keyed: DataFrame, width: int, jaccard: Jaccard, total_bytes: int) ->
         .drop("unshared")
         .distinct()
     )
-
-
-def _sets(keyed: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The shingle set of each of ``texts``, read from its first row alone."""
-    key, row = _row_key(*TEXT_KEY).alias("key"), F.struct("doc_id", *TEXT_KEY).alias("row")
-    return (
-        keyed.select(key, "text")
-        .dropDuplicates(["key"])
-        .join(texts.select(key, "node", row), "key")
-        .select("node", "row", shingle_set("text", width).alias("set"))
-        .select("node", "row", "set.*")
-    )
-
-
-def _row_key(*text_key: Column | str) -> Column:
-    """A row's id and text in one value. A struct would be cast for a join, and shuffled again."""
-    return F.concat_ws(" ", F.col("doc_id").cast("long"), *text_key)

@@ -6,7 +6,8 @@ group. Pairs of groups are filtered, and only then expanded to their members and
 
 Only the classes are wanted, so sets already in one class are never compared. A crowd of near
 copies is first tied together through pivots, which takes a linear number of comparisons. From then
-on, a group whose members lie in several classes counts as one group per class.
+on, a group whose members lie in several classes counts as one group per class. The joins on a
+token, a group, a pivot or a class are salted, as any of these may hold much of the corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from opslake.llm.components import connected_components
 from opslake.llm.frames import block_of, each_block, stored
 from opslake.llm.shingles import PARITY_WORDS
+from opslake.operators.joins import salted_join
 
+_PAIR = ["left", "left_root", "right", "right_root"]
 _TILE_POSTINGS = 256
 # Below this many comparisons per posting, a pass through pivots costs more than it can save.
 _FEW_COMPARISONS = 16
@@ -66,7 +69,7 @@ def similarity_classes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
             break
         stalled = attempt >= 2 and 2 * comparisons > before
         is_last = attempt and (stalled or comparisons <= _FEW_COMPARISONS * count)
-        postings = _postings(groups).join(tokens, "token")
+        postings = salted_join(_postings(groups), tokens, ["token"])
         if is_last:
             pairs = _expanded(_remaining_pairs(groups, postings, jaccard), "left", members)
         else:
@@ -85,7 +88,7 @@ def _prefixes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     )
     shared = tokens.groupBy("token").count().where("count > 1")
     ranked = (
-        tokens.join(shared, "token")
+        salted_join(tokens, shared, ["token"])
         .repartition("node")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
@@ -118,11 +121,11 @@ def _groups(members: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _postings(groups: DataFrame) -> DataFrame:
-    """A ``token`` and a struct ``posting`` for each token of each group's prefix."""
+    """A ``token``, the ``leader`` and a struct ``posting`` for each token of each group's prefix."""
     place = (F.col("group.own") + F.col("index")).alias("place")
     posting = F.struct("group", "root", "leader", place).alias("posting")
     tokens = groups.select("*", F.posexplode("prefix").alias("index", "token"))
-    return tokens.select("token", posting)
+    return tokens.select("token", "leader", posting)
 
 
 def _contested_tokens(groups: DataFrame, attempt: int) -> DataFrame:
@@ -167,7 +170,7 @@ def _remaining_pairs(groups: DataFrame, postings: DataFrame, jaccard: Jaccard) -
     filters are the join's condition, so that the pairs they refuse never become rows.
     """
     bits = groups.select("leader", "all_bits", "any_bits")
-    postings = postings.withColumn("leader", F.col("posting.leader")).join(bits, "leader")
+    postings = postings.join(bits, "leader")
     postings = postings.withColumn("posting", F.struct("posting.*", "all_bits", "any_bits"))
     rows, columns = (F.ceil(F.col(name) / _TILE_POSTINGS) for name in ("strays", "postings"))
     strays = postings.where("posting.root != home").withColumn("column", each_block(columns))
@@ -210,19 +213,18 @@ def _parities_allow(left: Column, right: Column, jaccard: Jaccard) -> Column:
 
 def _expanded(pairs: DataFrame, end: str, members: DataFrame) -> DataFrame:
     """Replace the group at one end of the pairs by the ``(node, root)`` of each of its members."""
-    nodes = members.select(F.col("group").alias(end), F.struct("node", "root").alias("member"))
-    return pairs.join(nodes, end).drop(end).withColumnRenamed("member", end)
+    nodes = salted_join(members.withColumnRenamed("group", end), pairs, [end])
+    return nodes.withColumn(end, F.struct("node", "root")).drop("node", "root")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The two roots of each pair of similar sets that are not in one class yet."""
-    pairs = pairs.where("left.root != right.root")
-    for end in ("left", "right"):
-        side = sets.select("node", F.col("shingles").alias(f"{end}_set"))
-        pairs = pairs.withColumn("node", F.col(end)["node"]).join(side, "node")
+    pairs = stored(pairs.where("left.root != right.root").select("left.*", "right.*").toDF(*_PAIR))
+    left, right = (sets.select("node", "shingles").toDF(end, f"{end}_set") for end in _PAIR[::2])
+    pairs = salted_join(pairs, left, ["left"]).join(right, "right")
     overlap = F.size(F.array_intersect("left_set", "right_set"))
     similar = jaccard.is_reached(overlap, F.size("left_set") + F.size("right_set"))
-    return pairs.where(similar).select("left.root", "right.root").toDF("left", "right")
+    return pairs.where(similar).select("left_root", "right_root")
 
 
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -230,4 +232,5 @@ def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     moves = connected_components(links).toDF("root", "merged")
     root = F.coalesce("merged", "root")
     group = F.col("group").withField("part", root)
-    return members.join(moves, "root", "left").select("node", group, root).toDF(*members.columns)
+    moved = salted_join(members, moves, ["root"], "left")
+    return moved.select("node", group, root).toDF(*members.columns)

@@ -5,10 +5,12 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from opslake.llm import prefix_join
+from opslake.llm import components, prefix_join
 from opslake.llm.components import connected_components
 from opslake.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from opslake.operators.joins import salted_join
 from tests.llm.support import (
     CLASHING,
     bag,
@@ -18,7 +20,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 def classes_by_all_pairs(rows, width, threshold):
@@ -94,11 +96,30 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, as_if_large):
     text = prose(Random(3), 200)
     rows = [(4, text), (4, text), (9, text), (None, text), (7, text + " x"), (1, None), (2, "")]
     kept = drop_near_duplicates(with_clashing_columns(table(spark, rows)))
-    assert plan_of(kept).count("Exchange hashpartitioning(key__") == 2
+    assert "Exchange" not in plan_of(kept)
     assert bag(kept.select("doc_id", "text").collect()) == bag([(4, text), (1, None), (2, "")])
     assert untouched_columns(kept) == set(CLASHING)
 
 
+def test_one_huge_class_is_shared_out_without_adaptive_execution(spark, as_if_large, monkeypatch):
+    shares = {}
+
+    def measured(facts, lookup, keys, *how):
+        joined = salted_join(facts, lookup, keys, *how)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        if sum(sizes) > 1000:
+            shares[keys[0]] = max(shares.get(keys[0], 0), max(sizes) / sum(sizes))
+        return joined
+
+    for module in (components, prefix_join):
+        monkeypatch.setattr(module, "salted_join", measured)
+    text = prose(Random(5), 40)
+    docs = table(spark, [(number, f"{text} {number}") for number in range(2000)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
+    assert set(shares) == {"token", "left", "right", "root"} and max(shares.values()) < 0.3
+
+
 def test_no_documents_give_no_classes(spark):
     assert jaccard_classes(table(spark, [])).collect() == []
 
