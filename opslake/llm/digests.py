@@ -6,11 +6,9 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslake.operators.ordered import next_known, row_number, scan_in_order
-
 
 def list_digests(rows: DataFrame, key: str, number: str, chunk_size: int = 1000) -> DataFrame:
     """Each ``key`` with the ``sha256``, in hex, of its integers ``number``, rising, comma-joined.
@@ -19,14 +17,15 @@ def list_digests(rows: DataFrame, key: str, number: str, chunk_size: int = 1000)
     cannot be divided, is left to one task, and that holds a batch of chunks at a time.
     """
     pairs = rows.select(key, number).toDF("key", "number")
-    steps = {"place": row_number(), "goes_on": next_known(F.lit(True))}
-    chunk = F.expr(f"(place - 1) div {chunk_size:d}").alias("chunk")
+    ranges = pairs.repartitionByRange("key", "number").sortWithinPartitions("key", "number")
+    chunk = F.expr(f"monotonically_increasing_id() div {chunk_size:d}")
     text = F.array_join(F.sort_array(F.collect_list("number")).cast("array<string>"), ",")
     chunks = (
-        scan_in_order(pairs, ["key"], ["number"], steps)
-        .groupBy("key", chunk)
-        .agg(text.cast("binary").alias("text"), F.bool_or(F.isnull("goes_on")).alias("is_last"))
+        ranges.withColumn("chunk", chunk)
+        .groupBy("key", "chunk")
+        .agg(text.cast("binary").alias("text"))
     )
+    is_last = F.lead("chunk").over(Window.partitionBy("key").orderBy("chunk")).isNull()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = hashlib.sha256()
@@ -40,6 +39,7 @@ def list_digests(rows: DataFrame, key: str, number: str, chunk_size: int = 1000)
             keys = batch["key"].filter(batch["is_last"])
             yield pa.record_batch({"key": keys, "sha256": pa.array(finished, pa.string())})
 
-    in_order = chunks.repartition("key").sortWithinPartitions("key", "chunk")
+    by_key = chunks.repartition("key").withColumn("is_last", is_last)
+    in_order = by_key.sortWithinPartitions("key", "chunk")
     schema = chunks.select("key", F.lit("").alias("sha256")).schema
     return in_order.mapInArrow(digest, schema).toDF(key, "sha256")
