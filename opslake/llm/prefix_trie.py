@@ -54,7 +54,7 @@ def build_prefix_trie(
     has fewer, none if it is absent or null), followed by its own turns after as many. A null or
     negative ``head_turns`` leaves a conversation as it is.
 
-    Turns are ordered by ``turn``, null first, and ties by role and text. A repeated row is a further
+    Turns are ordered by ``turn``, null first, and ties by role and text. A repeated row is another
     turn. A null role or text is empty, texts of any length are compared whole, and rows without a
     ``conv_id`` are ignored, as are other columns. An empty table has no nodes, not even a root.
 

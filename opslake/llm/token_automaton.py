@@ -66,7 +66,7 @@ class TokenAutomaton:
         return labels[on_path], np.diff(np.cumsum(on_path)[gaps])
 
     def _index_labels(self, spellings: dict[int, tuple[int, ...]]) -> None:
-        """A trie of the labels read backwards, and each label's longest proper suffix among them."""
+        """A trie of the labels read backwards, and the longest label that each one ends with."""
         edges, label_at = {}, {}
         self._shorter = np.full(self._gap + 1, self._gap)
         for token in sorted(spellings, key=lambda token: len(spellings[token])):
