@@ -16,6 +16,7 @@ from opslake.execution import expand_rows
 from opslake.functions.names import unused_name
 from opslake.llm import warc_format
 from opslake.llm.frames import block_count, stored
+from opslake.llm.places import mark_at, with_places
 from opslake.llm.texts import slices
 from opslake.objects import ObjectFolder
 from opslake.operators.joins import join_lookup
@@ -40,6 +41,8 @@ def write_archives(
     Of the pages with one payload of at least ``min_bytes``, that with the smallest id is a
     response, and the others are revisit records that point to it and hold no payload. Smaller
     payloads are all responses. Only headers are shuffled by digest, reduced within tasks first.
+    Revisits are written from those headers. Responses are written where they lie, by tasks that are
+    told which of their rows to skip; pages that are no Parquet table are stored as one for that.
 
     Archives of about ``archive_bytes`` go to a new ``folder``. Its manifest is committed last and
     names only the files of tasks that succeeded, so a task that runs twice adds no records.
@@ -48,14 +51,14 @@ def write_archives(
     out its header. Rows that tie for the smallest id are all responses, and null ids come last. An
     empty table gives an empty manifest.
     """
-    spark = pages.sparkSession
+    spark, pages = pages.sparkSession, with_places(pages.select("page_id", "url", "html"))
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    captures = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    captures = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), "place")
     captures = captures.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")})
     captures = captures.withColumn("record_id", _record_id())
-    revisits = _revisits(stored(captures.where(F.col("size") >= min_bytes).drop("payload")))
-    records = join_lookup(captures, revisits, ["record_id"], "left")
-    records = records.withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
+    revisits = stored(_revisits(stored(captures.where(F.col("size") >= min_bytes).drop("payload"))))
+    responses = captures.where(mark_at("place", revisits.select("place", F.lit(1))).isNull())
+    records = responses.unionByName(revisits, allowMissingColumns=True).drop("place")
 
     store, date = ObjectFolder(spark, folder), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -142,19 +145,15 @@ def _record_id() -> Column:
 
 
 def _revisits(headers: DataFrame) -> DataFrame:
-    """The ``record_id`` of each revisit, and the header of its ``original``."""
+    """The header of each revisit, with that of its ``original``."""
     first = F.struct(F.isnull("page_id").alias("has_no_id"), "page_id", "record_id", "url")
     originals = (
         headers.groupBy("digest")
         .agg(F.min(first).alias("original"), F.count("*").alias("captures"))
         .where("captures > 1")
+        .drop("captures")
     )
-    return (
-        join_lookup(headers, originals, ["digest"])
-        .where("not page_id <=> original.page_id")
-        .select("record_id", "original")
-        .distinct()
-    )
+    return join_lookup(headers, originals, ["digest"]).where("not page_id <=> original.page_id")
 
 
 def _capture_record(capture: dict, date: str) -> bytes:

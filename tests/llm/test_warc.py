@@ -1,14 +1,17 @@
 """Pages survive the round trip through deduplicated archives."""
 
 import gzip
+import hashlib
 import io
 from datetime import UTC, datetime
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from opslake.llm import warc, warc_format
+from opslake.llm import places, queries, warc, warc_format
 from tests.llm.support import bag, prose, table, with_clashing_columns
+from tests.support import plan_of, settings
 
 PAGES = "page_id long, url string, html string"
 CAPTURED = datetime(2025, 4, 1, tzinfo=UTC)
@@ -43,6 +46,40 @@ def test_every_payload_comes_back_and_is_stored_once(spark, as_if_large, tmp_pat
     assert b"WARC-Refers-To-Date: 2025-04-01T00:00:00Z\r\n" in content
 
 
+def test_the_query_on_repeated_pages_is_right_and_shuffles_no_payload(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    random, plans, map_in_arrow = Random(2), [], type(spark.range(0)).mapInArrow
+    bodies = [prose(random, random.randint(5, 40)) for _ in range(300)]
+    pages = [(number, "http://example.org/", random.choice(bodies)) for number in range(600)]
+    writer = table(spark, pages, PAGES).repartition(3).write.option("parquet.block.size", 2000)
+    writer.parquet(str(tmp_path / "pages.parquet"))
+
+    def recording(rows, *arguments):
+        plans.extend([plan_of(rows)] * ("payload" in rows.columns))
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", recording)
+    monkeypatch.setattr(places, "_STRETCH_ROWS", 64)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        found = queries.warc_revisits(spark, str(tmp_path)).collect()
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+    expected, first = [], {}
+    for page_id, _, html in pages:
+        original = first.setdefault(html, page_id) if len(html) >= 100 else page_id
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(html), hashlib.sha256(html.encode()).hexdigest(), *kind))
+    assert bag(found) == bag(expected)
+
+
+def test_pages_that_share_a_row_of_their_table_are_told_apart(spark, tmp_path):
+    table(spark, [(None, None, "x" * 100)], PAGES).write.parquet(str(tmp_path / "one"))
+    pages = spark.read.parquet(f"{tmp_path}/one").withColumn("page_id", F.explode(F.lit([1, 2])))
+    found = round_trip(pages, tmp_path / "archives")
+    assert bag((row.page_id, row.refers_to) for row in found) == bag([(1, None), (2, 1)])
+
+
 def test_files_of_a_lost_task_are_not_read(spark, tmp_path):
     (tmp_path / "lost.warc.gz").write_bytes(
         warc_format.encode_record({"WARC-Type": "response"}, b"")
