@@ -3,29 +3,46 @@
 from __future__ import annotations
 
 PROPRIETARY = "LicenseRef-Proprietary"
+UNKNOWN = "unknown"
+
+# The versions of each GNU licence, and the conditions of each Creative Commons licence.
+_GNU = {
+    "GPL-1.0": ("General Public License", "1"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 # Full names, which the sentences of _DECLARATIONS take.
 _NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "MPL-2.0": ["the Mozilla Public License, v. 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
+    **{f"Apache-{v}": [f"the Apache License, Version {v}"] for v in ("1.1", "2.0")},
+    **{f"BSD-{n}-Clause": [f"the BSD {n}-Clause License"] for n in (2, 3, 4)},
+    **{
+        f"MPL-{v}": [f"the Mozilla Public License, {word} {v}" for word in ("v.", "Version")]
+        for v in ("1.0", "1.1", "2.0")
+    },
+    **{f"GFDL-1.{n}": [f"the GNU Free Documentation License, Version 1.{n}"] for n in (1, 2, 3)},
+    **{spdx: [f"the GNU {name}, version {version}"] for spdx, (name, version) in _GNU.items()},
+    **{
+        f"CC-{short}-{v}": [f"CC {short} {v}", f"a Creative Commons {name} {v} {scope} License"]
+        for short, name in _COMMONS.items()
+        for v, scope in _COMMONS_VERSIONS.items()
+    },
 }
 _DECLARATIONS = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}."]
 
@@ -42,6 +59,9 @@ _BSD_CONDITIONS = """
     above copyright notice, this list of conditions and the following disclaimer. Redistributions in
     binary form must reproduce the above copyright notice, this list of conditions and the following
     disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_ADVERTISING = """
+    All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the copyright holder."""
 _BSD_ENDORSEMENT = """
     Neither the name of the copyright holder nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior written
@@ -68,14 +88,12 @@ _NOTICES = {
         specific language governing permissions and limitations under the License.""",
     "BSD-2-Clause": _BSD_CONDITIONS,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT,
+    "BSD-4-Clause": _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_ENDORSEMENT,
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
-    "GPL-2.0": _GNU_NOTICE.format(name="General Public License", version=2),
-    "GPL-3.0": _GNU_NOTICE.format(name="General Public License", version=3),
-    "LGPL-3.0": _GNU_NOTICE.format(name="Lesser General Public License", version=3),
-    "AGPL-3.0": _GNU_NOTICE.format(name="Affero General Public License", version=3),
+    **{spdx: _GNU_NOTICE.format(name=name, version=v) for spdx, (name, v) in _GNU.items()},
     PROPRIETARY: "All rights reserved.",
 }
 

@@ -3,6 +3,10 @@
 Passages are compared with templates by the cosine of sparse TF-IDF vectors over words and word
 pairs. Everything is DataFrame code. Only distinct passages are scored, and none is passed over
 unless its terms prove that it is close to no template.
+
+Licences of one family differ in a word or a digit, which hardly moves a cosine. So a passage also
+has to agree with its template on the *qualifiers*: the version, and conditions such as "no
+derivatives".
 """
 
 from __future__ import annotations
@@ -11,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.expressions import let
-from opslake.llm.frames import stored
-from opslake.llm.license_templates import PROPRIETARY
+from opslake.llm.frames import block_count, stored
+from opslake.llm.license_templates import PROPRIETARY, UNKNOWN
 from opslake.operators.joins import Lookup, join_lookup
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|copyright)([-._][^/]*)?\z"
@@ -20,22 +24,45 @@ _COMMENT_HEADER = r"\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;)[^\n
 _PARAGRAPH_END = r"\n[ \t\r]*+\n"
 _SENTENCE_END = r"\n|(?<=[a-z0-9][.!]) ++(?=[A-Z])"
 _COSINE_DIGITS = 6
+_PASSAGE_BYTES_PER_TASK = 2 << 20
+# The ranks of findings, after 0 for a whole licence file and 1 for its title.
+_ANY_PASSAGE, _NO_GRANT, _UNMATCHED = 2, 3, 4
+
+# In lower-case text: the wordings of conditions, and a version after a word of a licence's name.
+_CONDITIONS = {
+    "nc": r"nc|non\W?commercial",
+    "nd": r"nd|no\W?deriv\w*",
+    "sa": r"sa|share\W?alike",
+    "lesser": r"lesser|library\W+general",
+    "affero": r"affero",
+    "advertising": r"advertising\W+materials",
+    "endorsement": r"endorse\W+or\W+promote",
+}
+_VERSION = (
+    r"(?:gpl|mpl|fdl|bsd|\b(?:licen[cs]e|apache|cc0|by|nc|nd|sa|attribution|either|foundation)"
+    r"|commercial|deriv\w*|alike)\W*+(?:version|v)?\W*+(\d(?:\.[1-9])?)(?!\d)"
+)
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.7) -> DataFrame:
     """The licence of each row of ``doc_id``, ``path`` and ``text``.
 
     ``templates`` has ``license`` and ``text``. A file's passages are its comment header and each
-    paragraph and sentence, wherever it stands; a licence file is also read as a whole. The closest
-    template within ``min_cosine`` names the licence, ties going to the first name, and "all rights
-    reserved" counts only if nothing is granted. A file that names none inherits from the best
-    licence file of the nearest directory at or above its own.
+    paragraph and sentence, wherever it stands. A licence file is read first as a whole and then by
+    its title. The closest template within ``min_cosine`` names the licence, ties going to the first
+    name, and "all rights reserved" counts only if nothing is granted. A file that names none
+    inherits from the best licence file of the nearest directory at or above its own.
+
+    The licence is ``unknown`` if the close templates all have another version or other conditions,
+    and for a licence file with words that match none. That too is inherited, so that nothing below
+    such a file gets the licence of a directory further up.
 
     The result has ``doc_id``, ``path``, ``license``, ``cosine``, ``origin`` (``own``, ``inherited``
     or ``none``) and ``license_path``, the file that named the licence.
 
     A null or empty text names no licence, and a null path neither gives nor inherits one. Every row
-    gets one row, also if it is repeated or its id is null. Either table may be empty.
+    gets one row, also if it is repeated or its id is null. Texts of any length are read whole.
+    Either table may be empty.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     directory = let(steps, lambda steps: F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))
@@ -46,6 +73,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
             "doc_id",
             "path",
             directory.alias("directory"),
+            (is_license_file & F.col("text").rlike(r"\p{L}")).alias("has_terms"),
             _passages(F.col("text"), is_license_file, vectors.cues(min_cosine)).alias("passages"),
         ).withColumn("notice", F.sha2(F.to_json("passages"), 256))
     )
@@ -53,7 +81,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     judged = findings.onto(files.where("notice is not null"), ["notice"], "left").unionByName(
         files.where("notice is null"), allowMissingColumns=True
     )
-    judged = stored(judged.select("doc_id", "path", "directory", "own"))
+    unread = F.when(F.col("has_terms"), _finding(F.lit(UNKNOWN), F.lit(None), F.lit(_UNMATCHED)))
+    own = F.coalesce("own", unread).alias("own")
+    judged = stored(judged.select("doc_id", "path", "directory", own))
     above = _nearest_grants(judged.where(is_license_file & F.isnotnull("own")), judged)
     has_own, inherits = F.isnotnull("own"), F.isnotnull("grant")
     finding = F.coalesce("own", "grant.own")
@@ -74,7 +104,7 @@ def template_cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     ``1 + ln(licences / licences that use it)``, so what tells licences apart counts most. A term of
     no template, such as an owner's name, gets the lowest weight.
     """
-    return _TemplateVectors(templates).cosines(passages)
+    return _TemplateVectors(templates).cosines(passages).select("id", "template.license", "cosine")
 
 
 class _TemplateVectors:
@@ -83,20 +113,22 @@ class _TemplateVectors:
     def __init__(self, templates: DataFrame):
         templates = templates.select("license", "text").dropna().distinct()
         licenses = templates.select("license").distinct().count()
-        template = F.struct("license", F.xxhash64("text").alias("wording")).alias("id")
+        wording = F.xxhash64("text").alias("wording")
+        template = F.struct("license", wording, _qualifiers(F.col("text"))).alias("id")
         terms = stored(_term_frequencies(templates.select(template, "text")))
         idf = 1 + F.log(licenses / F.count_distinct("id.license"))
         self._vocabulary = Lookup(terms.groupBy("term").agg(idf.alias("idf")))
-        self._postings = self._unit_vectors(terms).toDF("term", "template", "template_weight")
+        self._postings = self._unit_vectors(terms, 0).toDF("term", "template", "template_weight")
 
-    def cosines(self, passages: DataFrame) -> DataFrame:
-        """The result of ``template_cosines`` for these templates."""
+    def cosines(self, passages: DataFrame, min_cosine: float = 0) -> DataFrame:
+        """``id``, ``template`` and ``cosine``, where that is at least ``min_cosine``."""
         cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), _COSINE_DIGITS)
+        vectors = self._unit_vectors(_term_frequencies(passages), min_cosine)
         return (
-            join_lookup(self._unit_vectors(_term_frequencies(passages)), self._postings, ["term"])
+            join_lookup(vectors, self._postings, ["term"])
             .groupBy("id", "template")
             .agg(cosine.alias("cosine"))
-            .select("id", "template.license", "cosine")
+            .where(F.col("cosine") >= min_cosine)
         )
 
     def cues(self, min_cosine: float) -> list[str]:
@@ -114,15 +146,25 @@ class _TemplateVectors:
         cues = self._postings.withColumn("reach", reach).where(needed).select("term").distinct()
         return sorted(row.term for row in cues.collect())
 
-    def _unit_vectors(self, terms: DataFrame) -> DataFrame:
-        weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-        weighted = self._vocabulary.onto(terms, ["term"], "left").withColumn("weight", weight)
-        length = F.expr("sqrt(sum(weight * weight) over (partition by id))")
-        return weighted.select("term", "id", (F.col("weight") / length).alias("weight"))
+    def _unit_vectors(self, terms: DataFrame, min_cosine: float) -> DataFrame:
+        """The templates' terms in each unit vector, unless they cannot reach ``min_cosine``."""
+        weight, is_known = F.col("tf") * F.coalesce("idf", F.lit(1.0)), F.isnotnull("idf")
+        entry = F.struct("term", weight.alias("weight"))
+        vectors = self._vocabulary.onto(terms, ["term"], "left").groupBy("id").agg(
+            F.collect_list(F.when(is_known, entry)).alias("known"),
+            F.sqrt(F.sum(F.when(is_known, weight * weight))).alias("reach"),
+            F.sqrt(F.sum(weight * weight)).alias("length"),
+        )
+        near = vectors.where(F.col("reach") / F.col("length") >= min_cosine - 10**-_COSINE_DIGITS)
+        entries = near.select("id", "length", F.inline("known"))
+        return entries.select("term", "id", (F.col("weight") / F.col("length")).alias("weight"))
 
 
 def _passages(text: Column, is_license_file: Column, cues: list[str]) -> Column:
-    """The distinct parts of a text that hold one of the terms ``cues``; null if it holds none."""
+    """The parts of a text that hold one of the terms ``cues``; null if it holds none.
+
+    The first two are the whole text and the title of a licence file, and null for another file.
+    """
     terms = [F.lit(cue) for cue in cues]
     first_words = [F.lit(word) for word in sorted({cue.split(" ")[0] for cue in cues})]
 
@@ -136,11 +178,20 @@ def _passages(text: Column, is_license_file: Column, cues: list[str]) -> Column:
         return let(_words(part), cues_among) > 0
 
     parts = F.concat(
-        F.array(F.regexp_extract(text, _COMMENT_HEADER, 0), F.when(is_license_file, text)),
-        F.when(text.rlike(_PARAGRAPH_END), F.split(text, _PARAGRAPH_END)).otherwise(F.array()),
+        F.array(F.regexp_extract(text, _COMMENT_HEADER, 0)),
+        F.split(text, _PARAGRAPH_END),
         F.split(text, _SENTENCE_END),
     )
-    return F.when(has_cue(text), F.array_distinct(F.filter(parts, has_cue)))
+    title = F.split(F.regexp_replace(text, r"\A\s+", ""), _PARAGRAPH_END, 2)[0]
+    leading = F.array(F.when(is_license_file, text), F.when(is_license_file, title))
+    return F.when(has_cue(text), F.concat(leading, F.array_distinct(F.filter(parts, has_cue))))
+
+
+def _qualifiers(text: Column) -> Column:
+    lowered = F.lower(text)
+    versions = F.array_sort(F.array_distinct(F.regexp_extract_all(lowered, F.lit(_VERSION))))
+    met = (F.when(lowered.rlike(rf"\b(?:{words})\b"), name) for name, words in _CONDITIONS.items())
+    return F.concat_ws(" ", *met, versions).alias("qualifiers")
 
 
 def _words(text: Column) -> Column:
@@ -163,22 +214,36 @@ def _findings(files: DataFrame, vectors: _TemplateVectors, min_cosine: float) ->
     """Per ``notice``, which is a file's list of passages, its best match as a struct ``own``."""
     passages = stored(
         files.where("notice is not null")
-        .select("notice", F.explode("passages").alias("text"))
+        .select("notice", F.posexplode("passages").alias("place", "text"))
+        .dropna()
         .distinct()
         .withColumn("id", F.unhex(F.md5("text")))
     )
     # Dealt out by id, a passage is scored where it lies, and its terms need no shuffle.
-    cosines = vectors.cosines(passages.select("id", "text").repartition("id").distinct())
-    finding = F.struct(
-        (F.col("license") == PROPRIETARY).alias("grants_nothing"),
-        (1 - F.col("cosine")).alias("distance"),
-        "license",
-        "cosine",
+    (size,) = passages.agg(F.sum(F.octet_length("text"))).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(block_count(size, _PASSAGE_BYTES_PER_TASK), cores)
+    distinct = passages.select("id", "text").distinct().repartition(tasks, "id")
+    # A passage is close to no more templates than there are.
+    close = F.collect_list(F.struct("template.*", "cosine")).alias("close")
+    scored = vectors.cosines(distinct, min_cosine).groupBy("id").agg(close)
+
+    found = join_lookup(passages, scored, ["id"]).select(
+        "notice", "place", _qualifiers(F.col("text")).alias("own_qualifiers"), F.inline("close")
     )
-    close = cosines.where(F.col("cosine") >= min_cosine)
-    best = close.groupBy("id").agg(F.min(finding).alias("own"))
-    found = join_lookup(passages.select("notice", "id"), best, ["id"])
-    return found.groupBy("notice").agg(F.min("own").alias("own"))
+    name = F.when(F.col("qualifiers") == F.col("own_qualifiers"), F.col("license"))
+    rank = F.when(name == PROPRIETARY, _NO_GRANT).otherwise(F.least("place", F.lit(_ANY_PASSAGE)))
+    finding = _finding(F.coalesce(name, F.lit(UNKNOWN)), F.col("cosine"), rank)
+    best = F.min_by(finding, F.struct(name.isNull(), finding)).alias("own")
+    by_passage = found.groupBy("notice", "place").agg(best)
+    return by_passage.groupBy("notice").agg(F.min("own").alias("own"))
+
+
+def _finding(name: Column, cosine: Column, rank: Column) -> Column:
+    """A struct that sorts the more telling of two findings first."""
+    cosine = cosine.cast("double")
+    fields = {"rank": rank, "distance": 1 - cosine, "license": name, "cosine": cosine}
+    return F.struct(*(value.alias(field) for field, value in fields.items()))
 
 
 def _nearest_grants(license_files: DataFrame, files: DataFrame) -> DataFrame:

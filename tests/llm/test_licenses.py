@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from opslake.llm.license_templates import PROPRIETARY, standard_templates
+from opslake.llm.license_templates import PROPRIETARY, UNKNOWN, standard_templates
 from opslake.llm.licenses import scan_licenses, template_cosines
 from tests.llm.support import bag, prose, table, with_clashing_columns
 
@@ -57,7 +57,9 @@ def test_own_notices_come_before_the_nearest_licence_file(spark, as_if_large):
         ("./p//empty", None, "MIT", "p/LICENSE"),
         ("p/a/own.py", f"{header}import os", "Apache-2.0", "p/a/own.py"),
         ("p/v/COPYING.txt", notice["BSD-3-Clause"], "BSD-3-Clause", "p/v/COPYING.txt"),
-        ("p/v/w/LICENSE", "To be decided.", "BSD-3-Clause", "p/v/COPYING.txt"),
+        ("p/v/u/LICENSE", "To be decided.", UNKNOWN, "p/v/u/LICENSE"),
+        ("p/v/u/x.c", "", UNKNOWN, "p/v/u/LICENSE"),
+        ("p/v/w/LICENSE", " ", "BSD-3-Clause", "p/v/COPYING.txt"),
         ("p/v/w/x.c", "", "BSD-3-Clause", "p/v/COPYING.txt"),
         ("p/vv/x.c", "Their driving license had expired.", "MIT", "p/LICENSE"),
         ("q/LICENSE-2", "Licensed under the MIT License.", "MIT", "q/LICENSE-2"),
@@ -97,6 +99,37 @@ def test_a_bare_licence_name_comes_before_an_ancestors_licence(spark):
     }
 
 
+def test_a_licence_is_never_taken_for_a_sibling(spark):
+    # The licence files are made up for the test: a title, and a body that mentions something else.
+    body = f"\n\n{prose(Random(4), 500)}"
+    body += "\n\nOr apply the\nGNU General Public License, version 3\n\nAll Rights Reserved."
+    cases = {
+        "This work is licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+        "Creative Commons Attribution-NoDerivs 3.0 Unported License (CC BY-ND 3.0)": "CC-BY-ND-3.0",
+        "This work is licensed under CC BY-NC-ND 5.0.": UNKNOWN,
+        "This work is licensed under the GNU General Public License, version 4.": UNKNOWN,
+        "This work is licensed under the GNU General Public License.": UNKNOWN,
+        "Released under the MIT License, non-commercial.": UNKNOWN,
+        "Tool v2.1: Released under the MIT License.": "MIT",
+    }
+    titles = {
+        "\n GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999": "LGPL-2.1",
+        "GNU GENERAL PUBLIC LICENSE\n Version 1, February 1989": "GPL-1.0",
+        "MOZILLA PUBLIC LICENSE\n Version 1.1": "MPL-1.1",
+        "MOZILLA PUBLIC LICENSE\n Version 1.7": UNKNOWN,
+    }
+    templates = standard_templates()
+    rows = [(f"{n}/notes", text, name) for n, (text, name) in enumerate(cases.items())]
+    rows += [(f"t{n}/LICENSE", text + body, name) for n, (text, name) in enumerate(titles.items())]
+    rider = f"MIT License\n{templates[0][1]}\n\nFor non-commercial use only."
+    rows += [("rider/LICENSE", rider, UNKNOWN)]
+    rows += [(f"own{n}", text, name) for n, (name, text) in enumerate(templates)]
+    files = table(spark, [(None, path, text) for path, text, _ in rows], FILES)
+    found = scan_licenses(files, table(spark, templates, TEMPLATES)).collect()
+    assert {row.path: row.license for row in found} == {path: name for path, _, name in rows}
+
+
 def test_templates_in_any_words_find_what_scoring_every_passage_finds(spark):
     # The templates and texts are made up for the test.
     random, words = Random(3), "frei nutzbar für alle только для себя 2".split()
@@ -118,4 +151,4 @@ def test_empty_tables(spark):
         table(spark, [], FILES), table(spark, templates, TEMPLATES)
     ).collect() == []
     unknown = scan_licenses(table(spark, files, FILES), table(spark, [], TEMPLATES))
-    assert unknown.first().origin == "none"
+    assert unknown.first().license == UNKNOWN
