@@ -104,7 +104,7 @@ def template_cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     ``1 + ln(licences / licences that use it)``, so what tells licences apart counts most. A term of
     no template, such as an owner's name, gets the lowest weight.
     """
-    return _TemplateVectors(templates).cosines(passages).select("id", "template.license", "cosine")
+    return _TemplateVectors(templates).cosines(passages).select("id", "license", "cosine")
 
 
 class _TemplateVectors:
@@ -112,35 +112,38 @@ class _TemplateVectors:
 
     def __init__(self, templates: DataFrame):
         templates = templates.select("license", "text").dropna().distinct()
+        templates = stored(templates.withColumn("template", F.monotonically_increasing_id()))
         licenses = templates.select("license").distinct().count()
-        wording = F.xxhash64("text").alias("wording")
-        template = F.struct("license", wording, _qualifiers(F.col("text"))).alias("id")
+        self._names = templates.select("template", "license", _qualifiers(F.col("text")))
+        template = F.struct("license", "template").alias("id")
         terms = stored(_term_frequencies(templates.select(template, "text")))
         idf = 1 + F.log(licenses / F.count_distinct("id.license"))
         self._vocabulary = Lookup(terms.groupBy("term").agg(idf.alias("idf")))
-        self._postings = self._unit_vectors(terms, 0).toDF("term", "template", "template_weight")
+        postings = self._unit_vectors(terms, 0).select("term", "id.template", "weight")
+        self._postings = postings.toDF("term", "template", "template_weight")
 
     def cosines(self, passages: DataFrame, min_cosine: float = 0) -> DataFrame:
-        """``id``, ``template`` and ``cosine``, where that is at least ``min_cosine``."""
+        """``id``, ``cosine``, ``license`` and ``qualifiers`` for each template close enough."""
         cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), _COSINE_DIGITS)
         vectors = self._unit_vectors(_term_frequencies(passages), min_cosine)
-        return (
+        close = (
             join_lookup(vectors, self._postings, ["term"])
             .groupBy("id", "template")
             .agg(cosine.alias("cosine"))
             .where(F.col("cosine") >= min_cosine)
         )
+        return join_lookup(stored(close), self._names, ["template"])
 
     def cues(self, min_cosine: float) -> list[str]:
         """Terms of which every passage within ``min_cosine`` of a template holds at least one.
 
         A cosine is at most the length of the part of the template's vector that the passage shares.
-        So each template's shortest terms, which plain text holds most often, are left out for as
-        long as they cannot reach ``min_cosine`` together.
+        So terms are left out for as long as they cannot reach ``min_cosine`` together: first those
+        that weigh least for how often plain text holds them, judged by their length.
         """
         reach = F.expr(
-            "sqrt(sum(template_weight * template_weight)"
-            " over (partition by template order by length(term), term))"
+            "sqrt(sum(template_weight * template_weight) over (partition by template"
+            " order by template_weight * pow(2, length(term)), term))"
         )
         needed = F.col("reach") >= min_cosine - 10**-_COSINE_DIGITS
         cues = self._postings.withColumn("reach", reach).where(needed).select("term").distinct()
@@ -225,7 +228,7 @@ def _findings(files: DataFrame, vectors: _TemplateVectors, min_cosine: float) ->
     tasks = max(block_count(size, _PASSAGE_BYTES_PER_TASK), cores)
     distinct = passages.select("id", "text").distinct().repartition(tasks, "id")
     # A passage is close to no more templates than there are.
-    close = F.collect_list(F.struct("template.*", "cosine")).alias("close")
+    close = F.collect_list(F.struct("license", "qualifiers", "cosine")).alias("close")
     scored = vectors.cosines(distinct, min_cosine).groupBy("id").agg(close)
 
     found = join_lookup(passages, scored, ["id"]).select(
