@@ -73,9 +73,8 @@ class KeyedTable(Table):
         """Merge ``rows`` in, once per ``batch``; with ``one_per_key`` they need no folding."""
         return self.append(self._by_shard(rows if one_per_key else self.fold(rows)), batch)
 
-    def compact(self) -> None:
-        """Rewrite all batches as one, with a single row per key."""
-        self.replace(self._by_shard(self.fold(self._load(self._live()))))
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self._by_shard(self.fold(rows))
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
         """Gathers a small shard into one file and shares a large one out over many tasks."""

@@ -26,6 +26,7 @@ from opslake.operators.joins import Lookup
 
 # The table's own partition columns are no identifiers, so that no column of the caller clashes.
 _WEEK = "table-week"
+_UNNAMED = "unnamed-"
 
 
 class TableNotFound(LookupError):
@@ -104,19 +105,24 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite all batches as one, so that readers have fewer files to open."""
-        self.replace(self.read())
+        if len(self._live()) > 1:
+            self.replace(self._compacted(self._load(self._live())))
 
     def obsolete_paths(self) -> list[str]:
-        """The folders of replaced batches. Markers stay, so that such a batch remains known."""
-        live = set(self._live())
-        paths = [self.folder_of(batch) for batch in self.batches() if batch not in live]
+        """The folders of replaced batches, but for the last named one, which may be offered again.
+
+        Markers stay, so that a batch remains known without its folder.
+        """
+        named = [batch for batch in self.batches() if not batch.startswith(_UNNAMED)]
+        needed = {*self._live(), *named[-1:]}
+        paths = [self.folder_of(batch) for batch in self.batches() if batch not in needed]
         return [path for path in paths if storage.exists(self.spark, path)]
 
     def _write(self, rows: DataFrame, batch: str, replaces: bool) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", batch, re.ASCII):
             raise ValueError(f"a batch name holds only letters, digits, '_' and '-': {batch!r}")
         attempt = uuid.uuid4().hex
-        batch = batch or attempt
+        batch = batch or _UNNAMED + attempt
         if not self.has(batch):
             number, rows = self.version() + 1, rows.withColumns(self._own_partitions)
             folder = f"table-batch={number}_{attempt[:12]}"
@@ -125,8 +131,13 @@ class Table:
             marker = _Marker(number, batch, folder, replaces, rows.schema.json())
             storage.write_marker(self.spark, self._marker_path(batch), json.dumps(marker._asdict()))
             self._markers[batch] = marker
+        elif not storage.exists(self.spark, self.folder_of(batch)):
+            return self._load(self._live()).limit(0)
         return self._load([batch])
 
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _names(self) -> list[str]:
         names = storage.names_in(self.spark, f"{self.path}/_batches")
         return [name.removesuffix(".json") for name in names if name.endswith(".json")]

@@ -21,3 +21,7 @@ class ItemChanges(StreamJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self.store.apply(rows, batch)
+
+    def compact(self) -> None:
+        self.store.history.compact()
+        self.store.heads.compact()

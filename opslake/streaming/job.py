@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opslake.session import temporarily
+from opslake.sinks.tables import Table
 
 # A table that a job looks things up in. A DataFrame knows only the files that were there when it
 # was made, so a job that keeps running needs a function that reads the table anew.
@@ -68,3 +69,9 @@ class StreamJob:
         """Process all input that is new since the last run, then return; for use by a scheduler."""
         self.start(stream, interval=None).awaitTermination()
         return self
+
+    def compact(self) -> None:
+        """While the job is stopped, rewrite each of its tables as one batch."""
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.compact()

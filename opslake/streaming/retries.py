@@ -24,6 +24,7 @@ from opslake.streaming.job import StreamJob
 Target = Callable[[dict, int], bool]
 
 _NEVER = 2**62
+_OPEN = ["event", "attempt_no", "due"]
 _ATTEMPT = "attempt_no int, due bigint, age_seconds bigint, outcome string, error string"
 
 
@@ -90,7 +91,8 @@ class EventRetrier(StreamJob):
     def advance(self, until: datetime | None = None) -> Self:
         """While the job is stopped, make the attempts due by ``until``; without it, all of them."""
         clock = _NEVER if until is None else round(until.timestamp() * MICROS)
-        self._call(self._waiting().limit(0), clock, f"advance-{self._calls.version()}")
+        nothing_new = self._waiting().select(*_OPEN).limit(0)
+        self._call(nothing_new, clock, f"advance-{self._calls.version()}")
         self._publish()
         return self
 
@@ -100,15 +102,24 @@ class EventRetrier(StreamJob):
         due_at = F.timestamp_micros("due").alias("due_at")
         return made.select("event_id", "attempt_no", due_at, "age_seconds", "outcome", "error")
 
+    def compact(self) -> None:
+        # The outputs get the batch's name first, so that its ended events are not published again.
+        self._publish()
+        batch = f"compact-{self._calls.version()}"
+        for output in (self.delivered, self.dead_letters):
+            output.replace(output.read(), batch)
+        made = self._calls.read().where(F.col("outcome") != "waiting")
+        self._calls.replace(made.union(self._waiting()), batch)
+
     def _waiting(self) -> DataFrame:
         """Each batch hands the attempts that are not due yet on to the next."""
         last = self._calls.read_batches(self._calls.batches()[-1:])
-        return last.where(F.col("outcome") == "waiting").select("event", "attempt_no", "due")
+        return last.where(F.col("outcome") == "waiting")
 
     def _call(self, fresh: DataFrame, clock: int, batch: str) -> None:
         """Make the attempts that are due. This one write is all that calls the target."""
-        open_events = fresh.union(self._waiting()) if self._calls.exists() else fresh
-        open_events = open_events.toDF("event", "attempt_no", "due").select("*", "event.*")
+        open_events = fresh.union(self._waiting().select(*_OPEN)) if self._calls.exists() else fresh
+        open_events = open_events.toDF(*_OPEN).select("*", "event.*")
         inputs = open_events.select(
             *("event_id", "received_at", "event", "attempt_no", "due"),
             F.unix_micros(event_time()).alias("happened"),

@@ -58,7 +58,9 @@ def test_batches_and_a_crash_change_nothing(tmp_path, run, crash_before_writing)
     run(*samples[:200])
     with crash_before_writing("statuses"):
         run(*samples[200:350])
-    job = run(*samples[350:]).flush().flush()
+    job = run(*samples[350:]).flush()
+    job.compact()
+    job.flush()
 
     expected = expected_rows("alarm_retractions_stream", tmp_path)
     assert set(expected["status"].to_pylist()) == {"confirmed", "missed", "withdrawn"}

@@ -44,6 +44,7 @@ def test_retries_wait_for_their_time_and_each_attempt_is_made_once(
         run(event("slow", 0, 2), event("fine", 40))
     last = run(old).advance(until=at(89))
     assert last.attempts().where("event_id = 'down'").count() == 3
+    last.compact()
 
     attempts = job().advance().advance().attempts()
     expected = {

@@ -3,6 +3,7 @@
 import io
 import json
 import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -67,10 +68,12 @@ def test_compacting_leaves_one_batch_and_forgets_none(spark, tmp_path):
 
     merge(1, 2, 3, 2)
     totals.compact()
+    first, _second = totals.obsolete_paths()
+    shutil.rmtree(first)
     merge(1, 4)
     assert_same_rows(totals.read(), [(0, 10), (1, 10)])
     assert len({Path(file).parent for file in totals.read().inputFiles()}) == 2
-    assert len(totals.obsolete_paths()) == 3
+    assert len(totals.obsolete_paths()) == 2
 
 
 def test_reading_a_span_of_time_opens_only_the_weeks_that_overlap_it(spark, tmp_path):
