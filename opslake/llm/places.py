@@ -7,6 +7,7 @@ to the shared folder, a bounded file per stretch, and each task of a scan reads
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import lru_cache
@@ -51,6 +52,7 @@ def mark_at(place: str, marks: DataFrame) -> Column:
     path = new_folder(spark, "marks")
     write_files(files.toDF("key", "content"), path)
     folder = ObjectFolder(spark, path)
+    folder.put("complete", io.BytesIO())
 
     def marks_of(stretch: int) -> pa.Array:
         numbers = np.ma.masked_all(_STRETCH_ROWS, np.int64)
@@ -60,6 +62,8 @@ def mark_at(place: str, marks: DataFrame) -> Column:
         return pa.array(numbers)
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A stretch without marks has no file, so a folder that is gone must fail here.
+        folder.open("complete").close()
         recent = lru_cache(maxsize=16)(marks_of)
         for places in batches:
             stretches, rows = (field.to_numpy() for field in places.flatten())
