@@ -121,7 +121,7 @@ def _groups(members: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _postings(groups: DataFrame) -> DataFrame:
-    """A ``token``, the ``leader`` and a struct ``posting`` for each token of each group's prefix."""
+    """A ``token``, the ``leader`` and a struct ``posting`` per token of each group's prefix."""
     place = (F.col("group.own") + F.col("index")).alias("place")
     posting = F.struct("group", "root", "leader", place).alias("posting")
     tokens = groups.select("*", F.posexplode("prefix").alias("index", "token"))
