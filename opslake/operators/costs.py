@@ -43,10 +43,11 @@ def meter_usage(
     group, message = F.col("log_group"), F.col("message")
     is_report = group.startswith(FUNCTION_GROUPS) & message.startswith("REPORT RequestId:")
     billed_ms = F.coalesce(F.regexp_extract(message, _BILLED_FIELD, 1).try_cast("double"), F.lit(0))
+    size = F.octet_length(message).alias("size")
     logged = _metered(
         lines,
         [group, utc_date("logged_at")],
-        ["line_id", F.when(is_report, billed_ms).alias("ms"), F.octet_length(message).alias("size")],
+        ["line_id", F.when(is_report, billed_ms).alias("ms"), size],
         invocations=F.nullifzero(F.count("ms")),
         compute=F.sum("ms") / 1000 * memory_gb,
         log_ingest=F.sum("size") / GB,
