@@ -9,8 +9,8 @@ from opslake.llm.arrays import offsets_of, ranges, row_prints
 
 def long_factors(
     words: np.ndarray, lengths: np.ndarray, shortest: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the factors of at least ``shortest`` words.
+) -> np.ndarray:
+    """The starts, ends and sources of the factors of at least ``shortest`` words.
 
     ``words`` holds passages of these ``lengths`` end to end, earliest first. A factor copies from
     any earlier place of the block, and is extended word by word as far as it goes. A match may
@@ -23,18 +23,16 @@ def long_factors(
     passage_end = np.repeat(offsets[1:], lengths)
     seeds, sources = _index(words, offsets, shortest)
     cursor, stop = offsets[:-1], offsets[1:]
-    starts, ends = [seeds[:0]], [seeds[:0]]
+    factors = [np.empty((3, 0), np.int64)]
     while len(cursor):
         seed = np.searchsorted(seeds, cursor)
         has_seed = seeds[seed] < stop
         start, source, stop = seeds[seed[has_seed]], sources[seed[has_seed]], stop[has_seed]
         room = np.minimum(stop - start, passage_end[source] - source)
         length = _common_lengths(words, start, source, room)
-        is_long = length >= shortest
-        starts.append(start[is_long])
-        ends.append((start + length)[is_long])
+        factors.append(np.array([start, start + length, source])[:, length >= shortest])
         cursor = start + np.maximum(length - shortest, 0) + 1
-    return np.concatenate(starts), np.concatenate(ends)
+    return np.concatenate(factors, axis=1)
 
 
 def _index(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

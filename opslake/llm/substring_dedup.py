@@ -5,18 +5,20 @@ corpus is cut into passages of consecutive windows with one anchor, and the pass
 reference blocks by anchor. Equal windows have equal anchors, so each part of a document meets the
 only block that can hold a match, which is as good as parsing it against all of them.
 
-Two kinds of passage need no parsing and are never sent: one whose anchor is unique is all literal,
-and a later copy of another is a single factor.
+A passage whose anchor is unique cannot match, and is never sent. All others are parsed, copies too.
+Factors that continue each other across the ends of passages are then joined, and words are removed
+only where a factor names their source.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions.names import unused_name
@@ -26,6 +28,7 @@ from opslake.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    row_prints,
     runs,
     struct_array,
     window_prints,
@@ -34,12 +37,18 @@ from opslake.llm.frames import block_count, block_of, stored
 from opslake.llm.lempel_ziv import long_factors
 from opslake.llm.texts import WHITE_SPACE, Words, slices, text_function
 from opslake.llm.unshared import Holdings, unshared_counts
-from opslake.operators.skew import key_hash, sample_hot_keys
+from opslake.operators.joins import Lookup
+from opslake.operators.skew import DEFAULT_MAX_GROUP_ROWS, MAX_GROUP_ROWS_SETTING
 
 _DOCUMENT = ["place", "variant"]
+_SOURCE = ["source_place", "source_variant"]
 _STRETCH = "place long, variant int, first int, windows int"
+_PASSAGE = "anchor long, place long, variant int, first int, passage binary"
+# A factor, or else a window that is still open, as a passage.
+_PARSED = f"{_PASSAGE}, length int, source_place long, source_variant int, shift int"
 _RESULT = "n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept string"
 
+_LAST_PLACE = 2**63 - 1
 _MAX_PASSAGE_WINDOWS = 64
 _PASSAGES_PER_BLOCK = 25_000
 _BYTES_PER_PASSAGE = 20
@@ -52,6 +61,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, output: str = "deduplicate
     with a smaller id, or earlier in the same one. Words are what lies between ASCII white space,
     compared by 64-bit fingerprints. The fields are ``n_words``, ``n_removed``, the removed
     ``spans`` in words from 0 with exclusive ends, and the ``kept`` words joined by single spaces.
+    The spans are the union of the ``factors``, each of which repeats the words of the document
+    ``source_id`` from ``source_start`` on. That is an earlier place, though not always the first.
 
     A null or blank text has no words, and one of any length is read whole. Rows with the same id
     and text are one document and get the same result. Different texts under one id are ordered by
@@ -59,25 +70,20 @@ def remove_repeats(docs: DataFrame, window: int = 50, output: str = "deduplicate
     """
     keyed = docs.select(*_document_key(), "text")
     unique = stored(_per_document(_unique_stretches(keyed, window)))
-    passages = stored(_earliest(_open_passages(keyed.join(unique, _DOCUMENT, "left"), window)))
-    parsed = _per_document(_literal_stretches(passages, window))
-    key, literals = unused_name(docs, f"{output}_key"), unused_name(docs, f"{output}_literals")
-    found = stored(
-        unique.union(parsed)
-        .groupBy(F.struct(*_DOCUMENT).alias(key))
-        .agg(F.flatten(F.collect_list("literals")).alias(literals))
-    )
-    cut = text_function(lambda texts, stretches: _cut(texts, stretches, window), _RESULT)
+    passages = stored(_open_passages(keyed.join(unique, _DOCUMENT, "left"), window))
+    key, factors = unused_name(docs, f"{output}_key"), unused_name(docs, f"{output}_factors")
+    found = stored(_joined(_factors(passages, window))).toDF(key, factors)
+    cut = text_function(_cut, _RESULT)("text", f"{factors}.start", f"{factors}.end")
     return (
         docs.withColumn(key, F.struct(*_document_key()))
         .join(found, key, "left")
-        .withColumn(output, cut("text", literals))
-        .drop(key, literals)
+        .withColumn(output, cut.withField("factors", F.coalesce(factors, F.array())))
+        .drop(key, factors)
     )
 
 
 def _document_key() -> list[Column]:
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_PLACE))
     return [place.alias("place"), F.hash("text").alias("variant")]
 
 
@@ -160,66 +166,101 @@ def _open_passages(documents: DataFrame, window: int) -> DataFrame:
             texts = pa.array(words.passages(word, word + windows + window - 2), pa.binary())
             yield passages.drop_columns(["word", "windows"]).append_column("passage", texts)
 
-    return documents.mapInArrow(
-        cut_out, "anchor long, place long, variant int, first int, passage binary"
-    )
+    return documents.mapInArrow(cut_out, _PASSAGE)
 
 
-def _earliest(passages: DataFrame) -> DataFrame:
-    """The first occurrence of each passage. Copies are dropped within tasks, before the shuffle."""
-    origin = F.min(F.struct(*_DOCUMENT, "first")).alias("origin")
-    return passages.groupBy("anchor", "passage").agg(origin).select("anchor", "origin.*", "passage")
-
-
-def _split_hot_anchors(passages: DataFrame, window: int) -> DataFrame:
-    """Cut the passages of very common anchors into windows, each of which is its own anchor."""
-    hot = sample_hot_keys(passages, ["anchor"])
-    if not hot:
-        return passages
-    is_hot = key_hash(["anchor"]).isin(list(hot))
-    text = F.array_join(F.slice("words", F.col("shift") + 1, window), " ").cast("binary")
-    windows = (
-        passages.where(is_hot)
-        .withColumn("words", F.split(F.col("passage").cast("string"), WHITE_SPACE))
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-        .withColumns(
-            {"anchor": F.xxhash64(text), "passage": text, "first": F.expr("first + shift")}
+def _factors(passages: DataFrame, window: int) -> DataFrame:
+    """The factors of the stored ``passages``, which hold every window that occurs earlier.
+
+    The passages of a hot anchor are shared out over several blocks. A window that is the first of
+    its kind in such a block is parsed again in the next round, with its own fingerprint as anchor.
+    So each round divides the copies of a window by the bound on a group.
+    """
+    spark = passages.sparkSession
+    limit = max(int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS))), 2)
+    cores, rounds = spark.sparkContext.defaultParallelism, []
+    while True:
+        sizes = passages.groupBy("anchor").agg(F.ceil(F.count("*") / limit).alias("parts"))
+        hot = Lookup(sizes.where("parts > 1"))
+        blocks = max(block_count(passages.count(), _PASSAGES_PER_BLOCK), cores)
+        numbered = passages.withColumn("row", F.col("_metadata.row_index"))
+        part = block_of(F.col("parts"), "place", "row")
+        dealt = hot.onto(numbered, ["anchor"], "left").select(
+            block_of(blocks, "anchor", part).alias("block"),
+            F.isnotnull("parts").alias("is_hot"),
+            *(*_DOCUMENT, "first", "passage"),
         )
+        parsed = dealt.groupBy("block").applyInArrow(lambda block: _parse(block, window), _PARSED)
+        if hot.is_empty:
+            return reduce(DataFrame.union, rounds, parsed)
+        parsed = stored(parsed)
+        rounds.append(parsed.where(F.isnotnull("length")))
+        passages = parsed.where(F.isnotnull("anchor"))
+
+
+def _parse(block: pa.Table, window: int) -> pa.Table:
+    """The factors of a reference block, and the windows of its hot passages that lie in none."""
+    order = [*_DOCUMENT, "first"]
+    block = block.sort_by([(name, "ascending") for name in order])
+    # A repeated row is the same document, and must not become its own source.
+    block = block.take(runs(*(block[name].to_numpy() for name in order))[0])
+    words = Words(block["passage"].combine_chunks())
+    prints, owners = words.prints(), owners_of(words.counts)
+    begins, ends, sources = long_factors(prints, words.counts, window)
+
+    def located(at: np.ndarray) -> dict[str, np.ndarray]:
+        columns = {name: block[name].to_numpy()[owners[at]] for name in order}
+        columns["first"] += (at - words.offsets[owners[at]]).astype(np.int32)
+        return columns
+
+    starts, owner = _window_starts(words, window)
+    starts = starts[block["is_hot"].to_numpy()[owner]]
+    starts = starts[~covered(begins, ends - window + 1, len(prints))[starts]]
+    still_open = {
+        "anchor": row_prints(*(prints[starts + shift] for shift in range(window))).view(np.int64),
+        **located(starts),
+        "passage": pa.array(words.passages(starts, starts + window - 1), pa.binary()),
+    }
+    copy, source = located(begins), located(sources)
+    factors = {
+        **copy,
+        "length": (ends - begins).astype(np.int32),
+        **{f"source_{name}": source[name] for name in _DOCUMENT},
+        "shift": source["first"] - copy["first"],
+    }
+    return pa.concat_tables([pa.table(still_open), pa.table(factors)], promote_options="default")
+
+
+def _joined(factors: DataFrame) -> DataFrame:
+    """Each document's key and factors; those that meet and continue the same copy become one."""
+    copy, end = [*_DOCUMENT, *_SOURCE, "shift"], F.col("first") + F.col("length")
+    along = Window.partitionBy(*copy).orderBy("first")
+    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    factor = F.struct(
+        "start",
+        "end",
+        F.nullif("source_place", F.lit(_LAST_PLACE)).alias("source_id"),
+        (F.col("start") + F.col("shift")).alias("source_start"),
+    )
+    return (
+        factors.select(*copy, "first", "length")
+        .repartition(*_DOCUMENT)
+        .withColumn("after_gap", F.col("first") > reached)
+        .withColumn("gaps", F.count_if("after_gap").over(along))
+        .groupBy(*copy, "gaps")
+        .agg(F.min("first").cast("long").alias("start"), F.max(end).cast("long").alias("end"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.sort_array(F.collect_list(factor)).alias("factors"))
+        .select(F.struct(*_DOCUMENT).alias("key"), "factors")
     )
-    return passages.where(~is_hot).union(_earliest(windows))
-
-
-def _literal_stretches(passages: DataFrame, window: int) -> DataFrame:
-    """Parse every reference block, and return the stretches of windows that lie in no factor."""
-
-    def parse(block):
-        block = block.sort_by([(name, "ascending") for name in (*_DOCUMENT, "first")])
-        words = Words(block["passage"].combine_chunks())
-        begins, ends = long_factors(words.prints(), words.counts, window)
-        starts, owners = _window_starts(words, window)
-        is_literal = ~covered(begins, ends - window + 1, len(words.starts))[starts]
-        heads, windows = runs(owners, is_literal)
-        heads, windows = heads[is_literal[heads]], windows[is_literal[heads]]
-        owner = owners[heads]
-        first = block["first"].to_numpy()[owner] + starts[heads] - words.offsets[owner]
-        document = {name: block[name].take(owner) for name in _DOCUMENT}
-        return pa.table(
-            {**document, "first": first.astype(np.int32), "windows": windows.astype(np.int32)}
-        )
-
-    cores = passages.sparkSession.sparkContext.defaultParallelism
-    blocks = max(block_count(passages.count(), _PASSAGES_PER_BLOCK), cores)
-    dealt = _split_hot_anchors(passages, window).withColumn("block", block_of(blocks, "anchor"))
-    return dealt.drop("anchor").groupBy("block").applyInArrow(parse, _STRETCH)
 
 
-def _cut(texts: pa.Array, literals: pa.Array, window: int) -> pa.Array:
-    """Remove the words of every window that is not literal."""
+def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """Remove the words of the factors with these ``starts`` and ``ends``."""
     words = Words(texts)
-    first, windows = _unpack(literals, words)
-    starts, _ = _window_starts(words, window)
-    repeated = starts[~covered(first, first + windows, len(words.starts))[starts]]
-    is_removed = covered(repeated, repeated + window, len(words.starts))
+    base = np.repeat(words.offsets[:-1], pc.list_value_length(starts).fill_null(0).to_numpy())
+    bounds = (base + bound.flatten().to_numpy() for bound in (starts, ends))
+    is_removed = covered(*bounds, len(words.starts))
 
     owners = owners_of(words.counts)
     heads, lengths = runs(owners, is_removed)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from opslake.llm import substring_dedup
 from opslake.llm.lempel_ziv import long_factors
 from opslake.llm.substring_dedup import remove_repeats
 from tests.llm.support import (
@@ -36,8 +37,16 @@ def by_all_windows(rows, width):
 
 
 def outcome(cleaned):
-    fields = (f"deduplicated.{name}" for name in ("n_words", "n_removed", "kept"))
-    return bag(cleaned.select("doc_id", *fields).collect())
+    """What is kept, after checking that each removed word copies an earlier one."""
+    rows = cleaned.select("doc_id", "text", "deduplicated.*").collect()
+    texts = {row.doc_id: ascii_words(row.text) for row in rows}
+    for row in rows:
+        for start, end, source_id, source in row.factors:
+            assert texts[row.doc_id][start:end] == texts[source_id][source : source + end - start]
+            assert (source_id is None, source_id, source) < (row.doc_id is None, row.doc_id, start)
+        copied = {at for factor in row.factors for at in range(factor.start, factor.end)}
+        assert copied == {at for span in row.spans for at in range(*span)}
+    return bag((row.doc_id, row.n_words, row.n_removed, row.kept) for row in rows)
 
 
 @settings(deadline=None, database=None)
@@ -51,8 +60,10 @@ def test_factors_hold_exactly_the_windows_that_occur_earlier(passages, width):
             seen.add(window)
         base += len(passage)
     text = np.array([word for passage in passages for word in passage], np.uint64)
-    factors = zip(*long_factors(text, np.array(list(map(len, passages))), width))
-    assert {at for start, end in factors for at in range(start, end - width + 1)} == repeated
+    factors = long_factors(text, np.array(list(map(len, passages))), width).T
+    assert {at for start, end, _ in factors for at in range(start, end - width + 1)} == repeated
+    for start, end, source in factors:
+        assert source < start and (text[start:end] == text[source : source + end - start]).all()
 
 
 @pytest.mark.parametrize("width", [3, 20])
@@ -71,6 +82,29 @@ def test_shared_passages_and_hot_anchors(spark, as_if_large, width):
     assert outcome(remove_repeats(table(spark, rows), width)) == bag(by_all_windows(rows, width))
 
 
+def test_a_copy_is_one_factor_across_all_its_passages(spark):
+    text = words(Random(2), 900)
+    rows = [(1, " ".join(text)), (2, " ".join(["x", *text[100:800], "y"])), (3, " ".join(text))]
+    cleaned = remove_repeats(table(spark, rows), window=20)
+    assert dict(cleaned.select("doc_id", "deduplicated.factors").collect()) == {
+        1: [], 2: [(1, 701, 1, 100)], 3: [(0, 900, 1, 0)],
+    }
+
+
+def test_only_factors_are_removed(spark, monkeypatch):
+    parse = substring_dedup._parse
+    with monkeypatch.context() as patch:
+        patch.setattr(substring_dedup, "_parse", lambda block, window: parse(block, window)[:0])
+        cleaned = remove_repeats(table(spark, enumerate([prose(Random(3), 90)] * 3)), window=20)
+    assert [row.deduplicated.n_removed for row in cleaned.collect()] == [0, 0, 0]
+
+
+def test_hot_copies_and_hot_repeated_rows_leave_the_first_document_whole(spark, as_if_large):
+    text = prose(Random(4), 40)
+    rows = [(7, text)] * 30 + [(doc_id, text) for doc_id in range(8, 40)]
+    assert outcome(remove_repeats(table(spark, rows), 20)) == bag(by_all_windows(rows, 20))
+
+
 def test_odd_rows(spark):
     random = Random(1)
     text, long = prose(random, 30), prose(random, 200_000)
