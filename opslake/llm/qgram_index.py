@@ -5,6 +5,9 @@ m + 1 - q (k + 1) of its q-grams, and these lie on k + 1 neighbouring diagonals.
 overlap by k, so some band holds them all. The count slides along each band, and so the filter loses
 no occurrence, wherever in the item it begins (Rasmussen et al., 2006). From the q-grams that pass,
 alignments grow both ways as far as each number of edits takes them (Ukkonen, 1985).
+
+A stretch that an item repeats is indexed once, and no alignment grows beyond a few stretches. So
+even periodic text takes time in proportion to its length, however long the item that it matches.
 """
 
 from __future__ import annotations
@@ -14,7 +17,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from opslake.llm.arrays import covered, offsets_of, ranges, runs, window_prints
+from opslake.llm.arrays import (
+    covered,
+    offsets_of,
+    owners_of,
+    ranges,
+    row_prints,
+    runs,
+    window_prints,
+)
 from opslake.llm.texts import folded_characters
 
 _SPACE, _BETWEEN_TEXTS = 0x20, 0x110000
@@ -22,6 +33,7 @@ _BETWEEN_ITEMS = "\0"
 _MAX_HITS = 1_000_000
 _ALIGNMENTS_AT_ONCE = 20_000
 _COMPARISONS_AT_ONCE = 1_000_000
+_STRETCHES_PER_EXTENSION = 4
 # A reported span takes in a further edit only if that gains more than this many characters.
 _EDIT_PENALTY = 3
 
@@ -90,8 +102,9 @@ class QGramIndex:
         self._overlap = int(self.budgets.max())
         self._stride = 2 * self._overlap + 1
         self._reach = self._longest + self._overlap
+        self._extension = _STRETCHES_PER_EXTENSION * self._longest
 
-        places = ranges(self._begins, self._lengths - q + 1)
+        places = self._places_to_index()
         prints = window_prints(self._codes, q)[places]
         order = np.argsort(prints)
         self._prints = prints[order]
@@ -114,6 +127,18 @@ class QGramIndex:
                 found.append(np.array([text, item, start, end, edits]))
         return np.concatenate(found, axis=1)
 
+    def _places_to_index(self) -> np.ndarray:
+        """The q-grams in the first occurrence, within its item, of each longest stretch."""
+        widths = np.minimum(self._lengths, self._longest)
+        counts = self._lengths - widths + 1
+        starts, items = ranges(self._begins, counts), owners_of(counts)
+        if counts.max() > 1:
+            prints = window_prints(np.pad(self._codes, (0, self._longest)), self._longest)
+            _, first = np.unique(row_prints(prints[starts], items), return_index=True)
+            starts, items = starts[first], items[first]
+        ends = starts + widths[items] - self._q + 1
+        return np.flatnonzero(covered(starts, ends, len(self._codes)))
+
     def _slots(self, prints: np.ndarray) -> np.ndarray:
         return (prints & np.uint64(len(self._maybe_indexed) - 1)).view(np.int64)
 
@@ -129,7 +154,7 @@ class QGramIndex:
             yield in_items, np.repeat(places[part], counts[part]) - in_items
 
     def _seeds(self, places: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One hit of each unbroken run that has enough hits near it in some band."""
+        """Hits that have enough others near them in some band: one per run and extension."""
         # Band, place and the diagonal within the band share one integer, which sorts fast.
         place_bits = (len(self._codes) + self._longest).bit_length()
         inside_bits = (self._stride + self._overlap).bit_length()
@@ -151,7 +176,8 @@ class QGramIndex:
         places, diagonals = places[order], diagonals[order]
         begins_run = np.ones(len(places), bool)
         begins_run[1:] = (np.diff(diagonals) != 0) | (np.diff(places) > 1)
-        return places[begins_run], diagonals[begins_run]
+        is_seed = ranges(0, runs(np.cumsum(begins_run))[1]) % self._extension == 0
+        return places[is_seed], diagonals[is_seed]
 
     def _align(
         self, codes: np.ndarray, places: np.ndarray, diagonals: np.ndarray
@@ -185,21 +211,24 @@ class QGramIndex:
         """
         in_item, in_text = np.empty((2, len(places), self._overlap + 1), np.int64)
         cells = np.zeros((len(places), 1), np.int64)
+        room = np.minimum(room, self._extension)[:, None]
         for edits in range(self._overlap + 1):
             wanted = places[:, None] + way * cells
             seen = at[:, None] + way * (cells + np.arange(-edits, edits + 1))
-            cells += self._agreeing(codes, wanted.ravel(), seen.ravel(), way).reshape(cells.shape)
+            left = room - cells
+            going = left > 0
+            cells[going] += self._agreeing(codes, wanted[going], seen[going], left[going], way)
             in_item[:, edits] = cells.max(axis=1)
             in_text[:, edits] = in_item[:, edits] + cells.argmax(axis=1) - edits
             wide = np.pad(cells, ((0, 0), (2, 2)), constant_values=-1)
             cells = np.maximum(wide[:, :-2], np.maximum(wide[:, 1:-1], wide[:, 2:]) + 1)
-            np.minimum(cells, room[:, None], out=cells)
+            np.minimum(cells, room, out=cells)
         return in_item, in_text
 
     def _agreeing(
-        self, codes: np.ndarray, wanted: np.ndarray, seen: np.ndarray, way: int
+        self, codes: np.ndarray, wanted: np.ndarray, seen: np.ndarray, most: np.ndarray, way: int
     ) -> np.ndarray:
-        """For how many characters the items from ``wanted`` on equal ``codes`` from ``seen`` on."""
+        """How far, up to ``most``, the items from ``wanted`` equal ``codes`` from ``seen``."""
         counts = (self._codes[wanted] == codes.take(seen, mode="clip")).astype(np.int64)
         going, width = np.flatnonzero(counts), 1
         while len(going):
@@ -209,5 +238,5 @@ class QGramIndex:
             differs = of_items != codes.take(seen[going, None] + steps, mode="clip")
             stops = differs.any(axis=1)
             counts[going] += np.where(stops, differs.argmax(axis=1), width)
-            going = going[~stops]
-        return counts
+            going = going[~stops & (counts[going] < most[going])]
+        return np.minimum(counts, most)

@@ -62,6 +62,41 @@ def test_the_index_agrees_with_full_alignment(monkeypatch, max_hits):
     assert {(text, passage): edits for text, passage, _, _, edits in occurrences} == expected
 
 
+@pytest.mark.parametrize("period", ["0", "abc"])
+def test_periodic_text_costs_no_more_against_a_longer_item(monkeypatch, period):
+    agreeing, seeds = qgram_index.QGramIndex._agreeing, qgram_index.QGramIndex._seeds
+    steps = []
+
+    def counted_agreeing(*arguments):
+        counts = agreeing(*arguments)
+        steps.append(counts.sum())
+        return counts
+
+    def counted_seeds(index, places, diagonals):
+        steps.append(len(places))
+        return seeds(index, places, diagonals)
+
+    def work(item_periods, text_periods):
+        steps.clear()
+        found = MatchRule().index([period * item_periods]).find(pa.array([period * text_periods]))
+        assert (found[2].min(), found[3].max()) == (0, len(period) * text_periods)
+        return sum(steps)
+
+    monkeypatch.setattr(qgram_index.QGramIndex, "_agreeing", counted_agreeing)
+    monkeypatch.setattr(qgram_index.QGramIndex, "_seeds", counted_seeds)
+    assert work(4000, 16_000) < 4.5 * work(1000, 4000)
+
+
+def test_a_long_quote_with_a_periodic_middle_is_one_match(spark):
+    random = Random(5)
+    item = f"{prose(random, 300)} {'na ' * 500}{prose(random, 300)}"
+    docs = table(spark, [(1, f"12345 {item} 67890"), (2, "na " * 40), (3, "na " * 20)])
+    found = find_benchmark_text(docs, table(spark, [(9, item)], ITEMS))
+    assert dict(found.select("doc_id", "matches").collect()) == {
+        1: [(6, 6 + len(item), 9, 0)], 2: [(0, 119, 9, 0)], 3: [],
+    }
+
+
 def test_edited_reformatted_and_partial_items_are_found_in_any_block(spark):
     random = Random(2)
     items = [(number, prose(random, 50)) for number in range(6)]
