@@ -58,10 +58,13 @@ def top_rows(sums: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray
 
 
 def values_at(sums: np.ndarray, which: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The integers that some rows hold in some sums."""
+    """The integers that some rows hold in some sums; ``OverflowError`` if one exceeds 64 bits."""
     bits = (sums[:, which, row // 64].view(np.int64) >> row % 64) & 1
+    if (bits[63:] != bits[-1]).any():
+        raise OverflowError("a score does not fit in 64 bits")
+    bits = bits[:64]
     bits[-1] *= -1
-    return (bits << np.arange(len(sums))[:, None]).sum(axis=0)
+    return (bits << np.arange(len(bits))[:, None]).sum(axis=0)
 
 
 def _add(total: np.ndarray, addend: Iterable[np.ndarray]) -> None:

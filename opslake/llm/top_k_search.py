@@ -58,8 +58,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = 51
     """Each query's ``k`` best rows, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` are quantised vectors; the row with a query's own id is left out. Ties go to the
-    smaller id. The shorter of two vectors is filled with zeros, and scores wrap around at 64 bits.
-    Without queries or indexed rows the result is empty.
+    smaller id. The shorter of two vectors is filled with zeros. Without queries or indexed rows the
+    result is empty. The job fails on a score beyond 64 bits: quantise with a smaller scale.
     """
 
     def score(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,7 @@ def _best_of_tile(tile: pa.StructScalar, k: int) -> pa.RecordBatch:
     attributes = np.frombuffer(tile["slices"].as_py(), np.uint64).reshape(shape)
     # No score exceeds the product of the two lengths, so sums may overflow on the way.
     greatest = math.ceil(tile["longest"].as_py() * _longest(weights) * (1 + 1e-9))
-    sums = bit_slices.weighted_sums(attributes, weights, min(greatest.bit_length() + 1, 64))
+    sums = bit_slices.weighted_sums(attributes, weights, greatest.bit_length() + 1)
     query, row = bit_slices.top_rows(sums, bit_slices.to_bitmap(ids != query_ids[:, None]), k)
     scores = bit_slices.values_at(sums, query, row)
     return pa.record_batch({"query_id": query_ids[query], "vec_id": ids[row], "score": scores})

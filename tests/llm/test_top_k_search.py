@@ -58,6 +58,13 @@ def test_odd_rows_and_fewer_rows_than_asked_for(spark):
     assert nearest(embeddings, 20) == bag(by_all_pairs(usable, 20))
 
 
+def test_scores_are_exact_up_to_64_bits_and_never_wrap(spark):
+    rows = [(1, [2.0**40, 0.0]), (2, [0.0, 2.0**40]), (3, [-2048.0, 2047.0])]
+    assert nearest(table(spark, rows, SCHEMA), 2) == bag(by_all_pairs(rows, 2))
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        nearest(table(spark, [*rows, (4, [2048.0, 0.0])], SCHEMA), 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_other_rows_nothing_is_found(spark, rows):
     assert not nearest(table(spark, rows, SCHEMA), 3)
