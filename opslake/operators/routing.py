@@ -1,12 +1,18 @@
-"""Matches events against any number of routing rules.
+"""Matches events against any number of routing rules, by tuple space search.
 
-Rules are indexed by one of their lists, so an event meets only those that name its value or leave
-the list open. The other conditions are checked in the join, and only matches are shuffled.
+A rule's *shape* says which values of an event it tests, and how many characters of each. Rules of
+one shape differ only in their texts, so an event finds all that fit it with one look-up per shape
+(Srinivasan, Suri and Varghese, 1999). That is a single equi-join, in which an event meets no rule
+whose lists it fails. The lengths in use bound the number of shapes, however many rules there are.
+
+For patterns on any path of an event, see ``patterns``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +21,47 @@ from opslake.functions.conditions import holds
 from opslake.functions.payloads import as_string, with_parsed
 from opslake.functions.text import is_filled
 from opslake.operators.events import BLOB_STORE
-from opslake.operators.joins import join_lookup
+from opslake.operators.joins import Lookup
+from opslake.operators.skew import constant
+
+# In a shape, in the place of a length: the whole value has to be equal, or it is not tested.
+_WHOLE, _OPEN = -1, -2
+
+
+@dataclass(frozen=True)
+class Condition:
+    """An event's ``value`` must equal one of a rule's ``texts``, unless that list is null or empty.
+
+    With an ``end``, ``F.left`` or ``F.right``, the value need only begin or end with the text.
+    Nulls fit nothing, on either side.
+    """
+
+    value: Column
+    texts: Column
+    end: Callable[[Column, Column], Column] | None = None
+
+
+def match_rules(
+    events: DataFrame, rules: DataFrame, conditions: Sequence[Condition], *kept: str
+) -> DataFrame:
+    """Each event beside the columns ``kept`` of every rule whose ``conditions`` it meets.
+
+    A rule is indexed under each combination of its texts, and a pair comes once for each that fits.
+    """
+    index, names = rules, [f"_text_{number}" for number in range(len(conditions))]
+    for name, condition in zip(names, conditions):
+        index = index.withColumn(name, F.explode(_choices(condition)))
+    index = index.select(
+        *kept,
+        F.array(*(F.col(name)["length"] for name in names)).alias("_shape"),
+        *(F.col(name)["text"].alias(name) for name in names),
+    )
+    lookup = Lookup(index, shapes=F.collect_set("_shape"))
+    shapes = constant(json.dumps(sorted(map(list, lookup.figures["shapes"]))), "array<array<int>>")
+    probes = events.withColumn("_shape", F.explode(shapes)).withColumns(
+        {name: _tested_part(conditions[at], F.col("_shape")[at]) for at, name in enumerate(names)}
+    )
+    return lookup.onto(probes, ["_shape", *names]).drop("_shape", *names)
 
 
 def match_patterns(events: DataFrame, rules: DataFrame) -> DataFrame:
@@ -30,56 +76,57 @@ def match_patterns(events: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("detail.bucket.name").alias("bucket"),
         F.col("detail.object.key").alias("object_key"),
     )
-    fits = (
-        _one_of("event_sources", lambda source: source == F.col("event_source"))
-        & _one_of("event_types", lambda kind: kind == F.col("event_type"))
-        & _one_of("key_prefixes", lambda prefix: F.col("object_key").startswith(prefix))
-    )
-    matches = _meet(flat, "bucket", rules, "pattern", "bucket_names").where(fits)
+    conditions = [
+        Condition(F.col("event_source"), F.col("event_sources")),
+        Condition(F.col("event_type"), F.col("event_types")),
+        Condition(F.col("bucket"), F.col("bucket_names")),
+        Condition(F.col("object_key"), F.col("key_prefixes"), F.left),
+    ]
+    matches = match_rules(flat, rules.where(F.col("rule_kind") == "pattern"), conditions, "rule_name")
     return matches.select("rule_name", "event_id", "event_type", "bucket", "object_key").distinct()
 
 
 def match_subscriptions(events: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
     """A row per distinct blob event and rule of kind ``subscription`` that it fits.
 
-    The type, both ends of the subject, and every text filter on the event's data must hold.
-    ``carried`` names further columns of the events to return.
+    The type, both ends of the subject, and every text filter on the event's data must hold. The
+    filters are tried only where the rest does. ``carried`` names further columns of the events to
+    return.
     """
 
-    def subject_has(end: str, fits: Callable[[Column, Column], Column]) -> Column:
-        exactly = fits(F.col("subject"), F.col(end))
-        in_any_case = fits(F.lower("subject"), F.lower(end))
-        matches = F.when(F.col("case_sensitive"), exactly).otherwise(in_any_case)
-        return ~is_filled(F.col(end)) | matches
-
     def passes(entry: Column) -> Column:
         text = F.lower(as_string(F.col("data")[entry["field"]]))
         return entry.isNull() | holds(F.exists(entry["terms"], lambda t: text.contains(F.lower(t))))
 
-    fits = (
-        subject_has("subject_begins", F.startswith)
-        & subject_has("subject_ends", F.endswith)
-        & (F.isnull("contains_filters") | F.forall("contains_filters", passes))
-    )
+    subject, exact = F.col("subject"), holds(F.col("case_sensitive"))
+    conditions = [Condition(F.col("event_type"), F.col("event_types"))]
+    for text, end in ((F.col("subject_begins"), F.left), (F.col("subject_ends"), F.right)):
+        as_written = F.when(is_filled(text) & exact, F.array(text))
+        in_any_case = F.when(is_filled(text) & ~exact, F.array(F.lower(text)))
+        conditions.append(Condition(subject, as_written, end))
+        conditions.append(Condition(F.lower(subject), in_any_case, end))
     blob_events = events.where(F.col("event_source") == BLOB_STORE)
     parsed = with_parsed(blob_events, "data", F.col("event_data"))
-    matches = _meet(parsed, "event_type", rules, "subscription", "event_types").where(fits)
+    subscriptions = rules.where(F.col("rule_kind") == "subscription")
+    matches = match_rules(parsed, subscriptions, conditions, "rule_name", "contains_filters")
+    matches = matches.where(F.isnull("contains_filters") | F.forall("contains_filters", passes))
     return matches.select("rule_name", "event_id", "event_type", "subject", *carried).distinct()
 
 
-def _meet(events: DataFrame, value: str, rules: DataFrame, kind: str, listed: str) -> DataFrame:
-    """Each event beside the rules of a kind whose list ``listed`` holds for its ``value``."""
-    any_value = F.array().cast("array<string>")
-    named = F.transform(F.array_distinct(F.array_compact(listed)), lambda name: F.array(name))
-    keys = F.when(_is_open(listed), F.array(any_value)).otherwise(named)
-    index = rules.where(F.col("rule_kind") == kind).withColumn("_key", F.explode(keys))
-    probes = events.withColumn("_key", F.explode(F.array(F.array(value), any_value)))
-    return join_lookup(probes, index, ["_key"])
+def _choices(condition: Condition) -> Column:
+    """The ``length`` and ``text`` of each way in which a rule's condition can be met."""
 
+    def choice(length: Column, text: Column) -> Column:
+        return F.struct(length.alias("length"), text.alias("text"))
 
-def _is_open(listed: str) -> Column:
-    return ~holds(F.array_size(listed) > 0)
+    named = F.transform(
+        F.array_distinct(F.array_compact(condition.texts)),
+        lambda text: choice(F.length(text) if condition.end else F.lit(_WHOLE), text),
+    )
+    anything = F.array(choice(F.lit(_OPEN), F.lit("")))
+    return F.when(F.array_size(condition.texts) > 0, named).otherwise(anything)
 
 
-def _one_of(listed: str, fits: Callable[[Column], Column]) -> Column:
-    return _is_open(listed) | F.exists(listed, fits)
+def _tested_part(condition: Condition, length: Column) -> Column:
+    part = condition.end(condition.value, length) if condition.end else condition.value
+    return F.when(length == _OPEN, "").otherwise(part)
