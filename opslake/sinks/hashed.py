@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake import storage
-from opslake.execution import checkpoint
+from opslake.execution import checkpoint_with
 from opslake.functions.conditions import holds
 from opslake.functions.text import require_identifier
 from opslake.operators.joins import join_lookup
 
-# Up to this many keys are named in a filter, which prunes buckets; more are joined.
+# Up to this many keys are named in a filter, which also prunes row groups; more are joined.
 MAX_NAMED_KEYS = 100
+# Spark ends the name of a bucket's file with its number, before any extensions.
+_BUCKET_IN_NAME = r"_(\d+)(?:\..*)?$"
 
 
 class HashedTable:
@@ -77,14 +79,22 @@ class HashedTable:
     def get_all(self, requests: DataFrame) -> DataFrame:
         """Each request with whether its key was ``found``, and the other columns of that row.
 
-        A key is looked up once, however many requests name it.
+        A key is looked up once, however many requests name it, and only the buckets of the keys
+        are opened. Requested keys are cast to the type of the stored ones.
         """
-        wanted = checkpoint(requests.select(self.key).dropna().distinct())
-        named = [key for (key,) in wanted.take(MAX_NAMED_KEYS + 1)]
-        if len(named) <= MAX_NAMED_KEYS:
-            rows = self.get(named)
+        stored = self.read()
+        key = F.col(self.key).try_cast(stored.schema[self.key].dataType).alias(self.key)
+        wanted, figures = checkpoint_with(
+            requests.select(key).dropna().distinct(),
+            keys=F.count("*"),
+            buckets=F.collect_set(F.pmod(F.hash(self.key), F.lit(self.buckets))),
+        )
+        if figures["keys"] <= MAX_NAMED_KEYS:
+            rows = self.get([value for (value,) in wanted.collect()])
         else:
+            bucket = F.regexp_extract("_metadata.file_name", _BUCKET_IN_NAME, 1).cast("int")
             by_bucket = wanted.repartition(self.buckets, self.key).hint("merge")
-            rows = self.read().join(by_bucket, self.key, "left_semi")
+            rows = stored.where(bucket.isin(list(figures["buckets"])))
+            rows = rows.join(by_bucket, self.key, "left_semi")
         answers = join_lookup(requests, rows.withColumn("found", F.lit(True)), [self.key], "left")
         return answers.withColumn("found", holds(F.col("found")))

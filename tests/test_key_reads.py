@@ -90,3 +90,15 @@ def test_failed_statements_are_reported_and_the_others_answered(spark, tmp_path,
     assert tuples(log.read(), "outcome") == [("error",)] * 5
     assert table.read().count() == 8000 + len(HOSTILE)
     assert tuples(run_statements(spark, f"{table.name}; --", statements[:1], "t").all_rows()) == []
+
+
+def test_a_batch_of_many_keys_opens_only_their_buckets(spark, tmp_path, at_any_scale):
+    rows = spark.range(2000).selectExpr("id", "id * 2 AS twice")
+    table = HashedTable.create(rows, str(tmp_path), "id", buckets=8)
+    for file in tmp_path.rglob("*_0000[2-7].*parquet"):
+        # Made unreadable on purpose, so that the read fails if it opens the file.
+        file.write_bytes(b"no longer Parquet")
+    requests = spark.range(2400).where("pmod(hash(id), 8) < 2").selectExpr("int(id) AS id")
+    expected = [(key, 2 * key if key < 2000 else None, key < 2000) for (key,) in requests.collect()]
+    assert len(expected) > 500
+    assert_same_rows(table.get_all(requests), expected)
