@@ -10,13 +10,13 @@ A vector is *usable* if it is not null, holds only finite numbers, and has the m
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -121,20 +121,29 @@ def identity_error(rows: DataFrame, vector: str = "whitened") -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
-def is_finite(vector: Column | str) -> Column:
-    """True for a vector without null, infinite or NaN entries."""
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
-
-
 def _sums(vectors: DataFrame) -> tuple[int, list]:
     """The count and the sums of the usable vectors, whose length is found in the same pass."""
     is_integer = isinstance(vectors.schema[0].dataType.elementType, IntegralType)
-    entry = F.col("col").cast("decimal(20,0)" if is_integer else "double")
+    kind, arrow_kind = ("decimal(38,0)", pa.decimal128(38)) if is_integer else ("double", "double")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, totals = Counter(), {}
+        for batch in batches:
+            for size in filter(None, batch["vector"].value_lengths().unique().to_pylist()):
+                is_usable, matrix = _usable(batch["vector"], size)
+                if is_usable.any():
+                    usable = batch["vector"].filter(is_usable)
+                    total = _exact_sums(usable) if is_integer else matrix.sum(axis=0)
+                    counts[size] += len(matrix)
+                    totals[size] = totals.get(size, 0) + total
+        for size, count in counts.items():
+            columns = {"size": [size] * size, "pos": np.arange(size), "vectors": [count] * size}
+            yield pa.record_batch({**columns, "total": pa.array(totals[size].tolist(), arrow_kind)})
+
     commonest = (
-        vectors.where(is_finite("vector"))
-        .select(F.size("vector").alias("size"), F.posexplode("vector"))
+        vectors.mapInArrow(add_up, f"size long, pos long, vectors long, total {kind}")
         .groupBy("size", "pos")
-        .agg(F.count("*").alias("vectors"), F.sum(entry).alias("total"))
+        .agg(F.sum("vectors").alias("vectors"), F.sum("total").alias("total"))
         .groupBy("size", "vectors")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sums"))
         .orderBy(F.desc("vectors"), F.desc("size"))
@@ -145,6 +154,13 @@ def _sums(vectors: DataFrame) -> tuple[int, list]:
     return commonest.vectors, list(map(int if is_integer else float, commonest.sums))
 
 
+def _exact_sums(vectors: pa.Array) -> np.ndarray:
+    """The sums as Python integers. Upper and lower halves are added apart, so neither overflows."""
+    matrix = vectors.flatten().to_numpy().astype(np.int64).reshape(len(vectors), -1)
+    upper, lower = (half.sum(axis=0).astype(object) for half in (matrix >> 32, matrix & 0xFFFFFFFF))
+    return (upper << 32) + lower
+
+
 def _usable(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Which vectors are usable, and those as the rows of a matrix."""
     is_usable = vectors.value_lengths().fill_null(-1).to_numpy() == size

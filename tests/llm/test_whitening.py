@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from opslake.llm import qdwh, queries
-from opslake.llm.whitening import fit_whitening, identity_error, whiten
+from opslake.llm.whitening import fit_whitening, identity_error, measure_moments, whiten
 from tests.llm.support import CLASHING, table, untouched_columns, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -55,6 +55,13 @@ def test_the_polar_factor_is_that_of_the_singular_vectors():
     assert np.allclose(qdwh.polar_factor(matrix), left @ right, atol=1e-8)
 
 
+def test_the_sums_of_integer_vectors_are_exact_beyond_64_bits(spark):
+    usable = [[2**63 - 1 - n, n - 2**63, (-7) ** (n % 20)] for n in range(50)]
+    rows = table(spark, zip([*usable, None, [], [1, None, 2], [5]]), "embedding array<long>")
+    moments = measure_moments(rows.repartition(3))
+    assert (moments.count, moments.sums) == (50, [sum(column) for column in zip(*usable)])
+
+
 def test_whitened_vectors_far_from_the_origin_have_unit_covariance(spark):
     points = np.random.default_rng(3).standard_normal((300, 6)) @ turned(np.arange(1, 7)) + 1e8
     unusable = [None, [], [1.0] * 7, [None] + [1.0] * 5, [math.nan] * 6, [math.inf] * 6]
