@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from base64 import b64decode
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from opslake.functions.text import lenient_utf8
 from opslake.llm.arrays import list_array, offsets_of, ranges, runs
@@ -27,19 +28,23 @@ from opslake.llm.texts import slices
 from opslake.llm.token_automaton import TokenAutomaton
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+_RANKS = ".tiktoken"
 _REMEMBERED_WORDS, _REMEMBERED_CHARS = 600_000, 32
 _IDS_PER_SLICE = 1 << 20
 
 
 class Vocabulary:
-    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``, compiled for encoding.
+    """A byte-level BPE vocabulary, compiled for encoding.
 
-    Its truncation, padding and post-processor are not used. Options that an automaton cannot
-    follow, such as dropout, raise ``ValueError``.
+    A file in the JSON format of ``tokenizers`` is taken without its truncation, padding and
+    post-processor. A ``.tiktoken`` file holds only ranks, and gets that library's standard
+    byte-level split into words. What an automaton cannot follow, such as dropout, raises
+    ``ValueError``.
     """
 
     def __init__(self, path: str):
-        definition = json.loads(Path(path).read_text("utf-8"))
+        content = Path(path).read_text("utf-8")
+        definition = json.loads(_from_ranks(content) if Path(path).suffix == _RANKS else content)
         _require_supported(definition)
         model, characters = definition["model"], _byte_characters()
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -215,6 +220,33 @@ def _byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(n): b for n, b in enumerate(others, 256)}
 
 
+def _from_ranks(lines: str) -> str:
+    """The JSON definition of a vocabulary whose lines have a token in base64 and its rank.
+
+    A token's merge joins the two parts that the ranks before its own leave of it.
+    """
+    character_of = {byte: character for character, byte in _byte_characters().items()}
+    ranks = {
+        "".join(map(character_of.get, b64decode(token))): int(rank)
+        for token, rank in map(str.split, filter(None, lines.splitlines()))
+    }
+
+    def merge_of(token: str) -> tuple[str, ...]:
+        parts, own = list(token), ranks[token]
+        while len(parts) > 2:
+            rank, at = min((ranks.get(a + b, own), at) for at, (a, b) in enumerate(pairwise(parts)))
+            if rank >= own:
+                raise ValueError(f"token {own} is not made of two earlier ones")
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return tuple(parts)
+
+    merges = [merge_of(token) for token in sorted(ranks, key=ranks.get) if len(token) > 1]
+    steps = Tokenizer(models.BPE(ranks, merges))
+    steps.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    steps.decoder = decoders.ByteLevel()
+    return steps.to_str()
+
+
 def _require_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {"type": None}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
