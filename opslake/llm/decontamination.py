@@ -88,11 +88,20 @@ def find_benchmark_text(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """The rows in which ``find_benchmark_text`` finds nothing, unchanged. None is shuffled."""
-    for number, block in enumerate(_item_blocks(benchmark, rule)):
-        # Storing the rows between blocks keeps a task from holding several indexes.
-        docs = (stored(docs) if number else docs).where(_is_clean(block, rule))
-    return docs
+    """The rows in which ``find_benchmark_text`` finds nothing, unchanged.
+
+    The benchmark's first block is searched as the rows pass. Each further one costs a scan that
+    keeps only the keys of its hits, so rows move only if those are too many to broadcast.
+    """
+    blocks = _item_blocks(benchmark, rule)
+    if (first := next(blocks, None)) is None:
+        return docs
+    texts, key = docs.select(*text_key(), "text"), unused_name(docs, "key")
+    if hits := [_scan(texts, block, rule) for block in blocks]:
+        keys = reduce(DataFrame.union, hits).select(F.struct(*TEXT_KEY).alias(key)).distinct()
+        keyed = docs.withColumn(key, F.struct(*text_key()))
+        docs = join_lookup(keyed, keys, [key], "left_anti").drop(key)
+    return docs.where(_is_clean(first, rule))
 
 
 def skipped_items(benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:

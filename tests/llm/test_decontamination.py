@@ -116,7 +116,10 @@ def test_edited_reformatted_and_partial_items_are_found_in_any_block(spark):
     for doc_id, _ in rows:
         assert {match.item_id for match in matches[doc_id]} == {doc_id} - {10, 11}
     kept = drop_contaminated(table(spark, rows), table(spark, items, ITEMS), rule)
-    assert "Exchange" not in plan_of(kept) and {row.doc_id for row in kept.collect()} == {10, 11}
+    assert " Exchange" not in plan_of(kept) and "FileScan" not in plan_of(kept)
+    assert bag(kept.collect()) == bag(rows[-2:])
+    in_one_block = drop_contaminated(table(spark, rows), table(spark, items, ITEMS))
+    assert "Exchange" not in plan_of(in_one_block)
     (match,) = matches[0]
     assert (rows[0][1][match.start : match.end], match.edits) == (texts[0], 0)
 
