@@ -170,11 +170,25 @@ def _is_sound(variants: DataFrame, turns: DataFrame, monoid: TurnMonoid) -> bool
     if contested.is_empty:
         return True
     claims = contested.onto(variants, ["node"], "left_semi").select("node", "parent", "reference")
-    contents = turns.select(_reference(monoid), "content")
     evidence = F.struct("parent", "content")
-    compared = join_lookup(contents, claims, ["reference"]).groupBy("node")
     differs = (F.min(evidence) != F.max(evidence)).alias("differs")
-    return compared.agg(differs).where("differs").isEmpty()
+    compared = _with_contents(claims, turns, monoid).groupBy("node").agg(differs)
+    return compared.where("differs").isEmpty()
+
+
+def _with_contents(claims: DataFrame, turns: DataFrame, monoid: TurnMonoid) -> DataFrame:
+    """Follow the ``reference`` of each claim to the ``content`` of its stored turn.
+
+    A common opening makes very many claims on few different texts. If the hashes of those can be
+    broadcast, all other turns are dropped where they lie instead of being shuffled.
+    """
+    lookup, contents = Lookup(claims), turns.select(_reference(monoid), "content")
+    if not lookup.is_small:
+        sign = F.xxhash64(*(F.col("reference")[lane] for lane in monoid.names)).alias("sign")
+        claimed = Lookup(lookup.rows.select(sign).distinct())
+        if claimed.is_small:
+            contents = claimed.onto(contents.select("*", sign), ["sign"], "left_semi").drop("sign")
+    return lookup.onto(contents, ["reference"])
 
 
 def _describe(variants: DataFrame, beginnings: DataFrame) -> DataFrame:

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from opslake.llm import prefix_trie, queries
 from opslake.llm.digests import list_digests
 from opslake.llm.prefix_trie import build_prefix_trie
+from opslake.llm.turn_monoid import PRIME, TurnMonoid
+from opslake.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tests.llm.support import bag, table, with_clashing_columns
+from tests.support import plan_of, settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 FIGURES = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_bytes"]
@@ -101,6 +104,19 @@ def test_colliding_fingerprints_are_found_out(spark, monkeypatch):
     assert described(trie) == bag(plain_trie(rows, lambda c: None, lambda c: 0))
 
 
+def test_only_the_claimed_turns_are_shuffled_for_comparison(spark):
+    monoid = TurnMonoid(4, PRIME)
+    turns = spark.range(3000).selectExpr(
+        "struct(id div 3 AS conv_id, id % 3 AS turn) AS stored_turn",
+        "struct('u' AS role, if(id % 3 = 0, 'hi', string(id)) AS text) AS content",
+    )
+    claims = turns.where("stored_turn.turn = 0").select(prefix_trie._reference(monoid))
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "1000"}):
+        followed = prefix_trie._with_contents(claims, turns, monoid)
+        assert plan_of(followed).index("Exchange hash") < plan_of(followed).index("LeftSemi")
+        assert bag(followed.select("content.text").collect()) == {("hi",): 1000}
+
+
 def test_a_node_refers_to_the_stored_turn_of_the_base(spark):
     rows = [(5, 10, "u", "a"), (5, 20, "u", "b"), (1, 0, "u", "x"), (1, 1, "u", "y")]
     trie = build_prefix_trie(table(spark, rows, TURNS), base_id=F.lit(5), head_turns=F.lit(1))
