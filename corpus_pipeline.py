@@ -24,6 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null texts and those without a letter go, and repeated rows share their fate. The languages are
     learned from the rows that have a ``lang``; if none has, no other text can be judged, and stays.
+    A tie between languages goes to the first name.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -40,12 +41,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop every row that holds a passage of the ``benchmark`` table.
+
+    Null and empty texts stay. A row is judged by its text alone, so repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by labels and recount ``n_chars``. No row goes; null stays null."""
+    """Replace personal data by labels and recount ``n_chars``.
+
+    No row goes, null stays null, and repeated rows are redacted alike.
+    """
     model = pii.fit_pii_model(pii.synthetic_examples(spark))
     text = F.col("text")
     redacted = docs.withColumn("text", pii.redact(text, pii.personal_spans(text, model)))
