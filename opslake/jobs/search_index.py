@@ -3,7 +3,8 @@
 A posting is a gram, three consecutive characters of a lower-cased key, with that entry's bucket and
 key. Postings are partitioned by a hash of the gram and sorted, so one gram's list lies together. As
 it holds the keys, a search reads just the shortest list among its term's grams and verifies each
-key there, which costs less than intersecting it with longer lists or looking entries up.
+key there, which costs less than intersecting it with longer lists or looking entries up. The lists'
+sizes are stored beside them, so a long list is not even opened to learn that it is long.
 
 Every entry is also posted under the empty gram. That list answers terms too short for a gram, and
 tells a later scan what is indexed already, so adding a scan is one all-or-nothing write.
@@ -24,6 +25,8 @@ GRAM_LENGTH = 3
 
 _ENTRY = ["bucket", "object_key"]
 _SHARDS = 32
+# After the shards of the grams come one for the entries and one for the sizes of the lists.
+_ENTRIES, _SIZES = _SHARDS, _SHARDS + 1
 # Up to this many grams are named in a filter, which passes over the row groups of all others.
 _MAX_NAMED_GRAMS = 200
 
@@ -41,21 +44,24 @@ class SearchIndex:
         if self._postings.exists():
             entries = entries.join(self.entries(), _ENTRY, "left_anti")
         entries = checkpoint(entries.withColumn("lowered", F.lower("object_key")))
-        grams = entries.select(each_piece(F.col("lowered"), F.lit(GRAM_LENGTH)), *_ENTRY)
+        gram = each_piece(F.col("lowered"), F.lit(GRAM_LENGTH)).alias("gram")
+        grams = entries.select(gram, *_ENTRY)
         postings = entries.select(F.lit("").alias("gram"), *_ENTRY).union(grams)
-        self._postings.append(_laid_out(postings), batch)
+        sizes = grams.groupBy("gram").agg(F.count("*").alias("size"))
+        self._postings.append(_laid_out(postings, sizes), batch)
 
     def compact(self) -> None:
         """Rewrite the postings of all scans as one, so that each list lies together again."""
-        self._postings.replace(_laid_out(self._postings.read()))
+        sizes, postings = route(self._postings.read(), F.col("shard") == _SIZES)
+        self._postings.replace(_laid_out(postings, _added_up(sizes)))
 
     def entries(self) -> DataFrame:
         """All indexed entries."""
-        return self._postings.read().where(F.col("shard") == _shard(F.lit(""))).select(*_ENTRY)
+        return self._postings.read().where(F.col("shard") == _ENTRIES).select(*_ENTRY)
 
     def summary(self) -> DataFrame:
         """Per bucket and gram, the number of ``entries`` and their least and greatest key."""
-        postings = self._postings.read().where(F.col("shard") != _shard(F.lit("")))
+        postings = self._postings.read().where(F.col("shard") < _SHARDS)
         return postings.groupBy("bucket", "gram").agg(
             F.count("*").alias("entries"),
             F.min("object_key").alias("first_key"),
@@ -86,17 +92,18 @@ class SearchIndex:
 
     def _by_rarest_gram(self, terms: DataFrame) -> DataFrame:
         grams = terms.withColumn("gram", each_piece(F.col("lowered"), F.lit(GRAM_LENGTH)))
-        sized = join_lookup(grams, self._lists(grams).groupBy("gram").count(), ["gram"], "left")
-        # A gram without postings has no count, which sorts first: its term finds nothing.
-        rarest = F.min(F.struct("count", "gram"))["gram"].alias("gram")
+        sizes = _added_up(self._rows_of(grams, F.lit(_SIZES)))
+        sized = join_lookup(grams, sizes, ["gram"], "left")
+        # A gram without postings has no size, which sorts first: its term finds nothing.
+        rarest = F.min(F.struct("size", "gram"))["gram"].alias("gram")
         chosen = checkpoint(sized.groupBy("term", "lowered").agg(rarest))
-        candidates = join_lookup(self._lists(chosen), chosen, ["gram"])
+        candidates = join_lookup(self._rows_of(chosen, _shard(F.col("gram"))), chosen, ["gram"])
         verified = candidates.where(F.lower("object_key").contains(F.col("lowered")))
         return verified.select("term", *_ENTRY)
 
-    def _lists(self, wanted: DataFrame) -> DataFrame:
-        """The postings of each ``gram`` in ``wanted``, from the partitions of those alone."""
-        grams = wanted.select("gram", _shard(F.col("gram")).alias("shard")).distinct()
+    def _rows_of(self, wanted: DataFrame, shard: Column) -> DataFrame:
+        """What is stored for each ``gram`` of ``wanted`` in its ``shard``; no other is opened."""
+        grams = wanted.select("gram", shard.alias("shard")).distinct()
         postings, named = self._postings.read(), grams.take(_MAX_NAMED_GRAMS + 1)
         if len(named) <= _MAX_NAMED_GRAMS:
             in_shards = F.col("shard").isin([row.shard for row in named])
@@ -106,9 +113,16 @@ class SearchIndex:
 
 
 def _shard(gram: Column) -> Column:
-    return F.when(gram == "", _SHARDS).otherwise(F.pmod(F.hash(gram), F.lit(_SHARDS)))
+    return F.when(gram == "", _ENTRIES).otherwise(F.pmod(F.hash(gram), F.lit(_SHARDS)))
 
 
-def _laid_out(postings: DataFrame) -> DataFrame:
+def _added_up(sizes: DataFrame) -> DataFrame:
+    """Each scan stores what it added to a list."""
+    return sizes.groupBy("gram").agg(F.sum("size").alias("size"))
+
+
+def _laid_out(postings: DataFrame, sizes: DataFrame) -> DataFrame:
     """Sorting by ranges shares out the list of a gram that most keys have over many tasks."""
-    return postings.withColumn("shard", _shard(F.col("gram"))).orderBy("shard", "gram", *_ENTRY)
+    postings = postings.withColumn("shard", _shard(F.col("gram")))
+    both = postings.unionByName(sizes.withColumn("shard", F.lit(_SIZES)), allowMissingColumns=True)
+    return both.orderBy("shard", "gram", *_ENTRY)

@@ -50,3 +50,17 @@ def test_a_longer_term_reads_only_the_postings_around_one_gram(indexed):
     found = index.search("Report_")
     assert_same_rows(found, [entry for entry in entries if "report_" in entry[1].lower()])
     assert 0 < rows_scanned(found) < rows_scanned(index.summary()) / 10
+
+
+def test_the_lists_of_a_terms_common_grams_are_never_opened(spark, tmp_path):
+    index = SearchIndex(spark, str(tmp_path))
+    for keys in ([f"{n}.csv" for n in range(30)], ["q.csv", "Q.CSV"]):
+        index.add(rows_of(spark, [("b", key) for key in keys], "bucket string, object_key string"))
+    postings = spark.read.parquet(str(tmp_path)).where("object_key IS NOT NULL")
+    shard_of = dict(postings.select("gram", "shard").distinct().collect())
+    common = list(tmp_path.glob(f"*/shard={shard_of['csv']}/*.parquet"))
+    assert common and shard_of["csv"] != shard_of["q.c"]
+    for file in common:
+        # Made unreadable on purpose, so that the search fails if it opens the file.
+        file.write_bytes(b"no longer Parquet")
+    assert_same_rows(index.search("q.csv"), [("b", "q.csv"), ("b", "Q.CSV")])
