@@ -82,7 +82,8 @@ def match_patterns(events: DataFrame, rules: DataFrame) -> DataFrame:
         Condition(F.col("bucket"), F.col("bucket_names")),
         Condition(F.col("object_key"), F.col("key_prefixes"), F.left),
     ]
-    matches = match_rules(flat, rules.where(F.col("rule_kind") == "pattern"), conditions, "rule_name")
+    patterns = rules.where(F.col("rule_kind") == "pattern")
+    matches = match_rules(flat, patterns, conditions, "rule_name")
     return matches.select("rule_name", "event_id", "event_type", "bucket", "object_key").distinct()
 
 
