@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opslake import storage
 from opslake.execution import checkpoint_with
 from opslake.functions.conditions import holds
+from opslake.functions.names import column_named
 from opslake.functions.text import require_identifier
 from opslake.operators.joins import join_lookup
 
@@ -47,26 +49,32 @@ class HashedTable:
 
     @classmethod
     def create(cls, rows: DataFrame, folder: str, key: str, buckets: int | None = None) -> Self:
-        """Store ``rows`` in a new folder; by default there is a bucket per shuffle partition.
+        """Store ``rows`` in a new folder; by default there is a bucket per shuffle partition."""
+        buckets = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls._store(rows.repartition(buckets, key), folder, key, buckets)
 
-        The layout is written last, so an interrupted write leaves no table.
+    def changed(self, folder: str, put: DataFrame, delete: DataFrame | None = None) -> Self:
+        """The next snapshot, in a new folder: without the keys of ``delete``, then with ``put``.
+
+        ``put`` has one row per key, which wholly replaces a stored one and may bring new columns.
+        Only the changes are shuffled, and this snapshot stays readable meanwhile.
         """
-        spark, name = rows.sparkSession, f"hashed_{uuid.uuid4().hex}"
-        if storage.exists(spark, f"{folder}/table.json"):
-            raise FileExistsError(f"{folder} already holds a table")
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        options = {
-            "path": storage.qualified(spark, f"{folder}/{name}"),
-            f"parquet.bloom.filter.enabled#{require_identifier(key)}": "true",
-            "parquet.bloom.filter.adaptive.enabled": "true",
-        }
-        # Partitions and buckets use the same hash, so each bucket becomes one file.
-        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(name, "parquet", **options)
-        columns = spark.table(name).schema.toDDL()
-        layout = {"name": name, "key": key, "buckets": buckets, "columns": columns}
-        storage.write_marker(spark, f"{folder}/table.json", json.dumps(layout))
-        return cls(spark, folder)
+        stored = self.read()
+        shape = stored.limit(0).unionByName(put.drop(self.key), allowMissingColumns=True).schema
+        changes = put.select(self._key_as_stored(), _row_as(put, shape).alias("new"))
+        if delete is not None:
+            keys = delete.select(self._key_as_stored())
+            changes = changes.unionByName(keys, allowMissingColumns=True)
+        refusal = F.raise_error(F.format_string("the key %s is null or put twice", self.key))
+        is_sound = F.count("new") <= F.isnotnull(self.key).cast("int")
+        new = F.when(is_sound, F.any_value("new", True)).otherwise(refusal)
+        per_key = changes.groupBy(self.key).agg(new.alias("new"))
+        by_bucket = per_key.withColumn("changed", F.lit(True)).repartition(self.buckets, self.key)
+        old = stored.select(self.key, _row_as(stored, shape).alias("old"))
+        row = F.when(F.col("changed"), F.col("new")).otherwise(F.col("old"))
+        rows = old.join(by_bucket.hint("merge"), self.key, "full").where(row.isNotNull())
+        result = rows.select(row.alias("row")).select("row.*")
+        return self._store(result, folder, self.key, self.buckets)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -82,10 +90,8 @@ class HashedTable:
         A key is looked up once, however many requests name it, and only the buckets of the keys
         are opened. Requested keys are cast to the type of the stored ones.
         """
-        stored = self.read()
-        key = F.col(self.key).try_cast(stored.schema[self.key].dataType).alias(self.key)
         wanted, figures = checkpoint_with(
-            requests.select(key).dropna().distinct(),
+            requests.select(self._key_as_stored()).dropna().distinct(),
             keys=F.count("*"),
             buckets=F.collect_set(F.pmod(F.hash(self.key), F.lit(self.buckets))),
         )
@@ -94,7 +100,37 @@ class HashedTable:
         else:
             bucket = F.regexp_extract("_metadata.file_name", _BUCKET_IN_NAME, 1).cast("int")
             by_bucket = wanted.repartition(self.buckets, self.key).hint("merge")
-            rows = stored.where(bucket.isin(list(figures["buckets"])))
+            rows = self.read().where(bucket.isin(list(figures["buckets"])))
             rows = rows.join(by_bucket, self.key, "left_semi")
         answers = join_lookup(requests, rows.withColumn("found", F.lit(True)), [self.key], "left")
         return answers.withColumn("found", holds(F.col("found")))
+
+    def _key_as_stored(self) -> Column:
+        return F.col(self.key).try_cast(self.read().schema[self.key].dataType).alias(self.key)
+
+    @classmethod
+    def _store(cls, rows: DataFrame, folder: str, key: str, buckets: int) -> Self:
+        """Write rows that have a partition per bucket, which so becomes one file.
+
+        The layout is written last, so an interrupted write leaves no table.
+        """
+        spark, name = rows.sparkSession, f"hashed_{uuid.uuid4().hex}"
+        if storage.exists(spark, f"{folder}/table.json"):
+            raise FileExistsError(f"{folder} already holds a table")
+        options = {
+            "path": storage.qualified(spark, f"{folder}/{name}"),
+            f"parquet.bloom.filter.enabled#{require_identifier(key)}": "true",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        }
+        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", **options)
+        columns = spark.table(name).schema.toDDL()
+        layout = {"name": name, "key": key, "buckets": buckets, "columns": columns}
+        storage.write_marker(spark, f"{folder}/table.json", json.dumps(layout))
+        return cls(spark, folder)
+
+
+def _row_as(rows: DataFrame, shape: StructType) -> Column:
+    """A row as a struct of this shape, with null for the columns that it lacks."""
+    present = {name.lower() for name in rows.columns}
+    values = (column_named(n) if n.lower() in present else F.lit(None) for n in shape.names)
+    return F.struct(*(v.cast(field.dataType).alias(field.name) for v, field in zip(values, shape)))

@@ -102,3 +102,26 @@ def test_a_batch_of_many_keys_opens_only_their_buckets(spark, tmp_path, at_any_s
     expected = [(key, 2 * key if key < 2000 else None, key < 2000) for (key,) in requests.collect()]
     assert len(expected) > 500
     assert_same_rows(table.get_all(requests), expected)
+
+
+def test_changes_make_the_next_snapshot_without_shuffling_the_table(spark, tmp_path, monkeypatch):
+    rows = spark.range(2000).selectExpr("id * 2 AS new", "id")
+    table = HashedTable.create(rows, str(tmp_path / "first"), "id", buckets=4)
+    plans, store = [], table._store
+
+    def recording(rows, *others):
+        plans.append(plan_of(rows))
+        return store(rows, *others)
+
+    monkeypatch.setattr(table, "_store", recording)
+    put = spark.range(1990, 2010).selectExpr("int(id) AS id", "'put' AS note")
+    delete = rows_of(spark, zip([None, 5, 5, 1990, 9999]), "id long")
+    changed = table.changed(str(tmp_path / "second"), put, delete)
+
+    kept = [(2 * n, n, None) for n in range(1990) if n != 5]
+    assert_same_rows(changed.read(), kept + [(None, n, "put") for n in range(1990, 2010)])
+    assert "Exchange" not in plans[0].partition("FileScan")[0]
+    assert len(list(tmp_path.glob("second/*/*.parquet"))) == 4
+    assert tuples(changed.get([2005])) == [(None, 2005, "put")] and table.read().count() == 2000
+    with pytest.raises(Exception, match="put twice"):
+        table.changed(str(tmp_path / "third"), put.union(put))
