@@ -30,7 +30,14 @@ from opslake.operators.ordered import (
 )
 
 KEY = "user_id"
-ATTRIBUTES = ["email", "account_status", "created_at", "expires_at", "credit"]
+ATTRIBUTE_TYPES = {
+    "email": "string",
+    "account_status": "string",
+    "created_at": "bigint",
+    "expires_at": "bigint",
+    "credit": "decimal(12,2)",
+}
+ATTRIBUTES = list(ATTRIBUTE_TYPES)
 WRITE_ORDER = ["written_at", "write_id"]
 STATEMENT_COLUMNS = [KEY, *WRITE_ORDER, "verb", *ATTRIBUTES]
 
@@ -126,7 +133,7 @@ def trace(statements: DataFrame, starts: DataFrame | None = None) -> DataFrame:
         rows,
         [KEY],
         WRITE_ORDER,
-        _conditions(),
+        statement_conditions(),
         {f"old_{name}": last_known(F.when(_gives(name), F.struct(name))) for name in _STATE},
         {
             "before": F.when(F.col("existed"), F.struct(*map(old, _STATE))),
@@ -212,13 +219,7 @@ def merge_replicas(writes: DataFrame) -> DataFrame:
     )
 
 
-def _index_entries(items: DataFrame, index: Index) -> DataFrame:
-    keys = [index.hash_key, *index.order]
-    included = items.columns if index.include is None else [*keys, *index.include]
-    return items.select(*(name for name in items.columns if name in included)).dropna(subset=keys)
-
-
-def _conditions() -> dict:
+def statement_conditions() -> dict:
     """The scan step that adds if the item ``existed``, and so if a statement is ``applied``."""
     verb, existed = F.col("verb"), holds(F.col("existed"))
     return {
@@ -227,6 +228,12 @@ def _conditions() -> dict:
     }
 
 
+def _index_entries(items: DataFrame, index: Index) -> DataFrame:
+    keys = [index.hash_key, *index.order]
+    included = items.columns if index.include is None else [*keys, *index.include]
+    return items.select(*(name for name in items.columns if name in included)).dropna(subset=keys)
+
+
 def _gives(name: str) -> Column:
     """True if a statement sets the attribute; all but an UPDATE set the ones they lack to null."""
     return F.col("applied") & ((F.col("verb") != "UPDATE") | F.col(name).isNotNull())
@@ -235,7 +242,7 @@ def _gives(name: str) -> Column:
 def _applied(writes: DataFrame) -> DataFrame:
     statements = writes.select(*STATEMENT_COLUMNS)
     judged = scan_in_order(
-        statements.distinct(), [KEY], WRITE_ORDER, _conditions(), sample_from=statements
+        statements.distinct(), [KEY], WRITE_ORDER, statement_conditions(), sample_from=statements
     )
     return judged.where(F.col("applied")).withColumn("last_write_id", F.col("write_id"))
 

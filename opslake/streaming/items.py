@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.jobs.items import ItemStore
-from opslake.operators.items import STATEMENT_COLUMNS
+from opslake.jobs.open_items import OpenItemTable, json_statements
+from opslake.operators.items import ATTRIBUTES, KEY, STATEMENT_COLUMNS
 from opslake.streaming.job import StreamJob
 
 
@@ -25,3 +28,33 @@ class ItemChanges(StreamJob):
     def compact(self) -> None:
         self.store.history.compact()
         self.store.heads.compact()
+
+
+class OpenItems(StreamJob):
+    """Applies statements to ``table``, whose items take any attributes; it keeps no other state.
+
+    A stream without ``item_json`` gives the item's ``key`` and its ``attributes`` as columns. A
+    restart may name further attributes, and nothing that is stored has to be rewritten for them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str = KEY,
+        attributes: Sequence[str] = tuple(ATTRIBUTES),
+    ):
+        super().__init__(spark, folder)
+        self.key, self.attributes = key, attributes
+        self.table = OpenItemTable(spark, folder)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        if "item_json" in stream.columns:
+            return stream
+        return json_statements(stream, self.key, self.attributes)
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        self.table.apply(rows, batch)
+
+    def compact(self) -> None:
+        self.table.compact()

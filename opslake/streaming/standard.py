@@ -55,6 +55,7 @@ STREAM_JOBS = {
     "upload-grants": (grants.GrantMatcher, "storage_events"),
     "messages": (messages.MessageFanOut, "function_calls"),
     "item-changes": (items.ItemChanges, "item_writes"),
+    "open-items": (items.OpenItems, "item_writes"),
     "item-expiry": (expiry.ItemExpiry, "item_writes"),
     "error-counters": (alarms.ErrorCounter, "log_lines"),
     "invocations": (invocations.InvocationTracker, "log_lines"),

@@ -30,14 +30,32 @@ def shortest_json(value):
     return json.dumps(value, ensure_ascii=False)
 
 
+def typed(value):
+    """A parsed value with every part of it wrapped in the name of its type."""
+    match value:
+        case dict():
+            return {"M": {name: typed(member) for name, member in value.items()}}
+        case list():
+            return {"L": list(map(typed, value))}
+        case bool():
+            return {"BOOL": value}
+        case Decimal():
+            return {"N": shortest_json(value)}
+    return {"NULL": True} if value is None else {"S": value}
+
+
+def export_line(item):
+    return shortest_json({"Item": typed(item)["M"]})
+
+
 def open_attributes(statements):
     """Key, name, type, text and write id of each attribute, from ordered (id, key, verb, JSON)."""
     items = {}
     for write_id, key, verb, text in statements:
-        members = parse_object(text)
+        members, exists = parse_object(text), key in items
         if verb == "DELETE":
             items.pop(key, None)
-        elif key and members is not None and (verb == "PUT" or verb == "UPDATE" and key in items):
+        elif key and members is not None and verb in ("PUT", "UPDATE" if exists else "INSERT"):
             kept = items[key] if verb == "UPDATE" else {}
             items[key] = kept | {name: (value, write_id) for name, value in members.items()}
     types = {str: "string", Decimal: "number", bool: "boolean", list: "array", dict: "object"}
@@ -54,10 +72,18 @@ def matches(pattern, value):
     if isinstance(pattern, dict):
         members = value if isinstance(value, dict) else {}
         return all(matches(inner, members.get(name)) for name, inner in pattern.items())
-    return isinstance(value, str) and any(
-        value.startswith(term["prefix"]) if isinstance(term, dict) else value == term
-        for term in pattern
-    )
+    return isinstance(value, str) and any(_meets(value, term) for term in pattern)
+
+
+def _meets(value, term):
+    match term:
+        case {"prefix": text}:
+            return value.startswith(text)
+        case {"suffix": text}:
+            return value.endswith(text)
+        case {"equals-ignore-case": text}:
+            return value.lower() == text.lower()
+    return value == term
 
 
 def address_of(text):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions.variants import json_type, plain_numbers, value_text
 from opslake.jobs.open_items import OpenItemTable
+from opslake.streaming.items import OpenItems
 from tests.plain_rules import open_attributes
 from tests.support import assert_same_rows, files_read, rows_of, tuples
 
@@ -35,7 +36,8 @@ def test_batches_in_any_order_give_the_items_of_one_ordered_pass(spark, tmp_path
         pairs = (f'"{name}": {chance.choice(VALUES)}' for name in chance.choices("aAb.c ", k=4))
         return "{" + ", ".join(pairs) + "}"
 
-    keys, verbs = ["hot"] * 20 + list(map(str, range(40))), ["PUT", "DELETE", *["UPDATE"] * 3]
+    keys = ["hot"] * 20 + list(map(str, range(40)))
+    verbs = ["PUT", *["INSERT", "DELETE"] * 2, *["UPDATE"] * 3]
     rows = [(n, chance.choice(keys), chance.choice(verbs), members()) for n in range(400)]
     rows.append((400, "all", "PUT", "{%s}" % ",".join(f'"{n}":{v}' for n, v in enumerate(VALUES))))
     arrivals = chance.sample(rows, len(rows)) + rows[::7]
@@ -79,6 +81,34 @@ def test_an_update_adds_what_no_item_had_and_failures_are_reported(
     assert files_read(asked) == 2 < files_read(table.attributes().drop("value"))
 
 
+def test_a_late_delete_decides_which_insert_counts_and_compaction_forgets_the_item_before(
+    spark, tmp_path
+):
+    def run(*rows):
+        statements(spark, rows).write.parquet(str(tmp_path / "in"), mode="append")
+        stream = spark.readStream.schema(statements(spark, []).schema).parquet(str(tmp_path / "in"))
+        job = OpenItems(spark, str(tmp_path / "job")).drain(stream)
+        return job, dict(tuples(job.table.failed_statements(), "write_id", "problem"))
+
+    job, failed = run(
+        (1, "u", "INSERT", '{"name": "first", "nickname": "gone"}'),
+        (3, "u", "INSERT", '{"name": "second", "age": "unknown"}'),
+        (4, "u", "INSERT", '{"name": "third", "age": 3}'),
+        (5, "u", "UPDATE", '{"city": "Padova"}'),
+    )
+    shape = "name string, age int, city string"
+    assert tuples(job.table.columns(shape)) == [("u", "first", None, "Padova")]
+    assert failed == {3: "item_exists", 4: "item_exists"}
+
+    job, failed = run((2, "u", "DELETE", None))
+    job.compact()
+    assert tuples(job.table.columns(shape)) == [("u", "second", None, "Padova")]
+    assert failed == {4: "item_exists"}
+    needed = {*map(str, tmp_path.glob("job/cells/table-*"))} - {*job.table.obsolete_paths()}
+    names = spark.read.parquet(*needed, recursiveFileLookup=True).select("attribute_name")
+    assert {name for (name,) in tuples(names)} == {None, "name", "age", "city"}
+
+
 def test_exponents_are_written_out_only_where_they_are_numbers(spark):
     texts = {
         '[1e3,-1.25E+1,5e-3,0.05e2,"1e3","\\"1e3"]': '[1000,-12.5,0.005,5,"1e3","\\"1e3"]',
