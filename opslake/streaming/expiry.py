@@ -6,16 +6,19 @@ it passes them. Each key has one timer, for its next waiting statement or its it
 whichever comes first. A batch so touches only the keys that got a statement or whose time has come.
 
 Whether a statement applies depends on the one before, so one task walks a key's statements. It
-holds only a few pages of them at a time, however many wait.
+holds only a few pages of them at a time, however many wait. Attributes pass through it as JSON
+texts, of which it reads only the time to live, so items may have any shape.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import pickle
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import batched
 from typing import NamedTuple, Self
 
@@ -23,10 +26,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+from pyspark.sql.types import StructType
 
 from opslake.execution import checkpoint, together
 from opslake.functions.times import MICROS, plus_seconds
-from opslake.operators.items import ATTRIBUTES, KEY
+from opslake.functions.variants import canonical_json, given_members
+from opslake.jobs.open_items import parse_statements
+from opslake.operators.items import ATTRIBUTE_TYPES, KEY
 from opslake.operators.shaping import route
 from opslake.sinks.tables import Ledger, Table
 from opslake.streaming import state
@@ -34,52 +40,75 @@ from opslake.streaming.job import StreamJob
 
 _PAGE_STATEMENTS = 1000
 _SORTED_AT_ONCE = 100 * _PAGE_STATEMENTS
-_EXPIRES = ATTRIBUTES.index("expires_at")
+_ITEM = "struct<last_write_id: bigint, names: array<string>, texts: array<string>>"
 # In epoch microseconds, like all times here: beyond any timestamp.
 _NEVER = 2**62
+_NEW_HEAD = (None, 0, -_NEVER, 0, None, None, 0)
 
 
 class ItemExpiry(StreamJob):
     """Publishes each expiry of an item once, in ``removals``, from a feed in order of arrival.
 
-    An item expires when its ``expires_at`` is reached, or at once if a statement gives it one that
-    is past; later statements find it absent. The removal is published when the feed is more than
+    Statements name their item in ``key``, and give its ``attributes`` as columns of the stated
+    types. With None for those, they are the statements of an ``OpenItemTable``, and results have
+    the VARIANT ``item``. The attribute ``expires`` counts if it is a number, as epoch seconds.
+
+    An item expires when that time is reached, or at once if a statement gives it one that is past;
+    later statements find it absent. The removal is published when the feed is more than
     ``max_delay_seconds`` past it, to the millisecond, whether or not the item is written again.
 
     A statement that took longer than that to arrive goes to ``ignored`` as ``too_late``. So does,
-    as ``out_of_order``, one that the feed delivers after its key was settled beyond it.
+    as ``out_of_order``, one that the feed delivers after its key was settled beyond it, and one
+    that ``parse_statements`` finds unusable.
     """
 
     settings = state.ON_DISK
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay_seconds: int = 48 * 3600):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_delay_seconds: int = 48 * 3600,
+        key: str = KEY,
+        attributes: Mapping[str, str] | None = ATTRIBUTE_TYPES,
+        expires: str = "expires_at",
+    ):
+        if attributes is not None and expires not in attributes:
+            raise ValueError(f"{expires!r} is not among the attributes")
         super().__init__(spark, folder)
         self.max_delay_seconds = max_delay_seconds
+        self.key, self.attributes, self.expires = key, attributes, expires
         self.removals = Table(spark, f"{folder}/removals")
         self.ignored = Ledger(spark, f"{folder}/ignored", "write_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        deadline = plus_seconds("written_at", self.max_delay_seconds)
-        statements = stream.select(
-            KEY,
+        if self.attributes is None:
+            rows = parse_statements(stream, self.key)
+            members, problem = F.col("members"), F.col("problem")
+        else:
+            rows, members, problem = stream, given_members(list(self.attributes)), F.lit(None)
+        is_late = F.col("received_at") > plus_seconds("written_at", self.max_delay_seconds)
+        statements = rows.select(
+            F.col(self.key).alias("key"),
             "received_at",
             F.struct(*stream.columns).alias("statement"),
             F.unix_micros("written_at").alias("written"),
-            (F.col("received_at") > deadline).alias("late"),
+            F.when(is_late, "too_late").otherwise(problem).alias("reason"),
+            F.map_keys(members).alias("names"),
+            F.transform(F.map_values(members), canonical_json).alias("texts"),
         )
         ends = self.spark.readStream.schema("received_at timestamp").parquet(f"{self._ends}/*")
         feed = statements.unionByName(ends, allowMissingColumns=True)
         timed = state.with_lossless_watermark(feed, "received_at", self.max_delay_seconds)
-        item = stream.select(F.col("write_id").alias("last_write_id"), *ATTRIBUTES).schema
-        outputs = f"""{KEY} string, expiry_no bigint, expired bigint, item {item.simpleString()},
-            reason string, statement {stream.schema.simpleString()}"""
-        timers = _ItemTimers(item.simpleString())
-        return timed.groupBy(KEY).transformWithState(timers, outputs, "append", "eventTime")
+        removal = StructType.fromDDL(f"expiry_no bigint, expired bigint, item {_ITEM}")
+        outputs = StructType([*feed.select("key", "reason", "statement").schema, *removal])
+        timers = _ItemTimers(self.expires)
+        return timed.groupBy("key").transformWithState(timers, outputs, "append", "eventTime")
 
     def process(self, rows: DataFrame, batch: str) -> None:
         expiries, ignored = route(checkpoint(rows), F.isnull("reason"))
-        expired_at = F.timestamp_micros("expired").alias("expired_at")
-        removals = expiries.select(KEY, "expiry_no", expired_at, "item.*")
+        timed = expiries.withColumn("expired_at", F.timestamp_micros("expired"))
+        removals = self._as_items(timed, "expiry_no", "expired_at")
         together(
             self.spark,
             lambda: self.removals.append(removals, batch),
@@ -97,7 +126,16 @@ class ItemExpiry(StreamJob):
     def items(self) -> DataFrame:
         """The unexpired items as of the watermark, so in step with ``removals``."""
         heads = state.read_state(self.spark, self.folder, stateVarName="head")
-        return heads.where(F.isnotnull("value.item")).select(f"key.{KEY}", "value.item.*")
+        return self._as_items(heads.select("key.key", "value.item").where(F.isnotnull("item")))
+
+    def _as_items(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Give each ``key`` and ``item`` the shape in which the statements had them."""
+        values = F.transform("item.texts", lambda text: F.parse_json(text))
+        item = F.to_variant_object(F.map_from_arrays("item.names", values)).alias("item")
+        if self.attributes is not None:
+            types = ", ".join(f"`{name}` {kind}" for name, kind in self.attributes.items())
+            item = F.inline(F.array(F.from_json(F.to_json(item), types)))
+        return rows.select(F.col("key").alias(self.key), *carried, "item.last_write_id", item)
 
     @property
     def _ends(self) -> str:
@@ -109,99 +147,111 @@ class _Statement(NamedTuple):
     written: int
     write_id: int
     verb: str
-    attributes: tuple
+    members: tuple[tuple[str, str], ...]
 
 
 class _Head:
-    """A key's settled state: its item, and the place in the order of statements that it reached."""
+    """A key's settled state: its item, and the place in the order of statements that it reached.
 
-    def __init__(
-        self,
-        item: tuple | None = None,
-        expiries: int = 0,
-        written: int = -_NEVER,
-        write_id: int = 0,
-        timer: int | None = None,
-    ):
-        self.item = item and tuple(item)
-        self.expiries = expiries
+    Fewer than a page of waiting statements are kept here too, as ``recent``, which spares most keys
+    every further call to the state store.
+    """
+
+    SCHEMA = f"""item {_ITEM}, expiries bigint, written bigint, write_id bigint, timer bigint,
+        recent binary, pages bigint"""
+
+    def __init__(self, expires: str, stored: tuple | None):
+        item, self.expiries, written, write_id, self.timer, recent, self.pages = stored or _NEW_HEAD
+        self._expires = expires
+        self.last_write_id, self.members = (item[0], dict(zip(*item[1:]))) if item else (None, None)
         self.place = written, write_id
-        self.timer = timer
+        self.recent = _unpacked(recent)
+
+    @property
+    def item(self) -> tuple | None:
+        """The item as Spark stores it, if there is one."""
+        if self.members is None:
+            return None
+        return self.last_write_id, list(self.members), list(self.members.values())
+
+    @property
+    def stored(self) -> tuple:
+        """The values of ``SCHEMA``."""
+        return self.item, self.expiries, *self.place, self.timer, _packed(self.recent), self.pages
 
     @property
     def deadline(self) -> int:
         """When the item expires, which is never before the statement that was last applied."""
-        expires_at = self.item[1 + _EXPIRES] if self.item else None
-        return _NEVER if expires_at is None else max(expires_at * MICROS, self.place[0])
+        seconds = (self.members or {}).get(self._expires, "null")
+        if not seconds[-1].isdigit():
+            return _NEVER
+        return max(math.ceil(Decimal(seconds) * MICROS), self.place[0])
 
     def apply(self, statement: _Statement) -> None:
         """Take the next statement in order."""
-        self.place, verb = statement[:2], statement.verb
+        self.place, verb, exists = statement[:2], statement.verb, self.members is not None
         if verb == "DELETE":
-            self.item = None
-        elif verb == "PUT" or (verb == "INSERT" and not self.item):
-            self.item = statement.write_id, *statement.attributes
-        elif verb == "UPDATE" and self.item:
-            pairs = zip(statement.attributes, self.item[1:])
-            self.item = statement.write_id, *(old if new is None else new for new, old in pairs)
-
-    def expire(self, key: str, before: int) -> Iterator[Row]:
+            self.members = None
+        elif verb in ("PUT", "UPDATE" if exists else "INSERT"):
+            kept = self.members if verb == "UPDATE" else {}
+            self.last_write_id, self.members = statement.write_id, kept | dict(statement.members)
+
+    def expire(self, key: object, before: int) -> Iterator[Row]:
         """Remove the item if it expires before some time, and yield that removal."""
         if (deadline := self.deadline) < before:
             self.expiries += 1
             yield _output(key, expiry_no=self.expiries, expired=deadline, item=self.item)
-            self.item, self.place = None, max(self.place, (deadline, -(2**63)))
+            self.members, self.place = None, max(self.place, (deadline, -(2**63)))
 
 
 class _ItemTimers(StatefulProcessor):
-    """Keeps per key a ``head``, and the ``waiting`` statements in sorted pages."""
+    """Keeps per key a ``head``, and the ``waiting`` statements of a hot key in sorted pages."""
 
-    def __init__(self, item_type: str):
-        self._item_type = item_type
+    def __init__(self, expires: str):
+        self._expires = expires
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        place = "written bigint, write_id bigint"
+        page_name = "written bigint, write_id bigint, name string"
         self._handle = handle
-        self._head = handle.getValueState(
-            "head", f"item {self._item_type}, expiries bigint, {place}, timer bigint"
-        )
-        self._waiting = handle.getMapState("waiting", f"{place}, name string", "page binary")
+        self._head = handle.getValueState("head", _Head.SCHEMA)
+        self._waiting = handle.getMapState("waiting", page_name, "page binary")
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        head, earliest = _Head(*self._head.get() or ()), _NEVER
+        head, earliest = _Head(self._expires, self._head.get()), _NEVER
         # The row that marks the end of the feed holds no statement.
         for some in batched((row for row in rows if row.statement), _SORTED_AT_ONCE):
-            accepted = set()
+            accepted = set(head.recent)
             for row in some:
-                given = row.statement
-                attributes = tuple(given[name] for name in ATTRIBUTES)
-                statement = _Statement(row.written, given["write_id"], given["verb"], attributes)
-                if row.late or statement[:2] < head.place:
-                    reason = "too_late" if row.late else "out_of_order"
-                    yield _output(*key, reason=reason, statement=given)
+                given, members = row.statement, tuple(zip(row.names or (), row.texts or ()))
+                statement = _Statement(row.written, given["write_id"], given["verb"], members)
+                if row.reason or statement[:2] < head.place:
+                    yield _output(*key, reason=row.reason or "out_of_order", statement=given)
                 else:
                     accepted.add(statement)
-            earliest = min(earliest, self._keep_waiting(accepted))
-        if earliest < _NEVER and (head.timer is None or _timer_after(earliest) < head.timer):
-            self._save(head, wake_after=earliest)
+            earliest = min(earliest, self._keep_waiting(head, accepted))
+        if earliest < _NEVER:
+            timer = _timer_after(earliest)
+            self._save(head, timer if head.timer is None else min(timer, head.timer))
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
-        head, watermark = _Head(*self._head.get()), timerValues.getCurrentWatermarkInMs() * 1000
-        pages, opened = sorted(map(tuple, self._waiting.keys()), reverse=True), []
-        for statement in self._merged(pages, opened, before=watermark):
+        head = _Head(self._expires, self._head.get())
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        pages = sorted(map(tuple, self._waiting.keys()), reverse=True) if head.pages else []
+        for statement in self._merged(pages, head.recent, before=watermark):
             # A copy comes straight after the statement that it repeats.
             if statement[:2] > head.place:
                 yield from head.expire(*key, before=statement.written + 1)
                 head.apply(statement)
         yield from head.expire(*key, before=watermark)
-        unopened = pages[-1][0] if pages else _NEVER
         # Spark itself removes the timer that has fired.
-        head.timer = None
-        self._save(head, wake_after=min(self._keep_waiting(opened), unopened, head.deadline))
+        head.timer, head.pages = None, len(pages)
+        unopened = pages[-1][0] if pages else _NEVER
+        due = min(self._keep_waiting(head, head.recent), unopened, head.deadline)
+        self._save(head, _timer_after(due) if due < _NEVER else None)
 
     def _merged(self, pages: list[tuple], opened: list, before: int) -> Iterator[_Statement]:
         """The waiting statements up to some time, in order. A page is opened only when due."""
@@ -210,27 +260,41 @@ class _ItemTimers(StatefulProcessor):
             if (pages[-1] if page_is_next else opened[0])[0] >= before:
                 return
             if page_is_next:
-                for statement in pickle.loads(self._waiting.getValue(pages[-1])[0]):
-                    heapq.heappush(opened, _Statement(*statement))
+                for statement in _unpacked(self._waiting.getValue(pages[-1])[0]):
+                    heapq.heappush(opened, statement)
                 self._waiting.removeKey(pages.pop())
             else:
                 yield heapq.heappop(opened)
 
-    def _keep_waiting(self, statements: Iterable[_Statement]) -> int:
-        """Store statements in pages, each under its first one, and return the earliest time."""
-        in_order = sorted(map(tuple, statements))
-        for page in batched(in_order, _PAGE_STATEMENTS):
-            self._waiting.updateValue((*page[0][:2], uuid.uuid4().hex), (pickle.dumps(page),))
-        return in_order[0][0] if in_order else _NEVER
+    def _keep_waiting(self, head: _Head, statements: Iterable[_Statement]) -> int:
+        """Store full pages under their first statements, and the rest as the head's ``recent``.
+
+        Returns the earliest time.
+        """
+        in_order = sorted(statements)
+        rest = len(in_order) % _PAGE_STATEMENTS
+        head.recent = in_order[:rest]
+        for page in batched(in_order[rest:], _PAGE_STATEMENTS):
+            self._waiting.updateValue((*page[0][:2], uuid.uuid4().hex), (_packed(page),))
+            head.pages += 1
+        return in_order[0].written if in_order else _NEVER
 
-    def _save(self, head: _Head, wake_after: int) -> None:
+    def _save(self, head: _Head, timer: int | None) -> None:
         """Store a head, and move its timer."""
-        if head.timer is not None:
+        if head.timer not in (None, timer):
             self._handle.deleteTimer(head.timer)
-        timer = _timer_after(wake_after) if wake_after < _NEVER else None
-        if timer is not None:
+        if timer not in (None, head.timer):
             self._handle.registerTimer(timer)
-        self._head.update((head.item, head.expiries, *head.place, timer))
+        head.timer = timer
+        self._head.update(head.stored)
+
+
+def _packed(statements: Iterable[_Statement]) -> bytes:
+    return pickle.dumps(list(map(tuple, statements)))
+
+
+def _unpacked(page: bytes | None) -> list[_Statement]:
+    return [_Statement(*statement) for statement in pickle.loads(page)] if page else []
 
 
 def _timer_after(micros: int) -> int:
@@ -238,6 +302,6 @@ def _timer_after(micros: int) -> int:
     return micros // 1000 + 1
 
 
-def _output(key: str, **given: object) -> Row:
-    blank = dict.fromkeys(["expiry_no", "expired", "item", "reason", "statement"])
-    return Row(**{KEY: key} | blank | given)
+def _output(key: object, **given: object) -> Row:
+    blank = dict.fromkeys(["reason", "statement", "expiry_no", "expired", "item"])
+    return Row(key=key, **blank | given)

@@ -1,13 +1,16 @@
 """Expiry of items by timers, over several batches and restarts."""
 
+import json
 import random
 
+from pyspark.sql import functions as F
+
 from opslake.plans.common import NOW
 from opslake.sources.tables import stream_table
 from opslake.streaming import expiry
 from opslake.streaming.expiry import ItemExpiry
 from opslake.streaming.state import read_state
-from tests.support import assert_same_rows, at, deliver, expected_rows, tuples
+from tests.support import assert_same_rows, at, deliver, expected_rows, rows_of, tuples
 
 
 def write(number, user, verb, second, expires=None, delay=0, **attributes):
@@ -44,7 +47,7 @@ def test_a_timer_fires_without_a_write_and_a_write_moves_it(spark, tmp_path, two
     assert removed(job) == sorted((user, at(50), number) for number, user in enumerate(users))
     timers = read_state(spark, job.folder, readRegisteredTimers="true")
     assert_same_rows(
-        timers.selectExpr("key.user_id", "timestamp_millis(expiration_timestamp_ms - 1)"),
+        timers.selectExpr("key.key", "timestamp_millis(expiration_timestamp_ms - 1)"),
         [("renewed", at(900)), ("forever", at(400))],
     )
     assert dict(tuples(job.items(), "user_id", "last_write_id")) == {"forever": 3, "renewed": 8}
@@ -89,3 +92,49 @@ def test_batches_pages_copies_and_a_crash_change_nothing(
     delays = {row["write_id"]: row["received_at"] - row["written_at"] for row in rows}
     late = [(number,) for number, delay in delays.items() if delay.total_seconds() > 3600 * 48]
     assert_same_rows(job.ignored.read().select("write_id"), late)
+
+
+def stream_of(spark, folder, rows, columns):
+    """Statements that are written, and arrive, as many seconds after the start as their id says."""
+    timed = [(number, at(number), at(number), *rest) for number, *rest in rows]
+    schema = f"write_id long, written_at timestamp, received_at timestamp, verb string, {columns}"
+    rows_of(spark, timed, schema).write.parquet(str(folder))
+    return spark.readStream.schema(schema).parquet(str(folder))
+
+
+def test_items_of_any_shape_expire_by_an_attribute_of_choice(spark, tmp_path, two_partitions):
+    soon = int(at(50).timestamp())
+    statements = [
+        (1, "INSERT", "grown", json.dumps({"ttl": soon, "tags": ["a"]})),
+        (2, "UPDATE", "grown", json.dumps({"ttl": soon + 0.25, "address": {"city": None}})),
+        (3, "PUT", "saved", json.dumps({"ttl": soon})),
+        (4, "UPDATE", "saved", '{"ttl": null}'),
+        (5, "PUT", "quoted", json.dumps({"ttl": str(soon), "expires_at": 1})),
+        (6, "PUT", "empty", "{}"),
+        (7, "INSERT", "empty", '{"ttl": 1}'),
+        (8, "PUT", "grown", '{"ttl": 1'),
+        (9, "PUT", None, '{"ttl": 1}'),
+        (10, "PUT", "past", '{"ttl": 1e3}'),
+        (11, "DELETE", "past", None),
+    ]
+    stream = stream_of(spark, tmp_path / "in", statements, "item_key string, item_json string")
+    job = ItemExpiry(spark, str(tmp_path / "job"), key="item_key", attributes=None, expires="ttl")
+    job.finish(stream, until=at(100))
+
+    removals = job.removals.read().withColumn("item", F.to_json("item"))
+    grown = f'{{"address":{{"city":null}},"tags":["a"],"ttl":{soon}.25}}'
+    assert_same_rows(
+        removals, [("grown", 1, at(50.25), 2, grown), ("past", 1, at(10), 10, '{"ttl":1000}')]
+    )
+    assert dict(tuples(job.items().drop("item"))) == {"saved": 4, "quoted": 5, "empty": 6}
+    ignored = tuples(job.ignored.read(), "write_id", "reason")
+    assert dict(ignored) == {8: "not_an_object", 9: "no_key"}
+
+
+def test_other_keys_and_columns_keep_their_types(spark, tmp_path, two_partitions):
+    types = {"seen": "timestamp", "token": "binary", "parts": "array<double>", "until": "int"}
+    values = at(0.000001), b"\x00\xff", [1e-20, None], int(at(50).timestamp())
+    columns = ", ".join(f"{name} {kind}" for name, kind in {"session": "int", **types}.items())
+    stream = stream_of(spark, tmp_path / "in", [(1, "PUT", 7, *values)], columns)
+    job = ItemExpiry(spark, str(tmp_path / "job"), key="session", attributes=types, expires="until")
+    assert tuples(job.finish(stream, until=at(100)).removals.read()) == [(7, 1, at(50), 1, *values)]
