@@ -1,11 +1,12 @@
 """Matches JSON documents against any number of nested patterns, without pairing the two.
 
 A pattern is a JSON object whose leaves are lists. A leaf is a *condition* on the string at its
-path, and each of its elements a *term*: a string to equal, or ``{"prefix": text}`` to start with.
-A document matches if it meets some term of every condition.
+path, and each of its elements a *term*: a string to equal, ``{"prefix": text}``,
+``{"suffix": text}`` or ``{"equals-ignore-case": text}``. A document matches if it meets some term
+of every condition.
 
-The terms that a document meets are found by equi-joins, on each tested value and on its beginnings
-of the lengths in use. The patterns then form a trie over their conditions, those that the fewest
+The terms that a document meets are found by one equi-join, on each tested value and on its ends of
+the lengths in use. The patterns then form a trie over their conditions, those that the fewest
 documents meet coming first, and documents walk down it one join per level. So a condition that a
 million patterns share is tested once, and a pattern is met only by the documents that match it.
 """
@@ -24,15 +25,14 @@ from opslake.functions.variants import descend
 from opslake.operators.joins import Lookup, join_lookup
 
 _LEVELS_PER_PASS = 4
-# In the place of a prefix's length: the whole value has to be equal.
-_WHOLE = -1
+_PREFIX, _SUFFIX, _ANY_CASE = _NAMED_TESTS = "prefix", "suffix", "equals-ignore-case"
 
 
 class PatternTable:
     """The ``rules``, whose column ``pattern`` is JSON text, compiled for matching.
 
-    Case matters, and there are no wildcards. A value that is missing or no string fits no term, not
-    even the empty prefix. The pattern ``{}`` matches everything. Equal rows count once.
+    There are no wildcards. A value that is missing or no string fits no term, not even the empty
+    prefix. The pattern ``{}`` matches everything. Equal rows count once.
 
     ``malformed`` has the rules that match nothing because of a ``problem``: ``not_an_object``,
     ``not_a_list``, ``empty_list`` or ``unknown_test``.
@@ -50,9 +50,9 @@ class PatternTable:
 
         terms = self._leaves.select("path", F.inline("terms")).distinct()
         self._terms = Lookup(terms, depth=F.max(F.size("path")))
-        # There are no more lengths than the longest prefix has characters.
-        lengths = F.collect_set("length").alias("lengths")
-        self._paths = Lookup(self._terms.rows.groupBy("path").agg(lengths))
+        # A test has no more lengths than its longest term has characters.
+        cuts = F.collect_set(F.struct("test", "length")).alias("cuts")
+        self._paths = Lookup(self._terms.rows.groupBy("path").agg(cuts))
 
     def match(self, documents: DataFrame, key: str) -> DataFrame:
         """The columns of each rule, without its pattern, beside each ``key`` that it matches.
@@ -94,14 +94,11 @@ class PatternTable:
         roots = documents.select("_key", _empty_path(), F.col("document").alias("value"))
         values = descend(roots, self._terms.figures["depth"] or 0)
         tested = self._paths.onto(values, ["path"]).withColumn("whole", as_string(F.col("value")))
-        whole, length = F.col("whole"), F.col("length")
-        probes = tested.select(
-            "_key",
-            "path",
-            whole,
-            F.explode(F.filter("lengths", lambda n: n <= F.length(whole))).alias("length"),
-        ).withColumn("text", F.when(length == _WHOLE, whole).otherwise(F.left(whole, length)))
-        met = self._terms.onto(probes.drop("whole"), ["path", "length", "text"])
+        whole = F.col("whole")
+        cuts = F.inline(F.filter("cuts", lambda cut: cut["length"] <= F.length(whole)))
+        probes = tested.select("_key", "path", whole, cuts)
+        probes = probes.withColumn("text", _compared(whole, F.col("test"), F.col("length")))
+        met = self._terms.onto(probes.drop("whole"), ["path", "test", "length", "text"])
         return met.groupBy("_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
     def _chains(self, met: DataFrame) -> DataFrame:
@@ -150,14 +147,20 @@ def _leaves(patterns: DataFrame) -> DataFrame:
 
     def test_of(element: Column) -> Column:
         members = element.try_cast(OBJECT)
-        prefix = F.when(F.size(members) == 1, as_string(members["prefix"]))
-        text = F.when(members.isNull(), as_string(element)).otherwise(prefix)
-        return F.struct(members.isNotNull().alias("is_prefix"), text.alias("text"))
-
-    def term_of(test: Column) -> Column:
-        length = F.when(test["is_prefix"], F.length(test["text"])).otherwise(_WHOLE)
-        term = _digest(F.struct(path, test.alias("test")))
-        return F.struct(length.alias("length"), test["text"].alias("text"), term.alias("term"))
+        name, given = (F.get(part(members), 0) for part in (F.map_keys, F.map_values))
+        argument = F.when((F.size(members) == 1) & name.isin(*_NAMED_TESTS), given)
+        text = as_string(F.when(members.isNull(), element).otherwise(argument))
+        return F.struct(F.coalesce(name, F.lit("equals")).alias("test"), text.alias("text"))
+
+    def term_of(given: Column) -> Column:
+        test, text = given["test"], given["text"]
+        length = F.when(test.isin(_PREFIX, _SUFFIX), F.length(text)).otherwise(0)
+        return F.struct(
+            test.alias("test"),
+            length.alias("length"),
+            _compared(text, test, length).alias("text"),
+            _digest(F.struct(path, given.alias("given"))).alias("term"),
+        )
 
     terms = F.transform(F.transform(value.try_cast("array<variant>"), test_of), term_of)
     problem = first_that_holds(
@@ -172,6 +175,16 @@ def _leaves(patterns: DataFrame) -> DataFrame:
     return checkpoint(leaves.drop("value"))
 
 
+def _compared(text: Column, test: Column, length: Column) -> Column:
+    """The part or form of a text that has to be equal for a test to hold."""
+    return (
+        F.when(test == _PREFIX, F.left(text, length))
+        .when(test == _SUFFIX, F.right(text, length))
+        .when(test == _ANY_CASE, F.lower(text))
+        .otherwise(text)
+    )
+
+
 def _node(chain: Column, length: Column) -> Column:
     """The node of the trie that the first conditions of a chain lead to."""
     return _digest(F.slice(chain["id"], 1, length))

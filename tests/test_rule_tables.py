@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from opslake.operators import patterns
 from opslake.operators.networks import NetworkTable
 from opslake.operators.patterns import PatternTable, event_documents
+from opslake.sources.tables import stream_table
+from opslake.streaming.routing import PatternRouter
 from tests.plain_rules import address_of, matches, narrowest_rule
-from tests.support import assert_same_rows, frame, object_event, rows_of, tuples
+from tests.support import assert_same_rows, deliver, frame, object_event, rows_of, tuples
 
 ODD_ADDRESSES = [
     None, "", "-", " 1.2.3.4", "1.2.3.4\n", "1.2.3", "1.2.3.256", "001.02.3.4", "1.2.3.0004",
@@ -37,7 +39,9 @@ def test_any_patterns_match_as_when_each_is_tried_on_each_document(spark, at_any
         return {n: nested(leaf, depth - 1) if go else leaf() for n, go in zip(chosen, deeper)}
 
     def terms():
-        return [chance.choice([word, {"prefix": word}]) for word in chance.choices(words, k=3)]
+        tests = chance.choices([None, "prefix", "suffix", "equals-ignore-case"], k=3)
+        texts = chance.choices(words, k=3)
+        return [{test: text} if test else text for test, text in zip(tests, texts)]
 
     def deep(leaf):
         return {"a": {"b": {"c": {"d": {"e": {"f": leaf}}}}}}
@@ -84,6 +88,8 @@ def test_malformed_patterns_are_reported_and_do_not_stop_the_others(spark):
         '{"a": []}': "empty_list",
         '{"source": ["aws.s3", 1]}': "unknown_test",
         '{"a": [{"prefix": "x", "suffix": "y"}]}': "unknown_test",
+        '{"a": [{"equals": "x"}]}': "unknown_test",
+        '{"a": [{"suffix": 1}, {}]}': "unknown_test",
     }
     sound = '{"detail": {"object": {"key": [{"prefix": "in/"}]}}, "data": {"a": {"b": ["c"]}}}'
     rules = rows_of(spark, enumerate([sound, *problems]), "rule int, pattern string")
@@ -96,6 +102,32 @@ def test_malformed_patterns_are_reported_and_do_not_stop_the_others(spark):
     assert tuples(PatternTable(rules.limit(0)).match(documents, "event_id")) == []
 
 
+def test_a_feed_is_routed_once_by_the_rules_in_force(spark, tmp_path, crash_before_writing):
+    def add_rule(name, term):
+        rule = name, json.dumps({"detail": {"object": {"key": [term]}}})
+        rows_of(spark, [rule], "rule string, pattern string").write.parquet(rules, mode="append")
+
+    def run(*events):
+        deliver(tmp_path, "storage_events", events)
+        router.drain(stream_table(spark, str(tmp_path), "storage_events"))
+
+    rules = str(tmp_path / "rules")
+    router = PatternRouter(spark, str(tmp_path / "job"), lambda: spark.read.parquet(rules))
+    first, second, third = (object_event("b", "in/a.zip", event_id=name) for name in "123")
+    add_rule("zip", {"suffix": ".zip"})
+    add_rule("broken", {"ending": ".zip"})
+    with crash_before_writing("deliveries"):
+        run(first)
+    run(first, second)
+    assert router.malformed.version() == 1
+    add_rule("in", {"prefix": "in/"})
+    run(first, third)
+
+    expected = [("zip", "1"), ("zip", "2"), ("zip", "3"), ("in", "3")]
+    assert_same_rows(router.deliveries.read(), expected)
+    assert tuples(router.malformed.read(), "rule", "problem") == [("broken", "unknown_test")]
+
+
 def decided(spark, rules, texts):
     table = NetworkTable(rows_of(spark, rules, "rule_id long, network string"))
     found = table.match(rows_of(spark, [(text,) for text in texts], "ip string"), "ip")
