@@ -11,22 +11,27 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.functions.times import utc
 from opslake.jobs import archives, people
+from opslake.jobs.exports import export_lines
 from opslake.jobs.inventory import Inventory
 from opslake.jobs.loading import TableLoader
+from opslake.jobs.open_items import OpenItemTable
 from opslake.jobs.pages import PageRequest, read_page
 from opslake.jobs.search_index import SearchIndex
 from opslake.jobs.statements import Statement, bind
+from opslake.operators.networks import NetworkTable
 from opslake.plans import all_queries
 from opslake.session import build_session
 from opslake.sinks.hashed import HashedTable
 from opslake.sinks.operation_log import OperationLog
 from opslake.sources.archive_table import ArchiveTable
 from opslake.sources.folders import scan_folder
-from opslake.sources.tables import read_table
+from opslake.sources.tables import read_table, stream_table
 from opslake.streaming.alarms import AlarmWatcher
 from opslake.streaming.events import NotificationIntake
 from opslake.streaming.folders import FolderFeed, FolderPoller, FolderWatcher
+from opslake.streaming.routing import PatternRouter
 from opslake.streaming.standard import STREAM_JOBS, start_job
 
 
@@ -111,6 +116,42 @@ def _select(spark: SparkSession, table: str, statement: str, values: str = "[]")
     return bind(spark, HashedTable(spark, table).name, bound)
 
 
+def _change(
+    spark: SparkSession, table: str, put: str, destination: str, delete: str | None = None
+) -> None:
+    """Write the next snapshot of a table stored by hash, from Parquet rows to put and to delete."""
+    deleted = spark.read.parquet(delete) if delete else None
+    HashedTable(spark, table).changed(destination, spark.read.parquet(put), deleted)
+
+
+def _export_items(spark: SparkSession, table: str, destination: str, key: str = "id") -> DataFrame:
+    """Export a table of open items as typed JSON, with each item's key as one of its attributes."""
+    return OpenItemTable(spark, table).export(destination, key)
+
+
+def _import_items(
+    spark: SparkSession, source: str, table: str, as_of: str, key: str = "id"
+) -> DataFrame:
+    """Load an export into a table of open items as of a time in UTC, and show unusable lines."""
+    return OpenItemTable(spark, table).load(export_lines(spark, source), utc(as_of), key)
+
+
+def _route(
+    spark: SparkSession, rules: str, data_dir: str, folder: str, interval: str | None = None
+) -> None:
+    """Route storage events by a Parquet table of patterns, until caught up or at an interval."""
+    router = PatternRouter(spark, folder, lambda: spark.read.parquet(rules))
+    router.start(stream_table(spark, data_dir, "storage_events"), interval).awaitTermination()
+
+
+def _networks(
+    spark: SparkSession, rules: str, source: str | None = None, address: str = "client_ip"
+) -> DataFrame:
+    """Give Parquet rows the narrowest network around their address; without rows, check rules."""
+    networks = NetworkTable(spark.read.parquet(rules))
+    return networks.match(spark.read.parquet(source), address) if source else networks.malformed
+
+
 def _load(spark: SparkSession, source: str, database: str) -> DataFrame:
     """Load a folder of comma-separated files into tables."""
     return TableLoader(spark, database).load_folder(source)
@@ -181,4 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     add("search", _search, "index", "term")
     add("hash", _hash, "source", "table", "key", buckets=int)
     add("select", _select, "table", "statement", values=str)
+    add("change", _change, "table", "put", "destination", delete=str)
+    add("export-items", _export_items, "table", "destination", key=str)
+    add("import-items", _import_items, "source", "table", "as_of", key=str)
+    add("route", _route, "rules", "data_dir", "folder", interval=str)
+    add("networks", _networks, "rules", source=str, address=str)
     return parser

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from opslake.execution import checkpoint
 from opslake.functions.times import utc
-from opslake.jobs.items import ItemStore, expire_items, export_items, restore_items, write_indexes
+from opslake.jobs.items import (
+    ItemStore,
+    expire_items,
+    export_items,
+    refresh_snapshot,
+    restore_items,
+    write_indexes,
+)
 from opslake.jobs.serving import SortedTable
 from opslake.jobs.statements import Statement, run_statements
 from opslake.operators.calls import requested_keys, scan_cursors
@@ -27,7 +34,7 @@ from opslake.sinks.hashed import HashedTable
 from opslake.sources.tables import read_table, stream_table
 from opslake.storage import new_folder
 from opslake.streaming.expiry import ItemExpiry
-from opslake.streaming.items import ItemChanges
+from opslake.streaming.items import ItemChanges, OpenItems
 
 BY_EMAIL = Index("EmailIndex", "email")
 BY_STATUS = Index("StatusCreatedIndex", "account_status", "created_at", include=["email"])
@@ -61,6 +68,15 @@ def item_point_in_time_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_items(_writes(spark, data_dir), moment, new_folder(spark, "export"))
 
 
+def item_migration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of an open table that is loaded from last week's export and then follows writes."""
+    writes, moment = _writes(spark, data_dir), NOW - timedelta(days=7)
+    job = OpenItems(spark, new_folder(spark, "open-items"))
+    job.table.load(export_items(writes, moment, new_folder(spark, "export")), moment, KEY)
+    job.drain(stream_table(spark, data_dir, "item_writes").where(F.col("written_at") > moment))
+    return job.table.columns(writes.select(*ATTRIBUTES).schema).toDF(KEY, *ATTRIBUTES)
+
+
 def item_point_in_time_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table restored to a past moment, and what the restore undoes."""
     moment = utc("2025-03-28 12:00:00")
@@ -113,6 +129,15 @@ def item_batch_get(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hashed_items(spark, data_dir).get_all(keys).select(*keys.columns, "found", *ATTRIBUTES)
 
 
+def item_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's snapshot for lookups, brought up to date by the statements written since."""
+    writes, taken_at = _writes(spark, data_dir), NOW - timedelta(days=1)
+    earlier = replay(writes, taken_at).select(KEY, *ATTRIBUTES)
+    snapshot = HashedTable.create(earlier, new_folder(spark, "items"), KEY)
+    since = writes.where(F.col("written_at") > taken_at)
+    return refresh_snapshot(snapshot, since, new_folder(spark, "items")).read()
+
+
 def bound_statement_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that each of a batch of SELECT statements with bound values finds."""
     table = _hashed_items(spark, data_dir)

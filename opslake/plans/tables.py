@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from opslake.execution import together
 from opslake.functions.paths import has_extension
+from opslake.functions.variants import canonical_json
+from opslake.jobs.exports import export_documents, import_documents
 from opslake.jobs.loading import TableLoader, load_archived_files, report_imports
 from opslake.jobs.pages import PageRequest, read_page
 from opslake.operators.calls import call_documents, check_page_requests
@@ -108,6 +110,13 @@ def document_collection_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_types(database.read("calls"), "function_name")
 
 
+def document_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payload as a line of a typed JSON export, and the document that importing it gives."""
+    documents = call_documents(read_table(spark, data_dir, "function_calls"))
+    imported = import_documents(export_documents(documents, new_folder(spark, "export")))
+    return imported.select("item_json", canonical_json(F.col("document")).alias("document_json"))
+
+
 def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collections of two databases with their row counts, after the log lines are dropped."""
     contents = {

@@ -16,6 +16,8 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from xml.dom import minidom
 
+from tests import plain_rules
+
 SIZE_LIMIT = 104_857_600
 SALES_COLUMNS = ["sku", "sold_on", "quantity", "unit_price", "paid", "note"]
 
@@ -270,6 +272,12 @@ def document_collection_find(read):
         yield document["doc_id"], json.dumps(note, ensure_ascii=False), document["doc_id"] in shown
 
 
+def document_typed_export(read):
+    for payload in {call["call_id"]: call["payload"] for call in read("function_calls")}.values():
+        if (document := plain_rules.parse_object(payload)) is not None:
+            yield plain_rules.export_line(document), plain_rules.shortest_json(document)
+
+
 def _distinct_events(read, *types):
     events = {event["event_id"]: event for event in read("storage_events")}.values()
     return [e for e in events if e["event_source"] == "aws.s3" and e["event_type"] in types]
