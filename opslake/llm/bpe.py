@@ -31,6 +31,10 @@ _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _RANKS = ".tiktoken"
 _REMEMBERED_WORDS, _REMEMBERED_CHARS = 600_000, 32
 _IDS_PER_SLICE = 1 << 20
+# For each byte, whether the UTF-8 of some white space ends with it.
+_MAY_END_SPACE = np.isin(
+    np.arange(256), [space.encode()[-1] for space in map(chr, range(0x3001)) if space.isspace()]
+)
 
 
 class Vocabulary:
@@ -71,6 +75,7 @@ class Vocabulary:
 
         self.labels = [label(names[n]) if n in names else None for n in range(max(names) + 1)]
         self.separator = b"" if definition["decoder"] else b" "
+        self.space_starts_word = _has_standard_split(definition) and " " not in "".join(added)
 
     def word_splitter(self) -> Callable[[str], list[str]]:
         """A function from a text to its normalised words, which have a character for each byte."""
@@ -147,7 +152,8 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, output: str = "text") ->
 class _Encoder:
     """Encodes the distinct *units* of some texts, and remembers a bounded number of short ones.
 
-    If the vocabulary drops white space, a unit is what lies between white space; else a whole text.
+    No word crosses the end of a unit. If the vocabulary drops white space, a unit is what lies
+    between white space. If a space starts a word, it also starts a unit. Else a unit is a text.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -160,6 +166,8 @@ class _Encoder:
         """The ids of each text."""
         if self._drops_space:
             units = pc.ascii_split_whitespace(texts)
+        elif self._vocabulary.space_starts_word:
+            units = _cut_before_spaces(texts)
         else:
             units = list_array(np.ones(len(texts), int), texts)
         coded = units.flatten().dictionary_encode()
@@ -188,6 +196,18 @@ class _Encoder:
         return packed
 
 
+def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text in pieces, cut before the spaces that surely follow no other white space."""
+    texts = texts.cast(pa.large_string())
+    _validity, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    cuts = np.flatnonzero((values[1:] == 0x20) & ~_MAY_END_SPACE[values[:-1]])
+    starts = np.union1d(bounds, bounds[0] + 1 + cuts)
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return list_array(np.diff(np.searchsorted(starts, bounds)), pieces)
+
+
 def _converted(
     rows: DataFrame,
     source: str,
@@ -247,6 +267,13 @@ def _from_ranks(lines: str) -> str:
     return steps.to_str()
 
 
+def _has_standard_split(definition: dict) -> bool:
+    """Whether texts are split as they are, by the byte-level pattern alone."""
+    splitter = definition["pre_tokenizer"]
+    is_plain = splitter["type"] == "ByteLevel" and not splitter["add_prefix_space"]
+    return is_plain and splitter.get("use_regex", True) and not definition["normalizer"]
+
+
 def _require_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {"type": None}
     last_step = splitter.get("pretokenizers", [splitter])[-1]

@@ -7,12 +7,13 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from opslake.llm import queries
-from opslake.llm.bpe import Vocabulary, decode_ids, encode_texts
+from opslake.llm.bpe import Vocabulary, _Encoder, decode_ids, encode_texts
 from opslake.llm.token_automaton import TokenAutomaton
 from opslake.llm.tokens import tokenizer_file
 from tests.llm.support import CLASHING, bag, prose, table, untouched_columns, with_clashing_columns
@@ -103,6 +104,30 @@ def test_texts_are_encoded_and_decoded_as_the_library_does(spark, both):
         assert library.decoder is None or row["text"] == (texts[row["doc_id"]] or "")
 
 
+def test_every_mix_of_white_space_is_encoded_as_the_library_does(both):
+    vocabulary, library = both
+    parts = [" ", "\n", "\xa0", "\u3000", "a", "à", "'s", "<|endoftext|>"]
+    texts = ["", *map("".join, itertools.product(parts, repeat=4)), ""]
+    expected = [encoded.ids for encoded in library.encode_batch(texts, add_special_tokens=False)]
+    for part in (slice(None), slice(1), slice(700, 900)):
+        assert _Encoder(vocabulary).encode(pa.array(texts)[part]).to_pylist() == expected[part]
+
+
+def test_a_repeated_word_walks_the_automaton_once(both, monkeypatch):
+    vocabulary, _ = both
+    walked, encode = [], Vocabulary.encode_words
+
+    def recording(self, words):
+        walked.extend(words)
+        return encode(self, words)
+
+    monkeypatch.setattr(Vocabulary, "encode_words", recording)
+    encoder = _Encoder(vocabulary)
+    for count in (1000, 2000):
+        encoder.encode(pa.array([" ba ku" * count]))
+    assert len(walked) == 2
+
+
 def test_any_ids_decode(spark, both):
     vocabulary, library = both
     chance = random.Random(2)
