@@ -11,20 +11,17 @@ are salted, and running sums are cut into pieces. The number of passes does not
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.llm.frames import stored
 from opslake.llm.turn_monoid import PRIME, TurnMonoid
-from opslake.operators.joins import Lookup, join_lookup
+from opslake.operators.joins import Lookup, join_lookup, matching
 from opslake.operators.ordered import row_number, running_sum, scan_in_order
 
 _STEP = ["node", "parent", "reference", "text_bytes"]
 
 
-@dataclass(frozen=True)
 class PrefixTrie:
     """``nodes`` has a row for each distinct beginning, from the root, which has no turn.
 
@@ -36,8 +33,45 @@ class PrefixTrie:
     ``endings`` has each ``conv_id`` with the ``node`` at which that conversation ends.
     """
 
-    nodes: DataFrame
-    endings: DataFrame
+    def __init__(
+        self, turns: DataFrame, beginnings: DataFrame, variants: DataFrame, monoid: TurnMonoid
+    ):
+        self.nodes = _describe(variants, beginnings)
+        self.endings = beginnings.where("ends").select("conv_id", "node")
+        self._turns, self._beginnings, self._variants = turns, beginnings, variants
+        self._monoid = monoid
+
+    def with_last_turns(self, rows: DataFrame, output: str = "last_turn") -> DataFrame:
+        """Give rows with a ``node`` the ``role`` and ``text`` that it ends with; the root has null.
+
+        Each text is fetched once, through the reference to one of its stored turns.
+        """
+        variants = matching(self._variants.dropna(subset="reference"), rows, ["node"])
+        claims = variants.groupBy("node").agg(F.min("reference").alias("reference"))
+        contents = _with_contents(claims, self._turns, self._monoid)
+        last_turns = contents.groupBy("node").agg(F.min("content").alias(output))
+        return join_lookup(rows.drop(output), last_turns, ["node"], "left")
+
+    def reuse(self) -> DataFrame:
+        """Per ``conv_id``, the longest beginning that a conversation with a smaller id also has.
+
+        That is ``reused_turns`` of its ``n_turns`` and ``reused_bytes`` of its ``n_bytes``, and
+        ``source_id`` is the first conversation with that beginning, or null if nothing is reused.
+        So a cache, or a store of forks, needs only the rest. All ``reused_bytes`` add up to the
+        ``saved_bytes`` of the root.
+        """
+        figures = F.min("conv_id").alias("first_id"), F.sum("n_convs").alias("n_convs")
+        shared = self._variants.groupBy("node").agg(*figures).where("n_convs > 1")
+        depth, size = F.col("node.length"), F.coalesce("text_bytes", F.lit(0))
+        is_reused = (F.col("first_id") < F.col("conv_id")) & (depth > 0)
+        beginnings = join_lookup(self._beginnings, shared.drop("n_convs"), ["node"], "left")
+        return beginnings.groupBy("conv_id").agg(
+            F.max(depth).alias("n_turns"),
+            F.sum(size).alias("n_bytes"),
+            F.count_if(is_reused).alias("reused_turns"),
+            F.sum(F.when(is_reused, size).otherwise(0)).alias("reused_bytes"),
+            F.max(F.when(is_reused, F.col("first_id"))).alias("source_id"),
+        )
 
 
 def build_prefix_trie(
@@ -79,8 +113,7 @@ def build_prefix_trie(
             )
         )
         if _is_sound(variants, turns, monoid):
-            endings = beginnings.where("ends").select("conv_id", "node")
-            return PrefixTrie(_describe(variants, beginnings), endings)
+            return PrefixTrie(turns, beginnings, variants, monoid)
         lanes *= 2
 
 
