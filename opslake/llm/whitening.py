@@ -10,13 +10,14 @@ A vector is *usable* if it is not null, holds only finite numbers, and has the m
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -40,6 +41,17 @@ class Moments:
         """The mean vector."""
         return np.array([total / self.count for total in self.sums])
 
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors, so that new rows update a fit without the old."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        count, pairs = self.count + other.count, list(zip(self.sums, other.sums, strict=True))
+        # The distance between the means, taken from the sums while they are still exact.
+        gap = np.array([(a * other.count - b * self.count) / count for a, b in pairs])
+        within = (self.count * self.covariance + other.count * other.covariance) / count
+        between = np.outer(gap, gap) / float(self.count * other.count)
+        return Moments(count, [a + b for a, b in pairs], within + between)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -54,6 +66,39 @@ class Whitening:
         """Each component's share of the whole variance."""
         return self.variances / np.trace(self.moments.covariance)
 
+    @classmethod
+    def of(cls, moments: Moments, components: int | None = None) -> Whitening:
+        """The leading ``components`` that have any variance; without a number, all of them."""
+        wanted = len(moments.sums) if components is None else components
+        variances, axes = qdwh.leading_eigenpairs(moments.covariance, wanted)
+        # Even equal vectors differ from their mean once that has been rounded.
+        noise = qdwh.rounding_level(moments.covariance) + qdwh.rounding_level(moments.mean) ** 2
+        return cls(moments, variances[variances > noise], axes[:, variances > noise])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, a row per dimension, to whiten later vectors alike."""
+        size, doubles = len(self.moments.sums), pa.list_(pa.float64())
+        columns = {
+            "dimension": np.arange(size),
+            "vectors": np.full(size, self.moments.count),
+            "total": pa.array(map(json.dumps, self.moments.sums), pa.string()),
+            "covariance": pa.array(list(self.moments.covariance), doubles),
+            "axes": pa.array(list(self.axes), doubles),
+            "variance": np.pad(self.variances, (0, size - len(self.variances))),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The model that ``save`` wrote, bit for bit."""
+        rows = spark.read.parquet(folder).toArrow().sort_by("dimension")
+        if not len(rows):
+            return cls.of(Moments(0, [], np.zeros((0, 0))))
+        covariance, axes = (np.stack(rows[name].to_numpy()) for name in ("covariance", "axes"))
+        sums = list(map(json.loads, rows["total"].to_pylist()))
+        moments = Moments(rows["vectors"][0].as_py(), sums, covariance)
+        return cls(moments, rows["variance"].to_numpy()[: axes.shape[1]], axes)
+
 
 def measure_moments(rows: DataFrame, vector: str = "embedding") -> Moments:
     """The moments of all usable vectors, in two passes, centring before multiplying."""
@@ -90,12 +135,7 @@ def fit_whitening(
     out, so equal vectors, or an empty table, give no components. Components of equal variance are
     some orthonormal basis of their space. Other columns are ignored.
     """
-    moments = measure_moments(rows, vector)
-    wanted = len(moments.sums) if components is None else components
-    variances, axes = qdwh.leading_eigenpairs(moments.covariance, wanted)
-    # Even equal vectors differ from their mean once that has been rounded.
-    noise = qdwh.rounding_level(moments.covariance) + qdwh.rounding_level(moments.mean) ** 2
-    return Whitening(moments, variances[variances > noise], axes[:, variances > noise])
+    return Whitening.of(measure_moments(rows, vector), components)
 
 
 def whiten(

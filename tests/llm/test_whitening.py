@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from opslake.llm import qdwh, queries
-from opslake.llm.whitening import fit_whitening, identity_error, measure_moments, whiten
+from opslake.llm.whitening import Whitening, fit_whitening, identity_error, measure_moments, whiten
 from tests.llm.support import CLASHING, table, untouched_columns, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -96,6 +96,27 @@ def test_components_of_equal_variance_whiten_as_well(spark):
     assert np.allclose(model.explained, 0.25) and identity_error(whiten(vectors, model)) < 1e-12
 
 
+@pytest.mark.parametrize("kind", ["long", "double"])
+def test_a_saved_model_comes_back_and_new_rows_update_it(spark, tmp_path, kind):
+    points = np.random.default_rng(4).integers(0, 1000, (200, 5)) + 10**8
+    points[120:] += np.arange(5) * 300
+    old, new, none = (
+        table(spark, zip(part.tolist()), f"embedding array<{kind}>")
+        for part in np.split(points, [120, 200])
+    )
+    for name, rows in {"none": none, "old": old}.items():
+        model = fit_whitening(rows, components=3)
+        model.save(spark, str(tmp_path / name))
+        loaded = Whitening.load(spark, str(tmp_path / name))
+        assert loaded.moments.sums == model.moments.sums
+        assert whiten(new, loaded).collect() == whiten(new, model).collect()
+
+    updated = Whitening.of(measure_moments(none) + loaded.moments + measure_moments(new))
+    assert updated.moments.sums == points.sum(axis=0).tolist()
+    assert np.allclose(updated.moments.covariance, np.cov(points.T, bias=True), rtol=1e-12)
+    assert identity_error(whiten(old.union(new), updated)) < 1e-10
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_the_query_equals_a_plain_decomposition(spark, data_root, tables):
     usable = {
