@@ -3,31 +3,40 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake import storage
+from opslake.session import temporarily
 
 TEXT_KEY = ["text_hash", "text_bytes"]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing reads a shuffle again once its table is stored. With this, Spark removes it at once.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def freeing_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an entry point, which takes the session first, run under ``FREE_SHUFFLES``."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with temporarily(spark, FREE_SHUFFLES):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder, and return that table.
 
-    It outlives any executor, and unlike a checkpoint it is columnar and has a true size. Nothing
-    reads the shuffles that made it again, so Spark is told to free them at once.
+    It outlives any executor, and unlike a checkpoint it is columnar and has a true size.
     """
     spark = rows.sparkSession
     path = storage.new_folder(spark, "corpus")
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

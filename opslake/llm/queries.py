@@ -16,7 +16,7 @@ from opslake.llm import bpe, pii, top_k_search, warc, whitening
 from opslake.llm.decontamination import find_benchmark_text
 from opslake.llm.digests import list_digests
 from opslake.llm.expressions import literal_table
-from opslake.llm.frames import stored
+from opslake.llm.frames import freeing_shuffles, stored
 from opslake.llm.jaccard_join import jaccard_classes
 from opslake.llm.language_id import fit_language_model, identify_languages
 from opslake.llm.packing import pack_pieces
@@ -48,6 +48,7 @@ def standard_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+@freeing_shuffles
 def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages without repeating a payload, and report each as it is read back."""
     folder = new_folder(spark, "warc")
@@ -61,6 +62,7 @@ def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.resolve_revisits(records, list(measures)).drop("declared_digest")
 
 
+@freeing_shuffles
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best inner products, among all embeddings, of each twentieth one."""
     vectors = stored(top_k_search.quantise(read_table(spark, data_dir, "embeddings"), scale=64))
@@ -68,6 +70,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search.search(index, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+@freeing_shuffles
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark text, and where, as ``item_id:start:end``."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -86,6 +89,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+@freeing_shuffles
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of ``SEQUENCE_TOKENS``."""
     pieces = standard_pieces(read_table(spark, data_dir, "documents"))
@@ -125,12 +129,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@freeing_shuffles
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links of 85% Jaccard similarity of four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     return jaccard_classes(docs, shingle_words=4, threshold=0.85)
 
 
+@freeing_shuffles
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the twenty-word windows that occur earlier."""
     return remove_repeats(read_table(spark, data_dir, "documents"), window=20).select(
@@ -155,6 +161,7 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
+@freeing_shuffles
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trie of the conversations, each forked after up to eight turns from one of five."""
     conv_id = F.col("conv_id")
