@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opslake.llm import pii
 from opslake.llm.decontamination import drop_contaminated
-from opslake.llm.frames import stored
+from opslake.llm.frames import freeing_shuffles, stored
 from opslake.llm.jaccard_join import drop_near_duplicates
 from opslake.llm.language_id import fit_language_model, keep_languages
 from opslake.llm.packing import pack_pieces
@@ -32,6 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return keep_languages(docs, model, min_score=0.5)
 
 
+@freeing_shuffles
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of copies and near copies.
 
@@ -40,6 +41,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
+@freeing_shuffles
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a passage of the ``benchmark`` table.
 
@@ -59,6 +61,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@freeing_shuffles
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row, with its place in a sequence and its token ``ids``.
 
@@ -77,6 +80,7 @@ STAGES = [
 ]
 
 
+@freeing_shuffles
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
 
