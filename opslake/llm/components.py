@@ -19,31 +19,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(*ends)
     while True:
         edges = stored(edges.where("node != root").distinct())
-        if _are_stars(edges):
+        rooted = stored(_rooted_nodes(edges))
+        # The edges are stars once every node that has a root is on no other edge.
+        if rooted.where("edges > 1").isEmpty():
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, rooted))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root is on no other edge."""
-    ends = edges.select("node", F.lit(1).alias("leaf")).union(edges.select("root", F.lit(0)))
-    uses = ends.groupBy("node").agg(F.max("leaf").alias("leaf"), F.count("*").alias("edges"))
-    return uses.where("leaf = 1 and edges > 1").count() == 0
+def _rooted_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a root, with the ``lowest`` one and the number of its ``edges``."""
+    ends = edges.union(edges.select("root", F.lit(None)))
+    uses = ends.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("edges"))
+    return uses.where("lowest is not null")
 
 
-def _lowest_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, rooted: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to its smallest neighbour."""
-    above = _lowest_roots(edges).withColumnRenamed("node", "root")
+    above = rooted.select(F.col("node").alias("root"), "lowest")
     lifted = salted_join(edges, above, ["root"], "left")
     return lifted.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = _lowest_roots(edges)
-    lowered = salted_join(edges, lowest, ["node"]).select("root", "lowest")
-    return lowest.union(lowered).toDF("node", "root")
+    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    end = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return salted_join(edges, lowest, ["node"]).select(end, "lowest").toDF("node", "root")

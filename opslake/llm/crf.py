@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -67,16 +68,16 @@ class Crf:
         return forward, potentials, backward
 
 
-def fit(
-    batches: Sequence[tuple[Chains, np.ndarray]], labels: int, steps: int, rate: float = 0.1
-) -> Crf:
-    """Maximise the likelihood of labelled chains by AdaGrad, taking the batches in turn."""
+def fit(batches: Iterable[tuple[Chains, np.ndarray]], labels: int, rate: float = 0.1) -> Crf:
+    """Maximise the likelihood of labelled chains by AdaGrad, with one step for each batch."""
     model = Crf(np.zeros((labels, FEATURES), np.float32), np.zeros((labels, labels)))
     # A word has tens of features but one transition, which must therefore move further.
-    parameters = [(model.weights, rate), (model.transitions, 5 * rate)]
+    strides = [(model.weights, rate), (model.transitions, 5 * rate)]
+    # Stepping label by label keeps the intermediate arrays as small as one row.
+    parameters = [(row, stride) for values, stride in strides for row in values]
     squares = [np.ones_like(values) for values, _ in parameters]
-    for step in range(steps):
-        slopes = model.gradients(*batches[step % len(batches)])
+    for batch in batches:
+        slopes = chain.from_iterable(model.gradients(*batch))
         for (values, stride), slope, square in zip(parameters, slopes, squares):
             square += slope * slope
             values += stride * slope / np.sqrt(square)

@@ -38,7 +38,10 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     their row. A null id links like any other, but is a ``component_id`` only for want of another.
     An empty table gives an empty result.
     """
-    rows, texts = _classify(with_places(docs.select("doc_id", "text")), shingle_words, threshold)
+    placed = with_places(docs.select("doc_id", "text"))
+    rows, loners, classed = _classify(placed, shingle_words, threshold)
+    linked = join_lookup(classed.drop("first"), _first_rows(classed, "root"), ["root"])
+    texts = loners.unionByName(linked.drop("root"))
     component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
     classes = texts.withColumn("first", F.col("first").dropFields("place"))
     return join_lookup(rows, classes, TEXT_KEY).select(
@@ -56,24 +59,27 @@ def drop_near_duplicates(
     place = unused_name(docs, "place")
     placed = with_places(docs, place)
     narrow = placed.select("doc_id", "text", F.col(place).alias("place"))
-    rows, texts = _classify(narrow, shingle_words, threshold)
-    wordless = join_lookup(rows, texts.where("n_shingles = 0"), TEXT_KEY, "left_semi")
+    rows, loners, classed = _classify(narrow, shingle_words, threshold)
+    wordless = join_lookup(rows, classed.where("n_shingles = 0"), TEXT_KEY, "left_semi")
     once_each = wordless.groupBy("doc_id", *TEXT_KEY).agg(F.min("place").alias("place"))
-    keepers = texts.select("first.place").union(once_each.select("place")).distinct()
+    leaders = _first_rows(classed.where("n_shingles > 0"), "root").select("first.place")
+    keepers = loners.select("first.place").union(leaders).union(once_each.select("place"))
     return placed.where(mark_at(place, keepers.select("place", F.lit(1))).isNotNull()).drop(place)
 
 
-def _classify(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The id, text key and place of each row; per text, ``n_shingles`` and the ``first`` row."""
+def _classify(
+    docs: DataFrame, width: int, threshold: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The id, text key and place of each row, the texts that can have no partner, and the others.
+
+    A text has its ``n_shingles`` and its ``first`` row; the others also their class's ``root``.
+    """
     jaccard = Jaccard(Fraction(threshold).limit_denominator(10**6))
     keyed = docs.select(F.col("doc_id").cast("long"), *text_key(), "place", "text")
     rows = stored(keyed.drop("text"))
     total_bytes = rows.agg(F.sum("text_bytes")).first()[0] or 0
-    earliest = F.min_by("first", F.struct(F.isnull("first.doc_id"), "first")).alias("first")
     texts = stored(
-        rows.withColumn("first", F.struct("doc_id", "place"))
-        .groupBy(*TEXT_KEY)
-        .agg(earliest)
+        _first_rows(rows.withColumn("first", F.struct("doc_id", "place")), *TEXT_KEY)
         .join(_loners(keyed, width, jaccard, total_bytes), TEXT_KEY, "left")
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -88,9 +94,13 @@ def _classify(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame,
         .join(similarity_classes(sets, jaccard), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    linked = join_lookup(classed.drop("first"), classed.groupBy("root").agg(earliest), ["root"])
-    both = texts.where("n_shingles is not null").unionByName(linked.drop("root"))
-    return rows, both.drop("node")
+    return rows, texts.where("n_shingles is not null").drop("node"), classed.drop("node")
+
+
+def _first_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each key, the ``first`` with the smallest id. A null id loses to any other."""
+    earliest = F.min_by("first", F.struct(F.isnull("first.doc_id"), "first"))
+    return rows.groupBy(*keys).agg(earliest.alias("first"))
 
 
 def _loners(keyed: DataFrame, width: int, jaccard: Jaccard, total_bytes: int) -> DataFrame:
@@ -106,5 +116,5 @@ def _loners(keyed: DataFrame, width: int, jaccard: Jaccard, total_bytes: int) ->
         unshared_counts(keyed, holdings, holder, total_bytes / _BYTES_PER_WORD)
         .where(F.col("unshared") >= jaccard.prefix_length(F.col("n_shingles")))
         .drop("unshared")
-        .distinct()
+        .dropDuplicates(TEXT_KEY)
     )

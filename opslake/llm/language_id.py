@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -129,13 +129,15 @@ def fit_language_model(
         tokens = _Tokens(pa.array([text for _, text in some]))
         return tokens, np.array([languages.index(lang) for lang, _ in some])[tokens.owner]
 
-    lexicons = _lexicons(*labelled_tokens(pieces), len(languages))
-    batches = [
-        (tokens.chains(tokens.owner // _RUNS_PER_SEQUENCE, lexicons), labels)
-        for tokens, labels in map(labelled_tokens, batched(pieces, _RUNS_PER_BATCH))
-    ]
+    batches = list(batched(pieces, _RUNS_PER_BATCH))
+    lexicons = _lexicons(map(labelled_tokens, batches), len(languages))
     steps = max(_EPOCHS * len(batches), _MIN_STEPS)
-    return LanguageModel(languages, lexicons, crf.fit(batches, len(languages), steps))
+    # Features are tens of times the size of their text, so each step makes its own and drops them.
+    chains = (
+        (tokens.chains(tokens.owner // _RUNS_PER_SEQUENCE, lexicons), labels)
+        for tokens, labels in map(labelled_tokens, islice(cycle(batches), steps))
+    )
+    return LanguageModel(languages, lexicons, crf.fit(chains, len(languages)))
 
 
 def identify_languages(
@@ -209,10 +211,14 @@ def _shuffled_runs(
     return [pieces[index] for index in random.permutation(len(pieces))]
 
 
-def _lexicons(tokens: _Tokens, labels: np.ndarray, languages: int) -> list[np.ndarray]:
+def _lexicons(batches: Iterable[tuple[_Tokens, np.ndarray]], languages: int) -> list[np.ndarray]:
     """The fingerprints of the most common words of each language."""
+    printed = ((tokens.distinct[tokens.word], labels) for tokens, labels in batches)
+    prints, labels = map(np.concatenate, zip(*printed))
+    encoded = pa.array(prints).dictionary_encode()
+    distinct, word = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     lexicons = []
     for language in range(languages):
-        words, counts = np.unique(tokens.word[labels == language], return_counts=True)
-        lexicons.append(tokens.distinct[words[np.argsort(-counts, kind="stable")[:_LEXICON_WORDS]]])
+        words, counts = np.unique(word[labels == language], return_counts=True)
+        lexicons.append(distinct[words[np.argsort(-counts, kind="stable")[:_LEXICON_WORDS]]])
     return lexicons

@@ -70,12 +70,14 @@ def similarity_classes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
         stalled = attempt >= 2 and 2 * comparisons > before
         is_last = attempt and (stalled or comparisons <= _FEW_COMPARISONS * count)
         postings = salted_join(_postings(groups), tokens, ["token"])
+        if not is_last:
+            moves = _moves(_pivot_pairs(groups, postings, jaccard), members, sets, jaccard)
+            # If later pivots join nothing, these groups and tokens still hold for the last pass.
+            is_last = attempt and moves.isEmpty()
         if is_last:
-            pairs = _expanded(_remaining_pairs(groups, postings, jaccard), "left", members)
-        else:
-            pairs = _pivot_pairs(groups, postings, jaccard)
-        links = _verified(_expanded(pairs, "right", members), sets, jaccard)
-        members, before = stored(_merged(members, links)), comparisons
+            pairs = _expanded(stored(_remaining_pairs(groups, postings, jaccard)), "left", members)
+            moves = _moves(pairs, members, sets, jaccard)
+        members, before = stored(_merged(members, moves)), comparisons
         if is_last:
             break
     return members.select("node", "root")
@@ -170,8 +172,11 @@ def _remaining_pairs(groups: DataFrame, postings: DataFrame, jaccard: Jaccard) -
     filters are the join's condition, so that the pairs they refuse never become rows.
     """
     bits = groups.select("leader", "all_bits", "any_bits")
-    postings = postings.join(bits, "leader")
-    postings = postings.withColumn("posting", F.struct("posting.*", "all_bits", "any_bits"))
+    posting = F.struct("posting.*", "all_bits", "any_bits").alias("posting")
+    # Both sides read the postings. Were they not stored, each side would repeat their joins.
+    postings = stored(
+        postings.join(bits, "leader").select("token", "postings", "strays", "home", posting)
+    )
     rows, columns = (F.ceil(F.col(name) / _TILE_POSTINGS) for name in ("strays", "postings"))
     strays = postings.where("posting.root != home").withColumn("column", each_block(columns))
     strays = strays.select(
@@ -227,9 +232,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     return pairs.where(similar).select("left_root", "right_root")
 
 
-def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Join the classes that ``links`` connect, and split each group by class."""
-    moves = connected_components(links).toDF("root", "merged")
+def _moves(pairs: DataFrame, members: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each ``root`` that pairs of a set and a group tie to a smaller one, which is ``merged``."""
+    links = _verified(_expanded(pairs, "right", members), sets, jaccard)
+    return connected_components(links).toDF("root", "merged")
+
+
+def _merged(members: DataFrame, moves: DataFrame) -> DataFrame:
+    """Join the classes as ``moves`` says, and split each group by class."""
     root = F.coalesce("merged", "root")
     group = F.col("group").withField("part", root)
     moved = salted_join(members, moves, ["root"], "left")

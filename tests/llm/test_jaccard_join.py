@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from opslake.llm import components, prefix_join
 from opslake.llm.components import connected_components
+from opslake.llm.frames import stored
 from opslake.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from opslake.operators.joins import salted_join
 from tests.llm.support import (
@@ -120,6 +121,24 @@ def test_one_huge_class_is_shared_out_without_adaptive_execution(spark, as_if_la
     assert set(shares) == {"token", "left", "right", "root"} and max(shares.values()) < 0.3
 
 
+def test_the_last_pass_repeats_no_work(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return stored(rows)
+
+    monkeypatch.setattr(prefix_join, "stored", recorded)
+    monkeypatch.setattr(prefix_join, "_FEW_COMPARISONS", 0)
+    # Any two of these share a word or two, but none are similar, so that no pivot joins anything.
+    rows = list(enumerate(map(" ".join, combinations("abcde", 3))))
+    found = jaccard_classes(table(spark, rows), shingle_words=1).collect()
+    assert bag(found) == bag(classes_by_all_pairs(rows, 1, 0.8))
+    (tiles,) = (plan for plan in plans if "bit_count" in plan)
+    assert tiles.count("Join ") == 1
+    assert sum("bit_and" in plan for plan in plans) == 2
+
+
 def test_no_documents_give_no_classes(spark):
     assert jaccard_classes(table(spark, [])).collect() == []
 

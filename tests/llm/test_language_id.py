@@ -1,5 +1,6 @@
 """The field's marginals are exact, and the model labels held-out and code-switched text."""
 
+import tracemalloc
 from itertools import pairwise, product
 from random import Random
 
@@ -86,3 +87,20 @@ def test_empty_tables(spark, model):
     assert identify_languages(nothing, model).collect() == []
     untaught = identify_languages(table(spark, [(1, "words")]), fit_language_model(nothing))
     assert untaught.first().language[:2] == ("und", 0.0)
+
+
+def test_fitting_holds_the_features_of_one_batch_at_a_time(spark):
+    random = Random(6)
+    rows = [
+        (number, prose(random, 100, syllables=SYLLABLES[lang]), lang)
+        for number, lang in enumerate(list(SYLLABLES) * 1400)
+    ]
+    labelled = table(spark, rows, LABELLED)
+    tracemalloc.start()
+    try:
+        fitted = fit_language_model(labelled)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.languages == list(SYLLABLES)
+    assert peak < 50 << 20
