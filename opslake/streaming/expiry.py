@@ -8,11 +8,15 @@ whichever comes first. A batch so touches only the keys that got a statement or
 Whether a statement applies depends on the one before, so one task walks a key's statements. It
 holds only a few pages of them at a time, however many wait. Attributes pass through it as JSON
 texts, of which it reads only the time to live, so items may have any shape.
+
+Spark converts rows for Python value by value, and builds a batch of output for every key. Both cost
+most for nested values and timestamps, so what is only passed through crosses as one JSON text.
 """
 
 from __future__ import annotations
 
 import heapq
+import json
 import math
 import pickle
 import uuid
@@ -22,11 +26,11 @@ from decimal import Decimal
 from itertools import batched
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType, TimestampType
 
 from opslake.execution import checkpoint, together
 from opslake.functions.times import MICROS, plus_seconds
@@ -44,6 +48,8 @@ _ITEM = "struct<last_write_id: bigint, names: array<string>, texts: array<string
 # In epoch microseconds, like all times here: beyond any timestamp.
 _NEVER = 2**62
 _NEW_HEAD = (None, 0, -_NEVER, 0, None, None, 0)
+_EXACT_IN_JSON = (BooleanType, NumericType, StringType, TimestampType)
+_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 class ItemExpiry(StreamJob):
@@ -88,22 +94,26 @@ class ItemExpiry(StreamJob):
         else:
             rows, members, problem = stream, given_members(list(self.attributes)), F.lit(None)
         is_late = F.col("received_at") > plus_seconds("written_at", self.max_delay_seconds)
+        given, restored = _round_trip(stream.schema, "statement")
+        texts = F.transform_values(members, lambda _name, value: canonical_json(value))
         statements = rows.select(
             F.col(self.key).alias("key"),
             "received_at",
-            F.struct(*stream.columns).alias("statement"),
+            given.alias("statement"),
             F.unix_micros("written_at").alias("written"),
+            "write_id",
+            "verb",
             F.when(is_late, "too_late").otherwise(problem).alias("reason"),
-            F.map_keys(members).alias("names"),
-            F.transform(F.map_values(members), canonical_json).alias("texts"),
+            F.to_json(texts).alias("members"),
         )
         ends = self.spark.readStream.schema("received_at timestamp").parquet(f"{self._ends}/*")
         feed = statements.unionByName(ends, allowMissingColumns=True)
         timed = state.with_lossless_watermark(feed, "received_at", self.max_delay_seconds)
-        removal = StructType.fromDDL(f"expiry_no bigint, expired bigint, item {_ITEM}")
+        removal = StructType.fromDDL("expiry_no bigint, expired bigint, item string")
         outputs = StructType([*feed.select("key", "reason", "statement").schema, *removal])
-        timers = _ItemTimers(self.expires)
-        return timed.groupBy("key").transformWithState(timers, outputs, "append", "eventTime")
+        by_key, timers = timed.drop("received_at").groupBy("key"), _ItemTimers(self.expires)
+        walked = by_key.transformWithState(timers, outputs, "append", "eventTime")
+        return walked.withColumns({"statement": restored, "item": F.from_json("item", _ITEM)})
 
     def process(self, rows: DataFrame, batch: str) -> None:
         expiries, ignored = route(checkpoint(rows), F.isnull("reason"))
@@ -200,7 +210,8 @@ class _Head:
         """Remove the item if it expires before some time, and yield that removal."""
         if (deadline := self.deadline) < before:
             self.expiries += 1
-            yield _output(key, expiry_no=self.expiries, expired=deadline, item=self.item)
+            item = json.dumps(dict(zip(["last_write_id", "names", "texts"], self.item)))
+            yield _output(key, expiry_no=self.expiries, expired=deadline, item=item)
             self.members, self.place = None, max(self.place, (deadline, -(2**63)))
 
 
@@ -224,10 +235,11 @@ class _ItemTimers(StatefulProcessor):
         for some in batched((row for row in rows if row.statement), _SORTED_AT_ONCE):
             accepted = set(head.recent)
             for row in some:
-                given, members = row.statement, tuple(zip(row.names or (), row.texts or ()))
-                statement = _Statement(row.written, given["write_id"], given["verb"], members)
+                members = tuple(json.loads(row.members or "{}").items())
+                statement = _Statement(row.written, row.write_id, row.verb, members)
                 if row.reason or statement[:2] < head.place:
-                    yield _output(*key, reason=row.reason or "out_of_order", statement=given)
+                    reason = row.reason or "out_of_order"
+                    yield _output(*key, reason=reason, statement=row.statement)
                 else:
                     accepted.add(statement)
             earliest = min(earliest, self._keep_waiting(head, accepted))
@@ -289,6 +301,20 @@ class _ItemTimers(StatefulProcessor):
         self._head.update(head.stored)
 
 
+def _round_trip(schema: StructType, name: str) -> tuple[Column, Column]:
+    """A whole row as one value, and the struct that comes back from a column of such values.
+
+    The value is JSON text with numbers for names, unless that might not keep some column exactly.
+    """
+    if not all(isinstance(field.dataType, _EXACT_IN_JSON) for field in schema):
+        return F.struct(*schema.names), F.col(name)
+    numbered = StructType()
+    for number, field in enumerate(schema):
+        numbered.add(str(number), field.dataType)
+    text = F.to_json(F.struct(*schema.names).cast(numbered), _JSON_TIMES)
+    return text, F.from_json(name, numbered, _JSON_TIMES).cast(schema.toNullable())
+
+
 def _packed(statements: Iterable[_Statement]) -> bytes:
     return pickle.dumps(list(map(tuple, statements)))
 

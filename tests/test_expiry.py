@@ -2,7 +2,10 @@
 
 import json
 import random
+from decimal import Decimal
 
+import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from opslake.plans.common import NOW
@@ -138,3 +141,48 @@ def test_other_keys_and_columns_keep_their_types(spark, tmp_path, two_partitions
     stream = stream_of(spark, tmp_path / "in", [(1, "PUT", 7, *values)], columns)
     job = ItemExpiry(spark, str(tmp_path / "job"), key="session", attributes=types, expires="until")
     assert tuples(job.finish(stream, until=at(100)).removals.read()) == [(7, 1, at(50), 1, *values)]
+
+
+def test_only_texts_and_integers_cross_to_python_and_back(spark, tmp_path, monkeypatch):
+    crossing, transform = [], GroupedData.transformWithState
+
+    def recording(groups, processor, outputs, *modes):
+        crossing.extend([*groups._df.drop("_clock").schema, *outputs])
+        return transform(groups, processor, outputs, *modes)
+
+    monkeypatch.setattr(GroupedData, "transformWithState", recording)
+    deliver(tmp_path, "item_writes", [])
+    job = ItemExpiry(spark, str(tmp_path / "job"))
+    job.prepare(stream_table(spark, str(tmp_path), "item_writes"))
+    assert {field.dataType.simpleString() for field in crossing} == {"string", "bigint"}
+
+
+@pytest.mark.parametrize(("kind", "extra"), [("double", 1e-300), ("array<binary>", [b"\xff"])])
+def test_odd_statements_expire_or_are_set_aside_unchanged(
+    spark, tmp_path, two_partitions, kind, extra
+):
+    # Made up for the test: an address with all that JSON has to escape.
+    email, credit, soon = ' "\\\n\x00\u2028é\U0001f642', Decimal("-0.10"), int(at(5).timestamp())
+    columns = f"""write_id long, user_id string, verb string, written_at timestamp,
+        received_at timestamp, email string, credit decimal(12,2), expires_at long, extra {kind}"""
+    late = [
+        (1, "a", "PUT", at(0.000001), at(200.999999), email, credit, 2**63 - 1, extra),
+        (2, None, None, at(0), at(200), "", None, None, None),
+    ]
+    on_time = [
+        (3, None, "PUT", at(1), at(1), email, credit, soon, None),
+        (4, "", "PUT", at(1), at(1), None, None, soon, None),
+        (4, "", "UPDATE", at(1), at(1), "same id", None, None, None),
+        (5, "", None, at(2), at(2), None, None, None, None),
+    ]
+    rows_of(spark, (late + on_time) * 2, columns).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(columns).parquet(str(tmp_path / "in"))
+    types = {"email": "string", "credit": "decimal(12,2)", "expires_at": "bigint"}
+    job = ItemExpiry(spark, str(tmp_path / "job"), max_delay_seconds=100, attributes=types)
+    job.drain(stream)
+
+    assert_same_rows(job.ignored.read(), [(*row, "too_late") for row in late])
+    assert_same_rows(
+        job.removals.read(),
+        [(None, 1, at(5), 3, email, credit, soon), ("", 1, at(5), 4, None, None, soon)],
+    )
