@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.execution import checkpoint, checkpoint_with, expand_rows
@@ -68,8 +68,8 @@ def judge_requests(
     )
     lifetime, at = F.col("lifetime"), F.unix_micros("requested_at")
     place = F.struct(at.alias("at"), "request_id")
-    storable = requests.where(F.col("status_code") == "200").groupBy(*_PATH, at.alias("at"))
-    copies = _stored_copies(storable.agg(F.min("request_id").alias("request_id")), crowded_above)
+    storable = requests.where(F.col("status_code") == "200").withColumn("at", at)
+    copies = _stored_copies(storable, crowded_above)
 
     # A copy reaches into two of the spans into which its lifetime divides time.
     span = floor_to(F.col("at"), lifetime)
@@ -101,14 +101,25 @@ def hit_report(judged: DataFrame, period_seconds: int = 3600) -> DataFrame:
     )
 
 
-def _stored_copies(storable: DataFrame, crowded_above: int) -> DataFrame:
-    """Those of the ``storable`` requests, one per path and instant, that find no copy."""
-    requests, is_whole = F.col("requests"), F.col("is_whole")
-    minutes = (
-        storable.groupBy(*_PATH, floor_to(F.col("at"), _MINUTE).alias("minute"))
+def _by_minute(storable: DataFrame) -> DataFrame:
+    """Per path and minute, the first of the ``requests`` of each instant, in order."""
+    minute = [*_PATH, "minute"]
+    # The window and the grouping share one shuffle, as an instant lies within one minute.
+    in_order = Window.partitionBy(*minute).orderBy("at", F.asc_nulls_last("request_id"))
+    is_first = (F.row_number().over(in_order) == 1) | (F.lag("at").over(in_order) < F.col("at"))
+    return (
+        storable.withColumn("minute", floor_to(F.col("at"), _MINUTE))
+        .withColumn("is_first", is_first)
+        .where("is_first")
+        .groupBy(*minute)
         .agg(F.sort_array(F.collect_list(F.array("at", "request_id"))).alias("requests"))
-        .withColumn("is_whole", F.size(requests) <= crowded_above)
     )
+
+
+def _stored_copies(storable: DataFrame, crowded_above: int) -> DataFrame:
+    """Those of the ``storable`` requests that find no copy."""
+    requests, is_whole = F.col("requests"), F.col("is_whole")
+    minutes = _by_minute(storable).withColumn("is_whole", F.size(requests) <= crowded_above)
     shown = F.when(is_whole, requests).otherwise(F.array(requests[0], F.element_at(requests, -1)))
     inputs, settled = ["of_path", "shown", "is_whole"], []
     while True:

@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 
 from opslake.operators.costs import GB, Prices, meter_usage, price_usage
-from opslake.operators.edge_cache import Lifetimes, judge_requests
-from tests.support import assert_same_rows, at, frame
+from opslake.operators.edge_cache import Lifetimes, _by_minute, judge_requests
+from tests.support import assert_same_rows, at, frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize("crowded_above", [5, 1000])
@@ -40,6 +40,21 @@ def test_a_busy_path_gets_the_outcomes_of_serving_each_request_in_turn(spark, cr
     assert_same_rows(judged.select("request_id", "outcome"), expected)
 
 
+def test_one_shuffle_finds_the_first_request_of_each_instant(spark):
+    requests = [("/", 5, 2), ("/", 5, 1), ("/", 5, None), ("/", 4, 2), ("/", 60_000_000, 3)]
+    requests += [("", 5, None), (None, 5, 4), ("/", None, 7), ("/", None, 6)]
+    columns = "site string, lifetime long, path string, at long, request_id long"
+    minutes = _by_minute(rows_of(spark, [("web", 9, *row) for row in requests * 2], columns))
+    assert plan_of(minutes).count("Exchange hashpartitioning") <= 1
+    assert {(row.path, row.minute): row.requests for row in minutes.collect()} == {
+        ("/", 0): [[4, 2], [5, 1]],
+        ("/", 60_000_000): [[60_000_000, 3]],
+        ("/", None): [[None, 6]],
+        ("", 0): [[5, None]],
+        (None, 0): [[5, 4]],
+    }
+
+
 def test_prices_and_memory_are_parameters_and_a_month_starts_from_nothing(spark):
     reports = ["\tBilled Duration: x ms\tBilled Duration: 1500 ms\tBilled Duration: 7 ms", ""]
     line = {"log_group": "/functions/f", "logged_at": at()}
