nested_pattern_routing: drop hopeless prefixes before the term join

Symptom: Pattern routing shuffled many times what it read.
Evidence: Values cut to every length in use made 11.68 of the 26.62 MB written and read at sf0.1; peak task memory was 34.1 MB.
Fix: Look a cut up only if some term of that path, test and length has the same character at the cut.
Effect: at 1 GB of input CPU 1473 -> 1257 s, shuffle 3.50 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 75 -> 117 MB; at 6 GB of input CPU 5170 -> 5336 s, shuffle 22.64 -> 13.17 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 85 -> 74 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 1155 -> 1291 s, shuffle 3.50 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 84 -> 117 MB.

@@ -50,9 +50,12 @@ class PatternTable:
 
         terms = self._leaves.select("path", F.inline("terms")).distinct()
         self._terms = Lookup(terms, depth=F.max(F.size("path")))
-        # A test has no more lengths than its longest term has characters.
-        cuts = F.collect_set(F.struct("test", "length")).alias("cuts")
-        self._paths = Lookup(self._terms.rows.groupBy("path").agg(cuts))
+        # A test has no more lengths than its longest term has characters, and a length has no more
+        # borders than the alphabet has.
+        borders = F.collect_set(_border(F.col("text"), F.col("test"))).alias("borders")
+        lengths = self._terms.rows.groupBy("path", "test", "length").agg(borders)
+        cuts = F.collect_list(F.struct("test", "length", "borders")).alias("cuts")
+        self._paths = Lookup(lengths.groupBy("path").agg(cuts))
 
     def match(self, documents: DataFrame, key: str) -> DataFrame:
         """The columns of each rule, without its pattern, beside each ``key`` that it matches.
@@ -91,6 +94,11 @@ class PatternTable:
 
     def _terms_met(self, documents: DataFrame) -> DataFrame:
         """Each ``_key`` with the ``terms`` that it meets, which its document's length bounds."""
+        met = self._terms.onto(self._probes(documents), ["path", "test", "length", "text"])
+        return met.groupBy("_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+
+    def _probes(self, documents: DataFrame) -> DataFrame:
+        """The texts to look up, less those whose border no term of that test and length has."""
         roots = documents.select("_key", _empty_path(), F.col("document").alias("value"))
         values = descend(roots, self._terms.figures["depth"] or 0)
         tested = self._paths.onto(values, ["path"]).withColumn("whole", as_string(F.col("value")))
@@ -98,8 +106,8 @@ class PatternTable:
         cuts = F.inline(F.filter("cuts", lambda cut: cut["length"] <= F.length(whole)))
         probes = tested.select("_key", "path", whole, cuts)
         probes = probes.withColumn("text", _compared(whole, F.col("test"), F.col("length")))
-        met = self._terms.onto(probes.drop("whole"), ["path", "test", "length", "text"])
-        return met.groupBy("_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        may_fit = F.array_contains("borders", _border(F.col("text"), F.col("test")))
+        return probes.where(may_fit).drop("whole", "borders")
 
     def _chains(self, met: DataFrame) -> DataFrame:
         """The patterns whose every condition some document meets, with those in a ``chain``."""
@@ -185,6 +193,11 @@ def _compared(text: Column, test: Column, length: Column) -> Column:
     )
 
 
+def _border(text: Column, test: Column) -> Column:
+    """The character at which a text was cut: the first of a suffix, and else the last."""
+    return F.when(test == _SUFFIX, F.left(text, F.lit(1))).otherwise(F.right(text, F.lit(1)))
+
+
 def _node(chain: Column, length: Column) -> Column:
     """The node of the trie that the first conditions of a chain lead to."""
     return _digest(F.slice(chain["id"], 1, length))

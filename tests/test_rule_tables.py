@@ -29,6 +29,16 @@ def matched(spark, rules, documents):
     return table, table.match(texts.withColumn("document", F.parse_json("text")), "n")
 
 
+def test_only_ends_that_may_fit_a_term_are_looked_up(spark):
+    terms = [{"prefix": "in/"}, {"suffix": ".é"}, {"prefix": ""}, {"equals-ignore-case": "AB"}]
+    rules = [*enumerate(json.dumps({"x": [term]}) for term in terms), (4, None)]
+    documents = [(0, "in/a.é"), (1, "other"), (2, ""), (3, None), (None, "aB")]
+    table, found = matched(spark, rules * 2, [(n, {"x": text}) for n, text in documents * 2])
+    assert_same_rows(found, [(0, 0), (1, 0), (2, 0), (2, 1), (2, 2), (2, None), (3, None)])
+    other = spark.sql("""SELECT 1 AS _key, parse_json('{"x": "other"}') AS document""")
+    assert tuples(table._probes(other), "text") == [("",)]
+
+
 def test_any_patterns_match_as_when_each_is_tried_on_each_document(spark, at_any_scale):
     chance = random.Random(3)
     words, names = ["", "a", "A", "ab", "abc", "b", "é\U0001f642", "1"], ["x", "y", "x.y", ""]
